@@ -1,0 +1,40 @@
+"""Bands that are fitted once and then used to check new points, and incidents made of their violations."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import named
+from tidegauge.core.sequences import sequence
+from tidegauge.functions.times import bucket_start
+from tidegauge.model import SERIES, TOLERANCE
+
+
+def fit_bands(points: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
+    """The ``mean`` and sample standard deviation ``sd`` of each group whose finite values vary."""
+    moments = points.groupBy(*by).agg(*named(mean="avg(value)", sd="stddev_samp(value)", varies="min(value) < max(value)"))
+    return moments.where("varies AND sd > 0").drop("varies")
+
+
+def band_violations(points: DataFrame, bands: DataFrame, threshold: float, by: Sequence[str] = SERIES) -> DataFrame:
+    """The points more than ``threshold`` deviations from their mean, with that distance as ``score``."""
+    scored = points.join(bands, list(by)).select(*points.columns, *named(score="abs(value - mean) / sd"))
+    return scored.where(f"score - {threshold}D > {TOLERANCE}D")
+
+
+def merge_incidents(violations: DataFrame, gap: timedelta, by: Sequence[str] = SERIES) -> DataFrame:
+    """One row per chain of violations, each less than ``gap`` after the one before."""
+    # Violations in the same bucket always belong together, so they are merged before anything is sorted.
+    pieces = violations.groupBy(*by, bucket_start("ts", gap).alias("_bucket")).agg(
+        *named(start_ts="min(ts)", end_ts="max(ts)", points="count(*)", score="max(score)")
+    )
+
+    def mark_openings(rows, in_order):
+        continues = F.col("start_ts") < F.lag("end_ts").over(in_order) + gap
+        return rows.withColumn("_opens", F.when(continues, None).otherwise(F.col("start_ts")))
+
+    marked = sequence(pieces, by, ["_bucket"]).sliding(mark_openings, before=1).with_nearest({"_opened": "_opens"}, {})
+    incidents = marked.rows.groupBy(*by, F.coalesce("_opens", "_opened").alias("start_ts"))
+    return incidents.agg(*named(end_ts="max(end_ts)", points="sum(points)", score="max(score)"))

@@ -1,0 +1,123 @@
+"""How much structure is left in residuals. Series that hardly vary give no rows."""
+
+import math
+from functools import partial
+from statistics import NormalDist
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tidegauge.core.sequences import Sequences
+from tidegauge.core.tasks import Arrays
+from tidegauge.model import TOLERANCE
+
+# MacKinnon (1994), one series with a constant: the p-value is the normal distribution function of a
+# polynomial in the statistic. Coefficients in rising powers, for statistics up to -1.61 and above it.
+_P_VALUE_SWITCH = -1.61
+_SMALL_P = (2.1659, 1.4412, 0.038269)
+_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
+_STATISTIC_RANGE = (-18.83, 2.74)
+
+
+def autocorrelations(series: Sequences, column: str = "residual", lags: int = 40) -> DataFrame:
+    """Per series and ``lag`` from 0: ``acf``, the partial autocorrelation ``pacf``, and the series' ``points``."""
+
+    def lagged_products(block: Arrays, context: int) -> Arrays:
+        values = np.append(np.zeros(lags), block["_centred"])[context:]
+        return {"sums": np.correlate(values, values[lags:], "valid")[::-1], "points": block["length"][0]}
+
+    def add(states: list[Arrays]) -> Arrays:
+        return states[0] | {"sums": sum(state["sums"] for state in states)}
+
+    def correlations(state: Arrays) -> dict:
+        acf = state["sums"] / state["sums"][0]
+        points = np.full(lags + 1, state["points"])
+        return {"lag": np.arange(lags + 1, dtype=np.int32), "acf": acf, "pacf": _durbin_levinson(acf), "points": points}
+
+    added = "lag int, acf double, pacf double, points long"
+    return _centred(series, column).summarise(["_centred", "length"], lagged_products, add, correlations, added, lags)
+
+
+def stationarity_test(series: Sequences, column: str = "residual") -> DataFrame:
+    """The augmented Dickey-Fuller test with a constant, for series of 30 points or more.
+
+    Gives ``statistic``, ``lags_used`` (chosen by AIC), ``observations`` and ``p_value``.
+    """
+    added = "statistic double, lags_used int, observations long, p_value double"
+    return _centred(series.at_least(30), column).summarise(
+        ["_centred", "length"], _regression_factor, _merge_factors, _dickey_fuller, added, _max_lags(series.longest) + 1
+    )
+
+
+def dickey_fuller_p_value(statistic: float) -> float:
+    """The chance of a statistic this low if the series is a random walk."""
+    if not _STATISTIC_RANGE[0] <= statistic <= _STATISTIC_RANGE[1]:
+        return math.nan if math.isnan(statistic) else float(statistic > 0)
+    coefficients = _SMALL_P if statistic <= _P_VALUE_SWITCH else _LARGE_P
+    return NormalDist().cdf(np.polynomial.polynomial.polyval(statistic, coefficients))
+
+
+def _centred(series: Sequences, column: str) -> Sequences:
+    narrow = series.with_rows(series.rows.select(*dict.fromkeys([*series.by, *series.order, "pos", "length", column])))
+    totals = narrow.with_totals(_mean=f"avg({column})", _sd=f"stddev_pop({column})")
+    return totals.with_rows(totals.rows.where(f"_sd >= {TOLERANCE}D")).derive(_centred=f"{column} - _mean")
+
+
+def _durbin_levinson(acf: np.ndarray) -> np.ndarray:
+    pacf, coefficients, variance = [1.0], np.empty(0), 1.0
+    for lag in range(1, len(acf)):
+        last = (acf[lag] - coefficients @ acf[lag - 1 : 0 : -1]) / variance
+        coefficients = np.append(coefficients - last * coefficients[::-1], last)
+        variance *= 1 - last * last
+        pacf.append(last)
+    return np.array(pacf)
+
+
+def _max_lags(points: int) -> int:
+    """Schwert's rule, lowered in short series so that the regression stays overdetermined."""
+    return max(0, min(math.ceil(12 * (points / 100) ** 0.25), points // 2 - 3))
+
+
+def _regression_rows(values: np.ndarray, lags: int) -> np.ndarray:
+    """Rows of [1, previous value, the ``lags`` previous changes, change]."""
+    if len(values) < lags + 2:
+        return np.empty((0, lags + 3))
+    changes = np.lib.stride_tricks.sliding_window_view(np.diff(values), lags + 1)[:, ::-1]
+    return np.column_stack([np.ones(len(changes)), values[lags:-1], changes[:, 1:], changes[:, 0]])
+
+
+_triangle = partial(np.linalg.qr, mode="r")
+
+
+def _regression_factor(block: Arrays, context: int) -> Arrays:
+    points = int(block["length"][0])
+    lags = _max_lags(points)
+    values = block["_centred"][max(context - lags - 1, 0) :]
+    return {"factor": _triangle(_regression_rows(values, lags)), "head": values[: lags + 1], "points": np.array(points)}
+
+
+def _merge_factors(states: list[Arrays]) -> Arrays:
+    return states[0] | {"factor": _triangle(np.vstack([state["factor"] for state in states]))}
+
+
+def _dickey_fuller(state: Arrays) -> dict:
+    points, factor = int(state["points"]), state["factor"]
+    common = points - 1 - _max_lags(points)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        # The factor's last column holds the squared error of every shorter regression as a tail sum.
+        errors = np.cumsum(factor[::-1, -1] ** 2)[::-1][2:]
+        lags = int(np.argmin(common * np.log(errors / common) + 2 * np.arange(len(errors))))
+
+        # Fewer lags make the first points usable too. With the previous value as the last regressor,
+        # its t-statistic can be read off the factor.
+        rows = np.vstack([factor[:, [*range(lags + 2), -1]], _regression_rows(state["head"], lags)])
+        refit = _triangle(rows[:, [0, *range(2, lags + 2), 1, -1]])
+        observations = points - 1 - lags
+        noise = abs(refit[-1, -1]) / math.sqrt(observations - lags - 2)
+        statistic = float(refit[-2, -1] * np.sign(refit[-2, -2]) / noise)
+    return {
+        "statistic": [statistic],
+        "lags_used": [lags],
+        "observations": [observations],
+        "p_value": [dickey_fuller_p_value(statistic)],
+    }

@@ -1,0 +1 @@
+"""Column expressions for numbers, times, labels and text."""

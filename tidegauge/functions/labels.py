@@ -1,0 +1,41 @@
+"""Label sets, held as ``map<string, string>``. An absent label and an empty one mean the same."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import ColumnOrName
+from tidegauge.functions.text import matches
+
+
+def label(name: str, labels: ColumnOrName = "labels") -> Column:
+    """The text of one label; empty if it is absent."""
+    return F.coalesce(F.try_element_at(labels, F.lit(name)), F.lit(""))
+
+
+def label_test(name: str, operator: str, text: str, labels: ColumnOrName = "labels") -> Column:
+    """Compare a label with a text (``=``, ``!=``) or, as a whole, with a pattern (``=~``, ``!~``)."""
+    if operator not in ("=", "!=", "=~", "!~"):
+        raise ValueError(f"unknown label test {operator!r}")
+    value = label(name, labels)
+    passes = matches(value, text) if operator.endswith("~") else value == text
+    return ~passes if operator.startswith("!") else passes
+
+
+def label_map(names: Column, texts: Column) -> Column:
+    """Labels from parallel arrays. If a name comes twice, its last text counts."""
+    distinct = F.array_distinct(names)
+    last_texts = F.transform(
+        distinct, lambda name: F.element_at(texts, -F.array_position(F.reverse(names), name).cast("int"))
+    )
+    return F.map_from_arrays(distinct, F.when(F.size(distinct) == F.size(names), texts).otherwise(last_texts))
+
+
+def non_empty(labels: ColumnOrName) -> Column:
+    """The labels that have a text; an empty set for null."""
+    present = F.map_filter(labels, lambda _, text: text != "")
+    return F.coalesce(present, F.expr("CAST(map() AS map<string, string>)"))
+
+
+def labels_json(labels: ColumnOrName) -> Column:
+    """The identity of a label set: its non-empty labels as compact JSON with sorted keys."""
+    return F.to_json(F.map_from_entries(F.sort_array(F.map_entries(non_empty(labels)))))

@@ -1,0 +1,38 @@
+"""Numbers: what counts as missing, and how text becomes a number."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import ColumnOrName, as_column
+from tidegauge.functions.text import matches
+
+# A decimal numeral with optional sign, fraction and exponent.
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """True unless the value is NaN or infinite; null for null. Spark sorts NaN above infinity."""
+    return F.abs(value) < math.inf
+
+
+def finite(value: ColumnOrName) -> Column:
+    """The value, with NaN and the infinities turned into null."""
+    return F.when(is_finite(value), as_column(value))
+
+
+def parse_decimal(text: ColumnOrName) -> Column:
+    """The finite number that the text spells, else null. A cast would also accept ``' 1d'``."""
+    return finite(F.when(matches(text, DECIMAL), as_column(text).try_cast("double")))
+
+
+def parse_digits(text: ColumnOrName) -> Column:
+    """The number that a text of only the digits 0-9 spells, else null."""
+    return F.when(matches(text, "[0-9]{1,300}"), as_column(text).try_cast("double"))
+
+
+def reconstruction_error(features: ColumnOrName, rebuilt: ColumnOrName) -> Column:
+    """The mean squared difference between two arrays, for scoring any model that rebuilds its input."""
+    squares = F.zip_with(features, rebuilt, lambda given, answer: (given - answer) * (given - answer))
+    return F.try_divide(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square), F.size(features))

@@ -1,0 +1,47 @@
+"""Text: whole-value patterns, CSV cells and the leading part of a metric expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import ColumnOrName, as_column
+
+# A comma and the cell after it: quoted, with inner quotes doubled, or else up to the next comma.
+_CSV_CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_QUOTED_PART = r'^"((?:[^"]++|"")*+)"'
+
+
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text, line breaks included, matches the regular expression."""
+    return as_column(text).rlike(rf"(?s)\A(?:{pattern})\z")
+
+
+def strip(text: ColumnOrName) -> Column:
+    """The text without surrounding white space of any kind. ``trim`` removes only spaces."""
+    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+
+
+def metric_prefix(expr: ColumnOrName) -> Column:
+    """An expression up to its first label test: the metric's name, if it is a plain selector."""
+    return strip(F.substring_index(expr, "{", 1))
+
+
+def csv_cells(line: ColumnOrName) -> Column:
+    """The cells of a CSV line of any width, unquoted and not trimmed."""
+    quote = F.lit('"')
+
+    def unquote(cell: Column) -> Column:
+        content = F.replace(F.regexp_replace(cell, _QUOTED_PART, "$1"), F.lit('""'), quote)
+        return F.when(F.startswith(cell, quote), content).otherwise(cell)
+
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL))
+    return F.when(F.contains(line, quote), F.transform(cells, unquote)).otherwise(F.split(line, ","))
+
+
+def csv_line(cells: ColumnOrName) -> Column:
+    """An array of texts as a CSV line. Null is an empty cell, and empty text a pair of quotes."""
+
+    def escape(cell: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[",\r\n]|\A\z'), in_quotes).otherwise(cell)
+
+    return F.array_join(F.transform(cells, escape), ",", "")

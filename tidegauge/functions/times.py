@@ -1,0 +1,58 @@
+"""Times. Nothing here depends on the zone of the session or of the machine."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import ColumnOrName, as_column
+from tidegauge.functions.text import matches
+
+Instant = datetime | str
+
+_CLOCK = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_MILLIS_PER_UNIT = {"s": 1000, "ms": 1}
+# The years 1 to 9999, in epoch milliseconds.
+_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+
+
+def micros(time: Instant | timedelta) -> int:
+    """A duration in microseconds, or an instant in microseconds since the epoch; no zone means UTC."""
+    if isinstance(time, str):
+        time = datetime.fromisoformat(time)
+    if isinstance(time, datetime):
+        time = time.replace(tzinfo=time.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)
+    return time // timedelta(microseconds=1)
+
+
+def instant(time: Instant) -> Column:
+    """A timestamp literal."""
+    return F.expr(f"timestamp_micros({micros(time)})")
+
+
+def parse_time(text: ColumnOrName, zone: str = "UTC", fractions: bool = True) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text, read on the clocks of ``zone``; null unless it is a real time."""
+    well_formed = matches(text, _CLOCK + (r"(?:\.[0-9]+)?" if fractions else ""))
+    return F.when(well_formed, F.concat(text, F.lit(f" {zone}")).try_cast("timestamp_ltz"))
+
+
+def from_epoch(number: ColumnOrName, unit: str) -> Column:
+    """Epoch seconds (``s``) or milliseconds (``ms``) as a timestamp, to the nearest millisecond."""
+    millis = as_column(number).try_cast("double") * _MILLIS_PER_UNIT[unit]
+    return F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), F.timestamp_millis(F.floor(millis + 0.5)))
+
+
+def to_epoch(time: ColumnOrName, unit: str) -> Column:
+    """A timestamp in whole epoch seconds (``s``) or milliseconds (``ms``), fractions cut off."""
+    return {"s": F.unix_seconds, "ms": F.unix_millis}[unit](time)
+
+
+def bucket_start(time: ColumnOrName, width: timedelta) -> Column:
+    """The last whole multiple of ``width`` since the epoch that isn't after the time."""
+    since_epoch = F.unix_micros(time)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(width))))
+
+
+def utc_clock(time: ColumnOrName) -> Column:
+    """What a UTC clock shows at the time, for formatting it or taking its date apart."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

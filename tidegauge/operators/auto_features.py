@@ -1,0 +1,104 @@
+"""Preparing a whole table for modelling from its schema: impute, split dates, one-hot encode, standardise.
+
+The one-hot features are never built. Once standardised, all that matters about a text is the share
+p of rows that have it: its feature is ``sqrt((1-p)/p)`` there and ``-sqrt(p/(1-p))`` elsewhere.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
+
+from tidegauge.core.columns import derive, named
+from tidegauge.core.lookups import Lookup, attach, join_groups
+from tidegauge.core.workspace import concurrently, materialise
+from tidegauge.functions.times import utc_clock
+from tidegauge.model import METRIC
+from tidegauge.operators.scaling import Scaler
+
+_DATE_PARTS = {"day": F.dayofmonth, "month": F.month, "year": F.year}
+
+
+@dataclass(frozen=True)
+class AutoFeatures:
+    """The prepared ``rows``, and the ``scaler`` of their numeric features.
+
+    Appended columns:
+
+    - ``<column>_z`` per number; a time gives ``<column>_day_z``, ``_month_z`` and ``_year_z``.
+    - ``categories``: per text column that isn't all null, its ``name`` and imputed ``text``, the
+      column's ``cardinality``, and ``weight``, the squared jump of this text's feature between rows
+      with and without it. ``least_weight`` is the column's smallest.
+    - ``squared_length``: the sum of squares of all features.
+    """
+
+    rows: DataFrame
+    scaler: Scaler
+    text_columns: tuple[str, ...]
+
+
+def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = METRIC) -> AutoFeatures:
+    """Prepare ``columns`` per group. A missing number takes the mean, a missing text the most frequent one."""
+    numeric, texts = [], []
+    for name in columns:
+        kind = rows.schema[name].dataType
+        if isinstance(kind, TimestampType):
+            parts = {f"{name}_{part}": extract(utc_clock(name)) for part, extract in _DATE_PARTS.items()}
+            rows = rows.withColumns(parts)
+            numeric += parts
+        else:
+            (numeric if isinstance(kind, NumericType) else texts).append(name)
+
+    rows = rows.withColumn("_texts", F.array(*texts).cast("array<string>"))
+    scaler, combinations = concurrently(
+        rows.sparkSession,
+        lambda: Scaler.fit(rows, numeric, by),
+        lambda: materialise(rows.groupBy(*by, "_texts").count()),
+    )
+    prepared = attach(scaler.standardise(rows), _encode(combinations, texts, scaler.statistics), [*by, "_texts"])
+    squares = " + ".join(["coalesce(squared_length, 0)", *(f"pow(`{name}_z`, 2)" for name in numeric)])
+    prepared = derive(prepared, categories="coalesce(categories, array())", squared_length=squares)
+    return AutoFeatures(prepared.drop("_texts"), scaler, tuple(texts))
+
+
+def _encode(combinations: DataFrame, names: list[str], group_sizes: Lookup) -> DataFrame:
+    """``categories``, and their part of ``squared_length``, for each distinct combination of texts."""
+    by = list(group_sizes.keys)
+    column = [*by, "column_pos"]
+    cells = group_sizes.attach_to(combinations, columns=["fitted_rows"])
+    cells = cells.selectExpr("*", "posexplode(_texts) AS (column_pos, text)")
+    counts = materialise(cells.groupBy(*column, "fitted_rows", "text").agg(*named(rows="sum(count)")))
+
+    def odds(rows: str) -> str:
+        return f"coalesce(try_divide({rows}, fitted_rows - ({rows})), 0)"
+
+    def weight(rows: str) -> str:
+        return f"coalesce(try_divide(pow(fitted_rows, 2), double({rows}) * (fitted_rows - ({rows}))), 0)"
+
+    known = counts.where("text IS NOT NULL")
+    imputed_mode = "max(rows) + fitted_rows - sum(rows)"
+    columns = known.groupBy(*column, "fitted_rows").agg(
+        *named(
+            cardinality="count(*)",
+            mode="min(struct(0 - rows, text)).text",
+            mode_rows=imputed_mode,
+            all_odds=f"sum({odds('rows')}) - {odds('max(rows)')} + {odds(imputed_mode)}",
+        )
+    )
+    imputed = derive(join_groups(cells, columns.drop("fitted_rows"), column), text="coalesce(text, mode)")
+    counted = join_groups(imputed, known.drop("fitted_rows"), [*column, "text"])
+    counted = derive(
+        counted,
+        rows="if(text = mode, mode_rows, rows)",
+        name=F.get(F.lit(names).cast("array<string>"), "column_pos"),
+    )
+    category = f"""struct(column_pos, name, text, cardinality,
+                          {weight("rows")} AS weight, {weight("mode_rows")} AS least_weight)"""
+    return counted.groupBy(*by, "_texts").agg(
+        *named(
+            categories=f"sort_array(collect_list({category}))",
+            squared_length=f"sum(all_odds - {odds('rows')} + (fitted_rows - rows) / rows)",
+        )
+    )

@@ -1,0 +1,132 @@
+"""Feature vectors from numbers and labels: standardised numbers first, then one-hot slots.
+
+A label can have as many texts as there are hosts, so vectors stay sparse and the vocabulary stays a
+table. Texts are looked up once per distinct combination of labels, not once per row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive, named
+from tidegauge.core.lookups import Lookup, attach, join_groups
+from tidegauge.core.sequences import sequence
+from tidegauge.core.workspace import concurrently
+from tidegauge.model import METRIC, PerMetric
+from tidegauge.operators.scaling import Scaler
+
+
+class UnseenCategoryError(ValueError):
+    """A strict encoder met a text that it wasn't fitted on."""
+
+
+@dataclass(frozen=True)
+class LabelChoice:
+    """The label columns that a model uses, which may differ between metrics."""
+
+    setting: PerMetric
+
+    @property
+    def columns(self) -> list[str]:
+        """Every column that some metric uses."""
+        return list(dict.fromkeys(name for names in self.setting.values for name in names))
+
+    def uses(self, name: Column) -> Column:
+        """Whether the row's metric uses the column of that name."""
+        return F.array_contains(self.setting.column(), name) if self.setting.exceptions else F.lit(True)
+
+    def texts(self) -> dict[str, Column]:
+        """Each column's text, or null in a metric that doesn't use it."""
+        always = [name for name in self.columns if all(name in names for names in self.setting.values)]
+        return {
+            name: F.col(name) if name in always else F.when(self.uses(F.lit(name)), F.col(name))
+            for name in self.columns
+        }
+
+
+@dataclass(eq=False)
+class FeatureEncoder(Estimator):
+    """Fits scaling and categories per group. Null is a category, and follows the sorted texts.
+
+    A text that wasn't fitted sets no slot or, if ``strict``, raises ``UnseenCategoryError``.
+    """
+
+    numeric: Sequence[str]
+    categorical: Sequence[str] | PerMetric
+    by: Sequence[str] = METRIC
+    strict: bool = False
+
+    def __post_init__(self) -> None:
+        super().__init__()
+        self.labels = LabelChoice(PerMetric.of(self.categorical))
+
+    def with_texts(self, rows: DataFrame) -> DataFrame:
+        """Append ``_texts``, the row's combination of labels."""
+        return rows.withColumn("_texts", F.array(*self.labels.texts().values()).cast("array<string>"))
+
+    def categories(self, combinations: DataFrame) -> DataFrame:
+        """One row per combination and label that its group uses."""
+        cells = combinations.selectExpr("*", "posexplode(_texts) AS (column_pos, category)")
+        names = F.get(F.lit(self.labels.columns).cast("array<string>"), "column_pos")
+        return derive(cells, column_name=names).where(self.labels.uses(F.col("column_name")))
+
+    def _fit(self, rows: DataFrame) -> FeatureModel:
+        scaler, vocabulary = concurrently(
+            rows.sparkSession, lambda: Scaler.fit(rows, self.numeric, self.by), lambda: self._vocabulary(rows)
+        )
+        return FeatureModel(self, scaler, vocabulary)
+
+    def _vocabulary(self, rows: DataFrame) -> DataFrame:
+        combinations = self.with_texts(rows).select(*self.by, "_texts").distinct()
+        seen = Lookup(self.categories(combinations).drop("_texts").distinct(), self.by)
+        ordered = derive(seen.rows, _is_null="category IS NULL")
+        numbered = sequence(ordered, self.by, ["column_pos", "_is_null", "category"], seen.measured["count"]).rows
+        first = len(self.numeric)
+        slots = named(slot=f"int(pos + {first})", width=f"int(length + {first})")
+        return numbered.select(*self.by, "column_name", "category", *slots)
+
+
+@dataclass(eq=False)
+class FeatureModel(Model):
+    """Appends ``<number>_z``, the ascending ``hot_slots`` and the vector's ``width``.
+
+    Rows of groups that weren't fitted are dropped. ``vocabulary`` has the ``slot`` of every
+    ``column_name`` and ``category``.
+    """
+
+    encoder: FeatureEncoder
+    scaler: Scaler
+    vocabulary: DataFrame
+
+    def __post_init__(self) -> None:
+        super().__init__()
+
+    @property
+    def numbers(self) -> list[str]:
+        """The columns that fill the first slots."""
+        return [f"{name}_z" for name in self.scaler.columns]
+
+    def vector(self) -> Column:
+        """The dense MLlib vector of a transformed row."""
+        slots = f"transform(array_repeat(0, width - {len(self.numbers)}), (zero, at) -> at + {len(self.numbers)})"
+        indicators = F.expr(f"transform({slots}, slot -> double(array_contains(hot_slots, slot)))")
+        return array_to_vector(F.concat(F.array(*self.numbers), indicators))
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        by = list(self.encoder.by)
+        labelled = self.encoder.with_texts(self.scaler.standardise(rows, "inner"))
+        cells = self.encoder.categories(labelled.select(*by, "_texts").distinct())
+        slots = join_groups(cells, self.vocabulary.drop("width"), [*by, "column_name", "category"], "left")
+        if self.encoder.strict and (unseen := slots.where("slot IS NULL").first()):
+            raise UnseenCategoryError(f"{unseen.column_name} = {unseen.category!r} wasn't seen in the fit")
+
+        encoded = slots.groupBy(*by, "_texts").agg(*named(hot_slots="sort_array(collect_list(slot))"))
+        widths = self.vocabulary.groupBy(*by).agg(*named(width="max(width)"))
+        features = attach(labelled, join_groups(encoded, widths, by), [*by, "_texts"]).drop("_texts")
+        return derive(features, hot_slots="coalesce(hot_slots, array())", width=f"coalesce(width, {len(self.numbers)})")

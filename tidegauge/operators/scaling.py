@@ -1,0 +1,76 @@
+"""Scaling numeric columns by the statistics of their group."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import named, quoted
+from tidegauge.core.lookups import Lookup
+from tidegauge.model import METRIC
+
+
+@dataclass(frozen=True)
+class Scaler:
+    """Fitted means, population standard deviations and ranges. A constant column scales to 0.
+
+    The expressions are valid on rows that went through ``attach_to``, and give null for null.
+    """
+
+    columns: tuple[str, ...]
+    statistics: Lookup
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Sequence[str] = ("value",), by: Sequence[str] = METRIC) -> Scaler:
+        """Measure ``columns``, which must be finite or null. ``fitted_rows`` counts each group's rows."""
+
+        def statistics(column: str) -> str:
+            # Merging partial results can leave a constant column a deviation of 1e-17.
+            return f"""named_struct(
+                'known', count({column}), 'is_whole', bool_and({column} = rint({column})),
+                'low', double(min({column})), 'high', double(max({column})),
+                'mean', if(min({column}) = max({column}), min({column}), avg({column})),
+                'sd', if(min({column}) = max({column}), 0, stddev_pop({column})))"""
+
+        measures = {_statistics_name(name): statistics(quoted(name)) for name in columns}
+        table = rows.groupBy(*by).agg(*named(fitted_rows="count(*)", **measures))
+        return cls(tuple(columns), Lookup(table, by, largest="coalesce(max(fitted_rows), 0)"))
+
+    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Append the statistics of each row's group."""
+        return self.statistics.attach_to(rows, how)
+
+    def standardise(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Append ``<column>_z`` for every column. A missing number stands at the mean, which is 0."""
+        scores = {f"{name}_z": F.coalesce(self.standard(name), F.lit(0.0)) for name in self.columns}
+        return self.attach_to(rows, how).select(*map(quoted, rows.columns), *named(**scores))
+
+    def statistic(self, column: str, name: str) -> str:
+        """SQL for a column's ``known``, ``is_whole``, ``low``, ``high``, ``mean`` or ``sd``."""
+        return f"{quoted(_statistics_name(column))}.{name}"
+
+    def standard(self, column: str) -> Column:
+        """The distance from the mean, in standard deviations."""
+        return self._shifted(column, self.statistic(column, "mean"), self.statistic(column, "sd"))
+
+    def unit(self, column: str) -> Column:
+        """The place in the fitted range, from 0 to 1."""
+        low, high = self.statistic(column, "low"), self.statistic(column, "high")
+        return self._shifted(column, low, f"({high} - {low})")
+
+    def from_unit(self, column: str, scaled: Column) -> Column:
+        """The inverse of ``unit``."""
+        low, high = self.statistic(column, "low"), self.statistic(column, "high")
+        return F.expr(low) + scaled * F.expr(f"{high} - {low}")
+
+    @staticmethod
+    def _shifted(column: str, origin: str, width: str) -> Column:
+        value = quoted(column)
+        return F.expr(f"CASE WHEN {width} > 0 THEN ({value} - {origin}) / {width} WHEN {value} IS NOT NULL THEN 0D END")
+
+
+def _statistics_name(column: str) -> str:
+    return f"_{column}_statistics"

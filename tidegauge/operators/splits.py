@@ -1,0 +1,41 @@
+"""Training and test sets, and sliding input windows for forecasters."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive
+from tidegauge.core.sequences import Sequences, sequence
+from tidegauge.model import METRIC, PerMetric
+
+
+def chronological_split(series: Sequences, train: float = 0.8) -> Sequences:
+    """Append ``split``: ``train`` for the first ``floor(train * n)`` of a group's n rows, else ``test``."""
+    # A fraction, since in doubles 0.29 * 100 is below 29.
+    share = Fraction(train).limit_denominator(1_000_000)
+    return series.derive(split=f"if(pos < (length * {share.numerator}) div {share.denominator}, 'train', 'test')")
+
+
+def random_split(points: DataFrame, test: float = 0.2, seed: int = 42, by: Sequence[str] = METRIC) -> DataFrame:
+    """Append ``split``, with exactly ``ceil(test * n)`` of a group's n rows in ``test``.
+
+    The choice depends only on the seed and ``point_id``, so a retried task makes the same one.
+    """
+    shuffled = sequence(derive(points, _lot=F.xxhash64(F.lit(seed), "point_id")), by, ["_lot", "point_id"])
+    return chronological_split(shuffled, 1 - test).rows.select(*points.columns, "split")
+
+
+def input_windows(series: Sequences, length: int | PerMetric = 10) -> Sequences:
+    """Keep the points with ``length`` points before them, and append those values as ``inputs``, oldest first."""
+    lengths = PerMetric.of(length)
+    longest = max(lengths.values)
+
+    def with_inputs(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return derive(rows, inputs=F.collect_list("value").over(window.rowsBetween(-longest, -1)))
+
+    rows = series.derive(_length=lengths.column()).sliding(with_inputs, before=longest).rows.where("pos >= _length")
+    windows = derive(rows, inputs="slice(inputs, -_length, _length)", pos="pos - _length", length="length - _length")
+    return replace(series, rows=windows.drop("_length"))

@@ -1,0 +1,149 @@
+"""Evaluating series at regular steps: as-of lookups and counter rates.
+
+A step looks back over a range. Instead of joining samples with a grid, each sample is sent to the
+few steps that can see it, so the work follows the samples and idle time costs nothing.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive, named
+from tidegauge.functions.numbers import is_finite
+from tidegauge.functions.times import Instant, instant, micros
+
+STORED_SERIES = ("series_ref",)
+
+LOOKBACK = timedelta(minutes=5)
+SCRAPE_INTERVAL = timedelta(seconds=15)
+
+# Rates are computed in slices of this many windows, so one task never gets a whole series.
+_WINDOWS_PER_SLICE = 32
+
+
+@dataclass(frozen=True)
+class Steps:
+    """Times ``every`` apart, from ``start`` to ``end``. Without a start they are multiples since the epoch."""
+
+    every: timedelta
+    start: Instant | None = None
+    end: Instant | None = None
+
+    @classmethod
+    def at(cls, time: Instant) -> Steps:
+        """A single step."""
+        return cls(timedelta(seconds=1), time, time)
+
+    @classmethod
+    def capped(cls, start: Instant, end: Instant, max_points: int, finest: timedelta = SCRAPE_INTERVAL) -> Steps:
+        """The finest whole-second steps that divide the range into at most ``max_points`` parts."""
+        seconds = math.ceil((micros(end) - micros(start)) / 1e6 / max_points)
+        return cls(max(finest, timedelta(seconds=seconds)), start, end)
+
+    def rate_window(self, scrape_interval: timedelta = SCRAPE_INTERVAL) -> timedelta:
+        """The shortest window that holds four scrapes and misses no increase between two steps."""
+        return max(self.every + scrape_interval, 4 * scrape_interval)
+
+    def time_of(self, index: str) -> str:
+        """SQL for the epoch microseconds of the step with that number."""
+        return f"({micros(self.start) if self.start else 0}L + {index} * {micros(self.every)}L)"
+
+    def seeing(self, samples: DataFrame, reach: timedelta) -> DataFrame:
+        """Keep the samples that lie in ``(step - reach, step]`` for the steps ``_first`` to ``_last``."""
+        every = micros(self.every)
+        offset = f"(unix_micros(ts) - {self.time_of('0')})"
+        first, last = _floor_div(f"{offset} + {every - 1}", every), _floor_div(f"{offset} + {micros(reach) - 1}", every)
+        if self.start:
+            samples = samples.where(f"ts > timestamp_micros({micros(self.start) - micros(reach)})")
+            first = f"greatest({first}, 0)"
+        if self.end:
+            samples = samples.where(F.col("ts") <= instant(self.end))
+            last = f"least({last}, {_floor_div(f'{micros(self.end)}L - ' + self.time_of('0'), every)})"
+        return derive(samples, _first=first, _last=last).where("_first <= _last")
+
+
+def align(
+    samples: DataFrame, steps: Steps, lookback: timedelta = LOOKBACK, by: Sequence[str] = STORED_SERIES
+) -> DataFrame:
+    """Each series' newest finite sample (``sample_ts``, ``value``) at every step ``ts`` that sees one.
+
+    Of samples with equal times, the highest ``sample_id`` counts.
+    """
+    # Of the samples between two steps only the newest can ever be chosen, so the rest go first.
+    visible = steps.seeing(samples.where(is_finite("value")), lookback)
+    newest = visible.groupBy(*by, "_first").agg(*named(_last="max(_last)", _newest="max(struct(ts, sample_id, value))"))
+    offered = derive(newest, _step="explode(sequence(_first, _last))")
+    chosen = offered.groupBy(*by, "_step").agg(*named(_newest="max(_newest)"))
+    step_time = f"timestamp_micros({steps.time_of('_step')})"
+    return chosen.select(*by, *named(ts=step_time, sample_ts="_newest.ts", value="_newest.value"))
+
+
+def value_at(
+    samples: DataFrame, time: Instant, lookback: timedelta = LOOKBACK, by: Sequence[str] = STORED_SERIES
+) -> DataFrame:
+    """``ts`` and ``value`` of each series' newest finite sample in ``(time - lookback, time]``."""
+    visible = Steps.at(time).seeing(samples.where(is_finite("value")), lookback)
+    newest = visible.groupBy(*by).agg(*named(_newest="max(struct(ts, sample_id, value))"))
+    return newest.select(*by, "_newest.ts", "_newest.value")
+
+
+def rate(
+    samples: DataFrame, steps: Steps, window: timedelta | None = None, by: Sequence[str] = STORED_SERIES
+) -> DataFrame:
+    """The per-second ``rate`` of counters at every step ``ts`` whose window holds two ``samples`` or more.
+
+    A decrease is a reset, so the value before it is added to the ``increase``. The increase is then
+    stretched to the window's edges, unless the series seems to start or end inside the window, and
+    never back past the moment at which the counter was zero. Times must not repeat within a series.
+    """
+    window = window or steps.rate_window()
+    width = micros(window)
+    per_slice = _WINDOWS_PER_SLICE * math.ceil(window / steps.every)
+    slices = f"explode(sequence({_floor_div('_first', per_slice)}, {_floor_div('_last', per_slice)}))"
+    sliced = derive(steps.seeing(samples, window), _time="unix_micros(ts)", _slice=slices)
+
+    in_order = Window.partitionBy(*by, "_slice").orderBy("_time")
+    paired = derive(sliced, _earlier=F.lag("value").over(in_order), _earlier_time=F.lag("_time").over(in_order))
+    own_steps = f"sequence(greatest(_first, _slice * {per_slice}), least(_last, (_slice + 1) * {per_slice} - 1))"
+    end = steps.time_of("_step")
+    windows = derive(paired, _step=f"explode({own_steps})").groupBy(*by, "_slice", "_step")
+    totals = windows.agg(
+        *named(
+            samples="int(count(*))",
+            first_value="min_by(value, _time)",
+            increase=f"""max_by(value, _time) - min_by(value, _time)
+                         + sum(if(value < _earlier AND _earlier_time > {end} - {width}, _earlier, 0))""",
+            span="max(_time) - min(_time)",
+            to_start=f"min(_time) - ({end} - {width})",
+            to_end=f"{end} - max(_time)",
+        )
+    )
+
+    def extension(to_edge: str) -> str:
+        # Whole microseconds keep the comparison with 1.1 mean gaps exact.
+        return f"if(10 * {to_edge} * (samples - 1) >= 11 * span, span / (samples - 1) / 2, {to_edge})"
+
+    to_zero = "if(increase > 0 AND first_value >= 0, span * first_value / increase, NULL)"
+    covered = f"span + least({extension('to_start')}, {to_zero}) + {extension('to_end')}"
+    return totals.where("samples >= 2").select(
+        *by,
+        *named(ts=f"timestamp_micros({end})"),
+        "samples",
+        "increase",
+        *named(rate=f"increase * ({covered}) / span / {window.total_seconds()}D"),
+    )
+
+
+def rate_at(samples: DataFrame, time: Instant, window: timedelta, by: Sequence[str] = STORED_SERIES) -> DataFrame:
+    """``rate`` at a single instant."""
+    return rate(samples, Steps.at(time), window, by).drop("ts")
+
+
+def _floor_div(dividend: str, divisor: int) -> str:
+    return f"(({dividend} - pmod({dividend}, {divisor}L)) div {divisor}L)"

@@ -1,0 +1,29 @@
+"""An append-only table for streams."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidegauge.sinks.files import read_stored, replace_partitions
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """Each micro-batch has folders of its own, so one that is delivered again only replaces itself."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: Sequence[str] = ()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).alias("batch_id"))
+        replace_partitions(numbered, self.path, [*self.partition_by, "batch_id"])
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return read_stored(self.spark, self.path, self.schema, self.partition_by)

@@ -1,0 +1,103 @@
+"""Plain tables in folders on any file system that Hadoop supports."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
+
+# Text survives a write unchanged, and times keep their microseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": _EXACT_TIMES,
+    "csv": _EXACT_TIMES
+    | {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
+
+
+class Folder:
+    """The few file-system operations that jobs need besides Spark's readers and writers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, str(path).rstrip("/")
+        self._location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
+        return self._system.exists(self._location.suffix(f"/{name}"))
+
+    def is_complete(self) -> bool:
+        """Whether a write to this folder has finished."""
+        return self.has("_SUCCESS")
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that aren't hidden; none if the folder doesn't exist."""
+        entries = self._system.listStatus(self._location) if self._system.exists(self._location) else []
+        return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
+
+    def mark(self, name: str) -> None:
+        """Create an empty file of that name."""
+        self._system.create(self._location.suffix(f"/{name}")).close()
+
+    def create(self) -> None:
+        """Create the folder if it doesn't exist."""
+        self._system.mkdirs(self._location)
+
+    def move_into(self, parent: "Folder") -> None:
+        """Move the folder, with all that it holds, into another one."""
+        if not self._system.rename(self._location, parent._location.suffix(f"/{self._location.getName()}")):
+            raise OSError(f"could not move {self.path} into {parent.path}")
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+    """Replace the table at ``path``, with one folder per value of ``partition_by``."""
+    _write(rows, path, partition_by, file_format, "static")
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
+    """Replace the partitions that occur in ``rows``, and leave the others untouched."""
+    _write(rows, path, partition_by, file_format, "dynamic")
+
+
+def read_stored(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Read a table that was written by this module; one that doesn't exist yet is empty."""
+    Folder(spark, path).create()
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format]).select(*schema.names)
+    # A folder name can't tell empty text from null. Partition columns are never null.
+    texts = [name for name in partition_by if isinstance(schema[name].dataType, StringType)]
+    return rows.fillna("", texts) if texts else rows
+
+
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
+    """Replace the table at ``path``, and return it as read back."""
+    write_table(rows, path, partition_by, file_format)
+    return read_stored(rows.sparkSession, path, rows.schema, partition_by, file_format)
+
+
+def store_once(spark: SparkSession, path: str, schema: StructType | str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Read the table at ``path``. Unless an earlier run finished writing it, compute and write it first."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not Folder(spark, path).is_complete():
+        write_table(compute().select(*schema.names), path)
+    return read_stored(spark, path, schema)
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str, overwrite: str) -> None:
+    # Rebalancing gives a small partition one file, and spreads a hot one over many tasks.
+    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    options = _FORMAT_OPTIONS[file_format] | {"partitionOverwriteMode": overwrite}
+    balanced.write.save(path, file_format, "overwrite", list(partition_by), **options)

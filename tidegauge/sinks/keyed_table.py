@@ -1,0 +1,82 @@
+"""Merging batches into a plain partitioned table, which any Spark reader can open."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidegauge.core.lookups import join_groups
+from tidegauge.core.workspace import materialise_measured
+from tidegauge.operators.deduplication import newest_per_key
+from tidegauge.sinks.files import Folder, read_stored, replace_partitions, write_table
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in which a merge rewrites only the partitions that its batch touches.
+
+    The value of ``partition``, a column of ``schema``, must follow from the ``keys`` of a row.
+    Swapping folders isn't atomic, so merged partitions are staged in full first. If a job stops
+    while it swaps them in, the table stays readable and the next merge finishes the swap. Merging
+    a batch twice changes nothing. There must be one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    partition: str
+    file_format: str = "parquet"
+
+    def read(self) -> DataFrame:
+        """The rows stored now."""
+        return read_stored(self.spark, self.path, self.schema, [self.partition], self.file_format)
+
+    def upsert(self, batch: DataFrame, newest_by: Sequence[str]) -> None:
+        """Keep one row per key: of the stored and the new ones, the highest in ``newest_by``."""
+        batch = newest_per_key(batch, self.keys, newest_by)
+        self._merge(batch, lambda stored, new: newest_per_key(stored.unionByName(new), self.keys, newest_by))
+
+    def replace(self, batch: DataFrame) -> None:
+        """Put the batch's rows in the place of all stored rows with the same keys."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return join_groups(stored, new.select(*self.keys), self.keys, "anti").unionByName(new)
+
+        self._merge(batch, combine)
+
+    def _merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        self._finish_interrupted_swaps()
+        batch, found = materialise_measured(batch, partitions=F.collect_set(self.partition))
+        if not found["partitions"]:
+            return
+        if not Folder(self.spark, self.path).names():
+            replace_partitions(batch, self.path, [self.partition], self.file_format)
+            return
+        touched = self.read().where(F.col(self.partition).isin(found["partitions"]))
+        staged = _Staging(self.spark, f"{self.path}/_staged/{uuid4().hex}")
+        write_table(combine(touched, batch), staged.path)
+        self._swap_in(staged)
+        staged.discard()
+
+    def _finish_interrupted_swaps(self) -> None:
+        for name in Folder(self.spark, f"{self.path}/_staged").names():
+            staged = Folder(self.spark, f"{self.path}/_staged/{name}")
+            if staged.is_complete() and not staged.has("_SWAPPED"):
+                self._swap_in(staged)
+                staged.mark("_SWAPPED")
+
+    def _swap_in(self, staged: Folder) -> None:
+        merged = read_stored(self.spark, staged.path, self.schema)
+        replace_partitions(merged, self.path, [self.partition], self.file_format)
+
+
+class _Staging(Folder):
+    """A folder with a random name that the running merge made for itself."""
+
+    def discard(self) -> None:
+        # The marker goes first, so that a half-removed folder is never taken for a complete one.
+        self._system.delete(self._location.suffix("/_SUCCESS"), False)
+        self._system.delete(self._location, True)

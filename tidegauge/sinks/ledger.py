@@ -1,0 +1,62 @@
+"""A lasting record of finished requests, so that a long backfill can stop and go on."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidegauge.core.workspace import materialise_measured
+from tidegauge.sinks.files import Folder, write_table
+from tidegauge.sources.http import ANSWER_SCHEMA, AnswerSource
+from tidegauge.sources.responses import BodyFormat, triage
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """Outcomes of requests, committed in waves of one folder each.
+
+    A request's outcome and its archived body are one row, so no stop can keep one without the
+    other. A wave whose write didn't finish is ignored, and its requests are sent again.
+    ``request_schema`` declares the request columns that are kept; ``keys`` are among them.
+    """
+
+    spark: SparkSession
+    path: str
+    request_schema: str
+    keys: Sequence[str]
+    body_format: BodyFormat
+
+    def outcomes(self) -> DataFrame:
+        """One row per finished request. ``state`` is ``done``, ``failed`` or ``unanswered``."""
+        schema = f"{self.request_schema}, state string, {ANSWER_SCHEMA}"
+        waves = [Folder(self.spark, f"{self.path}/{name}") for name in Folder(self.spark, self.path).names()]
+        committed = [wave.path for wave in waves if wave.is_complete()]
+        return self.spark.read.schema(schema).parquet(*committed)
+
+    def archive(self) -> DataFrame:
+        """The one body of each request that is ``done``."""
+        return self.outcomes().where("state = 'done'")
+
+    def run(
+        self, requests: DataFrame, source: AnswerSource, wave_size: int = 100_000, share: float = 1.0
+    ) -> None:
+        """Send the requests that aren't finished yet, about ``wave_size`` between two commits.
+
+        A ``share`` below 1 stops after that part of them, to spread the load over several runs.
+        """
+        finished = self.outcomes()
+        unfinished = requests.join(finished.select(*self.keys), list(self.keys), "anti")
+        turn = F.pmod(F.xxhash64(*self.keys, F.lit(len(Folder(self.spark, self.path).names()))), F.lit(2**30)) / 2**30
+        due, measured = materialise_measured(unfinished.withColumn("_turn", turn / share).where("_turn < 1"), n="count(*)")
+        waves = -(-measured["n"] // wave_size)
+        for wave in range(waves):
+            answers = triage(source(due.where(f"floor(_turn * {waves}) = {wave}").drop("_turn")), self.body_format)
+            outcomes = answers.withColumns(
+                {
+                    "state": F.expr("if(doc IS NOT NULL, 'done', if(attempts = 0, 'unanswered', 'failed'))"),
+                    "body": F.expr("if(doc IS NOT NULL, body, NULL)"),
+                }
+            )
+            write_table(outcomes.select(*finished.columns), f"{self.path}/wave-{uuid4().hex}")

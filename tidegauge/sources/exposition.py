@@ -1,0 +1,75 @@
+"""Scraped pages in the text exposition format: ``name{label="text",...} number [epoch ms]``."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive
+from tidegauge.functions.labels import label_map, labels_json
+from tidegauge.functions.numbers import DECIMAL, parse_decimal
+from tidegauge.functions.times import from_epoch
+from tidegauge.sources.lines import read_lines, split_lines
+
+_LABEL_NAME = r"[a-zA-Z_][a-zA-Z0-9_]*+"
+_LABEL_TEXT = r'(?:[^"\\]++|\\[\\"n])*+'
+_LABEL = rf'({_LABEL_NAME})="({_LABEL_TEXT})"'
+# The groups are the metric, its labels, the number and the time.
+_SAMPLE = (
+    r"\A[ \t\r]*+([a-zA-Z_:][a-zA-Z0-9_:]*+)"
+    rf'(?:\{{((?:{_LABEL_NAME}="{_LABEL_TEXT}"(?:,|(?=\}})))*+)\}})?'
+    rf"[ \t]++({DECIMAL}|NaN|[+-]Inf)"
+    r"(?:[ \t]++([+-]?[0-9]++))?[ \t\r]*+\z"
+)
+_BLANK_OR_COMMENT = r"\A[ \t\r]*+(?:#|\z)"
+
+
+def page_lines(scrapes: DataFrame) -> DataFrame:
+    """The lines of the scrapes that succeeded. A scrape that was delivered twice counts once."""
+    return split_lines(scrapes.where("http_status = 200").drop("http_status").distinct(), "body")
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of saved pages. A file's modification time stands in for ``scraped_at``."""
+    return read_lines(spark, path).withColumnRenamed("modified_at", "scraped_at")
+
+
+def key_values(lines: DataFrame, page: Sequence[str]) -> DataFrame:
+    """Split each line at its first space, untrimmed. Of equal keys on a ``page``, the last one counts."""
+    entries = lines.where("NOT startswith(line, '#') AND contains(line, ' ')")
+    return entries.groupBy(*page, F.expr("substring_index(line, ' ', 1) AS entry_key")).agg(
+        F.expr("max_by(substr(line, instr(line, ' ') + 1), line_no) AS entry_value")
+    )
+
+
+def parse_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed samples (``metric``, ``labels``, ``ts``, ``value``), and the malformed lines with a ``reason``.
+
+    A line without a time of its own gets ``scraped_at``.
+    """
+    metric, labels, number, millis = (F.regexp_extract("line", _SAMPLE, group) for group in range(1, 5))
+    content = derive(
+        lines.where(~F.col("line").rlike(_BLANK_OR_COMMENT)),
+        ts=F.when(millis == "", F.col("scraped_at")).otherwise(from_epoch(millis, "ms")),
+    )
+    well_formed = F.col("line").rlike(_SAMPLE)
+    reason = F.when(~well_formed, "malformed").when(F.isnull("ts"), "bad_time")
+    # The generator keeps the filters below from matching the patterns a second time.
+    content = content.withColumn("reason", F.explode(F.array(reason)))
+
+    samples = derive(content.where("reason IS NULL"), metric=metric, labels=labels, value=number)
+    names, texts = (F.regexp_extract_all("labels", F.lit(_LABEL), group) for group in (1, 2))
+    samples = derive(
+        samples, labels=labels_json(label_map(names, F.transform(texts, _unescape))), value=parse_decimal("value")
+    )
+    return samples.drop("line", "reason"), content.where("reason IS NOT NULL").drop("ts")
+
+
+def _unescape(text: Column) -> Column:
+    """Split at escaped backslashes first, so that the letter after one isn't taken for an escape."""
+
+    def unescape_part(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit(r"\n"), F.lit("\n")), F.lit(r"\""), F.lit('"'))
+
+    unescaped = F.array_join(F.transform(F.split(text, r"\\\\"), unescape_part), "\\")
+    return F.when(F.contains(text, F.lit("\\")), unescaped).otherwise(text)

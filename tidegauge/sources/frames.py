@@ -1,0 +1,52 @@
+"""Answers to rate requests: per query a list of frames, each a label set and two parallel arrays."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive
+from tidegauge.functions.labels import labels_json, non_empty
+from tidegauge.functions.times import from_epoch
+from tidegauge.sources.responses import BodyFormat, documents, without_answer
+
+RANGE_QUERY, INSTANT_QUERY = "A", "A-Instant"
+
+_FRAME = """struct<schema: struct<fields: array<struct<labels: map<string, string>>>>,
+                   data: struct<values: array<array<double>>>>"""
+
+# Enough to judge an answer, without building its frames.
+FRAME_STATUS = BodyFormat("struct<results: struct<A: struct<error: string>>>", "doc.results.A.error IS NULL")
+FRAMES = BodyFormat(
+    f"struct<results: map<string, struct<error: string, frames: array<{_FRAME}>>>>", "doc.results['A'].error IS NULL"
+)
+
+# ``arrays_zip`` pads the shorter array, but a time without a value is no point.
+_PAIR_COUNT = """least(coalesce(array_size(get(frame.data.values, 0)), 0),
+                       coalesce(array_size(get(frame.data.values, 1)), 0))"""
+
+
+def flatten_frames(responses: DataFrame, ref_ids: Sequence[str] = (RANGE_QUERY,)) -> DataFrame:
+    """One row per point of the usable responses. It keeps no state, so it also runs on streams.
+
+    Appends ``ref_id``, ``frame_pos`` and ``point_pos`` (from 1), ``ts``, ``value``, and the
+    non-empty labels both as ``label_map`` and as the JSON text ``labels``.
+    """
+    queries = documents(responses, FRAMES).withColumn("ref_id", F.explode(F.lit(list(ref_ids))))
+    frames = without_answer(queries.selectExpr("*", "posexplode(doc.results[ref_id].frames) AS (frame_pos, frame)"))
+    labels = F.expr("get(frame.schema.fields, 1).labels")
+    frames = derive(frames, label_map=non_empty(labels), labels=labels_json(labels))
+    pairs = f"slice(arrays_zip(get(frame.data.values, 0), get(frame.data.values, 1)), 1, {_PAIR_COUNT})"
+    return derive(
+        frames.selectExpr("*", f"posexplode({pairs}) AS (point_pos, pair)"),
+        frame_pos="frame_pos + 1",
+        point_pos="point_pos + 1",
+        ts=from_epoch("pair.0", "ms"),
+        value=F.col("pair.1"),
+    ).drop("frame", "pair")
+
+
+def having_points(responses: DataFrame) -> DataFrame:
+    """The responses whose range query returned at least one point."""
+    has_points = f"exists(doc.results['{RANGE_QUERY}'].frames, frame -> {_PAIR_COUNT} > 0)"
+    return documents(responses, FRAMES).where(has_points).drop("doc")

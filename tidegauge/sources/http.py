@@ -1,0 +1,131 @@
+"""Running a table of requests against live servers, in parallel on the executors."""
+
+from __future__ import annotations
+
+import base64
+import os
+import time
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import quote
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegauge.core.tasks import result_schema, to_table
+from tidegauge.core.workspace import materialise
+from tidegauge.sources.requests import DASHBOARD_SERVER, METRIC_STORE, SCRAPE_TARGET
+
+# What every source of answers appends to a request. Only recorded answers have a ``response_id``.
+ANSWER_SCHEMA = "attempts int, response_id long, http_status int, body string"
+
+AnswerSource = Callable[[DataFrame], DataFrame]
+
+# Statuses after which another attempt can succeed. None stands for no answer at all.
+_TRANSIENT = {None, 408, 429, 500, 502, 503, 504}
+# Answers can be large, so a task hands them over in small batches.
+_BATCH_ROWS = 64
+
+
+@dataclass(frozen=True)
+class Endpoint:
+    """A server and how to sign in to it. ``{instance}`` in the URL stands for the request's instance."""
+
+    url: str
+    token: str | None = field(default=None, repr=False)
+    user: str | None = None
+    password: str | None = field(default=None, repr=False)
+
+    def request(self, path: str, payload: str | None, instance: str | None = None) -> Request:
+        """A GET, or a POST if there is a payload. Credentials don't follow redirects."""
+        base = self.url.rstrip("/").replace("{instance}", quote(instance or "", safe=":[]"))
+        request = Request(base + path)
+        if payload is not None:
+            request.data = payload.encode()
+            request.add_header("Content-Type", "application/json")
+        if self.token:
+            request.add_unredirected_header("Authorization", f"Bearer {self.token}")
+        elif self.user:
+            pair = base64.b64encode(f"{self.user}:{self.password or ''}".encode()).decode()
+            request.add_unredirected_header("Authorization", f"Basic {pair}")
+        return request
+
+
+def send(request: Request, timeout_s: float) -> tuple[int | None, str | None]:
+    """The status and body of one exchange; both None if no complete answer came."""
+    try:
+        try:
+            answer = urlopen(request, timeout=timeout_s)
+        except HTTPError as refusal:
+            answer = refusal
+        with answer:
+            return answer.status, answer.read().decode(errors="replace")
+    except (OSError, HTTPException):
+        return None, None
+
+
+@dataclass(frozen=True)
+class LiveAnswers:
+    """An ``AnswerSource`` that calls servers, with ``tasks * threads`` requests in flight at most.
+
+    Transient failures are retried with a growing pause. A request that fails for good becomes a
+    row like any other, so it doesn't stop the rest.
+    """
+
+    endpoints: Mapping[str, Endpoint]
+    tasks: int = 16
+    threads: int = 4
+    max_attempts: int = 3
+    timeout_s: float = 60.0
+    pause_s: float = 1.0
+    transport: Callable[[Request, float], tuple[int | None, str | None]] = send
+
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> LiveAnswers | None:
+        """The servers named by ``spark.tidegauge.<server>.url``; None if there are none.
+
+        Credentials come from the environment, which keeps them out of Spark's logs:
+        ``TIDEGAUGE_<SERVER>_TOKEN``, or else ``TIDEGAUGE_<SERVER>_USER`` and ``..._PASSWORD``.
+        """
+        endpoints = {}
+        for server in (DASHBOARD_SERVER, METRIC_STORE, SCRAPE_TARGET):
+            if url := spark.conf.get(f"spark.tidegauge.{server}.url", None):
+                parts = ("token", "user", "password")
+                endpoints[server] = Endpoint(url, **{p: os.environ.get(f"TIDEGAUGE_{server}_{p}".upper()) for p in parts})
+        return cls(endpoints) if endpoints else None
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        """Send the requests now. The answers are materialised, so using them sends nothing again."""
+        schema, arrow_schema = result_schema(requests, requests.columns, ANSWER_SCHEMA)
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(self.threads) as pool:
+                for batch in batches:
+                    for part in pa.table(batch).to_batches(_BATCH_ROWS):
+                        attempts, statuses, bodies = zip(*pool.map(self._answer, part.to_pylist()))
+                        answers = {
+                            "attempts": attempts,
+                            "response_id": [None] * len(part),
+                            "http_status": statuses,
+                            "body": bodies,
+                        }
+                        yield from to_table(dict(zip(part.column_names, part.columns)) | answers, arrow_schema).to_batches()
+
+        return materialise(requests.repartition(self.tasks).mapInArrow(fetch, schema))
+
+    def _answer(self, row: dict) -> tuple[int, int | None, str | None]:
+        endpoint = self.endpoints.get(row["server"])
+        if endpoint is None or row["path"] is None:
+            return 0, None, None
+        request = endpoint.request(row["path"], row["payload"], row.get("instance"))
+        attempt = 1
+        status, body = self.transport(request, self.timeout_s)
+        while status in _TRANSIENT and attempt < self.max_attempts:
+            time.sleep(self.pause_s * 2 ** (attempt - 1))
+            attempt += 1
+            status, body = self.transport(request, self.timeout_s)
+        return attempt, status, body

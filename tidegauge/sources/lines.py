@@ -1,0 +1,31 @@
+"""Numbered lines of text, from a column or from files. Lines end at line feeds only."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegauge.core.columns import derive
+from tidegauge.core.sequences import sequence
+from tidegauge.core.workspace import materialise
+
+
+def split_lines(rows: DataFrame, text: str) -> DataFrame:
+    """Replace the ``text`` column by one row per ``line``, with ``line_no`` from 1."""
+    lines = rows.selectExpr("*", rf"posexplode(split({text}, '\n')) AS (line_no, line)").drop(text)
+    return derive(lines, line_no="line_no + 1")
+
+
+def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The lines of all files under ``path`` whose names match ``pattern``.
+
+    Columns: ``file_id`` (the file's path), ``file_name``, ``modified_at``, ``line_no`` and ``line``.
+    A large file is read in splits, so no task needs to hold it whole.
+    """
+    splits = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_id",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _in_split",
+        "value AS line",
+    )
+    numbered = sequence(materialise(splits), ["file_id"], ["_split", "_in_split"]).rows
+    return numbered.selectExpr("file_id", "file_name", "modified_at", "pos + 1 AS line_no", "line")

@@ -1,0 +1,92 @@
+"""CSV exports of one metric each, with the columns ``Time``, ``Value`` and that file's own labels.
+
+Spark's CSV reader applies one schema to all files. Here each line is paired with the header of its
+file instead, so any number of layouts load in one job. ``table_records`` and ``folder_records``
+give such *records*: ``file_id``, ``file_name``, ``header``, ``row_no``, ``line`` and ``cells``.
+``row_no`` is 0 for the header and counts the non-empty lines after it.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive, named
+from tidegauge.core.lookups import attach
+from tidegauge.core.sequences import sequence
+from tidegauge.functions.labels import label_map, labels_json
+from tidegauge.functions.numbers import DECIMAL, parse_decimal
+from tidegauge.functions.text import csv_cells, matches, strip
+from tidegauge.functions.times import parse_time
+from tidegauge.sources.lines import read_lines
+
+TIME, VALUE = "Time", "Value"
+
+
+def table_records(files: DataFrame) -> DataFrame:
+    """The records of files that are stored in a table, one ``csv_text`` per row."""
+    lines = derive(files, lines=r"filter(split(csv_text, '\r?\n'), (line, index) -> line != '' OR index = 0)")
+    headed = derive(lines.where("csv_text != ''"), header=_column_names(F.expr("lines[0]")))
+    records = headed.selectExpr("file_id", "file_name", "header", "posexplode_outer(lines) AS (row_no, line)")
+    return derive(records, cells=csv_cells("line"))
+
+
+def folder_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all ``.csv`` files under a folder. ``file_id`` is the file's path."""
+    lines = derive(read_lines(spark, path, "*.csv"), line=F.regexp_replace("line", r"\r\z", ""))
+    headers = lines.where("line_no = 1").select("file_id", _column_names(F.col("line")).alias("header"))
+    numbered = sequence(lines.where("line != '' OR line_no = 1"), ["file_id"], ["line_no"]).rows
+    records = attach(numbered, headers, ["file_id"]).selectExpr("file_id", "file_name", "header", "pos AS row_no", "line")
+    return derive(records, cells=csv_cells("line"))
+
+
+def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed samples, and the rejected lines with a ``reason``.
+
+    Samples have ``file_id``, ``row_no``, ``metric``, ``ts``, ``value``, and the non-empty other
+    cells both as ``label_map`` and as the JSON text ``labels``. Labels always stay text.
+    """
+    timed = derive(records.where("row_no > 0"), ts=parse_time(_cell(TIME)))
+    # The generator keeps the filters below from splitting each line a second time.
+    judged = derive(
+        timed,
+        reason=f"""explode(array(
+            CASE WHEN NOT (array_contains(header, '{TIME}') AND array_contains(header, '{VALUE}')) THEN 'bad_header'
+                 WHEN size(cells) != size(header) THEN 'field_count'
+                 WHEN ts IS NULL THEN 'bad_time' END))""",
+    )
+    samples = derive(judged.where("reason IS NULL"), label_map=label_map(F.col("header"), F.col("cells"))).select(
+        "file_id",
+        "row_no",
+        F.regexp_replace("file_name", r"\.csv\z", "").alias("metric"),
+        "ts",
+        parse_decimal(_cell(VALUE)).alias("value"),
+        F.expr(f"map_filter(label_map, (name, text) -> text != '' AND name NOT IN ('{TIME}', '{VALUE}')) AS label_map"),
+    )
+    rejected = judged.where("reason IS NOT NULL").select("file_id", "file_name", "row_no", "line", "reason")
+    return derive(samples, labels=labels_json("label_map")), rejected
+
+
+def infer_column_types(records: DataFrame) -> DataFrame:
+    """Per file and column: how many cells are missing or numbers, and the type that follows."""
+    # The header's own record has no cells that count, but lists the columns of a file without data.
+    counting = records.where("row_no = 0 OR size(cells) = size(header)")
+    cells = counting.selectExpr("file_id", "row_no > 0 AS is_data", "posexplode(arrays_zip(header, cells)) AS (at, cell)")
+    text = F.expr("if(is_data, cell.cells, NULL)")
+    columns = cells.groupBy("file_id", *named(column_pos="at + 1", column_name="cell.header")).agg(
+        *named(
+            cells=F.count(text),
+            missing=F.count_if(text.isin("", "NaN")),
+            numbers=F.count_if(matches(text, f"{DECIMAL}|[+-]?(?i:inf)")),
+            min_number=F.min(parse_decimal(text)),
+            max_number=F.max(parse_decimal(text)),
+        )
+    )
+    inferred = "CASE WHEN cells = missing THEN 'empty' WHEN cells = missing + numbers THEN 'double' ELSE 'string' END"
+    return derive(columns, inferred_type=inferred)
+
+
+def _column_names(line: Column) -> Column:
+    return F.transform(csv_cells(line), strip)
+
+
+def _cell(column: str) -> Column:
+    return F.expr(f"get(cells, int(array_position(header, '{column}')) - 1)")

@@ -1,0 +1,82 @@
+"""Telling usable HTTP answers from failed ones. A response is a row with ``http_status`` and ``body``."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive
+
+
+@dataclass(frozen=True)
+class BodyFormat:
+    """A kind of JSON body: its schema, and the SQL condition on ``doc`` under which it succeeded."""
+
+    schema: str
+    succeeded: str
+
+
+NAME_LIST = BodyFormat("struct<status: string, data: array<string>>", "doc.status = 'success'")
+
+
+class FetchError(RuntimeError):
+    """A strict job met a failed answer."""
+
+
+def documents(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
+    """The responses with status 200 and one valid JSON object as body, which is parsed into ``doc``."""
+    return responses.withColumn("doc", F.explode(_parsed(body_format)))
+
+
+def triage(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
+    """All responses, with ``doc`` if there is one, and a ``verdict``: ``ok`` or the first thing that failed."""
+    verdict = f"""CASE WHEN http_status IS NULL THEN 'no_answer'
+                       WHEN http_status != 200 THEN 'http_error'
+                       WHEN doc IS NULL THEN 'not_json'
+                       WHEN {body_format.succeeded} THEN 'ok'
+                       ELSE 'query_error' END"""
+    return derive(responses.withColumn("doc", F.explode_outer(_parsed(body_format))), verdict=verdict)
+
+
+def failures(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
+    """The responses whose ``verdict`` isn't ``ok``."""
+    return triage(responses, body_format).where("verdict != 'ok'").drop("doc")
+
+
+def raise_on_failure(failed: DataFrame) -> None:
+    """Stop with ``FetchError`` if there is any failed response."""
+    example = failed.drop("body").first()
+    if example is not None:
+        raise FetchError(f"a fetch failed: {example.asDict()}")
+
+
+def listed_metrics(responses: DataFrame) -> DataFrame:
+    """One row per readable name list and distinct ``metric`` in it."""
+    names = derive(documents(responses, NAME_LIST), metric="explode(array_distinct(array_compact(doc.data)))")
+    return without_answer(names)
+
+
+def without_answer(rows: DataFrame) -> DataFrame:
+    """Drop the bulky answer from rows that were unnested from it."""
+    return rows.drop("http_status", "body", "doc")
+
+
+def _parsed(body_format: BodyFormat) -> Column:
+    """An array that holds the parsed body, or null if the response is unusable.
+
+    ``from_json`` ignores text after the first value and salvages cut-off bodies. Inside an envelope
+    both are syntax errors. A member of an unexpected type only turns null. Callers explode the
+    array, which keeps later filters from being pushed below the parser and running it again.
+    """
+    return F.expr(f"""
+        transform(
+            array(from_json(
+                if(http_status = 200, concat('{{"values":[', body, '],"closed":true}}'), NULL),
+                'values array<{body_format.schema}>, closed boolean, unexpected string',
+                map('columnNameOfCorruptRecord', 'unexpected',
+                    'allowSingleQuotes', 'false',
+                    'allowNonNumericNumbers', 'false'))),
+            envelope -> if(
+                envelope.closed AND size(envelope.values) = 1 AND get(envelope.values, 0) IS NOT NULL
+                    AND (envelope.unexpected IS NULL OR try_parse_json(envelope.unexpected) IS NOT NULL),
+                envelope.values, NULL))[0]""")

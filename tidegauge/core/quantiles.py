@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers a group's distinct values in one task. Here a histogram, which is
 pre-aggregated where the rows lie, shows which cell holds each wanted rank. Only that cell is looked
-at again, through a finer histogram, until it has few enough values to be listed. No row is
-shuffled, and two scans are enough unless a cell is crowded.
+at again: through a finer histogram while it is crowded, and then by listing its values. Two scans
+are usually enough, and no other row is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,20 +31,25 @@ def exact_quantiles(
     Of n sorted values, quantile p lies at position p(n-1). Between two values it is interpolated
     linearly or, without ``interpolate``, the lower one. ``rows`` is read more than once.
     """
-    limit = max_group_rows(rows.sparkSession)
     values = rows.select(*by, F.col(column).cast("double").alias("_value")).where(is_finite("_value"))
-    targets = _first_targets(values, by, list(quantiles.values()))
-    crowded = True
-    while crowded:
-        known = Lookup(targets, by, crowded=f"count_if(_low < _high AND _size > {limit})")
-        targets, crowded = _narrow(values, known, limit), known.measured["crowded"] > 0
+    crowded = f"count_if(_low < _high AND _size > {max_group_rows(rows.sparkSession)})"
+    targets = Lookup(_first_targets(values, by, list(quantiles.values())), by, crowded=crowded)
+    while targets.measured["crowded"]:
+        targets = Lookup(_narrowed(values, targets), by, crowded=crowded)
+
+    def value_of(target: int) -> str:
+        # A cell of equal values needn't be listed, however many they are.
+        own = f"FILTER (WHERE _target = {target})"
+        listed = f"sort_array(collect_list(if(_low < _high, _value, NULL)) {own})"
+        return f"coalesce(get({listed}, int(max(if(_low < _high, _rank, 0)) {own})), max(_low) {own})"
 
     def quantile(index: int) -> str:
-        lower, upper = (f"max(_low) FILTER (WHERE _target = {2 * index + side})" for side in (0, 1))
+        lower, upper = value_of(2 * index), value_of(2 * index + 1)
         fraction = f"max(_fraction) FILTER (WHERE _target = {2 * index})"
         return f"{lower} + {fraction} * ({upper} - {lower})" if interpolate else lower
 
-    return targets.groupBy(*by).agg(*named(**{name: quantile(index) for index, name in enumerate(quantiles)}))
+    found = {name: quantile(index) for index, name in enumerate(quantiles)}
+    return _in_target_cells(values, targets).groupBy(*by).agg(*named(**found))
 
 
 def approximate_quantiles(
@@ -60,23 +65,26 @@ def _first_targets(values: DataFrame, by: Sequence[str], probabilities: list[flo
     """Two targets per quantile, the ranks on either side of it, each with the cell that holds it."""
     cell = named(_sign="signum(_value)", _cell=f"floor(log2(abs(_value)) * {CELLS_PER_DOUBLING})")
     cells = values.groupBy(*by, *cell).agg(*named(**_CELL_CONTENT))
-    window = Window.partitionBy(*by).orderBy("_low")
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = derive(cells, _through=F.sum("_size").over(window), _total=F.sum("_size").over(whole))
+    rising = Window.partitionBy(*by).orderBy("_low")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cells = derive(cells, _through=F.sum("_size").over(rising), _total=F.sum("_size").over(whole))
     places = ", ".join(f"{float(p)!r}D * (_total - 1)" for p in probabilities for _ in range(2))
     wanted = cells.selectExpr("*", f"posexplode(array({places})) AS (_target, _place)")
     ranks = derive(wanted, _fraction="_place % 1", _rank="if(_target % 2 = 0, floor(_place), ceil(_place))")
     return _cell_of_rank(ranks, by)
 
 
-def _narrow(values: DataFrame, targets: Lookup, limit: int) -> DataFrame:
-    """Replace each target's cell by a smaller one; by a single value if the cell isn't crowded."""
-    by = targets.keys
-    inside = targets.attach_to(values, "inner").where("_low < _high AND _value BETWEEN _low AND _high")
-    cell = f"if(_size <= {limit}, _value, floor((_value - _low) / (_high - _low) * {CELLS_PER_REFINEMENT}))"
-    cells = inside.groupBy(*by, "_target", "_fraction", "_rank", F.expr(cell)).agg(*named(**_CELL_CONTENT))
-    cells = derive(cells, _through=F.sum("_size").over(Window.partitionBy(*by, "_target").orderBy("_low")))
-    return _cell_of_rank(cells, by).unionByName(targets.rows.where("_low = _high"))
+def _narrowed(values: DataFrame, targets: Lookup) -> DataFrame:
+    """The same targets, each with a much smaller cell."""
+    target = [*targets.keys, "_target"]
+    cell = F.expr(f"floor(try_divide(_value - _low, _high - _low) * {CELLS_PER_REFINEMENT})")
+    cells = _in_target_cells(values, targets).groupBy(*target, "_fraction", "_rank", cell).agg(*named(**_CELL_CONTENT))
+    rising = Window.partitionBy(*target).orderBy("_low")
+    return _cell_of_rank(derive(cells, _through=F.sum("_size").over(rising)), targets.keys)
+
+
+def _in_target_cells(values: DataFrame, targets: Lookup) -> DataFrame:
+    return targets.attach_to(values, "inner").where("_value BETWEEN _low AND _high")
 
 
 def _cell_of_rank(cells: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,36 +1,27 @@
 """Ordered computation on groups of any size.
 
 A window puts a whole group into one task, which fails once a single series or metric holds a large
-share of the rows. ``sequence`` therefore measures the largest group first. While it fits a task,
-every step below is a plain window, and a chain of steps shares one shuffle and one sort. Beyond
-that, groups are numbered through a range partitioning and cut into blocks of equal length. A block
-gets copies of the rows next to it, or a summary of the other blocks, so the results are the same.
+share of the rows. So the groups are measured first. Those that fit a task go through plain windows.
+Larger ones are numbered through a range partitioning and cut into blocks, with the same results.
+Operators are written once, against ``Sequences``, and needn't know which is which.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from tidegauge.core.columns import derive, formula, named, quoted
-from tidegauge.core.lookups import attach
-from tidegauge.core.tasks import Arrays, map_groups, merge_parts, pack, result_schema, to_arrays, to_table
-from tidegauge.core.workspace import materialise
+from tidegauge.core.columns import derive, named
+from tidegauge.core.layouts import BlockedGroups, Layout, Reduction, Searches, WholeGroups, WindowStep
+from tidegauge.core.lookups import Lookup
+from tidegauge.core.tasks import Arrays, result_schema, to_arrays, to_table
 from tidegauge.session import max_group_rows
 
-_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
-    """The number of rows in the largest group. Only the key columns are read."""
-    sizes = rows.groupBy(*by).agg(F.expr("count(*) AS _size")).select("_size")
-    largest = sizes.orderBy(F.desc("_size")).first()
-    return largest[0] if largest else 0
+_BLOCKS_PER_TASK = 4
 
 
 def sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str], longest: int | None = None) -> Sequences:
@@ -38,180 +29,129 @@ def sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str], longest:
 
     Pass ``longest`` if an upper bound for the group sizes is known, to save measuring them.
     """
-    longest = largest_group(rows, by) if longest is None else longest
-    groups = Sequences(rows.drop("pos", "length"), tuple(by), tuple(order), longest, max_group_rows(rows.sparkSession))
-    if groups.is_split:
-        return groups.with_rows(_number_by_ranges(groups.rows, by, order))
-    window = groups.window()
-    return groups.derive(
-        pos=F.row_number().over(window).cast("long") - 1, length=F.count("*").over(window.rowsBetween(*_WHOLE))
-    )
-
-
-def _number_by_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Count rows within sorted ranges, then shift each range by the group's rows before it."""
-    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    ranged = materialise(derive(in_order, _range="spark_partition_id()", _row="monotonically_increasing_id()"))
-    pieces = ranged.groupBy(*by, "_range").agg(*named(_size="count(*)", _end="max(_row) + 1"))
-    window = Window.partitionBy(*by).orderBy("_range")
-    shifts = derive(
-        pieces,
-        _shift=F.sum("_size").over(window) - F.col("_end"),
-        length=F.sum("_size").over(window.rowsBetween(*_WHOLE)),
-    )
-    shifted = attach(ranged, shifts.drop("_size", "_end"), [*by, "_range"])
-    return shifted.select(*rows.columns, F.expr("_row + _shift AS pos"), "length")
+    return lay_out(rows, by, longest).ordered_by(order)
+
+
+def lay_out(rows: DataFrame, by: Sequence[str], longest: int | None = None) -> Sequences:
+    """Decide which groups are cut into blocks. The result has no order or positions yet."""
+    by, limit = tuple(by), max_group_rows(rows.sparkSession)
+    mostly_large = True
+    if longest is None:
+        measures = "coalesce(max(_size), 0)", f"2 * sum(_size) FILTER (WHERE _size > {limit}) >= sum(_size)"
+        longest, mostly_large = _sizes(rows, by).selectExpr(*measures).first()
+
+    whole, blocked = WholeGroups(by, ()), BlockedGroups(by, (), longest, max(limit // _BLOCKS_PER_TASK, 2))
+    if longest <= limit:
+        return Sequences(by, longest, ((whole, rows),))
+    if mostly_large:
+        return Sequences(by, longest, ((blocked, rows),))
+    large = Lookup(_sizes(rows, by).where(f"_size > {limit}").drop("_size"), by)
+    return Sequences(by, longest, ((whole, large.attach_to(rows, "anti")), (blocked, large.attach_to(rows, "semi"))))
+
+
+def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    return _sizes(rows, by).selectExpr("coalesce(max(_size), 0)").first()[0]
+
+
+def _sizes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(*named(_size="count(*)"))
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Ordered groups. ``rows`` has ``pos``, counted from 0, and the group's ``length``.
+    """Ordered groups of ``longest`` rows at most. Each row has ``pos``, from 0, and its group's ``length``."""
 
-    Steps may add columns and drop whole groups, but must leave ``by``, ``order``, ``pos`` and
-    ``length`` as they are.
-    """
-
-    rows: DataFrame
     by: tuple[str, ...]
-    order: tuple[str, ...]
     longest: int
-    task_rows: int
+    parts: tuple[tuple[Layout, DataFrame], ...]
 
     @property
-    def is_split(self) -> bool:
-        """Whether some group is too large for one task."""
-        return self.longest > self.task_rows
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return reduce(DataFrame.unionByName, (rows for _, rows in self.parts))
 
-    @property
-    def block_rows(self) -> int:
-        """The length of the blocks that split groups are cut into."""
-        return max(self.task_rows // 4, 2)
+    def ordered_by(self, order: Sequence[str]) -> Sequences:
+        """Number the rows by other columns, which must not tie."""
+        return self._with_order(order)._numbered()
 
-    def with_rows(self, rows: DataFrame) -> Sequences:
-        """The same groups with other columns."""
-        return replace(self, rows=rows)
+    def one_per(self, order: Sequence[str], rank: str, lowest: bool) -> Sequences:
+        """Like ``ordered_by``, but of rows that tie, keep the one with the lowest or the highest ``rank``."""
+        return self._with_order(order)._each(lambda layout, rows: layout.one_per_place(rows, rank, lowest))._numbered()
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
+        """Apply a step that works row by row. It must keep the order's columns, and leave no holes in ``pos``."""
+        return self._each(lambda _, rows: step(rows))
 
     def derive(self, **formulas: Column | str) -> Sequences:
         """Add or replace columns that depend on the row alone."""
-        return self.with_rows(derive(self.rows, **formulas))
+        return self.transform(lambda rows: derive(rows, **formulas))
 
     def drop(self, *columns: str) -> Sequences:
         """Remove columns."""
-        return self.with_rows(self.rows.drop(*columns))
+        return self.transform(lambda rows: rows.drop(*columns))
 
-    def at_least(self, length: int) -> Sequences:
-        """Keep the groups that have ``length`` rows or more."""
-        return self.with_rows(self.rows.where(f"length >= {length}"))
+    def groups_where(self, condition: str) -> Sequences:
+        """Keep whole groups, by a condition that is the same for all rows of a group."""
+        return self.transform(lambda rows: rows.where(condition))
 
     def where(self, condition: Column | str) -> Sequences:
-        """Keep some rows and number them anew."""
-        return sequence(self.rows.where(condition), self.by, self.order, self.longest)
+        """Keep some rows, and number them anew."""
+        return self.transform(lambda rows: rows.where(condition).drop("pos", "length"))._numbered()
 
-    def window(self) -> WindowSpec:
-        """The ordered window over a group or, if groups are split, over one of its blocks."""
-        if self.is_split:
-            return Window.partitionBy("_block", *self.by).orderBy("pos")
-        return Window.partitionBy(*self.by).orderBy(*self.order)
+    def skip(self, count: int | str) -> Sequences:
+        """Drop each group's first rows. ``count`` is a number, or a column that is constant in a group."""
+        later = self.transform(lambda rows: rows.where(f"pos >= {count}"))
+        return later.derive(pos=f"pos - {count}", length=f"length - {count}")
 
-    def sliding(self, step: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0) -> Sequences:
+    def sliding(self, step: WindowStep, before: int = 0, after: int = 0) -> Sequences:
         """Apply window functions that look at most ``before`` rows back and ``after`` rows ahead."""
-        if not self.is_split:
-            return self.with_rows(step(self.rows, self.window()))
-        return self.with_rows(step(self._blocks(before, after), self.window()).where("_own").drop("_block", "_own"))
+        return self._each(lambda layout, rows: layout.sliding(rows, step, before, after))
 
     def with_totals(self, *within: str, **aggregates: Column | str) -> Sequences:
         """Append aggregates over the whole group, or over its rows with equal ``within`` columns."""
-        keys = [*self.by, *within]
-        if not self.is_split:
-            whole = Window.partitionBy(*keys) if within else self.window().rowsBetween(*_WHOLE)
-            return self.derive(**{name: formula(total).over(whole) for name, total in aggregates.items()})
-        # One copy of the totals per block salts the join.
-        rows = materialise(self._blocks().drop("_own"))
-        totals = rows.groupBy(*keys).agg(*named(**aggregates, _block="max(_block)"))
-        copies = derive(totals, _block="explode(sequence(0L, _block))")
-        return self.with_rows(attach(rows, copies, [*keys, "_block"]).drop("_block"))
-
-    def with_nearest(self, earlier: Mapping[str, str], later: Mapping[str, str]) -> Sequences:
+        return self._each(lambda layout, rows: layout.totals(rows, within, aggregates))
+
+    def with_nearest(self, earlier: Searches, later: Searches) -> Sequences:
         """Append the nearest non-null cell before or after each row, however far away it is.
 
         Both arguments map the name of a new column to the column that is searched.
         """
-        window = self.window()
-        preceding = window.rowsBetween(Window.unboundedPreceding, -1)
-        nearest = {name: F.last(column, True).over(preceding) for name, column in earlier.items()}
-        nearest |= {name: F.expr(f"lead({quoted(column)}) IGNORE NULLS").over(window) for name, column in later.items()}
-        if not self.is_split:
-            return self.derive(**nearest)
-
-        # The blocks' outermost known cells form a much shorter sequence, which is searched the same way.
-        def outermost(pick: str, columns: Mapping[str, str]) -> dict[str, str]:
-            return {
-                f"_edge{name}": f"{pick}({quoted(column)}, pos) FILTER (WHERE {quoted(column)} IS NOT NULL)"
-                for name, column in columns.items()
-            }
-
-        rows = self._blocks().drop("_own")
-        edges = rows.groupBy(*self.by, "_block").agg(*named(**outermost("max_by", earlier), **outermost("min_by", later)))
-        blocks = replace(self, rows=edges.withColumnRenamed("_block", "pos"), order=("pos",), longest=self._block_count())
-        found = blocks.with_nearest(*({f"_far{name}": f"_edge{name}" for name in side} for side in (earlier, later)))
-        far = [f"_far{name}" for name in nearest]
-        rows = attach(rows, found.rows.select(*self.by, F.col("pos").alias("_block"), *far), [*self.by, "_block"])
-        rows = derive(rows, **{name: F.coalesce(near, f"_far{name}") for name, near in nearest.items()})
-        return self.with_rows(rows.drop("_block", *far))
-
-    def map_arrays(
-        self, columns: Sequence[str], compute: Callable[[Arrays], Arrays], added: str, reach: int
-    ) -> Sequences:
-        """Append the arrays that ``compute`` derives from ``columns``, given in order.
+        return self._each(lambda layout, rows: layout.nearest(rows, earlier, later))
+
+    def map_arrays(self, columns: Sequence[str], compute: Callable[[Arrays], Arrays], added: str, reach: int) -> Sequences:
+        """Append the ``added`` arrays that ``compute`` derives from ``columns``, given in order.
 
         A row's result may depend on ``reach`` rows to either side.
         """
-        schema, arrow_schema = result_schema(self.rows, self.rows.columns, added)
-
-        def run(block: pa.Table) -> pa.Table:
-            block = block.sort_by("pos")
-            given = dict(zip(block.column_names, block.columns))
-            result = to_table(given | compute(to_arrays(block, columns)), arrow_schema)
-            return result.filter(given["_own"]) if "_own" in given else result
-
-        groups = self._blocks(reach, reach).groupBy("_block", *self.by) if self.is_split else self.rows.groupBy(*self.by)
-        return self.with_rows(groups.applyInArrow(run, schema))
-
-    def summarise(
-        self,
-        columns: Sequence[str],
-        start: Callable[[Arrays, int], Arrays],
-        merge: Callable[[list[Arrays]], Arrays],
-        finish: Callable[[Arrays], dict],
-        added: str,
-        before: int = 0,
-    ) -> DataFrame:
-        """Reduce each group to a few rows through a state of fixed size.
-
-        ``start`` gets a block's ``columns`` in order, and the number of leading rows (``before``
-        at most) that are only context from earlier blocks. ``merge`` joins the states of
-        successive blocks, and ``finish`` turns the group's state into the ``added`` columns.
-        """
-        columns = list(dict.fromkeys(["pos", *columns]))
-        if not self.is_split:
-            rows = self.rows.select(*self.by, *columns)
-            return map_groups(rows, self.by, lambda group: finish(start(group, 0)), added, "pos")
-
-        def start_block(block: Arrays) -> dict:
-            return {"state": [pack(start(block, int(np.argmax(block["_own"]))))]}
-
-        blocks = self._blocks(before).select(*self.by, F.col("_block").alias("_part"), "_own", *columns)
-        partials = map_groups(blocks, [*self.by, "_part"], start_block, "state binary", "pos")
-        return merge_parts(partials, self.by, self._block_count(), merge, finish, added)
-
-    def _block_count(self) -> int:
-        return -(-self.longest // self.block_rows)
-
-    def _blocks(self, before: int = 0, after: int = 0) -> DataFrame:
-        """Each row in its ``_own`` block, and as a copy in the blocks that need it for context."""
-        size = max(self.block_rows, before + after)
-        if not before and not after:
-            return derive(self.rows, _block=f"pos div {size}", _own="true")
-        first, last = f"greatest(pos - {after}, 0) div {size}", f"least(pos + {before}, length - 1) div {size}"
-        copies = derive(self.rows, _block=f"explode(sequence({first}, {last}))")
-        return derive(copies, _own=f"_block = pos div {size}")
+
+        def apply(layout: Layout, rows: DataFrame) -> DataFrame:
+            schema, arrow_schema = result_schema(rows, rows.columns, added)
+
+            def run(block: pa.Table) -> pa.Table:
+                block = block.sort_by("pos")
+                given = dict(zip(block.column_names, block.columns))
+                result = to_table(given | compute(to_arrays(block, columns)), arrow_schema)
+                return result.filter(given["_own"]) if "_own" in given else result
+
+            return layout.grouped(rows, reach).applyInArrow(run, schema)
+
+        return self._each(apply)
+
+    def summarise(self, reduction: Reduction) -> DataFrame:
+        """Replace each group by the few rows that the reduction makes of it."""
+        return self._each(lambda layout, rows: layout.reduce(rows, reduction)).rows
+
+    def in_blocks(self, block_rows: int) -> Sequences:
+        """The same rows with every group cut into blocks of this length."""
+        return replace(self, parts=((BlockedGroups(self.by, ("pos",), self.longest, block_rows), self.rows),))
+
+    def _with_order(self, order: Sequence[str]) -> Sequences:
+        parts = tuple((replace(layout, order=tuple(order)), rows.drop("pos", "length")) for layout, rows in self.parts)
+        return replace(self, parts=parts)
+
+    def _numbered(self) -> Sequences:
+        return self._each(lambda layout, rows: layout.number(rows))
+
+    def _each(self, step: Callable[[Layout, DataFrame], DataFrame]) -> Sequences:
+        return replace(self, parts=tuple((layout, step(layout, rows)) for layout, rows in self.parts))

@@ -172,4 +172,4 @@ def _shards_with_models(rows: DataFrame, models: Lookup):
     copies = sizes.attach_to(models.rows, "inner").select(
         *by, "model", F.expr("explode(sequence(0L, _shards - 1)) AS _shard")
     )
-    return shards.groupBy(*by, "_shard").cogroup(copies.groupBy(*by, "_shard"))
+    return shards.groupBy(*by, "_shard").cogroup(copies.toDF(*copies.columns).groupBy(*by, "_shard"))

@@ -1,6 +1,8 @@
 """Detectors that judge a point by the points around it in its own series."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
@@ -30,29 +32,22 @@ def rolling_zscore(series: Sequences, window: int | PerMetric = 10, threshold: f
     So the flag rests on ``prior_score``, which uses the window before the point. Both are null
     unless the window is full and varies.
     """
-    windows = PerMetric.of(window)
-    widest = max(windows.values)
-
-    def z(first: int) -> dict[str, str]:
-        # Offsets from the point itself keep the sums small, whatever the level of the series.
-        offsets = [f"if({lag - first} < _width, _offset{lag}, NULL)" for lag in range(first, first + widest)]
-        return {"all": ", ".join(offsets), "sum": " + ".join(f"coalesce({offset}, 0)" for offset in offsets)} | {
-            "squares": " + ".join(f"coalesce(pow({offset} - _mean{first}, 2), 0)" for offset in offsets)
-        }
-
-    def score(first: int) -> str:
-        parts = z(first)
-        is_defined = f"pos >= _width - {1 - first} AND greatest(NULL, {parts['all']}) > least(NULL, {parts['all']})"
-        return f"if({is_defined}, try_divide(abs(_mean{first}), sqrt(({parts['squares']}) / (_width - 1))), NULL)"
-
-    def step(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-        offsets = {f"_offset{lag}": F.lag("value", lag).over(in_order) - F.col("value") for lag in range(1, widest + 1)}
-        lagged = derive(rows, _width=windows.column(), _offset0="0D", **offsets)
-        centred = derive(lagged, **{f"_mean{first}": f"({z(first)['sum']}) / _width" for first in (0, 1)})
-        return centred.select(*rows.columns, *named(score=score(0), prior_score=score(1)))
-
-    flag = f"coalesce(prior_score - {threshold}D > {TOLERANCE}D, false)"
-    return series.sliding(step, before=widest).derive(is_anomaly=flag)
+    widths = PerMetric.of(window)
+
+    def z(in_order: WindowSpec, last: int) -> Column:
+        """The score against the window whose ``last`` point lies that many rows from the current one."""
+        choices = []
+        for width in set(widths.values):
+            frame = in_order.rowsBetween(last + 1 - width, last)
+            # Equal values have a deviation of exactly 0, which makes the score null.
+            score = F.try_divide(F.abs(F.col("value") - F.avg("value").over(frame)), F.stddev_samp("value").over(frame))
+            choices.append(F.when(F.expr(f"_width = {width} AND pos >= {width - 1 - last}"), score))
+        return F.coalesce(*choices)
+
+    scored = series.derive(_width=widths.column()).sliding(
+        lambda rows, in_order: derive(rows, score=z(in_order, 0), prior_score=z(in_order, -1)), before=max(widths.values)
+    )
+    return scored.drop("_width").derive(is_anomaly=f"coalesce(prior_score - {threshold}D > {TOLERANCE}D, false)")
 
 
 def seasonal_residual(series: Sequences, period: int, threshold: float = 2.5) -> Sequences:
@@ -73,28 +68,23 @@ def bitmap_score(series: Sequences) -> Sequences:
         symbol=f"int(if(_high > _low, {level}, 0))",
         _width=f"greatest(1, least({MAX_PATTERN_WINDOW}, length div {POINTS_PER_WINDOW_POINT}))",
     )
-    # No count reaches 256, so six counters share one long and three sums do the work of sixteen.
-    pairs, per_word = range(SYMBOLS**2), 6
-    words = sorted({pair // per_word for pair in pairs})
-
-    def count(side: str, pair: int) -> str:
-        return f"(shiftright(_{side}{pair // per_word}, {8 * (pair % per_word)}) & 255)"
+    # No count in a window reaches 256, so the four pairs that start with one symbol share a running sum.
+    counts = [
+        f"pow((shiftright(_before{first}, {8 * second}) & 255) - (shiftright(_after{first}, {8 * second}) & 255), 2)"
+        for first, second in product(range(SYMBOLS), repeat=2)
+    ]
+    score = f"if(_width >= 2 AND pos BETWEEN _width AND length - _width, bigint({' + '.join(counts)}), 0)"
 
     def step(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-        # A frame has a fixed size. On this scale the window of every series is 200 units long.
-        paired = derive(
-            rows,
-            _pair=F.lag("symbol").over(in_order) * SYMBOLS + F.col("symbol"),
-            _scale=f"pos * {MAX_PATTERN_WINDOW} div _width",
-        )
-        scaled, reach = in_order.orderBy("_scale"), MAX_PATTERN_WINDOW - 1
+        # A frame has a fixed size. On this scale the window of every series is equally long.
+        paired = derive(rows, _previous=F.lag("symbol").over(in_order), _scale=f"pos * {MAX_PATTERN_WINDOW} div _width")
+        ends = (-MAX_PATTERN_WINDOW, -1, 0, MAX_PATTERN_WINDOW - 1)
+        frames = [in_order.orderBy("_scale").rangeBetween(Window.unboundedPreceding, end) for end in ends]
         sums = {}
-        for word in words:
-            total = F.expr(f"sum(if(_pair div {per_word} = {word}, shiftleft(1L, 8 * (_pair % {per_word})), 0))")
-            sums[f"_before{word}"] = total.over(scaled.rangeBetween(-reach, -1))
-            sums[f"_after{word}"] = total.over(scaled.rangeBetween(1, reach))
-        distance = " + ".join(f"pow({count('before', pair)} - {count('after', pair)}, 2)" for pair in pairs)
-        score = f"if(_width >= 2 AND pos BETWEEN _width AND length - _width, bigint({distance}), 0)"
+        for first in range(SYMBOLS):
+            packed = F.expr(f"sum(if(_previous = {first}, shiftleft(1L, 8 * symbol), 0))")
+            running = [packed.over(frame) for frame in frames]
+            sums |= {f"_before{first}": running[1] - running[0], f"_after{first}": running[3] - running[2]}
         return derive(paired, **sums).select(*rows.columns, *named(score=score))
 
     return symbolic.sliding(step, MAX_PATTERN_WINDOW, MAX_PATTERN_WINDOW).drop("_low", "_high", "_width")
@@ -141,8 +131,8 @@ def anomaly_intervals(series: Sequences, threshold: float | None = None) -> Data
     Without a ``threshold``, a pattern score is abnormal above a tenth of the series' highest, and
     a moving-average score above 3.
     """
-    long = bitmap_score(series.at_least(MIN_PATTERN_POINTS))
-    short = ema_derivative_score(series.with_rows(series.rows.where(f"length < {MIN_PATTERN_POINTS}")))
+    long = bitmap_score(series.groups_where(f"length >= {MIN_PATTERN_POINTS}"))
+    short = ema_derivative_score(series.groups_where(f"length < {MIN_PATTERN_POINTS}"))
     if threshold is None:
         found = runs(long.with_totals(_peak="max(score)"), "10 * score > _peak"), runs(short, "score > 3")
     else:

@@ -5,6 +5,7 @@ block of a group is reduced to a small triangular factor, the factors are merged
 model is evaluated as a plain SQL expression.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -14,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tidegauge.core.columns import derive, named
+from tidegauge.core.layouts import Reduction
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import Sequences, sequence
 from tidegauge.core.tasks import Arrays
@@ -34,6 +36,8 @@ SEASON_SCALE = 1.0
 POINTS_FOR_FREE_SEASONS = 500
 
 _DAY = micros(timedelta(days=1))
+# Per wave of all seasons: its angle per microsecond, and the history that it needs.
+_WAVES = [(math.tau * k / (days * _DAY), needed * _DAY) for days, order, needed in SEASONS for k in range(1, order + 1)]
 _BENDS = np.arange(1, CHANGEPOINTS + 1) * CHANGEPOINT_RANGE / CHANGEPOINTS
 
 
@@ -57,13 +61,10 @@ class AdditiveModel:
         rows = derive(rows, _since="unix_micros(ts) - _start")
         rows = derive(rows, _time="_since / greatest(_span, 1)")
         rows = derive(rows, _piece=f"int(greatest(0, least({CHANGEPOINTS}, floor(_time / {_BENDS[0]}D))))")
-        terms, index = ["_intercepts[_piece] + _slopes[_piece] * _time"], 0
-        for days, order, _ in SEASONS:
-            angle = f"2 * pi() * pmod(_since, {int(days * _DAY)}L) / {int(days * _DAY)}L"
-            waves = [f"{wave}({k} * {angle})" for k in range(1, order + 1) for wave in ("sin", "cos")]
-            season = " + ".join(f"_waves[{index + offset}] * {wave}" for offset, wave in enumerate(waves))
-            terms.append(f"if(size(_waves) > {index}, {season}, 0)")
-            index += len(waves)
+        terms = ["_intercepts[_piece] + _slopes[_piece] * _time"] + [
+            f"coalesce(get(_amplitudes, {index}) * sin(get(_phases, {index}) + {speed!r}D * _since), 0)"
+            for index, (speed, _) in enumerate(_WAVES[: self.fits.measured["waves"]])
+        ]
         half_width = f"{NormalDist().inv_cdf(0.5 + self.interval / 2):.4f}D * _rms_error"
         band = named(yhat_lower=f"yhat - {half_width}", yhat_upper=f"yhat + {half_width}")
         return derive(rows, yhat=" + ".join(terms)).select(*kept, "yhat", *band)
@@ -83,10 +84,11 @@ def fit_pooled(points: DataFrame, by: Sequence[str] = METRIC, interval: float =
 
 def _fit(series: Sequences, interval: float) -> AdditiveModel:
     spans = series.with_totals(_start="min(ts)", _end="max(ts)")
-    added = """_start long, _span long, _intercepts array<double>, _slopes array<double>, _waves array<double>,
-               _rms_error double"""
+    added = """_start long, _span long, _intercepts array<double>, _slopes array<double>,
+               _amplitudes array<double>, _phases array<double>, _rms_error double"""
     columns = ["ts", "value", "_weight", "_scatter", "_start", "_end"]
-    return AdditiveModel(Lookup(spans.summarise(columns, _factor, _merge_factors, _solve, added), series.by), interval)
+    fits = spans.summarise(Reduction(columns, _factor, _merge_factors, _solve, added))
+    return AdditiveModel(Lookup(fits, series.by, waves="coalesce(max(size(_phases)), 0)"), interval)
 
 
 def _factor(block: Arrays, context: int) -> Arrays:
@@ -94,12 +96,8 @@ def _factor(block: Arrays, context: int) -> Arrays:
     start, span = block["_start"][0], block["_end"][0] - block["_start"][0]
     since = block["ts"] - start
     time = since / max(span, 1)
-    columns = [np.ones(len(time)), time]
-    for days, order, needed_days in SEASONS:
-        if span >= needed_days * _DAY:
-            angle = 2 * np.pi * (since % int(days * _DAY)) / int(days * _DAY)
-            columns += [wave(k * angle) for k in range(1, order + 1) for wave in (np.sin, np.cos)]
-    design = np.column_stack([*columns, np.maximum(time[:, None] - _BENDS, 0), block["value"]])
+    waves = [wave(speed * since) for speed, needed in _WAVES if span >= needed for wave in (np.sin, np.cos)]
+    design = np.column_stack([np.ones(len(time)), time, *waves, np.maximum(time[:, None] - _BENDS, 0), block["value"]])
     return {
         "factor": np.linalg.qr(design * np.sqrt(block["_weight"])[:, None], mode="r"),
         "totals": np.array([block["_weight"].sum(), block["_scatter"].sum()]),
@@ -122,15 +120,16 @@ def _solve(state: Arrays) -> dict:
     wave_penalty = 0 if points >= POINTS_FOR_FREE_SEASONS else noise / SEASON_SCALE
     penalties = np.concatenate([[0, 0], np.full(waves, wave_penalty), np.full(CHANGEPOINTS, noise / BEND_SCALE)])
     padded = np.append(target, np.zeros(len(penalties)))
-    coefficients = np.linalg.lstsq(np.vstack([design, np.diag(penalties)]), padded, rcond=1e-12)[0]
+    coefficients = np.linalg.lstsq(np.vstack([design, np.diag(penalties)]), padded, rcond=1e-10)[0]
 
     misfit = design @ coefficients - target
-    bends = coefficients[2 + waves :]
+    sines, cosines, bends = coefficients[2 : 2 + waves : 2], coefficients[3 : 2 + waves : 2], coefficients[2 + waves :]
     return {
         "_start": state["history"][:1],
         "_span": state["history"][1:],
         "_intercepts": np.cumsum([coefficients[0], *(-bends * _BENDS)])[None],
         "_slopes": np.cumsum([coefficients[1], *bends])[None],
-        "_waves": coefficients[None, 2 : 2 + waves],
+        "_amplitudes": np.hypot(sines, cosines)[None],
+        "_phases": np.arctan2(cosines, sines)[None],
         "_rms_error": [np.sqrt((misfit @ misfit + scatter) / points)],
     }

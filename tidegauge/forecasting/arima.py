@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
+from tidegauge.core.layouts import Reduction
 from tidegauge.core.lookups import join_groups
 from tidegauge.core.sequences import Sequences
 from tidegauge.core.tasks import Arrays
@@ -56,9 +57,10 @@ def moving_average(series: Sequences) -> DataFrame:
     For a given theta the errors are linear in the other coefficient. So each block of a series only
     adds to three sums per candidate theta, and the best fit follows from those.
     """
-    training = series.where("split = 'train'").at_least(MIN_TRAINING_POINTS).with_totals(_mean="avg(value)")
+    training = series.where("split = 'train'").groups_where(f"length >= {MIN_TRAINING_POINTS}")
     added = "model string, _trained long, mu double, phi double, theta double, _level double, _first_step double"
-    fits = training.summarise(["value", "_mean"], _error_sums, _add_error_sums, _best_fits, added, before=_MEMORY)
+    search = Reduction(["value", "_mean"], _error_sums, _add_error_sums, _best_fits, added, context=_MEMORY)
+    fits = training.with_totals(_mean="avg(value)").summarise(search)
     forecast = f"_level + _first_step * if(model = '0,0,1', int(horizon = 1), {_GEOMETRIC_SUM})"
     return derive(_test_rows(series, fits), forecast=forecast).drop("_level", "_first_step")
 
@@ -85,7 +87,8 @@ def _error_sums(block: Arrays, context: int) -> Arrays:
         filtered = inputs[:, :, place, None] - _THETAS * filtered
         if place >= context:
             products += filtered[:, :, None] * filtered[:, None]
-    return {"products": products, "filtered": filtered, "end": np.array([block["pos"][-1] + 1, mean, values[-1], changes[-1]])}
+    end = np.array([block["pos"][-1] + 1, mean, values[-1], changes[-1]])
+    return {"products": products, "filtered": filtered, "end": end}
 
 
 def _add_error_sums(states: list[Arrays]) -> Arrays:

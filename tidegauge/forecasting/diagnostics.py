@@ -7,6 +7,7 @@ from statistics import NormalDist
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tidegauge.core.layouts import Reduction
 from tidegauge.core.sequences import Sequences
 from tidegauge.core.tasks import Arrays
 from tidegauge.model import TOLERANCE
@@ -35,7 +36,8 @@ def autocorrelations(series: Sequences, column: str = "residual", lags: int = 40
         return {"lag": np.arange(lags + 1, dtype=np.int32), "acf": acf, "pacf": _durbin_levinson(acf), "points": points}
 
     added = "lag int, acf double, pacf double, points long"
-    return _centred(series, column).summarise(["_centred", "length"], lagged_products, add, correlations, added, lags)
+    reduction = Reduction(["_centred", "length"], lagged_products, add, correlations, added, context=lags)
+    return _centred(series, column).summarise(reduction)
 
 
 def stationarity_test(series: Sequences, column: str = "residual") -> DataFrame:
@@ -44,9 +46,9 @@ def stationarity_test(series: Sequences, column: str = "residual") -> DataFrame:
     Gives ``statistic``, ``lags_used`` (chosen by AIC), ``observations`` and ``p_value``.
     """
     added = "statistic double, lags_used int, observations long, p_value double"
-    return _centred(series.at_least(30), column).summarise(
-        ["_centred", "length"], _regression_factor, _merge_factors, _dickey_fuller, added, _max_lags(series.longest) + 1
-    )
+    context = _max_lags(series.longest) + 1
+    reduction = Reduction(["_centred", "length"], _regression_factor, _merge_factors, _dickey_fuller, added, context)
+    return _centred(series.groups_where("length >= 30"), column).summarise(reduction)
 
 
 def dickey_fuller_p_value(statistic: float) -> float:
@@ -58,9 +60,8 @@ def dickey_fuller_p_value(statistic: float) -> float:
 
 
 def _centred(series: Sequences, column: str) -> Sequences:
-    narrow = series.with_rows(series.rows.select(*dict.fromkeys([*series.by, *series.order, "pos", "length", column])))
-    totals = narrow.with_totals(_mean=f"avg({column})", _sd=f"stddev_pop({column})")
-    return totals.with_rows(totals.rows.where(f"_sd >= {TOLERANCE}D")).derive(_centred=f"{column} - _mean")
+    totals = series.with_totals(_mean=f"avg({column})", _sd=f"stddev_pop({column})")
+    return totals.groups_where(f"_sd >= {TOLERANCE}D").derive(_centred=f"{column} - _mean")
 
 
 def _durbin_levinson(acf: np.ndarray) -> np.ndarray:

@@ -17,8 +17,7 @@ from tidegauge.operators.splits import chronological_split
 def previous_value_forecast(series: Sequences, train: float = 0.8) -> DataFrame:
     """Predict every point but the first by the one before it: append ``actual``, ``predicted`` and ``split``."""
     lagged = series.sliding(lambda rows, in_order: derive(rows, predicted=F.lag("value").over(in_order)), before=1)
-    predicted = derive(lagged.rows.where("pos > 0"), pos="pos - 1", length="length - 1")
-    rows = chronological_split(series.with_rows(predicted), train).rows
+    rows = chronological_split(lagged.skip(1), train).rows
     return rows.withColumnRenamed("value", "actual").drop("pos", "length")
 
 

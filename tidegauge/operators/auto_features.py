@@ -23,20 +23,29 @@ _DATE_PARTS = {"day": F.dayofmonth, "month": F.month, "year": F.year}
 
 @dataclass(frozen=True)
 class AutoFeatures:
-    """The prepared ``rows``, and the ``scaler`` of their numeric features.
+    """A prepared table. ``scaler`` describes its numbers; a time gives ``<column>_day``, ``_month`` and ``_year``."""
 
-    Appended columns:
-
-    - ``<column>_z`` per number; a time gives ``<column>_day_z``, ``_month_z`` and ``_year_z``.
-    - ``categories``: per text column that isn't all null, its ``name`` and imputed ``text``, the
-      column's ``cardinality``, and ``weight``, the squared jump of this text's feature between rows
-      with and without it. ``least_weight`` is the column's smallest.
-    - ``squared_length``: the sum of squares of all features.
-    """
-
-    rows: DataFrame
+    table: DataFrame
     scaler: Scaler
     text_columns: tuple[str, ...]
+    combinations: DataFrame
+
+    @property
+    def numbers(self) -> list[str]:
+        """The columns that hold the standardised numbers."""
+        return [f"{name}_z" for name in self.scaler.columns]
+
+    def rows(self, **formulas: str) -> DataFrame:
+        """The table with its ``numbers``, and with formulas that are evaluated once per combination of texts.
+
+        A formula can use ``label_squares``, the sum of squares of all one-hot features, and the array
+        ``categories``. That has an entry for each text column that isn't all null: its ``name`` and
+        imputed ``text``, the column's ``cardinality``, and ``weight``, the squared jump of the text's
+        feature between rows with and without it. ``least_weight`` is the column's smallest.
+        """
+        keys = [*self.scaler.statistics.keys, "_texts"]
+        derived = self.combinations.select(*keys, *named(**formulas))
+        return attach(self.scaler.standardise(self.table), derived, keys).drop("_texts")
 
 
 def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = METRIC) -> AutoFeatures:
@@ -57,18 +66,15 @@ def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = M
         lambda: Scaler.fit(rows, numeric, by),
         lambda: materialise(rows.groupBy(*by, "_texts").count()),
     )
-    prepared = attach(scaler.standardise(rows), _encode(combinations, texts, scaler.statistics), [*by, "_texts"])
-    squares = " + ".join(["coalesce(squared_length, 0)", *(f"pow(`{name}_z`, 2)" for name in numeric)])
-    prepared = derive(prepared, categories="coalesce(categories, array())", squared_length=squares)
-    return AutoFeatures(prepared.drop("_texts"), scaler, tuple(texts))
+    return AutoFeatures(rows, scaler, tuple(texts), _encode(combinations, texts, scaler.statistics))
 
 
 def _encode(combinations: DataFrame, names: list[str], group_sizes: Lookup) -> DataFrame:
-    """``categories``, and their part of ``squared_length``, for each distinct combination of texts."""
+    """``categories`` and ``label_squares`` for each distinct combination of texts."""
     by = list(group_sizes.keys)
     column = [*by, "column_pos"]
     cells = group_sizes.attach_to(combinations, columns=["fitted_rows"])
-    cells = cells.selectExpr("*", "posexplode(_texts) AS (column_pos, text)")
+    cells = cells.selectExpr("*", "posexplode_outer(_texts) AS (column_pos, text)")
     counts = materialise(cells.groupBy(*column, "fitted_rows", "text").agg(*named(rows="sum(count)")))
 
     def odds(rows: str) -> str:
@@ -87,8 +93,8 @@ def _encode(combinations: DataFrame, names: list[str], group_sizes: Lookup) -> D
             all_odds=f"sum({odds('rows')}) - {odds('max(rows)')} + {odds(imputed_mode)}",
         )
     )
-    imputed = derive(join_groups(cells, columns.drop("fitted_rows"), column), text="coalesce(text, mode)")
-    counted = join_groups(imputed, known.drop("fitted_rows"), [*column, "text"])
+    imputed = derive(join_groups(cells, columns.drop("fitted_rows"), column, "left"), text="coalesce(text, mode)")
+    counted = join_groups(imputed, known.drop("fitted_rows"), [*column, "text"], "left")
     counted = derive(
         counted,
         rows="if(text = mode, mode_rows, rows)",
@@ -98,7 +104,7 @@ def _encode(combinations: DataFrame, names: list[str], group_sizes: Lookup) -> D
                           {weight("rows")} AS weight, {weight("mode_rows")} AS least_weight)"""
     return counted.groupBy(*by, "_texts").agg(
         *named(
-            categories=f"sort_array(collect_list({category}))",
-            squared_length=f"sum(all_odds - {odds('rows')} + (fitted_rows - rows) / rows)",
+            categories=f"sort_array(collect_list({category}) FILTER (WHERE text IS NOT NULL))",
+            label_squares=f"coalesce(sum(all_odds - {odds('rows')} + (fitted_rows - rows) / rows), 0)",
         )
     )

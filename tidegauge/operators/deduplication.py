@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.sequences import Sequences, largest_group, sequence
+from tidegauge.core.sequences import Sequences, lay_out
 from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.times import bucket_start
 from tidegauge.model import SERIES
-from tidegauge.session import max_group_rows
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """Of the rows with equal ``keys``, keep the one that is highest in ``newest_by``."""
-    return _pick_per_key(rows, keys, F.max_by, newest_by)
+    others = [name for name in rows.columns if name not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*newest_by)).alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
 def latest_writes(samples: DataFrame) -> DataFrame:
@@ -24,31 +25,13 @@ def latest_writes(samples: DataFrame) -> DataFrame:
     return finite_samples.groupBy("series_ref", "ts").agg(F.max_by("value", "sample_id").alias("value"))
 
 
-def first_per_timestamp(points: DataFrame, by: Sequence[str] = SERIES, longest: int | None = None) -> Sequences:
+def first_per_timestamp(points: DataFrame | Sequences, by: Sequence[str] = SERIES) -> Sequences:
     """Valid series: in time order, with only the lowest ``point_id`` of each ``ts``."""
-    return _one_per_time(points, by, longest, keep_first=True)
+    groups = points if isinstance(points, Sequences) else lay_out(points, by)
+    return groups.one_per(["ts"], "point_id", lowest=True)
 
 
-def last_per_second(points: DataFrame, by: Sequence[str] = SERIES, longest: int | None = None) -> Sequences:
+def last_per_second(points: DataFrame, by: Sequence[str] = SERIES) -> Sequences:
     """Series in time order, with ``ts`` cut to seconds and only the highest ``point_id`` of each."""
     seconds = points.withColumn("ts", bucket_start("ts", timedelta(seconds=1)))
-    return _one_per_time(seconds, by, longest, keep_first=False)
-
-
-def _one_per_time(points: DataFrame, by: Sequence[str], longest: int | None, keep_first: bool) -> Sequences:
-    longest = largest_group(points, by) if longest is None else longest
-    if longest > max_group_rows(points.sparkSession):
-        kept = _pick_per_key(points, [*by, "ts"], F.min_by if keep_first else F.max_by, ["point_id"])
-    else:
-        # Every series fits a task, so the repeats are dropped within the sort that is needed anyway.
-        in_order = Window.partitionBy(*by).orderBy("ts", "point_id")
-        rival = (F.lag if keep_first else F.lead)("ts").over(in_order)
-        kept = points.withColumn("_rival", rival).where("NOT _rival <=> ts").drop("_rival")
-    return sequence(kept, by, ["ts"], longest)
-
-
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], pick, order: Sequence[str]) -> DataFrame:
-    # One aggregate per column keeps hash aggregation, as long as all columns have a fixed width.
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    return lay_out(seconds, by).one_per(["ts"], "point_id", lowest=False)

@@ -1,7 +1,6 @@
 """Training and test sets, and sliding input windows for forecasters."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, WindowSpec
@@ -36,6 +35,5 @@ def input_windows(series: Sequences, length: int | PerMetric = 10) -> Sequences:
     def with_inputs(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return derive(rows, inputs=F.collect_list("value").over(window.rowsBetween(-longest, -1)))
 
-    rows = series.derive(_length=lengths.column()).sliding(with_inputs, before=longest).rows.where("pos >= _length")
-    windows = derive(rows, inputs="slice(inputs, -_length, _length)", pos="pos - _length", length="length - _length")
-    return replace(series, rows=windows.drop("_length"))
+    windows = series.derive(_length=lengths.column()).sliding(with_inputs, before=longest).skip("_length")
+    return windows.derive(inputs="slice(inputs, -_length, _length)").drop("_length")

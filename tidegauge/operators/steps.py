@@ -23,8 +23,8 @@ STORED_SERIES = ("series_ref",)
 LOOKBACK = timedelta(minutes=5)
 SCRAPE_INTERVAL = timedelta(seconds=15)
 
-# Rates are computed in slices of this many windows, so one task never gets a whole series.
-_WINDOWS_PER_SLICE = 32
+# A series is evaluated in slices of this many look-back ranges, so one task never gets all of it.
+_REACHES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,12 @@ class Steps:
             last = f"least({last}, {_floor_div(f'{micros(self.end)}L - ' + self.time_of('0'), every)})"
         return derive(samples, _first=first, _last=last).where("_first <= _last")
 
+    def sliced(self, seen: DataFrame, reach: timedelta) -> DataFrame:
+        """Copy each seen sample to every ``_slice`` of steps that it serves, with only that slice's steps."""
+        size = _REACHES_PER_SLICE * math.ceil(reach / self.every)
+        copies = derive(seen, _slice=f"explode(sequence({_floor_div('_first', size)}, {_floor_div('_last', size)}))")
+        return derive(copies, _first=f"greatest(_first, _slice * {size})", _last=f"least(_last, (_slice + 1) * {size} - 1)")
+
 
 def align(
     samples: DataFrame, steps: Steps, lookback: timedelta = LOOKBACK, by: Sequence[str] = STORED_SERIES
@@ -75,13 +81,15 @@ def align(
 
     Of samples with equal times, the highest ``sample_id`` counts.
     """
-    # Of the samples between two steps only the newest can ever be chosen, so the rest go first.
+    # Of the samples between two steps only the newest can ever be chosen, so the rest aren't shuffled.
     visible = steps.seeing(samples.where(is_finite("value")), lookback)
     newest = visible.groupBy(*by, "_first").agg(*named(_last="max(_last)", _newest="max(struct(ts, sample_id, value))"))
-    offered = derive(newest, _step="explode(sequence(_first, _last))")
-    chosen = offered.groupBy(*by, "_step").agg(*named(_newest="max(_newest)"))
+    following = F.lead("_first").over(Window.partitionBy(*by, "_slice").orderBy("_newest.ts"))
+    current = derive(steps.sliced(newest, lookback), _last=F.least("_last", following - 1)).where("_first <= _last")
     step_time = f"timestamp_micros({steps.time_of('_step')})"
-    return chosen.select(*by, *named(ts=step_time, sample_ts="_newest.ts", value="_newest.value"))
+    return derive(current, _step="explode(sequence(_first, _last))").select(
+        *by, *named(ts=step_time, sample_ts="_newest.ts", value="_newest.value")
+    )
 
 
 def value_at(
@@ -103,16 +111,11 @@ def rate(
     never back past the moment at which the counter was zero. Times must not repeat within a series.
     """
     window = window or steps.rate_window()
-    width = micros(window)
-    per_slice = _WINDOWS_PER_SLICE * math.ceil(window / steps.every)
-    slices = f"explode(sequence({_floor_div('_first', per_slice)}, {_floor_div('_last', per_slice)}))"
-    sliced = derive(steps.seeing(samples, window), _time="unix_micros(ts)", _slice=slices)
-
+    width, end = micros(window), steps.time_of("_step")
+    sliced = derive(steps.sliced(steps.seeing(samples, window), window), _time="unix_micros(ts)")
     in_order = Window.partitionBy(*by, "_slice").orderBy("_time")
     paired = derive(sliced, _earlier=F.lag("value").over(in_order), _earlier_time=F.lag("_time").over(in_order))
-    own_steps = f"sequence(greatest(_first, _slice * {per_slice}), least(_last, (_slice + 1) * {per_slice} - 1))"
-    end = steps.time_of("_step")
-    windows = derive(paired, _step=f"explode({own_steps})").groupBy(*by, "_slice", "_step")
+    windows = derive(paired, _step="explode(sequence(_first, _last))").groupBy(*by, "_slice", "_step")
     totals = windows.agg(
         *named(
             samples="int(count(*))",

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
-from tidegauge.core.sequences import Sequences, sequence
+from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import concurrently, materialise, output_folder, spread
 from tidegauge.functions.numbers import parse_digits
-from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, SERIES, TEXT_LABELS
-from tidegauge.operators import cleaning, reports, resampling
+from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, TEXT_LABELS
+from tidegauge.operators import cleaning, columns, reports, resampling
+from tidegauge.plans.inputs import in_time_order, series_per_second, valid_series
 from tidegauge.sinks.csv_tables import CsvTables
 from tidegauge.sinks.files import store, write_table
 from tidegauge.sources import metric_csv
@@ -19,11 +20,6 @@ from tidegauge.sources.tables import read_points, read_table
 STATUS = "http_status_code"
 
 
-def in_time_order(points: DataFrame) -> Sequences:
-    """Every series by time. Repeated points stay, in the order in which they came."""
-    return sequence(points, SERIES, ["ts", "point_id"])
-
-
 def read_metric_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None) -> DataFrame:
     """Load metric CSV files with differing label columns into one table of samples.
 
@@ -96,6 +92,23 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fill_profile(in_time_order(points), METRIC, ["value"], LABELS)
 
 
+def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every series' finite values in time order, keep the first point of each timestamp, and number them."""
+    return valid_series(spark, data_dir).rows.selectExpr(*POINT, "pos + 1 AS pos")
+
+
+def last_point_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thin every series' finite values to the latest point of each second, and number them."""
+    return series_per_second(spark, data_dir).rows.selectExpr(*POINT, "pos + 1 AS pos")
+
+
+def numeric_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the points that have a value as a purely numeric table, for tools that take no text."""
+    table = read_table(spark, data_dir, "metric_points")
+    renamed = columns.project(table, [*POINT, STATUS, "le"], {STATUS: "status", "le": "bucket_bound"})
+    return columns.coerce_numeric(renamed, ["value", "status", "bucket_bound"]).dropna(subset="value")
+
+
 def resample_sum(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Turn each metric into a regular series of sums without holes."""
     return resampling.resample_sum(read_points(spark, data_dir), timedelta(minutes=minutes))

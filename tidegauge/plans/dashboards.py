@@ -7,32 +7,24 @@ from tidegauge.core.columns import derive, named
 from tidegauge.core.workspace import output_folder
 from tidegauge.functions.times import Instant, instant, to_epoch
 from tidegauge.plans import defaults
-from tidegauge.plans.payloads import query_answers
+from tidegauge.plans.inputs import checked_dashboards, query_answers
 from tidegauge.sinks.files import store, write_table
 from tidegauge.sources import dashboards
 from tidegauge.sources.http import AnswerSource, LiveAnswers
 from tidegauge.sources.recorded import latest_recorded
 from tidegauge.sources.requests import HISTORY_STEP_S, range_requests
-from tidegauge.sources.responses import failures, raise_on_failure, triage
+from tidegauge.sources.responses import triage
 from tidegauge.sources.results import RESULTS, range_points_or_blank
 from tidegauge.sources.tables import read_table
 
 REQUESTS_PER_SERVICE = f"sum({defaults.DURATION_COUNT}) by(service_name)"
 
 
-def report_failed_dashboards(documents: DataFrame, out: str, strict: bool) -> None:
-    """Write the failed fetches to ``failed_dashboards``; with ``strict``, raise ``FetchError`` if there are any."""
-    failed = failures(documents, dashboards.DASHBOARD)
-    write_table(failed, f"{out}/failed_dashboards")
-    if strict:
-        raise_on_failure(failed)
-
-
 def datasource_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Save each dashboard's datasources, with the metric prefixes and panels that use them, as JSON in ``catalog``."""
-    out, documents = output_folder(spark, output_dir), read_table(spark, data_dir, "dashboard_docs")
-    report_failed_dashboards(documents, out, strict)
-    return store(dashboards.datasource_catalog(dashboards.runnable_targets(documents)), f"{out}/catalog", file_format="json")
+    out = output_folder(spark, output_dir)
+    targets = dashboards.runnable_targets(checked_dashboards(spark, data_dir, out, strict))
+    return store(dashboards.datasource_catalog(targets), f"{out}/catalog", file_format="json")
 
 
 def panel_query_listing(spark: SparkSession, data_dir: str) -> DataFrame:

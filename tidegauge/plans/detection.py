@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup
-from tidegauge.core.sequences import Sequences
 from tidegauge.core.workspace import materialise, output_folder
 from tidegauge.detectors import statistical, temporal
 from tidegauge.functions.times import bucket_start
 from tidegauge.model import LABELS, METRIC, POINT, TOLERANCE, PerMetric
 from tidegauge.operators import reports
 from tidegauge.operators.cleaning import clean
-from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
+from tidegauge.operators.deduplication import first_per_timestamp
 from tidegauge.operators.resampling import resample_sum
 from tidegauge.plans import defaults
-from tidegauge.plans.cleaning import in_time_order
+from tidegauge.plans.inputs import in_time_order, series_per_second, valid_series
 from tidegauge.sinks.files import write_table
 from tidegauge.sources.dashboards import runnable_targets
 from tidegauge.sources.tables import read_finite_points, read_points, read_table
@@ -26,11 +25,6 @@ BOUNDS = ("lower_bound", "upper_bound")
 SERVICE = ("metric", "service_name")
 
 
-def valid_series(spark: SparkSession, data_dir: str, *extra: str) -> Sequences:
-    """Every series' finite values in time order, with one point per timestamp."""
-    return first_per_timestamp(read_finite_points(spark, data_dir, *extra))
-
-
 def zscore_anomalies(spark: SparkSession, data_dir: str, threshold: float | PerMetric = defaults.ZSCORE_THRESHOLD) -> DataFrame:
     """Flag the points that lie far from their metric's mean, in standard deviations."""
     return statistical.zscore(read_points(spark, data_dir), threshold)
@@ -59,7 +53,7 @@ def sigma_band_anomalies(
 ) -> DataFrame:
     """Clean and validate every series, then flag the points outside a band around its mean, or outside fixed bounds."""
     cleaned = clean(in_time_order(read_points(spark, data_dir)))
-    valid = first_per_timestamp(cleaned.rows.where("value IS NOT NULL").select(*POINT), longest=cleaned.longest)
+    valid = first_per_timestamp(cleaned.groups_where("value IS NOT NULL"))
     return statistical.sigma_band(valid, k, low, high).rows.select(*POINT, *BOUNDS, "is_anomaly")
 
 
@@ -87,18 +81,18 @@ def seasonal_residual_anomalies(
 
 def bitmap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every point by how much the pattern of its series differs just before and just after it."""
-    return temporal.bitmap_score(_per_second(spark, data_dir)).rows.select(*POINT, "symbol", "score")
+    return temporal.bitmap_score(series_per_second(spark, data_dir)).rows.select(*POINT, "symbol", "score")
 
 
 def ema_derivative_scores(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
     """Score every point by its departure from moving averages of its series' level and slope."""
-    scored = temporal.ema_derivative_score(_per_second(spark, data_dir), alpha)
+    scored = temporal.ema_derivative_score(series_per_second(spark, data_dir), alpha)
     return scored.rows.select(*POINT, "level_score", "slope_score", "score")
 
 
 def anomaly_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float | None = None) -> DataFrame:
     """Find the intervals in which each series behaves abnormally. Metrics without any go to ``quiet_metrics``."""
-    intervals = materialise(temporal.anomaly_intervals(_per_second(spark, data_dir), threshold))
+    intervals = materialise(temporal.anomaly_intervals(series_per_second(spark, data_dir), threshold))
     quiet = read_points(spark, data_dir).select("metric").distinct().join(intervals.select("metric").distinct(), "metric", "anti")
     write_table(quiet, f"{output_folder(spark, output_dir)}/quiet_metrics")
     return intervals.select("metric", "series_id", "start_ts", "end_ts", "points", "score", "scorer")
@@ -106,7 +100,7 @@ def anomaly_intervals(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def annotate_intervals(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
     """Lay the anomaly intervals over the raw points, with the place of each interval's chart label."""
-    intervals = temporal.anomaly_intervals(_per_second(spark, data_dir), threshold)
+    intervals = temporal.anomaly_intervals(series_per_second(spark, data_dir), threshold)
     annotated = reports.annotate_intervals(read_points(spark, data_dir), intervals)
     return annotated.select(*POINT, "start_ts", "end_ts", "mid_ts", "score", "label_height")
 
@@ -174,7 +168,3 @@ def panel_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     linked = shown.join(counts, ["datasource_uid", "prefix"], "left").fillna(0, ["points", "anomalies"])
     return linked.select(*shown.columns, "points", "anomalies", "last_anomaly_ts")
-
-
-def _per_second(spark: SparkSession, data_dir: str) -> Sequences:
-    return last_per_second(read_finite_points(spark, data_dir))

@@ -10,8 +10,7 @@ from tidegauge.core.workspace import concurrently, materialise, output_folder
 from tidegauge.functions.times import Instant, instant, to_epoch, utc_clock
 from tidegauge.operators.deduplication import newest_per_key
 from tidegauge.plans import defaults
-from tidegauge.plans.dashboards import report_failed_dashboards
-from tidegauge.plans.payloads import query_answers
+from tidegauge.plans.inputs import checked_dashboards, query_answers
 from tidegauge.sinks.csv_tables import CsvTables
 from tidegauge.sinks.files import read_stored, replace_partitions, store, write_table
 from tidegauge.sinks.keyed_table import KeyedTable
@@ -52,6 +51,14 @@ def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def sliced_backfill_requests(spark: SparkSession, data_dir: str, max_points: int = requests.MAX_POINTS) -> DataFrame:
+    """Plan a backfill at full resolution: cut each run's range into slices of at most ``max_points`` steps."""
+    runs = requests.with_run_bounds(read_table(spark, data_dir, "name_responses")).where("from_ms <= to_ms")
+    slices = requests.slice_ranges(listed_metrics(runs), max_points * requests.INTERVAL_MS)
+    queries = requests.rate_queries(slices, read_table(spark, data_dir, "datasources"), max_points=max_points)
+    return queries.select(*REQUEST_KEY, "datasource_uid", "datasource_type", "expr", "from_ms", "to_ms")
+
+
 def extract_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -65,9 +72,8 @@ def extract_metrics(
     and metric in ``metrics``. A metric that fails is listed in ``failed_metrics`` and doesn't stop the
     rest. A failed dashboard stops a ``strict`` run. A rerun replaces all of these.
     """
-    out, documents = output_folder(spark, output_dir), read_table(spark, data_dir, "dashboard_docs")
-    report_failed_dashboards(documents, out, strict)
-    in_use = runnable_targets(documents).select("datasource_uid").distinct()
+    out = output_folder(spark, output_dir)
+    in_use = runnable_targets(checked_dashboards(spark, data_dir, out, strict)).select("datasource_uid").distinct()
     runs = requests.with_run_bounds(read_table(spark, data_dir, "name_responses")).join(in_use, "datasource_uid", "semi")
 
     source = (

@@ -6,28 +6,19 @@ from pyspark.sql import functions as F
 from tidegauge.core.columns import named
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import materialise, output_folder
-from tidegauge.functions.numbers import parse_digits
 from tidegauge.functions.times import Instant, instant
-from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, TEXT_LABELS, PerMetric
+from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, PerMetric
 from tidegauge.operators import auto_features as automatic
 from tidegauge.operators import splits
-from tidegauge.operators.deduplication import first_per_timestamp
 from tidegauge.operators.encoding import FeatureEncoder
 from tidegauge.operators.pca import principal_components
 from tidegauge.operators.reports import first_rows
 from tidegauge.operators.scaling import Scaler
 from tidegauge.plans import defaults
+from tidegauge.plans.inputs import valid_series, with_status
 from tidegauge.sinks.files import write_table
 from tidegauge.sources.tables import read_finite_points, read_points
 
-# Every column of a metric table that says something about a point.
-TABLE_FEATURES = ("value", "status", "ts", *TEXT_LABELS)
-
-
-def with_status(points: DataFrame) -> DataFrame:
-    """Append ``status``, the HTTP status code as a number."""
-    return points.withColumn("status", parse_digits("http_status_code"))
-
 
 def scale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise each metric's values, scale them to the unit range, and map them back."""
@@ -58,12 +49,13 @@ def assemble_features(
 
 def auto_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each whole metric table for modelling: impute, split the date, encode and standardise."""
-    prepared = automatic.auto_features(with_status(read_points(spark, data_dir, *LABELS)), TABLE_FEATURES)
-    return prepared.rows.selectExpr(
+    prepared = automatic.auto_features(with_status(read_points(spark, data_dir, *LABELS)), defaults.TABLE_FEATURES)
+    rows = prepared.rows(categories="transform(categories, c -> c.name || '=' || c.text)", label_squares="label_squares")
+    return rows.selectExpr(
         *("point_id", "metric", "value_z", "status_z"),
         *(f"ts_{part}_z AS {part}_z" for part in ("day", "month", "year")),
-        "transform(categories, category -> concat(category.name, '=', category.text)) AS categories",
-        "squared_length",
+        "categories",
+        f"label_squares + {' + '.join(f'{z} * {z}' for z in prepared.numbers)} AS squared_length",
     )
 
 
@@ -81,7 +73,7 @@ def random_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: in
 
 def sequence_windows(spark: SparkSession, data_dir: str, length: int | PerMetric = defaults.INPUT_WINDOW) -> DataFrame:
     """Cut every series into sliding windows with the next value as target, split by time."""
-    windows = splits.input_windows(first_per_timestamp(read_finite_points(spark, data_dir)), length)
+    windows = splits.input_windows(valid_series(spark, data_dir), length)
     return splits.chronological_split(windows).rows.selectExpr(*POINT_IDS, "inputs", "value AS target", "split")
 
 

@@ -4,19 +4,21 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive
 from tidegauge.core.sequences import Sequences, sequence
 from tidegauge.core.workspace import materialise, materialise_measured, output_folder
-from tidegauge.detectors.statistical import flag_outside_band, percentile_cut
+from tidegauge.detectors.statistical import band_violation, flag_outside_band, percentile_cut
 from tidegauge.forecasting import additive, arima, decomposition, diagnostics, errors, lstm
+from tidegauge.functions.times import Instant, instant
 from tidegauge.model import METRIC, POINT, POINT_IDS, PerMetric
 from tidegauge.operators import reports
-from tidegauge.operators.resampling import resample_sum
+from tidegauge.operators.resampling import future_grid, resample_sum
 from tidegauge.operators.splits import chronological_split, input_windows
 from tidegauge.plans import defaults
 from tidegauge.plans.defaults import HOURLY_PERIOD
-from tidegauge.plans.detection import valid_series
+from tidegauge.plans.inputs import valid_series
 from tidegauge.sinks.files import write_table
 from tidegauge.sources.tables import read_finite_points, read_points
 
@@ -26,7 +28,7 @@ ERROR = ("actual", "predicted", "abs_error")
 
 def classical_decompose(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD) -> DataFrame:
     """Split every series of two periods or more into a moving-average trend, a repeating season and a residual."""
-    parts = decomposition.decompose(valid_series(spark, data_dir).at_least(2 * period), period)
+    parts = decomposition.decompose(valid_series(spark, data_dir).groups_where(f"length >= {2 * period}"), period)
     return parts.rows.select(*POINT, "trend", "detrended", "seasonal", "residual")
 
 
@@ -76,7 +78,7 @@ def arima_forecast(spark: SparkSession, data_dir: str, minutes: int = 5) -> Data
 
 def additive_series_forecast(spark: SparkSession, data_dir: str, periods: int = 100, step_s: int = 15) -> DataFrame:
     """Fit a trend-and-season model to every series, and continue it ``periods`` steps with an 80% band."""
-    series = valid_series(spark, data_dir).at_least(2)
+    series = valid_series(spark, data_dir).groups_where("length >= 2")
     model = additive.fit_series(series)
     past = model.predict(series.rows.selectExpr("metric", "series_id", "ts", "false AS is_future", "value AS actual"))
     future = derive(model.forecast(periods, timedelta(seconds=step_s)), is_future="true")
@@ -96,6 +98,19 @@ def additive_band_anomalies(
     return flag_outside_band(model.predict(points)).select(*POINT, *BAND, "is_anomaly")
 
 
+def holdout_band_anomalies(spark: SparkSession, data_dir: str, history_end: Instant = defaults.HISTORY_END) -> DataFrame:
+    """Fit each metric's trend and seasons before ``history_end``, and flag the later points outside the band."""
+    points, is_history = read_finite_points(spark, data_dir), F.col("ts") < instant(history_end)
+    later = points.where(~is_history)
+    forecast = additive.fit_pooled(points.where(is_history)).predict(later.select("metric", "ts").distinct())
+    return band_violation(later, forecast).select(*POINT, *BAND, "is_anomaly")
+
+
+def forecast_grid(spark: SparkSession, data_dir: str, periods: int = 100, step_s: int = 15) -> DataFrame:
+    """List the times that a forecast of each metric covers: those of its points, and ``periods`` steps more."""
+    return future_grid(read_finite_points(spark, data_dir), periods, timedelta(seconds=step_s))
+
+
 def forecast_error_anomalies(spark: SparkSession, data_dir: str, quantile: float = 0.95) -> DataFrame:
     """Predict each point by the one before it, and flag the test points with the largest errors."""
     verdicts = errors.forecast_error(errors.previous_value_forecast(valid_series(spark, data_dir)), quantile)

@@ -1,0 +1,48 @@
+"""Views of the input tables that several jobs start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidegauge.core.sequences import Sequences, sequence
+from tidegauge.functions.numbers import parse_digits
+from tidegauge.model import SERIES
+from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
+from tidegauge.sinks.files import write_table
+from tidegauge.sources.dashboards import DASHBOARD
+from tidegauge.sources.responses import failures, raise_on_failure
+from tidegauge.sources.tables import read_finite_points, read_table
+
+
+def in_time_order(points: DataFrame) -> Sequences:
+    """Every series by time. Repeated points stay, in the order in which they came."""
+    return sequence(points, SERIES, ["ts", "point_id"])
+
+
+def valid_series(spark: SparkSession, data_dir: str, *extra: str) -> Sequences:
+    """Every series' finite values in time order, with the first point of each timestamp."""
+    return first_per_timestamp(read_finite_points(spark, data_dir, *extra))
+
+
+def series_per_second(spark: SparkSession, data_dir: str) -> Sequences:
+    """Every series' finite values in time order, with the last point of each second."""
+    return last_per_second(read_finite_points(spark, data_dir))
+
+
+def with_status(points: DataFrame) -> DataFrame:
+    """Append ``status``, the HTTP status code as a number."""
+    return points.withColumn("status", parse_digits("http_status_code"))
+
+
+def query_answers(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The recorded answers to ``range`` or ``instant`` queries."""
+    return read_table(spark, data_dir, "query_responses").where(F.col("query_kind") == kind)
+
+
+def checked_dashboards(spark: SparkSession, data_dir: str, out: str, strict: bool) -> DataFrame:
+    """The dashboard fetches. Failed ones are written to ``failed_dashboards`` and, if ``strict``, raise."""
+    fetches = read_table(spark, data_dir, "dashboard_docs")
+    failed = failures(fetches, DASHBOARD)
+    write_table(failed, f"{out}/failed_dashboards")
+    if strict:
+        raise_on_failure(failed)
+    return fetches

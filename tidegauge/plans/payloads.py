@@ -9,6 +9,7 @@ from tidegauge.core.columns import derive, named
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.functions.numbers import parse_decimal
 from tidegauge.functions.times import utc_clock
+from tidegauge.plans.inputs import query_answers
 from tidegauge.sinks.files import store, write_table
 from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sources import exposition, frames, results
@@ -25,11 +26,6 @@ FETCH_TABLES = {
 }
 
 
-def query_answers(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The recorded answers to ``range`` or ``instant`` queries."""
-    return read_table(spark, data_dir, "query_responses").where(F.col("query_kind") == kind)
-
-
 def flatten_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the range and instant frames of all rate answers into samples, retries included."""
     points = frames.flatten_frames(read_table(spark, data_dir, "frame_responses"), [frames.RANGE_QUERY, frames.INSTANT_QUERY])

@@ -4,6 +4,7 @@ The table arrives in ``batches`` micro-batches, and the stream restarts from its
 them. Calling a job again with the same ``output_dir`` goes on where it stopped.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tidegauge.functions.times import Instant, bucket_start, instant
 from tidegauge.plans import defaults
 from tidegauge.sinks.files import Folder, store_once
 from tidegauge.sources.tables import read_finite_points, read_points, read_series, read_table
-from tidegauge.streaming.alerts import ForestVerdicts, Incidents, RollingAlerts
+from tidegauge.streaming.alerts import MAX_ALERT_BATCH_ROWS, ForestVerdicts, Incidents, RollingAlerts
 from tidegauge.streaming.ingest import CounterRates, FrameIngest, LatestSamples, ServiceSums
 from tidegauge.streaming.replay import replay
 
@@ -60,9 +61,10 @@ def stream_counter_rate(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def stream_rolling_zscore(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Raise alerts as points arrive, comparing each with the ten before it in its series."""
-    out = output_folder(spark, output_dir)
+    out, points = output_folder(spark, output_dir), read_points(spark, data_dir)
     job = RollingAlerts(spark, f"{out}/alerts")
-    replay(read_points(spark, data_dir), F.col("point_id"), job.writer, f"{out}/stream", batches)
+    batches = max(batches, math.ceil(points.count() / MAX_ALERT_BATCH_ROWS))
+    replay(points, F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
 
 

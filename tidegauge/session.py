@@ -5,12 +5,16 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.tidegauge.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tidegauge.maxBroadcastBytes"
 
-# Stored times mean UTC. A hot join key is split even if the next step must then shuffle again.
-REQUIRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Stored times mean UTC.
+TIME_ZONE = {"spark.sql.session.timeZone": "UTC"}
+
+# Applied unless the session sets them itself.
+TUNING = {
+    # Split a hot join key even if the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Metrics compress so well that a megabyte is a lot of work, so small inputs are divided further.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 START_SETTINGS = {
@@ -27,12 +31,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("tidegauge")
     if master:
         builder = builder.master(master)
-    return builder.config(map=START_SETTINGS | REQUIRED_SETTINGS | (settings or {})).getOrCreate()
+    return configure(builder.config(map=START_SETTINGS | (settings or {})).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    unset = {name: value for name, value in TUNING.items() if spark.conf.get(name, None) is None}
+    for name, value in (TIME_ZONE | unset).items():
         spark.conf.set(name, value)
     return spark
 

@@ -1,5 +1,6 @@
 """A lasting record of finished requests, so that a long backfill can stop and go on."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -12,6 +13,9 @@ from tidegauge.sinks.files import Folder, write_table
 from tidegauge.sources.http import ANSWER_SCHEMA, AnswerSource
 from tidegauge.sources.responses import BodyFormat, triage
 
+# Every wave scans the table of due requests once.
+MAX_WAVES = 32
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -39,18 +43,18 @@ class Ledger:
         """The one body of each request that is ``done``."""
         return self.outcomes().where("state = 'done'")
 
-    def run(
-        self, requests: DataFrame, source: AnswerSource, wave_size: int = 100_000, share: float = 1.0
-    ) -> None:
-        """Send the requests that aren't finished yet, about ``wave_size`` between two commits.
+    def run(self, requests: DataFrame, source: AnswerSource, wave_size: int = 100_000, share: float = 1.0) -> None:
+        """Send the requests that aren't finished yet, in waves of about ``wave_size`` or, if there are very many, more.
 
         A ``share`` below 1 stops after that part of them, to spread the load over several runs.
         """
         finished = self.outcomes()
         unfinished = requests.join(finished.select(*self.keys), list(self.keys), "anti")
-        turn = F.pmod(F.xxhash64(*self.keys, F.lit(len(Folder(self.spark, self.path).names()))), F.lit(2**30)) / 2**30
-        due, measured = materialise_measured(unfinished.withColumn("_turn", turn / share).where("_turn < 1"), n="count(*)")
-        waves = -(-measured["n"] // wave_size)
+        # Each run draws new lots, as the requests that are left all had high ones before.
+        lot = F.xxhash64(*self.keys, F.lit(len(Folder(self.spark, self.path).names())))
+        turns = unfinished.withColumn("_turn", F.pmod(lot, F.lit(2**30)) / 2**30 / share)
+        due, measured = materialise_measured(turns.where("_turn < 1"), requests="count(*)")
+        waves = min(math.ceil(measured["requests"] / wave_size), MAX_WAVES)
         for wave in range(waves):
             answers = triage(source(due.where(f"floor(_turn * {waves}) = {wave}").drop("_turn")), self.body_format)
             outcomes = answers.withColumns(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidegauge.core.columns import derive, named
+from tidegauge.core.columns import derive
 from tidegauge.core.workspace import materialise_measured
 from tidegauge.detectors.bands import band_violations, merge_incidents
 from tidegauge.detectors.forest import ForestModel
@@ -21,6 +21,9 @@ from tidegauge.model import POINT, SERIES, TOLERANCE
 from tidegauge.sinks.batch_log import BatchLog
 from tidegauge.sinks.keyed_table import KeyedTable
 
+# ``RollingAlerts`` sorts a series' share of a micro-batch in memory, at 24 bytes per point.
+MAX_ALERT_BATCH_ROWS = 10_000_000
+
 _POINT_SCHEMA = "point_id long, metric string, series_id long, ts timestamp_ltz, value double"
 _ALERT_MEASURES = "window_mean double, window_sd double, score double"
 

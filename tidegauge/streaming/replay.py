@@ -13,13 +13,11 @@ from tidegauge.sinks.files import Folder, write_table
 # Turns a stream into a writer that only lacks its trigger and checkpoint location.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
-MAX_BATCH_ROWS = 20_000_000
-
 
 def replay(
     table: DataFrame, arrival: Column, job: StreamJob, folder: str, batches: int = 3, stop_after: int | None = None
 ) -> None:
-    """Deliver ``table`` to ``job`` in at least ``batches`` micro-batches, in rising order of the number ``arrival``.
+    """Deliver ``table`` to ``job`` in ``batches`` micro-batches, in rising order of the number ``arrival``.
 
     The job stops after every batch and restarts from its checkpoint in ``folder``. A replay that was
     interrupted, or told to ``stop_after`` some batches, goes on when it is called again.
@@ -42,7 +40,6 @@ def replay(
 def _in_batches(table: DataFrame, arrival: Column, batches: int) -> DataFrame:
     """Append ``batch``, a text that sorts in order of arrival."""
     ordered = table.withColumn("_arrival", arrival.cast("double"))
-    count = max(batches, math.ceil(table.count() / MAX_BATCH_ROWS))
-    cuts = ordered.approxQuantile("_arrival", [part / count for part in range(count)], 0.1 / count) or [0.0]
+    cuts = ordered.approxQuantile("_arrival", [part / batches for part in range(batches)], 0.1 / batches) or [0.0]
     numbered = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_arrival", outputCol="batch")
     return numbered.transform(ordered).select(*table.columns, F.expr("lpad(string(int(batch)), 9, '0') AS batch"))

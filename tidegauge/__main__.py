@@ -34,7 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         settings = ", ".join(list(inspect.signature(job).parameters)[2:]) or "none"
         command.add_argument("--input", required=True, help="the folder of input tables")
         command.add_argument("--output", help="the folder for the result and for everything else that the job writes")

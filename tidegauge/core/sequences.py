@@ -119,7 +119,9 @@ class Sequences:
         """
         return self._each(lambda layout, rows: layout.nearest(rows, earlier, later))
 
-    def map_arrays(self, columns: Sequence[str], compute: Callable[[Arrays], Arrays], added: str, reach: int) -> Sequences:
+    def map_arrays(
+        self, columns: Sequence[str], compute: Callable[[Arrays], Arrays], added: str, reach: int
+    ) -> Sequences:
         """Append the ``added`` arrays that ``compute`` derives from ``columns``, given in order.
 
         A row's result may depend on ``reach`` rows to either side.

@@ -14,7 +14,9 @@ from tidegauge.model import SERIES, TOLERANCE
 
 def fit_bands(points: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     """The ``mean`` and sample standard deviation ``sd`` of each group whose finite values vary."""
-    moments = points.groupBy(*by).agg(*named(mean="avg(value)", sd="stddev_samp(value)", varies="min(value) < max(value)"))
+    moments = points.groupBy(*by).agg(
+        *named(mean="avg(value)", sd="stddev_samp(value)", varies="min(value) < max(value)")
+    )
     return moments.where("varies AND sd > 0").drop("varies")
 
 

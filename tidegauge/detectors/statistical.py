@@ -73,7 +73,9 @@ def iqr(
     )
 
 
-def sigma_band(series: Sequences, k: float | PerMetric, low: float | None = None, high: float | None = None) -> Sequences:
+def sigma_band(
+    series: Sequences, k: float | PerMetric, low: float | None = None, high: float | None = None
+) -> Sequences:
     """Flag the values more than ``k`` sample standard deviations from their series' mean.
 
     A fixed ``low`` or ``high`` bound replaces that side of the band.
@@ -120,6 +122,8 @@ def percentile_cut(
     scores are materialised, so whatever model made them runs once.
     """
     scored = materialise(scored)
-    thresholds = exact_quantiles(scored if fit_on is None else scored.where(fit_on), by, column, {"threshold": quantile})
+    thresholds = exact_quantiles(
+        scored if fit_on is None else scored.where(fit_on), by, column, {"threshold": quantile}
+    )
     above = f"coalesce({column} - threshold > {relative_tolerance}D * abs(threshold), false)"
     return derive(attach(scored, thresholds, by), is_anomaly=above)

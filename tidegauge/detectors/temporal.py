@@ -45,7 +45,8 @@ def rolling_zscore(series: Sequences, window: int | PerMetric = 10, threshold: f
         return F.coalesce(*choices)
 
     scored = series.derive(_width=widths.column()).sliding(
-        lambda rows, in_order: derive(rows, score=z(in_order, 0), prior_score=z(in_order, -1)), before=max(widths.values)
+        lambda rows, in_order: derive(rows, score=z(in_order, 0), prior_score=z(in_order, -1)),
+        before=max(widths.values),
     )
     return scored.drop("_width").derive(is_anomaly=f"coalesce(prior_score - {threshold}D > {TOLERANCE}D, false)")
 

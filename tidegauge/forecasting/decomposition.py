@@ -53,7 +53,9 @@ def _odd_above(number: float) -> int:
 
 
 def _stl(block: Arrays, period: int, spans: tuple[int, int, int], passes: int) -> Arrays:
-    values, count = block["value"], len(block["value"])
+    # Taking the level out first leaves a constant series residuals of exactly 0.
+    level = block["value"][0]
+    values, count = block["value"] - level, len(block["value"])
     seasonal_span, low_pass_span, trend_span = spans
     low_pass, smooth_trend = _Loess(count, low_pass_span), _Loess(count, trend_span)
 
@@ -72,7 +74,7 @@ def _stl(block: Arrays, period: int, spans: tuple[int, int, int], passes: int) -
             drift = np.convolve(drift, np.full(width, 1 / width), "valid")
         seasonal = repeating[period:-period] - low_pass(drift)
         trend = smooth_trend(values - seasonal)
-    return {"trend": trend, "seasonal": seasonal}
+    return {"trend": level + trend, "seasonal": seasonal}
 
 
 class _Loess:

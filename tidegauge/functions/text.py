@@ -11,8 +11,8 @@ _QUOTED_PART = r'^"((?:[^"]++|"")*+)"'
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
-    """Whether the whole text, line breaks included, matches the regular expression."""
-    return as_column(text).rlike(rf"(?s)\A(?:{pattern})\z")
+    """Whether the whole text matches the regular expression. A dot stands for anything but a line feed."""
+    return as_column(text).rlike(rf"(?d)\A(?:{pattern})\z")
 
 
 def strip(text: ColumnOrName) -> Column:

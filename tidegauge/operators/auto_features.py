@@ -63,7 +63,7 @@ def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = M
     rows = rows.withColumn("_texts", F.array(*texts).cast("array<string>"))
     scaler, combinations = concurrently(
         rows.sparkSession,
-        lambda: Scaler.fit(rows, numeric, by),
+        lambda: Scaler.fit(rows, numeric, by, imputed=True),
         lambda: materialise(rows.groupBy(*by, "_texts").count()),
     )
     return AutoFeatures(rows, scaler, tuple(texts), _encode(combinations, texts, scaler.statistics))

@@ -61,7 +61,9 @@ def missing_cells(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     return totals.select(*by, "points", per_column)
 
 
-def fill_profile(series: Sequences, report_by: Sequence[str], numeric: Sequence[str], other: Sequence[str]) -> DataFrame:
+def fill_profile(
+    series: Sequences, report_by: Sequence[str], numeric: Sequence[str], other: Sequence[str]
+) -> DataFrame:
     """Count the nulls of each column before ``clean`` and after each of its fills.
 
     Nothing is filled: what a fill leaves follows from each series' first and last known position.

@@ -65,6 +65,8 @@ class FeatureEncoder(Estimator):
     def __post_init__(self) -> None:
         super().__init__()
         self.labels = LabelChoice(PerMetric.of(self.categorical))
+        if not all(self.labels.setting.values):
+            raise ValueError("every group needs a categorical column; for numbers alone, use a Scaler")
 
     def with_texts(self, rows: DataFrame) -> DataFrame:
         """Append ``_texts``, the row's combination of labels."""
@@ -96,7 +98,7 @@ class FeatureEncoder(Estimator):
 class FeatureModel(Model):
     """Appends ``<number>_z``, the ascending ``hot_slots`` and the vector's ``width``.
 
-    Rows of groups that weren't fitted are dropped. ``vocabulary`` has the ``slot`` of every
+    In a group that wasn't fitted the width is null. ``vocabulary`` has the ``slot`` of every
     ``column_name`` and ``category``.
     """
 
@@ -120,7 +122,7 @@ class FeatureModel(Model):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         by = list(self.encoder.by)
-        labelled = self.encoder.with_texts(self.scaler.standardise(rows, "inner"))
+        labelled = self.encoder.with_texts(self.scaler.standardise(rows))
         cells = self.encoder.categories(labelled.select(*by, "_texts").distinct())
         slots = join_groups(cells, self.vocabulary.drop("width"), [*by, "column_name", "category"], "left")
         if self.encoder.strict and (unseen := slots.where("slot IS NULL").first()):
@@ -128,5 +130,4 @@ class FeatureModel(Model):
 
         encoded = slots.groupBy(*by, "_texts").agg(*named(hot_slots="sort_array(collect_list(slot))"))
         widths = self.vocabulary.groupBy(*by).agg(*named(width="max(width)"))
-        features = attach(labelled, join_groups(encoded, widths, by), [*by, "_texts"]).drop("_texts")
-        return derive(features, hot_slots="coalesce(hot_slots, array())", width=f"coalesce(width, {len(self.numbers)})")
+        return attach(labelled, join_groups(encoded, widths, by, "left"), [*by, "_texts"]).drop("_texts")

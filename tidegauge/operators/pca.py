@@ -1,28 +1,33 @@
 """Principal components of sparse feature vectors, with one decomposition per group.
 
-Spark reduces the rows to the non-zero entries of each group's second-moment matrix. A narrow
+Spark reduces the rows to the non-zero entries of each group's matrix of summed products. A narrow
 matrix is then decomposed in one task. The width can grow with the data, though, so a wide matrix
 stays a table, and its leading directions are found by multiplying it through joins.
 """
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
+from tidegauge.core.columns import derive, named, quoted
 from tidegauge.core.lookups import Lookup, attach, join_groups
 from tidegauge.core.tasks import Arrays, map_groups
-from tidegauge.core.workspace import materialise
+from tidegauge.core.workspace import materialise, output_folder
+from tidegauge.sinks.files import store
 
 MAX_DENSE_WIDTH = 2048
 # A direction with less variance gives coordinates of 0; a smaller coordinate can't decide a sign.
 MIN_VARIANCE = 1e-12
 MIN_COORDINATE = 1e-6
 
+# Iterating on more directions than are wanted makes the wanted ones settle sooner.
 _SPARE_DIRECTIONS = 6
-_MAX_ITERATIONS = 500
+_MAX_ITERATIONS = 100
+_MAX_MISFIT = 1e-10
 
 
 def principal_components(
@@ -38,54 +43,62 @@ def principal_components(
     the lowest ``point_id`` with a noticeable coordinate has a positive one.
     """
     patterns = Lookup(_patterns(features, numbers, by), by, width="coalesce(max(width), 0)")
-    moments, means = _moments(patterns.rows, len(numbers), by)
-    loadings = _dense_loadings(moments.where(f"width <= {max_dense_width}"), by, count)
+    products = _product_sums(patterns.rows, len(numbers), by)
+    loadings = _dense_loadings(products.where(f"width <= {max_dense_width}"), by, count)
     if patterns.measured["width"] > max_dense_width:
-        wide = f"width > {max_dense_width}"
-        loadings = loadings.unionByName(_iterated_loadings(moments.where(wide), means.where(wide), by, count))
-    loadings = materialise(loadings)
+        loadings = loadings.unionByName(_iterated_loadings(products.where(f"width > {max_dense_width}"), by, count))
 
-    def per_component(template: str) -> str:
-        return f"array({', '.join(template.format(k=k) for k in range(count))})"
-
-    slopes = {
-        f"_slope{slot}": per_component(f"sum(if(slot = {slot}, loading[{{k}}], 0))") for slot in range(len(numbers))
+    placed = attach(features, _linear_maps(patterns.rows, materialise(loadings), len(numbers), by), [*by, "hot_slots"])
+    coordinates = {
+        f"pc{k + 1}": f"_maps[{k}].shift" + "".join(
+            f" + {quoted(name)} * _maps[{k}].slopes[{slot}]" for slot, name in enumerate(numbers)
+        )
+        for k in range(count)
     }
-    origins = loadings.groupBy(*by).agg(*named(_origin=per_component("sum(mean * loading[{k}])"), **slopes))
-    hot = join_groups(derive(patterns.rows, slot="explode_outer(hot_slots)"), loadings, [*by, "slot"], "left")
-    shifts = hot.groupBy(*by, "hot_slots").agg(*named(_shift=per_component("coalesce(sum(loading[{k}]), 0)")))
-    placed = attach(features, join_groups(shifts, origins, by), [*by, "hot_slots"])
-
-    names = [f"pc{k + 1}" for k in range(count)]
-    terms = "".join(f" + `{number}` * _slope{slot}[{{k}}]" for slot, number in enumerate(numbers))
-    coordinates = {name: f"_shift[{k}] - _origin[{k}]{terms.format(k=k)}" for k, name in enumerate(names)}
-    projected = placed.select(*features.columns, *named(**coordinates))
-    signs = {f"_{name}": f"min_by(signum({name}), point_id) FILTER (WHERE abs({name}) > {MIN_COORDINATE})" for name in names}
-    signed = attach(projected, projected.groupBy(*by).agg(*named(**signs)), by)
-    return derive(signed, **{name: f"{name} * coalesce(_{name}, 1)" for name in names}).drop(*signs)
+    return _with_fixed_signs(placed.select(*features.columns, *named(**coordinates)), list(coordinates), by)
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 def _patterns(features: DataFrame, numbers: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per set of hot slots, the sums of all products of the factors 1, first number, second number, ..."""
-    factors = ["1D", *(f"`{name}`" for name in numbers)]
-    products = ", ".join(f"array({', '.join(f'sum({a} * {b})' for b in factors)})" for a in factors)
-    return features.groupBy(*by, "width", "hot_slots").agg(*named(products=f"array({products})"))
-
-
-def _moments(patterns: DataFrame, numbers: int, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The sums of ``slot`` times ``other``, where slot -1 is the constant 1; and the ``mean`` of each slot."""
-    leading = ", ".join(f"struct({slot} AS slot, {slot + 1} AS factor)" for slot in range(-1, numbers))
-    active = derive(patterns, active=f"concat(array({leading}), transform(hot_slots, s -> struct(s AS slot, 0 AS factor)))")
-    entries = derive(derive(active, a="explode(active)"), b="explode(active)")
-    moments = entries.groupBy(*by, "width", *named(slot="a.slot", other="b.slot")).agg(
-        *named(total="sum(products[a.factor][b.factor])")
+    """Per set of hot slots, the sums of all ``products`` of the factors 1, first number, second number, ..."""
+    factors = ["1D", *map(quoted, numbers)]
+    products = _array(_array(f"sum({a} * {b})" for b in factors) for a in factors)
+    return features.groupBy(*by, "width", "hot_slots").agg(*named(products=products))
+
+
+def _product_sums(patterns: DataFrame, numbers: int, by: Sequence[str]) -> DataFrame:
+    """The ``total`` of ``slot`` times ``other`` over all rows, where slot -1 is the constant 1."""
+    leading = _array(f"struct({slot} AS slot, {slot + 1} AS factor)" for slot in range(-1, numbers))
+    non_zero = f"explode(concat({leading}, transform(hot_slots, hot -> struct(hot AS slot, 0 AS factor))))"
+    entries = derive(derive(patterns, a=non_zero), b=non_zero).groupBy(
+        *by, "width", *named(slot="a.slot", other="b.slot")
     )
-    sizes = moments.where("slot = -1 AND other = -1").select(*by, F.col("total").alias("size"))
-    means = join_groups(moments.where("slot >= 0 AND other = -1"), sizes, by)
-    return moments, means.select(*by, "width", "slot", "size", F.expr("total / size AS mean"))
+    return entries.agg(*named(total="sum(products[a.factor][b.factor])"))
+
+
+def _linear_maps(patterns: DataFrame, loadings: DataFrame, numbers: int, by: Sequence[str]) -> DataFrame:
+    """Given its hot slots, a row's coordinate is linear in its numbers: ``_maps`` has each ``shift`` and ``slopes``."""
+    weights = loadings.selectExpr(*by, "slot", "mean", "posexplode(loading) AS (k, weight)")
+    slopes = _array(f"sum(if(slot = {slot}, weight, 0))" for slot in range(numbers))
+    directions = weights.groupBy(*by, "k").agg(*named(origin="sum(mean * weight)", slopes=slopes))
+    hot = join_groups(derive(patterns, slot="explode(hot_slots)"), weights, [*by, "slot"])
+    sums = join_groups(hot.groupBy(*by, "hot_slots", "k").agg(*named(weight="sum(weight)")), directions, [*by, "k"])
+    maps = "sort_array(collect_list(struct(k, weight - origin AS shift, slopes)))"
+    return sums.groupBy(*by, "hot_slots").agg(*named(_maps=maps))
+
+
+def _with_fixed_signs(projected: DataFrame, names: list[str], by: Sequence[str]) -> DataFrame:
+    signs = {f"_{pc}": f"min_by(signum({pc}), point_id) FILTER (WHERE abs({pc}) > {MIN_COORDINATE})" for pc in names}
+    signed = attach(projected, projected.groupBy(*by).agg(*named(**signs)), by)
+    return derive(signed, **{pc: f"{pc} * coalesce(_{pc}, 1)" for pc in names}).drop(*signs)
+
 
+def _dense_loadings(products: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """Each slot's ``mean``, and its ``loading`` on each direction."""
 
-def _dense_loadings(moments: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     def decompose(entries: Arrays) -> dict:
         width = int(entries["width"][0])
         sums = np.zeros((width + 1, width + 1))
@@ -96,67 +109,63 @@ def _dense_loadings(moments: DataFrame, by: Sequence[str], count: int) -> DataFr
         loading = np.pad(leading, ((0, 0), (0, count - leading.shape[1])))
         return {"slot": np.arange(width, dtype=np.int32), "mean": mean, "loading": loading}
 
-    return map_groups(moments, by, decompose, "slot int, mean double, loading array<double>")
-
-
-def _iterated_loadings(moments: DataFrame, means: DataFrame, by: Sequence[str], count: int) -> DataFrame:
-    """Subspace iteration: multiply a few directions by the covariance, and make them orthonormal again."""
-    size = count + _SPARE_DIRECTIONS
-    keys = [*by, "slot"]
-
-    def vector(template: str) -> str:
-        return f"array({', '.join(template.format(i=i) for i in range(size))})"
+    return map_groups(products, by, decompose, "slot int, mean double, loading array<double>")
+
+
+def _iterated_loadings(products: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """Like ``_dense_loadings``, by subspace iteration from a random basis."""
+    size, folder = count + _SPARE_DIRECTIONS, output_folder(products.sparkSession, None)
+    products = materialise(products.drop("width"))
+    sizes = products.where("slot = -1 AND other = -1").selectExpr(*by, "total AS size")
+    start = _array(f"pmod(xxhash64(slot, {i}), 2001) / 1000 - 1" for i in range(size))
+    slots = derive(attach(products.where("slot >= 0 AND other = -1"), sizes, by), mean="total / size", basis=start)
+    for iteration in range(_MAX_ITERATIONS):
+        # A checkpoint would keep the joins' size estimates, which grow without bound over the iterations.
+        slots = store(_improved(slots, products, by, size, count), f"{folder}/{iteration}")
+        if slots.where(f"misfit > {_MAX_MISFIT}").isEmpty():
+            break
+    else:
+        warnings.warn("the leading variances nearly tie, so their directions may be mixed", stacklevel=3)
+    return slots.select(*by, "slot", "mean", "loading")
+
+
+def _improved(slots: DataFrame, products: DataFrame, by: Sequence[str], size: int, count: int) -> DataFrame:
+    """Multiply the ``basis`` by the covariance. That gives the best ``loading`` within it, and a better basis."""
+    keys, axes = [*by, "slot"], range(size)
+    slots = slots.select(*keys, "size", "mean", "basis")
+    terms = join_groups(products, slots.selectExpr(*by, "slot AS other", "basis"), [*by, "other"])
+    sums = terms.groupBy(*keys).agg(*named(sums=_array(f"sum(total * basis[{i}])" for i in axes)))
+    centres = slots.groupBy(*by).agg(*named(centre=_array(f"sum(mean * basis[{i}])" for i in axes)))
+    multiplied = join_groups(join_groups(slots, sums, keys), centres, by)
+    image = F.expr("zip_with(sums, centre, (total, shift) -> total / size - mean * shift) AS image")
+    images = materialise(multiplied.select(*slots.columns, image))
+
+    pairs = derive(images, at=f"explode(sequence(0, {size * size - 1}))").groupBy(*by, "at")
+    left, right = f"basis[int(at div {size})]", f"[at % {size}]"
+    grams = pairs.agg(*named(own=f"sum({left} * basis{right})", mixed=f"sum({left} * image{right})"))
+    added = "turns array<array<double>>, variances array<double>"
+    turned = attach(images, map_groups(grams, by, partial(_best_turns, size=size), added, "at"), by)
+
+    def along_turns(vector: str) -> str:
+        return f"transform(turns, turn -> {' + '.join(f'{vector}[{i}] * turn[{i}]' for i in axes)})"
+
+    return derive(turned, loading=along_turns("basis"), image=along_turns("image")).select(
+        *keys,
+        "size",
+        "mean",
+        *named(
+            basis="zip_with(image, variances, (part, variance) -> coalesce(try_divide(part, variance), 0))",
+            misfit=" + ".join(f"abs(image[{k}] - variances[{k}] * loading[{k}])" for k in range(count)),
+            loading=f"slice(loading, 1, {count})",
+        ),
+    )
 
-    def matrix(left: str, right: str) -> str:
-        return f"array({', '.join(f'sum({left}[{i}] * {right}[{j}])' for i in range(size) for j in range(size))})"
 
-    entries = materialise(moments.where("slot >= 0 AND other >= 0").drop("width"))
-    start = vector("pmod(xxhash64(slot, {i}), 2001) / 1000 - 1")
-    basis = materialise(means.select(*keys, "size", "mean", F.expr(start).alias("basis")))
-    for _ in range(_MAX_ITERATIONS):
-        others = basis.select(*by, F.col("slot").alias("other"), "basis")
-        sums = join_groups(entries, others, [*by, "other"]).groupBy(*keys).agg(*named(sums=vector("sum(total * basis[{i}])")))
-        centres = basis.groupBy(*by).agg(*named(centre=vector("sum(mean * basis[{i}])")))
-        images = derive(
-            attach(join_groups(basis, sums, keys), centres, by), image=vector("sums[{i}] / size - mean * centre[{i}]")
-        )
-        images = materialise(images.drop("sums", "centre"))
-        grams = images.groupBy(*by).agg(
-            *named(own=matrix("basis", "basis"), mixed=matrix("basis", "image"), next=matrix("image", "image"))
-        )
-        added = "ritz array<double>, variance array<double>, advance array<double>"
-        turned = attach(images, map_groups(grams, by, lambda gram: _rotations(gram, size), added), by)
-
-        def times(row: str, rotation: str) -> str:
-            return vector(" + ".join(f"{row}[{j}] * {rotation}[{j * size} + {{i}}]" for j in range(size)))
-
-        turned = derive(turned, loading=times("basis", "ritz"), _image=times("image", "ritz"))
-        misfit = " + ".join(f"abs(_image[{k}] - variance[{k}] * loading[{k}])" for k in range(count))
-        state = Lookup(
-            turned.select(*keys, "size", "mean", "loading", *named(basis=times("image", "advance"), misfit=misfit)),
-            keys,
-            misfit="max(misfit)",
-        )
-        basis = state.rows.drop("loading", "misfit")
-        if state.measured["misfit"] < 1e-11:
-            return state.rows.select(*keys, "mean", F.slice("loading", 1, count).alias("loading"))
-    raise RuntimeError("the leading variances are too close together; raise max_dense_width")
-
-
-def _rotations(grams: Arrays, size: int) -> dict:
-    """From the Gram matrices: how to turn the basis into eigenvector estimates, and its image into a new basis."""
-
-    def whitening(gram: np.ndarray) -> np.ndarray:
-        lengths = np.sqrt(np.diag(gram))
-        scale = np.divide(1, lengths, out=np.zeros(size), where=lengths >= MIN_VARIANCE)
-        spread, axes = np.linalg.eigh(gram * np.outer(scale, scale))
-        return scale[:, None] * axes * np.where(spread > 1e-13, np.abs(spread) + 1e-300, np.inf) ** -0.5
-
-    own, mixed, following = (grams[name][0].reshape(size, size) for name in ("own", "mixed", "next"))
-    orthonormal = whitening(own)
-    variance, axes = np.linalg.eigh(orthonormal.T @ (mixed + mixed.T) / 2 @ orthonormal)
-    variance, ritz = variance[::-1], (orthonormal @ axes)[:, ::-1]
-    ritz = ritz * (variance >= MIN_VARIANCE)
-    lengths = np.sqrt(np.abs(np.diag(ritz.T @ following @ ritz)))
-    advance = ritz / np.where(lengths > 0, lengths, 1)
-    return {"ritz": ritz.reshape(1, -1), "variance": variance[None], "advance": advance.reshape(1, -1)}
+def _best_turns(grams: Arrays, size: int) -> dict:
+    """The combinations of basis vectors that are orthonormal and have the most variance, in falling order."""
+    own, mixed = (grams[name].reshape(size, size) for name in ("own", "mixed"))
+    lengths, axes = np.linalg.eigh(own)
+    orthonormal = axes / np.sqrt(np.where(lengths > 1e-12 * lengths.max(), lengths, np.inf))
+    variances, turns = np.linalg.eigh(orthonormal.T @ mixed @ orthonormal)
+    kept = variances >= MIN_VARIANCE
+    return {"turns": [(orthonormal @ turns * kept).T[::-1].tolist()], "variances": (variances * kept)[None, ::-1]}

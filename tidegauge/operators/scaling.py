@@ -24,29 +24,35 @@ class Scaler:
     statistics: Lookup
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str] = ("value",), by: Sequence[str] = METRIC) -> Scaler:
-        """Measure ``columns``, which must be finite or null. ``fitted_rows`` counts each group's rows."""
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str] = ("value",), by: Sequence[str] = METRIC, imputed: bool = False
+    ) -> Scaler:
+        """Measure ``columns``, which must be finite or null. ``fitted_rows`` counts each group's rows.
+
+        Nulls are left out or, if ``imputed``, count as the mean, which makes the deviation smaller.
+        """
 
         def statistics(column: str) -> str:
+            sd = f"stddev_pop({column})" + (f" * sqrt(count({column}) / count(*))" if imputed else "")
             # Merging partial results can leave a constant column a deviation of 1e-17.
             return f"""named_struct(
                 'known', count({column}), 'is_whole', bool_and({column} = rint({column})),
                 'low', double(min({column})), 'high', double(max({column})),
                 'mean', if(min({column}) = max({column}), min({column}), avg({column})),
-                'sd', if(min({column}) = max({column}), 0, stddev_pop({column})))"""
+                'sd', if(min({column}) = max({column}), 0, {sd}))"""
 
         measures = {_statistics_name(name): statistics(quoted(name)) for name in columns}
         table = rows.groupBy(*by).agg(*named(fitted_rows="count(*)", **measures))
         return cls(tuple(columns), Lookup(table, by, largest="coalesce(max(fitted_rows), 0)"))
 
-    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach_to(self, rows: DataFrame) -> DataFrame:
         """Append the statistics of each row's group."""
-        return self.statistics.attach_to(rows, how)
+        return self.statistics.attach_to(rows)
 
-    def standardise(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def standardise(self, rows: DataFrame) -> DataFrame:
         """Append ``<column>_z`` for every column. A missing number stands at the mean, which is 0."""
         scores = {f"{name}_z": F.coalesce(self.standard(name), F.lit(0.0)) for name in self.columns}
-        return self.attach_to(rows, how).select(*map(quoted, rows.columns), *named(**scores))
+        return self.attach_to(rows).select(*map(quoted, rows.columns), *named(**scores))
 
     def statistic(self, column: str, name: str) -> str:
         """SQL for a column's ``known``, ``is_whole``, ``low``, ``high``, ``mean`` or ``sd``."""

@@ -70,7 +70,9 @@ def ratio(aligned: DataFrame, series: DataFrame, numerator: str, denominator: st
 
 def ambiguous_series(series: DataFrame) -> DataFrame:
     """The series that share datasource, metric and labels with another one, so ``ratio`` can't pair them."""
-    listed = _label_sets(series).select("series_ref", "datasource_uid", "metric", "label_set", labels_json("labels").alias("labels"))
+    listed = _label_sets(series).select(
+        "series_ref", "datasource_uid", "metric", "label_set", labels_json("labels").alias("labels")
+    )
     shared = listed.groupBy("metric", "label_set").agg(*named(series_count="count(*)")).where("series_count > 1")
     return listed.join(shared, ["metric", "label_set"]).drop("label_set")
 

@@ -71,7 +71,9 @@ class Steps:
         """Copy each seen sample to every ``_slice`` of steps that it serves, with only that slice's steps."""
         size = _REACHES_PER_SLICE * math.ceil(reach / self.every)
         copies = derive(seen, _slice=f"explode(sequence({_floor_div('_first', size)}, {_floor_div('_last', size)}))")
-        return derive(copies, _first=f"greatest(_first, _slice * {size})", _last=f"least(_last, (_slice + 1) * {size} - 1)")
+        return derive(
+            copies, _first=f"greatest(_first, _slice * {size})", _last=f"least(_last, (_slice + 1) * {size} - 1)"
+        )
 
 
 def align(

@@ -20,7 +20,9 @@ from tidegauge.sources.tables import read_points, read_table
 STATUS = "http_status_code"
 
 
-def read_metric_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None) -> DataFrame:
+def read_metric_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Load metric CSV files with differing label columns into one table of samples.
 
     The files are those of the table ``metric_files``, or those under ``csv_folder``. Lines that can't
@@ -38,7 +40,9 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str, csv_folder: str |
     return columns.select("file_id", "column_pos", "column_name", *counts)
 
 
-def clean_metric_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None) -> DataFrame:
+def clean_metric_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Fill the missing values of metric CSV files, write copies to ``cleaned``, and return them read back.
 
     A series is the lines of one file that have equal labels. Each metric gets one CSV table, in which
@@ -57,7 +61,9 @@ def clean_metric_files(spark: SparkSession, data_dir: str, output_dir: str | Non
         spark,
         lambda: write_table(rejected, f"{out}/rejected_lines"),
         lambda: write_table(missing, f"{out}/missing_values"),
-        lambda: copies.write(derive(cleaned, label_map=F.from_json("labels", "map<string, string>")), ["file_id", "row_no"]),
+        lambda: copies.write(
+            derive(cleaned, label_map=F.from_json("labels", "map<string, string>")), ["file_id", "row_no"]
+        ),
     )
     return copies.read(spark).select("file_id", "row_no", "metric", "ts", "labels", "value", "was_missing")
 

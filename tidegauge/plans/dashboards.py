@@ -20,7 +20,9 @@ from tidegauge.sources.tables import read_table
 REQUESTS_PER_SERVICE = f"sum({defaults.DURATION_COUNT}) by(service_name)"
 
 
-def datasource_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def datasource_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Save each dashboard's datasources, with the metric prefixes and panels that use them, as JSON in ``catalog``."""
     out = output_folder(spark, output_dir)
     targets = dashboards.runnable_targets(checked_dashboards(spark, data_dir, out, strict))
@@ -34,7 +36,9 @@ def panel_query_listing(spark: SparkSession, data_dir: str) -> DataFrame:
         datasource_uid=f"if(target_pos > 0, coalesce(datasource_uid, '{dashboards.NO_DATASOURCE}'), NULL)",
         expr=f"if(target_pos > 0, coalesce(expr, '{dashboards.NO_EXPRESSION}'), NULL)",
     )
-    return targets.select("dashboard_id", "panel_pos", "target_pos", "panel_id", "panel_title", "panel_type", *shown, "runnable")
+    return targets.select(
+        "dashboard_id", "panel_pos", "target_pos", "panel_id", "panel_title", "panel_type", *shown, "runnable"
+    )
 
 
 def all_dashboard_panels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +53,9 @@ def resolve_panel_datasources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the datasource that each panel names, which shows the panels that must be skipped."""
     panels = dashboards.panels(read_table(spark, data_dir, "dashboard_docs"))
     resolved = dashboards.resolve_datasources(panels, read_table(spark, data_dir, "datasources"))
-    return resolved.select("dashboard_id", "panel_pos", "panel_id", "state", "datasource_name", "datasource_id", "datasource_uid")
+    return resolved.select(
+        "dashboard_id", "panel_pos", "panel_id", "state", "datasource_name", "datasource_id", "datasource_uid"
+    )
 
 
 def panel_requests(
@@ -64,7 +70,9 @@ def panel_requests(
     panels = dashboards.panels(read_table(spark, data_dir, "dashboard_docs"))
     if panel_id is not None:
         panels = panels.where(F.col("panel_id") == panel_id)
-    modes = F.create_map(F.lit("fixed"), F.lit(expr), F.lit("first_target"), F.expr("nullif(get(panel.targets, 0).expr, '')"))
+    modes = F.create_map(
+        F.lit("fixed"), F.lit(expr), F.lit("first_target"), F.expr("nullif(get(panel.targets, 0).expr, '')")
+    )
     requests = panels.select("*", F.explode(modes).alias("request_mode", "expr")).where("expr IS NOT NULL")
     end = to_epoch("fetched_at", "s")
     bounds = named(from_s=end - hours * 3600, to_s=end, step_s=F.lit(step_s))
@@ -85,7 +93,9 @@ def panel_range_backfill(
     else from the configured servers, else from the recorded ones.
     """
     request = ["dashboard_id", "expr"]
-    source = source or LiveAnswers.from_settings(spark) or latest_recorded(query_answers(spark, data_dir, "range"), request)
+    source = source or LiveAnswers.from_settings(spark) or latest_recorded(
+        query_answers(spark, data_dir, "range"), request
+    )
     targets = dashboards.panel_targets(read_table(spark, data_dir, "dashboard_docs")).where("expr != ''")
     queries = derive(
         targets.select(*request).distinct(),
@@ -97,4 +107,6 @@ def panel_range_backfill(
         range_points_or_blank(triage(source(range_requests(queries)), RESULTS)),
         state="CASE WHEN verdict = 'ok' THEN 'ok' WHEN attempts = 0 THEN 'unanswered' ELSE 'failed' END",
     )
-    return targets.join(points, request).select("dashboard_id", "panel_pos", "target_pos", "expr", "state", "labels", "ts", "value")
+    return targets.join(points, request).select(
+        "dashboard_id", "panel_pos", "target_pos", "expr", "state", "labels", "ts", "value"
+    )

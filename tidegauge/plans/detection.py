@@ -25,7 +25,9 @@ BOUNDS = ("lower_bound", "upper_bound")
 SERVICE = ("metric", "service_name")
 
 
-def zscore_anomalies(spark: SparkSession, data_dir: str, threshold: float | PerMetric = defaults.ZSCORE_THRESHOLD) -> DataFrame:
+def zscore_anomalies(
+    spark: SparkSession, data_dir: str, threshold: float | PerMetric = defaults.ZSCORE_THRESHOLD
+) -> DataFrame:
     """Flag the points that lie far from their metric's mean, in standard deviations."""
     return statistical.zscore(read_points(spark, data_dir), threshold)
 
@@ -90,10 +92,14 @@ def ema_derivative_scores(spark: SparkSession, data_dir: str, alpha: float = 0.2
     return scored.rows.select(*POINT, "level_score", "slope_score", "score")
 
 
-def anomaly_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float | None = None) -> DataFrame:
+def anomaly_intervals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float | None = None
+) -> DataFrame:
     """Find the intervals in which each series behaves abnormally. Metrics without any go to ``quiet_metrics``."""
     intervals = materialise(temporal.anomaly_intervals(series_per_second(spark, data_dir), threshold))
-    quiet = read_points(spark, data_dir).select("metric").distinct().join(intervals.select("metric").distinct(), "metric", "anti")
+    quiet = read_points(spark, data_dir).select("metric").distinct().join(
+        intervals.select("metric").distinct(), "metric", "anti"
+    )
     write_table(quiet, f"{output_folder(spark, output_dir)}/quiet_metrics")
     return intervals.select("metric", "series_id", "start_ts", "end_ts", "points", "score", "scorer")
 
@@ -126,7 +132,9 @@ def route_latency_anomalies(spark: SparkSession, data_dir: str, minutes: int = 5
             calls=f"avg(value) FILTER (WHERE metric = '{defaults.DURATION_COUNT}')",
         )
     )
-    latencies = buckets.where("duration IS NOT NULL AND calls > 0").selectExpr(*route, "ts", "duration / calls AS mean_ms")
+    latencies = buckets.where("duration IS NOT NULL AND calls > 0").selectExpr(
+        *route, "ts", "duration / calls AS mean_ms"
+    )
     verdicts = statistical.iqr(materialise(latencies), by=route, column="mean_ms", tolerance=TOLERANCE)
     return verdicts.select(*latencies.columns, *BOUNDS, "is_anomaly")
 
@@ -140,10 +148,14 @@ def service_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seasonal = temporal.seasonal_residual(valid_series(spark, data_dir, service), defaults.RESIDUAL_PERIOD)
     rolling = temporal.rolling_zscore(seasonal.derive(seasonal="is_anomaly").drop("score"), defaults.ROLLING_WINDOW)
-    flagged = derive(fences.attach_to(rolling.rows.where("seasonal OR is_anomaly")), rolling="is_anomaly", fenced=by_fences)
+    flagged = derive(
+        fences.attach_to(rolling.rows.where("seasonal OR is_anomaly")), rolling="is_anomaly", fenced=by_fences
+    )
 
     # The fences need only the value, so the two sets of rows are counted apart and never joined point by point.
-    all_points = fences.attach_to(points).groupBy(*SERVICE).agg(*named(points="count(*)", iqr_count=F.count_if(by_fences)))
+    all_points = fences.attach_to(points).groupBy(*SERVICE).agg(
+        *named(points="count(*)", iqr_count=F.count_if(by_fences))
+    )
     in_series = flagged.groupBy(*SERVICE).agg(
         *named(
             seasonal_count="count_if(seasonal)",
@@ -154,7 +166,13 @@ def service_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = all_points.join(in_series, list(SERVICE), "left").fillna(0)
     return counts.selectExpr(
-        *SERVICE, "points", "iqr_count", "seasonal_count", "rolling_count", "iqr_count + inside_fences AS any_count", "all_count"
+        *SERVICE,
+        "points",
+        "iqr_count",
+        "seasonal_count",
+        "rolling_count",
+        "iqr_count + inside_fences AS any_count",
+        "all_count",
     )
 
 

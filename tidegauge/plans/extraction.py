@@ -1,6 +1,8 @@
 """Jobs that extract metrics from a monitoring stack into archives and tables."""
 
+import math
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +76,9 @@ def extract_metrics(
     """
     out = output_folder(spark, output_dir)
     in_use = runnable_targets(checked_dashboards(spark, data_dir, out, strict)).select("datasource_uid").distinct()
-    runs = requests.with_run_bounds(read_table(spark, data_dir, "name_responses")).join(in_use, "datasource_uid", "semi")
+    runs = requests.with_run_bounds(read_table(spark, data_dir, "name_responses")).join(
+        in_use, "datasource_uid", "semi"
+    )
 
     source = (
         source
@@ -109,7 +113,8 @@ def resume_backfill(
         or retried_until_readable(read_table(spark, data_dir, "frame_responses"), REQUEST_KEY, FRAME_STATUS)
     )
     planned = _rate_requests(
-        requests.with_run_bounds(read_table(spark, data_dir, "name_responses")), read_table(spark, data_dir, "datasources")
+        requests.with_run_bounds(read_table(spark, data_dir, "name_responses")),
+        read_table(spark, data_dir, "datasources"),
     )
     request_schema = "run_id long, metric string, datasource_uid string"
     ledger = Ledger(spark, f"{output_folder(spark, output_dir)}/ledger", request_schema, REQUEST_KEY, FRAME_STATUS)
@@ -118,7 +123,9 @@ def resume_backfill(
     return ledger.outcomes().drop("body")
 
 
-def refresh_metric_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+def refresh_metric_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
+) -> DataFrame:
     """Keep one table per datasource and metric in ``tables``: the points of its latest answer that has any.
 
     The answers are loaded in ``runs`` runs, earlier ones first, and a run rewrites only the tables
@@ -144,8 +151,10 @@ def upsert_metric_points(spark: SparkSession, data_dir: str, output_dir: str | N
                 fetched_at timestamp_ltz, response_id long, frame_pos int, point_pos int, day date"""
     history = KeyedTable(spark, f"{output_folder(spark, output_dir)}/history", schema, point, "day")
     for responses in _in_fetch_order(read_table(spark, data_dir, "frame_responses"), runs):
-        points = flatten_frames(responses).select(*point, "value", *precedence, utc_clock("ts").cast("date").alias("day"))
-        history.upsert(points, precedence)
+        points = flatten_frames(responses).select(
+            *point, "value", *precedence, utc_clock("ts").cast("date").alias("day")
+        )
+        history.upsert(newest_per_key(points, point, precedence), precedence)
     return history.read().select(*point, "value", "response_id")
 
 
@@ -176,9 +185,15 @@ def live_metric_scan(
         return store(described, f"{out}/answers/{kind}")
 
     def crawl_dashboards() -> list[DataFrame]:
-        listed = requests.dashboard_requests(table("dashboard_index").select("dashboard_id", "dashboard_uid").distinct())
+        listed = requests.dashboard_requests(
+            table("dashboard_index").select("dashboard_id", "dashboard_uid").distinct()
+        )
         documents = fetch(
-            "dashboard", listed, ["dashboard_id"], lambda: derive(table("dashboard_docs"), response_id="dashboard_id"), DASHBOARD
+            "dashboard",
+            listed,
+            ["dashboard_id"],
+            lambda: derive(table("dashboard_docs"), response_id="dashboard_id"),
+            DASHBOARD,
         )
         shown = panel_targets(documents).where("expr != ''").select("dashboard_id", "expr").distinct()
         bounds = {"from_s": to_epoch(instant(start), "s"), "to_s": to_epoch(instant(end), "s")}
@@ -186,14 +201,18 @@ def live_metric_scan(
         instants = requests.instant_requests(shown.select("expr").distinct())
         return [documents] + concurrently(
             spark,
-            lambda: fetch("range", ranges, ["dashboard_id", "expr"], lambda: query_answers(spark, data_dir, "range"), RESULTS),
+            lambda: fetch(
+                "range", ranges, ["dashboard_id", "expr"], lambda: query_answers(spark, data_dir, "range"), RESULTS
+            ),
             lambda: fetch("instant", instants, ["expr"], lambda: query_answers(spark, data_dir, "instant"), RESULTS),
         )
 
     def crawl_runs() -> list[DataFrame]:
         run = ["run_id", "datasource_uid", "from_ms", "to_ms"]
         runs = requests.name_requests(requests.with_run_bounds(table("name_responses")).select(*run).dropna())
-        names = fetch("names", runs, ["run_id"], lambda: derive(table("name_responses"), response_id="run_id"), NAME_LIST)
+        names = fetch(
+            "names", runs, ["run_id"], lambda: derive(table("name_responses"), response_id="run_id"), NAME_LIST
+        )
         rates = _rate_requests(names.select(*run, "http_status", "body"), table("datasources"))
         return [names, fetch("frames", rates, list(REQUEST_KEY), lambda: table("frame_responses"), FRAME_STATUS)]
 
@@ -202,8 +221,19 @@ def live_metric_scan(
         targets = requests.scrape_requests(scrapes.select("job", "instance").distinct())
         return [fetch("scrape", targets, ["job", "instance"], scrapes.distinct, None)]
 
-    fetched = [answers for crawl in concurrently(spark, crawl_dashboards, crawl_runs, crawl_targets) for answers in crawl]
-    summary = ["kind", "request", "server", "path", "attempts", "http_status", "verdict", *named(body_bytes="octet_length(body)")]
+    fetched = [
+        answers for crawl in concurrently(spark, crawl_dashboards, crawl_runs, crawl_targets) for answers in crawl
+    ]
+    summary = [
+        "kind",
+        "request",
+        "server",
+        "path",
+        "attempts",
+        "http_status",
+        "verdict",
+        *named(body_bytes="octet_length(body)"),
+    ]
     return reduce(DataFrame.unionByName, [answers.select(*summary) for answers in fetched])
 
 
@@ -216,7 +246,9 @@ def _rate_requests(runs: DataFrame, datasources: DataFrame) -> DataFrame:
 
 def _in_fetch_order(responses: DataFrame, runs: int) -> list[DataFrame]:
     """Divide responses into runs of about equal size by their fetch time."""
-    fetched = F.unix_seconds("fetched_at")
-    cuts = responses.select(fetched.alias("second")).approxQuantile("second", [run / runs for run in range(1, runs)], 0.01)
-    bounds = [float("-inf"), *cuts, float("inf")]
-    return [responses.where((fetched >= low) & (fetched < high)) for low, high in zip(bounds, bounds[1:])]
+    if runs == 1:
+        return [responses]
+    second = F.unix_seconds("fetched_at")
+    shares = [run / runs for run in range(1, runs)]
+    cuts = responses.select(second.alias("second")).approxQuantile("second", shares, 0.01)
+    return [responses.where((second >= low) & (second < high)) for low, high in pairwise([-math.inf, *cuts, math.inf])]

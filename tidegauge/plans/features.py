@@ -44,13 +44,16 @@ def assemble_features(
     encoder = FeatureEncoder(["value", "status"], defaults.SPAN_LABELS, strict=strict)
     model = encoder.fit(points.where(F.col("ts") < instant(history_end)))
     write_table(model.vocabulary, f"{output_folder(spark, output_dir)}/vocabulary")
-    return model.transform(points).select("point_id", "metric", "value_z", "status_z", "hot_slots", "width")
+    encoded = model.transform(points).where("width IS NOT NULL")
+    return encoded.select("point_id", "metric", "value_z", "status_z", "hot_slots", "width")
 
 
 def auto_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each whole metric table for modelling: impute, split the date, encode and standardise."""
     prepared = automatic.auto_features(with_status(read_points(spark, data_dir, *LABELS)), defaults.TABLE_FEATURES)
-    rows = prepared.rows(categories="transform(categories, c -> c.name || '=' || c.text)", label_squares="label_squares")
+    rows = prepared.rows(
+        categories="transform(categories, c -> c.name || '=' || c.text)", label_squares="label_squares"
+    )
     return rows.selectExpr(
         *("point_id", "metric", "value_z", "status_z"),
         *(f"ts_{part}_z AS {part}_z" for part in ("day", "month", "year")),
@@ -59,11 +62,15 @@ def auto_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chronological_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, train: float = 0.8) -> DataFrame:
+def chronological_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, train: float = 0.8
+) -> DataFrame:
     """Put each metric's usable points in time order, and split them. The first five go to ``preview``."""
     points, order = read_finite_points(spark, data_dir), ["ts", "point_id"]
     write_table(first_rows(points, order), f"{output_folder(spark, output_dir)}/preview")
-    return splits.chronological_split(sequence(points, METRIC, order), train).rows.selectExpr(*POINT, "pos + 1 AS pos", "split")
+    return splits.chronological_split(sequence(points, METRIC, order), train).rows.selectExpr(
+        *POINT, "pos + 1 AS pos", "split"
+    )
 
 
 def random_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:

@@ -39,12 +39,16 @@ def stl_decompose(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIO
 
 def residual_acf(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD, lags: int = 40) -> DataFrame:
     """Measure the autocorrelation that is left in each series after ``stl_decompose``."""
-    return diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags).select("metric", "series_id", "lag", "acf", "points")
+    return diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags).select(
+        "metric", "series_id", "lag", "acf", "points"
+    )
 
 
 def residual_pacf(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD, lags: int = 40) -> DataFrame:
     """Measure the partial autocorrelation that is left in each series after ``stl_decompose``."""
-    return diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags).select("metric", "series_id", "lag", "pacf")
+    return diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags).select(
+        "metric", "series_id", "lag", "pacf"
+    )
 
 
 def residual_stationarity_test(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD) -> DataFrame:
@@ -55,7 +59,9 @@ def residual_stationarity_test(spark: SparkSession, data_dir: str, period: int =
 
 def residual_density(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD, bins: int = 50) -> DataFrame:
     """Show the distribution of each metric's residuals from ``stl_decompose``, binned and smoothed."""
-    return reports.density(materialise(_stl(spark, data_dir, period).rows.select("metric", "residual")), "residual", bins)
+    return reports.density(
+        materialise(_stl(spark, data_dir, period).rows.select("metric", "residual")), "residual", bins
+    )
 
 
 def random_walk_forecast(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
@@ -98,7 +104,9 @@ def additive_band_anomalies(
     return flag_outside_band(model.predict(points)).select(*POINT, *BAND, "is_anomaly")
 
 
-def holdout_band_anomalies(spark: SparkSession, data_dir: str, history_end: Instant = defaults.HISTORY_END) -> DataFrame:
+def holdout_band_anomalies(
+    spark: SparkSession, data_dir: str, history_end: Instant = defaults.HISTORY_END
+) -> DataFrame:
     """Fit each metric's trend and seasons before ``history_end``, and flag the later points outside the band."""
     points, is_history = read_finite_points(spark, data_dir), F.col("ts") < instant(history_end)
     later = points.where(~is_history)
@@ -120,7 +128,9 @@ def forecast_error_anomalies(spark: SparkSession, data_dir: str, quantile: float
 def error_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Compare each metric's training and test errors in histograms, to choose a threshold."""
     measured = errors.absolute_errors(errors.previous_value_forecast(valid_series(spark, data_dir)))
-    return reports.histogram(materialise(measured.select("metric", "split", "abs_error")), "abs_error", bins, ["metric", "split"])
+    return reports.histogram(
+        materialise(measured.select("metric", "split", "abs_error")), "abs_error", bins, ["metric", "split"]
+    )
 
 
 def lstm_forecast_anomalies(
@@ -135,7 +145,9 @@ def lstm_forecast_anomalies(
 
     The losses per epoch go to ``losses``.
     """
-    windows = chronological_split(input_windows(valid_series(spark, data_dir), length)).rows.select(*POINT, "inputs", "split")
+    windows = chronological_split(
+        input_windows(valid_series(spark, data_dir), length)
+    ).rows.select(*POINT, "inputs", "split")
     predictions, losses = lstm.lstm_forecast(windows, training=replace(lstm.TRAINING, batch_size=batch_size))
     write_table(losses, f"{output_folder(spark, output_dir)}/losses")
     verdicts = percentile_cut(errors.absolute_errors(predictions), quantile, column="abs_error")

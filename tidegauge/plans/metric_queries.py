@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive
 from tidegauge.core.sequences import largest_group
@@ -90,12 +89,16 @@ def rate_table_export(
     return store(table, f"{output_folder(spark, output_dir)}/rates", METRIC).drop("labels")
 
 
-def widen_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None, names: Sequence[str] = STORE_LABELS) -> DataFrame:
+def widen_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, names: Sequence[str] = STORE_LABELS
+) -> DataFrame:
     """Return the stored samples with one column per label in ``names``.
 
     Each metric is also written to ``wide`` as a CSV table, with the labels that its own series have.
     """
-    samples = _samples(spark, data_dir).select("sample_id", "series_ref", "ts", finite("value").alias("value")).distinct()
+    samples = _samples(spark, data_dir).select(
+        "sample_id", "series_ref", "ts", finite("value").alias("value")
+    ).distinct()
     labelled = samples.join(read_series(spark, data_dir), "series_ref")
     leading = "ts timestamp_ltz, value double, sample_id long"
     tables = CsvTables(f"{output_folder(spark, output_dir)}/wide", METRIC, leading, {"ts": TIME, "value": VALUE})
@@ -103,7 +106,9 @@ def widen_labels(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return columns.widen_labels(labelled.select("sample_id", "metric", "ts", "value", "labels"), names)
 
 
-def request_count_by_service(spark: SparkSession, data_dir: str, service: str | None = None, route: str | None = None) -> DataFrame:
+def request_count_by_service(
+    spark: SparkSession, data_dir: str, service: str | None = None, route: str | None = None
+) -> DataFrame:
     """Sum the server request counters per service and per span name at every minute.
 
     ``service`` and the pattern ``route`` narrow the series down.
@@ -111,12 +116,18 @@ def request_count_by_service(spark: SparkSession, data_dir: str, service: str |
     series = selection.select_series(read_series(spark, data_dir), DURATION_COUNT, _server_matchers(service, route))
     aligned = align(selection.samples_of(_samples(spark, data_dir), series), Steps(MINUTE))
     groupings = ["service_name", "span_name"]
-    grouped = selection.with_labels(aligned, series, groupings).unpivot(["ts", "value"], groupings, "group_label", "group_value")
+    grouped = selection.with_labels(aligned, series, groupings).unpivot(
+        ["ts", "value"], groupings, "group_label", "group_value"
+    )
     return selection.sum_by(grouped, ["group_label", "group_value"])
 
 
 def mean_latency_ranking(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, service: str | None = None, route: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    service: str | None = None,
+    route: str | None = None,
 ) -> DataFrame:
     """Rank each service's endpoints by mean latency at every minute, from duration sums and counts.
 
@@ -134,7 +145,9 @@ def mean_latency_ranking(
     means = selection.ratio(aligned, series, DURATION_SUM, DURATION_COUNT)
     labelled = selection.with_labels(means, series, ["service_name", "http_route"])
     ranked = selection.rank_descending(labelled, ["service_name"], most_endpoints)
-    return ranked.selectExpr("series_ref", "ts", "service_name", "http_route", "value AS mean_ms", "rank AS latency_rank")
+    return ranked.selectExpr(
+        "series_ref", "ts", "service_name", "http_route", "value AS mean_ms", "rank AS latency_rank"
+    )
 
 
 def service_rate_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:

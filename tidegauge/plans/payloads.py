@@ -28,8 +28,12 @@ FETCH_TABLES = {
 
 def flatten_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the range and instant frames of all rate answers into samples, retries included."""
-    points = frames.flatten_frames(read_table(spark, data_dir, "frame_responses"), [frames.RANGE_QUERY, frames.INSTANT_QUERY])
-    return points.select("response_id", "ref_id", "frame_pos", "point_pos", "datasource_uid", "metric", "labels", "ts", "value")
+    points = frames.flatten_frames(
+        read_table(spark, data_dir, "frame_responses"), [frames.RANGE_QUERY, frames.INSTANT_QUERY]
+    )
+    return points.select(
+        "response_id", "ref_id", "frame_pos", "point_pos", "datasource_uid", "metric", "labels", "ts", "value"
+    )
 
 
 def flatten_instant_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,13 +69,18 @@ def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str
     fetched = documents(answers, results.RAW_RESULTS).select(
         "response_id",
         "expr",
-        *named(result="coalesce(doc.data.result, array())", snapshot_key=F.date_format(utc_clock("fetched_at"), "yyyyMMddHHmmss")),
+        *named(
+            result="coalesce(doc.data.result, array())",
+            snapshot_key=F.date_format(utc_clock("fetched_at"), "yyyyMMddHHmmss"),
+        ),
     )
     unreadable = failures(answers, results.RAW_RESULTS).where("verdict != 'query_error'")
     concurrently(spark, lambda: snapshots.replace(fetched), lambda: write_table(unreadable, f"{out}/failed_requests"))
 
     stored = derive(snapshots.read(), result=f"try_cast(result AS {results.RESULT_LIST})")
-    stored = derive(stored, numbers=F.array_compact(F.transform("result.value", lambda pair: parse_decimal(F.get(pair, 1)))))
+    stored = derive(
+        stored, numbers=F.array_compact(F.transform("result.value", lambda pair: parse_decimal(F.get(pair, 1))))
+    )
     return stored.select(
         "response_id",
         "expr",
@@ -108,11 +117,15 @@ def exposition_to_json(spark: SparkSession, data_dir: str, output_dir: str | Non
 def parse_exposition_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse scraped pages into typed samples. Malformed lines go to ``rejected_lines``."""
     samples, rejected = exposition.parse_samples(exposition.page_lines(read_table(spark, data_dir, "scrape_texts")))
-    write_table(rejected.select("scrape_id", "line_no", "line", "reason"), f"{output_folder(spark, output_dir)}/rejected_lines")
+    write_table(
+        rejected.select("scrape_id", "line_no", "line", "reason"), f"{output_folder(spark, output_dir)}/rejected_lines"
+    )
     return samples.select("scrape_id", "line_no", "metric", "labels", "ts", "value")
 
 
-def triage_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def triage_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Give every JSON fetch a verdict, and sort the answers into the tables ``good`` and ``rejected``.
 
     With ``strict``, any failure raises ``FetchError`` before anything is written.

@@ -17,8 +17,12 @@ WITH modes AS (
 ), standardised AS (
     SELECT point_id, metric,
            coalesce((COLUMNS('_z') - avg(COLUMNS('_z')) OVER pool) / nullif(stddev_pop(COLUMNS('_z')) OVER pool, 0), 0)
-    FROM (SELECT point_id, metric, value AS value_z, status AS status_z, day(ts) AS day_z, month(ts) AS month_z, year(ts) AS year_z
-          FROM ${points_with_nulls})
+    FROM (
+        SELECT point_id, metric, coalesce(value, favg(value) OVER (PARTITION BY metric)) AS value_z,
+               coalesce(status, favg(status) OVER (PARTITION BY metric)) AS status_z,
+               day(ts) AS day_z, month(ts) AS month_z, year(ts) AS year_z
+        FROM ${points_with_nulls}
+    )
     WINDOW pool AS (PARTITION BY metric)
 )
 SELECT standardised.*, coalesce(categories, []) AS categories,

@@ -16,34 +16,52 @@ from tidegauge.detectors.bands import fit_bands
 from tidegauge.detectors.forest import ForestModel, IsolationForest
 from tidegauge.functions.times import Instant, bucket_start, instant
 from tidegauge.plans import defaults
-from tidegauge.sinks.files import Folder, store_once
+from tidegauge.sinks.files import store_once
 from tidegauge.sources.tables import read_finite_points, read_points, read_series, read_table
 from tidegauge.streaming.alerts import MAX_ALERT_BATCH_ROWS, ForestVerdicts, Incidents, RollingAlerts
 from tidegauge.streaming.ingest import CounterRates, FrameIngest, LatestSamples, ServiceSums
 from tidegauge.streaming.replay import replay
 
 
-def stream_frame_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_frame_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Flatten arriving rate answers into a table of points, exactly once, and summarise it by the hour."""
     out = output_folder(spark, output_dir)
     job = FrameIngest(spark, out)
-    replay(read_table(spark, data_dir, "frame_responses"), F.unix_millis("fetched_at"), job.writer, f"{out}/stream", batches)
+    replay(
+        read_table(spark, data_dir, "frame_responses"),
+        F.unix_millis("fetched_at"),
+        job.writer,
+        f"{out}/stream",
+        batches,
+    )
     hours = job.read().groupBy("datasource_uid", "metric", bucket_start("ts", timedelta(hours=1)).alias("hour_ts"))
     return hours.agg(
-        *named(points="count(*)", missing="count_if(value IS NULL)", responses="count(DISTINCT response_id)", value_sum="sum(value)")
+        *named(
+            points="count(*)",
+            missing="count_if(value IS NULL)",
+            responses="count(DISTINCT response_id)",
+            value_sum="sum(value)",
+        )
     )
 
 
-def stream_latest_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_latest_sample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep a table of every series' newest value current, from samples that come late or twice."""
     out = output_folder(spark, output_dir)
-    job = LatestSamples(spark, f"{out}/latest")
-    replay(read_table(spark, data_dir, "raw_samples"), F.unix_millis("received_at"), job.writer, f"{out}/stream", batches)
-    named_series = job.read().join(read_series(spark, data_dir), "series_ref", "left")
-    return named_series.select("series_ref", "metric", "sample_id", "ts", "value")
+    job = LatestSamples(spark, f"{out}/latest", read_series(spark, data_dir))
+    replay(
+        read_table(spark, data_dir, "raw_samples"), F.unix_millis("received_at"), job.writer, f"{out}/stream", batches
+    )
+    return job.read()
 
 
-def stream_resample_sum(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_resample_sum(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep five-minute sums per metric and service current, taking late points in."""
     out = output_folder(spark, output_dir)
     job = ServiceSums(spark, f"{out}/sums")
@@ -51,15 +69,21 @@ def stream_resample_sum(spark: SparkSession, data_dir: str, output_dir: str | No
     return job.read()
 
 
-def stream_counter_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_counter_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep per-minute counter rates current, correcting them when late samples or second writes arrive."""
     out = output_folder(spark, output_dir)
     job = CounterRates(spark, out)
-    replay(read_table(spark, data_dir, "raw_samples"), F.unix_millis("received_at"), job.writer, f"{out}/stream", batches)
+    replay(
+        read_table(spark, data_dir, "raw_samples"), F.unix_millis("received_at"), job.writer, f"{out}/stream", batches
+    )
     return job.read()
 
 
-def stream_rolling_zscore(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_rolling_zscore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Raise alerts as points arrive, comparing each with the ten before it in its series."""
     out, points = output_folder(spark, output_dir), read_points(spark, data_dir)
     job = RollingAlerts(spark, f"{out}/alerts")
@@ -68,7 +92,9 @@ def stream_rolling_zscore(spark: SparkSession, data_dir: str, output_dir: str |
     return job.read()
 
 
-def stream_anomaly_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_anomaly_intervals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Fit and save each series' band, then merge the arriving points that violate it into incident intervals."""
     out, fitted = output_folder(spark, output_dir), fit_bands(read_finite_points(spark, data_dir))
     job = Incidents(spark, out, store_once(spark, f"{out}/bands", fitted.schema, lambda: fitted))
@@ -85,7 +111,7 @@ def stream_forest_scoring(
 ) -> DataFrame:
     """Fit and save isolation forests on the points before ``history_end``, then score the later ones as they arrive."""
     out, is_history = output_folder(spark, output_dir), F.col("ts") < instant(history_end)
-    if not Folder(spark, f"{out}/model").is_complete():
+    if not ForestModel.is_saved(spark, f"{out}/model"):
         IsolationForest().fit(read_finite_points(spark, data_dir).where(is_history)).save(f"{out}/model")
     job = ForestVerdicts(spark, f"{out}/verdicts", ForestModel.load(spark, f"{out}/model"))
     replay(read_points(spark, data_dir).where(~is_history), F.col("point_id"), job.writer, f"{out}/stream", batches)

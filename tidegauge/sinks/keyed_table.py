@@ -35,8 +35,7 @@ class KeyedTable:
         return read_stored(self.spark, self.path, self.schema, [self.partition], self.file_format)
 
     def upsert(self, batch: DataFrame, newest_by: Sequence[str]) -> None:
-        """Keep one row per key: of the stored and the new ones, the highest in ``newest_by``."""
-        batch = newest_per_key(batch, self.keys, newest_by)
+        """Of the stored and the new row of each key, keep the higher in ``newest_by``. Keys must not repeat."""
         self._merge(batch, lambda stored, new: newest_per_key(stored.unionByName(new), self.keys, newest_by))
 
     def replace(self, batch: DataFrame) -> None:

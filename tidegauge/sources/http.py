@@ -95,7 +95,9 @@ class LiveAnswers:
         for server in (DASHBOARD_SERVER, METRIC_STORE, SCRAPE_TARGET):
             if url := spark.conf.get(f"spark.tidegauge.{server}.url", None):
                 parts = ("token", "user", "password")
-                endpoints[server] = Endpoint(url, **{p: os.environ.get(f"TIDEGAUGE_{server}_{p}".upper()) for p in parts})
+                endpoints[server] = Endpoint(
+                    url, **{p: os.environ.get(f"TIDEGAUGE_{server}_{p}".upper()) for p in parts}
+                )
         return cls(endpoints) if endpoints else None
 
     def __call__(self, requests: DataFrame) -> DataFrame:
@@ -113,7 +115,9 @@ class LiveAnswers:
                             "http_status": statuses,
                             "body": bodies,
                         }
-                        yield from to_table(dict(zip(part.column_names, part.columns)) | answers, arrow_schema).to_batches()
+                        yield from to_table(
+                            dict(zip(part.column_names, part.columns)) | answers, arrow_schema
+                        ).to_batches()
 
         return materialise(requests.repartition(self.tasks).mapInArrow(fetch, schema))
 

@@ -34,7 +34,9 @@ def folder_records(spark: SparkSession, path: str) -> DataFrame:
     lines = derive(read_lines(spark, path, "*.csv"), line=F.regexp_replace("line", r"\r\z", ""))
     headers = lines.where("line_no = 1").select("file_id", _column_names(F.col("line")).alias("header"))
     numbered = sequence(lines.where("line != '' OR line_no = 1"), ["file_id"], ["line_no"]).rows
-    records = attach(numbered, headers, ["file_id"]).selectExpr("file_id", "file_name", "header", "pos AS row_no", "line")
+    records = attach(numbered, headers, ["file_id"]).selectExpr(
+        "file_id", "file_name", "header", "pos AS row_no", "line"
+    )
     return derive(records, cells=csv_cells("line"))
 
 
@@ -69,7 +71,9 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     """Per file and column: how many cells are missing or numbers, and the type that follows."""
     # The header's own record has no cells that count, but lists the columns of a file without data.
     counting = records.where("row_no = 0 OR size(cells) = size(header)")
-    cells = counting.selectExpr("file_id", "row_no > 0 AS is_data", "posexplode(arrays_zip(header, cells)) AS (at, cell)")
+    cells = counting.selectExpr(
+        "file_id", "row_no > 0 AS is_data", "posexplode(arrays_zip(header, cells)) AS (at, cell)"
+    )
     text = F.expr("if(is_data, cell.cells, NULL)")
     columns = cells.groupBy("file_id", *named(column_pos="at + 1", column_name="cell.header")).agg(
         *named(

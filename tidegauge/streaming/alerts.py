@@ -43,7 +43,9 @@ class RollingAlerts:
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """Consume a stream of metric points."""
-        usable = points.where(is_finite("value")).select(*SERIES, "point_id", "value", F.unix_micros("ts").alias("time"))
+        usable = points.where(is_finite("value")).select(
+            *SERIES, "point_id", "value", F.unix_micros("ts").alias("time")
+        )
         alerts = usable.groupBy(*SERIES).applyInPandasWithState(
             partial(_advance_series, window=self.window, threshold=self.threshold),
             f"series_id long, metric string, point_id long, value double, time long, {_ALERT_MEASURES}",
@@ -82,7 +84,9 @@ def _advance_series(
     if alerted.any():
         rows = accepted[-len(windows) :][alerted]
         measures = {"window_mean": mean[alerted], "window_sd": sd[alerted], "score": score[alerted]}
-        yield pd.DataFrame(dict(zip(SERIES, key)) | {"point_id": ids[rows], "value": values[rows], "time": times[rows]} | measures)
+        yield pd.DataFrame(
+            dict(zip(SERIES, key)) | {"point_id": ids[rows], "value": values[rows], "time": times[rows]} | measures
+        )
 
 
 @dataclass(frozen=True)
@@ -109,11 +113,15 @@ class Incidents:
         return self._intervals().read().drop("bucket")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        found = derive(band_violations(batch, self.bands, self.threshold), bucket=F.pmod(F.hash(*SERIES), F.lit(self.buckets)))
+        found = derive(
+            band_violations(batch, self.bands, self.threshold), bucket=F.pmod(F.hash(*SERIES), F.lit(self.buckets))
+        )
         violations, touched = materialise_measured(found, buckets="collect_set(bucket)")
         self._violations().append(violations, batch_id)
         logged = self._violations().read().where(F.col("bucket").isin(touched["buckets"]))
-        self._intervals().replace(merge_incidents(logged.join(violations, list(SERIES), "semi"), self.gap, [*SERIES, "bucket"]))
+        self._intervals().replace(
+            merge_incidents(logged.join(violations, list(SERIES), "semi"), self.gap, [*SERIES, "bucket"])
+        )
 
     def _violations(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/violations", f"{_POINT_SCHEMA}, score double, bucket int", ["bucket"])
@@ -135,7 +143,9 @@ class ForestVerdicts:
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """Consume a stream of metric points."""
         usable = points.where(is_finite("value"))
-        return usable.writeStream.foreachBatch(lambda batch, batch_id: self._log().append(self.model.transform(batch), batch_id))
+        return usable.writeStream.foreachBatch(
+            lambda batch, batch_id: self._log().append(self.model.transform(batch), batch_id)
+        )
 
     def read(self) -> DataFrame:
         """All verdicts so far."""

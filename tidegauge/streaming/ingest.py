@@ -16,7 +16,7 @@ from tidegauge.core.columns import derive
 from tidegauge.core.workspace import concurrently, materialise_measured
 from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.times import bucket_start, utc_clock
-from tidegauge.operators.deduplication import latest_writes
+from tidegauge.operators.deduplication import latest_writes, newest_per_key
 from tidegauge.operators.resampling import bucket_sums
 from tidegauge.operators.steps import Steps, rate
 from tidegauge.sinks.batch_log import BatchLog
@@ -63,25 +63,29 @@ class FrameIngest:
 
 @dataclass(frozen=True)
 class LatestSamples:
-    """Keeps each series' newest finite sample, in a table of ``buckets`` partitions."""
+    """Keeps each series' newest finite sample in a table of ``buckets`` partitions, with its metric from ``series``."""
 
     spark: SparkSession
     path: str
+    series: DataFrame
     buckets: int = 8
 
     def writer(self, samples: DataFrame) -> DataStreamWriter:
         """Consume a stream of raw samples."""
-        usable = samples.where(is_finite("value")).selectExpr(
-            "series_ref", "sample_id", "ts", "value", f"pmod(hash(series_ref), {self.buckets}) AS bucket"
-        )
-        return usable.writeStream.foreachBatch(lambda batch, _: self._table().upsert(batch, ["ts", "sample_id"]))
+        usable = samples.where(is_finite("value")).select("series_ref", "sample_id", "ts", "value")
+        return usable.writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
         """One row per series."""
         return self._table().read().drop("bucket")
 
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        newest = newest_per_key(batch, ["series_ref"], ["ts", "sample_id"])
+        rows = newest.join(self.series.select("series_ref", "metric"), "series_ref", "left")
+        self._table().upsert(derive(rows, bucket=f"pmod(hash(series_ref), {self.buckets})"), ["ts", "sample_id"])
+
     def _table(self) -> KeyedTable:
-        schema = "series_ref long, sample_id long, ts timestamp_ltz, value double, bucket int"
+        schema = "series_ref long, metric string, sample_id long, ts timestamp_ltz, value double, bucket int"
         return KeyedTable(self.spark, self.path, schema, ["series_ref"], "bucket")
 
 

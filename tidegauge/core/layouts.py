@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
@@ -49,9 +51,9 @@ class WholeGroups:
         return derive(rows, pos=F.row_number().over(window).cast("long") - 1, length=length)
 
     def one_per_place(self, rows: DataFrame, rank: str, lowest: bool) -> DataFrame:
-        place = F.struct(*self.order)
-        rival = (F.lag if lowest else F.lead)(place).over(self._window().orderBy(*self.order, rank))
-        return derive(rows, _repeats=rival.eqNullSafe(place)).where("NOT _repeats").drop("_repeats")
+        window, shift = self._window().orderBy(*self.order, rank), F.lag if lowest else F.lead
+        repeats = reduce(and_, (shift(name).over(window) == F.col(name) for name in self.order))
+        return derive(rows, _repeats=repeats).where("_repeats IS NOT TRUE").drop("_repeats")
 
     def sliding(self, rows: DataFrame, step: WindowStep, before: int, after: int) -> DataFrame:
         return step(rows, self._window())

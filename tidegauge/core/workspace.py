@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Thread
 from typing import Any
 from uuid import uuid4
 
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tidegauge.core.columns import named
 from tidegauge.session import core_count
 
+_OBSERVATION_WAIT_S = 30
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``. Only local mode may leave it unset."""
@@ -39,7 +42,12 @@ def materialise_measured(rows: DataFrame, /, **measures: Column | str) -> tuple[
     """Like ``materialise``, and evaluate some aggregates over all rows in the same pass."""
     observation = Observation()
     kept = materialise(rows.observe(observation, *named(**measures)))
-    return kept, observation.get
+    # Observed values come through the event queue, which a very busy cluster can overflow.
+    observed: list[dict] = []
+    waiting = Thread(target=lambda: observed.append(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_WAIT_S)
+    return kept, observed[0] if observed else kept.agg(*named(**measures)).first().asDict()
 
 
 def spread(scan: DataFrame) -> DataFrame:

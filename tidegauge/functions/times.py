@@ -56,3 +56,8 @@ def bucket_start(time: ColumnOrName, width: timedelta) -> Column:
 def utc_clock(time: ColumnOrName) -> Column:
     """What a UTC clock shows at the time, for formatting it or taking its date apart."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
+def utc_day(time: ColumnOrName) -> Column:
+    """The UTC date of the time."""
+    return utc_clock(time).cast("date")

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
 from tidegauge.core.workspace import output_folder
-from tidegauge.functions.times import Instant, instant, to_epoch
+from tidegauge.functions.times import Instant, to_epoch
 from tidegauge.plans import defaults
-from tidegauge.plans.inputs import checked_dashboards, query_answers
+from tidegauge.plans.inputs import checked_dashboards, chosen_source, query_answers
 from tidegauge.sinks.files import store, write_table
 from tidegauge.sources import dashboards
-from tidegauge.sources.http import AnswerSource, LiveAnswers
+from tidegauge.sources.http import AnswerSource
 from tidegauge.sources.recorded import latest_recorded
-from tidegauge.sources.requests import HISTORY_STEP_S, range_requests
+from tidegauge.sources.requests import HISTORY_STEP_S, history_requests
 from tidegauge.sources.responses import triage
 from tidegauge.sources.results import RESULTS, range_points_or_blank
 from tidegauge.sources.tables import read_table
@@ -92,21 +92,10 @@ def panel_range_backfill(
     The points are tied back to each target that has the expression. Answers come from ``source``,
     else from the configured servers, else from the recorded ones.
     """
-    request = ["dashboard_id", "expr"]
-    source = source or LiveAnswers.from_settings(spark) or latest_recorded(
-        query_answers(spark, data_dir, "range"), request
-    )
+    keys = ["dashboard_id", "expr"]
+    source = chosen_source(spark, source, lambda: latest_recorded(query_answers(spark, data_dir, "range"), keys))
     targets = dashboards.panel_targets(read_table(spark, data_dir, "dashboard_docs")).where("expr != ''")
-    queries = derive(
-        targets.select(*request).distinct(),
-        from_s=to_epoch(instant(start), "s"),
-        to_s=to_epoch(instant(end), "s"),
-        step_s=F.lit(step_s),
-    )
-    points = derive(
-        range_points_or_blank(triage(source(range_requests(queries)), RESULTS)),
-        state="CASE WHEN verdict = 'ok' THEN 'ok' WHEN attempts = 0 THEN 'unanswered' ELSE 'failed' END",
-    )
-    return targets.join(points, request).select(
-        "dashboard_id", "panel_pos", "target_pos", "expr", "state", "labels", "ts", "value"
-    )
+    answers = source(history_requests(targets.select(*keys).distinct(), start, end, step_s))
+    state = "CASE WHEN verdict = 'ok' THEN 'ok' WHEN attempts = 0 THEN 'unanswered' ELSE 'failed' END"
+    points = targets.join(derive(range_points_or_blank(triage(answers, RESULTS)), state=state), keys)
+    return points.select("dashboard_id", "panel_pos", "target_pos", "expr", "state", "labels", "ts", "value")

@@ -1,21 +1,22 @@
 """Plain SQL that states what a job returns, independently of how Spark computes it.
 
-The statements lie in ``sql/``, in DuckDB's dialect, over views named after the input tables. The
-tests compare each job with its statement. ``${name}`` stands for the statement of that name.
+The statements lie in ``sql/<job module>/``, in DuckDB's dialect, over views named after the input
+tables. The tests compare each job with its statement.
+``${name}`` stands for the statement of that name.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
-_FOLDER = files(__package__) / "sql"
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("sql/*/*.sql")}
 
 
 def has_expected_sql(name: str) -> bool:
     """Whether there is a statement of that name."""
-    return (_FOLDER / f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def expected_sql(name: str) -> str:
     """The statement of that name, with the ones it builds on filled in as subqueries."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{expected_sql(found[1])})", text)

@@ -1,30 +1,29 @@
 """Jobs that extract metrics from a monitoring stack into archives and tables."""
 
 import math
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
+from tidegauge.core.columns import derive
 from tidegauge.core.workspace import concurrently, materialise, output_folder
-from tidegauge.functions.times import Instant, instant, to_epoch, utc_clock
+from tidegauge.functions.times import Instant, utc_day
 from tidegauge.operators.deduplication import newest_per_key
 from tidegauge.plans import defaults
-from tidegauge.plans.inputs import checked_dashboards, query_answers
+from tidegauge.plans.inputs import checked_dashboards, chosen_source, query_answers
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.files import read_stored, replace_partitions, store, write_table
+from tidegauge.sinks.files import gathered, read_stored, replace_partitions, write_table
 from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sinks.ledger import Ledger
-from tidegauge.sources import requests
-from tidegauge.sources.dashboards import DASHBOARD, panel_targets, runnable_targets
+from tidegauge.sources import crawl, requests
+from tidegauge.sources.dashboards import runnable_targets
 from tidegauge.sources.frames import FRAME_STATUS, INSTANT_QUERY, RANGE_QUERY, flatten_frames, having_points
-from tidegauge.sources.http import AnswerSource, LiveAnswers
+from tidegauge.sources.http import AnswerSource
 from tidegauge.sources.metric_csv import TIME, VALUE
 from tidegauge.sources.recorded import latest_readable, latest_recorded, retried_until_readable
-from tidegauge.sources.responses import NAME_LIST, BodyFormat, listed_metrics, triage
-from tidegauge.sources.results import RESULTS
+from tidegauge.sources.responses import listed_metrics, triage
 from tidegauge.sources.tables import read_table
 
 REQUEST_KEY = ("run_id", "metric")
@@ -38,9 +37,9 @@ def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     go to ``mistyped_runs``.
     """
     out = output_folder(spark, output_dir)
-    runs = requests.with_run_bounds(read_table(spark, data_dir, "name_responses"))
+    runs = _runs(spark, data_dir)
     has_bounds = F.expr("from_ms IS NOT NULL AND to_ms IS NOT NULL")
-    planned = _rate_requests(runs.where(has_bounds), read_table(spark, data_dir, "datasources"))
+    planned = _rate_requests(runs.where(has_bounds), data_dir)
     concurrently(
         spark,
         lambda: write_table(planned.select(*REQUEST_KEY, "server", "path", "payload"), f"{out}/requests"),
@@ -55,9 +54,9 @@ def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sliced_backfill_requests(spark: SparkSession, data_dir: str, max_points: int = requests.MAX_POINTS) -> DataFrame:
     """Plan a backfill at full resolution: cut each run's range into slices of at most ``max_points`` steps."""
-    runs = requests.with_run_bounds(read_table(spark, data_dir, "name_responses")).where("from_ms <= to_ms")
+    runs = _runs(spark, data_dir).where("from_ms <= to_ms")
     slices = requests.slice_ranges(listed_metrics(runs), max_points * requests.INTERVAL_MS)
-    queries = requests.rate_queries(slices, read_table(spark, data_dir, "datasources"), max_points=max_points)
+    queries = requests.rate_requests(slices, read_table(spark, data_dir, "datasources"), max_points=max_points)
     return queries.select(*REQUEST_KEY, "datasource_uid", "datasource_type", "expr", "from_ms", "to_ms")
 
 
@@ -76,23 +75,18 @@ def extract_metrics(
     """
     out = output_folder(spark, output_dir)
     in_use = runnable_targets(checked_dashboards(spark, data_dir, out, strict)).select("datasource_uid").distinct()
-    runs = requests.with_run_bounds(read_table(spark, data_dir, "name_responses")).join(
-        in_use, "datasource_uid", "semi"
+    planned = _rate_requests(_runs(spark, data_dir).join(in_use, "datasource_uid", "semi"), data_dir)
+    source = chosen_source(
+        spark, source, lambda: latest_readable(_rate_answers(spark, data_dir), REQUEST_KEY, FRAME_STATUS)
     )
-
-    source = (
-        source
-        or LiveAnswers.from_settings(spark)
-        or latest_readable(read_table(spark, data_dir, "frame_responses"), REQUEST_KEY, FRAME_STATUS)
-    )
-    answers = triage(source(_rate_requests(runs, read_table(spark, data_dir, "datasources"))), FRAME_STATUS)
+    answers = triage(source(planned), FRAME_STATUS)
     answers = materialise(answers.select(*TABLE_KEY, "run_id", "response_id", "http_status", "verdict", "body"))
     used = answers.where("verdict IN ('ok', 'query_error')").drop("verdict")
     tables = CsvTables(f"{out}/metrics", TABLE_KEY, "ts timestamp_ltz, value double", {"ts": TIME, "value": VALUE})
     concurrently(
         spark,
         lambda: write_table(answers.where("verdict != 'ok'").drop("body"), f"{out}/failed_metrics"),
-        lambda: write_table(used.drop("http_status"), f"{out}/archive", TABLE_KEY, "json"),
+        lambda: write_table(gathered(used.drop("http_status"), TABLE_KEY), f"{out}/archive", TABLE_KEY, "json"),
         lambda: tables.write(flatten_frames(used), order=["run_id", "frame_pos", "point_pos"]),
     )
     return tables.read(spark).select(*TABLE_KEY, "ts", "value", "labels")
@@ -107,15 +101,10 @@ def resume_backfill(
     which starts from the ledger alone, as does any later call: no finished request is repeated.
     Answers come from ``source``, else from the configured servers, else from the recorded ones.
     """
-    source = (
-        source
-        or LiveAnswers.from_settings(spark)
-        or retried_until_readable(read_table(spark, data_dir, "frame_responses"), REQUEST_KEY, FRAME_STATUS)
-    )
-    planned = _rate_requests(
-        requests.with_run_bounds(read_table(spark, data_dir, "name_responses")),
-        read_table(spark, data_dir, "datasources"),
+    source = chosen_source(
+        spark, source, lambda: retried_until_readable(_rate_answers(spark, data_dir), REQUEST_KEY, FRAME_STATUS)
     )
+    planned = _rate_requests(_runs(spark, data_dir), data_dir)
     request_schema = "run_id long, metric string, datasource_uid string"
     ledger = Ledger(spark, f"{output_folder(spark, output_dir)}/ledger", request_schema, REQUEST_KEY, FRAME_STATUS)
     for runs_left in range(runs, 0, -1):
@@ -133,7 +122,7 @@ def refresh_metric_tables(
     """
     path = f"{output_folder(spark, output_dir)}/tables"
     schema = "datasource_uid string, metric string, response_id long, ts timestamp_ltz, value double, labels string"
-    for responses in _in_fetch_order(read_table(spark, data_dir, "frame_responses"), runs):
+    for responses in _in_fetch_order(_rate_answers(spark, data_dir), runs):
         order = ["fetched_at", "response_id"]
         latest = newest_per_key(having_points(responses).select(*TABLE_KEY, *order), TABLE_KEY, order)
         points = flatten_frames(responses.join(latest.select("response_id"), "response_id", "semi"))
@@ -150,10 +139,8 @@ def upsert_metric_points(spark: SparkSession, data_dir: str, output_dir: str | N
     schema = """datasource_uid string, metric string, labels string, ts timestamp_ltz, value double,
                 fetched_at timestamp_ltz, response_id long, frame_pos int, point_pos int, day date"""
     history = KeyedTable(spark, f"{output_folder(spark, output_dir)}/history", schema, point, "day")
-    for responses in _in_fetch_order(read_table(spark, data_dir, "frame_responses"), runs):
-        points = flatten_frames(responses).select(
-            *point, "value", *precedence, utc_clock("ts").cast("date").alias("day")
-        )
+    for responses in _in_fetch_order(_rate_answers(spark, data_dir), runs):
+        points = flatten_frames(responses).select(*point, "value", *precedence, utc_day("ts").alias("day"))
         history.upsert(newest_per_key(points, point, precedence), precedence)
     return history.read().select(*point, "value", "response_id")
 
@@ -173,75 +160,41 @@ def live_metric_scan(
     come from ``source``, else from the configured servers; without either, the crawl is rehearsed
     on the recorded answers.
     """
-    out, source = output_folder(spark, output_dir), source or LiveAnswers.from_settings(spark)
-
-    def table(name: str) -> DataFrame:
-        return read_table(spark, data_dir, name)
-
-    def fetch(kind: str, planned: DataFrame, keys: list[str], recorded, body_format: BodyFormat | None) -> DataFrame:
-        answers = (source or latest_recorded(recorded(), keys))(planned)
-        judged = triage(answers, body_format).drop("doc") if body_format else derive(answers, verdict=_PAGE_VERDICT)
-        described = derive(judged, kind=F.lit(kind), request=F.to_json(F.struct(*keys)))
-        return store(described, f"{out}/answers/{kind}")
-
-    def crawl_dashboards() -> list[DataFrame]:
-        listed = requests.dashboard_requests(
-            table("dashboard_index").select("dashboard_id", "dashboard_uid").distinct()
-        )
-        documents = fetch(
-            "dashboard",
-            listed,
-            ["dashboard_id"],
-            lambda: derive(table("dashboard_docs"), response_id="dashboard_id"),
-            DASHBOARD,
-        )
-        shown = panel_targets(documents).where("expr != ''").select("dashboard_id", "expr").distinct()
-        bounds = {"from_s": to_epoch(instant(start), "s"), "to_s": to_epoch(instant(end), "s")}
-        ranges = requests.range_requests(derive(shown, **bounds, step_s=F.lit(requests.HISTORY_STEP_S)))
-        instants = requests.instant_requests(shown.select("expr").distinct())
-        return [documents] + concurrently(
-            spark,
-            lambda: fetch(
-                "range", ranges, ["dashboard_id", "expr"], lambda: query_answers(spark, data_dir, "range"), RESULTS
-            ),
-            lambda: fetch("instant", instants, ["expr"], lambda: query_answers(spark, data_dir, "instant"), RESULTS),
-        )
-
-    def crawl_runs() -> list[DataFrame]:
-        run = ["run_id", "datasource_uid", "from_ms", "to_ms"]
-        runs = requests.name_requests(requests.with_run_bounds(table("name_responses")).select(*run).dropna())
-        names = fetch(
-            "names", runs, ["run_id"], lambda: derive(table("name_responses"), response_id="run_id"), NAME_LIST
-        )
-        rates = _rate_requests(names.select(*run, "http_status", "body"), table("datasources"))
-        return [names, fetch("frames", rates, list(REQUEST_KEY), lambda: table("frame_responses"), FRAME_STATUS)]
-
-    def crawl_targets() -> list[DataFrame]:
-        scrapes = derive(table("scrape_texts"), response_id="scrape_id")
-        targets = requests.scrape_requests(scrapes.select("job", "instance").distinct())
-        return [fetch("scrape", targets, ["job", "instance"], scrapes.distinct, None)]
-
-    fetched = [
-        answers for crawl in concurrently(spark, crawl_dashboards, crawl_runs, crawl_targets) for answers in crawl
-    ]
-    summary = [
-        "kind",
-        "request",
-        "server",
-        "path",
-        "attempts",
-        "http_status",
-        "verdict",
-        *named(body_bytes="octet_length(body)"),
-    ]
-    return reduce(DataFrame.unionByName, [answers.select(*summary) for answers in fetched])
-
-
-_PAGE_VERDICT = "CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status != 200 THEN 'http_error' ELSE 'ok' END"
-
-
-def _rate_requests(runs: DataFrame, datasources: DataFrame) -> DataFrame:
-    return requests.rate_requests(requests.rate_queries(listed_metrics(runs), datasources))
+    table = partial(read_table, spark, data_dir)
+    recordings = {
+        crawl.DASHBOARDS: lambda: derive(table("dashboard_docs"), response_id="dashboard_id"),
+        crawl.RANGES: lambda: query_answers(spark, data_dir, "range"),
+        crawl.INSTANTS: lambda: query_answers(spark, data_dir, "instant"),
+        crawl.NAMES: lambda: derive(table("name_responses"), response_id="run_id"),
+        crawl.FRAMES: lambda: table("frame_responses"),
+        crawl.SCRAPES: lambda: derive(table("scrape_texts").distinct(), response_id="scrape_id"),
+    }
+
+    def source_for(kind: crawl.RequestKind) -> AnswerSource:
+        return chosen_source(spark, source, lambda: latest_recorded(recordings[kind](), kind.keys))
+
+    scan = crawl.Crawl(source_for, f"{output_folder(spark, output_dir)}/answers")
+    branches = concurrently(
+        spark,
+        lambda: scan.dashboards(table("dashboard_index"), start, end),
+        lambda: scan.runs(table("name_responses"), table("datasources")),
+        lambda: scan.targets(table("scrape_texts")),
+    )
+    listed = ["kind", "request", "server", "path", "attempts", "http_status", "verdict"]
+    summaries = [answers.selectExpr(*listed, "octet_length(body) AS body_bytes") for answers in chain(*branches)]
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.with_run_bounds(read_table(spark, data_dir, "name_responses"))
+
+
+def _rate_requests(runs: DataFrame, data_dir: str) -> DataFrame:
+    return requests.rate_requests(listed_metrics(runs), read_table(runs.sparkSession, data_dir, "datasources"))
+
+
+def _rate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "frame_responses")
 
 
 def _in_fetch_order(responses: DataFrame, runs: int) -> list[DataFrame]:

@@ -1,5 +1,7 @@
 """Views of the input tables that several jobs start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tidegauge.model import SERIES
 from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
 from tidegauge.sinks.files import write_table
 from tidegauge.sources.dashboards import DASHBOARD
+from tidegauge.sources.http import AnswerSource, LiveAnswers
 from tidegauge.sources.responses import failures, raise_on_failure
 from tidegauge.sources.tables import read_finite_points, read_table
 
@@ -38,6 +41,13 @@ def query_answers(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "query_responses").where(F.col("query_kind") == kind)
 
 
+def chosen_source(
+    spark: SparkSession, given: AnswerSource | None, recorded: Callable[[], AnswerSource]
+) -> AnswerSource:
+    """Where answers come from: the caller's source, else the configured servers, else the recorded responses."""
+    return given or LiveAnswers.from_settings(spark) or recorded()
+
+
 def checked_dashboards(spark: SparkSession, data_dir: str, out: str, strict: bool) -> DataFrame:
     """The dashboard fetches. Failed ones are written to ``failed_dashboards`` and, if ``strict``, raise."""
     fetches = read_table(spark, data_dir, "dashboard_docs")

@@ -14,7 +14,7 @@ from tidegauge.sinks.files import store, write_table
 from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sources import exposition, frames, results
 from tidegauge.sources.dashboards import DASHBOARD
-from tidegauge.sources.responses import NAME_LIST, documents, failures, raise_on_failure, triage
+from tidegauge.sources.responses import NAME_LIST, documents, failures, raise_on_failure, triage, triage_pages
 from tidegauge.sources.tables import read_table
 
 # The JSON fetch tables, with their id column and the format of their bodies.
@@ -99,17 +99,16 @@ def exposition_to_json(spark: SparkSession, data_dir: str, output_dir: str | Non
     The objects go to ``snapshots``, and the scrapes that failed to ``failed_scrapes``.
     """
     out, scrapes = output_folder(spark, output_dir), read_table(spark, data_dir, "scrape_texts")
-    page = ["scrape_id", "job", "instance", "scraped_at"]
     entries = exposition.key_values(exposition.page_lines(scrapes), ["scrape_id"])
     objects = entries.groupBy("scrape_id").agg(
         *named(entries="map_from_entries(sort_array(collect_list(struct(entry_key, entry_value))))")
     )
-    succeeded = F.expr("http_status <=> 200 AND body IS NOT NULL")
-    pages = scrapes.where(succeeded).select(*page).distinct().join(objects, "scrape_id", "left")
+    judged = triage_pages(scrapes).drop("body").distinct()
+    pages = judged.where("verdict = 'ok'").drop("http_status", "verdict").join(objects, "scrape_id", "left")
     snapshots, _ = concurrently(
         spark,
         lambda: store(derive(pages, entries="coalesce(entries, map())"), f"{out}/snapshots", file_format="json"),
-        lambda: write_table(scrapes.where(~succeeded).select(*page, "http_status").distinct(), f"{out}/failed_scrapes"),
+        lambda: write_table(judged.where("verdict != 'ok'"), f"{out}/failed_scrapes"),
     )
     return snapshots.selectExpr("scrape_id", "explode(entries) AS (entry_key, entry_value)")
 

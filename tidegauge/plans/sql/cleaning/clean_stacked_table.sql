@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT *, row_number() OVER (PARTITION BY metric, is_status ORDER BY point_id) AS pos
-    FROM (SELECT point_id, metric, unnest([false, true]) AS is_status, unnest([value, status]) AS number FROM ${points_with_nulls})
+    FROM (SELECT point_id, metric, unnest([false, true]) AS is_status, unnest([value, status]) AS number
+          FROM ${points_with_nulls})
 ), known AS (SELECT * FROM cells WHERE number IS NOT NULL
 ), filled AS (
     SELECT p.point_id,
@@ -12,10 +13,11 @@ WITH cells AS (
     GROUP BY ALL
 ), labelled AS (
     SELECT point_id, metric, series_id, ts, value,
-           coalesce(first_value(COLUMNS('^(exported_.*|http_.*|instance|job|service_name|span_.*|status_code|le)$') IGNORE NULLS) OVER later,
-                    last_value(COLUMNS('^(exported_.*|http_.*|instance|job|service_name|span_.*|status_code|le)$') IGNORE NULLS) OVER earlier)
+           coalesce(first_value(COLUMNS('instance|job|http_|_name|_kind|_code|^le$') IGNORE NULLS) OVER later,
+                    last_value(COLUMNS('instance|job|http_|_name|_kind|_code|^le$') IGNORE NULLS) OVER earlier)
     FROM metric_points
     WINDOW earlier AS (PARTITION BY metric ORDER BY point_id),
            later AS (PARTITION BY metric ORDER BY point_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 )
-SELECT labelled.* REPLACE (numbers[1] AS value, numbers[2] AS http_status_code) FROM labelled JOIN filled USING (point_id)
+SELECT labelled.* REPLACE (numbers[1] AS value, numbers[2] AS http_status_code)
+FROM labelled JOIN filled USING (point_id)

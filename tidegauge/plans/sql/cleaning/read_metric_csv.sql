@@ -8,4 +8,5 @@ SELECT file_id, row_no, regexp_replace(file_name, '\.csv$', '') AS metric, try_c
             THEN try_cast(number AS DOUBLE) END AS value,
        ${label_text} AS labels
 FROM named
-WHERE number IS NOT NULL AND ts IS NOT NULL AND regexp_full_match(time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
+WHERE number IS NOT NULL AND ts IS NOT NULL
+    AND regexp_full_match(time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')

@@ -1,5 +1,6 @@
 WITH laid_out AS (
-    SELECT dashboard_id, title, CASE WHEN json_type(doc, '$.dashboard.panels') = 'ARRAY' THEN 'panels' ELSE 'rows' END AS layout,
+    SELECT dashboard_id, title,
+           CASE WHEN json_type(doc, '$.dashboard.panels') = 'ARRAY' THEN 'panels' ELSE 'rows' END AS layout,
            CASE WHEN layout = 'panels' THEN json_extract(doc, '$.dashboard.panels[*]')
                 ELSE json_extract(doc, '$.dashboard.rows[*].panels[*]') END AS panels
     FROM (SELECT DISTINCT dashboard_id, title FROM dashboard_index)

@@ -1,4 +1,5 @@
-SELECT point_id, metric, series_id, ts, value, start_ts, end_ts, epoch_ms((epoch_ms(start_ts) + epoch_ms(end_ts)) // 2) AS mid_ts,
+SELECT point_id, metric, series_id, ts, value, start_ts, end_ts,
+       epoch_ms((epoch_ms(start_ts) + epoch_ms(end_ts)) // 2) AS mid_ts,
        score, label_height
 FROM (SELECT *, 0.95 * max(value) OVER (PARTITION BY metric, series_id) AS label_height FROM ${points_with_nulls})
 JOIN ${anomaly_intervals} USING (metric, series_id)

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT metric, series_id, ts, score::DOUBLE AS score, 'bitmap' AS scorer, 10 * score > max(score) OVER series AS is_abnormal
+    SELECT metric, series_id, ts, score::DOUBLE AS score, 'bitmap' AS scorer,
+           10 * score > max(score) OVER series AS is_abnormal
     FROM ${bitmap_scores} WINDOW series AS (PARTITION BY metric, series_id) QUALIFY count(*) OVER series >= 2000
     UNION ALL
     SELECT metric, series_id, ts, score, 'ema', score > 3

@@ -9,8 +9,10 @@ WITH slopes AS (
     FROM slopes WINDOW recent AS (PARTITION BY metric, series_id ORDER BY pos ROWS 200 PRECEDING)
 ), scores AS (
     SELECT *, if(stddev_pop(value) OVER series < 1e-12, 0, level_gap / stddev_pop(value) OVER series) AS level_score,
-              if(stddev_pop(slope_gap) OVER series < 1e-12, 0, slope_gap / stddev_pop(slope_gap) OVER series) AS slope_score,
-              greatest(level_score, 0.65 * level_score + 0.35 * slope_score, if(level_score > 0.94, slope_score, 0)) AS blend
+              if(stddev_pop(slope_gap) OVER series < 1e-12, 0,
+                  slope_gap / stddev_pop(slope_gap) OVER series) AS slope_score,
+              greatest(level_score, 0.65 * level_score + 0.35 * slope_score,
+                  if(level_score > 0.94, slope_score, 0)) AS blend
     FROM gaps WINDOW series AS (PARTITION BY metric, series_id)
 )
 SELECT point_id, metric, series_id, ts, value, level_score, slope_score,

@@ -6,4 +6,5 @@ WITH counts AS (
 )
 SELECT DISTINCT dashboard_id, panel_pos, datasource_uid, prefix, coalesce(points, 0) AS points,
        coalesce(anomalies, 0) AS anomalies, last_anomaly_ts
-FROM ${dashboard_targets} LEFT JOIN counts USING (datasource_uid, prefix) WHERE expr <> '' AND datasource_uid IS NOT NULL
+FROM ${dashboard_targets} LEFT JOIN counts USING (datasource_uid, prefix)
+WHERE expr <> '' AND datasource_uid IS NOT NULL

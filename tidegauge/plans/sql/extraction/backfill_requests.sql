@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT *, try_strptime(from_text, '%Y-%m-%d %H:%M:%S') AS from_time, try_strptime(to_text, '%Y-%m-%d %H:%M:%S') AS to_time,
+    SELECT *, try_strptime(from_text, '%Y-%m-%d %H:%M:%S') AS from_time,
+           try_strptime(to_text, '%Y-%m-%d %H:%M:%S') AS to_time,
            coalesce(utc_offset_min, 0) * 60000 AS offset_ms, unnest(['A', 'A-Instant']) AS ref_id
     FROM ${listed_metrics} WHERE length(from_text) = 19 AND length(to_text) = 19
 ), kinds AS (

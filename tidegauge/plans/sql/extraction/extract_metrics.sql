@@ -5,4 +5,5 @@ WITH used AS (
       AND runs.datasource_uid IN (SELECT datasource_uid FROM ${dashboard_targets} WHERE expr <> '')
     GROUP BY runs.datasource_uid, run_id, metric
 )
-SELECT used.datasource_uid, metric, ts, value, labels FROM used JOIN ${flatten_frames} USING (response_id) WHERE ref_id = 'A'
+SELECT used.datasource_uid, metric, ts, value, labels FROM used JOIN ${flatten_frames} USING (response_id)
+WHERE ref_id = 'A'

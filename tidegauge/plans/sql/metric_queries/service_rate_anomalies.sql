@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT coalesce(label_map['service_name'], '') AS service_name, ts, sum(rate) AS total_rate, count(*) AS series_count
+    SELECT coalesce(label_map['service_name'], '') AS service_name, ts, sum(rate) AS total_rate,
+           count(*) AS series_count
     FROM ${stream_counter_rate} JOIN ${labelled_series} USING (series_ref) WHERE metric = 'calls_total' GROUP BY ALL
 )
 SELECT *, CASE WHEN stddev_pop(total_rate) OVER service >= 1e-9

@@ -5,7 +5,8 @@ WITH queries AS (
 ), frames AS (
     SELECT * EXCLUDE (frame), (frame -> '$.schema.fields[1].labels')::MAP(VARCHAR, VARCHAR) AS label_map,
            (frame -> '$.data.values[0]')::BIGINT[] AS times, (frame -> '$.data.values[1]')::DOUBLE[] AS numbers
-    FROM (SELECT * EXCLUDE (frames), generate_subscripts(frames, 1)::INT AS frame_pos, unnest(frames) AS frame FROM queries)
+    FROM (SELECT * EXCLUDE (frames), generate_subscripts(frames, 1)::INT AS frame_pos, unnest(frames) AS frame
+          FROM queries)
 )
 SELECT response_id, ref_id, frame_pos, point_pos, datasource_uid, metric, labels,
        epoch_ms(times[point_pos]) AS ts, numbers[point_pos] AS value

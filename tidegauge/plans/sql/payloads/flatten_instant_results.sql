@@ -1 +1,2 @@
-SELECT response_id, result_pos, metric, ${label_text} AS labels, ts, value FROM ${result_points} WHERE query_kind = 'instant'
+SELECT response_id, result_pos, metric, ${label_text} AS labels, ts, value FROM ${result_points}
+WHERE query_kind = 'instant'

@@ -1,2 +1,3 @@
 SELECT metric, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
-FROM (SELECT metric, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM ${finite_points} GROUP BY metric)
+FROM (SELECT metric, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM ${finite_points}
+      GROUP BY metric)

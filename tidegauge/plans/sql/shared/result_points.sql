@@ -6,7 +6,8 @@ FROM (
     SELECT * EXCLUDE (pairs), generate_subscripts(pairs, 1)::INT AS point_pos, unnest(pairs) AS pair
     FROM (
         SELECT * EXCLUDE (entry),
-               CASE WHEN query_kind = 'range' THEN json_extract(entry, '$.values[*]') ELSE [json_extract(entry, '$.value')] END AS pairs
+               CASE WHEN query_kind = 'range' THEN json_extract(entry, '$.values[*]')
+                    ELSE [json_extract(entry, '$.value')] END AS pairs
         FROM ${result_entries}
     )
 )

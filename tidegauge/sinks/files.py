@@ -63,7 +63,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fi
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
     """Replace the partitions that occur in ``rows``, and leave the others untouched."""
-    _write(rows, path, partition_by, file_format, "dynamic")
+    _write(gathered(rows, partition_by), path, partition_by, file_format, "dynamic")
 
 
 def read_stored(
@@ -96,8 +96,11 @@ def store_once(spark: SparkSession, path: str, schema: StructType | str, compute
     return read_stored(spark, path, schema)
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows that fall into many partitions, so that a small one gets one file and a hot one many tasks."""
+    return rows.hint("rebalance", *partition_by)
+
+
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str, overwrite: str) -> None:
-    # Rebalancing gives a small partition one file, and spreads a hot one over many tasks.
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     options = _FORMAT_OPTIONS[file_format] | {"partitionOverwriteMode": overwrite}
-    balanced.write.save(path, file_format, "overwrite", list(partition_by), **options)
+    rows.write.save(path, file_format, "overwrite", list(partition_by), **options)

@@ -1,0 +1,75 @@
+"""Crawling a monitoring stack: the answers to one kind of request are the input for the next."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive
+from tidegauge.core.workspace import concurrently
+from tidegauge.functions.times import Instant
+from tidegauge.sinks.files import store
+from tidegauge.sources import requests
+from tidegauge.sources.dashboards import DASHBOARD, panel_targets
+from tidegauge.sources.frames import FRAME_STATUS
+from tidegauge.sources.http import AnswerSource
+from tidegauge.sources.responses import NAME_LIST, BodyFormat, listed_metrics, triage, triage_pages
+from tidegauge.sources.results import RESULTS
+
+
+@dataclass(frozen=True)
+class RequestKind:
+    """What identifies a request of this kind, and the format of its answer; None for plain text."""
+
+    name: str
+    keys: tuple[str, ...]
+    body_format: BodyFormat | None
+
+
+DASHBOARDS = RequestKind("dashboard", ("dashboard_id",), DASHBOARD)
+RANGES = RequestKind("range", ("dashboard_id", "expr"), RESULTS)
+INSTANTS = RequestKind("instant", ("expr",), RESULTS)
+NAMES = RequestKind("names", ("run_id",), NAME_LIST)
+FRAMES = RequestKind("frames", ("run_id", "metric"), FRAME_STATUS)
+SCRAPES = RequestKind("scrape", ("job", "instance"), None)
+
+
+@dataclass(frozen=True)
+class Crawl:
+    """Each method returns one table of answers per kind, saved in a folder of that name under ``path``.
+
+    An answer has its request's columns, ``kind``, ``request`` (its keys as JSON) and a ``verdict``.
+    """
+
+    source_for: Callable[[RequestKind], AnswerSource]
+    path: str
+
+    def dashboards(self, index: DataFrame, start: Instant, end: Instant) -> list[DataFrame]:
+        """Fetch the listed dashboards, then the history and the current value of their expressions."""
+        listed = index.select("dashboard_id", "dashboard_uid").distinct()
+        documents = self._fetch(DASHBOARDS, requests.dashboard_requests(listed))
+        shown = panel_targets(documents).where("expr != ''").select(*RANGES.keys).distinct()
+        results = concurrently(
+            index.sparkSession,
+            lambda: self._fetch(RANGES, requests.history_requests(shown, start, end)),
+            lambda: self._fetch(INSTANTS, requests.instant_requests(shown.select("expr").distinct())),
+        )
+        return [documents, *results]
+
+    def runs(self, runs: DataFrame, datasources: DataFrame) -> list[DataFrame]:
+        """Fetch the metric names of each run that has valid bounds, then the rate frames of every name."""
+        bounded = requests.with_run_bounds(runs).select("run_id", "datasource_uid", "from_ms", "to_ms").dropna()
+        names = self._fetch(NAMES, requests.name_requests(bounded))
+        metrics = listed_metrics(names).select(*bounded.columns, "metric")
+        return [names, self._fetch(FRAMES, requests.rate_requests(metrics, datasources))]
+
+    def targets(self, targets: DataFrame) -> list[DataFrame]:
+        """Scrape each distinct ``job`` and ``instance``."""
+        return [self._fetch(SCRAPES, requests.scrape_requests(targets.select(*SCRAPES.keys).distinct()))]
+
+    def _fetch(self, kind: RequestKind, planned: DataFrame) -> DataFrame:
+        answers = self.source_for(kind)(planned)
+        judged = triage(answers, kind.body_format).drop("doc") if kind.body_format else triage_pages(answers)
+        described = derive(judged, kind=F.lit(kind.name), request=F.to_json(F.struct(*kind.keys)))
+        return store(described, f"{self.path}/{kind.name}")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive
-from tidegauge.functions.times import parse_time, to_epoch
+from tidegauge.functions.times import Instant, instant, parse_time, to_epoch
 from tidegauge.sources.dashboards import current_datasources
 from tidegauge.sources.frames import INSTANT_QUERY, RANGE_QUERY
 
@@ -36,32 +36,30 @@ def slice_ranges(ranges: DataFrame, slice_ms: int) -> DataFrame:
     return derive(starts, from_ms="_start", to_ms=f"least(to_ms, _start + {slice_ms - 1})").drop("_start")
 
 
-def rate_queries(
+def rate_requests(
     metrics: DataFrame, datasources: DataFrame, interval_ms: int = INTERVAL_MS, max_points: int = MAX_POINTS
 ) -> DataFrame:
-    """Append the rate ``expr`` of each ``metric``, its resolution and the type of its datasource."""
+    """Ask for the rate of each ``metric`` from ``from_ms`` to ``to_ms``, and at the end of that range.
+
+    Also appends ``datasource_type``, ``expr``, ``interval_ms`` and ``max_points``.
+    """
     types = current_datasources(datasources, "datasource_uid").select("datasource_uid", "datasource_type")
-    return derive(
+    queries = derive(
         metrics.join(types, "datasource_uid", "left"),
         expr="concat('rate(', metric, '[$__rate_interval])')",
         interval_ms=F.lit(interval_ms),
         max_points=F.lit(max_points),
     )
 
-
-def rate_requests(queries: DataFrame) -> DataFrame:
-    """One request per rate query, which asks for both the range and the latest instant."""
-
-    def query(ref_id: str, kind: str) -> str:
-        return f"""named_struct('refId', '{ref_id}', 'expr', expr,
-                                'range', {"true" if kind == "range" else "NULL"},
-                                'instant', {"true" if kind == "instant" else "NULL"},
+    def query(ref_id: str, flags: str) -> str:
+        return f"""named_struct('refId', '{ref_id}', 'expr', expr, {flags},
                                 'datasource', named_struct('type', datasource_type, 'uid', datasource_uid),
                                 'intervalMs', interval_ms, 'maxDataPoints', max_points)"""
 
-    both = f"array({query(RANGE_QUERY, 'range')}, {query(INSTANT_QUERY, 'instant')})"
-    payload = f"to_json(named_struct('queries', {both}, 'from', string(from_ms), 'to', string(to_ms)))"
-    return _requests(queries, DASHBOARD_SERVER, "'/api/ds/query'", payload)
+    over_range = query(RANGE_QUERY, "'range', true, 'instant', NULL")
+    at_end = query(INSTANT_QUERY, "'range', NULL, 'instant', true")
+    payload = f"named_struct('queries', array({over_range}, {at_end}), 'from', string(from_ms), 'to', string(to_ms))"
+    return _requests(queries, DASHBOARD_SERVER, "'/api/ds/query'", f"to_json({payload})")
 
 
 def dashboard_requests(dashboards: DataFrame) -> DataFrame:
@@ -83,6 +81,12 @@ def range_requests(queries: DataFrame) -> DataFrame:
     return _requests(queries, METRIC_STORE, path)
 
 
+def history_requests(queries: DataFrame, start: Instant, end: Instant, step_s: int = HISTORY_STEP_S) -> DataFrame:
+    """``range_requests`` with the same bounds and step for every ``expr``."""
+    from_s, to_s = (to_epoch(instant(bound), "s") for bound in (start, end))
+    return range_requests(derive(queries, from_s=from_s, to_s=to_s, step_s=F.lit(step_s)))
+
+
 def instant_requests(queries: DataFrame) -> DataFrame:
     """Ask the store for the current value of each ``expr``."""
     return _requests(queries, METRIC_STORE, f"'/api/v1/query?query=' || {_escaped('expr')}")

@@ -18,6 +18,8 @@ class BodyFormat:
 
 NAME_LIST = BodyFormat("struct<status: string, data: array<string>>", "doc.status = 'success'")
 
+_FAILED_EXCHANGE = "WHEN http_status IS NULL THEN 'no_answer' WHEN http_status != 200 THEN 'http_error'"
+
 
 class FetchError(RuntimeError):
     """A strict job met a failed answer."""
@@ -30,14 +32,18 @@ def documents(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
 
 def triage(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
     """All responses, with ``doc`` if there is one, and a ``verdict``: ``ok`` or the first thing that failed."""
-    verdict = f"""CASE WHEN http_status IS NULL THEN 'no_answer'
-                       WHEN http_status != 200 THEN 'http_error'
+    verdict = f"""CASE {_FAILED_EXCHANGE}
                        WHEN doc IS NULL THEN 'not_json'
                        WHEN {body_format.succeeded} THEN 'ok'
                        ELSE 'query_error' END"""
     return derive(responses.withColumn("doc", F.explode_outer(_parsed(body_format))), verdict=verdict)
 
 
+def triage_pages(responses: DataFrame) -> DataFrame:
+    """Append a ``verdict`` to responses whose bodies are plain text."""
+    return derive(responses, verdict=f"CASE {_FAILED_EXCHANGE} WHEN body IS NULL THEN 'no_body' ELSE 'ok' END")
+
+
 def failures(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
     """The responses whose ``verdict`` isn't ``ok``."""
     return triage(responses, body_format).where("verdict != 'ok'").drop("doc")

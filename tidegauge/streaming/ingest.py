@@ -8,14 +8,14 @@ again after a restart changes nothing.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidegauge.core.columns import derive
 from tidegauge.core.workspace import concurrently, materialise_measured
 from tidegauge.functions.numbers import is_finite
-from tidegauge.functions.times import bucket_start, utc_clock
+from tidegauge.functions.times import bucket_start, utc_day
 from tidegauge.operators.deduplication import latest_writes, newest_per_key
 from tidegauge.operators.resampling import bucket_sums
 from tidegauge.operators.steps import Steps, rate
@@ -100,7 +100,7 @@ class ServiceSums:
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """Consume a stream of metric points."""
         usable = points.where(is_finite("value")).fillna("", ["service_name"])
-        sums = derive(bucket_sums(usable, self.every, ["metric", "service_name"]), day=_day("ts"))
+        sums = derive(bucket_sums(usable, self.every, ["metric", "service_name"]), day=utc_day("ts"))
         return sums.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._table().replace(batch))
 
     def read(self) -> DataFrame:
@@ -127,7 +127,7 @@ class CounterRates:
     def writer(self, samples: DataFrame) -> DataStreamWriter:
         """Consume a stream of raw samples."""
         window_end = bucket_start(F.col("ts") + (self.window - timedelta(microseconds=1)), self.window)
-        usable = derive(samples.where(is_finite("value")), window_end=window_end, day=_day(window_end))
+        usable = derive(samples.where(is_finite("value")), window_end=window_end, day=utc_day(window_end))
         return usable.writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
@@ -144,7 +144,7 @@ class CounterRates:
         logged = self._samples().read().where(F.col("day").isin(found["days"]))
         samples = latest_writes(logged.join(touched, ["series_ref", "window_end"], "semi"))
         rates = rate(samples, Steps(self.window), self.window).drop("increase")
-        self._rates().replace(derive(rates, day=_day("ts")))
+        self._rates().replace(derive(rates, day=utc_day("ts")))
 
     def _samples(self) -> BatchLog:
         schema = "sample_id long, series_ref long, ts timestamp_ltz, value double, window_end timestamp_ltz, day date"
@@ -153,7 +153,3 @@ class CounterRates:
     def _rates(self) -> KeyedTable:
         schema = "series_ref long, ts timestamp_ltz, samples int, rate double, day date"
         return KeyedTable(self.spark, f"{self.path}/rates", schema, ["series_ref", "ts"], "day")
-
-
-def _day(time: Column | str) -> Column:
-    return utc_clock(time).cast("date")

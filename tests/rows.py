@@ -5,8 +5,9 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from tidegauge.model import POINT_SCHEMA
+
 START = datetime(2025, 3, 1, tzinfo=UTC)
-POINT_SCHEMA = "point_id long, metric string, series_id long, ts timestamp, value double"
 
 
 def points_of(spark, *series: Iterable, step_s: float = 15) -> DataFrame:

@@ -21,12 +21,12 @@ def test_only_oversized_groups_are_cut_into_blocks(cramped):
         return [type(layout) for layout, _ in lay_out(points_of(cramped, *map(range, lengths)), SERIES).parts]
 
     assert layouts(12, 5) == [WholeGroups]
-    assert layouts(13, 12, 12) == [WholeGroups, BlockedGroups]
+    assert layouts(13, 3, 3, 3, 3, 3) == [WholeGroups, BlockedGroups]
     assert layouts(40, 5) == [BlockedGroups]
 
 
 def test_both_kinds_of_group_go_through_the_same_steps(cramped):
-    values = [np.arange(length) ** 2.0 for length in (30, 12, 11, 9, 1)]
+    values = [np.arange(length) ** 2.0 for length in (20, 5, *[3, 2, 1] * 5)]
     series = sequence(points_of(cramped, *values), SERIES, ["ts"]).with_totals(total="sum(value)")
     rows = series.sliding(
         lambda rows, window: rows.withColumn("near", F.sum("value").over(window.rowsBetween(-4, 2))), 4, 2

@@ -12,8 +12,9 @@ from tests import odd_tables
 from tests.rows import column
 from tidegauge.plans import cleaning, extraction
 from tidegauge.sources import exposition, http, metric_csv
+from tidegauge.sources.frames import flatten_frames
 from tidegauge.sources.http import Endpoint, LiveAnswers
-from tidegauge.sources.responses import NAME_LIST, triage
+from tidegauge.sources.responses import NAME_LIST, read_saved_answers, triage
 
 REQUEST_SCHEMA = "point_id long, server string, path string, payload string"
 
@@ -55,6 +56,12 @@ def test_a_folder_of_csv_files_loads_like_the_table_even_in_small_splits(spark,
     assert column(rejected, "reason", "row_no") == reasons
 
 
+def test_saved_answers_are_flattened_like_fetched_ones(spark, tmp_path):
+    (tmp_path / "a+b c.json").write_text(odd_tables.frames(odd_tables.frame({"job": "api"}, [0, 15, 30], [0.5, None])))
+    points = flatten_frames(read_saved_answers(spark, str(tmp_path))).select("file_name", "labels", "value")
+    assert points.collect() == [("a+b c.json", '{"job":"api"}', value) for value in (0.5, None)]
+
+
 def test_saved_pages_are_parsed_whole(spark, tmp_path):
     long_text = r"\"a, b\" " * 20_000
     (tmp_path / "page.txt").write_text(f'a 1\nlong{{text="{long_text}"}} 2\ntwice{{k="1",k="2"}} 3\nlate 4 {10**20}\n')

@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.rows import POINT_SCHEMA, START, column, points_of
+from tests.rows import START, column, points_of
+from tidegauge.model import POINT_SCHEMA
 from tidegauge.sinks.batch_log import BatchLog
 from tidegauge.sinks.keyed_table import KeyedTable
-from tidegauge.streaming.alerts import Incidents, RollingAlerts
+from tidegauge.streaming.alerts import Incidents
 from tidegauge.streaming.ingest import ServiceSums
 from tidegauge.streaming.replay import replay
+from tidegauge.streaming.rolling import BulkRollingAlerts, RollingAlerts
 
 
 def replay_with_a_crash(points, job, folder, monkeypatch, sink, method):
@@ -38,9 +40,10 @@ def test_sums_count_a_redelivered_batch_once(spark, tmp_path, monkeypatch):
     assert column(job.read(), "total", "ts") == [60, 30]
 
 
-def test_recent_values_survive_a_crash_and_no_alert_is_repeated(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("alerts", [RollingAlerts, BulkRollingAlerts])
+def test_recent_values_survive_a_crash_and_no_alert_is_repeated(spark, tmp_path, monkeypatch, alerts):
     points = points_of(spark, [1, 2] * 5 + [50] + [1, 2] * 5 + [-50])
-    job = RollingAlerts(spark, f"{tmp_path}/alerts")
+    job = alerts(spark, str(tmp_path))
     replay_with_a_crash(points, job, f"{tmp_path}/stream", monkeypatch, BatchLog, "append")
     assert column(job.read(), "value") == [50, -50]
     assert column(job.read(), "window_mean") == [1.5, 1.5]

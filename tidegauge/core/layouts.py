@@ -20,6 +20,7 @@ Aggregates = Mapping[str, Column | str]
 Searches = Mapping[str, str]
 
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 class Reduction(NamedTuple):
@@ -65,6 +66,9 @@ class WholeGroups:
     def nearest(self, rows: DataFrame, earlier: Searches, later: Searches) -> DataFrame:
         return derive(rows, **_nearest_in(self._window(), earlier, later))
 
+    def highest_before(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+        return rows.withColumn(name, F.max(column).over(self._window().rowsBetween(*_EARLIER_ROWS)))
+
     def grouped(self, rows: DataFrame, reach: int) -> GroupedData:
         return rows.groupBy(*self.by)
 
@@ -140,6 +144,14 @@ class BlockedGroups:
         rows = derive(rows, **{name: F.coalesce(cell, f"_far{name}") for name, cell in near.items()})
         return rows.drop("_block", *(f"_far{name}" for name in near))
 
+    def highest_before(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+        rows = self._in_blocks(rows)
+        peaks = rows.groupBy(*self.by, F.col("_block").alias("pos")).agg(F.max(column).alias("_peak"))
+        found = self._layout_of_blocks().highest_before(peaks, name, "_peak")
+        rows = attach(rows, found.drop("_peak").withColumnRenamed("pos", "_block"), [*self.by, "_block"])
+        in_block = F.max(column).over(self._window().rowsBetween(*_EARLIER_ROWS))
+        return rows.withColumn(name, F.greatest(name, in_block)).drop("_block")
+
     def grouped(self, rows: DataFrame, reach: int) -> GroupedData:
         return self._with_context(rows, reach, reach).groupBy("_block", *self.by)
 
@@ -179,7 +191,7 @@ Layout = WholeGroups | BlockedGroups
 
 def _nearest_in(window: WindowSpec, earlier: Searches, later: Searches) -> dict[str, Column]:
     # A frame that reaches to the end of the window would be evaluated anew for every row.
-    preceding = window.rowsBetween(Window.unboundedPreceding, -1)
+    preceding = window.rowsBetween(*_EARLIER_ROWS)
     before = {name: F.last(quoted(column), True).over(preceding) for name, column in earlier.items()}
     after = {name: F.expr(f"lead({quoted(column)}) IGNORE NULLS").over(window) for name, column in later.items()}
     return before | after

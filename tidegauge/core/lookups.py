@@ -21,16 +21,17 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], /, **measures: Column | str):
         size = " + ".join(_byte_size(quoted(field.name), field.dataType) for field in rows.schema)
+        has_null_key = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+        own = {"count": "count(*)", "bytes": f"coalesce(sum({size}), 0)", "null_keys": f"count_if({has_null_key})"}
         self.keys = tuple(keys)
-        self.rows, self.measured = materialise_measured(
-            rows, count="count(*)", bytes=f"coalesce(sum({size}), 0)", **measures
-        )
+        self.rows, self.measured = materialise_measured(rows, **own, **measures)
         self.is_small = self.measured["bytes"] <= max_broadcast_bytes(rows.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "left", columns: Sequence[str] = ()) -> DataFrame:
         """Append this table's ``columns`` (all by default) to the rows with the same keys."""
         side = self.rows.select(*self.keys, *columns) if columns else self.rows
-        return join_groups(rows, F.broadcast(side) if self.is_small else side, self.keys, how)
+        side = F.broadcast(side) if self.is_small else side
+        return join_groups(rows, side, self.keys, how, match_nulls=self.measured["null_keys"] > 0)
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,10 +39,16 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).attach_to(rows, how)
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join in which null is a key like any other, as it is in ``groupBy``."""
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True
+) -> DataFrame:
+    """Equi-join in which null is a key like any other, as it is in ``groupBy``.
+
+    Where one side has no null keys, turning ``match_nulls`` off lets the join reuse a partitioning.
+    """
     aliases = {key: f"_right_{index}" for index, key in enumerate(keys)}
-    same = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    equals = "<=>" if match_nulls else "="
+    same = " AND ".join(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 

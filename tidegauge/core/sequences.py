@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from tidegauge.core.columns import derive, named
 from tidegauge.core.layouts import BlockedGroups, Layout, Reduction, Searches, WholeGroups, WindowStep
 from tidegauge.core.lookups import Lookup
-from tidegauge.core.tasks import Arrays, result_schema, to_arrays, to_table
+from tidegauge.core.tasks import Arrays, extended, result_schema, to_arrays
 from tidegauge.session import max_group_rows
 
 _BLOCKS_PER_TASK = 4
@@ -35,17 +35,19 @@ def sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str], longest:
 def lay_out(rows: DataFrame, by: Sequence[str], longest: int | None = None) -> Sequences:
     """Decide which groups are cut into blocks. The result has no order or positions yet."""
     by, limit = tuple(by), max_group_rows(rows.sparkSession)
-    mostly_large = True
+    block_rows = max(limit // _BLOCKS_PER_TASK, 2)
+    # Once one group has to be cut, so is every group that is longer than a block, to even out the tasks.
+    is_large, mostly_large = f"_size > {block_rows}", True
     if longest is None:
-        measures = "coalesce(max(_size), 0)", f"2 * sum(_size) FILTER (WHERE _size > {limit}) >= sum(_size)"
+        measures = "coalesce(max(_size), 0)", f"2 * sum(_size) FILTER (WHERE {is_large}) >= sum(_size)"
         longest, mostly_large = _sizes(rows, by).selectExpr(*measures).first()
 
-    whole, blocked = WholeGroups(by, ()), BlockedGroups(by, (), longest, max(limit // _BLOCKS_PER_TASK, 2))
+    whole, blocked = WholeGroups(by, ()), BlockedGroups(by, (), longest, block_rows)
     if longest <= limit:
         return Sequences(by, longest, ((whole, rows),))
     if mostly_large:
         return Sequences(by, longest, ((blocked, rows),))
-    large = Lookup(_sizes(rows, by).where(f"_size > {limit}").drop("_size"), by)
+    large = Lookup(_sizes(rows, by).where(is_large).drop("_size"), by)
     return Sequences(by, longest, ((whole, large.attach_to(rows, "anti")), (blocked, large.attach_to(rows, "semi"))))
 
 
@@ -119,6 +121,10 @@ class Sequences:
         """
         return self._each(lambda layout, rows: layout.nearest(rows, earlier, later))
 
+    def with_highest_before(self, name: str, column: str) -> Sequences:
+        """Append the highest value that ``column`` has in all earlier rows of the group, as ``name``."""
+        return self._each(lambda layout, rows: layout.highest_before(rows, name, column))
+
     def map_arrays(
         self, columns: Sequence[str], compute: Callable[[Arrays], Arrays], added: str, reach: int
     ) -> Sequences:
@@ -132,9 +138,8 @@ class Sequences:
 
             def run(block: pa.Table) -> pa.Table:
                 block = block.sort_by("pos")
-                given = dict(zip(block.column_names, block.columns))
-                result = to_table(given | compute(to_arrays(block, columns)), arrow_schema)
-                return result.filter(given["_own"]) if "_own" in given else result
+                result = extended(block, compute(to_arrays(block, columns)), arrow_schema)
+                return result.filter(block["_own"]) if "_own" in block.column_names else result
 
             return layout.grouped(rows, reach).applyInArrow(run, schema)
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -63,6 +63,11 @@ def to_table(columns: dict, schema: pa.Schema) -> pa.Table:
     return pa.table([convert(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def extended(table: pa.Table, added: dict, schema: pa.Schema) -> pa.Table:
+    """The columns of ``schema``, taken from ``added`` or else from ``table``."""
+    return to_table(dict(zip(table.column_names, table.columns)) | added, schema)
+
+
 def result_schema(rows: DataFrame, kept: Sequence[str], added: str) -> tuple[StructType, pa.Schema]:
     """Spark and Arrow schemas for the ``kept`` columns of ``rows`` followed by ``added`` ones."""
     fields = [StructField(name, rows.schema[name].dataType) for name in kept]
@@ -88,6 +93,11 @@ def map_groups(
     return rows.groupBy(*by).applyInArrow(run, schema)
 
 
+def paired_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> PandasCogroupedOps:
+    """``cogroup`` for two tables that may stem from the same one, which Spark would find ambiguous."""
+    return left.groupBy(*by).cogroup(right.toDF(*right.columns).groupBy(*by))
+
+
 def across_cores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Partition by group in a way that isn't coalesced, for groups of few bytes and much work."""
     return rows.repartition(2 * core_count(rows.sparkSession), *by)
@@ -138,14 +148,11 @@ def apply_models(
             return np.full(len(table), np.nan)
         return evaluate(model, to_arrays(table, columns))
 
-    def extended(table: pa.Table, values: np.ndarray) -> pa.Table:
-        return to_table(dict(zip(table.column_names, table.columns)) | {output: values}, arrow_schema)
+    def run_shard(shard: pa.Table, copy: pa.Table) -> pa.Table:
+        model = unpack(copy["model"][0].as_py()) if len(copy) else None
+        return extended(shard, {output: scores(shard, model)}, arrow_schema)
 
     if not models.is_small:
-
-        def run_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
-            return extended(shard, scores(shard, unpack(model["model"][0].as_py()) if len(model) else None))
-
         return _shards_with_models(rows, models).applyInArrow(run_shard, schema)
 
     fitted = models.rows.select(*by, "model").collect()
@@ -154,17 +161,21 @@ def apply_models(
     def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(pa.table, batches):
             values = np.empty(len(table))
-            places = table.select(by).append_column("_place", pa.array(np.arange(len(table))))
-            groups = places.group_by(by, use_threads=False).aggregate([("_place", "list")])
-            for key, members in zip(groups.select(by).to_pylist(), groups["_place_list"]):
-                inputs = table.select(columns).take(members.values)
-                values[members.values.to_numpy()] = scores(inputs, shared.value.get(tuple(key.values())))
-            yield from extended(table, values).to_batches()
+            for key, places in _places_by_key(table, by):
+                values[places] = scores(table.select(columns).take(places), shared.value.get(key))
+            yield from extended(table, {output: values}, arrow_schema).to_batches()
 
     return rows.mapInArrow(run_batches, schema)
 
 
-def _shards_with_models(rows: DataFrame, models: Lookup):
+def _places_by_key(table: pa.Table, by: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    numbered = table.select(by).append_column("_place", pa.array(np.arange(len(table))))
+    groups = numbered.group_by(by, use_threads=False).aggregate([("_place", "list")])
+    for key, places in zip(groups.select(by).to_pylist(), groups["_place_list"]):
+        yield tuple(key.values()), places.values.to_numpy()
+
+
+def _shards_with_models(rows: DataFrame, models: Lookup) -> PandasCogroupedOps:
     by = models.keys
     limit = max_group_rows(rows.sparkSession)
     sizes = Lookup(rows.groupBy(*by).agg(*named(_shards=f"ceil(count(*) / {limit})")), by)
@@ -172,4 +183,4 @@ def _shards_with_models(rows: DataFrame, models: Lookup):
     copies = sizes.attach_to(models.rows, "inner").select(
         *by, "model", F.expr("explode(sequence(0L, _shards - 1)) AS _shard")
     )
-    return shards.groupBy(*by, "_shard").cogroup(copies.toDF(*copies.columns).groupBy(*by, "_shard"))
+    return paired_groups(shards, copies, [*by, "_shard"])

@@ -1,4 +1,4 @@
-"""Detectors that judge a point by the points around it in its own series."""
+"""Detectors that compare a point with the points around it in its own series."""
 
 from itertools import product
 
@@ -29,26 +29,31 @@ def rolling_zscore(series: Sequences, window: int | PerMetric = 10, threshold: f
     """Compare each value with its trailing ``window``, in sample standard deviations.
 
     ``score`` uses the window that ends with the point, which caps it at ``(window - 1) / sqrt(window)``.
-    So the flag rests on ``prior_score``, which uses the window before the point. Both are null
-    unless the window is full and varies.
+    So the flag rests on ``prior_score``, which uses ``window_mean`` and ``window_sd`` of the window
+    before the point. A score is null unless its window is full and varies.
     """
     widths = PerMetric.of(window)
 
-    def z(in_order: WindowSpec, last: int) -> Column:
-        """The score against the window whose ``last`` point lies that many rows from the current one."""
-        choices = []
-        for width in set(widths.values):
-            frame = in_order.rowsBetween(last + 1 - width, last)
-            # Equal values have a deviation of exactly 0, which makes the score null.
-            score = F.try_divide(F.abs(F.col("value") - F.avg("value").over(frame)), F.stddev_samp("value").over(frame))
-            choices.append(F.when(F.expr(f"_width = {width} AND pos >= {width - 1 - last}"), score))
-        return F.coalesce(*choices)
-
-    scored = series.derive(_width=widths.column()).sliding(
-        lambda rows, in_order: derive(rows, score=z(in_order, 0), prior_score=z(in_order, -1)),
-        before=max(widths.values),
+    def step(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        def trailing(aggregate: Column, skipped: int) -> Column:
+            """The aggregate over the full window that ends ``skipped`` rows before the current one."""
+            choices = []
+            for width in set(widths.values):
+                applies = F.expr(f"_width = {width} AND pos >= {skipped + width - 1}")
+                choices.append(F.when(applies, aggregate.over(in_order.rowsBetween(1 - width - skipped, -skipped))))
+            return F.coalesce(*choices)
+
+        mean, sd = F.avg("value"), F.stddev_samp("value")
+        including = {"_mean": trailing(mean, 0), "_sd": trailing(sd, 0)}
+        return derive(rows, **including, window_mean=trailing(mean, 1), window_sd=trailing(sd, 1))
+
+    # Equal values have a deviation of exactly 0, which makes the score null.
+    measured = series.derive(_width=widths.column()).sliding(step, before=max(widths.values))
+    scored = measured.derive(
+        score="try_divide(abs(value - _mean), _sd)", prior_score="try_divide(abs(value - window_mean), window_sd)"
     )
-    return scored.drop("_width").derive(is_anomaly=f"coalesce(prior_score - {threshold}D > {TOLERANCE}D, false)")
+    flagged = scored.derive(is_anomaly=f"coalesce(prior_score - {threshold}D > {TOLERANCE}D, false)")
+    return flagged.drop("_width", "_mean", "_sd")
 
 
 def seasonal_residual(series: Sequences, period: int, threshold: float = 2.5) -> Sequences:

@@ -1,4 +1,4 @@
-"""Judging points by how badly a forecaster predicted them."""
+"""Flagging points by how badly a forecaster predicted them."""
 
 from collections.abc import Sequence
 

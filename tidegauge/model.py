@@ -20,6 +20,7 @@ SERIES = ("series_id", "metric")
 
 POINT_IDS = ("point_id", "metric", "series_id", "ts")
 POINT = (*POINT_IDS, "value")
+POINT_SCHEMA = "point_id long, metric string, series_id long, ts timestamp_ltz, value double"
 
 # The label columns of a metric table, in table order.
 LABELS = (

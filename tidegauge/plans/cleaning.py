@@ -35,9 +35,9 @@ def read_metric_csv(
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
     """Find the numeric columns of each metric file, and the range of their numbers."""
-    columns = metric_csv.infer_column_types(_records(spark, data_dir, csv_folder))
+    inferred = metric_csv.infer_column_types(_records(spark, data_dir, csv_folder))
     counts = ("cells", "missing", "numbers", "inferred_type", "min_number", "max_number")
-    return columns.select("file_id", "column_pos", "column_name", *counts)
+    return inferred.select("file_id", "column_pos", "column_name", *counts)
 
 
 def clean_metric_files(
@@ -57,13 +57,12 @@ def clean_metric_files(
     )
     leading = cleaned.select("ts", "value", "file_id", "row_no", "was_missing").schema.toNullable().toDDL()
     copies = CsvTables(f"{out}/cleaned", METRIC, leading, {"ts": metric_csv.TIME, "value": metric_csv.VALUE})
+    labelled = derive(cleaned, label_map=F.from_json("labels", "map<string, string>"))
     concurrently(
         spark,
         lambda: write_table(rejected, f"{out}/rejected_lines"),
         lambda: write_table(missing, f"{out}/missing_values"),
-        lambda: copies.write(
-            derive(cleaned, label_map=F.from_json("labels", "map<string, string>")), ["file_id", "row_no"]
-        ),
+        lambda: copies.write(labelled, order=["file_id", "row_no"]),
     )
     return copies.read(spark).select("file_id", "row_no", "metric", "ts", "labels", "value", "was_missing")
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
@@ -97,10 +97,8 @@ def anomaly_intervals(
 ) -> DataFrame:
     """Find the intervals in which each series behaves abnormally. Metrics without any go to ``quiet_metrics``."""
     intervals = materialise(temporal.anomaly_intervals(series_per_second(spark, data_dir), threshold))
-    quiet = read_points(spark, data_dir).select("metric").distinct().join(
-        intervals.select("metric").distinct(), "metric", "anti"
-    )
-    write_table(quiet, f"{output_folder(spark, output_dir)}/quiet_metrics")
+    metrics, troubled = (rows.select("metric").distinct() for rows in (read_points(spark, data_dir), intervals))
+    write_table(metrics.subtract(troubled), f"{output_folder(spark, output_dir)}/quiet_metrics")
     return intervals.select("metric", "series_id", "start_ts", "end_ts", "points", "score", "scorer")
 
 
@@ -132,9 +130,8 @@ def route_latency_anomalies(spark: SparkSession, data_dir: str, minutes: int = 5
             calls=f"avg(value) FILTER (WHERE metric = '{defaults.DURATION_COUNT}')",
         )
     )
-    latencies = buckets.where("duration IS NOT NULL AND calls > 0").selectExpr(
-        *route, "ts", "duration / calls AS mean_ms"
-    )
+    paired = buckets.where("duration IS NOT NULL AND calls > 0")
+    latencies = paired.selectExpr(*route, "ts", "duration / calls AS mean_ms")
     verdicts = statistical.iqr(materialise(latencies), by=route, column="mean_ms", tolerance=TOLERANCE)
     return verdicts.select(*latencies.columns, *BOUNDS, "is_anomaly")
 
@@ -144,19 +141,17 @@ def service_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     service = "coalesce(service_name, '') AS service_name"
     points = read_points(spark, data_dir, service)
     fences = Lookup(statistical.interquartile_fences(points), METRIC)
-    by_fences = statistical.outside("value", *BOUNDS)
+
+    def per_service(rows: DataFrame) -> GroupedData:
+        return derive(fences.attach_to(rows), fenced=statistical.outside("value", *BOUNDS)).groupBy(*SERVICE)
 
     seasonal = temporal.seasonal_residual(valid_series(spark, data_dir, service), defaults.RESIDUAL_PERIOD)
     rolling = temporal.rolling_zscore(seasonal.derive(seasonal="is_anomaly").drop("score"), defaults.ROLLING_WINDOW)
-    flagged = derive(
-        fences.attach_to(rolling.rows.where("seasonal OR is_anomaly")), rolling="is_anomaly", fenced=by_fences
-    )
+    flagged = rolling.derive(rolling="is_anomaly").rows.where("seasonal OR rolling")
 
     # The fences need only the value, so the two sets of rows are counted apart and never joined point by point.
-    all_points = fences.attach_to(points).groupBy(*SERVICE).agg(
-        *named(points="count(*)", iqr_count=F.count_if(by_fences))
-    )
-    in_series = flagged.groupBy(*SERVICE).agg(
+    all_points = per_service(points).agg(*named(points="count(*)", iqr_count="count_if(fenced)"))
+    in_series = per_service(flagged).agg(
         *named(
             seasonal_count="count_if(seasonal)",
             rolling_count="count_if(rolling)",

@@ -19,7 +19,15 @@ from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sinks.ledger import Ledger
 from tidegauge.sources import crawl, requests
 from tidegauge.sources.dashboards import runnable_targets
-from tidegauge.sources.frames import FRAME_STATUS, INSTANT_QUERY, RANGE_QUERY, flatten_frames, having_points
+from tidegauge.sources.frames import (
+    FRAME_STATUS,
+    INSTANT_QUERY,
+    RANGE_QUERY,
+    flatten_frames,
+    frame_points,
+    having_points,
+    response_frames,
+)
 from tidegauge.sources.http import AnswerSource
 from tidegauge.sources.metric_csv import TIME, VALUE
 from tidegauge.sources.recorded import latest_readable, latest_recorded, retried_until_readable
@@ -87,7 +95,7 @@ def extract_metrics(
         spark,
         lambda: write_table(answers.where("verdict != 'ok'").drop("body"), f"{out}/failed_metrics"),
         lambda: write_table(gathered(used.drop("http_status"), TABLE_KEY), f"{out}/archive", TABLE_KEY, "json"),
-        lambda: tables.write(flatten_frames(used), order=["run_id", "frame_pos", "point_pos"]),
+        lambda: tables.write(response_frames(used), frame_points, order=["run_id", "frame_pos", "point_pos"]),
     )
     return tables.read(spark).select(*TABLE_KEY, "ts", "value", "labels")
 

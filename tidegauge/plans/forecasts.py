@@ -1,4 +1,4 @@
-"""Jobs that decompose and forecast series, and judge the residuals and errors."""
+"""Jobs that decompose and forecast series, and examine the residuals and errors."""
 
 from dataclasses import replace
 from datetime import timedelta

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.core.columns import derive
+from tidegauge.core.columns import derive, named, quoted
 from tidegauge.core.sequences import largest_group
 from tidegauge.core.workspace import concurrently, materialise, output_folder
 from tidegauge.detectors.statistical import zscore
@@ -96,14 +96,18 @@ def widen_labels(
 
     Each metric is also written to ``wide`` as a CSV table, with the labels that its own series have.
     """
-    samples = _samples(spark, data_dir).select(
-        "sample_id", "series_ref", "ts", finite("value").alias("value")
-    ).distinct()
-    labelled = samples.join(read_series(spark, data_dir), "series_ref")
+    delivered, series = _samples(spark, data_dir), read_series(spark, data_dir)
+    samples = delivered.select("sample_id", "series_ref", "ts", finite("value").alias("value")).distinct()
+    sampled = series.join(delivered.groupBy("series_ref").agg(*named(points="count(*)")), "series_ref")
     leading = "ts timestamp_ltz, value double, sample_id long"
     tables = CsvTables(f"{output_folder(spark, output_dir)}/wide", METRIC, leading, {"ts": TIME, "value": VALUE})
-    tables.write(labelled.withColumnRenamed("labels", "label_map"), order=["series_ref", "sample_id"])
-    return columns.widen_labels(labelled.select("sample_id", "metric", "ts", "value", "labels"), names)
+    tables.write(
+        sampled.withColumnRenamed("labels", "label_map"),
+        points_of=lambda rendered: samples.join(rendered, "series_ref"),
+        order=["series_ref", "sample_id"],
+    )
+    wide = columns.widen_labels(series, names)
+    return samples.join(wide, "series_ref").select("sample_id", "metric", "ts", "value", *map(quoted, names))
 
 
 def request_count_by_service(

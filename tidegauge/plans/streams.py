@@ -4,23 +4,26 @@ The table arrives in ``batches`` micro-batches, and the stream restarts from its
 them. Calling a job again with the same ``output_dir`` goes on where it stopped.
 """
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import named
+from tidegauge.core.sequences import largest_group
 from tidegauge.core.workspace import output_folder
 from tidegauge.detectors.bands import fit_bands
 from tidegauge.detectors.forest import ForestModel, IsolationForest
 from tidegauge.functions.times import Instant, bucket_start, instant
+from tidegauge.model import SERIES
 from tidegauge.plans import defaults
+from tidegauge.session import max_group_rows
 from tidegauge.sinks.files import store_once
 from tidegauge.sources.tables import read_finite_points, read_points, read_series, read_table
-from tidegauge.streaming.alerts import MAX_ALERT_BATCH_ROWS, ForestVerdicts, Incidents, RollingAlerts
+from tidegauge.streaming.alerts import ForestVerdicts, Incidents
 from tidegauge.streaming.ingest import CounterRates, FrameIngest, LatestSamples, ServiceSums
 from tidegauge.streaming.replay import replay
+from tidegauge.streaming.rolling import BulkRollingAlerts, RollingAlerts
 
 
 def stream_frame_ingest(
@@ -86,8 +89,8 @@ def stream_rolling_zscore(
 ) -> DataFrame:
     """Raise alerts as points arrive, comparing each with the ten before it in its series."""
     out, points = output_folder(spark, output_dir), read_points(spark, data_dir)
-    job = RollingAlerts(spark, f"{out}/alerts")
-    batches = max(batches, math.ceil(points.count() / MAX_ALERT_BATCH_ROWS))
+    every_series_fits = largest_group(points, SERIES) <= max_group_rows(spark)
+    job = RollingAlerts(spark, out) if every_series_fits else BulkRollingAlerts(spark, out)
     replay(points, F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
 

@@ -44,7 +44,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold. Larger groups are cut into blocks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

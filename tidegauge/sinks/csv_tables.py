@@ -5,24 +5,23 @@ spread over several files, each with its own header. ``<path>/tables`` holds one
 and ``<path>/columns`` lists the label names of each.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import concurrently
-from tidegauge.functions.labels import labels_json
 from tidegauge.functions.text import csv_line
 from tidegauge.functions.times import parse_time, utc_clock
 from tidegauge.session import core_count
 from tidegauge.sinks.files import read_stored, write_table
 
 # A null marker that no cell equals keeps empty text apart from an absent label.
-_READ_OPTIONS = {"multiLine": "true", "escape": '"', "lineSep": "\n", "nullValue": "\uffff\uffff"}
+_READ_OPTIONS = {"multiLine": "true", "escape": '"', "lineSep": "\n", "nullValue": 2 * chr(0xFFFF)}
 
 
 @dataclass(frozen=True)
@@ -37,66 +36,75 @@ class CsvTables:
     keys: Sequence[str]
     leading: str
     titles: Mapping[str, str]
-    rows_per_file: int = 1_000_000
+    rows_per_file: int = 200_000
 
-    def write(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Replace all tables. Each file is sorted by ``order``. ``rows`` is read twice."""
-        spark, fields = rows.sparkSession, StructType.fromDDL(self.leading)
-        layouts = Lookup(self._layouts(rows), self.keys, files="coalesce(sum(_files), 0)")
+    def write(
+        self,
+        series: DataFrame,
+        points_of: Callable[[DataFrame], DataFrame] | None = None,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Replace all tables, with each file sorted by ``order``. ``series`` is read twice.
+
+        ``points_of`` expands each series to about ``points`` rows, so that its labels are rendered
+        only once. Without it, each row of ``series`` is a point.
+        """
+        spark = series.sparkSession
+        counted = series if points_of else derive(series, points="1")
+        layouts = Lookup(self._layouts(counted), self.keys, files="coalesce(sum(_files), 0)")
         tasks = max(core_count(spark), layouts.measured["files"] - layouts.measured["count"] + 1)
 
+        label_cells = csv_line(F.expr("transform(label_names, name -> label_map[name])"))
+        rendered = derive(layouts.attach_to(series), _labels=F.when(F.size("label_names") > 0, label_cells))
+        lines = self._lines(points_of(rendered) if points_of else rendered, order)
+        files = lines.unionByName(self._headers(layouts.rows), allowMissingColumns=True)
         # The files of a table go to different tasks, so that each file gets exactly one header.
-        def task(file: Column) -> Column:
-            return F.pmod(F.hash(*self.keys) + file, F.lit(tasks)).cast("int").alias("_task")
-
-        titles = F.lit([self.titles.get(name, name) for name in fields.names])
-        headers = derive(layouts.rows, _file="explode(sequence(0L, _files - 1))").select(
-            *self.keys, task(F.col("_file")), *named(_is_data="false", _line=csv_line(F.concat(titles, "label_names")))
-        )
-        leading = [utc_clock(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name) for f in fields]
-        cells = F.concat(
-            F.array(*[cell.cast("string") for cell in leading]),
-            F.expr("transform(label_names, name -> label_map[name])"),
-        )
-        lines = layouts.attach_to(rows).select(
-            *self.keys,
-            task(F.pmod(F.xxhash64(*fields.names, *order), "_files")),
-            *named(_is_data="true", _line=csv_line(cells)),
-            *order,
-        )
-        files = headers.unionByName(lines, allowMissingColumns=True).repartitionById(tasks, "_task")
+        files = files.repartitionById(tasks, F.pmod(F.hash(*self.keys) + F.col("_file"), F.lit(tasks)).cast("int"))
         files = files.sortWithinPartitions(*self.keys, "_is_data", *order).select(*self.keys, "_line")
         concurrently(
             spark,
-            lambda: files.write.save(
-                f"{self.path}/tables", "text", "overwrite", list(self.keys), partitionOverwriteMode="static"
-            ),
+            lambda: write_table(files, f"{self.path}/tables", self.keys, "text"),
             lambda: write_table(layouts.rows.drop("_files"), f"{self.path}/columns", file_format="json"),
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All tables as one: the keys, the leading columns, ``label_map`` and its JSON text, ``labels``."""
-        fields = StructType.fromDDL(self.leading)
+        time, *others = StructType.fromDDL(self.leading)
         keys = ", ".join(f"{key} string" for key in self.keys)
         columns = read_stored(spark, f"{self.path}/columns", f"{keys}, label_names array<string>", file_format="json")
         layouts = Lookup(columns, self.keys, width="coalesce(max(size(label_names)), 0)")
 
         labels = [f"_label{index}" for index in range(max(layouts.measured["width"], 1))]
-        schema = ", ".join(f"{name} string" for name in [*fields.names, *labels, *self.keys])
-        lines = spark.read.load(f"{self.path}/tables", "csv", schema, **_READ_OPTIONS).fillna("", list(self.keys))
-        first = fields.names[0]
-        rows = layouts.attach_to(lines.where(F.col(first) != self.titles.get(first, first)))
-        typed = {
-            f.name: parse_time(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name).cast(f.dataType)
-            for f in fields
-        }
+        schema = ", ".join(f"{name} string" for name in [time.name, *(field.name for field in others), *labels])
+        lines = spark.read.load(f"{self.path}/tables", "csv", f"{schema}, {keys}", **_READ_OPTIONS)
+        data = lines.where(F.col(time.name) != self.titles.get(time.name, time.name)).fillna("", list(self.keys))
         cells = f"map_from_arrays(label_names, slice(array({', '.join(labels)}), 1, size(label_names)))"
-        present = f"map_filter({cells}, (name, text) -> text IS NOT NULL)"
-        return derive(rows.select(*self.keys, *named(**typed, label_map=present)), labels=labels_json("label_map"))
+        return layouts.attach_to(data).select(
+            *self.keys,
+            parse_time(time.name).alias(time.name),
+            *(F.col(field.name).cast(field.dataType) for field in others),
+            F.expr(f"map_filter({cells}, (name, text) -> text IS NOT NULL) AS label_map"),
+            F.expr(f"to_json(map_filter({cells}, (name, text) -> text != '')) AS labels"),
+        )
 
-    def _layouts(self, rows: DataFrame) -> DataFrame:
+    def _layouts(self, series: DataFrame) -> DataFrame:
         """Per table: its sorted label names, and how many files it needs."""
-        name_sets = rows.groupBy(*self.keys, F.map_keys("label_map").alias("names")).count()
+        name_sets = series.groupBy(*self.keys, F.map_keys("label_map").alias("names")).agg(*named(points="sum(points)"))
         names = name_sets.selectExpr("*", "posexplode_outer(names) AS (at, name)")
-        files = f"ceil(sum(count) FILTER (WHERE coalesce(at, 0) = 0) / {self.rows_per_file})"
+        files = f"ceil(sum(points) FILTER (WHERE coalesce(at, 0) = 0) / {self.rows_per_file})"
         return names.groupBy(*self.keys).agg(*named(label_names="sort_array(collect_set(name))", _files=files))
+
+    def _headers(self, layouts: DataFrame) -> DataFrame:
+        titles = F.lit([self.titles.get(name, name) for name in StructType.fromDDL(self.leading).names])
+        header = named(_is_data="false", _line=csv_line(F.concat(titles, "label_names")))
+        return layouts.select(*self.keys, F.expr("explode(sequence(0L, _files - 1)) AS _file"), *header)
+
+    def _lines(self, points: DataFrame, order: Sequence[str]) -> DataFrame:
+        time, *others = StructType.fromDDL(self.leading).names
+        leading = F.array(*(cell.cast("string") for cell in [utc_clock(time), *map(F.col, others)]))
+        line = named(
+            _file=F.pmod(F.xxhash64(time, *others, *order), "_files"),
+            _is_data="true",
+            _line=F.concat_ws(",", csv_line(leading), "_labels"),
+        )
+        return points.select(*self.keys, *order, *line)

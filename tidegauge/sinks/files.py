@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 _FORMAT_OPTIONS = {
     "parquet": {},
+    "text": {},
     "json": _EXACT_TIMES,
     "csv": _EXACT_TIMES
     | {

@@ -47,22 +47,22 @@ def parse_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A line without a time of its own gets ``scraped_at``.
     """
-    metric, labels, number, millis = (F.regexp_extract("line", _SAMPLE, group) for group in range(1, 5))
-    content = derive(
-        lines.where(~F.col("line").rlike(_BLANK_OR_COMMENT)),
-        ts=F.when(millis == "", F.col("scraped_at")).otherwise(from_epoch(millis, "ms")),
-    )
-    well_formed = F.col("line").rlike(_SAMPLE)
-    reason = F.when(~well_formed, "malformed").when(F.isnull("ts"), "bad_time")
-    # The generator keeps the filters below from matching the patterns a second time.
-    content = content.withColumn("reason", F.explode(F.array(reason)))
-
-    samples = derive(content.where("reason IS NULL"), metric=metric, labels=labels, value=number)
-    names, texts = (F.regexp_extract_all("labels", F.lit(_LABEL), group) for group in (1, 2))
+    # A line holds no line feed, so one can separate the pattern's groups. The generator keeps the
+    # filters below from matching the pattern a second time.
+    parts = F.split(F.regexp_replace("line", _SAMPLE, "$1\n$2\n$3\n$4"), "\n")
+    content = derive(lines.where(~F.col("line").rlike(_BLANK_OR_COMMENT)), _parts=F.explode(F.array(parts)))
+    metric, pairs, number, millis = (F.get("_parts", group) for group in range(4))
+    timed = derive(content, ts=F.when(millis == "", F.col("scraped_at")).otherwise(from_epoch(millis, "ms")))
+
+    names, texts = (F.regexp_extract_all(pairs, F.lit(_LABEL), group) for group in (1, 2))
     samples = derive(
-        samples, labels=labels_json(label_map(names, F.transform(texts, _unescape))), value=parse_decimal("value")
+        derive(timed.where("ts IS NOT NULL"), _names=names, _texts=F.transform(texts, _unescape)),
+        metric=metric,
+        labels=labels_json(label_map(F.col("_names"), F.col("_texts"))),
+        value=parse_decimal(number),
     )
-    return samples.drop("line", "reason"), content.where("reason IS NOT NULL").drop("ts")
+    rejected = derive(timed.where("ts IS NULL"), reason="if(size(_parts) = 1, 'malformed', 'bad_time')")
+    return samples.drop("line", "_parts", "_names", "_texts"), rejected.drop("ts", "_parts")
 
 
 def _unescape(text: Column) -> Column:

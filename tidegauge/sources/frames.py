@@ -15,7 +15,7 @@ RANGE_QUERY, INSTANT_QUERY = "A", "A-Instant"
 _FRAME = """struct<schema: struct<fields: array<struct<labels: map<string, string>>>>,
                    data: struct<values: array<array<double>>>>"""
 
-# Enough to judge an answer, without building its frames.
+# Enough to tell whether an answer succeeded, without building its frames.
 FRAME_STATUS = BodyFormat("struct<results: struct<A: struct<error: string>>>", "doc.results.A.error IS NULL")
 FRAMES = BodyFormat(
     f"struct<results: map<string, struct<error: string, frames: array<{_FRAME}>>>>", "doc.results['A'].error IS NULL"
@@ -27,23 +27,28 @@ _PAIR_COUNT = """least(coalesce(array_size(get(frame.data.values, 0)), 0),
 
 
 def flatten_frames(responses: DataFrame, ref_ids: Sequence[str] = (RANGE_QUERY,)) -> DataFrame:
-    """One row per point of the usable responses. It keeps no state, so it also runs on streams.
+    """One row per point of the usable responses. It keeps no state, so it also runs on streams."""
+    return frame_points(response_frames(responses, ref_ids))
 
-    Appends ``ref_id``, ``frame_pos`` and ``point_pos`` (from 1), ``ts``, ``value``, and the
-    non-empty labels both as ``label_map`` and as the JSON text ``labels``.
+
+def response_frames(responses: DataFrame, ref_ids: Sequence[str] = (RANGE_QUERY,)) -> DataFrame:
+    """One row per ``frame`` that has ``points``, with its ``ref_id`` and ``frame_pos`` (from 1).
+
+    The non-empty labels are appended both as ``label_map`` and as the JSON text ``labels``.
     """
     queries = documents(responses, FRAMES).withColumn("ref_id", F.explode(F.lit(list(ref_ids))))
     frames = without_answer(queries.selectExpr("*", "posexplode(doc.results[ref_id].frames) AS (frame_pos, frame)"))
+    filled = derive(frames, frame_pos="frame_pos + 1", points=_PAIR_COUNT).where("points > 0")
     labels = F.expr("get(frame.schema.fields, 1).labels")
-    frames = derive(frames, label_map=non_empty(labels), labels=labels_json(labels))
-    pairs = f"slice(arrays_zip(get(frame.data.values, 0), get(frame.data.values, 1)), 1, {_PAIR_COUNT})"
-    return derive(
-        frames.selectExpr("*", f"posexplode({pairs}) AS (point_pos, pair)"),
-        frame_pos="frame_pos + 1",
-        point_pos="point_pos + 1",
-        ts=from_epoch("pair.0", "ms"),
-        value=F.col("pair.1"),
-    ).drop("frame", "pair")
+    return derive(filled, label_map=non_empty(labels), labels=labels_json(labels))
+
+
+def frame_points(frames: DataFrame) -> DataFrame:
+    """Replace each frame by its points: ``point_pos`` (from 1), ``ts`` and ``value``."""
+    pairs = "slice(arrays_zip(get(frame.data.values, 0), get(frame.data.values, 1)), 1, points)"
+    points = frames.selectExpr("*", f"posexplode({pairs}) AS (point_pos, pair)")
+    typed = derive(points, point_pos="point_pos + 1", ts=from_epoch("pair.0", "ms"), value=F.col("pair.1"))
+    return typed.drop("frame", "points", "pair")
 
 
 def having_points(responses: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.core.tasks import result_schema, to_table
+from tidegauge.core.tasks import extended, result_schema
 from tidegauge.core.workspace import materialise
 from tidegauge.sources.requests import DASHBOARD_SERVER, METRIC_STORE, SCRAPE_TARGET
 
@@ -94,10 +94,9 @@ class LiveAnswers:
         endpoints = {}
         for server in (DASHBOARD_SERVER, METRIC_STORE, SCRAPE_TARGET):
             if url := spark.conf.get(f"spark.tidegauge.{server}.url", None):
-                parts = ("token", "user", "password")
-                endpoints[server] = Endpoint(
-                    url, **{p: os.environ.get(f"TIDEGAUGE_{server}_{p}".upper()) for p in parts}
-                )
+                prefix = f"TIDEGAUGE_{server.upper()}"
+                token, user, password = (os.environ.get(f"{prefix}_{part}") for part in ("TOKEN", "USER", "PASSWORD"))
+                endpoints[server] = Endpoint(url, token, user, password)
         return cls(endpoints) if endpoints else None
 
     def __call__(self, requests: DataFrame) -> DataFrame:
@@ -109,15 +108,9 @@ class LiveAnswers:
                 for batch in batches:
                     for part in pa.table(batch).to_batches(_BATCH_ROWS):
                         attempts, statuses, bodies = zip(*pool.map(self._answer, part.to_pylist()))
-                        answers = {
-                            "attempts": attempts,
-                            "response_id": [None] * len(part),
-                            "http_status": statuses,
-                            "body": bodies,
-                        }
-                        yield from to_table(
-                            dict(zip(part.column_names, part.columns)) | answers, arrow_schema
-                        ).to_batches()
+                        answers = {"attempts": attempts, "http_status": statuses, "body": bodies}
+                        answers["response_id"] = [None] * len(part)
+                        yield from extended(pa.table(part), answers, arrow_schema).to_batches()
 
         return materialise(requests.repartition(self.tasks).mapInArrow(fetch, schema))
 

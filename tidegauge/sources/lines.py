@@ -6,6 +6,9 @@ from tidegauge.core.columns import derive
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import materialise
 
+# Spark gives a file's name in URL encoding.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 
 def split_lines(rows: DataFrame, text: str) -> DataFrame:
     """Replace the ``text`` column by one row per ``line``, with ``line_no`` from 1."""
@@ -21,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """
     splits = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        f"{FILE_NAME} AS file_name",
         "_metadata.file_modification_time AS modified_at",
         "_metadata.file_block_start AS _split",
         "monotonically_increasing_id() AS _in_split",

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive
+from tidegauge.sources.lines import FILE_NAME
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,12 @@ class FetchError(RuntimeError):
     """A strict job met a failed answer."""
 
 
+def read_saved_answers(spark: SparkSession, path: str) -> DataFrame:
+    """The ``.json`` files under a folder as responses, one body each, with their ``file_name``."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.selectExpr(f"{FILE_NAME} AS file_name", "200 AS http_status", "value AS body")
+
+
 def documents(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
     """The responses with status 200 and one valid JSON object as body, which is parsed into ``doc``."""
     return responses.withColumn("doc", F.explode(_parsed(body_format)))

@@ -1,93 +1,20 @@
-"""Streams that judge points as they arrive. As in ``ingest``, each job has a ``writer`` and a ``read``."""
+"""Streams that check arriving points against fitted models. Each job has a ``writer`` and a ``read``."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidegauge.core.columns import derive
 from tidegauge.core.workspace import materialise_measured
 from tidegauge.detectors.bands import band_violations, merge_incidents
 from tidegauge.detectors.forest import ForestModel
 from tidegauge.functions.numbers import is_finite
-from tidegauge.model import POINT, SERIES, TOLERANCE
+from tidegauge.model import POINT, POINT_SCHEMA, SERIES
 from tidegauge.sinks.batch_log import BatchLog
 from tidegauge.sinks.keyed_table import KeyedTable
 
-# ``RollingAlerts`` sorts a series' share of a micro-batch in memory, at 24 bytes per point.
-MAX_ALERT_BATCH_ROWS = 10_000_000
-
-_POINT_SCHEMA = "point_id long, metric string, series_id long, ts timestamp_ltz, value double"
-_ALERT_MEASURES = "window_mean double, window_sd double, score double"
-
-
-@dataclass(frozen=True)
-class RollingAlerts:
-    """Alerts on points that lie far from the ``window`` accepted before them, in sample deviations.
-
-    Points must arrive in ``point_id`` order. One that isn't later than all accepted points of its
-    series is dropped, so an alert is never withdrawn. The state of a series is its last window.
-    """
-
-    spark: SparkSession
-    path: str
-    window: int = 10
-    threshold: float = 3.0
-
-    def writer(self, points: DataFrame) -> DataStreamWriter:
-        """Consume a stream of metric points."""
-        usable = points.where(is_finite("value")).select(
-            *SERIES, "point_id", "value", F.unix_micros("ts").alias("time")
-        )
-        alerts = usable.groupBy(*SERIES).applyInPandasWithState(
-            partial(_advance_series, window=self.window, threshold=self.threshold),
-            f"series_id long, metric string, point_id long, value double, time long, {_ALERT_MEASURES}",
-            "latest_time long, recent array<double>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        return derive(alerts, ts="timestamp_micros(time)").writeStream.foreachBatch(self._log().append)
-
-    def read(self) -> DataFrame:
-        """All alerts so far."""
-        return self._log().read()
-
-    def _log(self) -> BatchLog:
-        return BatchLog(self.spark, self.path, f"{_POINT_SCHEMA}, {_ALERT_MEASURES}")
-
-
-def _advance_series(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, window: int, threshold: float
-) -> Iterator[pd.DataFrame]:
-    latest_time, recent = state.getOption or (np.iinfo(np.int64).min, [])
-    columns = zip(*([chunk[name].to_numpy() for name in ("point_id", "time", "value")] for chunk in chunks))
-    ids, times, values = map(np.concatenate, columns)
-    arrived = np.argsort(ids)
-    latest = np.maximum.accumulate(np.append(latest_time, times[arrived]))
-    accepted = arrived[times[arrived] > latest[:-1]]
-    history = np.append(recent, values[accepted])
-    state.update((int(latest[-1]), history[-window:].tolist()))
-    if len(history) <= window:
-        return
-
-    windows = np.lib.stride_tricks.sliding_window_view(history[:-1], window)
-    mean, sd = windows.mean(axis=1), np.where(np.ptp(windows, axis=1) > 0, windows.std(axis=1, ddof=1), np.nan)
-    score = np.abs(history[window:] - mean) / sd
-    alerted = score - threshold > TOLERANCE
-    if alerted.any():
-        rows = accepted[-len(windows) :][alerted]
-        measures = {"window_mean": mean[alerted], "window_sd": sd[alerted], "score": score[alerted]}
-        yield pd.DataFrame(
-            dict(zip(SERIES, key)) | {"point_id": ids[rows], "value": values[rows], "time": times[rows]} | measures
-        )
-
 
 @dataclass(frozen=True)
 class Incidents:
@@ -113,18 +40,17 @@ class Incidents:
         return self._intervals().read().drop("bucket")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        found = derive(
-            band_violations(batch, self.bands, self.threshold), bucket=F.pmod(F.hash(*SERIES), F.lit(self.buckets))
-        )
+        bucket = F.pmod(F.hash(*SERIES), F.lit(self.buckets))
+        found = band_violations(batch, self.bands, self.threshold).withColumn("bucket", bucket)
         violations, touched = materialise_measured(found, buckets="collect_set(bucket)")
         self._violations().append(violations, batch_id)
+
         logged = self._violations().read().where(F.col("bucket").isin(touched["buckets"]))
-        self._intervals().replace(
-            merge_incidents(logged.join(violations, list(SERIES), "semi"), self.gap, [*SERIES, "bucket"])
-        )
+        of_touched_series = logged.join(violations.select(*SERIES).distinct(), list(SERIES), "semi")
+        self._intervals().replace(merge_incidents(of_touched_series, self.gap, [*SERIES, "bucket"]))
 
     def _violations(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/violations", f"{_POINT_SCHEMA}, score double, bucket int", ["bucket"])
+        return BatchLog(self.spark, f"{self.path}/violations", f"{POINT_SCHEMA}, score double, bucket int", ["bucket"])
 
     def _intervals(self) -> KeyedTable:
         schema = """metric string, series_id long, start_ts timestamp_ltz, end_ts timestamp_ltz, points long,
@@ -142,14 +68,14 @@ class ForestVerdicts:
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """Consume a stream of metric points."""
-        usable = points.where(is_finite("value"))
-        return usable.writeStream.foreachBatch(
-            lambda batch, batch_id: self._log().append(self.model.transform(batch), batch_id)
-        )
+        return points.where(is_finite("value")).writeStream.foreachBatch(self._append)
 
     def read(self) -> DataFrame:
         """All verdicts so far."""
         return self._log().read()
 
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        self._log().append(self.model.transform(batch), batch_id)
+
     def _log(self) -> BatchLog:
-        return BatchLog(self.spark, self.path, f"{_POINT_SCHEMA}, score double, threshold double, is_anomaly boolean")
+        return BatchLog(self.spark, self.path, f"{POINT_SCHEMA}, score double, threshold double, is_anomaly boolean")

@@ -2,7 +2,7 @@
 
 import inspect
 import os
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -81,13 +81,10 @@ def job_runs(request, spark, tmp_path_factory):
         arguments = {"output_dir": str(output)} if "output_dir" in inspect.signature(JOBS[job]).parameters else {}
         return JobRun(JOBS[job](session, data_dir, **arguments).toArrow(), data_dir, output)
 
-    runs: dict[tuple[str, str], Future] = {}
+    parameters = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
+    wanted = dict.fromkeys((chosen["job"], chosen["tables"]) for chosen in parameters)
     pool = ThreadPoolExecutor(6)
-    for item in request.session.items:
-        if "run" in item.fixturenames and (
-            key := (item.callspec.params["job"], item.callspec.params["tables"])
-        ) not in runs:
-            runs[key] = pool.submit(run, *key, tmp_path_factory.mktemp("output"))
+    runs = {key: pool.submit(run, *key, tmp_path_factory.mktemp("output")) for key in wanted}
     yield runs
     pool.shutdown(cancel_futures=True)
 

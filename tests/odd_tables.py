@@ -57,9 +57,8 @@ def metric_points() -> list[dict]:
 
     def span(service, route, status):
         shared = {"job": "collector", "span_kind": "SPAN_KIND_SERVER", "http_method": "GET"}
-        return shared | {
-            "service_name": service, "instance": f"{service}:80", "http_route": route, "http_status_code": status
-        }
+        own = {"service_name": service, "instance": f"{service}:80", "http_route": route, "http_status_code": status}
+        return shared | own
 
     def wavy(count):
         return 10 + 0.002 * np.arange(count) + np.sin(np.arange(count) * math.tau / 240) + rng.normal(0, 0.2, count)

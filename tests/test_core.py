@@ -61,9 +61,8 @@ def test_partial_states_are_merged_in_order_through_a_tree(cramped):
         added="values array<double>",
         context=2,
     )
-    assert sequence(
-        points_of(cramped, range(250)), SERIES, ["ts"]
-    ).summarise(reduction).first()["values"] == list(range(250))
+    merged = sequence(points_of(cramped, range(250)), SERIES, ["ts"]).summarise(reduction)
+    assert merged.first()["values"] == list(range(250))
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])

@@ -40,9 +40,8 @@ def test_statistical_detectors_on_one_spike(spark):
 def test_fixed_bounds_replace_the_band(spark):
     series = first_per_timestamp(points_of(spark, SPIKE))
     assert not any(column(statistical.sigma_band(series, 2).rows, "is_anomaly"))
-    assert column(
-        statistical.sigma_band(series, 2, low=2, high=4).rows, "is_anomaly"
-    ) == [True, False, False, False, True]
+    fixed = statistical.sigma_band(series, 2, low=2, high=4)
+    assert column(fixed.rows, "is_anomaly") == [True, False, False, False, True]
 
 
 def test_neighbour_scores_of_four_points(spark):

@@ -46,9 +46,8 @@ def test_epoch_numbers_and_buckets(spark):
 
 
 def test_prefix_is_the_text_before_the_first_brace(spark):
-    assert applied(
-        spark, metric_prefix, [' \thits\n{a="{"}', "sum(rate(x{a}))", "a b ", "{}"]
-    ) == ["hits", "sum(rate(x", "a b", ""]
+    expressions = [' \thits\n{a="{"}', "sum(rate(x{a}))", "a b ", "{}"]
+    assert applied(spark, metric_prefix, expressions) == ["hits", "sum(rate(x", "a b", ""]
 
 
 @settings(max_examples=5, deadline=None, database=None)

@@ -121,9 +121,8 @@ def test_each_series_is_fitted_and_continued(run):
         assert_array_equal(past[["ts", "actual"]], points[["ts", "value"]])
         assert_array_equal(future.ts, points.ts.max() + pd.to_timedelta(15 * np.arange(1, 101), "s"))
         assert future.actual.isna().all() and np.isfinite(rows.yhat).all()
-        assert np.square(past.actual - past.yhat).sum() <= 1.05 * brute_force.best_plain_fit(
-            points.ts, points.value
-        ) + 1e-9
+        plain_error = brute_force.best_plain_fit(points.ts, points.value)
+        assert np.square(past.actual - past.yhat).sum() <= 1.05 * plain_error + 1e-9
         assert_band(rows, past.actual - past.yhat)
 
 

@@ -78,9 +78,8 @@ def test_stream_is_scored_by_the_forest_of_its_history(run):
         known = history[history.metric == metric][["value"]].to_numpy()
         assert_array_equal(rows.is_anomaly, rows.score > rows.threshold)
         if len(known):
-            assert np.abs(
-                rows.score.to_numpy() - brute_force.isolation_scores(known, rows[["value"]].to_numpy())
-            ).mean() < 0.03
+            expected = brute_force.isolation_scores(known, rows[["value"]].to_numpy())
+            assert np.abs(rows.score - expected).mean() < 0.03
             assert_equal_within(rows, ["value"])
         else:
             assert rows.score.isna().all() and rows.threshold.isna().all()
@@ -139,9 +138,8 @@ def test_suite_counts_its_saved_verdicts(run):
         values = cleaned[cleaned.metric == metric].value.dropna()
         q1, q3 = values.quantile([0.25, 0.75])
         assert counts["points"] == len(values)
-        assert counts["zscore_count"] == (
-            np.abs(brute_force.standardised(values)) > (2 if metric == SCRAPE else 0.1)
-        ).sum()
+        deviations = np.abs(brute_force.standardised(values))
+        assert counts["zscore_count"] == (deviations > (2 if metric == SCRAPE else 0.1)).sum()
         assert counts["iqr_count"] == (~values.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))).sum()
         for name, share in shares.items():
             saved = verdicts[name][verdicts[name].metric == metric]

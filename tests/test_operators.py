@@ -56,9 +56,8 @@ def test_empty_buckets_are_zero_over_any_distance(spark):
 
 
 def test_rate_corrects_a_reset_and_extrapolates(spark):
-    (row,) = rate_at(
-        points_of(spark, [99, 10, 20, 5, 15]), START + timedelta(minutes=1), timedelta(minutes=1), SERIES
-    ).collect()
+    minute = timedelta(minutes=1)
+    (row,) = rate_at(points_of(spark, [99, 10, 20, 5, 15]), START + minute, minute, SERIES).collect()
     assert (row.samples, row.increase, row.rate) == (4, 25, pytest.approx(25 / 45))
 
 

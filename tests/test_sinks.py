@@ -12,10 +12,10 @@ from tests import odd_tables
 from tests.cases import on
 from tests.rows import column, points_of
 from tidegauge.__main__ import main
+from tidegauge.core.files import store_once
 from tidegauge.plans import dashboards, extraction, models, payloads
 from tidegauge.sinks import keyed_table
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.files import store_once
 from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sinks.ledger import Ledger
 from tidegauge.sources.responses import NAME_LIST, FetchError
@@ -99,11 +99,8 @@ def test_a_refresh_rewrites_only_tables_with_new_points(spark, tmp_path):
     def refresh(name, *answers):
         rows = [(number, 1, "main", metric, odd_tables.END, status, body) for number, metric, status, body in answers]
         data_dir = odd_tables.write_tables(tmp_path / name, frame_responses=rows)
-        return sorted(
-            extraction.refresh_metric_tables(spark, data_dir, f"{tmp_path}/out", runs=1).select(
-                "metric", "response_id"
-            ).collect()
-        )
+        stored = extraction.refresh_metric_tables(spark, data_dir, f"{tmp_path}/out", runs=1)
+        return sorted(stored.select("metric", "response_id").collect())
 
     body = odd_tables.frames(odd_tables.frame({}, [0], [1]))
     assert refresh("first", (1, "a", 200, body), (2, "b", 200, body)) == [("a", 1), ("b", 2)]
@@ -116,9 +113,8 @@ def test_snapshots_are_neither_doubled_nor_lost_by_later_runs(spark, tmp_path):
     answers = odd_tables.query_responses()
     for name, rows in (("all", answers), ("one again", answers[6:7])):
         data_dir = odd_tables.write_tables(tmp_path / name, query_responses=rows)
-        assert column(
-            payloads.instant_snapshot_export(spark, data_dir, f"{tmp_path}/out"), "response_id", "response_id"
-        ) == [6, 7, 8]
+        snapshots = payloads.instant_snapshot_export(spark, data_dir, f"{tmp_path}/out")
+        assert column(snapshots, "response_id", "response_id") == [6, 7, 8]
     (saved,) = [
         json.loads(path.read_text()) for path in data_files(tmp_path / "out/snapshots/snapshot_key=20250317000001")
     ]

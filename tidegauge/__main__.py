@@ -6,9 +6,9 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
+from tidegauge.core.files import write_table
 from tidegauge.plans.catalog import JOBS
 from tidegauge.session import build_session
-from tidegauge.sinks.files import write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

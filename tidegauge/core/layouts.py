@@ -1,5 +1,6 @@
 """The two ways in which ordered groups are laid out over tasks. ``Sequences`` documents the steps."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -136,9 +137,8 @@ class BlockedGroups:
         }
         rows = self._in_blocks(rows)
         edges = rows.groupBy(*self.by, "_block").agg(*named(**outermost)).withColumnRenamed("_block", "pos")
-        found = self._layout_of_blocks().nearest(
-            edges, *({f"_far{name}": f"_edge{name}" for name in searches} for searches in (earlier, later))
-        )
+        far_earlier, far_later = ({f"_far{name}": f"_edge{name}" for name in side} for side in (earlier, later))
+        found = self._layout_of_blocks().nearest(edges, far_earlier, far_later)
         rows = attach(rows, found.drop(*outermost).withColumnRenamed("pos", "_block"), [*self.by, "_block"])
         near = _nearest_in(self._window(), earlier, later)
         rows = derive(rows, **{name: F.coalesce(cell, f"_far{name}") for name, cell in near.items()})
@@ -168,7 +168,7 @@ class BlockedGroups:
         return Window.partitionBy("_block", *self.by).orderBy("pos")
 
     def _block_count(self) -> int:
-        return -(-self.longest // self.block_rows)
+        return math.ceil(self.longest / self.block_rows)
 
     def _layout_of_blocks(self) -> "Layout":
         if self._block_count() <= self.block_rows:

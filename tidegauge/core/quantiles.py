@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup
-from tidegauge.functions.numbers import is_finite
 from tidegauge.session import max_group_rows
 
 # The first histogram is logarithmic, so it needs no bounds. Later ones divide one cell evenly.
@@ -31,7 +30,7 @@ def exact_quantiles(
     Of n sorted values, quantile p lies at position p(n-1). Between two values it is interpolated
     linearly or, without ``interpolate``, the lower one. ``rows`` is read more than once.
     """
-    values = rows.select(*by, F.col(column).cast("double").alias("_value")).where(is_finite("_value"))
+    values = _finite_values(rows, by, column)
     crowded = f"count_if(_low < _high AND _size > {max_group_rows(rows.sparkSession)})"
     targets = Lookup(_first_targets(values, by, list(quantiles.values())), by, crowded=crowded)
     while targets.measured["crowded"]:
@@ -56,11 +55,15 @@ def approximate_quantiles(
     rows: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float], rank_error: float
 ) -> DataFrame:
     """Like ``exact_quantiles`` in one scan: each rank is off by ``rank_error`` times n at most."""
-    estimates = F.percentile_approx(column, list(quantiles.values()), int(2 / rank_error))
-    found = rows.where(is_finite(column)).groupBy(*by).agg(estimates.alias("_found"))
+    estimates = F.percentile_approx("_value", list(quantiles.values()), int(2 / rank_error))
+    found = _finite_values(rows, by, column).groupBy(*by).agg(estimates.alias("_found"))
     return found.select(*by, *named(**{name: f"_found[{index}]" for index, name in enumerate(quantiles)}))
 
 
+def _finite_values(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    return rows.select(*by, F.col(column).cast("double").alias("_value")).where("abs(_value) < double('inf')")
+
+
 def _first_targets(values: DataFrame, by: Sequence[str], probabilities: list[float]) -> DataFrame:
     """Two targets per quantile, the ranks on either side of it, each with the cell that holds it."""
     cell = named(_sign="signum(_value)", _cell=f"floor(log2(abs(_value)) * {CELLS_PER_DOUBLING})")

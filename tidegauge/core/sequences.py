@@ -19,6 +19,7 @@ from tidegauge.core.columns import derive, named
 from tidegauge.core.layouts import BlockedGroups, Layout, Reduction, Searches, WholeGroups, WindowStep
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.tasks import Arrays, extended, result_schema, to_arrays
+from tidegauge.core.workspace import materialise_measured
 from tidegauge.session import max_group_rows
 
 _BLOCKS_PER_TASK = 4
@@ -32,6 +33,13 @@ def sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str], longest:
     return lay_out(rows, by, longest).ordered_by(order)
 
 
+def materialised_sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sequences:
+    """``sequence`` for rows that must be computed only once. If they are few, their groups aren't measured."""
+    rows, measured = materialise_measured(rows, count="count(*)")
+    all_fit = measured["count"] <= max_group_rows(rows.sparkSession)
+    return sequence(rows, by, order, measured["count"] if all_fit else None)
+
+
 def lay_out(rows: DataFrame, by: Sequence[str], longest: int | None = None) -> Sequences:
     """Decide which groups are cut into blocks. The result has no order or positions yet."""
     by, limit = tuple(by), max_group_rows(rows.sparkSession)

@@ -1,6 +1,7 @@
 """NumPy inside Spark tasks, always on a bounded share of the rows."""
 
 import io
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -17,7 +18,7 @@ from tidegauge.session import core_count, max_group_rows
 Arrays = dict[str, np.ndarray]
 
 # The most partial results that one task merges.
-FAN_IN = 64
+FAN_IN = 32
 
 
 def pack(arrays: Arrays) -> bytes:
@@ -119,12 +120,14 @@ def merge_parts(
     def merged(group: Arrays) -> Arrays:
         return merge([unpack(state) for state in group["state"]])
 
+    def merge_branch(group: Arrays) -> dict:
+        return {"state": [pack(merged(group))]}
+
     while parts > FAN_IN:
         branches = derive(partials, _branch=f"_part div {FAN_IN}")
-        partials = map_groups(
-            branches, [*by, "_branch"], lambda group: {"state": [pack(merged(group))]}, "state binary", "_part"
-        ).withColumnRenamed("_branch", "_part")
-        parts = -(-parts // FAN_IN)
+        states = map_groups(branches, [*by, "_branch"], merge_branch, "state binary", "_part")
+        partials = states.withColumnRenamed("_branch", "_part")
+        parts = math.ceil(parts / FAN_IN)
     return map_groups(partials, by, lambda group: finish(merged(group)), added, "_part")
 
 

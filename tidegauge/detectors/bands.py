@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import named
-from tidegauge.core.sequences import sequence
+from tidegauge.core.sequences import materialised_sequence
 from tidegauge.functions.times import bucket_start
 from tidegauge.model import SERIES, TOLERANCE
 
@@ -33,10 +33,11 @@ def merge_incidents(violations: DataFrame, gap: timedelta, by: Sequence[str] = S
         *named(start_ts="min(ts)", end_ts="max(ts)", points="count(*)", score="max(score)")
     )
 
-    def mark_openings(rows, in_order):
-        continues = F.col("start_ts") < F.lag("end_ts").over(in_order) + gap
+    def mark_openings(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        continues = F.col("start_ts") < F.lag("end_ts").over(window) + gap
         return rows.withColumn("_opens", F.when(continues, None).otherwise(F.col("start_ts")))
 
-    marked = sequence(pieces, by, ["_bucket"]).sliding(mark_openings, before=1).with_nearest({"_opened": "_opens"}, {})
+    in_order = materialised_sequence(pieces, by, ["_bucket"])
+    marked = in_order.sliding(mark_openings, before=1).with_nearest(earlier={"_opened": "_opens"}, later={})
     incidents = marked.rows.groupBy(*by, F.coalesce("_opens", "_opened").alias("start_ts"))
     return incidents.agg(*named(end_ts="max(end_ts)", points="sum(points)", score="max(score)"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tidegauge.core.columns import derive, named
 from tidegauge.core.layouts import Reduction
 from tidegauge.core.lookups import Lookup
-from tidegauge.core.sequences import Sequences, sequence
+from tidegauge.core.sequences import Sequences, materialised_sequence
 from tidegauge.core.tasks import Arrays
 from tidegauge.functions.times import micros
 from tidegauge.model import METRIC
@@ -78,8 +78,7 @@ def fit_series(series: Sequences, interval: float = 0.8) -> AdditiveModel:
 def fit_pooled(points: DataFrame, by: Sequence[str] = METRIC, interval: float = 0.8) -> AdditiveModel:
     """Fit each group to its finite values. Points with equal times are merged first, which changes no result."""
     merged = named(value="avg(value)", _weight="double(count(*))", _scatter="var_pop(value) * count(*)")
-    times = Lookup(points.groupBy(*by, "ts").agg(*merged), by)
-    return _fit(sequence(times.rows, by, ["ts"], times.measured["count"]), interval)
+    return _fit(materialised_sequence(points.groupBy(*by, "ts").agg(*merged), by, ["ts"]), interval)
 
 
 def _fit(series: Sequences, interval: float) -> AdditiveModel:

@@ -23,6 +23,11 @@ _THETAS = np.tanh(np.linspace(-1, 1, 401) * np.arctanh(MAX_COEFFICIENT)).clip(-M
 # After this many points even the largest theta has forgotten an error.
 _MEMORY = 4000
 
+# 1 + phi + ... + phi^(horizon - 1), in a form that stays accurate as phi nears 1.
+_GEOMETRIC_SUM = """CASE WHEN phi = 1 THEN horizon
+                         WHEN phi > 0 THEN expm1(horizon * ln(phi)) / (phi - 1)
+                         ELSE (1 - pow(phi, horizon)) / (1 - phi) END"""
+
 
 def random_walk(series: Sequences) -> DataFrame:
     """ARIMA(0,1,0): every forecast is the last training value."""
@@ -65,19 +70,16 @@ def moving_average(series: Sequences) -> DataFrame:
     return derive(_test_rows(series, fits), forecast=forecast).drop("_level", "_first_step")
 
 
-# 1 + phi + ... + phi^(horizon - 1), in a form that stays accurate as phi nears 1.
-_GEOMETRIC_SUM = """CASE WHEN phi = 1 THEN horizon
-                         WHEN phi > 0 THEN expm1(horizon * ln(phi)) / (phi - 1)
-                         ELSE (1 - pow(phi, horizon)) / (1 - phi) END"""
-
-
 def _test_rows(series: Sequences, fits: DataFrame) -> DataFrame:
     rows = join_groups(series.rows.where("split = 'test'"), fits, series.by)
     return derive(rows, horizon="int(pos - _trained + 1)").drop("_trained")
 
 
 def _error_sums(block: Arrays, context: int) -> Arrays:
-    """Filter both models' targets and regressors for every theta, and sum their products."""
+    """Filter each model's target and regressor for every theta, and sum their products.
+
+    The axes are model (level, then change), target or regressor (twice in ``products``), and theta.
+    """
     values, mean = block["value"], block["_mean"][0]
     changes = np.diff(values, prepend=values[0])
     inputs = np.array([[values - mean, np.ones(len(values))], [changes, np.append(0, changes[:-1])]])

@@ -42,9 +42,9 @@ def stl(series: Sequences, period: int = 240, seasonal_span: int = 7, passes: in
     low_pass_span = _odd_above(period)
     reach_per_pass = (seasonal_span // 2 + 2) * period + low_pass_span + trend_span
     compute = partial(_stl, period=period, spans=(seasonal_span, low_pass_span, trend_span), passes=passes)
-    decomposed = series.groups_where(f"length >= {2 * period}").map_arrays(
-        ["value"], compute, "trend double, seasonal double", reach=passes * reach_per_pass + seasonal_span * period
-    )
+    reach = passes * reach_per_pass + seasonal_span * period
+    long_enough = series.groups_where(f"length >= {2 * period}")
+    decomposed = long_enough.map_arrays(["value"], compute, "trend double, seasonal double", reach)
     return decomposed.derive(residual="value - trend - seasonal")
 
 

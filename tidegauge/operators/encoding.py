@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
-from tidegauge.core.lookups import Lookup, attach, join_groups
-from tidegauge.core.sequences import sequence
+from tidegauge.core.lookups import attach, join_groups
+from tidegauge.core.sequences import materialised_sequence
 from tidegauge.core.workspace import concurrently
 from tidegauge.model import METRIC, PerMetric
 from tidegauge.operators.scaling import Scaler
@@ -86,9 +86,8 @@ class FeatureEncoder(Estimator):
 
     def _vocabulary(self, rows: DataFrame) -> DataFrame:
         combinations = self.with_texts(rows).select(*self.by, "_texts").distinct()
-        seen = Lookup(self.categories(combinations).drop("_texts").distinct(), self.by)
-        ordered = derive(seen.rows, _is_null="category IS NULL")
-        numbered = sequence(ordered, self.by, ["column_pos", "_is_null", "category"], seen.measured["count"]).rows
+        seen = derive(self.categories(combinations).drop("_texts").distinct(), _is_null="category IS NULL")
+        numbered = materialised_sequence(seen, self.by, ["column_pos", "_is_null", "category"]).rows
         first = len(self.numeric)
         slots = named(slot=f"int(pos + {first})", width=f"int(length + {first})")
         return numbered.select(*self.by, "column_name", "category", *slots)

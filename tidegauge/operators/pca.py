@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named, quoted
+from tidegauge.core.files import store
 from tidegauge.core.lookups import Lookup, attach, join_groups
 from tidegauge.core.tasks import Arrays, map_groups
 from tidegauge.core.workspace import materialise, output_folder
-from tidegauge.sinks.files import store
 
 MAX_DENSE_WIDTH = 2048
 # A direction with less variance gives coordinates of 0; a smaller coordinate can't decide a sign.
@@ -73,9 +73,8 @@ def _product_sums(patterns: DataFrame, numbers: int, by: Sequence[str]) -> DataF
     """The ``total`` of ``slot`` times ``other`` over all rows, where slot -1 is the constant 1."""
     leading = _array(f"struct({slot} AS slot, {slot + 1} AS factor)" for slot in range(-1, numbers))
     non_zero = f"explode(concat({leading}, transform(hot_slots, hot -> struct(hot AS slot, 0 AS factor))))"
-    entries = derive(derive(patterns, a=non_zero), b=non_zero).groupBy(
-        *by, "width", *named(slot="a.slot", other="b.slot")
-    )
+    factor_pairs = derive(derive(patterns, a=non_zero), b=non_zero)
+    entries = factor_pairs.groupBy(*by, "width", *named(slot="a.slot", other="b.slot"))
     return entries.agg(*named(total="sum(products[a.factor][b.factor])"))
 
 

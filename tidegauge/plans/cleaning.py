@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
-from tidegauge.core.sequences import sequence
+from tidegauge.core.files import store, write_table
+from tidegauge.core.sequences import materialised_sequence, sequence
 from tidegauge.core.workspace import concurrently, materialise, output_folder, spread
 from tidegauge.functions.numbers import parse_digits
 from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, TEXT_LABELS
 from tidegauge.operators import cleaning, columns, reports, resampling
 from tidegauge.plans.inputs import in_time_order, series_per_second, valid_series
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.files import store, write_table
 from tidegauge.sources import metric_csv
 from tidegauge.sources.tables import read_points, read_table
 
@@ -50,7 +50,7 @@ def clean_metric_files(
     """
     out = output_folder(spark, output_dir)
     samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
-    series = sequence(materialise(samples.drop("label_map")), ["file_id", "labels"], ["ts", "row_no"])
+    series = materialised_sequence(samples.drop("label_map"), ["file_id", "labels"], ["ts", "row_no"])
     cleaned = materialise(cleaning.clean(series.derive(was_missing="value IS NULL")).rows)
     missing = cleaned.groupBy("file_id", "metric").agg(
         *named(lines="count(*)", missing_before="count_if(was_missing)", missing_after="count_if(value IS NULL)")

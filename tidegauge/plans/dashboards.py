@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
+from tidegauge.core.files import store, write_table
 from tidegauge.core.workspace import output_folder
 from tidegauge.functions.times import Instant, to_epoch
 from tidegauge.plans import defaults
 from tidegauge.plans.inputs import checked_dashboards, chosen_source, query_answers
-from tidegauge.sinks.files import store, write_table
 from tidegauge.sources import dashboards
 from tidegauge.sources.http import AnswerSource
 from tidegauge.sources.recorded import latest_recorded

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
+from tidegauge.core.files import write_table
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import materialise, output_folder
 from tidegauge.detectors import statistical, temporal
@@ -17,7 +18,6 @@ from tidegauge.operators.deduplication import first_per_timestamp
 from tidegauge.operators.resampling import resample_sum
 from tidegauge.plans import defaults
 from tidegauge.plans.inputs import in_time_order, series_per_second, valid_series
-from tidegauge.sinks.files import write_table
 from tidegauge.sources.dashboards import runnable_targets
 from tidegauge.sources.tables import read_finite_points, read_points, read_table
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive
+from tidegauge.core.files import gathered, read_stored, replace_partitions, write_table
 from tidegauge.core.workspace import concurrently, materialise, output_folder
 from tidegauge.functions.times import Instant, utc_day
 from tidegauge.operators.deduplication import newest_per_key
 from tidegauge.plans import defaults
 from tidegauge.plans.inputs import checked_dashboards, chosen_source, query_answers
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.files import gathered, read_stored, replace_partitions, write_table
 from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sinks.ledger import Ledger
 from tidegauge.sources import crawl, requests

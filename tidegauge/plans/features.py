@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import named
+from tidegauge.core.files import write_table
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import materialise, output_folder
 from tidegauge.functions.times import Instant, instant
@@ -16,7 +17,6 @@ from tidegauge.operators.reports import first_rows
 from tidegauge.operators.scaling import Scaler
 from tidegauge.plans import defaults
 from tidegauge.plans.inputs import valid_series, with_status
-from tidegauge.sinks.files import write_table
 from tidegauge.sources.tables import read_finite_points, read_points
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive
-from tidegauge.core.sequences import Sequences, sequence
-from tidegauge.core.workspace import materialise, materialise_measured, output_folder
+from tidegauge.core.files import write_table
+from tidegauge.core.sequences import Sequences, materialised_sequence
+from tidegauge.core.workspace import materialise, output_folder
 from tidegauge.detectors.statistical import band_violation, flag_outside_band, percentile_cut
 from tidegauge.forecasting import additive, arima, decomposition, diagnostics, errors, lstm
 from tidegauge.functions.times import Instant, instant
@@ -19,7 +20,6 @@ from tidegauge.operators.splits import chronological_split, input_windows
 from tidegauge.plans import defaults
 from tidegauge.plans.defaults import HOURLY_PERIOD
 from tidegauge.plans.inputs import valid_series
-from tidegauge.sinks.files import write_table
 from tidegauge.sources.tables import read_finite_points, read_points
 
 BAND = ("yhat", "yhat_lower", "yhat_upper")
@@ -39,16 +39,14 @@ def stl_decompose(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIO
 
 def residual_acf(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD, lags: int = 40) -> DataFrame:
     """Measure the autocorrelation that is left in each series after ``stl_decompose``."""
-    return diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags).select(
-        "metric", "series_id", "lag", "acf", "points"
-    )
+    correlations = diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags)
+    return correlations.select("metric", "series_id", "lag", "acf", "points")
 
 
 def residual_pacf(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD, lags: int = 40) -> DataFrame:
     """Measure the partial autocorrelation that is left in each series after ``stl_decompose``."""
-    return diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags).select(
-        "metric", "series_id", "lag", "pacf"
-    )
+    correlations = diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags)
+    return correlations.select("metric", "series_id", "lag", "pacf")
 
 
 def residual_stationarity_test(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD) -> DataFrame:
@@ -145,9 +143,8 @@ def lstm_forecast_anomalies(
 
     The losses per epoch go to ``losses``.
     """
-    windows = chronological_split(
-        input_windows(valid_series(spark, data_dir), length)
-    ).rows.select(*POINT, "inputs", "split")
+    series = chronological_split(input_windows(valid_series(spark, data_dir), length))
+    windows = series.rows.select(*POINT, "inputs", "split")
     predictions, losses = lstm.lstm_forecast(windows, training=replace(lstm.TRAINING, batch_size=batch_size))
     write_table(losses, f"{output_folder(spark, output_dir)}/losses")
     verdicts = percentile_cut(errors.absolute_errors(predictions), quantile, column="abs_error")
@@ -160,5 +157,4 @@ def _stl(spark: SparkSession, data_dir: str, period: int) -> Sequences:
 
 def _split_sums(spark: SparkSession, data_dir: str, minutes: int) -> Sequences:
     sums = resample_sum(read_points(spark, data_dir), timedelta(minutes=minutes))
-    sums, measured = materialise_measured(sums.selectExpr("metric", "ts", "total AS value"), buckets="count(*)")
-    return chronological_split(sequence(sums, METRIC, ["ts"], measured["buckets"]))
+    return chronological_split(materialised_sequence(sums.selectExpr("metric", "ts", "total AS value"), METRIC, ["ts"]))

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.core.files import write_table
 from tidegauge.core.sequences import Sequences, sequence
 from tidegauge.functions.numbers import parse_digits
 from tidegauge.model import SERIES
 from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
-from tidegauge.sinks.files import write_table
 from tidegauge.sources.dashboards import DASHBOARD
 from tidegauge.sources.http import AnswerSource, LiveAnswers
 from tidegauge.sources.responses import failures, raise_on_failure

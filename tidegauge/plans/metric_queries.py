@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.core.columns import derive, named, quoted
+from tidegauge.core.files import store, write_table
 from tidegauge.core.sequences import largest_group
 from tidegauge.core.workspace import concurrently, materialise, output_folder
 from tidegauge.detectors.statistical import zscore
@@ -19,7 +20,6 @@ from tidegauge.operators.selection import Matcher
 from tidegauge.operators.steps import Steps, align, rate, rate_at, value_at
 from tidegauge.plans.defaults import CALLS, DURATION_COUNT, DURATION_SUM, PERIOD_END, RAW_SAMPLES_START, SERVER_SPAN
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.files import store, write_table
 from tidegauge.sources.metric_csv import TIME, VALUE
 from tidegauge.sources.requests import MAX_POINTS
 from tidegauge.sources.tables import read_series, read_table

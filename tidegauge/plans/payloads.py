@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
+from tidegauge.core.files import store, write_table
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.functions.numbers import parse_decimal
 from tidegauge.functions.times import utc_clock
 from tidegauge.plans.inputs import query_answers
-from tidegauge.sinks.files import store, write_table
 from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sources import exposition, frames, results
 from tidegauge.sources.dashboards import DASHBOARD

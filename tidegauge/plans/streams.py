@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import named
+from tidegauge.core.files import store_once
 from tidegauge.core.sequences import largest_group
 from tidegauge.core.workspace import output_folder
 from tidegauge.detectors.bands import fit_bands
@@ -18,7 +19,6 @@ from tidegauge.functions.times import Instant, bucket_start, instant
 from tidegauge.model import SERIES
 from tidegauge.plans import defaults
 from tidegauge.session import max_group_rows
-from tidegauge.sinks.files import store_once
 from tidegauge.sources.tables import read_finite_points, read_points, read_series, read_table
 from tidegauge.streaming.alerts import ForestVerdicts, Incidents
 from tidegauge.streaming.ingest import CounterRates, FrameIngest, LatestSamples, ServiceSums

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegauge.sinks.files import read_stored, replace_partitions
+from tidegauge.core.files import read_stored, replace_partitions
 
 
 @dataclass(frozen=True)

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegauge.core.columns import derive, named
+from tidegauge.core.files import read_stored, write_table
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import concurrently
 from tidegauge.functions.text import csv_line
 from tidegauge.functions.times import parse_time, utc_clock
 from tidegauge.session import core_count
-from tidegauge.sinks.files import read_stored, write_table
 
 # A null marker that no cell equals keeps empty text apart from an absent label.
 _READ_OPTIONS = {"multiLine": "true", "escape": '"', "lineSep": "\n", "nullValue": 2 * chr(0xFFFF)}

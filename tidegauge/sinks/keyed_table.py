@@ -7,10 +7,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.core.files import Folder, read_stored, replace_partitions, write_table
 from tidegauge.core.lookups import join_groups
 from tidegauge.core.workspace import materialise_measured
 from tidegauge.operators.deduplication import newest_per_key
-from tidegauge.sinks.files import Folder, read_stored, replace_partitions, write_table
 
 
 @dataclass(frozen=True)

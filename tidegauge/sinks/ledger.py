@@ -8,8 +8,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.core.files import Folder, write_table
 from tidegauge.core.workspace import materialise_measured
-from tidegauge.sinks.files import Folder, write_table
 from tidegauge.sources.http import ANSWER_SCHEMA, AnswerSource
 from tidegauge.sources.responses import BodyFormat, triage
 

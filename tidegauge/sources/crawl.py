@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive
+from tidegauge.core.files import store
 from tidegauge.core.workspace import concurrently
 from tidegauge.functions.times import Instant
-from tidegauge.sinks.files import store
 from tidegauge.sources import requests
 from tidegauge.sources.dashboards import DASHBOARD, panel_targets
 from tidegauge.sources.frames import FRAME_STATUS

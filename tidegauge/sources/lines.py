@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.core.columns import derive
-from tidegauge.core.sequences import sequence
-from tidegauge.core.workspace import materialise
+from tidegauge.core.sequences import materialised_sequence
 
 # Spark gives a file's name in URL encoding.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
@@ -30,5 +29,5 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
         "monotonically_increasing_id() AS _in_split",
         "value AS line",
     )
-    numbered = sequence(materialise(splits), ["file_id"], ["_split", "_in_split"]).rows
+    numbered = materialised_sequence(splits, ["file_id"], ["_split", "_in_split"]).rows
     return numbered.selectExpr("file_id", "file_name", "modified_at", "pos + 1 AS line_no", "line")

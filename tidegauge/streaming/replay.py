@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.sinks.files import Folder, write_table
+from tidegauge.core.files import Folder, write_table
 
 # Turns a stream into a writer that only lacks its trigger and checkpoint location.
 StreamJob = Callable[[DataFrame], DataStreamWriter]

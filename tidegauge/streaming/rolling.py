@@ -15,13 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidegauge.core.columns import derive
+from tidegauge.core.files import read_stored, write_table
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import concurrently, materialise
 from tidegauge.detectors.temporal import rolling_zscore
 from tidegauge.functions.numbers import is_finite
 from tidegauge.model import POINT, POINT_SCHEMA, SERIES, TOLERANCE
 from tidegauge.sinks.batch_log import BatchLog
-from tidegauge.sinks.files import read_stored, write_table
 
 _MEASURES = "window_mean double, window_sd double, score double"
 

@@ -70,6 +70,15 @@ def test_forest_is_repeatable_and_survives_saving(spark, tmp_path):
     assert unseen[0] == unseen[1]
 
 
+def test_kernel_boundary_puts_the_farthest_value_no_deeper_than_the_median_score(spark):
+    rng = np.random.default_rng(2)
+    shapes = [noise(3000), rng.uniform(size=3000), np.append(np.zeros(4000), rng.exponential(size=2000))]
+    verdicts = one_class_svm(points_of(spark, *shapes), 0.0001, ["series_id"]).toPandas()
+    assert not verdicts.is_anomaly.any()
+    for _, rows in verdicts.groupby("series_id"):
+        assert rows.score[(rows.value - rows.value.median()).abs().idxmax()] >= rows.score.median() > rows.score.min()
+
+
 def test_kernel_boundary_stays_accurate_with_few_landmarks(spark):
     values = np.append(np.zeros(600), 1000 * noise(600))
     scores = column(one_class_svm(points_of(spark, values), 0.8, standardise=False, max_landmarks=400), "score")

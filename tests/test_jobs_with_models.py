@@ -8,7 +8,10 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tests import brute_force
 from tests.cases import on
+from tests.comparison import assert_same_rows
+from tests.odd_tables import metric_points, write_tables
 from tidegauge.model import LABELS, TEXT_LABELS
+from tidegauge.plans.catalog import JOBS
 
 SCRAPE, BUCKET = "scrape_duration_seconds", "duration_milliseconds_bucket"
 
@@ -212,3 +215,9 @@ def test_cleaned_files_are_interpolated_per_series(run):
     assert (missing.missing_before.sum(), missing.missing_after.sum()) == (
         lines.value.isna().sum(), filled.isna().sum()
     )
+
+
+@on("auto_detect_forest auto_detect_neighbours outlier_score_panel", "odd")
+def test_scores_do_not_depend_on_the_order_of_the_rows(spark, run, job, tmp_path):
+    reordered = write_tables(tmp_path, metric_points=metric_points()[::-1])
+    assert_same_rows(JOBS[job](spark, reordered).toArrow(), run.table)

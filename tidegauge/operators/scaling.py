@@ -25,20 +25,30 @@ class Scaler:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, columns: Sequence[str] = ("value",), by: Sequence[str] = METRIC, imputed: bool = False
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str] = ("value",),
+        by: Sequence[str] = METRIC,
+        imputed: bool = False,
+        repeatable: bool = False,
     ) -> Scaler:
         """Measure ``columns``, which must be finite or null. ``fitted_rows`` counts each group's rows.
 
         Nulls are left out or, if ``imputed``, count as the mean, which makes the deviation smaller.
+        The last bits of mean and deviation depend on the order of the rows; ``repeatable`` cuts them off.
         """
 
         def statistics(column: str) -> str:
-            sd = f"stddev_pop({column})" + (f" * sqrt(count({column}) / count(*))" if imputed else "")
+            mean, sd = f"avg({column})", f"stddev_pop({column})"
+            if imputed:
+                sd += f" * sqrt(count({column}) / count(*))"
+            if repeatable:
+                mean, sd = (f"try_cast(format_string('%.10e', {moment}) AS double)" for moment in (mean, sd))
             # Merging partial results can leave a constant column a deviation of 1e-17.
             return f"""named_struct(
                 'known', count({column}), 'is_whole', bool_and({column} = rint({column})),
                 'low', double(min({column})), 'high', double(max({column})),
-                'mean', if(min({column}) = max({column}), min({column}), avg({column})),
+                'mean', if(min({column}) = max({column}), min({column}), {mean}),
                 'sd', if(min({column}) = max({column}), 0, {sd}))"""
 
         measures = {_statistics_name(name): statistics(quoted(name)) for name in columns}

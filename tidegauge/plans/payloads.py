@@ -103,12 +103,12 @@ def exposition_to_json(spark: SparkSession, data_dir: str, output_dir: str | Non
     objects = entries.groupBy("scrape_id").agg(
         *named(entries="map_from_entries(sort_array(collect_list(struct(entry_key, entry_value))))")
     )
-    judged = triage_pages(scrapes).drop("body").distinct()
-    pages = judged.where("verdict = 'ok'").drop("http_status", "verdict").join(objects, "scrape_id", "left")
+    checked = triage_pages(scrapes).drop("body").distinct()
+    pages = checked.where("verdict = 'ok'").drop("http_status", "verdict").join(objects, "scrape_id", "left")
     snapshots, _ = concurrently(
         spark,
         lambda: store(derive(pages, entries="coalesce(entries, map())"), f"{out}/snapshots", file_format="json"),
-        lambda: write_table(judged.where("verdict != 'ok'"), f"{out}/failed_scrapes"),
+        lambda: write_table(checked.where("verdict != 'ok'"), f"{out}/failed_scrapes"),
     )
     return snapshots.selectExpr("scrape_id", "explode(entries) AS (entry_key, entry_value)")
 

@@ -70,6 +70,6 @@ class Crawl:
 
     def _fetch(self, kind: RequestKind, planned: DataFrame) -> DataFrame:
         answers = self.source_for(kind)(planned)
-        judged = triage(answers, kind.body_format).drop("doc") if kind.body_format else triage_pages(answers)
-        described = derive(judged, kind=F.lit(kind.name), request=F.to_json(F.struct(*kind.keys)))
+        checked = triage(answers, kind.body_format).drop("doc") if kind.body_format else triage_pages(answers)
+        described = derive(checked, kind=F.lit(kind.name), request=F.to_json(F.struct(*kind.keys)))
         return store(described, f"{self.path}/{kind.name}")

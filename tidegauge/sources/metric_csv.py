@@ -48,14 +48,14 @@ def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     timed = derive(records.where("row_no > 0"), ts=parse_time(_cell(TIME)))
     # The generator keeps the filters below from splitting each line a second time.
-    judged = derive(
+    checked = derive(
         timed,
         reason=f"""explode(array(
             CASE WHEN NOT (array_contains(header, '{TIME}') AND array_contains(header, '{VALUE}')) THEN 'bad_header'
                  WHEN size(cells) != size(header) THEN 'field_count'
                  WHEN ts IS NULL THEN 'bad_time' END))""",
     )
-    samples = derive(judged.where("reason IS NULL"), label_map=label_map(F.col("header"), F.col("cells"))).select(
+    samples = derive(checked.where("reason IS NULL"), label_map=label_map(F.col("header"), F.col("cells"))).select(
         "file_id",
         "row_no",
         F.regexp_replace("file_name", r"\.csv\z", "").alias("metric"),
@@ -63,7 +63,7 @@ def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         parse_decimal(_cell(VALUE)).alias("value"),
         F.expr(f"map_filter(label_map, (name, text) -> text != '' AND name NOT IN ('{TIME}', '{VALUE}')) AS label_map"),
     )
-    rejected = judged.where("reason IS NOT NULL").select("file_id", "file_name", "row_no", "line", "reason")
+    rejected = checked.where("reason IS NOT NULL").select("file_id", "file_name", "row_no", "line", "reason")
     return derive(samples, labels=labels_json("label_map")), rejected
 
 

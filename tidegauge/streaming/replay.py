@@ -2,17 +2,22 @@
 
 import math
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidegauge.core.files import Folder, write_table
+from tidegauge.session import core_count, max_group_rows
 
 # Turns a stream into a writer that only lacks its trigger and checkpoint location.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 def replay(
     table: DataFrame, arrival: Column, job: StreamJob, folder: str, batches: int = 3, stop_after: int | None = None
@@ -30,11 +35,33 @@ def replay(
     stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
     writer = job(stream).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
 
+    partitions = _state_partitions(table)
     if inbox.names():
-        writer.start().awaitTermination()
+        _catch_up(spark, writer, partitions)
     for name in waiting.names()[:stop_after]:
         Folder(spark, f"{waiting.path}/{name}").move_into(inbox)
-        writer.start().awaitTermination()
+        _catch_up(spark, writer, partitions)
+
+
+def _state_partitions(table: DataFrame) -> int:
+    """Every batch commits every partition of the state, however empty, so a small table gets fewer."""
+    spark = table.sparkSession
+    configured, cores = int(spark.conf.get(_PARTITIONS)), core_count(spark)
+    if configured <= cores:
+        return configured
+    return min(configured, max(cores, math.ceil(table.count() / max_group_rows(spark))))
+
+
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int) -> None:
+    """Process what has been delivered. A stream copies the session's settings when it starts."""
+    with _STARTING:
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions)
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
+    query.awaitTermination()
 
 
 def _in_batches(table: DataFrame, arrival: Column, batches: int) -> DataFrame:

@@ -6,7 +6,7 @@ from tidegauge.plans.catalog import JOBS
 from tidegauge.plans.expected import expected_sql, has_expected_sql
 
 STATED = [name for name in JOBS if has_expected_sql(name)]
-ON_POINTS = [name for name in STATED if "metric_points" in expected_sql(name)]
+ON_POINTS = [name for name in STATED if "point_id" in expected_sql(name) or "metric_points" in expected_sql(name)]
 
 
 @on(STATED, "sample odd")

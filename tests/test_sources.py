@@ -10,7 +10,7 @@ import pytest
 
 from tests import odd_tables
 from tests.rows import column
-from tidegauge.plans import cleaning, extraction
+from tidegauge.plans import cleaning, detection, extraction
 from tidegauge.sources import exposition, http, metric_csv
 from tidegauge.sources.frames import flatten_frames
 from tidegauge.sources.http import Endpoint, LiveAnswers
@@ -56,6 +56,15 @@ def test_a_folder_of_csv_files_loads_like_the_table_even_in_small_splits(spark,
     assert column(rejected, "reason", "row_no") == reasons
 
 
+def test_exported_files_can_be_checked_for_anomalies(spark, tmp_path):
+    lines = [f"2025-03-01 00:00:0{second},{value},api" for second, value in enumerate([1, 2, 3, 4, 100])]
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "hits.csv").write_text("\n".join(["Time,Value,job", *lines]))
+    cleaning.points_from_files(spark, str(tmp_path), f"{tmp_path}/tables", csv_folder=f"{tmp_path}/exports")
+    found = detection.iqr_anomalies(spark, f"{tmp_path}/tables")
+    assert found.select("point_id", "metric", "series_id", "job", "value").collect() == [(5, "hits", 1, "api", 100)]
+
+
 def test_saved_answers_are_flattened_like_fetched_ones(spark, tmp_path):
     (tmp_path / "a+b c.json").write_text(odd_tables.frames(odd_tables.frame({"job": "api"}, [0, 15, 30], [0.5, None])))
     points = flatten_frames(read_saved_answers(spark, str(tmp_path))).select("file_name", "labels", "value")

@@ -1,0 +1,28 @@
+"""From extracted samples to the table of points that cleaning, detectors and forecasters read."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive, named
+from tidegauge.core.lookups import attach
+from tidegauge.core.sequences import materialised_sequence
+from tidegauge.model import LABELS
+from tidegauge.operators.columns import widen_labels
+
+_SERIES_IDENTITY = ("datasource_uid", "metric", "labels")
+
+
+def stack_points(samples: DataFrame, origin: Sequence[str], labels: Sequence[str] = LABELS) -> DataFrame:
+    """Give samples their ids, and turn the JSON text ``labels`` into one column per name.
+
+    ``point_id`` counts from 1 in the order of the ``origin`` columns, which must identify a sample.
+    A series is a datasource, metric and label set, and takes the id of its first point.
+    """
+    stack = derive(samples.select(*origin, *_SERIES_IDENTITY, "ts", "value"), _stack="0")
+    points = derive(materialised_sequence(stack, ["_stack"], origin).rows, point_id="pos + 1")
+    series = points.groupBy(*_SERIES_IDENTITY).agg(*named(series_id="min(point_id)"))
+    wide = widen_labels(derive(series, label_map=F.from_json("labels", "map<string, string>")), labels, "label_map")
+    leading = ("point_id", "datasource_uid", "metric", "series_id", "ts", "value")
+    return attach(points, wide, _SERIES_IDENTITY).select(*leading, *labels)

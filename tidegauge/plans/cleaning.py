@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
 from tidegauge.core.files import store, write_table
+from tidegauge.core.lookups import attach
 from tidegauge.core.sequences import materialised_sequence, sequence
 from tidegauge.core.workspace import concurrently, materialise, output_folder, spread
 from tidegauge.functions.numbers import parse_digits
 from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, TEXT_LABELS
 from tidegauge.operators import cleaning, columns, reports, resampling
+from tidegauge.operators.stacking import stack_points
 from tidegauge.plans.inputs import in_time_order, series_per_second, valid_series
 from tidegauge.sinks.csv_tables import CsvTables
 from tidegauge.sources import metric_csv
-from tidegauge.sources.tables import read_points, read_table
+from tidegauge.sources.tables import read_points, read_table, table_path
 
 STATUS = "http_status_code"
 
@@ -67,6 +69,23 @@ def clean_metric_files(
     return copies.read(spark).select("file_id", "row_no", "metric", "ts", "labels", "value", "was_missing")
 
 
+def points_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
+    """Stack the lines of metric CSV files into a ``metric_points`` table. Files from a folder have no datasource.
+
+    ``output_dir`` can then be the input of every cleaning, detection and forecasting job.
+    """
+    out = output_folder(spark, output_dir)
+    samples = read_metric_csv(spark, data_dir, out, csv_folder)
+    if csv_folder:
+        samples = derive(samples, datasource_uid="''")
+    else:
+        files = read_table(spark, data_dir, "metric_files").select("file_id", "datasource_uid")
+        samples = attach(samples, files, ["file_id"])
+    return store(stack_points(samples, ["file_id", "row_no"]), table_path(out, "metric_points"))
+
+
 def clean_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the missing values and labels of every series, and write the table to ``cleaned``, by metric."""
     cleaned = cleaning.clean(in_time_order(read_points(spark, data_dir, *LABELS)), other=LABELS)

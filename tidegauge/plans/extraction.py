@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive
-from tidegauge.core.files import gathered, read_stored, replace_partitions, write_table
+from tidegauge.core.files import gathered, read_stored, replace_partitions, store, write_table
 from tidegauge.core.workspace import concurrently, materialise, output_folder
 from tidegauge.functions.times import Instant, utc_day
 from tidegauge.operators.deduplication import newest_per_key
+from tidegauge.operators.stacking import stack_points
 from tidegauge.plans import defaults
 from tidegauge.plans.inputs import checked_dashboards, chosen_source, query_answers
 from tidegauge.sinks.csv_tables import CsvTables
@@ -32,10 +33,11 @@ from tidegauge.sources.http import AnswerSource
 from tidegauge.sources.metric_csv import TIME, VALUE
 from tidegauge.sources.recorded import latest_readable, latest_recorded, retried_until_readable
 from tidegauge.sources.responses import listed_metrics, triage
-from tidegauge.sources.tables import read_table
+from tidegauge.sources.tables import read_table, table_path
 
 REQUEST_KEY = ("run_id", "metric")
 TABLE_KEY = ("datasource_uid", "metric")
+FETCH_ORDER = ("fetched_at", "response_id", "frame_pos", "point_pos")
 
 
 def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,16 +145,25 @@ def upsert_metric_points(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The answers are merged in ``runs`` batches, each of which rewrites only the days that it touches.
     """
-    point, precedence = [*TABLE_KEY, "labels", "ts"], ["fetched_at", "response_id", "frame_pos", "point_pos"]
+    point = [*TABLE_KEY, "labels", "ts"]
     schema = """datasource_uid string, metric string, labels string, ts timestamp_ltz, value double,
                 fetched_at timestamp_ltz, response_id long, frame_pos int, point_pos int, day date"""
     history = KeyedTable(spark, f"{output_folder(spark, output_dir)}/history", schema, point, "day")
     for responses in _in_fetch_order(_rate_answers(spark, data_dir), runs):
-        points = flatten_frames(responses).select(*point, "value", *precedence, utc_day("ts").alias("day"))
-        history.upsert(newest_per_key(points, point, precedence), precedence)
+        points = flatten_frames(responses).select(*point, "value", *FETCH_ORDER, utc_day("ts").alias("day"))
+        history.upsert(newest_per_key(points, point, FETCH_ORDER), FETCH_ORDER)
     return history.read().select(*point, "value", "response_id")
 
 
+def points_from_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stack the points of all rate answers into a ``metric_points`` table, in the order in which they were fetched.
+
+    ``output_dir`` can then be the input of every cleaning, detection and forecasting job.
+    """
+    samples = flatten_frames(_rate_answers(spark, data_dir))
+    return store(stack_points(samples, FETCH_ORDER), table_path(output_folder(spark, output_dir), "metric_points"))
+
+
 def live_metric_scan(
     spark: SparkSession,
     data_dir: str,

@@ -29,3 +29,8 @@ def named(**formulas: Column | str) -> list[Column]:
 def derive(rows: DataFrame, /, **formulas: Column | str) -> DataFrame:
     """Add or replace columns, each named by its keyword."""
     return rows.withColumns({name: formula(expression) for name, expression in formulas.items()})
+
+
+def once(costly: Column | str) -> Column:
+    """The same column, computed only once. Spark would copy a plain expression into every filter on it."""
+    return F.explode(F.array(formula(costly)))

@@ -11,7 +11,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tidegauge.core.columns import named
-from tidegauge.session import core_count
 
 _OBSERVATION_WAIT_S = 30
 
@@ -50,12 +49,6 @@ def materialise_measured(rows: DataFrame, /, **measures: Column | str) -> tuple[
     return kept, observed[0] if observed else kept.agg(*named(**measures)).first().asDict()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly per-row work."""
-    cores = core_count(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

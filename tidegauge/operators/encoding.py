@@ -121,7 +121,7 @@ class FeatureModel(Model):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         by = list(self.encoder.by)
-        labelled = self.encoder.with_texts(self.scaler.standardise(rows))
+        labelled = self.encoder.with_texts(rows)
         cells = self.encoder.categories(labelled.select(*by, "_texts").distinct())
         slots = join_groups(cells, self.vocabulary.drop("width"), [*by, "column_name", "category"], "left")
         if self.encoder.strict and (unseen := slots.where("slot IS NULL").first()):
@@ -129,4 +129,5 @@ class FeatureModel(Model):
 
         encoded = slots.groupBy(*by, "_texts").agg(*named(hot_slots="sort_array(collect_list(slot))"))
         widths = self.vocabulary.groupBy(*by).agg(*named(width="max(width)"))
-        return attach(labelled, join_groups(encoded, widths, by, "left"), [*by, "_texts"]).drop("_texts")
+        vectors = join_groups(encoded, widths, by, "left")
+        return attach(self.scaler.standardise(labelled), vectors, [*by, "_texts"]).drop("_texts")

@@ -9,7 +9,7 @@ from tidegauge.core.columns import derive, named
 from tidegauge.core.files import store, write_table
 from tidegauge.core.lookups import attach
 from tidegauge.core.sequences import materialised_sequence, sequence
-from tidegauge.core.workspace import concurrently, materialise, output_folder, spread
+from tidegauge.core.workspace import concurrently, materialise, output_folder
 from tidegauge.functions.numbers import parse_digits
 from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, TEXT_LABELS
 from tidegauge.operators import cleaning, columns, reports, resampling
@@ -139,7 +139,7 @@ def resample_sum(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFr
 
 
 def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each metric's values and status codes: count, mean, spread, extremes and quartiles."""
+    """Summarise each metric's values and status codes: count, mean, extremes and quartiles."""
     points = read_points(spark, data_dir, STATUS).withColumn(STATUS, parse_digits(STATUS))
     return reports.describe(points, ["value", STATUS])
 
@@ -152,4 +152,4 @@ def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def _records(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
     if csv_folder:
         return metric_csv.folder_records(spark, csv_folder)
-    return metric_csv.table_records(spread(read_table(spark, data_dir, "metric_files")))
+    return metric_csv.table_records(read_table(spark, data_dir, "metric_files"))

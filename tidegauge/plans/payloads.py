@@ -115,10 +115,9 @@ def exposition_to_json(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def parse_exposition_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse scraped pages into typed samples. Malformed lines go to ``rejected_lines``."""
-    samples, rejected = exposition.parse_samples(exposition.page_lines(read_table(spark, data_dir, "scrape_texts")))
-    write_table(
-        rejected.select("scrape_id", "line_no", "line", "reason"), f"{output_folder(spark, output_dir)}/rejected_lines"
-    )
+    out, scrapes = output_folder(spark, output_dir), read_table(spark, data_dir, "scrape_texts")
+    samples, rejected = exposition.parse_samples(exposition.page_lines(scrapes, in_pieces=True))
+    write_table(rejected.select("scrape_id", "line_no", "line", "reason"), f"{out}/rejected_lines")
     return samples.select("scrape_id", "line_no", "metric", "labels", "ts", "value")
 
 

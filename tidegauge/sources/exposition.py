@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
+from tidegauge.core.columns import derive, once
 from tidegauge.functions.labels import label_map, labels_json
 from tidegauge.functions.numbers import DECIMAL, parse_decimal
 from tidegauge.functions.times import from_epoch
-from tidegauge.sources.lines import read_lines, split_lines
+from tidegauge.sources.lines import LINES_PER_PIECE, read_lines, split_lines
 
 _LABEL_NAME = r"[a-zA-Z_][a-zA-Z0-9_]*+"
 _LABEL_TEXT = r'(?:[^"\\]++|\\[\\"n])*+'
@@ -24,9 +24,13 @@ _SAMPLE = (
 _BLANK_OR_COMMENT = r"\A[ \t\r]*+(?:#|\z)"
 
 
-def page_lines(scrapes: DataFrame) -> DataFrame:
-    """The lines of the scrapes that succeeded. A scrape that was delivered twice counts once."""
-    return split_lines(scrapes.where("http_status = 200").drop("http_status").distinct(), "body")
+def page_lines(scrapes: DataFrame, in_pieces: bool = False) -> DataFrame:
+    """The lines of the scrapes that succeeded. A scrape that was delivered twice counts once.
+
+    ``in_pieces`` shares a large page out over many tasks, which pays off ahead of ``parse_samples``.
+    """
+    lines = split_lines(scrapes.where("http_status = 200").drop("http_status").distinct(), "body")
+    return lines.repartition("scrape_id", F.expr(f"line_no div {LINES_PER_PIECE}")) if in_pieces else lines
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -47,10 +51,9 @@ def parse_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A line without a time of its own gets ``scraped_at``.
     """
-    # A line holds no line feed, so one can separate the pattern's groups. The generator keeps the
-    # filters below from matching the pattern a second time.
+    # A line holds no line feed, so one can separate the pattern's groups.
     parts = F.split(F.regexp_replace("line", _SAMPLE, "$1\n$2\n$3\n$4"), "\n")
-    content = derive(lines.where(~F.col("line").rlike(_BLANK_OR_COMMENT)), _parts=F.explode(F.array(parts)))
+    content = derive(lines.where(~F.col("line").rlike(_BLANK_OR_COMMENT)), _parts=once(parts))
     metric, pairs, number, millis = (F.get("_parts", group) for group in range(4))
     timed = derive(content, ts=F.when(millis == "", F.col("scraped_at")).otherwise(from_epoch(millis, "ms")))
 

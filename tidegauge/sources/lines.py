@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.core.columns import derive
 from tidegauge.core.sequences import materialised_sequence
 
+# Lines of one text that are parsed by the same task.
+LINES_PER_PIECE = 1024
+
 # Spark gives a file's name in URL encoding.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 

@@ -9,14 +9,14 @@ give such *records*: ``file_id``, ``file_name``, ``header``, ``row_no``, ``line`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
+from tidegauge.core.columns import derive, named, once
 from tidegauge.core.lookups import attach
 from tidegauge.core.sequences import sequence
 from tidegauge.functions.labels import label_map, labels_json
 from tidegauge.functions.numbers import DECIMAL, parse_decimal
 from tidegauge.functions.text import csv_cells, matches, strip
 from tidegauge.functions.times import parse_time
-from tidegauge.sources.lines import read_lines
+from tidegauge.sources.lines import LINES_PER_PIECE, read_lines
 
 TIME, VALUE = "Time", "Value"
 
@@ -26,7 +26,9 @@ def table_records(files: DataFrame) -> DataFrame:
     lines = derive(files, lines=r"filter(split(csv_text, '\r?\n'), (line, index) -> line != '' OR index = 0)")
     headed = derive(lines.where("csv_text != ''"), header=_column_names(F.expr("lines[0]")))
     records = headed.selectExpr("file_id", "file_name", "header", "posexplode_outer(lines) AS (row_no, line)")
-    return derive(records, cells=csv_cells("line"))
+    # Parsing a line costs far more than moving it, so a large file is shared out in pieces.
+    pieces = records.repartition("file_id", F.expr(f"row_no div {LINES_PER_PIECE}"))
+    return derive(pieces, cells=once(csv_cells("line")))
 
 
 def folder_records(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +39,7 @@ def folder_records(spark: SparkSession, path: str) -> DataFrame:
     records = attach(numbered, headers, ["file_id"]).selectExpr(
         "file_id", "file_name", "header", "pos AS row_no", "line"
     )
-    return derive(records, cells=csv_cells("line"))
+    return derive(records, cells=once(csv_cells("line")))
 
 
 def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,14 +49,11 @@ def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     cells both as ``label_map`` and as the JSON text ``labels``. Labels always stay text.
     """
     timed = derive(records.where("row_no > 0"), ts=parse_time(_cell(TIME)))
-    # The generator keeps the filters below from splitting each line a second time.
-    checked = derive(
-        timed,
-        reason=f"""explode(array(
-            CASE WHEN NOT (array_contains(header, '{TIME}') AND array_contains(header, '{VALUE}')) THEN 'bad_header'
-                 WHEN size(cells) != size(header) THEN 'field_count'
-                 WHEN ts IS NULL THEN 'bad_time' END))""",
-    )
+    has_columns = f"array_contains(header, '{TIME}') AND array_contains(header, '{VALUE}')"
+    reason = f"""CASE WHEN NOT ({has_columns}) THEN 'bad_header'
+                      WHEN size(cells) != size(header) THEN 'field_count'
+                      WHEN ts IS NULL THEN 'bad_time' END"""
+    checked = derive(timed, reason=once(reason))
     samples = derive(checked.where("reason IS NULL"), label_map=label_map(F.col("header"), F.col("cells"))).select(
         "file_id",
         "row_no",

@@ -2,7 +2,7 @@
 
 import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -17,11 +17,19 @@ from tidegauge.plans.expected import expected_sql
 from tidegauge.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session, configure
 from tidegauge.sources.tables import SCHEMAS
 
+# On tables this small, most of the time goes into compiling code and starting tasks.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "2",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "2", "spark.driver.memory": "8g"}
-    session = build_session("local[*]", settings | {"spark.sql.codegen.cache.maxEntries": "3000"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -65,7 +73,7 @@ class JobRun:
         return pd.read_parquet(self.output / name)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def job_runs(request, spark, tmp_path_factory):
     """Start every run that a selected test asks for. Jobs this small mostly wait, so several run at once."""
     odd = write_odd_tables(tmp_path_factory.mktemp("odd"))
@@ -93,3 +101,10 @@ def job_runs(request, spark, tmp_path_factory):
 def run(job_runs, job, tables) -> JobRun:
     """The run for a test's ``job`` and ``tables`` parameters."""
     return job_runs[job, tables].result()
+
+
+@pytest.fixture
+def monkeypatch(job_runs, monkeypatch):
+    """A patch must not reach the jobs that run in the background, so let them finish first."""
+    wait(job_runs.values())
+    return monkeypatch

@@ -1,8 +1,9 @@
 """Durable intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from threading import Thread
 from typing import Any
 from uuid import uuid4
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tidegauge.core.columns import named
 
 _OBSERVATION_WAIT_S = 30
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +51,17 @@ def materialise_measured(rows: DataFrame, /, **measures: Column | str) -> tuple[
     return kept, observed[0] if observed else kept.agg(*named(**measures)).first().asDict()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """For DataFrames made inside, Spark frees the shuffle files after each action, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -1,0 +1,56 @@
+"""BK-trees (Burkhard and Keller 1973) over 64-bit fingerprints, built and searched a level at a time."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from tidegauge.llm.arrays import owners_of, ranges
+
+_DISTANCES = 65
+_VISITS_AT_ONCE = 1 << 16
+
+
+class Forest(NamedTuple):
+    """Node ``n`` holds ``fingerprints[n]``. Its child at distance ``d`` hangs on the edge ``n * 65 + d``."""
+
+    fingerprints: np.ndarray
+    edges: np.ndarray
+    children: np.ndarray
+
+    @classmethod
+    def build(cls, fingerprints: np.ndarray, offsets: np.ndarray) -> "Forest":
+        """One tree for the fingerprints between each two offsets, with the first of them as its root."""
+        waiting = np.delete(np.arange(len(fingerprints)), offsets[:-1])
+        parents = offsets[owners_of(offsets)][waiting]
+        edge_to = np.full(len(fingerprints), -1)
+        while len(waiting):
+            edges = parents * _DISTANCES + hamming(fingerprints[waiting], fingerprints[parents])
+            _, first, same_edge = np.unique(edges, return_index=True, return_inverse=True)
+            edge_to[waiting[first]] = edges[first]
+            waiting, parents = np.delete(waiting, first), np.delete(waiting[first][same_edge], first)
+        children = np.argsort(edge_to)[len(offsets) - 1 :]
+        return cls(fingerprints, edge_to[children], children)
+
+    def search(self, queries: np.ndarray, roots: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of queries, and the nodes under their roots that differ in ``radius`` bits at most."""
+        pending = [(np.arange(len(queries)), roots)]
+        while pending:
+            asking, nodes = pending.pop()
+            if len(asking) > _VISITS_AT_ONCE:
+                pending.extend(zip(np.array_split(asking, 2), np.array_split(nodes, 2)))
+                continue
+            distances = hamming(queries[asking], self.fingerprints[nodes])
+            yield asking[distances <= radius], nodes[distances <= radius]
+
+            # By the triangle inequality, no match lies under an edge further than the radius from this distance.
+            lowest, highest = np.maximum(distances - radius, 0), np.minimum(distances + radius, _DISTANCES - 1)
+            first = np.searchsorted(self.edges, nodes * _DISTANCES + lowest)
+            counts = np.searchsorted(self.edges, nodes * _DISTANCES + highest, "right") - first
+            if counts.any():
+                pending.append((np.repeat(asking, counts), self.children[ranges(first, counts)]))
+
+
+def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The number of bits in which 64-bit values differ."""
+    return np.bitwise_count((left ^ right).view(np.uint64)).astype(np.int64)

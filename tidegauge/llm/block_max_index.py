@@ -1,0 +1,57 @@
+"""Exact top-k search by inner product in a block-max inverted index (Ding and Suel 2011)."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from tidegauge.llm.arrays import owners_of, ranges, run_offsets
+
+BLOCK_ROWS = 64
+_FIRST_ROUND_BLOCKS = 16
+
+
+class BlockMaxIndex(NamedTuple):
+    """Each term's postings are cut into *runs*, one per block of rows, and a run knows its largest weight."""
+
+    term_runs: np.ndarray
+    run_blocks: np.ndarray
+    run_maxima: np.ndarray
+    run_postings: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def build(cls, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, term_count: int) -> "BlockMaxIndex":
+        """Index the sparse rows that lie between the offsets. Weights must be positive."""
+        order = np.argsort(terms, kind="stable")
+        terms, weights, rows = terms[order], weights[order], owners_of(offsets)[order].astype(np.int32)
+        postings = run_offsets(terms, rows // BLOCK_ROWS)
+        firsts = postings[:-1]
+        term_runs = np.searchsorted(terms[firsts], np.arange(term_count + 1))
+        return cls(term_runs, rows[firsts] // BLOCK_ROWS, np.maximum.reduceat(weights, firsts), postings, rows, weights)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` rows with the highest positive inner products, and those. Ties go to earlier rows."""
+        run_counts = self.term_runs[terms + 1] - self.term_runs[terms]
+        runs, factors = ranges(self.term_runs[terms], run_counts), np.repeat(weights, run_counts)
+        blocks = self.run_blocks[runs]
+        bounds = np.bincount(blocks, factors * self.run_maxima[runs])
+        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+
+        rows, scores, round_size = np.empty(0, np.int32), np.empty(0), _FIRST_ROUND_BLOCKS
+        while len(waiting):
+            is_read = np.bincount(waiting[:round_size], minlength=len(bounds))[blocks] > 0
+            more_rows, more_scores = self._inner_products(runs[is_read], factors[is_read])
+            rows, scores = np.concatenate([rows, more_rows]), np.concatenate([scores, more_scores])
+            best = np.lexsort((rows, -scores))[:count]
+            rows, scores, waiting, round_size = rows[best], scores[best], waiting[round_size:], 2 * round_size
+            if len(rows) == count:
+                could_win_tie = (bounds[waiting] == scores[-1]) & (waiting * BLOCK_ROWS < rows[-1])
+                waiting = waiting[(bounds[waiting] > scores[-1]) | could_win_tie]
+        return rows, scores
+
+    def _inner_products(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self.run_postings[runs + 1] - self.run_postings[runs]
+        postings = ranges(self.run_postings[runs], sizes)
+        rows, places = np.unique(self.rows[postings], return_inverse=True)
+        return rows, np.bincount(places, np.repeat(factors, sizes) * self.weights[postings])

@@ -1,0 +1,112 @@
+"""Bloom filter cascades (Larisch et al. 2017): exact membership for a known universe of keys.
+
+The first level holds the members. The second holds the other keys that the first lets through, the
+third the members that the second lets through, and so on until no key is left. A key is a member if
+it passes an odd number of levels. A key outside the universe may get a wrong answer.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.workspace import materialise_measured
+from tidegauge.llm.arrays import scrambled
+from tidegauge.llm.tasks import Batches, map_tasks
+
+_PROBES = 8
+_HIGHEST_ERROR_RATE = 0.01
+_HASHES = "high long, low long"
+
+
+def key_hash(key: Column) -> Column:
+    """128 bits that stand for a key, as a struct of ``high`` and ``low``."""
+    return F.struct(F.xxhash64(key).alias("high"), F.xxhash64(F.lit(1), key).alias("low"))
+
+
+class Cascade(NamedTuple):
+    """The bits of each level, as bytes."""
+
+    levels: list[np.ndarray]
+
+    def contains(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """Whether the keys with these hashes are members."""
+        is_member, passing = np.zeros(len(high), bool), np.arange(len(high))
+        for depth, bits in enumerate(self.levels):
+            passing = passing[_passes(bits, depth, high[passing], low[passing])]
+            is_member[passing] = depth % 2 == 0
+        return is_member
+
+
+def cascade_bytes(members: int, universe_size: int) -> int:
+    """A generous estimate of a cascade's size: the first level, and two more as large as the second may get."""
+    return _level_bytes(members, universe_size) + 2 * _level_bytes(members, members)
+
+
+def build_cascade(members: DataFrame, universe: DataFrame, universe_size: int) -> Cascade:
+    """The cascade that tells ``members`` from the other keys of ``universe``, both as ``high`` and ``low``.
+
+    The universe, of about ``universe_size`` keys, is read once and may repeat keys. It isn't shuffled:
+    only what passes the first level goes on.
+    """
+    members, measured = materialise_measured(members.distinct(), count="count(*)")
+    levels, encoded, tested, tested_count = [], members, universe, universe_size
+    while measured["count"]:
+        levels.append(_filled(encoded, len(levels), _level_bytes(measured["count"], tested_count)))
+        mistaken = _passing(tested, len(levels) - 1, levels[-1])
+        if len(levels) == 1:
+            mistaken = mistaken.distinct().subtract(members)
+        tested, tested_count = encoded, measured["count"]
+        encoded, measured = materialise_measured(mistaken, count="count(*)")
+    return Cascade(levels)
+
+
+def _level_bytes(encoded: int, tested: int) -> int:
+    """The size at which no more of the tested keys are expected to pass than the level holds itself."""
+    error_rate = min(max(encoded, 1) / max(tested, 1), _HIGHEST_ERROR_RATE)
+    return math.ceil(-_PROBES * encoded / math.log1p(-(error_rate ** (1 / _PROBES))) / 8)
+
+
+def _places(size: int, depth: int, high: np.ndarray, low: np.ndarray, probe: int) -> np.ndarray:
+    salt = scrambled(np.array([depth * _PROBES + probe + 1], np.uint64))
+    return (scrambled(scrambled(high.view(np.uint64) ^ salt) + low.view(np.uint64)) % (8 * size)).astype(np.int64)
+
+
+def _passes(bits: np.ndarray, depth: int, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    passing = np.arange(len(high))
+    for probe in range(_PROBES):
+        places = _places(len(bits), depth, high[passing], low[passing], probe)
+        passing = passing[bits[places >> 3] >> (places & 7) & 1 == 1]
+    return passing
+
+
+def _filled(keys: DataFrame, depth: int, size: int) -> np.ndarray:
+    """A level of ``size`` bytes. Tasks fill their own copies, whose 64-bit words Spark merges."""
+
+    def fill(batches: Batches) -> list[dict]:
+        words = np.zeros(math.ceil(size / 8), "<i8")
+        for batch in batches:
+            for probe in range(_PROBES):
+                places = _places(size, depth, batch["high"].to_numpy(), batch["low"].to_numpy(), probe)
+                np.bitwise_or.at(words, places >> 6, 1 << (places & 63))
+        return [{"place": np.flatnonzero(words), "word": words[words != 0]}]
+
+    filled = map_tasks(keys, fill, "place long, word long")
+    merged = filled.groupBy("place").agg(F.bit_or("word").alias("word")).toArrow()
+    words = np.zeros(math.ceil(size / 8), "<i8")
+    words[merged["place"].to_numpy()] = merged["word"].to_numpy()
+    return words.view(np.uint8)[:size]
+
+
+def _passing(keys: DataFrame, depth: int, bits: np.ndarray) -> DataFrame:
+    shared = keys.sparkSession.sparkContext.broadcast(bits)
+
+    def sift(batch: pa.RecordBatch) -> dict:
+        high, low = batch["high"].to_numpy(), batch["low"].to_numpy()
+        passing = _passes(shared.value, depth, high, low)
+        return {"high": high[passing], "low": low[passing]}
+
+    return map_tasks(keys, lambda batches: map(sift, batches), _HASHES)

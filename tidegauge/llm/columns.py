@@ -1,0 +1,46 @@
+"""Column expressions on documents. A word is a run of anything but ASCII white space."""
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import quoted
+
+# Runs of white space other than one plain space, which needs no replacing.
+_IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots."""
+    return F.col(quoted(name))
+
+
+def text_of(name: str) -> Column:
+    """A text column in which null counts as empty."""
+    return F.coalesce(column(name).cast("string"), F.lit(""))
+
+
+def id_of(name: str) -> Column:
+    """An id column under the name ``id``."""
+    return column(name).cast("long").alias("id")
+
+
+def identified_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Just ``id`` and ``text``, which is never null."""
+    return documents.select(id_of(id_column), text_of(text_column).alias("text"))
+
+
+def single_spaced(text: Column) -> Column:
+    """The text with every run of white space replaced by one space."""
+    return F.regexp_replace(text, _IRREGULAR_SPACE, " ")
+
+
+def words_of(text: Column) -> Column:
+    """The words of a text, as an array."""
+    return F.array_remove(F.split(single_spaced(text), " "), "")
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and all else unchanged."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -1,0 +1,72 @@
+"""Connected components, by contraction inside tasks and then star rounds (Kiveris et al. 2014)."""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive, named
+from tidegauge.core.workspace import materialise, materialise_measured
+from tidegauge.llm.skew import join_salted
+from tidegauge.llm.tasks import map_runs
+from tidegauge.session import max_group_rows
+
+LINKS = "node long, lower long"
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links between ``node`` and a ``lower`` one: ``node`` and ``component``, the lowest node that it reaches.
+
+    A component's lowest node gets no row. Neither a component nor a node's links must fit into one task.
+    """
+    links, measured = materialise_measured(links.where("node > lower").select("node", "lower"), count="count(*)")
+    shares = max(math.ceil(measured["count"] / max_group_rows(links.sparkSession)), 1)
+
+    def contract(batch: pa.RecordBatch, _: np.ndarray) -> list[dict]:
+        return [star_links(batch["node"].to_numpy(), batch["lower"].to_numpy())]
+
+    dealt = derive(links, share=F.pmod(F.xxhash64("node"), F.lit(shares)))
+    links = materialise(map_runs(dealt, ["share"], contract, LINKS))
+    while shares > 1 and not _are_stars(links):
+        links = materialise(_small_stars(_large_stars(links)))
+    return links.withColumnRenamed("lower", "component")
+
+
+def star_links(left: np.ndarray, right: np.ndarray) -> dict:
+    """Replace links that lie in one task by one link from each node to the lowest that it reaches."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = roots != np.arange(len(nodes))
+    return {"node": nodes[moved], "lower": nodes[roots[moved]]}
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(*named(lowest="min(lower)"))
+
+
+def _large_stars(links: DataFrame) -> DataFrame:
+    """Hand every node's higher neighbours on to its lowest one."""
+    lowest = _lowest_neighbours(links).withColumnRenamed("node", "lower")
+    return join_salted(links, lowest, ["lower"], "node").select("node", *named(lower="coalesce(lowest, lower)"))
+
+
+def _small_stars(links: DataFrame) -> DataFrame:
+    """Link every node, and its lower neighbours, to the lowest of them."""
+    links = materialise(links.distinct())
+    joined = join_salted(links, _lowest_neighbours(links), ["node"], "lower")
+    return joined.select(*named(node="if(lower = lowest, node, lower)", lower="lowest")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other link."""
+    ends = links.selectExpr("stack(2, node, true, lower, false) AS (member, has_lower)")
+    degrees = ends.groupBy("member").agg(*named(degree="count(*)", has_lower="bool_or(has_lower)"))
+    return degrees.where("has_lower AND degree > 1").count() == 0

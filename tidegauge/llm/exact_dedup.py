@@ -1,0 +1,73 @@
+"""Exact deduplication by content hash, with a comparison of the bytes. Built-in functions only."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive, named
+from tidegauge.core.lookups import Lookup
+from tidegauge.llm.columns import id_of, single_spaced, text_of
+from tidegauge.llm.selection import carried, restored
+from tidegauge.llm.skew import salt_of
+
+Expression = Callable[[Column], Column]
+
+_VERDICT = ("keep_id", "group_size", "kept")
+_SLICE = ("hash", "salt")
+
+
+def md5_bytes(text: Column) -> Column:
+    """The 128-bit content hash."""
+    return F.unhex(F.md5(text))
+
+
+def mark_exact_duplicates(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    normalise: Expression = single_spaced,
+    content_hash: Expression = md5_bytes,
+) -> DataFrame:
+    """Append to every row ``keep_id`` (the smallest id with an equal text), ``group_size`` and ``kept``.
+
+    Texts of any length are equal if their bytes are, after ``normalise``; equal hashes aren't enough.
+    A null text is empty. Exactly one row of each group is kept, even if rows are repeated. A null id
+    counts as the highest. Input columns named like the three new ones are replaced. No rows give no rows.
+    """
+    judged = _judged(documents, id_column, normalise(text_of(text_column)), content_hash)
+    return judged.select(*restored(documents, *_VERDICT))
+
+
+def drop_exact_duplicates(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", normalise: Expression = single_spaced
+) -> DataFrame:
+    """The rows that ``mark_exact_duplicates`` keeps, with all their columns unchanged."""
+    judged = _judged(documents, id_column, normalise(text_of(text_column)), md5_bytes)
+    return judged.where("kept").select(*restored(documents))
+
+
+def _judged(documents: DataFrame, id_column: str, text: Column, content_hash: Expression) -> DataFrame:
+    """A hash group is dealt by id into salted slices, so a huge group of copies is spread over all tasks."""
+    rows = documents.select(id_of(id_column), text.alias("text"), *carried(documents))
+    rows = derive(rows, hash=content_hash(F.col("text")), salt=salt_of(documents.sparkSession, "id"))
+    slices = rows.groupBy(*_SLICE).count().withColumn("members", F.sum("count").over(Window.partitionBy("hash")))
+    shared = Lookup(slices.where("members > 1").select(*_SLICE), _SLICE)
+
+    alone = derive(shared.attach_to(rows, "anti"), keep_id="id", group_size="1L", kept="true")
+    return alone.unionByName(_compare_bytes(shared.attach_to(rows, "semi")))
+
+
+def _compare_bytes(members: DataFrame) -> DataFrame:
+    """Tell the texts of each slice apart, and then compare just one copy of each across the slices."""
+    by_text = Window.partitionBy(*_SLICE).orderBy("text")
+    by_text_and_id = by_text.orderBy("text", F.asc_nulls_last("id"))
+    members = derive(members, place=F.row_number().over(by_text_and_id), variant=F.rank().over(by_text))
+
+    variants = members.groupBy(*_SLICE, "variant", "text").agg(*named(first_id="min(id)", copies="count(*)"))
+    equal = Window.partitionBy("hash", "text")
+    groups = variants.select(
+        *_SLICE, "variant", *named(keep_id=F.min("first_id").over(equal), group_size=F.sum("copies").over(equal))
+    )
+    judged = members.join(groups, [*_SLICE, "variant"])
+    return derive(judged, kept="id <=> keep_id AND place = variant").drop("place", "variant")

@@ -1,0 +1,86 @@
+"""Patched frame-of-reference coding of unsigned 32-bit integers (Zukowski et al. 2006).
+
+Each block of 256 values is stored as its minimum and the differences from it, at a width that fits
+most of them. The upper bits of the others go to an exception list. A segment holds, little-endian:
+
+- a header: the mark ``PFR1``, the number of values, and the bytes per exception;
+- the block index: per block its minimum, first plane and first exception, and one closing entry;
+- the planes: for each bit of a block's width, 32 bytes with that bit of every difference;
+- the exceptions' places in their blocks, one byte each, and then their upper bits.
+"""
+
+import math
+import struct
+
+import numpy as np
+
+from tidegauge.llm.arrays import offsets_of, owners_of
+
+BLOCK = 256
+
+_MARK = b"PFR1"
+_HEADER = "<4sII"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+_ENTRY = np.dtype([("minimum", "<u4"), ("plane", "<u4"), ("exception", "<u4")])
+_PLANE_BYTES = BLOCK // 8
+
+
+def encode(values: np.ndarray, percentile: float = 0.9) -> bytes:
+    """One segment. A block's width is the smallest that fits this share of its differences."""
+    blocks = np.pad(values.astype(np.uint32), (0, -len(values) % BLOCK), "edge").reshape(-1, BLOCK)
+    minimums = blocks.min(axis=1)
+    differences = blocks - minimums[:, None]
+    typical = np.sort(differences, axis=1)[:, max(math.ceil(percentile * BLOCK), 1) - 1]
+    widths = np.frexp(typical)[1].astype(np.uint32)
+
+    overflow = (differences >> widths[:, None]).ravel()
+    outliers = np.flatnonzero(overflow != 0)
+    upper_bits = overflow[outliers]
+    upper_bits = upper_bits.astype(np.min_scalar_type(upper_bits.max(initial=0)).newbyteorder("<"))
+
+    index = np.zeros(len(blocks) + 1, _ENTRY)
+    index["minimum"][:-1] = minimums
+    index["plane"] = offsets_of(widths)
+    index["exception"] = np.searchsorted(outliers, np.arange(len(index)) * BLOCK)
+
+    planes = np.empty((index["plane"][-1], _PLANE_BYTES), np.uint8)
+    for bit in range(widths.max(initial=0)):
+        wide = np.flatnonzero(widths > bit)
+        planes[index["plane"][wide] + bit] = np.packbits(differences[wide] & (1 << bit) != 0, axis=1)
+
+    header = struct.pack(_HEADER, _MARK, len(values), upper_bits.itemsize)
+    sections = index, planes, (outliers % BLOCK).astype(np.uint8), upper_bits
+    return header + b"".join(part.tobytes() for part in sections)
+
+
+def decode(segment: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """The values from ``start`` up to ``stop``. Only the blocks that hold them are unpacked."""
+    count, index, planes, places, upper_bits = _sections(segment)
+    start, stop, _ = slice(start, stop).indices(count)
+    if stop <= start:
+        return np.empty(0, np.uint32)
+    entries = index[start // BLOCK : math.ceil(stop / BLOCK) + 1]
+    widths = np.diff(entries["plane"])
+
+    blocks = np.zeros((len(widths), BLOCK), np.uint32)
+    for bit in range(widths.max()):
+        wide = np.flatnonzero(widths > bit)
+        blocks[wide] |= np.unpackbits(planes[entries["plane"][wide] + bit], axis=1).astype(np.uint32) << bit
+
+    patched, patches = owners_of(entries["exception"]), slice(*entries["exception"][[0, -1]])
+    blocks[patched, places[patches]] |= upper_bits[patches].astype(np.uint32) << widths[patched]
+    blocks += entries["minimum"][:-1, None]
+    return blocks.ravel()[start % BLOCK :][: stop - start]
+
+
+def _sections(segment: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    mark, count, exception_bytes = struct.unpack_from(_HEADER, segment)
+    if mark != _MARK:
+        raise ValueError("not a frame-of-reference segment")
+    index = np.frombuffer(segment, _ENTRY, math.ceil(count / BLOCK) + 1, _HEADER_BYTES)
+    _, plane_count, exception_count = index[-1].tolist()
+    rest = np.frombuffer(segment, np.uint8, offset=_HEADER_BYTES + index.nbytes)
+    planes, places, upper_bits = np.split(rest, np.cumsum([plane_count * _PLANE_BYTES, exception_count]))
+    if len(rest) != plane_count * _PLANE_BYTES + exception_count * (1 + exception_bytes):
+        raise ValueError("the segment's length doesn't match its index")
+    return count, index, planes.reshape(-1, _PLANE_BYTES), places, upper_bits.view(f"<u{exception_bytes}")

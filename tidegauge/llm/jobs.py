@@ -1,0 +1,105 @@
+"""Ready-made jobs: each applies one operator, with its production settings, to a whole table of a folder."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import named
+from tidegauge.core.workspace import output_folder
+from tidegauge.llm.columns import single_spaced, text_of
+from tidegauge.llm.embedding_dedup import embedding_components
+from tidegauge.llm.exact_dedup import mark_exact_duplicates
+from tidegauge.llm.html_extraction import extract_main_text
+from tidegauge.llm.mixing import Mix, mix_sources
+from tidegauge.llm.packing import pack_documents
+from tidegauge.llm.simhash_dedup import simhash_components
+from tidegauge.llm.substring_dedup import remove_repeated_passages
+from tidegauge.llm.tables import read_corpus_table
+from tidegauge.llm.token_files import read_token_files, write_token_files
+from tidegauge.llm.toxicity import ToxicityScorer
+from tidegauge.llm.url_filter import RULES, judge_urls
+
+END_ID = 2
+SEQUENCE_LENGTH = 1024
+TOXICITY_THRESHOLD = 0.7
+SIMHASH = {"shingle_words": 3, "max_distance": 2}
+SOURCE_MIX = Mix(weights=(5, 2, 1), budget=1.5, max_epochs=2)
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.98 or more."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the URL of every page. URLs that no rule fits are allowed."""
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), spark.createDataFrame(URL_RULES, RULES))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words in 13-word runs that an earlier document also has, and digest what is left."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", *named(kept_sha256="sha2(text, 256)"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learnt from the labels that aren't held out."""
+    scored = ToxicityScorer().score(read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", *named(held_out=_is_held_out(), score="score", predicted=predicted))
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints of 3-word shingles are linked by 2 or fewer differing bits."""
+    found = simhash_components(read_corpus_table(spark, data_dir, "documents"), **SIMHASH)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, and tell how many words the mix takes from each document."""
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"), SOURCE_MIX).usage()
+
+
+def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as compressed token ids to ``<output_dir>/tokens``, and digest what is read back."""
+    path = f"{output_folder(spark, output_dir)}/tokens"
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), path, END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", *named(ids_crc32="crc32(ids)"))
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose texts differ in nothing but the kind and amount of white space."""
+    digest = F.sha2(single_spaced(text_of("text")), 256).alias("text_sha256")
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", digest)
+    return mark_exact_duplicates(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and tell where each piece lies."""
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", *named(n_chars="bigint(length(text))"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A third is held out, to measure them."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The packed pieces of the documents, with their ids and a checksum of them."""
+    pieces = pack_documents(documents, END_ID, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -1,0 +1,131 @@
+"""Packing documents into training sequences by bounded-space online best fit (Csirik and Johnson 2001)."""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.llm.arrays import binary_array, offsets_of, owners_of, ranges, run_offsets
+from tidegauge.llm.columns import identified_texts
+from tidegauge.llm.tasks import Batches, map_tasks, slices, text_slices
+from tidegauge.llm.tokens import Encoder, shared_encoder
+
+_PIECES = "id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+_SEQUENCE_BITS = 32
+
+
+class OpenBins:
+    """At most ``limit`` sequences that still have room. Bit ``n`` of a bitset says that one has ``n`` free places."""
+
+    def __init__(self, capacity: int, limit: int, first_id: int = 0):
+        self.capacity, self._limit, self._next_id = capacity, limit, first_id
+        self._free_spaces = 0
+        self._by_free_space: dict[int, list[int]] = defaultdict(list)
+        self._count = 0
+
+    def place(self, length: int) -> tuple[int, int]:
+        """Put a piece into the tightest bin that takes it, or else a new one. Returns the bin and the offset."""
+        if fitting := self._free_spaces >> length:
+            free = length + _lowest_bit(fitting)
+            chosen = self._take(free)
+        else:
+            free, chosen = self.capacity, self._next_id
+            self._next_id += 1
+        if free > length:
+            self._put(chosen, free - length)
+        if self._count > self._limit:
+            self._close_fullest()
+        return chosen, self.capacity - free
+
+    def _close_fullest(self) -> None:
+        self._take(_lowest_bit(self._free_spaces))
+
+    def _put(self, chosen: int, free: int) -> None:
+        self._by_free_space[free].append(chosen)
+        self._free_spaces |= 1 << free
+        self._count += 1
+
+    def _take(self, free: int) -> int:
+        bins = self._by_free_space[free]
+        if len(bins) == 1:
+            self._free_spaces ^= 1 << free
+        self._count -= 1
+        return bins.pop()
+
+
+def pack_documents(
+    documents: DataFrame,
+    end_id: int,
+    sequence_length: int = 1024,
+    vocabulary: str | None = None,
+    open_bins: int = 1024,
+    lane_bytes: int = 8 << 20,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Encode every whole text, append ``end_id``, and place it in a sequence of at most ``sequence_length`` ids.
+
+    Only longer documents are cut, into full pieces after a first one that may be shorter. Returns per
+    piece the id column, ``piece``, ``start`` in its document, ``length``, ``ids`` (little-endian, 32 bits
+    each), ``sequence_id`` and ``offset``. Documents are dealt by a hash into lanes of about ``lane_bytes``
+    of text, each with its own bins, so the result depends neither on partitions nor on retries.
+
+    A null or empty text is just the end id. Every row is packed, also repeated rows and those with a null
+    id. Of equally tight bins, the one used last is taken. Other columns are ignored. No rows give no rows.
+    """
+    encoder = shared_encoder(documents.sparkSession, vocabulary, end_id)
+    texts = identified_texts(documents, id_column, text_column)
+    lanes = math.ceil((texts.selectExpr("sum(octet_length(text) + 1L)").first()[0] or 1) / lane_bytes)
+
+    def pack(batches: Batches) -> Iterator[dict]:
+        lane, bins = None, None
+        one_lane_each = (part for batch in batches for part in slices(batch, run_offsets(batch["lane"].to_numpy())))
+        for batch in text_slices(one_lane_each):
+            if batch["lane"][0].as_py() != lane:
+                lane = batch["lane"][0].as_py()
+                bins = OpenBins(sequence_length, open_bins, lane << _SEQUENCE_BITS)
+            yield _packed_pieces(batch, encoder(), bins)
+
+    dealt = texts.withColumn("lane", F.pmod(F.xxhash64("id", "text"), F.lit(lanes)))
+    in_order = dealt.repartition("lane").sortWithinPartitions("lane", "id", "text")
+    return map_tasks(in_order, pack, _PIECES).withColumnRenamed("id", id_column)
+
+
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """Per ``sequence_id`` its ``ids`` and the ``lengths`` of its pieces, from which attention masks are made."""
+    parts = pieces.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, length, ids))) AS parts"))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    return parts.select("sequence_id", joined.alias("ids"), F.col("parts.length").alias("lengths"))
+
+
+def _packed_pieces(batch: pa.RecordBatch, encoder: Encoder, bins: OpenBins) -> dict:
+    ids, offsets = encoder.encode(batch["text"])
+    sizes = np.diff(offsets)
+    counts = -(-sizes // bins.capacity)
+    piece_offsets = offsets_of(counts)
+    lengths = np.full(piece_offsets[-1], bins.capacity)
+    lengths[piece_offsets[:-1]] = sizes - (counts - 1) * bins.capacity
+
+    # The pieces that arrive together are offered longest first, which leaves the short ones to fill gaps.
+    order = np.argsort(-lengths, kind="stable")
+    places = np.empty((len(lengths), 2), np.int64)
+    places[order] = [bins.place(length) for length in lengths[order].tolist()]
+
+    owners, cuts = owners_of(piece_offsets), offsets_of(lengths)
+    return {
+        "id": batch["id"].take(owners),
+        "piece": ranges(np.zeros_like(counts), counts),
+        "start": cuts[:-1] - offsets[owners],
+        "length": lengths,
+        "ids": binary_array(ids, cuts),
+        "sequence_id": places[:, 0],
+        "offset": places[:, 1],
+    }
+
+
+def _lowest_bit(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1

@@ -1,0 +1,56 @@
+"""Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven 2016).
+
+A filter's direction joins one random unit word for each block of coordinates, so a few hundred words
+stand for millions of filters, and the directions near a vector can be listed without trying them all.
+"""
+
+import math
+from statistics import NormalDist
+
+import numpy as np
+
+from tidegauge.llm.arrays import ranges
+
+_MAX_WORDS = 16384
+# The fixed cap height lets a random vector pass about this many filters.
+_CAPS_PER_VECTOR = 2
+
+
+class ProductCode:
+    """At least ``filters`` directions in a space of ``dimensions``. Equal arguments give equal codes."""
+
+    def __init__(self, dimensions: int, filters: int, seed: int):
+        blocks = max(math.ceil(math.log(filters, _MAX_WORDS)), 2)
+        word_count, width = max(math.ceil(filters ** (1 / blocks)), 3), math.ceil(dimensions / blocks)
+        random = np.random.default_rng([seed, dimensions])
+        words = random.standard_normal((blocks, word_count, width))
+        self.words = words / np.linalg.norm(words, axis=2, keepdims=True) / math.sqrt(blocks)
+        self.coordinates = random.permutation(blocks * width).reshape(blocks, width)
+        self.spread = 1 / math.sqrt(blocks * width)
+        self.height = -NormalDist().inv_cdf(_CAPS_PER_VECTOR / word_count**blocks) * self.spread
+
+    def block_scores(self, units: np.ndarray) -> np.ndarray:
+        """By block, vector and word: the word's part in the inner product with a direction."""
+        padded = np.pad(units, ((0, 0), (0, self.coordinates.size - units.shape[1])))
+        return np.stack([padded[:, places] @ words.T for places, words in zip(self.coordinates, self.words)])
+
+    def decode(self, units: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a unit vector's place and a filter whose direction exceeds its cap height, by place.
+
+        The height is lowered for a vector until it lies ``margin`` standard deviations under its best
+        direction. Otherwise a vector at the rim of its only cap would lose its neighbours.
+        """
+        scores = self.block_scores(units)
+        best = scores.max(axis=2)
+        slack = np.maximum(best.sum(axis=0) - self.height, margin * self.spread)
+        places, filters, left = np.arange(len(units)), np.zeros(len(units), np.int64), slack
+        for losses in best[:, :, None] - scores:
+            # Extend a prefix only by words that still exceed the height if all later blocks do their best.
+            owners, words = np.nonzero(losses <= slack[:, None])
+            counts = np.bincount(owners, minlength=len(units))[places]
+            tried = words[ranges(np.searchsorted(owners, places), counts)]
+            places = np.repeat(places, counts)
+            filters = np.repeat(filters, counts) * losses.shape[1] + tried
+            left = np.repeat(left, counts) - losses[places, tried]
+            places, filters, left = places[left >= 0], filters[left >= 0], left[left >= 0]
+        return places, filters

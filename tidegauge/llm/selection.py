@@ -1,0 +1,36 @@
+"""Applying decisions to a table of documents, whose columns all pass unchanged."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.lookups import Lookup, attach
+from tidegauge.llm.columns import column, id_of, text_of
+
+
+def carried(documents: DataFrame) -> list[Column]:
+    """All columns under numbers for names, so that none can clash with an operator's own."""
+    return [column(name).alias(f"_{place}") for place, name in enumerate(documents.columns)]
+
+
+def restored(documents: DataFrame, *added: str) -> list[Column | str]:
+    """The carried columns under their own names, and then the ``added`` ones, which replace their namesakes."""
+    numbered = enumerate(documents.columns)
+    return [*(F.col(f"_{place}").alias(name) for place, name in numbered if name.lower() not in added), *added]
+
+
+def without_ids(documents: DataFrame, rejected: DataFrame, id_column: str) -> DataFrame:
+    """The documents whose id isn't among those of ``rejected``. Rows without an id stay."""
+    ids = rejected.select(id_of(id_column)).where("id IS NOT NULL")
+    rows = documents.select(id_of(id_column), *carried(documents))
+    return attach(rows, ids, ["id"], "anti").select(*restored(documents))
+
+
+def one_row_per_id(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Of rows that share an id, keep one with the lowest text. Rows without an id all stay."""
+    ids = documents.select(id_of(id_column)).where("id IS NOT NULL")
+    repeated = Lookup(ids.groupBy("id").count().where("count > 1").select("id"), ["id"])
+    if not repeated.measured["count"]:
+        return documents
+    rows = documents.select(id_of(id_column), text_of(text_column).alias("text"), *carried(documents))
+    chosen = repeated.attach_to(rows, "semi").groupBy("id").agg(F.min_by(F.struct(*rows.columns), "text").alias("row"))
+    return repeated.attach_to(rows, "anti").unionByName(chosen.select("row.*")).select(*restored(documents))

@@ -1,0 +1,136 @@
+"""Near-duplicate texts, by SimHash fingerprints (Charikar 2002) and sharded BK-trees.
+
+Fingerprints within ``r`` bits agree on one of ``r + 1`` bands, so each band's value selects a bucket in
+which to look. A bucket is one shard with one tree, unless it is crowded. Then it is cut into shards of
+bounded size, whose trees are broadcast to each other; beyond the broadcast limit they are shuffled.
+"""
+
+from collections.abc import Iterator
+from itertools import batched, repeat
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh64_digest
+
+from tidegauge.core.columns import derive, named
+from tidegauge.core.lookups import Lookup
+from tidegauge.core.tasks import pack, unpack
+from tidegauge.core.workspace import materialise
+from tidegauge.llm.arrays import owners_of
+from tidegauge.llm.bk_trees import Forest
+from tidegauge.llm.columns import column, identified_texts
+from tidegauge.llm.components import LINKS, connected_components, star_links
+from tidegauge.llm.selection import one_row_per_id, without_ids
+from tidegauge.llm.skew import join_salted
+from tidegauge.llm.tasks import Batches, map_runs, map_tasks, map_texts, slices
+from tidegauge.session import max_group_rows
+
+_SHINGLES_AT_ONCE = 60_000
+
+
+def fingerprint(text: bytes, shingle_words: int = 3, seed: int = 42) -> int:
+    """The bits that are set in the XXH64 of over half of the lower-cased shingles, as a signed number."""
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    votes, count = np.zeros(64, np.int64), 0
+    for hashes in batched(map(xxh64_digest, shingles, repeat(seed)), _SHINGLES_AT_ONCE):
+        votes += np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64).sum(0, np.uint16)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
+
+
+def simhash_components(
+    documents: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    seed: int = 42,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Per row the id column, its ``fingerprint`` and ``component_id``, the smallest id that links lead to.
+
+    Fingerprints that differ in at most ``max_distance`` bits are linked. Whole texts count, however
+    long. A text shorter than a shingle is one shingle; a null or blank one has the fingerprint zero, and
+    links like any other. Repeated rows each get a row, and rows that share an id may join their
+    components. A row with a null id only takes the component of an equal fingerprint, or else null.
+    Other columns are ignored. No rows give no rows.
+    """
+
+    def fingerprints(batch: pa.RecordBatch) -> dict:
+        texts = batch["text"].cast(pa.large_binary()).to_pylist()
+        return {"id": batch["id"], "fingerprint": [fingerprint(text, shingle_words, seed) for text in texts]}
+
+    texts = identified_texts(documents, id_column, text_column)
+    printed = materialise(map_texts(texts, fingerprints, "id long, fingerprint long"))
+    return fingerprint_components(printed, max_distance).withColumnRenamed("id", id_column)
+
+
+def drop_near_duplicates(
+    documents: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Of each component, one row with the smallest id, all columns unchanged. Rows with a null id stay."""
+    documents = one_row_per_id(documents, id_column, text_column)
+    found = simhash_components(documents, shingle_words, max_distance, id_column=id_column, text_column=text_column)
+    return without_ids(documents, found.where(column(id_column) != F.col("component_id")), id_column)
+
+
+def fingerprint_components(printed: DataFrame, max_distance: int) -> DataFrame:
+    """Append ``component_id`` to rows of ``id`` and ``fingerprint``. Equal fingerprints are searched for once."""
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must lie between 0 and 63")
+    distinct = materialise(printed.where("id IS NOT NULL").groupBy("fingerprint").agg(*named(node="min(id)")))
+    components = connected_components(_links(distinct, max_distance))
+    classes = distinct.join(components, "node", "left")
+    classes = classes.select("fingerprint", *named(component_id="coalesce(component, node)"))
+    return join_salted(printed, classes, ["fingerprint"], "id").select("id", "fingerprint", "component_id")
+
+
+def _links(distinct: DataFrame, radius: int) -> DataFrame:
+    shard_rows = max_group_rows(distinct.sparkSession)
+    masks = [sum(1 << bit for bit in range(band, 64, radius + 1)) for band in range(radius + 1)]
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed]
+    members = derive(distinct, bucket=F.explode(F.array(*buckets)))
+    sizes = members.groupBy("bucket").agg(*named(shards=f"ceil(count(*) / {shard_rows})"))
+    crowded = Lookup(sizes.where("shards > 1"), ["bucket"])
+
+    def search_own_trees(batch: pa.RecordBatch, offsets: np.ndarray) -> list[dict]:
+        forest, nodes = Forest.build(batch["fingerprint"].to_numpy(), offsets), batch["node"].to_numpy()
+        return [_found_links(forest.search(forest.fingerprints, offsets[owners_of(offsets)], radius), nodes, nodes)]
+
+    links = map_runs(crowded.attach_to(members, "anti"), ["bucket"], search_own_trees, LINKS)
+    if crowded.measured["count"]:
+        links = links.union(_links_across_shards(crowded.attach_to(members, "inner"), radius))
+    return links
+
+
+def _links_across_shards(members: DataFrame, radius: int) -> DataFrame:
+    def build(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
+        for shard in slices(batch, offsets):
+            forest = Forest.build(shard["fingerprint"].to_numpy(), np.array([0, len(shard)]))
+            tree = pack(forest._asdict() | {"nodes": shard["node"].to_numpy()})
+            yield {"bucket": shard["bucket"][:1], "shard": shard["shard"][:1], "tree": [tree]}
+
+    def search(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                asking, tree = unpack(pair["asking"]), unpack(pair["tree"])
+                nodes, roots = tree.pop("nodes"), np.zeros_like(asking["nodes"])
+                yield _found_links(Forest(**tree).search(asking["fingerprints"], roots, radius), asking["nodes"], nodes)
+
+    dealt, keys = derive(members, shard="pmod(xxhash64(fingerprint), shards)"), ["bucket", "shard"]
+    trees = Lookup(map_runs(dealt, keys, build, "bucket long, shard long, tree binary"), keys)
+    # Each shard asks its own tree and those before it.
+    asking = trees.rows.select("bucket", *named(shard="explode(sequence(0L, shard))", asking="tree"))
+    return map_tasks(trees.attach_to(asking, "inner").select("asking", "tree"), search, LINKS)
+
+
+def _found_links(matches: Iterator[tuple[np.ndarray, np.ndarray]], asking: np.ndarray, nodes: np.ndarray) -> dict:
+    queries, found = map(np.concatenate, zip(*matches))
+    return star_links(asking[queries], nodes[found])

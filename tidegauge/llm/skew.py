@@ -1,0 +1,52 @@
+"""Joins and running totals that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salt_of(spark: SparkSession, *columns: Column | str) -> Column:
+    """A repeatable number that deals the rows of any one key over the whole width of a shuffle."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_width(spark)))
+
+
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a table with one row per key, dealing each key's rows out by the column ``spread_by``.
+
+    A row of ``table`` is copied once for each salt that its key has, so rare keys cost no copies.
+    """
+    salted = rows.withColumn("_salt", salt_of(rows.sparkSession, spread_by))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def hash_stripe(spark: SparkSession, hashed: str) -> Column:
+    """The leading bits of a 64-bit hash: even stripes, for ``total_before`` in the order of that hash."""
+    return F.shiftright(hashed, 64 - shuffle_width(spark).bit_length())
+
+
+def total_before(
+    rows: DataFrame, name: str, amount: Column, by: Sequence[str], order: Sequence[Column | str], stripe: Column
+) -> DataFrame:
+    """Append, as ``name``, the sum of ``amount`` over the earlier rows of each group.
+
+    ``stripe`` cuts a group into parts that fit a task, and never falls as ``order`` rises. Only the
+    stripes' totals meet in one place. ``rows`` is read twice, and must be the same both times.
+    """
+
+    def earlier(value: Column, keys: Sequence[str], ordering: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(value).over(window) - value
+
+    keys = [*by, "_stripe"]
+    striped = rows.withColumn("_stripe", stripe)
+    totals = striped.groupBy(*keys).agg(F.sum(amount).alias("_total"))
+    bases = totals.select(*keys, earlier(F.col("_total"), by, ["_stripe"]).alias("_base"))
+    placed = striped.join(bases, keys).withColumn(name, F.col("_base") + earlier(amount, keys, order))
+    return placed.drop("_stripe", "_base")

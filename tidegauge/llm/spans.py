@@ -1,0 +1,41 @@
+"""Spans of words in documents, shuffled in bundles and merged per document."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tidegauge.llm.arrays import items_of, list_array, owners_of, run_offsets, scrambled
+from tidegauge.llm.tasks import map_runs
+
+BUNDLES = "bucket long, ids array<long>, starts array<int>, lengths array<int>"
+
+
+def bundled(buckets: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row per ``bucket``, with its share of each column as a list. That is far cheaper to shuffle than rows."""
+    order = np.argsort(buckets, kind="stable")
+    offsets = run_offsets(buckets[order])
+    lists = {name: list_array(values[order], offsets) for name, values in columns.items()}
+    return {"bucket": buckets[order][offsets[:-1]].astype(np.int64)} | lists
+
+
+def bundled_by_document(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bucket_count: int) -> dict:
+    """Bundles of spans in which a document always has the same bucket."""
+    return bundled(scrambled(ids.astype(np.uint64)) % bucket_count, ids=ids, starts=starts, lengths=lengths)
+
+
+def merge_spans(bundles: DataFrame) -> DataFrame:
+    """Per ``id``, the ``starts`` and ``ends`` of the longest stretches that its spans cover, in order."""
+
+    def merge(batch: pa.RecordBatch, _: np.ndarray) -> list[dict]:
+        ids, starts, lengths = (items_of(batch[name]) for name in ("ids", "starts", "lengths"))
+        order = np.lexsort((starts, ids))
+        ids, starts, ends = ids[order], starts[order], (starts + lengths)[order]
+        # Lifting each document above the one before lets a single running maximum serve them all.
+        lift = owners_of(run_offsets(ids)) << 32
+        reach = np.maximum.accumulate(lift + ends)
+        firsts = np.flatnonzero(np.concatenate([[True], (lift + starts)[1:] > reach[:-1]]))
+        offsets = run_offsets(ids[firsts])
+        merged = {"starts": starts[firsts], "ends": np.maximum.reduceat(ends, firsts)}
+        return [{"id": ids[firsts][offsets[:-1]]} | {name: list_array(at, offsets) for name, at in merged.items()}]
+
+    return map_runs(bundles, ["bucket"], merge, "id long, starts array<int>, ends array<int>")

@@ -1,0 +1,158 @@
+"""A suffix tree over the words of many documents, built as subtrees that each fit a task (Mansour et al. 2011).
+
+Suffixes go to a group by their first word; where that would crowd the group, by a longer prefix. All
+suffixes with the same prefix meet, so every subtree is whole. The tree is cut off at a fixed depth: a
+node that deep with leaves in several documents is a repeat, and longer repeats are chains of those.
+"""
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import named
+from tidegauge.llm.arrays import binary_array, bytes_of, items_of, owners_of, run_offsets, scrambled
+from tidegauge.llm.skew import join_salted
+from tidegauge.llm.spans import BUNDLES, bundled, bundled_by_document
+from tidegauge.llm.tasks import map_runs, map_tasks, map_texts, slices
+from tidegauge.llm.words import Words, spaced_word_offsets
+from tidegauge.session import max_broadcast_bytes
+
+_SAMPLED_PER_GROUP = 2048
+_TOO_COMMON = -1
+_SUFFIXES = "bucket long, ids array<long>, starts array<int>, words binary"
+
+
+class Partitioning(NamedTuple):
+    """For each of the prefix ``lengths``, prefixes are hashed into cells, and a bit marks each ``crowded`` cell."""
+
+    lengths: list[int]
+    crowded: np.ndarray
+
+    def cells(self, words: Words, suffixes: np.ndarray, level: int) -> np.ndarray:
+        """The cell of each suffix's prefix of ``lengths[level]`` words."""
+        return (words.hashes(suffixes, self.lengths[level]) % (8 * self.crowded.shape[1])).astype(np.int64)
+
+    def groups(self, words: Words, suffixes: np.ndarray) -> np.ndarray:
+        """A number for the first cell of each suffix that isn't crowded, or -1 if even the last one is."""
+        groups, waiting = np.full(len(suffixes), _TOO_COMMON), np.arange(len(suffixes))
+        for level, bits in enumerate(self.crowded):
+            cells = self.cells(words, suffixes[waiting], level)
+            fits = bits[cells >> 3] >> (cells & 7) & 1 == 0
+            groups[waiting[fits]] = level * 8 * len(bits) + cells[fits]
+            waiting = waiting[~fits]
+        return groups
+
+
+def partition_suffixes(passages: DataFrame, suffix_count: int, depth: int, group_size: int) -> Partitioning:
+    """Find the cells with over ``group_size`` suffixes. Sizes are estimated; they never affect a result."""
+    size = math.ceil(2 * max(suffix_count, 1) / group_size / 8)
+    lengths = sorted({min(2**power, depth) for power in range(depth.bit_length() + 1)})
+    # If the bitmaps would exceed the broadcast limit, the shortest prefixes aren't tried.
+    lengths = lengths[-max(max_broadcast_bytes(passages.sparkSession) // size, 1) :]
+    stride = max(group_size // _SAMPLED_PER_GROUP, 1)
+
+    def count_cells(batch: pa.RecordBatch) -> dict:
+        words, layout = Words(batch["text"]), Partitioning(lengths, np.empty((0, size)))
+        suffixes = words.run_starts(depth)
+        sample = suffixes[scrambled((suffixes + batch["id"][0].as_py()).astype(np.uint64)) % stride == 0]
+        cells = [level * 8 * size + layout.cells(words, sample, level) for level in range(len(lengths))]
+        return dict(zip(("cell", "count"), np.unique(cells, return_counts=True)))
+
+    counts = map_texts(passages, count_cells, "cell long, count long").groupBy("cell").agg(*named(count="sum(count)"))
+    marked = counts.where(F.col("count") * stride > group_size).groupBy(F.expr("cell div 64 AS place"))
+    marked = marked.agg(*named(bits="bit_or(shiftleft(1L, int(cell % 64)))")).toArrow()
+    bits = np.zeros(math.ceil(len(lengths) * size / 8), "<i8")
+    bits[marked["place"].to_numpy()] = marked["bits"].to_numpy()
+    return Partitioning(lengths, bits.view(np.uint8)[: len(lengths) * size].reshape(len(lengths), size))
+
+
+def deep_nodes(suffixes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Grow a subtree top-down (Giegerich, Kurtz and Stoye 2003), for a matrix with one suffix per row.
+
+    Returns the rows under the internal nodes of full depth that span several documents, and for each
+    the earliest document of its node. A branch within one document can hold no such node, and is left shut.
+    """
+    rows, nodes, alphabet = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64), suffixes.max(initial=0) + 1
+    for next_words in suffixes.T:
+        edges = nodes * alphabet + next_words[rows]
+        order = np.argsort(edges, kind="stable")
+        rows, children = rows[order], run_offsets(edges[order])
+        nodes, owners = owners_of(children), documents[rows]
+        spans_documents = np.zeros(len(children), bool)
+        spans_documents[nodes[owners != owners[children[nodes]]]] = True
+        rows, nodes = rows[spans_documents[nodes]], nodes[spans_documents[nodes]]
+    leaves = run_offsets(nodes)
+    return rows, np.repeat(np.minimum.reduceat(documents[rows], leaves[:-1]), np.diff(leaves))
+
+
+class SuffixTree:
+    """The tree over ``passages``: rows of a document's ``id``, a ``start`` in it, and the ``text`` from there.
+
+    Its methods return, as bundled spans, the windows of ``depth`` words that an earlier document also has.
+    """
+
+    def __init__(self, passages: DataFrame, suffix_count: int, depth: int, group_size: int):
+        partitioning = partition_suffixes(passages, suffix_count, depth, group_size)
+        self.has_common_windows = bool(partitioning.crowded[-1].any())
+        self._partitioning = passages.sparkSession.sparkContext.broadcast(tuple(partitioning))
+        self._passages, self._depth = passages, depth
+        self._span_buckets = math.ceil(max(suffix_count, 1) / group_size)
+
+    def repeats_in_subtrees(self, wave: int, waves: int) -> DataFrame:
+        """Build and read one of ``waves`` shares of the subtrees."""
+        partitioning, depth, span_buckets = self._partitioning, self._depth, self._span_buckets
+
+        def send_suffixes(batch: pa.RecordBatch) -> dict:
+            words = Words(batch["text"])
+            suffixes = words.run_starts(depth)
+            groups = Partitioning(*partitioning.value).groups(words, suffixes)
+            is_due = (groups != _TOO_COMMON) & (groups % waves == wave)
+            bundles = bundled(groups[is_due], firsts=suffixes[is_due], **_places(batch, words, suffixes[is_due]))
+            firsts, offsets = items_of(bundles["firsts"]), bundles["firsts"].offsets.to_numpy()
+            return bundles | {"words": words.joined(firsts, np.full(len(firsts), depth), offsets)}
+
+        def read_subtrees(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
+            found = [_later_occurrences(group, depth) for group in slices(batch, offsets)]
+            ids, starts = map(np.concatenate, zip(*found))
+            yield bundled_by_document(ids, starts, np.full(len(ids), depth), span_buckets)
+
+        return map_runs(map_texts(self._passages, send_suffixes, _SUFFIXES), ["bucket"], read_subtrees, BUNDLES)
+
+    def repeats_of_common_windows(self) -> DataFrame:
+        """Where even full-depth prefixes crowd a cell, each is a deep node itself, and its leaves stay spread out."""
+        partitioning, depth, span_buckets = self._partitioning, self._depth, self._span_buckets
+
+        def list_leaves(batch: pa.RecordBatch) -> dict:
+            words = Words(batch["text"])
+            suffixes = words.run_starts(depth)
+            suffixes = suffixes[Partitioning(*partitioning.value).groups(words, suffixes) == _TOO_COMMON]
+            paths = words.joined(suffixes, np.full(len(suffixes), depth), np.arange(len(suffixes) + 1))
+            return _places(batch, words, suffixes) | {"path": paths}
+
+        def bundle(batch: pa.RecordBatch) -> dict:
+            ids, starts = batch["ids"].to_numpy(), batch["starts"].to_numpy()
+            return bundled_by_document(ids, starts, np.full(len(ids), depth), span_buckets)
+
+        leaves = map_texts(self._passages, list_leaves, "path binary, ids long, starts int")
+        nodes = leaves.groupBy("path").agg(*named(earliest="min(ids)"))
+        later = join_salted(leaves, nodes, ["path"], "ids").where("ids > earliest").select("ids", "starts")
+        return map_tasks(later, lambda batches: map(bundle, batches), BUNDLES)
+
+
+def _places(passages: pa.RecordBatch, words: Words, suffixes: np.ndarray) -> dict:
+    rows, places = words.locate(suffixes)
+    return {"ids": passages["id"].to_numpy()[rows], "starts": passages["start"].to_numpy()[rows] + places}
+
+
+def _later_occurrences(group: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    data, _ = bytes_of(group["words"])
+    suffixes = binary_array(data, spaced_word_offsets(data)).dictionary_encode().indices.to_numpy().reshape(-1, depth)
+    ids, starts = items_of(group["ids"]), items_of(group["starts"])
+    rows, earliest = deep_nodes(suffixes, ids)
+    later = rows[ids[rows] > earliest]
+    return ids[later], starts[later]

@@ -1,0 +1,17 @@
+"""The corpus tables. Each is ``<folder>/<name>.parquet``, a file or a folder.
+
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+- ``labels``: ``doc_id``, ``toxic`` (0 or 1), for some of the documents
+- ``embeddings``: ``vec_id``, ``embedding``, ``label``
+- ``pages``: ``page_id``, ``url``, ``html``
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegauge.session import configure
+from tidegauge.sources.tables import table_path
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the corpus tables."""
+    return configure(spark).read.parquet(table_path(data_dir, name))

@@ -1,0 +1,89 @@
+"""Running NumPy over Arrow batches of bounded size. A step returns its result as a dict of columns."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tidegauge.llm.arrays import offsets_of, run_offsets
+
+Batches = Iterator[pa.RecordBatch]
+
+TEXT_BYTES_AT_ONCE = 1 << 20
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few megabytes at a time, however long the texts are."""
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, str(8 * TEXT_BYTES_AT_ONCE))
+
+
+def map_tasks(rows: DataFrame, step: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
+    """Replace the rows of each task by what ``step`` makes of them."""
+    limit_transfers(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Batches) -> Batches:
+        for columns in step(batch for batch in batches if len(batch)):
+            yield pa.record_batch([columns[name] for name in arrow_schema.names], schema=arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_texts(rows: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """Apply ``step`` to about a megabyte of the column ``text`` at a time."""
+    return map_tasks(rows, lambda batches: map(step, text_slices(batches)), schema)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_AT_ONCE) -> Batches:
+    """Cut batches so that each exceeds ``limit`` bytes of ``text`` by one row at most."""
+    for batch in batches:
+        before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        yield from slices(batch, run_offsets(before // limit))
+
+
+def slices(batch: pa.RecordBatch, offsets: np.ndarray) -> Batches:
+    """The rows between successive offsets."""
+    return (batch.slice(start, length) for start, length in zip(offsets, np.diff(offsets)))
+
+
+def map_runs(
+    rows: DataFrame, keys: Sequence[str], step: Callable[[pa.RecordBatch, np.ndarray], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Shuffle by integer keys, and give ``step`` batches of whole groups with the offsets between them.
+
+    Small groups come many at a time. A group is held in memory, so the caller must have bounded its size.
+    """
+
+    def run(batches: Batches) -> Iterator[dict]:
+        for batch in _whole_groups(batches, keys):
+            yield from step(batch, _group_offsets(batch, keys))
+
+    return map_tasks(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+
+
+def _group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    return run_offsets(*(batch[key].to_numpy() for key in keys))
+
+
+def _whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
+    """Hold back each batch's last group, which may go on in the next batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        offsets = _group_offsets(batch, keys)
+        if held and all(held[0][key][0] == batch[key][0] for key in keys):
+            held.append(batch.slice(0, offsets[1]))
+            offsets = offsets[1:]
+        if len(offsets) > 1:
+            if held:
+                yield pa.concat_batches(held)
+            if len(offsets) > 2:
+                yield batch.slice(offsets[0], offsets[-2] - offsets[0])
+            held = [batch.slice(offsets[-2])]
+    if held:
+        yield pa.concat_batches(held)

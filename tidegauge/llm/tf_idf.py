@@ -1,0 +1,92 @@
+"""TF-IDF vectors over the terms that tell two classes apart. A term is a lower-cased run of letters and digits.
+
+Over all terms, the nearest texts would merely share a language or a topic. So only terms that depend on
+the class get a coordinate of their own, and all other words share the last one.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive, named
+from tidegauge.llm.arrays import items_of, lengths_of, list_array, offsets_of, owners_of, run_offsets
+from tidegauge.llm.tasks import map_texts
+
+
+def telling_terms(examples: DataFrame, min_evidence: float, max_terms: int) -> list[str]:
+    """The terms of ``text`` whose presence depends most on the boolean ``label``, by the G-test (Dunning 1993)."""
+
+    def count_documents(batch: pa.RecordBatch) -> dict:
+        terms, owners = _terms(batch["text"])
+        coded = terms.dictionary_encode()
+        owners, codes, _ = _counted_pairs(owners, coded.indices.to_numpy(), len(coded.dictionary))
+        is_positive = batch["label"].to_numpy(zero_copy_only=False)[owners]
+        positive, holders = (np.bincount(some, minlength=len(coded.dictionary)) for some in (codes[is_positive], codes))
+        return {"term": coded.dictionary, "positive": positive, "holders": holders}
+
+    total, positives = examples.selectExpr("count(*)", "count_if(label)").first()
+    counted = map_texts(examples.select("label", "text"), count_documents, "term string, positive long, holders long")
+    counted = counted.groupBy("term").agg(*named(positive="sum(positive)", holders="sum(holders)"))
+    positive, holders = F.col("positive"), F.col("holders")
+    apart = _log_likelihood(positive, holders) + _log_likelihood(positives - positive, total - holders)
+    tested = derive(counted, evidence=2 * (apart - _log_likelihood(F.lit(positives), F.lit(total))))
+    best = tested.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    return sorted(row["term"] for row in best.collect())
+
+
+def count_terms(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Replace ``text`` by the numbers of its ``terms`` and their ``counts``.
+
+    The coordinate of the other words counts one more, so that even an empty text has a direction.
+    """
+    others = texts.drop("text").schema.toNullable()
+
+    def count(batch: pa.RecordBatch) -> dict:
+        terms, owners = _terms(batch["text"])
+        codes = pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(len(vocabulary)).to_numpy()
+        owners = np.concatenate([owners, np.arange(len(batch))])
+        codes = np.concatenate([codes, np.full(len(batch), len(vocabulary))])
+        owners, codes, counts = _counted_pairs(owners, codes, len(vocabulary) + 1)
+        offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
+        counted = {"terms": list_array(codes, offsets), "counts": list_array(counts, offsets)}
+        return {name: batch[name] for name in others.names} | counted
+
+    return map_texts(texts, count, f"{others.toDDL()}, terms array<int>, counts array<int>")
+
+
+def inverse_frequencies(counted: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """The smoothed inverse document frequency of each coordinate, over all rows of ``counted``."""
+    holders = np.zeros(len(vocabulary) + 1)
+    for term, count in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
+        holders[term] = count
+    return 1 + np.log((1 + holders[-1]) / (1 + holders))
+
+
+def unit_vectors(counted: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms, weights and the offsets between rows. A weight is ``(1 + log count) * idf``, scaled to length 1."""
+    terms, offsets = items_of(counted["terms"]), offsets_of(lengths_of(counted["terms"]))
+    weights, owners = (1 + np.log(items_of(counted["counts"]))) * idf[terms], owners_of(offsets)
+    return terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], offsets
+
+
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms, and the number of the text that each comes from."""
+    lists = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
+    terms = lists.flatten()
+    is_term = pc.not_equal(terms, "")
+    return terms.filter(is_term), lists.value_parent_indices().filter(is_term).to_numpy()
+
+
+def _counted_pairs(owners: np.ndarray, codes: np.ndarray, code_count: int) -> tuple[np.ndarray, ...]:
+    pairs = np.sort(owners * code_count + codes)
+    offsets = run_offsets(pairs)
+    return *np.divmod(pairs[offsets[:-1]], code_count), np.diff(offsets)
+
+
+def _log_likelihood(hits: Column, trials: Column) -> Column:
+    def times_log(count: Column) -> Column:
+        return F.when(count > 0, count * F.log(count)).otherwise(0.0)
+
+    return times_log(hits) + times_log(trials - hits) - times_log(trials)

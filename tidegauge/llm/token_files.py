@@ -1,0 +1,104 @@
+"""A corpus as one stream of compressed token ids, in the order of the documents' ids.
+
+``<path>/segments`` holds one file per ``part``, a range of ids. Each record is a patched
+frame-of-reference segment with the ids and lengths of its documents. ``<path>/parts`` says where each
+part starts in the stream. Parquet is the container, so that Spark's writers commit the files on any
+file system, and a task that runs twice leaves one copy.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive, named
+from tidegauge.core.lookups import attach
+from tidegauge.llm import frame_of_reference
+from tidegauge.llm.arrays import binary_array, list_array, offsets_of
+from tidegauge.llm.columns import identified_texts
+from tidegauge.llm.tasks import Batches, map_tasks, text_slices
+from tidegauge.llm.tokens import ID_TYPE, shared_encoder
+
+_SEGMENTS = "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, data binary"
+_PARTS = "part int, part_start long"
+
+
+def write_token_files(
+    documents: DataFrame,
+    path: str,
+    end_id: int,
+    vocabulary: str | None = None,
+    percentile: float = 0.9,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> None:
+    """Encode every whole text, append ``end_id``, and write the stream to a new folder.
+
+    A null or empty text is just the end id, and a very long one makes a long segment. Every row is
+    written: null ids come first, and rows that share an id follow in the order of their texts. Other
+    columns are ignored. No rows give an empty stream. An existing stream is never overwritten.
+    """
+    spark = documents.sparkSession
+    encoder = shared_encoder(spark, vocabulary, end_id)
+
+    def to_segments(batches: Batches) -> Iterator[dict]:
+        written = 0
+        for batch in text_slices(batches):
+            ids, offsets = encoder().encode(batch["text"])
+            yield {
+                "part": batch["part"][:1],
+                "offset": [written],
+                "n_tokens": [len(ids)],
+                "doc_ids": list_array(batch["id"], np.array([0, len(batch)])),
+                "lengths": [np.diff(offsets)],
+                "data": [frame_of_reference.encode(ids, percentile)],
+            }
+            written += len(ids)
+
+    ranged = identified_texts(documents, id_column, text_column).repartitionByRange("id")
+    in_order = derive(ranged.sortWithinPartitions("id", "text"), part=F.spark_partition_id())
+    writer = map_tasks(in_order, to_segments, _SEGMENTS).write.option("parquet.enable.dictionary", "false")
+    writer.parquet(f"{path}/segments", compression="none")
+
+    sizes = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments").groupBy("part").agg(*named(size="sum(n_tokens)"))
+    part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    sizes.select("part", part_start.alias("part_start")).write.parquet(f"{path}/parts")
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per document ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` (little-endian, 32 bits each)."""
+
+    def to_documents(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for segment in batch.to_pylist():
+                offsets = offsets_of(segment["lengths"])
+                yield {
+                    "doc_id": segment["doc_ids"],
+                    "start": segment["start"] + offsets[:-1],
+                    "n_tokens": segment["lengths"],
+                    "ids": binary_array(frame_of_reference.decode(segment["data"]).astype(ID_TYPE), offsets),
+                }
+
+    segments = _placed_segments(spark, path).select("start", "doc_ids", "lengths", "data")
+    return map_tasks(segments, to_documents, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The stream from ``start`` up to ``stop``, as rows of ``start`` and ``ids``. No other block is unpacked."""
+
+    def unpack(batch: pa.RecordBatch) -> dict:
+        parts = [frame_of_reference.decode(row["data"], row["skip"], row["end"]) for row in batch.to_pylist()]
+        return {"start": batch["first"], "ids": [ids.astype(ID_TYPE).tobytes() for ids in parts]}
+
+    segments = derive(_placed_segments(spark, path), first=F.greatest("start", F.lit(start)))
+    wanted = segments.where(F.col("first") < F.least(F.expr("start + n_tokens"), F.lit(stop)))
+    wanted = wanted.select("first", "data", *named(skip="first - start", end=stop - F.col("start")))
+    return map_tasks(wanted, lambda batches: map(unpack, batches), "start long, ids binary")
+
+
+def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
+    segments = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
+    parts = spark.read.schema(_PARTS).parquet(f"{path}/parts")
+    return derive(attach(segments, parts, ["part"]), start="part_start + offset")

@@ -1,0 +1,70 @@
+"""A lossless screen for text that may repeat, by winnowing (Schleimer, Wilkerson and Aiken 2003).
+
+Every window chooses as its *anchor* the shorter run inside it with the lowest hash. Equal windows choose
+equal anchors, so a window whose anchor occurs once in the corpus is unique. Collisions only let more pass.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+
+from tidegauge.llm.arrays import items_of, owners_of, run_offsets, scrambled
+from tidegauge.llm.spans import BUNDLES, bundled, bundled_by_document, merge_spans
+from tidegauge.llm.tasks import Batches, map_runs, map_tasks, slices, text_slices
+from tidegauge.llm.words import Words
+
+_ANCHOR_SHARE = 0.6
+_COMMON_SLOTS = 1 << 18
+
+
+def spans_that_may_repeat(texts: DataFrame, window: int, bucket_count: int) -> DataFrame:
+    """For rows of ``id`` and ``text``, merged spans that hold every window which occurs more than once."""
+
+    def send_anchors(batches: Batches) -> Iterator[dict]:
+        common = np.zeros(_COMMON_SLOTS, np.uint64)
+        for batch in text_slices(batches):
+            words = Words(batch["text"])
+            if not len(windows := words.run_starts(window)):
+                continue
+            hashes, firsts, counts = _anchors(words, windows, window)
+            rows, starts = words.locate(firsts)
+            # Once a task has sent an anchor twice, its further occurrences needn't meet, and go anywhere.
+            is_common = _seen_twice(hashes, common)
+            buckets = np.where(is_common, scrambled(hashes + firsts.astype(np.uint64)), hashes >> 32) % bucket_count
+            spans = {"ids": batch["id"].to_numpy()[rows], "starts": starts, "lengths": counts + window - 1}
+            yield bundled(buckets, **spans, hashes=hashes.astype(np.int32), is_common=is_common)
+
+    def keep_repeated(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
+        for bucket in slices(batch, offsets):
+            _, kinds, counts = np.unique(items_of(bucket["hashes"]), return_inverse=True, return_counts=True)
+            repeats = (counts[kinds] > 1) | items_of(bucket["is_common"])
+            spans = (items_of(bucket[name])[repeats] for name in ("ids", "starts", "lengths"))
+            yield bundled_by_document(*spans, bucket_count)
+
+    # The routes depend on the order of the rows, which must be the same if a task runs again.
+    in_order = texts.sortWithinPartitions("id")
+    anchors = map_tasks(in_order, send_anchors, f"{BUNDLES}, hashes array<int>, is_common array<boolean>")
+    return merge_spans(map_runs(anchors, ["bucket"], keep_repeated, BUNDLES))
+
+
+def _anchors(words: Words, windows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each anchor's hash, the first window that chooses it, and the number of windows in a row that do."""
+    length = math.ceil(_ANCHOR_SHARE * window)
+    hashes = words.hashes(np.arange(words.offsets[-1] - length + 1), length)
+    chosen = windows + sliding_window_view(hashes, window - length + 1).argmin(axis=1)[windows]
+    offsets = run_offsets(chosen)
+    return hashes[chosen[offsets[:-1]]], windows[offsets[:-1]], np.diff(offsets)
+
+
+def _seen_twice(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which hashes follow two equal ones, in this batch or as the table ``common`` remembers. Updates it."""
+    order = np.argsort(hashes)
+    offsets = run_offsets(hashes[order])
+    is_common = common[hashes % len(common)] == hashes
+    is_common[order] |= np.arange(len(hashes)) - offsets[owners_of(offsets)] >= 2
+    common[hashes[is_common] % len(common)] = hashes[is_common]
+    return is_common

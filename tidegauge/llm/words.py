@@ -1,0 +1,57 @@
+"""The words of a batch of texts, with hashes and bytes for any run of them."""
+
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+from tidegauge.llm.arrays import binary_array, bytes_of, offsets_of, ranges, scrambled
+
+_SPACE = ord(" ")
+_BASE = 0x9E3779B97F4A7C15
+
+
+class Words:
+    """Words are numbered through the whole batch, and ``offsets`` lie between the texts' words."""
+
+    def __init__(self, texts: pa.Array):
+        data, text_offsets = bytes_of(texts)
+        data = np.insert(data, text_offsets[1:], _SPACE)
+        is_space = (data == _SPACE) | ((data >= ord("\t")) & (data <= ord("\r")))
+        ends_word = is_space & ~np.roll(is_space, 1)
+        self.offsets = np.searchsorted(np.flatnonzero(ends_word), text_offsets + np.arange(len(text_offsets)))
+        self._data = np.where(is_space, np.uint8(_SPACE), data)[ends_word | ~is_space]
+        self._bounds = spaced_word_offsets(self._data)
+
+    def run_starts(self, length: int) -> np.ndarray:
+        """The words at which a run of ``length`` words starts and stays within its text."""
+        return ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - length + 1, 0))
+
+    def locate(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text that holds each of these words, and the word's place in it."""
+        texts = np.searchsorted(self.offsets, words, "right") - 1
+        return texts, words - self.offsets[texts]
+
+    def hashes(self, firsts: np.ndarray, length: int) -> np.ndarray:
+        """64-bit rolling hashes of runs of words. They are good for routing, but no proof of equality."""
+        sums, inverse_powers = self._rolling
+        return scrambled((sums[firsts + length] - sums[firsts]) * inverse_powers[firsts])
+
+    def joined(self, firsts: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The runs of words between each two ``offsets``, one after the other, with a space after every word."""
+        data, word_offsets = bytes_of(binary_array(self._data, self._bounds).take(ranges(firsts, lengths)))
+        return binary_array(data, word_offsets[offsets_of(lengths)[offsets]])
+
+    @cached_property
+    def _rolling(self) -> tuple[np.ndarray, np.ndarray]:
+        def powers(base: int) -> np.ndarray:
+            return np.cumprod(np.broadcast_to(np.uint64(base), len(self._data) + 1))
+
+        terms = powers(_BASE)
+        terms[1:] *= self._data
+        return np.cumsum(terms, out=terms)[self._bounds], powers(pow(_BASE, -1, 1 << 64))[self._bounds]
+
+
+def spaced_word_offsets(data: np.ndarray) -> np.ndarray:
+    """The offsets between words that each end in one space."""
+    return np.concatenate([[0], np.flatnonzero(data == _SPACE) + 1])

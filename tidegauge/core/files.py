@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 # Text survives a write unchanged, and times keep their microseconds.
@@ -30,6 +31,10 @@ class Folder:
         self._location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
         self._system = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is such a folder."""
+        return self._system.exists(self._location)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
         return self._system.exists(self._location.suffix(f"/{name}"))
@@ -43,9 +48,9 @@ class Folder:
         entries = self._system.listStatus(self._location) if self._system.exists(self._location) else []
         return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
 
-    def mark(self, name: str) -> None:
-        """Create an empty file of that name."""
-        self._system.create(self._location.suffix(f"/{name}")).close()
+    def child(self, name: str) -> "Folder":
+        """The folder of that name inside this one."""
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def create(self) -> None:
         """Create the folder if it doesn't exist."""
@@ -53,6 +58,7 @@ class Folder:
 
     def move_into(self, parent: "Folder") -> None:
         """Move the folder, with all that it holds, into another one."""
+        parent.create()
         if not self._system.rename(self._location, parent._location.suffix(f"/{self._location.getName()}")):
             raise OSError(f"could not move {self.path} into {parent.path}")
 
@@ -64,9 +70,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fi
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
     """Replace the partitions that occur in ``rows``, and leave the others untouched."""
+    Folder(rows.sparkSession, path).create()
     _write(gathered(rows, partition_by), path, partition_by, file_format, "dynamic")
 
 
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
+    """Add files to a table, and leave those that it has untouched."""
+    gathered(rows, partition_by).write.save(path, file_format, "append", partition_by, **_FORMAT_OPTIONS[file_format])
+
+
 def read_stored(
     spark: SparkSession,
     path: str,
@@ -74,8 +86,7 @@ def read_stored(
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Read a table that was written by this module; one that doesn't exist yet is empty."""
-    Folder(spark, path).create()
+    """Read a table that was written by this module. A folder that doesn't exist is an error."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format]).select(*schema.names)
     # A folder name can't tell empty text from null. Partition columns are never null.
@@ -83,6 +94,12 @@ def read_stored(
     return rows.fillna("", texts) if texts else rows
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
     """Replace the table at ``path``, and return it as read back."""
     write_table(rows, path, partition_by, file_format)

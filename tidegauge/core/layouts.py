@@ -60,9 +60,10 @@ class WholeGroups:
     def sliding(self, rows: DataFrame, step: WindowStep, before: int, after: int) -> DataFrame:
         return step(rows, self._window())
 
-    def totals(self, rows: DataFrame, within: Sequence[str], aggregates: Aggregates) -> DataFrame:
-        whole = Window.partitionBy(*self.by, *within) if within else self._window().rowsBetween(*_ALL_ROWS)
-        return derive(rows, **{name: formula(total).over(whole) for name, total in aggregates.items()})
+    def totals(self, rows: DataFrame, within: Sequence[str], aggregates: Aggregates, overall: Aggregates) -> DataFrame:
+        whole = self._window().rowsBetween(*_ALL_ROWS)
+        part = Window.partitionBy(*self.by, *within) if within else whole
+        return _over(_over(rows, part, aggregates), whole, overall)
 
     def nearest(self, rows: DataFrame, earlier: Searches, later: Searches) -> DataFrame:
         return derive(rows, **_nearest_in(self._window(), earlier, later))
@@ -115,17 +116,16 @@ class BlockedGroups:
         keys = [*self.by, *self.order]
         pick = F.min_by if lowest else F.max_by
         kept = rows.groupBy(*keys).agg(*[pick(name, rank).alias(name) for name in rows.columns if name not in keys])
-        # Numbering reads its input twice, first to sample the ranges.
-        return materialise(kept.select(*rows.columns))
+        return kept.select(*rows.columns)
 
     def sliding(self, rows: DataFrame, step: WindowStep, before: int, after: int) -> DataFrame:
         return step(self._with_context(rows, before, after), self._window()).where("_own").drop("_block", "_own")
 
-    def totals(self, rows: DataFrame, within: Sequence[str], aggregates: Aggregates) -> DataFrame:
-        """One copy of the totals per block salts the join."""
-        keys = [*self.by, *within]
-        rows = materialise(self._in_blocks(rows))
-        totals = rows.groupBy(*keys).agg(*named(**aggregates, _block="max(_block)"))
+    def totals(self, rows: DataFrame, within: Sequence[str], aggregates: Aggregates, overall: Aggregates) -> DataFrame:
+        """The totals take a pass of their own over just the columns they need. One copy per block salts the join."""
+        keys, rows = [*self.by, *within], self._in_blocks(rows)
+        totals = rows.groupBy(*keys).agg(*named(**aggregates, _block="max(_block)", _first="min(pos)"))
+        totals = _over(totals.withColumnRenamed("_first", "pos"), Window.partitionBy(*self.by), overall).drop("pos")
         return attach(rows, derive(totals, _block="explode(sequence(0L, _block))"), [*keys, "_block"]).drop("_block")
 
     def nearest(self, rows: DataFrame, earlier: Searches, later: Searches) -> DataFrame:
@@ -189,6 +189,10 @@ class BlockedGroups:
 Layout = WholeGroups | BlockedGroups
 
 
+def _over(rows: DataFrame, window: WindowSpec, aggregates: Aggregates) -> DataFrame:
+    return derive(rows, **{name: formula(total).over(window) for name, total in aggregates.items()})
+
+
 def _nearest_in(window: WindowSpec, earlier: Searches, later: Searches) -> dict[str, Column]:
     # A frame that reaches to the end of the window would be evaluated anew for every row.
     preceding = window.rowsBetween(*_EARLIER_ROWS)

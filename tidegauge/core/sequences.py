@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tidegauge.core.columns import derive, named
-from tidegauge.core.layouts import BlockedGroups, Layout, Reduction, Searches, WholeGroups, WindowStep
+from tidegauge.core.layouts import Aggregates, BlockedGroups, Layout, Reduction, Searches, WholeGroups, WindowStep
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.tasks import Arrays, extended, result_schema, to_arrays
 from tidegauge.core.workspace import materialise_measured
@@ -118,9 +118,12 @@ class Sequences:
         """Apply window functions that look at most ``before`` rows back and ``after`` rows ahead."""
         return self._each(lambda layout, rows: layout.sliding(rows, step, before, after))
 
-    def with_totals(self, *within: str, **aggregates: Column | str) -> Sequences:
-        """Append aggregates over the whole group, or over its rows with equal ``within`` columns."""
-        return self._each(lambda layout, rows: layout.totals(rows, within, aggregates))
+    def with_totals(self, *within: str, overall: Aggregates | None = None, **aggregates: Column | str) -> Sequences:
+        """Append aggregates over the whole group, or over its few parts with equal ``within`` columns.
+
+        ``overall`` sums the parts up. It may use their aggregates, and must pick each part's first row by ``pos``.
+        """
+        return self._each(lambda layout, rows: layout.totals(rows, within, aggregates, overall or {}))
 
     def with_nearest(self, earlier: Searches, later: Searches) -> Sequences:
         """Append the nearest non-null cell before or after each row, however far away it is.

@@ -39,6 +39,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_iterate(rows: DataFrame) -> DataFrame:
+    """``materialise`` for a table that a loop joins again and again.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. Caching measures the real size.
+    """
+    cached = rows.persist()
+    cached.count()
+    kept = materialise(cached.select("*"))
+    cached.unpersist()
+    return kept
+
+
 def materialise_measured(rows: DataFrame, /, **measures: Column | str) -> tuple[DataFrame, dict]:
     """Like ``materialise``, and evaluate some aggregates over all rows in the same pass."""
     observation = Observation()

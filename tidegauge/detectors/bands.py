@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import named
+from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import materialised_sequence
 from tidegauge.functions.times import bucket_start
 from tidegauge.model import SERIES, TOLERANCE
@@ -20,24 +21,20 @@ def fit_bands(points: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     return moments.where("varies AND sd > 0").drop("varies")
 
 
-def band_violations(points: DataFrame, bands: DataFrame, threshold: float, by: Sequence[str] = SERIES) -> DataFrame:
+def band_violations(points: DataFrame, bands: Lookup, threshold: float) -> DataFrame:
     """The points more than ``threshold`` deviations from their mean, with that distance as ``score``."""
-    scored = points.join(bands, list(by)).select(*points.columns, *named(score="abs(value - mean) / sd"))
+    scored = bands.attach_to(points, "inner").select(*points.columns, *named(score="abs(value - mean) / sd"))
     return scored.where(f"score - {threshold}D > {TOLERANCE}D")
 
 
-def merge_incidents(violations: DataFrame, gap: timedelta, by: Sequence[str] = SERIES) -> DataFrame:
-    """One row per chain of violations, each less than ``gap`` after the one before."""
-    # Violations in the same bucket always belong together, so they are merged before anything is sorted.
-    pieces = violations.groupBy(*by, bucket_start("ts", gap).alias("_bucket")).agg(
-        *named(start_ts="min(ts)", end_ts="max(ts)", points="count(*)", score="max(score)")
+def merge_incidents(intervals: DataFrame, gap: timedelta, by: Sequence[str] = SERIES) -> DataFrame:
+    """Join intervals (``start_ts``, ``end_ts``, ``points``, ``score``) that lie less than ``gap`` apart."""
+    # Those that start in the same bucket always belong together, so they are merged before anything is sorted.
+    pieces = intervals.groupBy(*by, bucket_start("start_ts", gap).alias("_bucket")).agg(
+        *named(start_ts="min(start_ts)", end_ts="max(end_ts)", points="sum(points)", score="max(score)")
     )
-
-    def mark_openings(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        continues = F.col("start_ts") < F.lag("end_ts").over(window) + gap
-        return rows.withColumn("_opens", F.when(continues, None).otherwise(F.col("start_ts")))
-
-    in_order = materialised_sequence(pieces, by, ["_bucket"])
-    marked = in_order.sliding(mark_openings, before=1).with_nearest(earlier={"_opened": "_opens"}, later={})
+    reached = materialised_sequence(pieces, by, ["_bucket"]).with_highest_before("_reach", "end_ts")
+    opens = F.when(F.col("start_ts") < F.col("_reach") + gap, None).otherwise(F.col("start_ts"))
+    marked = reached.derive(_opens=opens).with_nearest(earlier={"_opened": "_opens"}, later={})
     incidents = marked.rows.groupBy(*by, F.coalesce("_opens", "_opened").alias("start_ts"))
     return incidents.agg(*named(end_ts="max(end_ts)", points="sum(points)", score="max(score)"))

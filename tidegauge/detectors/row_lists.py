@@ -1,0 +1,78 @@
+"""An index that tells in which few blocks a row's nearer neighbours can lie, whatever labels they share.
+
+Go through a row's features, its rare labels first. Each other row agrees with it for the first time in one
+of them, or in none, and is looked for in that feature's *list*: the rows with the same code there. The
+features before it are then known to differ, which costs the weight of the one row plus that of the other.
+So a list is sorted by this cost and then by the free number, and a tree of those bounds leads to its blocks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tidegauge.core.columns import derive, named
+from tidegauge.core.lookups import Lookup, attach
+from tidegauge.core.sequences import sequence
+from tidegauge.core.workspace import materialise, materialise_measured
+from tidegauge.operators.deduplication import newest_per_key
+
+_FAN_OUT = 64
+# A block must promise more than rounding can explain.
+_NEARER = 1 - 1e-13
+
+
+class RowLists:
+    """The lists that some of the ``queries`` need. ``rows`` has their rows, each with its ``_list`` and ``_block``.
+
+    A label is rare if it has ``block_rows`` rows at most. A query's ``_best`` bounds its squared distances.
+    """
+
+    def __init__(self, rows: DataFrame, queries: DataFrame, by: Sequence[str], longest: int, block_rows: int):
+        def entries(some: DataFrame) -> DataFrame:
+            return derive(
+                derive(some, _first="explode(sequence(0, size(_codes)))"),
+                _list=f"xxhash64({', '.join(by)}, _first, get(_codes, _first))",
+                _is_rare=f"coalesce(get(_counts, _first) <= {block_rows}, false)",
+            )
+
+        def total(term: str) -> str:
+            return f"aggregate(transform(_weights, (weight, at) -> {term}), 0D, (total, term) -> total + term)"
+
+        cost = f"if(_is_rare, 0, {total('if(at < _first, weight, 0)')})"
+        is_searched_first = f"_counts[at] <= {block_rows} AND if(_is_rare, at < _first, at > _first)"
+        other_rare = total(f"if({is_searched_first}, _floors[at], 0)")
+        least_cost = f"if(_is_rare, 0, {total('if(at < _first, _floors[at] - weight, 0)')})"
+        wishes = derive(entries(queries), _floor=f"{cost} + {other_rare}").where(f"_floor + {least_cost} < _best")
+        self._wishes = materialise(wishes.select("point_id", "_list", "_floor", "_free", "_best"))
+
+        listed = attach(entries(rows), self._wishes.select("_list").distinct(), ["_list"], "semi")
+        numbered = sequence(derive(listed, _cost=cost), ["_list"], ["_cost", "_free", "point_id"], longest).rows
+        blocks = derive(numbered, _block=f"pos div {block_rows}").drop("_floors", "_counts")
+        self.rows, measured = materialise_measured(blocks, last="coalesce(max(_block), 0)")
+
+        self._levels: list[Lookup] = []
+        nodes = self.rows.selectExpr("_list", "_block AS _node", "_cost", "_free AS _low", "_free AS _high")
+        while not self._levels or measured["last"] >= _FAN_OUT ** len(self._levels):
+            children = nodes.groupBy("_list", *named(_child="_node", _node=f"_node div {_FAN_OUT}"))
+            bounds = children.agg(*named(_cost="min(_cost)", _low="min(_low)", _high="max(_high)"))
+            self._levels.insert(0, Lookup(bounds, ["_list", "_node"]))
+            nodes = self._levels[0].rows
+
+    def most_promising_blocks(self) -> DataFrame:
+        """Per query and list, one ``_block`` that is likely to tighten the query's bound."""
+        return self._descend(self._wishes, greedy=True)
+
+    def possible_blocks(self, bounds: DataFrame) -> DataFrame:
+        """Per query and list, every ``_block`` that could hold a row nearer than ``_best`` in ``bounds``."""
+        tightened = self._wishes.join(bounds.withColumnRenamed("_best", "_tighter"), "point_id", "left")
+        return self._descend(derive(tightened, _best="least(_best, _tighter)").drop("_tighter"), greedy=False)
+
+    def _descend(self, wishes: DataFrame, greedy: bool) -> DataFrame:
+        reached = derive(wishes, _node="0L")
+        for level in self._levels:
+            gain = f"_best * {_NEARER}D - _floor - _cost - pow(greatest(_low - _free, _free - _high, 0), 2)"
+            children = derive(level.attach_to(reached, "inner"), _gain=gain, _node="_child")
+            reached = children.where("_gain > 0").select(*wishes.columns, "_node", "_gain")
+            if greedy:
+                reached = newest_per_key(reached, ["point_id", "_list"], ["_gain", "_node"])
+        return reached.selectExpr("point_id", "_list", "_node AS _block")

@@ -1,0 +1,107 @@
+"""The dual problem of a one-class support vector model on a line, for the landmarks of one task."""
+
+import math
+
+import numpy as np
+
+from tidegauge.core.tasks import Arrays
+
+# The length of a stretch of values, in kernel widths.
+STRETCH = 256
+# A point this close to the boundary, relative to the function's level there, lies on it.
+BOUNDARY_WIDTH = 1e-4
+
+# exp(-(a - b)^2) is the dot product of two bell curves, sampled at knots. This many knots per
+# point, this far apart, reproduce it to about a millionth.
+_KNOTS, _KNOT_SPACING = 12, 0.4
+# How far the function may miss the level, relative to it, and how far the weights may miss a sum of 1.
+_LEVEL_TOLERANCE, _WEIGHT_TOLERANCE = 1e-5, 1e-4
+_STEPS_PER_CHECK = 25
+
+
+class Problem:
+    """Weights between 0 and their ``caps`` that bring the function as near to a level as those bounds allow."""
+
+    def __init__(self, stretches: np.ndarray, places: np.ndarray, caps: np.ndarray):
+        self._stretches = np.unique(stretches)
+        own_knots, self._heights = _bells(_on_line(self._stretches, stretches, places))
+        self._knots, self._index = np.unique(own_knots, return_inverse=True)
+        self._caps, self._weights, self._level = caps, np.zeros(len(caps)), 1.0
+        # Sorted landmarks that share no knot don't affect each other, so each cluster may stop on its own.
+        self._clusters = np.append(0, np.cumsum(self._index[1:, 0] > self._index[:-1, -1]))
+        # A landmark's step is the inverse of its kernel row's sum, so lone ones settle at once.
+        self._steps = 1 / _function(self._heights, self._index, np.ones(len(caps)))
+
+    def solve(self, level: float) -> np.ndarray:
+        """The weights for this level, by accelerated projected gradient steps until every cluster has settled."""
+        weights = np.minimum(self._weights * (level / self._level), self._caps)
+        busy, ahead, age = np.arange(len(weights)), weights.copy(), 0
+        while len(busy):
+            heights, index, steps, caps = (each[busy] for each in (self._heights, self._index, self._steps, self._caps))
+            current = weights[busy]
+            for _ in range(_STEPS_PER_CHECK):
+                moved = np.clip(ahead + steps * (level - _function(heights, index, ahead)), 0, caps)
+                pull = (moved - ahead) / steps
+                # The momentum starts anew whenever it points uphill.
+                age = 0 if pull @ (moved - current) < 0 else age + 1
+                current, ahead = moved, moved + age / (age + 3) * (moved - current)
+            weights[busy], clusters = current, self._clusters[busy]
+            goes_on = np.isin(clusters, clusters[np.abs(pull) > _LEVEL_TOLERANCE * level])
+            busy, ahead = busy[goes_on], ahead[goes_on]
+        self._weights, self._level = weights, level
+        return weights
+
+    def model(self) -> Arrays:
+        """The function of the last solution, for ``closeness``."""
+        heights = _at_knots(self._heights, self._index, self._weights)
+        return {"stretches": self._stretches, "knots": self._knots, "heights": heights, "level": np.array(self._level)}
+
+
+def next_level(trials: list[float]) -> float:
+    """A secant step towards a total weight of 1, on logarithms. ``trials`` alternates levels and their totals."""
+    levels, totals = np.log(np.reshape(trials, (-1, 2))).T
+    slope = np.clip((totals[-1] - totals[-2]) / (levels[-1] - levels[-2]), 0.02, 2) if len(levels) > 1 else 1
+    low, high, proposed = *_bracket(trials), levels[-1] - totals[-1] / slope
+    if math.isinf(high - low):
+        return math.exp(np.clip(proposed, levels[-1] - 5, levels[-1] + 5))
+    return math.exp(proposed if low < proposed < high else (low + high) / 2)
+
+
+def is_settled(trials: list[float]) -> bool:
+    """Whether the last level that was tried is the right one."""
+    low, high = _bracket(trials)
+    return bool(abs(trials[-1] - 1) < _WEIGHT_TOLERANCE or high - low < _WEIGHT_TOLERANCE)
+
+
+def closeness(model: Arrays, rows: Arrays) -> np.ndarray:
+    """The learnt function at the fitted points: high among usual values, and near 0 far away from the others."""
+    own_knots, heights = _bells(_on_line(model["stretches"], rows["_stretch"], rows["_place"]))
+    index = np.searchsorted(model["knots"], own_knots).clip(max=len(model["knots"]) - 1)
+    found = (heights * np.where(model["knots"][index] == own_knots, model["heights"][index], 0)).sum(axis=1)
+    return np.where(np.isclose(found, model["level"], rtol=BOUNDARY_WIDTH, atol=0), model["level"], found)
+
+
+def _bracket(trials: list[float]) -> tuple[float, float]:
+    levels, totals = np.log(np.reshape(trials, (-1, 2))).T
+    return levels[totals < 0].max(initial=-np.inf), levels[totals >= 0].min(initial=np.inf)
+
+
+def _on_line(known: np.ndarray, stretches: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Places on a line from which the long gaps between the ``known`` stretches have been cut out."""
+    starts = STRETCH * np.append(0, np.cumsum(np.minimum(np.diff(known), 2)))
+    return starts[np.searchsorted(known, stretches)] + places
+
+
+def _bells(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the knots around each place, and the height of its bell curve at them."""
+    knots = np.floor(places / _KNOT_SPACING)[:, None] + np.arange(1 - _KNOTS // 2, 1 + _KNOTS // 2)
+    scale = np.sqrt(2 * _KNOT_SPACING / np.sqrt(np.pi))
+    return knots, scale * np.exp(-2 * (knots * _KNOT_SPACING - places[:, None]) ** 2)
+
+
+def _at_knots(heights: np.ndarray, index: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.bincount(index.ravel(), (heights * weights[:, None]).ravel())
+
+
+def _function(heights: np.ndarray, index: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", heights, _at_knots(heights, index, weights)[index])

@@ -58,9 +58,8 @@ def rolling_zscore(series: Sequences, window: int | PerMetric = 10, threshold: f
 
 def seasonal_residual(series: Sequences, period: int, threshold: float = 2.5) -> Sequences:
     """``decompose`` each series, and score the residual by its distance from the mean residual."""
-    residuals = decompose(series, period).with_totals(_mean="avg(residual)", _sd="stddev_pop(residual)")
-    scored = residuals.derive(score=f"if(_sd >= {TOLERANCE}D, abs(residual - _mean) / _sd, NULL)")
-    return scored.drop("_mean", "_sd").derive(is_anomaly=f"coalesce(score > {threshold}D, false)")
+    score = f"if(residual_sd >= {TOLERANCE}D, abs(residual - residual_mean) / residual_sd, NULL)"
+    return decompose(series, period).derive(score=score).derive(is_anomaly=f"coalesce(score > {threshold}D, false)")
 
 
 def bitmap_score(series: Sequences) -> Sequences:

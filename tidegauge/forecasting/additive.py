@@ -57,15 +57,27 @@ class AdditiveModel:
         ends = derive(self.fits.rows, ts="timestamp_micros(_start + _span)")
         return self._evaluate(future_times(ends, periods, every), [*self.fits.keys, "ts"])
 
-    def _evaluate(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    def extrapolate(self, rows: DataFrame) -> DataFrame:
+        """Like ``predict``, for times well past the history, with a band that widens with the horizon.
+
+        The last slope rests on little evidence. So the trend goes on with the mean slope of the history,
+        shrunk by how much the slope has varied, and the band allows for as much variation again.
+        """
+        fitted = derive(self.fits.attach_to(rows, "inner"), _since="unix_micros(ts) - _start")
+        ahead = derive(fitted, _horizon="greatest(_since - _span, 0) / greatest(_span, 1)")
+        steadiness = "coalesce(try_divide(pow(_mean_slope, 2), pow(_mean_slope, 2) + pow(_slope_sd, 2)), 0)"
+        turn = f"(_mean_slope * {steadiness} - _slopes[{CHANGEPOINTS}]) * _horizon"
+        return self._evaluate(ahead, rows.columns, turn, "hypot(_rms_error, _slope_sd * _horizon)")
+
+    def _evaluate(self, rows: DataFrame, kept: Sequence[str], shift: str = "0", sd: str = "_rms_error") -> DataFrame:
         rows = derive(rows, _since="unix_micros(ts) - _start")
         rows = derive(rows, _time="_since / greatest(_span, 1)")
         rows = derive(rows, _piece=f"int(greatest(0, least({CHANGEPOINTS}, floor(_time / {_BENDS[0]}D))))")
-        terms = ["_intercepts[_piece] + _slopes[_piece] * _time"] + [
+        terms = ["_intercepts[_piece] + _slopes[_piece] * _time", shift] + [
             f"coalesce(get(_amplitudes, {index}) * sin(get(_phases, {index}) + {speed!r}D * _since), 0)"
             for index, (speed, _) in enumerate(_WAVES[: self.fits.measured["waves"]])
         ]
-        half_width = f"{NormalDist().inv_cdf(0.5 + self.interval / 2):.4f}D * _rms_error"
+        half_width = f"{NormalDist().inv_cdf(0.5 + self.interval / 2):.4f}D * {sd}"
         band = named(yhat_lower=f"yhat - {half_width}", yhat_upper=f"yhat + {half_width}")
         return derive(rows, yhat=" + ".join(terms)).select(*kept, "yhat", *band)
 
@@ -83,8 +95,8 @@ def fit_pooled(points: DataFrame, by: Sequence[str] = METRIC, interval: float =
 
 def _fit(series: Sequences, interval: float) -> AdditiveModel:
     spans = series.with_totals(_start="min(ts)", _end="max(ts)")
-    added = """_start long, _span long, _intercepts array<double>, _slopes array<double>,
-               _amplitudes array<double>, _phases array<double>, _rms_error double"""
+    added = """_start long, _span long, _intercepts array<double>, _slopes array<double>, _amplitudes array<double>,
+               _phases array<double>, _rms_error double, _mean_slope double, _slope_sd double"""
     columns = ["ts", "value", "_weight", "_scatter", "_start", "_end"]
     fits = spans.summarise(Reduction(columns, _factor, _merge_factors, _solve, added))
     return AdditiveModel(Lookup(fits, series.by, waves="coalesce(max(size(_phases)), 0)"), interval)
@@ -123,11 +135,14 @@ def _solve(state: Arrays) -> dict:
 
     misfit = design @ coefficients - target
     sines, cosines, bends = coefficients[2 : 2 + waves : 2], coefficients[3 : 2 + waves : 2], coefficients[2 + waves :]
+    slopes, durations = np.cumsum([coefficients[1], *bends]), np.diff([0, *_BENDS, 1])
     return {
         "_start": state["history"][:1],
         "_span": state["history"][1:],
         "_intercepts": np.cumsum([coefficients[0], *(-bends * _BENDS)])[None],
-        "_slopes": np.cumsum([coefficients[1], *bends])[None],
+        "_slopes": slopes[None],
+        "_mean_slope": [durations @ slopes],
+        "_slope_sd": [np.sqrt(durations @ np.square(slopes - durations @ slopes))],
         "_amplitudes": np.hypot(sines, cosines)[None],
         "_phases": np.arctan2(cosines, sines)[None],
         "_rms_error": [np.sqrt((misfit @ misfit + scatter) / points)],

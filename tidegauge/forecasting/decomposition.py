@@ -15,7 +15,8 @@ def decompose(series: Sequences, period: int) -> Sequences:
     """Classical additive decomposition: append ``trend``, ``detrended``, ``seasonal`` and ``residual``.
 
     The trend is the centred mean over one period, so it is null for half a period at either end.
-    In a series shorter than two periods all four are null.
+    In a series shorter than two periods all four are null. ``residual_mean`` and ``residual_sd`` are the
+    mean and the population standard deviation of the series' residuals.
     """
     half = period // 2
 
@@ -27,9 +28,21 @@ def decompose(series: Sequences, period: int) -> Sequences:
         return derive(rows, trend=F.when(is_complete, total / period))
 
     detrended = series.sliding(with_trend, half, half).derive(detrended="value - trend", _phase=f"pos % {period}")
-    phases = detrended.with_totals("_phase", _profile="avg(detrended)")
-    centred = phases.with_totals(_level=f"avg(if(pos < {period}, _profile, NULL))").derive(seasonal="_profile - _level")
-    return centred.derive(residual="detrended - seasonal").drop("_phase", "_profile", "_level")
+    # Within a phase, a residual is the detrended value plus a constant. So the phases' moments tell all.
+    phases = detrended.with_totals(
+        "_phase",
+        _profile="avg(detrended)",
+        _known="count(detrended)",
+        _variance="var_pop(detrended)",
+        overall={
+            "residual_mean": f"avg(if(pos < {period}, _profile, NULL))",
+            "_squares": f"sum(if(pos < {period}, _known * _variance, NULL))",
+            "_all_known": f"sum(if(pos < {period}, _known, NULL))",
+        },
+    )
+    centred = phases.derive(seasonal="_profile - residual_mean", residual_sd="sqrt(try_divide(_squares, _all_known))")
+    helpers = ("_phase", "_profile", "_known", "_variance", "_squares", "_all_known")
+    return centred.derive(residual="detrended - seasonal").drop(*helpers)
 
 
 def stl(series: Sequences, period: int = 240, seasonal_span: int = 7, passes: int = 5) -> Sequences:

@@ -10,6 +10,7 @@ from tidegauge.functions.text import matches
 
 # A decimal numeral with optional sign, fraction and exponent.
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+NUMBER = f"{DECIMAL}|[+-]?(?i:inf)"
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -27,6 +28,11 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return finite(F.when(matches(text, DECIMAL), as_column(text).try_cast("double")))
 
 
+def parse_number(text: ColumnOrName) -> Column:
+    """Like ``parse_decimal``, but ``+Inf`` and ``-Inf`` are numbers too."""
+    return F.when(matches(text, NUMBER), as_column(text).try_cast("double"))
+
+
 def parse_digits(text: ColumnOrName) -> Column:
     """The number that a text of only the digits 0-9 spells, else null."""
     return F.when(matches(text, "[0-9]{1,300}"), as_column(text).try_cast("double"))

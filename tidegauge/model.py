@@ -38,6 +38,8 @@ LABELS = (
     "le",
 )
 TEXT_LABELS = tuple(name for name in LABELS if name != "http_status_code")
+# Labels of any other name share one column, as JSON text.
+OTHER_LABELS = "other_labels"
 
 # A value must pass a bound by this much to be flagged, so that float noise decides nothing.
 TOLERANCE = 1e-9

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampType
+from pyspark.sql.types import MapType, NumericType, TimestampType
 
 from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup, attach, join_groups
@@ -27,7 +27,6 @@ class AutoFeatures:
 
     table: DataFrame
     scaler: Scaler
-    text_columns: tuple[str, ...]
     combinations: DataFrame
 
     @property
@@ -39,42 +38,64 @@ class AutoFeatures:
         """The table with its ``numbers``, and with formulas that are evaluated once per combination of texts.
 
         A formula can use ``label_squares``, the sum of squares of all one-hot features, and the array
-        ``categories``. That has an entry for each text column that isn't all null: its ``name`` and
-        imputed ``text``, the column's ``cardinality``, and ``weight``, the squared jump of the text's
+        ``categories``. That has an entry for each text column that isn't all null: its ``name``, the imputed
+        ``text`` and its ``rows``, the column's ``cardinality``, and ``weight``, the squared jump of the text's
         feature between rows with and without it. ``least_weight`` is the column's smallest.
         """
         keys = [*self.scaler.statistics.keys, "_texts"]
         derived = self.combinations.select(*keys, *named(**formulas))
         return attach(self.scaler.standardise(self.table), derived, keys).drop("_texts")
 
+    def with_squared_length(self, **formulas: str) -> DataFrame:
+        """Like ``rows``, with ``squared_length``, the sum of squares of all features."""
+        squares = " + ".join(["label_squares", *(f"{z} * {z}" for z in self.numbers)])
+        return derive(self.rows(label_squares="label_squares", **formulas), squared_length=squares)
+
 
 def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = METRIC) -> AutoFeatures:
-    """Prepare ``columns`` per group. A missing number takes the mean, a missing text the most frequent one."""
-    numeric, texts = [], []
+    """Prepare ``columns`` per group. A missing number takes the mean, a missing text the most frequent one.
+
+    A map of labels stands for one text column per name that occurs in the group.
+    """
+    numeric, texts, maps = [], [], []
     for name in columns:
         kind = rows.schema[name].dataType
         if isinstance(kind, TimestampType):
             parts = {f"{name}_{part}": extract(utc_clock(name)) for part, extract in _DATE_PARTS.items()}
             rows = rows.withColumns(parts)
             numeric += parts
+        elif isinstance(kind, MapType):
+            maps.append(F.coalesce(F.map_entries(name), F.array()))
         else:
             (numeric if isinstance(kind, NumericType) else texts).append(name)
 
-    rows = rows.withColumn("_texts", F.array(*texts).cast("array<string>"))
+    labels = F.sort_array(F.concat(F.array(), *maps)).cast("array<struct<key: string, value: string>>")
+    rows = derive(rows, _texts=F.struct(*named(cells=F.array(*texts).cast("array<string>"), labels=labels)))
     scaler, combinations = concurrently(
         rows.sparkSession,
         lambda: Scaler.fit(rows, numeric, by, imputed=True),
         lambda: materialise(rows.groupBy(*by, "_texts").count()),
     )
-    return AutoFeatures(rows, scaler, tuple(texts), _encode(combinations, texts, scaler.statistics))
+    return AutoFeatures(rows, scaler, materialise(_encode(combinations, texts, scaler.statistics)))
+
+
+def _cells(combinations: DataFrame, names: list[str], by: list[str]) -> DataFrame:
+    """One row per combination and text column of its group. The labels of maps follow the other columns."""
+    cells = combinations.selectExpr("*", "posexplode_outer(_texts.cells) AS (column_pos, text)")
+    cells = derive(cells, name=F.get(F.lit(names).cast("array<string>"), "column_pos"))
+    label_names = Lookup(combinations.selectExpr(*by, "explode(_texts.labels.key) AS name").distinct(), by)
+    if not label_names.measured["count"]:
+        return cells
+    text = "get(filter(_texts.labels, label -> label.key = name), 0).value"
+    labels = derive(label_names.attach_to(combinations, "inner"), column_pos=F.lit(len(names)), text=text)
+    return cells.unionByName(labels)
 
 
 def _encode(combinations: DataFrame, names: list[str], group_sizes: Lookup) -> DataFrame:
     """``categories`` and ``label_squares`` for each distinct combination of texts."""
     by = list(group_sizes.keys)
-    column = [*by, "column_pos"]
-    cells = group_sizes.attach_to(combinations, columns=["fitted_rows"])
-    cells = cells.selectExpr("*", "posexplode_outer(_texts) AS (column_pos, text)")
+    column = [*by, "column_pos", "name"]
+    cells = group_sizes.attach_to(_cells(combinations, names, by), columns=["fitted_rows"])
     counts = materialise(cells.groupBy(*column, "fitted_rows", "text").agg(*named(rows="sum(count)")))
 
     def odds(rows: str) -> str:
@@ -95,12 +116,8 @@ def _encode(combinations: DataFrame, names: list[str], group_sizes: Lookup) -> D
     )
     imputed = derive(join_groups(cells, columns.drop("fitted_rows"), column, "left"), text="coalesce(text, mode)")
     counted = join_groups(imputed, known.drop("fitted_rows"), [*column, "text"], "left")
-    counted = derive(
-        counted,
-        rows="if(text = mode, mode_rows, rows)",
-        name=F.get(F.lit(names).cast("array<string>"), "column_pos"),
-    )
-    category = f"""struct(column_pos, name, text, cardinality,
+    counted = derive(counted, rows="if(text = mode, mode_rows, rows)")
+    category = f"""struct(column_pos, name, text, rows, cardinality,
                           {weight("rows")} AS weight, {weight("mode_rows")} AS least_weight)"""
     return counted.groupBy(*by, "_texts").agg(
         *named(

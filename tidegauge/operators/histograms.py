@@ -1,0 +1,38 @@
+"""Quantiles from cumulative histograms, whose buckets are series with an upper bound ``le``."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidegauge.core.columns import derive, named
+from tidegauge.functions.text import matches
+from tidegauge.model import TOLERANCE
+
+_BOUND = r"\+Inf|[0-9]+(?:\.[0-9]+)?"
+
+
+def histogram_quantiles(points: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group its ``total``, the rate of the unbounded bucket, and a column for each named quantile.
+
+    A bucket's rate is the sum of its series' mean values, raised to zero and to the rates below it. A
+    quantile is interpolated within its bucket; in the unbounded one it is the highest finite bound. Groups
+    without a finite bound, or without a positive total, give no row.
+    """
+    bounded = derive(points.where(matches("le", _BOUND)), bound="try_cast(le AS double)")
+    means = bounded.groupBy(*by, "bound", "series_id").agg(*named(rate="avg(value)"))
+    rising = Window.partitionBy(*by).orderBy("bound")
+    buckets = means.groupBy(*by, "bound").agg(*named(rate="greatest(sum(rate), 0)"))
+    buckets = derive(buckets, rate=F.max("rate").over(rising), total=F.max("rate").over(Window.partitionBy(*by)))
+    buckets = derive(buckets, low=F.lag("bound", 1, 0.0).over(rising), low_rate=F.lag("rate", 1, 0.0).over(rising))
+
+    def quantile(share: float) -> str:
+        target = f"{share}D * total"
+        inside = f"low + (bound - low) * try_divide({target} - low_rate, rate - low_rate)"
+        reaches = f"rate >= {target} * {1 - TOLERANCE}D"
+        return f"min_by(if(bound = double('inf'), low, {inside}), bound) FILTER (WHERE {reaches})"
+
+    found = {name: quantile(share) for name, share in quantiles.items()}
+    is_whole = "max(bound) = double('inf') AND count(*) > 1 AND max(total) > 0"
+    groups = buckets.groupBy(*by).agg(*named(total="max(total)", **found, _is_whole=is_whole))
+    return groups.where("_is_whole").drop("_is_whole")

@@ -1,33 +1,31 @@
 """Principal components of sparse feature vectors, with one decomposition per group.
 
-Spark reduces the rows to the non-zero entries of each group's matrix of summed products. A narrow
-matrix is then decomposed in one task. The width can grow with the data, though, so a wide matrix
-stays a table, and its leading directions are found by multiplying it through joins.
+Spark reduces the rows to the non-zero entries of each group's matrix of summed products, whose leading
+directions are found by LOBPCG (Knyazev, 2001). The iteration runs in one task if the entries fit it. Their
+number can grow with the data, though, so a larger matrix stays a table and is multiplied through joins.
 """
 
-import warnings
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named, quoted
-from tidegauge.core.files import store
 from tidegauge.core.lookups import Lookup, attach, join_groups
 from tidegauge.core.tasks import Arrays, map_groups
-from tidegauge.core.workspace import materialise, output_folder
+from tidegauge.core.workspace import materialise, materialise_iterate
 
-MAX_DENSE_WIDTH = 2048
+MAX_TASK_ENTRIES = 2_000_000
 # A direction with less variance gives coordinates of 0; a smaller coordinate can't decide a sign.
 MIN_VARIANCE = 1e-12
 MIN_COORDINATE = 1e-6
 
 # Iterating on more directions than are wanted makes the wanted ones settle sooner.
-_SPARE_DIRECTIONS = 6
-_MAX_ITERATIONS = 100
-_MAX_MISFIT = 1e-10
+_SPARE_DIRECTIONS = 2
+# A direction has settled when its residual is this small relative to its variance, or lost in rounding.
+_MAX_MISFIT, _ROUNDING = 1e-10, 1e-13
+_HOPELESS_ITERATIONS = 100_000
 
 
 def principal_components(
@@ -35,20 +33,21 @@ def principal_components(
     numbers: Sequence[str],
     by: Sequence[str],
     count: int = 2,
-    max_dense_width: int = MAX_DENSE_WIDTH,
+    max_task_entries: int = MAX_TASK_ENTRIES,
 ) -> DataFrame:
     """Append ``pc1``, ``pc2``, ...: the coordinates of the centred vectors along their main directions.
 
     ``features`` comes from a ``FeatureModel`` and is read several times. Signs are chosen so that
     the lowest ``point_id`` with a noticeable coordinate has a positive one.
     """
-    patterns = Lookup(_patterns(features, numbers, by), by, width="coalesce(max(width), 0)")
-    products = _product_sums(patterns.rows, len(numbers), by)
-    loadings = _dense_loadings(products.where(f"width <= {max_dense_width}"), by, count)
-    if patterns.measured["width"] > max_dense_width:
-        loadings = loadings.unionByName(_iterated_loadings(products.where(f"width > {max_dense_width}"), by, count))
-
-    placed = attach(features, _linear_maps(patterns.rows, materialise(loadings), len(numbers), by), [*by, "hot_slots"])
+    patterns = materialise(_patterns(features, numbers, by))
+    products = materialise(_product_sums(patterns, len(numbers), by))
+    large = Lookup(products.groupBy(*by).count().where(f"count > {max_task_entries}"), by)
+    loadings = _loadings_in_tasks(large.attach_to(products, "anti"), by, count)
+    if large.measured["count"]:
+        loadings = loadings.unionByName(_loadings_by_joins(large.attach_to(products, "semi"), by, count))
+
+    placed = attach(features, _linear_maps(patterns, materialise(loadings), len(numbers), by), [*by, "hot_slots"])
     coordinates = {
         f"pc{k + 1}": f"_maps[{k}].shift" + "".join(
             f" + {quoted(name)} * _maps[{k}].slopes[{slot}]" for slot, name in enumerate(numbers)
@@ -66,7 +65,7 @@ def _patterns(features: DataFrame, numbers: Sequence[str], by: Sequence[str]) ->
     """Per set of hot slots, the sums of all ``products`` of the factors 1, first number, second number, ..."""
     factors = ["1D", *map(quoted, numbers)]
     products = _array(_array(f"sum({a} * {b})" for b in factors) for a in factors)
-    return features.groupBy(*by, "width", "hot_slots").agg(*named(products=products))
+    return features.groupBy(*by, "hot_slots").agg(*named(products=products))
 
 
 def _product_sums(patterns: DataFrame, numbers: int, by: Sequence[str]) -> DataFrame:
@@ -74,7 +73,7 @@ def _product_sums(patterns: DataFrame, numbers: int, by: Sequence[str]) -> DataF
     leading = _array(f"struct({slot} AS slot, {slot + 1} AS factor)" for slot in range(-1, numbers))
     non_zero = f"explode(concat({leading}, transform(hot_slots, hot -> struct(hot AS slot, 0 AS factor))))"
     factor_pairs = derive(derive(patterns, a=non_zero), b=non_zero)
-    entries = factor_pairs.groupBy(*by, "width", *named(slot="a.slot", other="b.slot"))
+    entries = factor_pairs.groupBy(*by, *named(slot="a.slot", other="b.slot"))
     return entries.agg(*named(total="sum(products[a.factor][b.factor])"))
 
 
@@ -95,76 +94,98 @@ def _with_fixed_signs(projected: DataFrame, names: list[str], by: Sequence[str])
     return derive(signed, **{pc: f"{pc} * coalesce(_{pc}, 1)" for pc in names}).drop(*signs)
 
 
-def _dense_loadings(products: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+def _iterations() -> Iterator[int]:
+    yield from range(_HOPELESS_ITERATIONS)
+    raise ArithmeticError("the principal directions don't settle")
+
+
+def _loadings_in_tasks(products: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     """Each slot's ``mean``, and its ``loading`` on each direction."""
+    size = count + _SPARE_DIRECTIONS
 
     def decompose(entries: Arrays) -> dict:
-        width = int(entries["width"][0])
-        sums = np.zeros((width + 1, width + 1))
-        sums[entries["slot"] + 1, entries["other"] + 1] = entries["total"]
-        mean = sums[0, 1:] / sums[0, 0]
-        variances, directions = np.linalg.eigh(sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean))
-        leading = (directions * (variances >= MIN_VARIANCE))[:, ::-1][:, :count]
-        loading = np.pad(leading, ((0, 0), (0, count - leading.shape[1])))
-        return {"slot": np.arange(width, dtype=np.int32), "mean": mean, "loading": loading}
+        order = np.lexsort((entries["other"], entries["slot"]))
+        slot, other, total = (entries[name][order] for name in ("slot", "other", "total"))
+        moments, mean = total / total[0], total[(other < 0) & (slot >= 0)] / total[0]
+        slot, other, moments = (each[(slot >= 0) & (other >= 0)] for each in (slot, other, moments))
+        basis = np.random.default_rng(0).standard_normal((len(mean), 3 * size))
+        for _ in _iterations():
+            sums = [np.bincount(slot, moments * vector[other], len(mean)) for vector in basis.T]
+            image = np.column_stack(sums) - np.outer(mean, mean @ basis)
+            turns, steps, variances = _best_turns(basis.T @ basis, basis.T @ image, size)
+            loading = basis @ turns
+            residual = image @ turns - loading * variances
+            if (np.linalg.norm(residual, axis=0) <= _allowed_misfit(variances))[:count].all():
+                loading = (loading * (variances >= MIN_VARIANCE))[:, :count]
+                return {"slot": np.arange(len(mean), dtype=np.int32), "mean": mean, "loading": loading}
+            basis = np.hstack([loading, residual, basis @ steps])
 
     return map_groups(products, by, decompose, "slot int, mean double, loading array<double>")
 
 
-def _iterated_loadings(products: DataFrame, by: Sequence[str], count: int) -> DataFrame:
-    """Like ``_dense_loadings``, by subspace iteration from a random basis."""
-    size, folder = count + _SPARE_DIRECTIONS, output_folder(products.sparkSession, None)
-    products = materialise(products.drop("width"))
+def _loadings_by_joins(products: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """Like ``_loadings_in_tasks``, with each slot's part of the basis in a row of its own."""
+    size = count + _SPARE_DIRECTIONS
     sizes = products.where("slot = -1 AND other = -1").selectExpr(*by, "total AS size")
-    start = _array(f"pmod(xxhash64(slot, {i}), 2001) / 1000 - 1" for i in range(size))
+    start = _array(f"pmod(xxhash64(slot, {i}), 2001) / 1000 - 1" for i in range(3 * size))
     slots = derive(attach(products.where("slot >= 0 AND other = -1"), sizes, by), mean="total / size", basis=start)
-    for iteration in range(_MAX_ITERATIONS):
-        # A checkpoint would keep the joins' size estimates, which grow without bound over the iterations.
-        slots = store(_improved(slots, products, by, size, count), f"{folder}/{iteration}")
-        if slots.where(f"misfit > {_MAX_MISFIT}").isEmpty():
-            break
-    else:
-        warnings.warn("the leading variances nearly tie, so their directions may be mixed", stacklevel=3)
-    return slots.select(*by, "slot", "mean", "loading")
-
-
-def _improved(slots: DataFrame, products: DataFrame, by: Sequence[str], size: int, count: int) -> DataFrame:
-    """Multiply the ``basis`` by the covariance. That gives the best ``loading`` within it, and a better basis."""
-    keys, axes = [*by, "slot"], range(size)
+    is_open = " OR ".join(f"sqrt(sum(pow(basis[{size + k}], 2))) > max(allowed[{k}])" for k in range(count))
+    for _ in _iterations():
+        slots = _improved(slots, products, by, size)
+        if slots.groupBy(*by).agg(*named(is_open=is_open)).where("is_open").isEmpty():
+            loading = _array(f"if(variances[{k}] >= {MIN_VARIANCE}D, basis[{k}], 0)" for k in range(count))
+            return slots.select(*by, "slot", "mean", *named(loading=loading))
+
+
+def _improved(slots: DataFrame, products: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Multiply the ``basis`` by the covariance. The next one has the best directions, their residuals and steps."""
+    keys, width = [*by, "slot"], 3 * size
     slots = slots.select(*keys, "size", "mean", "basis")
     terms = join_groups(products, slots.selectExpr(*by, "slot AS other", "basis"), [*by, "other"])
-    sums = terms.groupBy(*keys).agg(*named(sums=_array(f"sum(total * basis[{i}])" for i in axes)))
-    centres = slots.groupBy(*by).agg(*named(centre=_array(f"sum(mean * basis[{i}])" for i in axes)))
+    sums = terms.groupBy(*keys).agg(*named(sums=_array(f"sum(total * basis[{i}])" for i in range(width))))
+    centres = slots.groupBy(*by).agg(*named(centre=_array(f"sum(mean * basis[{i}])" for i in range(width))))
     multiplied = join_groups(join_groups(slots, sums, keys), centres, by)
     image = F.expr("zip_with(sums, centre, (total, shift) -> total / size - mean * shift) AS image")
-    images = materialise(multiplied.select(*slots.columns, image))
+    images = materialise_iterate(multiplied.select(*slots.columns, image))
+
+    def choose_turns(grams: Arrays) -> dict:
+        turns, steps, variances = _best_turns(*(grams[name].reshape(width, width) for name in ("own", "mixed")), size)
+        found = {"turns": turns.T, "steps": steps.T, "variances": variances, "allowed": _allowed_misfit(variances)}
+        return {name: [values.tolist()] for name, values in found.items()}
 
-    pairs = derive(images, at=f"explode(sequence(0, {size * size - 1}))").groupBy(*by, "at")
-    left, right = f"basis[int(at div {size})]", f"[at % {size}]"
+    pairs = derive(images, at=f"explode(sequence(0, {width * width - 1}))").groupBy(*by, "at")
+    left, right = f"basis[int(at div {width})]", f"[at % {width}]"
     grams = pairs.agg(*named(own=f"sum({left} * basis{right})", mixed=f"sum({left} * image{right})"))
-    added = "turns array<array<double>>, variances array<double>"
-    turned = attach(images, map_groups(grams, by, partial(_best_turns, size=size), added, "at"), by)
-
-    def along_turns(vector: str) -> str:
-        return f"transform(turns, turn -> {' + '.join(f'{vector}[{i}] * turn[{i}]' for i in axes)})"
-
-    return derive(turned, loading=along_turns("basis"), image=along_turns("image")).select(
-        *keys,
-        "size",
-        "mean",
-        *named(
-            basis="zip_with(image, variances, (part, variance) -> coalesce(try_divide(part, variance), 0))",
-            misfit=" + ".join(f"abs(image[{k}] - variances[{k}] * loading[{k}])" for k in range(count)),
-            loading=f"slice(loading, 1, {count})",
-        ),
-    )
-
-
-def _best_turns(grams: Arrays, size: int) -> dict:
-    """The combinations of basis vectors that are orthonormal and have the most variance, in falling order."""
-    own, mixed = (grams[name].reshape(size, size) for name in ("own", "mixed"))
-    lengths, axes = np.linalg.eigh(own)
-    orthonormal = axes / np.sqrt(np.where(lengths > 1e-12 * lengths.max(), lengths, np.inf))
-    variances, turns = np.linalg.eigh(orthonormal.T @ mixed @ orthonormal)
-    kept = variances >= MIN_VARIANCE
-    return {"turns": [(orthonormal @ turns * kept).T[::-1].tolist()], "variances": (variances * kept)[None, ::-1]}
+    added = "turns array<array<double>>, steps array<array<double>>, variances array<double>, allowed array<double>"
+
+    def combined(vector: str, turns: str) -> str:
+        return f"transform({turns}, turn -> {' + '.join(f'{vector}[{i}] * turn[{i}]' for i in range(width))})"
+
+    turned = attach(images, map_groups(grams, by, choose_turns, added, "at"), by)
+    turned = derive(turned, loading=combined("basis", "turns"), image=combined("image", "turns"))
+    residual = _array(f"image[{k}] - variances[{k}] * loading[{k}]" for k in range(size))
+    return derive(turned, basis=f"concat(loading, {residual}, {combined('basis', 'steps')})")
+
+
+def _best_turns(own: np.ndarray, mixed: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the products of a basis with itself and with its image, three things about its ``size`` best directions.
+
+    These are the combinations that give them, those that give their steps from the directions before, and
+    their variances in falling order. All combinations are orthonormal, which keeps tiny steps from being lost.
+    """
+    scales = 1 / np.sqrt(np.where(own.diagonal() > 0, own.diagonal(), np.inf))
+    lengths, axes = np.linalg.eigh(scales[:, None] * own * scales)
+    is_independent = lengths > 1e-8 * lengths.max()
+    orthonormal = scales[:, None] * axes[:, is_independent] / np.sqrt(lengths[is_independent])
+    variances, turns = (each[..., ::-1] for each in np.linalg.eigh(orthonormal.T @ mixed @ orthonormal))
+    best, rest = orthonormal @ turns[:, :size], orthonormal @ turns[:, size:]
+    steps = rest @ np.linalg.qr(rest.T @ own[:, :size])[0]
+
+    def padded(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([values, np.zeros((*values.shape[:-1], size))], axis=-1)[..., :size]
+
+    return padded(best), padded(steps), padded(variances)
+
+
+def _allowed_misfit(variances: np.ndarray) -> np.ndarray:
+    return _MAX_MISFIT * np.abs(variances) + _ROUNDING * max(variances[0], 1)

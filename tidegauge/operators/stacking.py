@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import attach
 from tidegauge.core.sequences import materialised_sequence
-from tidegauge.model import LABELS
+from tidegauge.model import LABELS, OTHER_LABELS
 from tidegauge.operators.columns import widen_labels
 
-_SERIES_IDENTITY = ("datasource_uid", "metric", "labels")
+SERIES_IDENTITY = ("datasource_uid", "metric", "labels")
+
+
+def number_points(samples: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """Append ``point_id``, counting from 1 in the order of the ``origin`` columns, which must identify a sample."""
+    order = {f"_origin{index}": F.col(name) for index, name in enumerate(origin)}
+    stack = samples.select(*named(_stack="0", **order, _sample="struct(*)"))
+    return materialised_sequence(stack, ["_stack"], list(order)).rows.selectExpr("_sample.*", "pos + 1 AS point_id")
 
 
 def stack_points(samples: DataFrame, origin: Sequence[str], labels: Sequence[str] = LABELS) -> DataFrame:
-    """Give samples their ids, and turn the JSON text ``labels`` into one column per name.
+    """Number samples, and turn the JSON text ``labels`` into a column per given name and one for all others.
 
-    ``point_id`` counts from 1 in the order of the ``origin`` columns, which must identify a sample.
     A series is a datasource, metric and label set, and takes the id of its first point.
     """
-    stack = derive(samples.select(*origin, *_SERIES_IDENTITY, "ts", "value"), _stack="0")
-    points = derive(materialised_sequence(stack, ["_stack"], origin).rows, point_id="pos + 1")
-    series = points.groupBy(*_SERIES_IDENTITY).agg(*named(series_id="min(point_id)"))
-    wide = widen_labels(derive(series, label_map=F.from_json("labels", "map<string, string>")), labels, "label_map")
+    points = number_points(samples.select(*origin, *SERIES_IDENTITY, "ts", "value"), origin)
+    series = points.groupBy(*SERIES_IDENTITY).agg(*named(series_id="min(point_id)"))
+    series = derive(series, label_map=F.from_json("labels", "map<string, string>"))
+    others = F.to_json(F.map_filter("label_map", lambda name, _: ~name.isin(*labels)))
+    wide = widen_labels(series.withColumn(OTHER_LABELS, F.nullif(others, F.lit("{}"))), labels, "label_map")
     leading = ("point_id", "datasource_uid", "metric", "series_id", "ts", "value")
-    return attach(points, wide, _SERIES_IDENTITY).select(*leading, *labels)
+    return attach(points, wide, SERIES_IDENTITY).select(*leading, *labels, OTHER_LABELS)

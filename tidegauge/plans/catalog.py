@@ -16,9 +16,13 @@ from tidegauge.plans import (
     models,
     payloads,
     streams,
+    workflows,
 )
 
-_MODULES = (extraction, dashboards, payloads, metric_queries, cleaning, features, detection, models, forecasts, streams)
+_MODULES = (
+    *(extraction, dashboards, payloads, metric_queries, cleaning),
+    *(features, detection, models, forecasts, streams, workflows),
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
 from tidegauge.core.files import store, write_table
-from tidegauge.core.lookups import attach
 from tidegauge.core.sequences import materialised_sequence, sequence
 from tidegauge.core.workspace import concurrently, materialise, output_folder
-from tidegauge.functions.numbers import parse_digits
+from tidegauge.functions.numbers import is_finite, parse_digits
 from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, TEXT_LABELS
 from tidegauge.operators import cleaning, columns, reports, resampling
 from tidegauge.operators.stacking import stack_points
@@ -30,9 +29,7 @@ def read_metric_csv(
     The files are those of the table ``metric_files``, or those under ``csv_folder``. Lines that can't
     be read go to ``rejected_lines``.
     """
-    samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
-    write_table(rejected, f"{output_folder(spark, output_dir)}/rejected_lines")
-    return samples.drop("label_map")
+    return _samples(spark, data_dir, output_folder(spark, output_dir), csv_folder).drop("datasource_uid", "label_map")
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
@@ -57,8 +54,8 @@ def clean_metric_files(
     missing = cleaned.groupBy("file_id", "metric").agg(
         *named(lines="count(*)", missing_before="count_if(was_missing)", missing_after="count_if(value IS NULL)")
     )
-    leading = cleaned.select("ts", "value", "file_id", "row_no", "was_missing").schema.toNullable().toDDL()
-    copies = CsvTables(f"{out}/cleaned", METRIC, leading, {"ts": metric_csv.TIME, "value": metric_csv.VALUE})
+    leading = cleaned.select("ts", "value", "datasource_uid", "file_id", "row_no", "was_missing").schema
+    copies = CsvTables(f"{out}/cleaned", METRIC, leading.toNullable().toDDL())
     labelled = derive(cleaned, label_map=F.from_json("labels", "map<string, string>"))
     concurrently(
         spark,
@@ -72,17 +69,12 @@ def clean_metric_files(
 def points_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
-    """Stack the lines of metric CSV files into a ``metric_points`` table. Files from a folder have no datasource.
+    """Stack the lines of metric CSV files into a ``metric_points`` table, with every label.
 
     ``output_dir`` can then be the input of every cleaning, detection and forecasting job.
     """
     out = output_folder(spark, output_dir)
-    samples = read_metric_csv(spark, data_dir, out, csv_folder)
-    if csv_folder:
-        samples = derive(samples, datasource_uid="''")
-    else:
-        files = read_table(spark, data_dir, "metric_files").select("file_id", "datasource_uid")
-        samples = attach(samples, files, ["file_id"])
+    samples = _samples(spark, data_dir, out, csv_folder)
     return store(stack_points(samples, ["file_id", "row_no"]), table_path(out, "metric_points"))
 
 
@@ -128,9 +120,9 @@ def last_point_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points that have a value as a purely numeric table, for tools that take no text."""
-    table = read_table(spark, data_dir, "metric_points")
+    table = read_table(spark, data_dir, "metric_points").where(is_finite("value"))
     renamed = columns.project(table, [*POINT, STATUS, "le"], {STATUS: "status", "le": "bucket_bound"})
-    return columns.coerce_numeric(renamed, ["value", "status", "bucket_bound"]).dropna(subset="value")
+    return columns.coerce_numeric(renamed, ["value", "status", "bucket_bound"])
 
 
 def resample_sum(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
@@ -149,6 +141,12 @@ def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_cardinality(read_table(spark, data_dir, "metric_points"), LABELS)
 
 
+def _samples(spark: SparkSession, data_dir: str, out: str, csv_folder: str | None) -> DataFrame:
+    samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
+    write_table(rejected, f"{out}/rejected_lines")
+    return samples
+
+
 def _records(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
     if csv_folder:
         return metric_csv.folder_records(spark, csv_folder)

@@ -1,6 +1,6 @@
 """The default settings of the jobs, for span metrics and scrape metrics. Every job takes others as arguments."""
 
-from tidegauge.model import TEXT_LABELS, PerMetric
+from tidegauge.model import OTHER_LABELS, TEXT_LABELS, PerMetric
 
 CALLS = "calls_total"
 DURATION_COUNT = "duration_milliseconds_count"
@@ -36,4 +36,4 @@ FOREST_LABELS = PerMetric(SPAN_LABELS, {SCRAPE_DURATION: HOST_LABELS})
 FOREST_USES_STATUS = PerMetric(True, {SCRAPE_DURATION: False})
 ENDPOINT_LABELS = PerMetric(("http_method", "http_route", "http_status_code"), {SCRAPE_DURATION: HOST_LABELS})
 # Every column of a metric table that says something about a point.
-TABLE_FEATURES = ("value", "status", "ts", *TEXT_LABELS)
+TABLE_FEATURES = ("value", "status", "ts", *TEXT_LABELS, OTHER_LABELS)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tidegauge.core.columns import derive
 from tidegauge.core.files import gathered, read_stored, replace_partitions, store, write_table
 from tidegauge.core.workspace import concurrently, materialise, output_folder
-from tidegauge.functions.times import Instant, utc_day
+from tidegauge.functions.times import Instant
 from tidegauge.operators.deduplication import newest_per_key
 from tidegauge.operators.stacking import stack_points
 from tidegauge.plans import defaults
 from tidegauge.plans.inputs import checked_dashboards, chosen_source, query_answers
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sinks.ledger import Ledger
+from tidegauge.sinks.merged_table import MergedTable
 from tidegauge.sources import crawl, requests
 from tidegauge.sources.dashboards import runnable_targets
 from tidegauge.sources.frames import (
@@ -30,7 +30,6 @@ from tidegauge.sources.frames import (
     response_frames,
 )
 from tidegauge.sources.http import AnswerSource
-from tidegauge.sources.metric_csv import TIME, VALUE
 from tidegauge.sources.recorded import latest_readable, latest_recorded, retried_until_readable
 from tidegauge.sources.responses import listed_metrics, triage
 from tidegauge.sources.tables import read_table, table_path
@@ -38,6 +37,7 @@ from tidegauge.sources.tables import read_table, table_path
 REQUEST_KEY = ("run_id", "metric")
 TABLE_KEY = ("datasource_uid", "metric")
 FETCH_ORDER = ("fetched_at", "response_id", "frame_pos", "point_pos")
+HAS_BOUNDS = "from_ms IS NOT NULL AND to_ms IS NOT NULL"
 
 
 def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,12 +48,11 @@ def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = output_folder(spark, output_dir)
     runs = _runs(spark, data_dir)
-    has_bounds = F.expr("from_ms IS NOT NULL AND to_ms IS NOT NULL")
-    planned = _rate_requests(runs.where(has_bounds), data_dir)
+    planned = _rate_requests(runs.where(HAS_BOUNDS), data_dir)
     concurrently(
         spark,
         lambda: write_table(planned.select(*REQUEST_KEY, "server", "path", "payload"), f"{out}/requests"),
-        lambda: write_table(runs.where(~has_bounds).select("run_id", "from_text", "to_text"), f"{out}/mistyped_runs"),
+        lambda: _report_mistyped(runs, out),
     )
     return planned.selectExpr(
         *REQUEST_KEY,
@@ -92,12 +91,13 @@ def extract_metrics(
     answers = triage(source(planned), FRAME_STATUS)
     answers = materialise(answers.select(*TABLE_KEY, "run_id", "response_id", "http_status", "verdict", "body"))
     used = answers.where("verdict IN ('ok', 'query_error')").drop("verdict")
-    tables = CsvTables(f"{out}/metrics", TABLE_KEY, "ts timestamp_ltz, value double", {"ts": TIME, "value": VALUE})
+    frames = response_frames(used).select(*TABLE_KEY, "run_id", "frame_pos", "label_map", "points", "frame")
+    tables = CsvTables(f"{out}/metrics", TABLE_KEY, "ts timestamp_ltz, value double")
     concurrently(
         spark,
         lambda: write_table(answers.where("verdict != 'ok'").drop("body"), f"{out}/failed_metrics"),
         lambda: write_table(gathered(used.drop("http_status"), TABLE_KEY), f"{out}/archive", TABLE_KEY, "json"),
-        lambda: tables.write(response_frames(used), frame_points, order=["run_id", "frame_pos", "point_pos"]),
+        lambda: tables.write(materialise(frames), frame_points, order=["run_id", "frame_pos", "point_pos"]),
     )
     return tables.read(spark).select(*TABLE_KEY, "ts", "value", "labels")
 
@@ -143,15 +143,15 @@ def refresh_metric_tables(
 def upsert_metric_points(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Merge overlapping extractions into one ``history`` of points, in which the latest fetch of a point wins.
 
-    The answers are merged in ``runs`` batches, each of which rewrites only the days that it touches.
+    The answers are merged in ``runs`` batches, each of which writes only its own points.
     """
     point = [*TABLE_KEY, "labels", "ts"]
     schema = """datasource_uid string, metric string, labels string, ts timestamp_ltz, value double,
-                fetched_at timestamp_ltz, response_id long, frame_pos int, point_pos int, day date"""
-    history = KeyedTable(spark, f"{output_folder(spark, output_dir)}/history", schema, point, "day")
+                fetched_at timestamp_ltz, response_id long, frame_pos int, point_pos int"""
+    latest = partial(newest_per_key, keys=point, newest_by=FETCH_ORDER)
+    history = MergedTable(spark, f"{output_folder(spark, output_dir)}/history", schema, latest, ["ts"])
     for responses in _in_fetch_order(_rate_answers(spark, data_dir), runs):
-        points = flatten_frames(responses).select(*point, "value", *FETCH_ORDER, utc_day("ts").alias("day"))
-        history.upsert(newest_per_key(points, point, FETCH_ORDER), FETCH_ORDER)
+        history.append(latest(flatten_frames(responses).select(*point, "value", *FETCH_ORDER)))
     return history.read().select(*point, "value", "response_id")
 
 
@@ -177,7 +177,7 @@ def live_metric_scan(
     The listed dashboards lead to the range and instant results of their expressions, and the runs to
     their metric names and on to rate frames. The known scrape targets are scraped as well. Answers
     come from ``source``, else from the configured servers; without either, the crawl is rehearsed
-    on the recorded answers.
+    on the recorded answers. Runs whose bounds aren't real times go to ``mistyped_runs``.
     """
     table = partial(read_table, spark, data_dir)
     recordings = {
@@ -190,18 +190,23 @@ def live_metric_scan(
     }
 
     def source_for(kind: crawl.RequestKind) -> AnswerSource:
-        return chosen_source(spark, source, lambda: latest_recorded(recordings[kind](), kind.keys))
+        return chosen_source(spark, source, lambda: latest_recorded(kind.with_subject(recordings[kind]()), ["subject"]))
 
-    scan = crawl.Crawl(source_for, f"{output_folder(spark, output_dir)}/answers")
+    out = output_folder(spark, output_dir)
+    _report_mistyped(_runs(spark, data_dir), out)
+    scan = crawl.Crawl(source_for, f"{out}/answers")
     branches = concurrently(
         spark,
         lambda: scan.dashboards(table("dashboard_index"), start, end),
         lambda: scan.runs(table("name_responses"), table("datasources")),
         lambda: scan.targets(table("scrape_texts")),
     )
-    listed = ["kind", "request", "server", "path", "attempts", "http_status", "verdict"]
-    summaries = [answers.selectExpr(*listed, "octet_length(body) AS body_bytes") for answers in chain(*branches)]
-    return reduce(DataFrame.unionByName, summaries)
+    listed = ["kind", "subject", "url_decode(substring_index(path, '?', 1)) AS path", "http_status", "verdict"]
+    return reduce(DataFrame.unionByName, (answers.selectExpr(*listed) for answers in chain(*branches)))
+
+
+def _report_mistyped(runs: DataFrame, out: str) -> None:
+    write_table(runs.where(f"NOT ({HAS_BOUNDS})").select("run_id", "from_text", "to_text"), f"{out}/mistyped_runs")
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tidegauge.operators.pca import principal_components
 from tidegauge.operators.reports import first_rows
 from tidegauge.operators.scaling import Scaler
 from tidegauge.plans import defaults
-from tidegauge.plans.inputs import valid_series, with_status
+from tidegauge.plans.inputs import labelled_points, valid_series, with_status
 from tidegauge.sources.tables import read_finite_points, read_points
 
 
@@ -50,15 +50,13 @@ def assemble_features(
 
 def auto_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each whole metric table for modelling: impute, split the date, encode and standardise."""
-    prepared = automatic.auto_features(with_status(read_points(spark, data_dir, *LABELS)), defaults.TABLE_FEATURES)
-    rows = prepared.rows(
-        categories="transform(categories, c -> c.name || '=' || c.text)", label_squares="label_squares"
-    )
+    prepared = automatic.auto_features(labelled_points(spark, data_dir), defaults.TABLE_FEATURES)
+    rows = prepared.with_squared_length(categories="transform(categories, c -> c.name || '=' || c.text)")
     return rows.selectExpr(
         *("point_id", "metric", "value_z", "status_z"),
         *(f"ts_{part}_z AS {part}_z" for part in ("day", "month", "year")),
         "categories",
-        f"label_squares + {' + '.join(f'{z} * {z}' for z in prepared.numbers)} AS squared_length",
+        "squared_length",
     )
 
 
@@ -88,5 +86,5 @@ def pca_projection(spark: SparkSession, data_dir: str, labels: PerMetric = defau
     """Project each metric's values and labels onto their two main directions, to view them in a plane."""
     points = read_finite_points(spark, data_dir, *LABELS)
     model = FeatureEncoder(["value"], labels).fit(points)
-    features = materialise(model.transform(points).select("point_id", "metric", *model.numbers, "hot_slots", "width"))
+    features = materialise(model.transform(points).select("point_id", "metric", *model.numbers, "hot_slots"))
     return principal_components(features, model.numbers, METRIC).select("point_id", "metric", "pc1", "pc2")

@@ -105,10 +105,10 @@ def additive_band_anomalies(
 def holdout_band_anomalies(
     spark: SparkSession, data_dir: str, history_end: Instant = defaults.HISTORY_END
 ) -> DataFrame:
-    """Fit each metric's trend and seasons before ``history_end``, and flag the later points outside the band."""
+    """Fit each metric's trend and seasons before ``history_end``, and flag later points outside the widening band."""
     points, is_history = read_finite_points(spark, data_dir), F.col("ts") < instant(history_end)
     later = points.where(~is_history)
-    forecast = additive.fit_pooled(points.where(is_history)).predict(later.select("metric", "ts").distinct())
+    forecast = additive.fit_pooled(points.where(is_history)).extrapolate(later.select("metric", "ts").distinct())
     return band_violation(later, forecast).select(*POINT, *BAND, "is_anomaly")
 
 

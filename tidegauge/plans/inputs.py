@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tidegauge.core.files import write_table
 from tidegauge.core.sequences import Sequences, sequence
 from tidegauge.functions.numbers import parse_digits
-from tidegauge.model import SERIES
+from tidegauge.model import LABELS, OTHER_LABELS, SERIES
 from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
 from tidegauge.sources.dashboards import DASHBOARD
 from tidegauge.sources.http import AnswerSource, LiveAnswers
 from tidegauge.sources.responses import failures, raise_on_failure
-from tidegauge.sources.tables import read_finite_points, read_table
+from tidegauge.sources.tables import read_finite_points, read_points, read_table
 
 
 def in_time_order(points: DataFrame) -> Sequences:
@@ -36,6 +36,12 @@ def with_status(points: DataFrame) -> DataFrame:
     return points.withColumn("status", parse_digits("http_status_code"))
 
 
+def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All points with ``status``, the label columns, and any other labels as a map."""
+    points = with_status(read_points(spark, data_dir, *LABELS, OTHER_LABELS))
+    return points.withColumn(OTHER_LABELS, F.from_json(OTHER_LABELS, "map<string, string>"))
+
+
 def query_answers(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The recorded answers to ``range`` or ``instant`` queries."""
     return read_table(spark, data_dir, "query_responses").where(F.col("query_kind") == kind)

@@ -12,17 +12,25 @@ from tidegauge.core.workspace import concurrently, materialise, output_folder
 from tidegauge.detectors.statistical import zscore
 from tidegauge.functions.labels import label, labels_json
 from tidegauge.functions.numbers import finite
-from tidegauge.functions.times import Instant
+from tidegauge.functions.times import Instant, bucket_start
 from tidegauge.model import LABELS, METRIC, TOLERANCE
 from tidegauge.operators import columns, selection
 from tidegauge.operators.deduplication import latest_writes
+from tidegauge.operators.histograms import histogram_quantiles
 from tidegauge.operators.selection import Matcher
 from tidegauge.operators.steps import Steps, align, rate, rate_at, value_at
-from tidegauge.plans.defaults import CALLS, DURATION_COUNT, DURATION_SUM, PERIOD_END, RAW_SAMPLES_START, SERVER_SPAN
+from tidegauge.plans.defaults import (
+    CALLS,
+    DURATION_BUCKET,
+    DURATION_COUNT,
+    DURATION_SUM,
+    PERIOD_END,
+    RAW_SAMPLES_START,
+    SERVER_SPAN,
+)
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sources.metric_csv import TIME, VALUE
 from tidegauge.sources.requests import MAX_POINTS
-from tidegauge.sources.tables import read_series, read_table
+from tidegauge.sources.tables import read_finite_points, read_series, read_table
 
 MINUTE = timedelta(minutes=1)
 
@@ -100,7 +108,7 @@ def widen_labels(
     samples = delivered.select("sample_id", "series_ref", "ts", finite("value").alias("value")).distinct()
     sampled = series.join(delivered.groupBy("series_ref").agg(*named(points="count(*)")), "series_ref")
     leading = "ts timestamp_ltz, value double, sample_id long"
-    tables = CsvTables(f"{output_folder(spark, output_dir)}/wide", METRIC, leading, {"ts": TIME, "value": VALUE})
+    tables = CsvTables(f"{output_folder(spark, output_dir)}/wide", METRIC, leading)
     tables.write(
         sampled.withColumnRenamed("labels", "label_map"),
         points_of=lambda rendered: samples.join(rendered, "series_ref"),
@@ -163,6 +171,15 @@ def service_rate_anomalies(spark: SparkSession, data_dir: str, threshold: float
     return zscore(totals, threshold + TOLERANCE, ["service_name"], "total_rate", min_sd=TOLERANCE)
 
 
+def latency_percentiles(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Give each service's request rate and its median, 95th and 99th percentile latency, from duration buckets."""
+    points = read_finite_points(spark, data_dir, "service_name", "span_kind", "le").fillna("", ["service_name"])
+    buckets = points.where(f"metric = '{DURATION_BUCKET}' AND span_kind = '{SERVER_SPAN}'")
+    intervals = derive(buckets, ts=bucket_start("ts", minutes * MINUTE))
+    found = histogram_quantiles(intervals, ["service_name", "ts"], {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+    return found.withColumnRenamed("total", "request_rate")
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_samples")
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
-from tidegauge.core.files import store, write_table
+from tidegauge.core.files import Folder, append_rows, read_stored, store, write_table
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.functions.numbers import parse_decimal
-from tidegauge.functions.times import utc_clock
+from tidegauge.functions.times import utc_clock, utc_day
 from tidegauge.plans.inputs import query_answers
-from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sources import exposition, frames, results
 from tidegauge.sources.dashboards import DASHBOARD
 from tidegauge.sources.responses import NAME_LIST, documents, failures, raise_on_failure, triage, triage_pages
@@ -60,24 +59,35 @@ def flatten_range_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each instant result as JSON under the UTC second of its fetch, and summarise what is stored.
 
-    ``output_dir`` may be a folder or an object-store prefix. Snapshots are merged into
-    ``snapshots``, so a rerun doubles nothing and earlier ones stay. Failures go to ``failed_requests``.
+    ``output_dir`` may be a folder or an object-store prefix. New snapshots are added to ``snapshots``, by
+    day and key, so a rerun doubles nothing and changes no stored file. Failures go to ``failed_requests``.
     """
-    out, answers = output_folder(spark, output_dir), query_answers(spark, data_dir, "instant")
-    schema = "response_id long, expr string, result array<variant>, snapshot_key string"
-    snapshots = KeyedTable(spark, f"{out}/snapshots", schema, ["response_id"], "snapshot_key", "json")
-    fetched = documents(answers, results.RAW_RESULTS).select(
-        "response_id",
-        "expr",
+    out = output_folder(spark, output_dir)
+    answers = derive(query_answers(spark, data_dir, "instant"), day=utc_day("fetched_at"))
+    path, layout = f"{out}/snapshots", ["day", "snapshot_key"]
+    schema = "response_id long, expr string, result array<variant>, day date, snapshot_key string"
+
+    new = answers
+    if Folder(spark, path).exists():
+        days = answers.selectExpr("min(day)", "max(day)").first()
+        exported = read_stored(spark, path, schema, layout, "json").where(F.col("day").between(*days))
+        new = answers.join(exported, "response_id", "anti")
+    snapshots = documents(new, results.RAW_RESULTS).select(
+        *("response_id", "expr", "day"),
         *named(
             result="coalesce(doc.data.result, array())",
             snapshot_key=F.date_format(utc_clock("fetched_at"), "yyyyMMddHHmmss"),
         ),
     )
-    unreadable = failures(answers, results.RAW_RESULTS).where("verdict != 'query_error'")
-    concurrently(spark, lambda: snapshots.replace(fetched), lambda: write_table(unreadable, f"{out}/failed_requests"))
+    unreadable = failures(answers.drop("day"), results.RAW_RESULTS).where("verdict != 'query_error'")
+    concurrently(
+        spark,
+        lambda: append_rows(snapshots, path, layout, "json"),
+        lambda: write_table(unreadable, f"{out}/failed_requests"),
+    )
 
-    stored = derive(snapshots.read(), result=f"try_cast(result AS {results.RESULT_LIST})")
+    stored = read_stored(spark, path, schema, layout, "json")
+    stored = derive(stored, result=f"try_cast(result AS {results.RESULT_LIST})")
     stored = derive(
         stored, numbers=F.array_compact(F.transform("result.value", lambda pair: parse_decimal(F.get(pair, 1))))
     )

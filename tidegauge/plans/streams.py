@@ -1,7 +1,8 @@
 """Jobs that run a stored table through a streaming job, and return what the stream has stored.
 
 The table arrives in ``batches`` micro-batches, and the stream restarts from its checkpoint between
-them. Calling a job again with the same ``output_dir`` goes on where it stopped.
+them. Calling a job again with the same ``output_dir`` goes on where it stopped, and takes in the files
+that the table has gained since.
 """
 
 from datetime import timedelta
@@ -11,19 +12,17 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.columns import named
 from tidegauge.core.files import store_once
-from tidegauge.core.sequences import largest_group
 from tidegauge.core.workspace import output_folder
 from tidegauge.detectors.bands import fit_bands
 from tidegauge.detectors.forest import ForestModel, IsolationForest
 from tidegauge.functions.times import Instant, bucket_start, instant
-from tidegauge.model import SERIES
+from tidegauge.model import POINT
 from tidegauge.plans import defaults
-from tidegauge.session import max_group_rows
-from tidegauge.sources.tables import read_finite_points, read_points, read_series, read_table
+from tidegauge.sources.tables import read_finite_points, read_series, stream_table
 from tidegauge.streaming.alerts import ForestVerdicts, Incidents
 from tidegauge.streaming.ingest import CounterRates, FrameIngest, LatestSamples, ServiceSums
 from tidegauge.streaming.replay import replay
-from tidegauge.streaming.rolling import BulkRollingAlerts, RollingAlerts
+from tidegauge.streaming.rolling import RollingAlerts
 
 
 def stream_frame_ingest(
@@ -32,13 +31,8 @@ def stream_frame_ingest(
     """Flatten arriving rate answers into a table of points, exactly once, and summarise it by the hour."""
     out = output_folder(spark, output_dir)
     job = FrameIngest(spark, out)
-    replay(
-        read_table(spark, data_dir, "frame_responses"),
-        F.unix_millis("fetched_at"),
-        job.writer,
-        f"{out}/stream",
-        batches,
-    )
+    responses = stream_table(spark, data_dir, "frame_responses")
+    replay(responses, F.unix_millis("fetched_at"), job.writer, f"{out}/stream", batches)
     hours = job.read().groupBy("datasource_uid", "metric", bucket_start("ts", timedelta(hours=1)).alias("hour_ts"))
     return hours.agg(
         *named(
@@ -56,9 +50,8 @@ def stream_latest_sample(
     """Keep a table of every series' newest value current, from samples that come late or twice."""
     out = output_folder(spark, output_dir)
     job = LatestSamples(spark, f"{out}/latest", read_series(spark, data_dir))
-    replay(
-        read_table(spark, data_dir, "raw_samples"), F.unix_millis("received_at"), job.writer, f"{out}/stream", batches
-    )
+    samples = stream_table(spark, data_dir, "raw_samples")
+    replay(samples, F.unix_millis("received_at"), job.writer, f"{out}/stream", batches)
     return job.read()
 
 
@@ -68,7 +61,7 @@ def stream_resample_sum(
     """Keep five-minute sums per metric and service current, taking late points in."""
     out = output_folder(spark, output_dir)
     job = ServiceSums(spark, f"{out}/sums")
-    replay(read_points(spark, data_dir, "service_name"), F.col("point_id"), job.writer, f"{out}/stream", batches)
+    replay(_points(spark, data_dir, "service_name"), F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
 
 
@@ -78,9 +71,8 @@ def stream_counter_rate(
     """Keep per-minute counter rates current, correcting them when late samples or second writes arrive."""
     out = output_folder(spark, output_dir)
     job = CounterRates(spark, out)
-    replay(
-        read_table(spark, data_dir, "raw_samples"), F.unix_millis("received_at"), job.writer, f"{out}/stream", batches
-    )
+    samples = stream_table(spark, data_dir, "raw_samples")
+    replay(samples, F.unix_millis("received_at"), job.writer, f"{out}/stream", batches)
     return job.read()
 
 
@@ -88,10 +80,9 @@ def stream_rolling_zscore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Raise alerts as points arrive, comparing each with the ten before it in its series."""
-    out, points = output_folder(spark, output_dir), read_points(spark, data_dir)
-    every_series_fits = largest_group(points, SERIES) <= max_group_rows(spark)
-    job = RollingAlerts(spark, out) if every_series_fits else BulkRollingAlerts(spark, out)
-    replay(points, F.col("point_id"), job.writer, f"{out}/stream", batches)
+    out = output_folder(spark, output_dir)
+    job = RollingAlerts(spark, out)
+    replay(_points(spark, data_dir), F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
 
 
@@ -101,7 +92,7 @@ def stream_anomaly_intervals(
     """Fit and save each series' band, then merge the arriving points that violate it into incident intervals."""
     out, fitted = output_folder(spark, output_dir), fit_bands(read_finite_points(spark, data_dir))
     job = Incidents(spark, out, store_once(spark, f"{out}/bands", fitted.schema, lambda: fitted))
-    replay(read_points(spark, data_dir), F.col("point_id"), job.writer, f"{out}/stream", batches)
+    replay(_points(spark, data_dir), F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
 
 
@@ -117,5 +108,9 @@ def stream_forest_scoring(
     if not ForestModel.is_saved(spark, f"{out}/model"):
         IsolationForest().fit(read_finite_points(spark, data_dir).where(is_history)).save(f"{out}/model")
     job = ForestVerdicts(spark, f"{out}/verdicts", ForestModel.load(spark, f"{out}/model"))
-    replay(read_points(spark, data_dir).where(~is_history), F.col("point_id"), job.writer, f"{out}/stream", batches)
+    replay(_points(spark, data_dir).where(~is_history), F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
+
+
+def _points(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    return stream_table(spark, data_dir, "metric_points").select(*POINT, *extra)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegauge.core.files import read_stored, replace_partitions
+from tidegauge.core.files import Folder, no_rows, read_stored, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -25,5 +25,7 @@ class BatchLog:
         replace_partitions(numbered, self.path, [*self.partition_by, "batch_id"])
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
+        """The rows of all batches; none before the first."""
+        if not Folder(self.spark, self.path).exists():
+            return no_rows(self.spark, self.schema)
         return read_stored(self.spark, self.path, self.schema, self.partition_by)

@@ -2,10 +2,10 @@
 
 Spark's CSV writer has one header per job, so lines are rendered as text here. A large table is
 spread over several files, each with its own header. ``<path>/tables`` holds one folder per table,
-and ``<path>/columns`` lists the label names of each.
+``<path>/columns`` lists the label names of each, and ``<path>/layout`` says what they all share.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from tidegauge.core.workspace import concurrently
 from tidegauge.functions.text import csv_line
 from tidegauge.functions.times import parse_time, utc_clock
 from tidegauge.session import core_count
+from tidegauge.sources.metric_csv import TITLES, WRITTEN_CSV
 
-# A null marker that no cell equals keeps empty text apart from an absent label.
-_READ_OPTIONS = {"multiLine": "true", "escape": '"', "lineSep": "\n", "nullValue": 2 * chr(0xFFFF)}
+_LAYOUT = "keys array<string>, leading string"
 
 
 @dataclass(frozen=True)
@@ -29,15 +29,19 @@ class CsvTables:
     """One table per value of the text columns ``keys``.
 
     Every table starts with the ``leading`` columns, a schema whose first column is a time that is
-    never null. ``titles`` renames them in the header. The entries of ``label_map`` follow.
+    never null. The header has their ``TITLES``. The entries of ``label_map`` follow.
     """
 
     path: str
     keys: Sequence[str]
     leading: str
-    titles: Mapping[str, str]
     rows_per_file: int = 200_000
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "CsvTables":
+        """The tables that were written to ``path``. It is an error if there are none."""
+        return cls(path, *read_stored(spark, f"{path}/layout", _LAYOUT, file_format="json").first())
+
     def write(
         self,
         series: DataFrame,
@@ -61,10 +65,12 @@ class CsvTables:
         # The files of a table go to different tasks, so that each file gets exactly one header.
         files = files.repartitionById(tasks, F.pmod(F.hash(*self.keys) + F.col("_file"), F.lit(tasks)).cast("int"))
         files = files.sortWithinPartitions(*self.keys, "_is_data", *order).select(*self.keys, "_line")
+        shared = spark.range(1, numPartitions=1).select(*named(keys=F.lit([*self.keys]), leading=F.lit(self.leading)))
         concurrently(
             spark,
             lambda: write_table(files, f"{self.path}/tables", self.keys, "text"),
             lambda: write_table(layouts.rows.drop("_files"), f"{self.path}/columns", file_format="json"),
+            lambda: write_table(shared, f"{self.path}/layout", file_format="json"),
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -76,8 +82,8 @@ class CsvTables:
 
         labels = [f"_label{index}" for index in range(max(layouts.measured["width"], 1))]
         schema = ", ".join(f"{name} string" for name in [time.name, *(field.name for field in others), *labels])
-        lines = spark.read.load(f"{self.path}/tables", "csv", f"{schema}, {keys}", **_READ_OPTIONS)
-        data = lines.where(F.col(time.name) != self.titles.get(time.name, time.name)).fillna("", list(self.keys))
+        lines = spark.read.load(f"{self.path}/tables", "csv", f"{schema}, {keys}", **WRITTEN_CSV)
+        data = lines.where(F.col(time.name) != TITLES[time.name]).fillna("", list(self.keys))
         cells = f"map_from_arrays(label_names, slice(array({', '.join(labels)}), 1, size(label_names)))"
         return layouts.attach_to(data).select(
             *self.keys,
@@ -95,7 +101,7 @@ class CsvTables:
         return names.groupBy(*self.keys).agg(*named(label_names="sort_array(collect_set(name))", _files=files))
 
     def _headers(self, layouts: DataFrame) -> DataFrame:
-        titles = F.lit([self.titles.get(name, name) for name in StructType.fromDDL(self.leading).names])
+        titles = F.lit([TITLES[name] for name in StructType.fromDDL(self.leading).names])
         header = named(_is_data="false", _line=csv_line(F.concat(titles, "label_names")))
         return layouts.select(*self.keys, F.expr("explode(sequence(0L, _files - 1)) AS _file"), *header)
 

@@ -1,0 +1,89 @@
+"""A stored table that is updated by appending changes, so that a batch costs what the batch holds."""
+
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tidegauge.core.files import Folder, no_rows, write_table
+
+# This many segments of equal rank are compacted into one of the next rank.
+FAN_IN = 8
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """Segments of changes, each a folder named by its first and last batch, which are merged when read.
+
+    ``merge`` reduces rows to the current ones, and must give the same result if applied to some of them
+    first. A segment counts once it is complete and is never changed, so a stop at any moment loses no
+    stored row. Compaction keeps the live segments few, and rewrites a row a logarithmic number of times.
+    Files are sorted by ``sorted_by``, so filters on it skip most of them. There must be one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+    sorted_by: Sequence[str] = ()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.merge(self.changes())
+
+    def changes(self, before: int | None = None) -> DataFrame:
+        """The unmerged rows of all batches, or of those ``before`` one."""
+        return self._rows(self._live(before))
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store a batch, by default under the next number. One that is delivered again changes nothing."""
+        live = self._live()
+        following = live[-1].stop if live else 0
+        batch_id = following if batch_id is None else batch_id
+        if batch_id >= following:
+            self._compact(live, batch_id)
+            self._write(rows, range(batch_id, batch_id + 1))
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced. They may be removed once no reader uses them."""
+        live = self._live()
+        names = Folder(self.spark, self.path).names()
+        replaced = (batches for batches in _segments(names) if live and batches.stop <= live[-1].stop)
+        return [self._folder(batches).path for batches in replaced if batches not in live]
+
+    def _compact(self, live: list[range], batch_id: int) -> None:
+        span = 1
+        while batch_id and batch_id % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        due = [batches for batches in live if batches.start >= batch_id - span]
+        if len(due) > 1:
+            self._write(self.merge(self._rows(due)), range(due[0].start, batch_id))
+
+    def _live(self, before: int | None = None) -> list[range]:
+        """The fewest complete segments that hold every batch once."""
+        live: list[range] = []
+        for batches in _segments(Folder(self.spark, self.path).names()):
+            is_needed = (not live or batches.start >= live[-1].stop) and (before is None or batches.stop <= before)
+            if is_needed and self._folder(batches).is_complete():
+                live.append(batches)
+        return live
+
+    def _rows(self, segments: list[range]) -> DataFrame:
+        if not segments:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(self._folder(batches).path for batches in segments))
+
+    def _write(self, rows: DataFrame, batches: range) -> None:
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        write_table(rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows, self._folder(batches).path)
+
+    def _folder(self, batches: range) -> Folder:
+        return Folder(self.spark, f"{self.path}/batches-{batches[0]}-{batches[-1]}")
+
+
+def _segments(names: list[str]) -> list[range]:
+    """The batches of each segment, in order, and the larger segment first where two start alike."""
+    bounds = filter(None, (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in names))
+    return sorted((range(int(found[1]), int(found[2]) + 1) for found in bounds), key=lambda at: (at.start, -at.stop))

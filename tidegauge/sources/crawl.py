@@ -26,9 +26,13 @@ class RequestKind:
     keys: tuple[str, ...]
     body_format: BodyFormat | None
 
+    def with_subject(self, rows: DataFrame) -> DataFrame:
+        """Append ``subject``: the keys as one text."""
+        return derive(rows, subject=F.concat_ws("/", *self.keys))
+
 
 DASHBOARDS = RequestKind("dashboard", ("dashboard_id",), DASHBOARD)
-RANGES = RequestKind("range", ("dashboard_id", "expr"), RESULTS)
+RANGES = RequestKind("range", ("expr",), RESULTS)
 INSTANTS = RequestKind("instant", ("expr",), RESULTS)
 NAMES = RequestKind("names", ("run_id",), NAME_LIST)
 FRAMES = RequestKind("frames", ("run_id", "metric"), FRAME_STATUS)
@@ -39,7 +43,7 @@ SCRAPES = RequestKind("scrape", ("job", "instance"), None)
 class Crawl:
     """Each method returns one table of answers per kind, saved in a folder of that name under ``path``.
 
-    An answer has its request's columns, ``kind``, ``request`` (its keys as JSON) and a ``verdict``.
+    An answer has its request's columns, ``kind``, ``subject`` and a ``verdict``.
     """
 
     source_for: Callable[[RequestKind], AnswerSource]
@@ -49,11 +53,11 @@ class Crawl:
         """Fetch the listed dashboards, then the history and the current value of their expressions."""
         listed = index.select("dashboard_id", "dashboard_uid").distinct()
         documents = self._fetch(DASHBOARDS, requests.dashboard_requests(listed))
-        shown = panel_targets(documents).where("expr != ''").select(*RANGES.keys).distinct()
+        shown = panel_targets(documents.where("verdict = 'ok'")).where("expr != ''").select("expr").distinct()
         results = concurrently(
             index.sparkSession,
             lambda: self._fetch(RANGES, requests.history_requests(shown, start, end)),
-            lambda: self._fetch(INSTANTS, requests.instant_requests(shown.select("expr").distinct())),
+            lambda: self._fetch(INSTANTS, requests.instant_requests(shown)),
         )
         return [documents, *results]
 
@@ -69,7 +73,10 @@ class Crawl:
         return [self._fetch(SCRAPES, requests.scrape_requests(targets.select(*SCRAPES.keys).distinct()))]
 
     def _fetch(self, kind: RequestKind, planned: DataFrame) -> DataFrame:
-        answers = self.source_for(kind)(planned)
-        checked = triage(answers, kind.body_format).drop("doc") if kind.body_format else triage_pages(answers)
-        described = derive(checked, kind=F.lit(kind.name), request=F.to_json(F.struct(*kind.keys)))
-        return store(described, f"{self.path}/{kind.name}")
+        answers = self.source_for(kind)(kind.with_subject(planned).dropDuplicates(["subject"]))
+        if kind.body_format:
+            checked = triage(answers, kind.body_format).drop("doc")
+        else:
+            # A target that answers is up, even if its page is empty.
+            checked = triage_pages(answers).replace("no_body", "ok", "verdict")
+        return store(derive(checked, kind=F.lit(kind.name)), f"{self.path}/{kind.name}")

@@ -88,6 +88,7 @@ class LiveAnswers:
     def from_settings(cls, spark: SparkSession) -> LiveAnswers | None:
         """The servers named by ``spark.tidegauge.<server>.url``; None if there are none.
 
+        ``spark.tidegauge.fetch.tasks`` and ``spark.tidegauge.fetch.threads`` set the parallelism.
         Credentials come from the environment, which keeps them out of Spark's logs:
         ``TIDEGAUGE_<SERVER>_TOKEN``, or else ``TIDEGAUGE_<SERVER>_USER`` and ``..._PASSWORD``.
         """
@@ -97,7 +98,9 @@ class LiveAnswers:
                 prefix = f"TIDEGAUGE_{server.upper()}"
                 token, user, password = (os.environ.get(f"{prefix}_{part}") for part in ("TOKEN", "USER", "PASSWORD"))
                 endpoints[server] = Endpoint(url, token, user, password)
-        return cls(endpoints) if endpoints else None
+        tasks = int(spark.conf.get("spark.tidegauge.fetch.tasks", str(cls.tasks)))
+        threads = int(spark.conf.get("spark.tidegauge.fetch.threads", str(cls.threads)))
+        return cls(endpoints, tasks, threads) if endpoints else None
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         """Send the requests now. The answers are materialised, so using them sends nothing again."""

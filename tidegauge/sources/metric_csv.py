@@ -2,51 +2,75 @@
 
 Spark's CSV reader applies one schema to all files. Here each line is paired with the header of its
 file instead, so any number of layouts load in one job. ``table_records`` and ``folder_records``
-give such *records*: ``file_id``, ``file_name``, ``header``, ``row_no``, ``line`` and ``cells``.
-``row_no`` is 0 for the header and counts the non-empty lines after it.
+give such *records*: ``file_id``, ``file_name``, ``datasource_uid``, ``metric``, ``header``, ``row_no``,
+``line`` and ``cells``. ``row_no`` is 0 for the header and counts the non-empty lines after it.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named, once
-from tidegauge.core.lookups import attach
-from tidegauge.core.sequences import sequence
+from tidegauge.core.lookups import Lookup, attach
+from tidegauge.core.sequences import materialised_sequence, sequence
 from tidegauge.functions.labels import label_map, labels_json
-from tidegauge.functions.numbers import DECIMAL, parse_decimal
-from tidegauge.functions.text import csv_cells, matches, strip
+from tidegauge.functions.numbers import NUMBER, parse_decimal
+from tidegauge.functions.text import csv_cells, csv_line, matches, strip
 from tidegauge.functions.times import parse_time
 from tidegauge.sources.lines import LINES_PER_PIECE, read_lines
 
 TIME, VALUE = "Time", "Value"
+# The header's titles for all that isn't a label. No label's name has a space.
+TITLES = {
+    "ts": TIME,
+    "value": VALUE,
+    "datasource_uid": "Datasource uid",
+    "file_id": "Source file",
+    "row_no": "Source row",
+    "was_missing": "Was missing",
+    "position": "Series position",
+    "sample_id": "Sample id",
+}
+# How to read the tables that this library writes. A null marker that no cell equals keeps empty text.
+WRITTEN_CSV = {"multiLine": "true", "escape": '"', "lineSep": "\n", "nullValue": 2 * chr(0xFFFF)}
+
+_EXPORTS, _WRITTEN_PARTS = "*.csv", "part-*.txt"
+_FILE = ("file_id", "file_name", "datasource_uid", "metric", "header")
+_METRIC_IN_NAME = r"regexp_replace(file_name, r'\.csv\z', '')"
 
 
 def table_records(files: DataFrame) -> DataFrame:
     """The records of files that are stored in a table, one ``csv_text`` per row."""
     lines = derive(files, lines=r"filter(split(csv_text, '\r?\n'), (line, index) -> line != '' OR index = 0)")
-    headed = derive(lines.where("csv_text != ''"), header=_column_names(F.expr("lines[0]")))
-    records = headed.selectExpr("file_id", "file_name", "header", "posexplode_outer(lines) AS (row_no, line)")
+    headed = derive(lines.where("csv_text != ''"), header=_column_names(F.expr("lines[0]")), metric=_METRIC_IN_NAME)
+    records = headed.selectExpr(*_FILE, "posexplode_outer(lines) AS (row_no, line)")
     # Parsing a line costs far more than moving it, so a large file is shared out in pieces.
     pieces = records.repartition("file_id", F.expr(f"row_no div {LINES_PER_PIECE}"))
     return derive(pieces, cells=once(csv_cells("line")))
 
 
 def folder_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all ``.csv`` files under a folder. ``file_id`` is the file's path."""
-    lines = derive(read_lines(spark, path, "*.csv"), line=F.regexp_replace("line", r"\r\z", ""))
-    headers = lines.where("line_no = 1").select("file_id", _column_names(F.col("line")).alias("header"))
-    numbered = sequence(lines.where("line != '' OR line_no = 1"), ["file_id"], ["line_no"]).rows
-    records = attach(numbered, headers, ["file_id"]).selectExpr(
-        "file_id", "file_name", "header", "pos AS row_no", "line"
-    )
-    return derive(records, cells=once(csv_cells("line")))
+    """The records of the ``<metric>.csv`` files under a folder, and of the tables that this library wrote there.
+
+    ``file_id`` is the path of the file or table. A folder without either kind is an error.
+    """
+
+    def has_files(pattern: str) -> bool:
+        return bool(spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True).inputFiles())
+
+    readers = {_EXPORTS: _export_records, _WRITTEN_PARTS: _written_records}
+    found = [read(spark, path) for pattern, read in readers.items() if has_files(pattern)]
+    if not found:
+        raise FileNotFoundError(f"no metric CSV files under {path}")
+    return reduce(DataFrame.unionByName, found)
 
 
 def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed samples, and the rejected lines with a ``reason``.
 
-    Samples have ``file_id``, ``row_no``, ``metric``, ``ts``, ``value``, and the non-empty other
-    cells both as ``label_map`` and as the JSON text ``labels``. Labels always stay text.
+    Samples have ``file_id``, ``row_no``, ``datasource_uid``, ``metric``, ``ts``, ``value``, and the
+    non-empty other cells both as ``label_map`` and as the JSON text ``labels``. Labels always stay text.
     """
     timed = derive(records.where("row_no > 0"), ts=parse_time(_cell(TIME)))
     has_columns = f"array_contains(header, '{TIME}') AND array_contains(header, '{VALUE}')"
@@ -57,10 +81,11 @@ def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     samples = derive(checked.where("reason IS NULL"), label_map=label_map(F.col("header"), F.col("cells"))).select(
         "file_id",
         "row_no",
-        F.regexp_replace("file_name", r"\.csv\z", "").alias("metric"),
+        "datasource_uid",
+        "metric",
         "ts",
         parse_decimal(_cell(VALUE)).alias("value"),
-        F.expr(f"map_filter(label_map, (name, text) -> text != '' AND name NOT IN ('{TIME}', '{VALUE}')) AS label_map"),
+        F.map_filter("label_map", lambda name, text: (text != "") & ~name.isin(*TITLES.values())).alias("label_map"),
     )
     rejected = checked.where("reason IS NOT NULL").select("file_id", "file_name", "row_no", "line", "reason")
     return derive(samples, labels=labels_json("label_map")), rejected
@@ -78,7 +103,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
         *named(
             cells=F.count(text),
             missing=F.count_if(text.isin("", "NaN")),
-            numbers=F.count_if(matches(text, f"{DECIMAL}|[+-]?(?i:inf)")),
+            numbers=F.count_if(matches(text, NUMBER)),
             min_number=F.min(parse_decimal(text)),
             max_number=F.max(parse_decimal(text)),
         )
@@ -87,6 +112,56 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     return derive(columns, inferred_type=inferred)
 
 
+def _export_records(spark: SparkSession, path: str) -> DataFrame:
+    lines = derive(read_lines(spark, path, _EXPORTS), line=F.regexp_replace("line", r"\r\z", ""))
+    headers = lines.where("line_no = 1").select("file_id", _column_names(F.col("line")).alias("header"))
+    numbered = sequence(lines.where("line != '' OR line_no = 1"), ["file_id"], ["line_no"]).rows
+    records = derive(attach(numbered, headers, ["file_id"]), datasource_uid="''", metric=_METRIC_IN_NAME)
+    return derive(records.selectExpr(*_FILE, "pos AS row_no", "line"), cells=once(csv_cells("line")))
+
+
+def _written_records(spark: SparkSession, path: str) -> DataFrame:
+    """A table's parts count as one file, whose folders name its datasource and metric. Cells may hold line breaks.
+
+    Rows of a cleaned copy get back the file and row that they came from, so its series stay what they were.
+    """
+    files = {"pathGlobFilter": _WRITTEN_PARTS, "recursiveFileLookup": "true"}
+    header_lines = spark.read.text(path, **files).where(F.col("value").startswith(f"{TIME},"))
+    width = header_lines.selectExpr("coalesce(max(size(split(value, ','))), 1)").first()[0]
+    lines = spark.read.csv(path, ", ".join(f"_{place} string" for place in range(width)), **files, **WRITTEN_CSV)
+    lines = lines.selectExpr(
+        "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS file_id",
+        "_metadata.file_name AS file_name",
+        "monotonically_increasing_id() AS _in_file",
+        "array(*) AS cells",
+    )
+    table, is_header = ["file_id"], F.col("cells")[0].eqNullSafe(TIME)
+    headers = Lookup(lines.where(is_header).selectExpr(*table, "array_compact(cells) AS header").distinct(), table)
+    rows = headers.attach_to(materialised_sequence(lines.where(~is_header), table, ["file_name", "_in_file"]).rows)
+    rows = derive(rows, row_no="pos + 1", cells="transform(slice(cells, 1, size(header)), cell -> coalesce(cell, ''))")
+    records = rows.unionByName(derive(headers.rows, row_no="0L", cells="header"), allowMissingColumns=True)
+
+    def noted(name: str) -> Column:
+        return F.when(F.col("row_no") > 0, _cell(TITLES[name]))
+
+    return derive(
+        records,
+        datasource_uid=F.coalesce(noted("datasource_uid"), _folder_value("datasource_uid")),
+        metric=_folder_value("metric"),
+        file_id=F.coalesce(noted("file_id"), "file_id"),
+        row_no=F.coalesce(noted("row_no").try_cast("long"), "row_no"),
+        line=csv_line("cells"),
+    ).select(*_FILE, "row_no", "line", "cells")
+
+
+def _folder_value(key: str) -> Column:
+    """What follows ``key=`` in a folder's name; it is escaped once for the name and once for the URL."""
+    text = F.regexp_extract("file_id", f".*/{key}=([^/]*)", 1)
+    for _ in range(2):
+        text = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.replace(text, F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
 def _column_names(line: Column) -> Column:
     return F.transform(csv_cells(line), strip)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import finite, is_finite
-from tidegauge.model import LABELS, POINT
+from tidegauge.model import LABELS, OTHER_LABELS, POINT
 from tidegauge.session import configure
 
 _ANSWER = "http_status int, body string"
@@ -35,6 +35,9 @@ SCHEMAS = {
     "events": "event_id long, ts timestamp_ltz, user_id long, event_type string, value double, props string",
 }
 
+# These are null where a table lacks them.
+OPTIONAL_COLUMNS = {"metric_points": [f"{OTHER_LABELS} string"]}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -43,7 +46,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Times that were stored without a zone mean UTC."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = ", ".join([SCHEMAS[name], *OPTIONAL_COLUMNS.get(name, ())])
+    return configure(spark).read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's files as a stream, which also finds the files that are added later."""
+    # A stream takes a folder or a pattern, but not the name of a single file.
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return configure(spark).readStream.schema(SCHEMAS[name]).parquet(pattern)
 
 
 def read_points(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

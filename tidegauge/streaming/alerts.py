@@ -2,26 +2,27 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.core.workspace import materialise_measured
+from tidegauge.core.columns import derive
+from tidegauge.core.lookups import Lookup
 from tidegauge.detectors.bands import band_violations, merge_incidents
 from tidegauge.detectors.forest import ForestModel
 from tidegauge.functions.numbers import is_finite
 from tidegauge.model import POINT, POINT_SCHEMA, SERIES
 from tidegauge.sinks.batch_log import BatchLog
-from tidegauge.sinks.keyed_table import KeyedTable
+from tidegauge.sinks.merged_table import MergedTable
 
 
 @dataclass(frozen=True)
 class Incidents:
     """Checks points against fitted ``bands``, and keeps the violations merged into incident intervals.
 
-    Violations are logged, and a batch rebuilds the intervals of the series that it touches. So a
-    late violation extends or joins intervals, and the ones it supersedes disappear.
+    A batch stores its own intervals, and the table merges those that touch. So a late violation extends
+    or joins intervals, and the ones it supersedes disappear.
     """
 
     spark: SparkSession
@@ -29,33 +30,26 @@ class Incidents:
     bands: DataFrame
     threshold: float = 3.0
     gap: timedelta = timedelta(minutes=5)
-    buckets: int = 8
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """Consume a stream of metric points."""
-        return points.where(is_finite("value")).select(*POINT).writeStream.foreachBatch(self._update)
+        bands = Lookup(self.bands, SERIES)
 
-    def read(self) -> DataFrame:
-        """One row per interval."""
-        return self._intervals().read().drop("bucket")
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.hash(*SERIES), F.lit(self.buckets))
-        found = band_violations(batch, self.bands, self.threshold).withColumn("bucket", bucket)
-        violations, touched = materialise_measured(found, buckets="collect_set(bucket)")
-        self._violations().append(violations, batch_id)
+        def update(batch: DataFrame, batch_id: int) -> None:
+            violations = derive(band_violations(batch, bands, self.threshold), start_ts="ts", end_ts="ts", points="1L")
+            self._intervals().append(merge_incidents(violations, self.gap), batch_id)
 
-        logged = self._violations().read().where(F.col("bucket").isin(touched["buckets"]))
-        of_touched_series = logged.join(violations.select(*SERIES).distinct(), list(SERIES), "semi")
-        self._intervals().replace(merge_incidents(of_touched_series, self.gap, [*SERIES, "bucket"]))
+        return points.where(is_finite("value")).select(*POINT).writeStream.foreachBatch(update)
 
-    def _violations(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/violations", f"{POINT_SCHEMA}, score double, bucket int", ["bucket"])
+    def read(self) -> DataFrame:
+        """One row per interval."""
+        return self._intervals().read()
 
-    def _intervals(self) -> KeyedTable:
+    def _intervals(self) -> MergedTable:
         schema = """metric string, series_id long, start_ts timestamp_ltz, end_ts timestamp_ltz, points long,
-                    score double, bucket int"""
-        return KeyedTable(self.spark, f"{self.path}/intervals", schema, SERIES, "bucket")
+                    score double"""
+        merge = partial(merge_incidents, gap=self.gap, by=["metric", "series_id"])
+        return MergedTable(self.spark, f"{self.path}/intervals", schema, merge)
 
 
 @dataclass(frozen=True)

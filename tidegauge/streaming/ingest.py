@@ -7,20 +7,22 @@ again after a restart changes nothing.
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.core.columns import derive
-from tidegauge.core.workspace import concurrently, materialise_measured
+from tidegauge.core.columns import derive, named
+from tidegauge.core.lookups import Lookup
+from tidegauge.core.workspace import concurrently
 from tidegauge.functions.numbers import is_finite
-from tidegauge.functions.times import bucket_start, utc_day
+from tidegauge.functions.times import bucket_start
 from tidegauge.operators.deduplication import latest_writes, newest_per_key
 from tidegauge.operators.resampling import bucket_sums
 from tidegauge.operators.steps import Steps, rate
 from tidegauge.sinks.batch_log import BatchLog
-from tidegauge.sinks.keyed_table import KeyedTable
+from tidegauge.sinks.merged_table import MergedTable
 from tidegauge.sources.frames import FRAME_STATUS, flatten_frames
 from tidegauge.sources.responses import failures
 from tidegauge.sources.tables import SCHEMAS
@@ -63,35 +65,36 @@ class FrameIngest:
 
 @dataclass(frozen=True)
 class LatestSamples:
-    """Keeps each series' newest finite sample in a table of ``buckets`` partitions, with its metric from ``series``."""
+    """Keeps each series' newest finite sample, with its metric from ``series``."""
 
     spark: SparkSession
     path: str
     series: DataFrame
-    buckets: int = 8
 
     def writer(self, samples: DataFrame) -> DataStreamWriter:
         """Consume a stream of raw samples."""
+        metrics = Lookup(self.series.select("series_ref", "metric"), ["series_ref"])
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            table = self._table()
+            table.append(metrics.attach_to(table.merge(batch)), batch_id)
+
         usable = samples.where(is_finite("value")).select("series_ref", "sample_id", "ts", "value")
-        return usable.writeStream.foreachBatch(self._update)
+        return usable.writeStream.foreachBatch(upsert)
 
     def read(self) -> DataFrame:
         """One row per series."""
-        return self._table().read().drop("bucket")
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        newest = newest_per_key(batch, ["series_ref"], ["ts", "sample_id"])
-        rows = newest.join(self.series.select("series_ref", "metric"), "series_ref", "left")
-        self._table().upsert(derive(rows, bucket=f"pmod(hash(series_ref), {self.buckets})"), ["ts", "sample_id"])
+        return self._table().read()
 
-    def _table(self) -> KeyedTable:
-        schema = "series_ref long, metric string, sample_id long, ts timestamp_ltz, value double, bucket int"
-        return KeyedTable(self.spark, self.path, schema, ["series_ref"], "bucket")
+    def _table(self) -> MergedTable:
+        schema = "series_ref long, metric string, sample_id long, ts timestamp_ltz, value double"
+        newest = partial(newest_per_key, keys=["series_ref"], newest_by=["ts", "sample_id"])
+        return MergedTable(self.spark, self.path, schema, newest, ["series_ref"])
 
 
 @dataclass(frozen=True)
 class ServiceSums:
-    """Keeps the sum of the finite values per metric, service and bucket. A late point revises its day."""
+    """Keeps the sum of the finite values per metric, service and bucket. Each batch adds its own sums."""
 
     spark: SparkSession
     path: str
@@ -99,17 +102,23 @@ class ServiceSums:
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """Consume a stream of metric points."""
-        usable = points.where(is_finite("value")).fillna("", ["service_name"])
-        sums = derive(bucket_sums(usable, self.every, ["metric", "service_name"]), day=utc_day("ts"))
-        return sums.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._table().replace(batch))
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            self._table().append(bucket_sums(batch, self.every, ["metric", "service_name"]), batch_id)
+
+        usable = points.where(is_finite("value")).select("metric", "service_name", "ts", "value")
+        return usable.fillna("", ["service_name"]).writeStream.foreachBatch(add)
 
     def read(self) -> DataFrame:
         """One row per metric, service and occupied bucket."""
-        return self._table().read().drop("day")
+        return self._table().read()
+
+    def _table(self) -> MergedTable:
+        def added_up(sums: DataFrame) -> DataFrame:
+            return sums.groupBy("metric", "service_name", "ts").agg(*named(total="sum(total)", points="sum(points)"))
 
-    def _table(self) -> KeyedTable:
-        schema = "metric string, service_name string, ts timestamp_ltz, total double, points long, day date"
-        return KeyedTable(self.spark, self.path, schema, ["metric", "service_name", "ts"], "day")
+        schema = "metric string, service_name string, ts timestamp_ltz, total double, points long"
+        return MergedTable(self.spark, self.path, schema, added_up, ["ts"])
 
 
 @dataclass(frozen=True)
@@ -117,7 +126,7 @@ class CounterRates:
     """Keeps each counter's rate over consecutive windows.
 
     A late sample can reveal a reset between two earlier ones, so no summary of a window is enough.
-    Samples are logged by day instead, and each batch recomputes just the windows that it touches.
+    Samples are logged instead, sorted by window, and each batch recomputes just the windows that it touches.
     """
 
     spark: SparkSession
@@ -127,29 +136,29 @@ class CounterRates:
     def writer(self, samples: DataFrame) -> DataStreamWriter:
         """Consume a stream of raw samples."""
         window_end = bucket_start(F.col("ts") + (self.window - timedelta(microseconds=1)), self.window)
-        usable = derive(samples.where(is_finite("value")), window_end=window_end, day=utc_day(window_end))
-        return usable.writeStream.foreachBatch(self._update)
+        usable = derive(samples.where(is_finite("value")), window_end=window_end)
+        return derive(usable, hour="unix_seconds(window_end) div 3600").writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
         """One row per series and window with two samples or more."""
-        return self._rates().read().drop("day")
+        return self._rates().read().drop("version")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        windows = batch.select("series_ref", "window_end", "day").distinct()
-        _, (touched, found) = concurrently(
+        window = ["series_ref", "window_end"]
+        _, touched = concurrently(
             self.spark,
             lambda: self._samples().append(batch, batch_id),
-            lambda: materialise_measured(windows, days="collect_set(day)"),
+            lambda: Lookup(batch.select(*window, "hour").distinct(), window, hours="collect_set(hour)"),
         )
-        logged = self._samples().read().where(F.col("day").isin(found["days"]))
-        samples = latest_writes(logged.join(touched, ["series_ref", "window_end"], "semi"))
-        rates = rate(samples, Steps(self.window), self.window).drop("increase")
-        self._rates().replace(derive(rates, day=utc_day("ts")))
-
-    def _samples(self) -> BatchLog:
-        schema = "sample_id long, series_ref long, ts timestamp_ltz, value double, window_end timestamp_ltz, day date"
-        return BatchLog(self.spark, f"{self.path}/samples", schema, ["day"])
-
-    def _rates(self) -> KeyedTable:
-        schema = "series_ref long, ts timestamp_ltz, samples int, rate double, day date"
-        return KeyedTable(self.spark, f"{self.path}/rates", schema, ["series_ref", "ts"], "day")
+        logged = self._samples().changes().where(F.col("hour").isin(touched.measured["hours"]))
+        rates = rate(latest_writes(touched.attach_to(logged, "semi")), Steps(self.window), self.window)
+        self._rates().append(derive(rates, version=F.lit(batch_id).cast("long")), batch_id)
+
+    def _samples(self) -> MergedTable:
+        schema = "sample_id long, series_ref long, ts timestamp_ltz, value double, window_end timestamp_ltz, hour long"
+        return MergedTable(self.spark, f"{self.path}/samples", schema, lambda samples: samples, ["hour", "series_ref"])
+
+    def _rates(self) -> MergedTable:
+        schema = "series_ref long, ts timestamp_ltz, samples int, rate double, version long"
+        newest = partial(newest_per_key, keys=["series_ref", "ts"], newest_by=["version"])
+        return MergedTable(self.spark, f"{self.path}/rates", schema, newest, ["ts"])

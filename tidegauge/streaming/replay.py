@@ -1,67 +1,48 @@
-"""Feeding a stored table to a streaming job in arrival order, to backfill the job or to rehearse it."""
+"""Feeding the files of a stored table to a streaming job in arrival order, to backfill it and keep it current."""
 
 import math
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidegauge.core.files import Folder, write_table
-from tidegauge.session import core_count, max_group_rows
 
 # Turns a stream into a writer that only lacks its trigger and checkpoint location.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = Lock()
-
 
 def replay(
-    table: DataFrame, arrival: Column, job: StreamJob, folder: str, batches: int = 3, stop_after: int | None = None
+    files: DataFrame, arrival: Column, job: StreamJob, folder: str, batches: int = 3, stop_after: int | None = None
 ) -> None:
-    """Deliver ``table`` to ``job`` in ``batches`` micro-batches, in rising order of the number ``arrival``.
+    """Deliver what is new in a stream of ``files`` in ``batches`` micro-batches, by rising number ``arrival``.
 
-    The job stops after every batch and restarts from its checkpoint in ``folder``. A replay that was
-    interrupted, or told to ``stop_after`` some batches, goes on when it is called again.
+    A checkpoint in ``folder`` tracks the input's own files, so each is cut into batches once, however
+    often this is called. The job stops after every batch and restarts from a checkpoint of its own. A
+    replay that was interrupted, or told to ``stop_after`` some batches, goes on when it is called again.
     """
-    spark = table.sparkSession
+    spark = files.sparkSession
     waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
-    if not waiting.is_complete():
-        write_table(_in_batches(table, arrival, batches), waiting.path, ["batch"])
-    inbox.create()
-    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
-    writer = job(stream).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
 
-    partitions = _state_partitions(table)
-    if inbox.names():
-        _catch_up(spark, writer, partitions)
-    for name in waiting.names()[:stop_after]:
-        Folder(spark, f"{waiting.path}/{name}").move_into(inbox)
-        _catch_up(spark, writer, partitions)
+    def stage(arrived: DataFrame, delivery: int) -> None:
+        write_table(_in_batches(arrived, arrival, batches), f"{waiting.path}/{delivery:09}", ["batch"])
 
+    _catch_up(files.writeStream.foreachBatch(stage), f"{folder}/seen")
 
-def _state_partitions(table: DataFrame) -> int:
-    """Every batch commits every partition of the state, however empty, so a small table gets fewer."""
-    spark = table.sparkSession
-    configured, cores = int(spark.conf.get(_PARTITIONS)), core_count(spark)
-    if configured <= cores:
-        return configured
-    return min(configured, max(cores, math.ceil(table.count() / max_group_rows(spark))))
+    inbox.create()
+    writer = job(spark.readStream.schema(files.schema).option("recursiveFileLookup", "true").parquet(inbox.path))
+    if inbox.names():
+        _catch_up(writer, f"{folder}/progress")
+    due = [(delivery, batch) for delivery in waiting.names() for batch in waiting.child(delivery).names()]
+    for delivery, batch in due[:stop_after]:
+        waiting.child(delivery).child(batch).move_into(inbox.child(delivery))
+        _catch_up(writer, f"{folder}/progress")
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int) -> None:
-    """Process what has been delivered. A stream copies the session's settings when it starts."""
-    with _STARTING:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, partitions)
-        try:
-            query = writer.start()
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
-    query.awaitTermination()
+def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def _in_batches(table: DataFrame, arrival: Column, batches: int) -> DataFrame:

@@ -1,34 +1,29 @@
-"""Alerts on arriving points that lie far from the last few of their series, in sample deviations.
+"""Alerts on arriving points that lie far from the last few of their series, in sample deviations."""
 
-Points must arrive in ``point_id`` order. One that isn't later than all accepted points of its series
-is dropped, so an alert is never withdrawn. All that a series needs to remember is its last window.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidegauge.core.columns import derive
-from tidegauge.core.files import read_stored, write_table
+from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import concurrently, materialise
 from tidegauge.detectors.temporal import rolling_zscore
 from tidegauge.functions.numbers import is_finite
-from tidegauge.model import POINT, POINT_SCHEMA, SERIES, TOLERANCE
+from tidegauge.model import POINT, POINT_SCHEMA, SERIES
 from tidegauge.sinks.batch_log import BatchLog
-
-_MEASURES = "window_mean double, window_sd double, score double"
+from tidegauge.sinks.merged_table import MergedTable
 
 
 @dataclass(frozen=True)
 class RollingAlerts:
-    """Keeps the windows in Spark's state store. A series' share of one micro-batch must fit a task."""
+    """Runs each batch through the batch operators, preceded by the last window of the series that it touches.
+
+    So one series may fill a whole batch. Within a batch, points count in ``point_id`` order. One that isn't
+    later than all accepted points of its series is dropped, so an alert is never withdrawn.
+    """
 
     spark: SparkSession
     path: str
@@ -37,71 +32,37 @@ class RollingAlerts:
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         """Consume a stream of metric points."""
-        usable = points.where(is_finite("value")).selectExpr(*SERIES, "point_id", "value", "unix_micros(ts) AS time")
-        alerts = usable.groupBy(*SERIES).applyInPandasWithState(
-            partial(_advance_series, window=self.window, threshold=self.threshold),
-            f"series_id long, metric string, point_id long, value double, time long, {_MEASURES}",
-            "latest_time long, recent array<double>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        return derive(alerts, ts="timestamp_micros(time)").writeStream.foreachBatch(self._log().append)
+        return points.where(is_finite("value")).select(*POINT).writeStream.foreachBatch(self._advance)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self._log().read()
-
-    def _log(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/alerts", f"{POINT_SCHEMA}, {_MEASURES}")
-
-
-class BulkRollingAlerts(RollingAlerts):
-    """The same alerts when one series can fill a whole batch, as in a backfill.
-
-    Each batch runs through the batch operators, preceded by the last window of every series. Those
-    windows alternate between two tables, so a batch that is delivered again finds its input intact.
-    """
-
-    def writer(self, points: DataFrame) -> DataStreamWriter:
-        return points.where(is_finite("value")).select(*POINT).writeStream.foreachBatch(self._advance)
+        return self._alerts().read()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        before, after = (f"{self.path}/windows-{turn % 2}" for turn in (batch_id - 1, batch_id))
-        remembered = derive(read_stored(batch.sparkSession, before, POINT_SCHEMA), is_new="false")
-        arrived = sequence(remembered.unionByName(derive(batch, is_new="true")), SERIES, ["point_id"])
+        touched = Lookup(batch.groupBy(*SERIES).count(), SERIES, longest="coalesce(max(count), 0)")
+        remembered = self._last_windows(touched.attach_to(self._recent().changes(before=batch_id), "semi"))
+        points = derive(batch, is_new="true").unionByName(derive(remembered, is_new="false"))
+        points = derive(points, turn="if(is_new, point_id, unix_micros(ts))")
+        arrived = sequence(points, SERIES, ["is_new", "turn"], touched.measured["longest"] + self.window)
+
         accepted = arrived.with_highest_before("latest", "ts").where("latest IS NULL OR ts > latest")
         scored = rolling_zscore(accepted, self.window, self.threshold).derive(
-            score="prior_score", is_alert="is_new AND is_anomaly", is_recent=f"pos >= length - {self.window}"
+            score="prior_score", is_recent=f"pos >= length - {self.window}"
         )
-        kept = materialise(scored.rows.where("is_alert OR is_recent"))
+        kept = materialise(scored.rows.where("is_new AND (is_anomaly OR is_recent)"))
         concurrently(
             self.spark,
-            lambda: self._log().append(kept.where("is_alert"), batch_id),
-            lambda: write_table(kept.where("is_recent").select(*POINT), after),
+            lambda: self._alerts().append(kept.where("is_anomaly"), batch_id),
+            lambda: self._recent().append(kept.where("is_recent"), batch_id),
         )
 
+    def _last_windows(self, points: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("ts")))
+        return derive(points, _age=age).where(f"_age <= {self.window}").drop("_age")
 
-def _advance_series(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, window: int, threshold: float
-) -> Iterator[pd.DataFrame]:
-    latest_time, recent = state.getOption or (np.iinfo(np.int64).min, [])
-    points = pd.concat(chunks)
-    arrival = points["point_id"].to_numpy().argsort()
-    ids, times, values = (points[name].to_numpy()[arrival] for name in ("point_id", "time", "value"))
-
-    latest = np.maximum.accumulate(np.append(latest_time, times))
-    accepted = np.flatnonzero(times > latest[:-1])
-    history = np.append(recent, values[accepted])
-    state.update((int(latest[-1]), history[-window:].tolist()))
-    if len(history) <= window:
-        return
+    def _recent(self) -> MergedTable:
+        return MergedTable(self.spark, f"{self.path}/recent", POINT_SCHEMA, self._last_windows, SERIES)
 
-    windows = np.lib.stride_tricks.sliding_window_view(history[:-1], window)
-    mean, sd = windows.mean(axis=1), np.where(np.ptp(windows, axis=1) > 0, windows.std(axis=1, ddof=1), np.nan)
-    score = np.abs(history[window:] - mean) / sd
-    alerted = score - threshold > TOLERANCE
-    if alerted.any():
-        rows = accepted[-len(windows) :][alerted]
-        point = {"point_id": ids[rows], "value": values[rows], "time": times[rows]}
-        measures = {"window_mean": mean[alerted], "window_sd": sd[alerted], "score": score[alerted]}
-        yield pd.DataFrame(dict(zip(SERIES, key)) | point | measures)
+    def _alerts(self) -> BatchLog:
+        schema = f"{POINT_SCHEMA}, window_mean double, window_sd double, score double"
+        return BatchLog(self.spark, f"{self.path}/alerts", schema)

@@ -3,28 +3,46 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive
+from tidegauge.core.lookups import Lookup, attach
 from tidegauge.core.sequences import Sequences, sequence
 from tidegauge.model import METRIC, PerMetric
 
+_STRIPE_BITS = 12
+
+
+def leading_share(count: str, share: float) -> str:
+    """SQL for ``floor(share * count)``. It uses a fraction, since in doubles 0.29 * 100 is below 29."""
+    exact = Fraction(share).limit_denominator(1_000_000)
+    return f"(({count}) * {exact.numerator} div {exact.denominator})"
+
 
 def chronological_split(series: Sequences, train: float = 0.8) -> Sequences:
     """Append ``split``: ``train`` for the first ``floor(train * n)`` of a group's n rows, else ``test``."""
-    # A fraction, since in doubles 0.29 * 100 is below 29.
-    share = Fraction(train).limit_denominator(1_000_000)
-    return series.derive(split=f"if(pos < (length * {share.numerator}) div {share.denominator}, 'train', 'test')")
+    return series.derive(split=f"if(pos < {leading_share('length', train)}, 'train', 'test')")
 
 
 def random_split(points: DataFrame, test: float = 0.2, seed: int = 42, by: Sequence[str] = METRIC) -> DataFrame:
     """Append ``split``, with exactly ``ceil(test * n)`` of a group's n rows in ``test``.
 
-    The choice depends only on the seed and ``point_id``, so a retried task makes the same one.
+    The choice depends only on the seed and ``point_id``, so a retried task makes the same one. Each point
+    draws a lot. Counts show in which narrow stripe of lots the test set begins, and only that one is sorted.
     """
-    shuffled = sequence(derive(points, _lot=F.xxhash64(F.lit(seed), "point_id")), by, ["_lot", "point_id"])
-    return chronological_split(shuffled, 1 - test).rows.select(*points.columns, "split")
+    drawn = derive(points, _lot=F.xxhash64(F.lit(seed), "point_id"))
+    lots = drawn.selectExpr(*by, "_lot", "point_id", f"shiftright(_lot, {64 - _STRIPE_BITS}) AS _stripe")
+    group = Window.partitionBy(*by)
+    stripes = lots.groupBy(*by, "_stripe").count()
+    stripes = derive(stripes, _size=F.sum("count").over(group), _end=F.sum("count").over(group.orderBy("_stripe")))
+    stripes = derive(stripes, _trained=f"{leading_share('_size', 1 - test)} - (_end - count)")
+    borders = Lookup(stripes.where("_trained BETWEEN 0 AND count - 1"), [*by, "_stripe"], most="max(count)")
+
+    in_order = sequence(borders.attach_to(lots, "inner"), by, ["_lot", "point_id"], borders.measured["most"] or 0)
+    cuts = in_order.rows.where("pos = _trained").selectExpr(*by, "struct(_lot, point_id) AS _cut")
+    split = F.expr("if(struct(_lot, point_id) >= _cut, 'test', 'train') AS split")
+    return attach(drawn, cuts, by).select(*points.columns, split)
 
 
 def input_windows(series: Sequences, length: int | PerMetric = 10) -> Sequences:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tidegauge.core.columns import derive
 from tidegauge.core.files import write_table
 from tidegauge.core.sequences import Sequences, materialised_sequence
-from tidegauge.core.workspace import materialise, output_folder
+from tidegauge.core.workspace import concurrently, materialise, output_folder
 from tidegauge.detectors.statistical import band_violation, flag_outside_band, percentile_cut
 from tidegauge.forecasting import additive, arima, decomposition, diagnostics, errors, lstm
 from tidegauge.functions.times import Instant, instant
 from tidegauge.model import METRIC, POINT, POINT_IDS, PerMetric
 from tidegauge.operators import reports
 from tidegauge.operators.resampling import future_grid, resample_sum
-from tidegauge.operators.splits import chronological_split, input_windows
+from tidegauge.operators.splits import chronological_split
 from tidegauge.plans import defaults
 from tidegauge.plans.defaults import HOURLY_PERIOD
 from tidegauge.plans.inputs import valid_series
@@ -143,11 +143,13 @@ def lstm_forecast_anomalies(
 
     The losses per epoch go to ``losses``.
     """
-    series = chronological_split(input_windows(valid_series(spark, data_dir), length))
-    windows = series.rows.select(*POINT, "inputs", "split")
-    predictions, losses = lstm.lstm_forecast(windows, training=replace(lstm.TRAINING, batch_size=batch_size))
-    write_table(losses, f"{output_folder(spark, output_dir)}/losses")
-    verdicts = percentile_cut(errors.absolute_errors(predictions), quantile, column="abs_error")
+    training = replace(lstm.TRAINING, batch_size=batch_size)
+    predictions, losses = lstm.lstm_forecast(valid_series(spark, data_dir), length, training=training)
+    verdicts, _ = concurrently(
+        spark,
+        lambda: percentile_cut(errors.absolute_errors(predictions), quantile, column="abs_error"),
+        lambda: write_table(losses, f"{output_folder(spark, output_dir)}/losses"),
+    )
     return verdicts.select(*POINT_IDS, *ERROR, "is_anomaly")
 
 

@@ -1,6 +1,7 @@
 """Detectors and forecasters on planted anomalies, known processes and worked examples."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.rows import column, points_of
-from tidegauge.detectors import neighbours, statistical
+from tidegauge.detectors import neighbours, row_neighbours, statistical
 from tidegauge.detectors.forest import ForestModel, IsolationForest
 from tidegauge.detectors.row_neighbours import nearest_row_distance
 from tidegauge.detectors.svm import one_class_svm
@@ -79,14 +80,27 @@ def test_kernel_boundary_puts_the_farthest_value_no_deeper_than_the_median_score
         assert rows.score[(rows.value - rows.value.median()).abs().idxmax()] >= rows.score.median() > rows.score.min()
 
 
-def test_kernel_boundary_stays_accurate_with_few_landmarks(spark):
-    values = np.append(np.zeros(600), 1000 * noise(600))
-    scores = column(one_class_svm(points_of(spark, values), 0.8, standardise=False, max_landmarks=400), "score")
-    assert np.abs(scores - brute_force.svm_scores(values, 0.8)).mean() < 0.05
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_kernel_boundary_is_the_same_in_one_part_and_in_many(request, session):
+    values = np.concatenate([np.zeros(200), 300 * noise(400), 128 + 3 * noise(100)])
+    verdicts = one_class_svm(points_of(request.getfixturevalue(session), values), 0.8, standardise=False)
+    expected = brute_force.svm_scores(values, 0.8)
+    assert_allclose(column(verdicts, "score"), expected, atol=0.01 * np.ptp(expected))
 
 
-@pytest.mark.parametrize("exact_share", [1.0, 0.6])
-def test_row_search_across_blocks_keeps_its_share_of_exact_scores(spark, exact_share):
+def test_kernel_boundary_uses_every_one_of_many_distant_values_however_large(spark):
+    lone, paired = 20.0 * np.arange(60_000), np.repeat([1e16, 2e16, -1e300], 2)
+    crowded = np.repeat(-20.0 * np.arange(1, 1001), 10)
+    values = np.concatenate([lone, paired, crowded])
+    scores = np.array(column(one_class_svm(points_of(spark, values), 0.95, standardise=False), "score"))
+    # Lone and paired values carry their largest weight, and the crowds share the rest equally.
+    cap = 1 / (0.95 * len(values))
+    level = (1 - cap * (len(lone) + len(paired))) / 1000
+    expected = np.repeat([level - cap, level - 2 * cap, 0], [len(lone), len(paired), len(crowded)])
+    assert_allclose(scores, expected, rtol=0.01)
+
+
+def test_row_search_across_many_blocks_is_exact(spark):
     rng = np.random.default_rng(3)
     table = pd.DataFrame(
         {
@@ -97,14 +111,24 @@ def test_row_search_across_blocks_keeps_its_share_of_exact_scores(spark, exact_s
         }
     )
     rows = spark.createDataFrame(table.assign(metric="m", point_id=table.index)).replace(math.nan, None)
-    found = nearest_row_distance(
-        auto_features(rows, list(table)), ["point_id", "metric"], 5, exact_share, block_rows=20
-    )
-    scores = np.array(column(found, "score"))
+    found = nearest_row_distance(auto_features(rows, list(table)), ["point_id", "metric"], 5, block_rows=10)
     dense = np.hstack([table[["value", "status"]], brute_force.one_hot(table, ["host", "job"])])
-    true_scores = brute_force.kth_distances(brute_force.standardised(dense), 5)
-    assert (scores > true_scores - 1e-9).all() and np.isfinite(scores).all()
-    assert np.isclose(scores, true_scores).mean() >= exact_share
+    assert_allclose(column(found, "score"), brute_force.kth_distances(brute_force.standardised(dense), 5), atol=1e-9)
+
+
+def test_row_search_grows_in_proportion_when_a_tenth_of_the_hosts_is_unique(spark, monkeypatch):
+    visit, work = row_neighbours._visit, Counter()
+
+    def counting(visits, *arguments):
+        work[size] += visits.count()
+        return visit(visits, *arguments)
+
+    monkeypatch.setattr(row_neighbours, "_visit", counting)
+    for size in (3000, 12_000):
+        host = F.expr("string(if(point_id % 10 = 0, -point_id, point_id % 7))")
+        rows = points_of(spark, noise(size)).withColumns({"host": host, "job": F.expr("string(point_id % 3)")})
+        nearest_row_distance(auto_features(rows, ["value", "host", "job"]), ["point_id", "metric"], block_rows=64)
+    assert 0 < work[12_000] < 6 * work[3000]
 
 
 def test_stl_in_blocks_equals_stl_of_the_whole_series(spark, cramped):

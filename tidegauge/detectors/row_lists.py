@@ -7,14 +7,15 @@ So a list is sorted by this cost and then by the free number, and a tree of thos
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup, attach
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import materialise, materialise_measured
-from tidegauge.operators.deduplication import newest_per_key
 
 _FAN_OUT = 64
 # A block must promise more than rounding can explain.
@@ -24,7 +25,8 @@ _NEARER = 1 - 1e-13
 class RowLists:
     """The lists that some of the ``queries`` need. ``rows`` has their rows, each with its ``_list`` and ``_block``.
 
-    A label is rare if it has ``block_rows`` rows at most. A query's ``_best`` bounds its squared distances.
+    ``wishes`` pairs each query with the lists that could hold a row nearer than its squared distance ``_best``.
+    A label is rare if it has ``block_rows`` rows at most.
     """
 
     def __init__(self, rows: DataFrame, queries: DataFrame, by: Sequence[str], longest: int, block_rows: int):
@@ -43,9 +45,9 @@ class RowLists:
         other_rare = total(f"if({is_searched_first}, _floors[at], 0)")
         least_cost = f"if(_is_rare, 0, {total('if(at < _first, _floors[at] - weight, 0)')})"
         wishes = derive(entries(queries), _floor=f"{cost} + {other_rare}").where(f"_floor + {least_cost} < _best")
-        self._wishes = materialise(wishes.select("point_id", "_list", "_floor", "_free", "_best"))
+        self.wishes = materialise(wishes.select("point_id", "_list", "_floor", "_free", "_best"))
 
-        listed = attach(entries(rows), self._wishes.select("_list").distinct(), ["_list"], "semi")
+        listed = attach(entries(rows), self.wishes.select("_list").distinct(), ["_list"], "semi")
         numbered = sequence(derive(listed, _cost=cost), ["_list"], ["_cost", "_free", "point_id"], longest).rows
         blocks = derive(numbered, _block=f"pos div {block_rows}").drop("_floors", "_counts")
         self.rows, measured = materialise_measured(blocks, last="coalesce(max(_block), 0)")
@@ -58,21 +60,14 @@ class RowLists:
             self._levels.insert(0, Lookup(bounds, ["_list", "_node"]))
             nodes = self._levels[0].rows
 
-    def most_promising_blocks(self) -> DataFrame:
-        """Per query and list, one ``_block`` that is likely to tighten the query's bound."""
-        return self._descend(self._wishes, greedy=True)
-
-    def possible_blocks(self, bounds: DataFrame) -> DataFrame:
-        """Per query and list, every ``_block`` that could hold a row nearer than ``_best`` in ``bounds``."""
-        tightened = self._wishes.join(bounds.withColumnRenamed("_best", "_tighter"), "point_id", "left")
-        return self._descend(derive(tightened, _best="least(_best, _tighter)").drop("_tighter"), greedy=False)
-
-    def _descend(self, wishes: DataFrame, greedy: bool) -> DataFrame:
-        reached = derive(wishes, _node="0L")
+    def promising_blocks(self, wishes: DataFrame, beam: int) -> DataFrame:
+        """Per wish, up to ``beam`` blocks that could hold a nearer row; and a null ``_block`` if there may be more."""
+        gain = f"_best * {_NEARER}D - _floor - _cost - pow(greatest(_low - _free, _free - _high, 0), 2)"
+        rank = F.row_number().over(Window.partitionBy("point_id", "_list").orderBy(F.desc("_gain"), "_node"))
+        reached, marks = derive(wishes, _node="0L"), []
         for level in self._levels:
-            gain = f"_best * {_NEARER}D - _floor - _cost - pow(greatest(_low - _free, _free - _high, 0), 2)"
             children = derive(level.attach_to(reached, "inner"), _gain=gain, _node="_child")
-            reached = children.where("_gain > 0").select(*wishes.columns, "_node", "_gain")
-            if greedy:
-                reached = newest_per_key(reached, ["point_id", "_list"], ["_gain", "_node"])
-        return reached.selectExpr("point_id", "_list", "_node AS _block")
+            ranked = derive(children.where("_gain > 0"), _rank=rank).where(f"_rank <= {beam + 1}")
+            marks.append(ranked.where(f"_rank > {beam}").selectExpr("point_id", "_list", "bigint(NULL)"))
+            reached = ranked.where(f"_rank <= {beam}").select(*wishes.columns, "_node")
+        return reduce(DataFrame.union, marks, reached.selectExpr("point_id", "_list", "_node AS _block"))

@@ -21,9 +21,9 @@ def one_hot(points: pd.DataFrame, columns) -> np.ndarray:
     return np.hstack([np.empty((len(points), 0)), *(np.eye(code.max() + 1)[code] for code in codes)])
 
 
-def table_features(points: pd.DataFrame) -> np.ndarray:
+def table_features(points: pd.DataFrame, labels=TEXT_LABELS) -> np.ndarray:
     """The dense, standardised vectors of a whole metric table."""
-    texts = points[list(TEXT_LABELS)].dropna(axis=1, how="all")
+    texts = points[list(labels)].dropna(axis=1, how="all")
     texts = texts.fillna({name: texts[name].mode().min() for name in texts})
     numbers = np.column_stack([points.value, points.status, points.ts.dt.day, points.ts.dt.month, points.ts.dt.year])
     return standardised(np.hstack([numbers, one_hot(texts, texts.columns)]))

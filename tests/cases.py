@@ -1,7 +1,26 @@
-"""Choosing the job runs that a test looks at."""
+"""Choosing the tables, sessions and job runs that a test looks at."""
+
+import os
 
 import pytest
 
+from tidegauge.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, configure
+
+
+def sample_tables() -> str:
+    """The folder of the smallest sample. Only the tests that read it need ``TEST_DATA_DIR``."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+def cramped_session(spark, group_rows: int):
+    """A session in which tiny groups count as too large for a task, and nothing may be broadcast."""
+    session = configure(spark.newSession())
+    session.conf.set(MAX_GROUP_ROWS, str(group_rows))
+    session.conf.set(MAX_BROADCAST_BYTES, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    return session
+
 
 def on(jobs: str | list[str], tables: str = "sample odd cramped"):
     """Give a test the ``run`` of each job on each of these sets of tables.

@@ -1,7 +1,6 @@
 """One Spark session for all tests, the sets of input tables, and a shared run of each job on each set."""
 
 import inspect
-import os
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,11 +9,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tests.cases import cramped_session, sample_tables
 from tests.comparison import run_sql
 from tests.odd_tables import write_odd_tables, write_tables
 from tidegauge.plans.catalog import JOBS
 from tidegauge.plans.expected import expected_sql
-from tidegauge.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session, configure
+from tidegauge.session import build_session
 from tidegauge.sources.tables import SCHEMAS
 
 # On tables this small, most of the time goes into compiling code and starting tasks.
@@ -35,16 +35,6 @@ def spark():
     session.stop()
 
 
-def cramped_session(spark, group_rows: int):
-    """A session in which tiny groups count as too large for a task, and nothing may be broadcast."""
-    session = configure(spark.newSession())
-    session.conf.set(MAX_GROUP_ROWS, str(group_rows))
-    session.conf.set(MAX_BROADCAST_BYTES, "0")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
-    return session
-
-
 @pytest.fixture(scope="session")
 def cramped(spark):
     return cramped_session(spark, 12)
@@ -78,14 +68,13 @@ def job_runs(request, spark, tmp_path_factory):
     """Start every run that a selected test asks for. Jobs this small mostly wait, so several run at once."""
     odd = write_odd_tables(tmp_path_factory.mktemp("odd"))
     table_sets = {
-        "sample": (spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001"),
         "odd": (spark, odd),
         "cramped": (cramped_session(spark, 600), odd),
         "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})),
     }
 
     def run(job: str, tables: str, output: Path) -> JobRun:
-        session, data_dir = table_sets[tables]
+        session, data_dir = (spark, sample_tables()) if tables == "sample" else table_sets[tables]
         arguments = {"output_dir": str(output)} if "output_dir" in inspect.signature(JOBS[job]).parameters else {}
         return JobRun(JOBS[job](session, data_dir, **arguments).toArrow(), data_dir, output)
 

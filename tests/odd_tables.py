@@ -87,6 +87,9 @@ def metric_points() -> list[dict]:
     add("never finite", 21, [None, math.nan, math.inf])
     add("lone:ü", 22, [3.0], start=datetime(2025, 3, 14))
     add("", 23, [1.0, 2.0, 4.0, 4.0, -8.0], 400)
+    # More buckets of the first histogram: one negative, one under two spellings, and one that is no number.
+    for series_id, (bound, rate) in enumerate([("1", -1.0), ("10", 4.0), ("10.0", 3.0), ("50", 6.0), ("1e2", 9.0)], 30):
+        add("duration_milliseconds_bucket", series_id, [rate, 2 * rate], 400, le=bound, **span("shop", "/", "200"))
     return [rows[place] for place in rng.permutation(len(rows))]
 
 

@@ -8,6 +8,8 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tests import brute_force
 from tests.cases import on
+from tests.odd_tables import write_tables
+from tidegauge.plans.forecasts import holdout_band_anomalies
 
 SERIES = ["metric", "series_id"]
 _decomposed: dict[str, pd.DataFrame] = {}
@@ -147,6 +149,24 @@ def test_later_points_are_checked_against_the_band_of_their_history(run):
     assert_array_equal(rows.is_anomaly, (rows.value < rows.yhat_lower - 1e-9) | (rows.value > rows.yhat_upper + 1e-9))
 
 
+def test_a_held_out_band_follows_trend_and_season_widens_and_ignores_the_later_values(spark, tmp_path):
+    days, spike = np.arange(16 * 48) / 48, 700
+    truth = 20 + 0.5 * days + 2 * np.sin(math.tau * days)
+    values = truth + 0.1 * np.random.default_rng(0).normal(size=len(days))
+
+    def judged(name, series):
+        times = (pd.Timestamp("2025-03-01") + pd.Timedelta(minutes=30 * at) for at in range(len(days)))
+        points = [dict(point_id=at, metric="m", series_id=0, ts=ts, value=series[at]) for at, ts in enumerate(times)]
+        data_dir = write_tables(tmp_path / name, metric_points=points)
+        return holdout_band_anomalies(spark, data_dir).toPandas().set_index("point_id").sort_index()
+
+    calm, spiked = judged("calm", values), judged("spiked", np.where(np.arange(len(days)) == spike, 99, values))
+    assert_allclose(calm.yhat, truth[calm.index], atol=0.15)
+    assert (np.diff(calm.yhat_upper - calm.yhat_lower) > 0).all() and calm.is_anomaly.mean() < 0.3
+    assert spiked.is_anomaly[spike]
+    assert_allclose(spiked.filter(like="yhat"), calm.filter(like="yhat"), rtol=1e-12)
+
+
 @on("lstm_forecast_anomalies", "sample odd")
 def test_lstm_predicts_every_test_window(run):
     windows, losses = run.expected("sequence_windows"), run.written("losses")

@@ -3,10 +3,13 @@
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.rows import START, column, points_of
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import materialise
@@ -89,7 +92,7 @@ def test_columns_are_stripped_selected_and_typed(spark):
     )
     typed = columns.coerce_numeric(columns.project(table, ["id", "n.x", "text", "blank"], {"id": "point_id"}))
     assert typed.dtypes == [("point_id", "double"), ("n.x", "double"), ("text", "string"), ("blank", "string")]
-    assert column(typed, "`n.x`") == [2, None, None]
+    assert column(typed, "`n.x`") == [2, None, np.inf]
     with pytest.raises(ValueError, match="missing columns: Time"):
         columns.project(table, ["Time"])
 
@@ -121,7 +124,24 @@ def test_encoder_gives_dense_vectors_and_can_refuse_unseen_categories(spark):
         FeatureEncoder(["value"], ["job"], strict=True).fit(history).transform(points)
 
 
-def test_wide_features_are_projected_like_narrow_ones(spark):
+def test_thousands_of_nearly_equal_hosts_are_projected_as_by_a_full_decomposition(spark):
+    rng = np.random.default_rng(0)
+    hosts = np.repeat(np.arange(2100), [51, 50, *rng.integers(20, 49, 2098)])
+    table = pd.DataFrame({"point_id": range(len(hosts)), "value": rng.normal(size=len(hosts)), "instance": hosts})
+    points = spark.createDataFrame(pa.table(table.astype({"instance": str}).assign(metric="m", job="node")))
+    model = FeatureEncoder(["value"], ["instance", "job"]).fit(points)
+    found = principal_components(materialise(model.transform(points)), model.numbers, METRIC).toArrow()
+
+    z, shares = brute_force.standardised(table.value)[:, 0], np.bincount(hosts) / len(hosts)
+    mixed = np.bincount(hosts, z)[None] / len(hosts)
+    variances, axes = np.linalg.eigh(np.block([[1, mixed], [mixed.T, np.diag(shares) - np.outer(shares, shares)]]))
+    assert variances[-2] / variances[-3] < 1.025
+    for name, axis in (("pc1", axes[:, -1]), ("pc2", axes[:, -2])):
+        expected = z * axis[0] + axis[1:][hosts] - shares @ axis[1:]
+        assert_allclose(found.sort_by("point_id")[name], expected * np.sign(expected[0]), atol=1e-6)
+
+
+def test_a_matrix_that_is_too_large_for_a_task_gives_the_same_projection(spark):
     points = points_of(spark, np.random.default_rng(0).normal(size=400), [5] * 3).withColumns(
         {
             "metric": F.expr("string(series_id)"),
@@ -131,8 +151,8 @@ def test_wide_features_are_projected_like_narrow_ones(spark):
     )
     model = FeatureEncoder(["value"], ["job", "instance"]).fit(points)
     features = materialise(model.transform(points))
-    dense, iterated = (
-        principal_components(features, model.numbers, METRIC, max_dense_width=width).toPandas().sort_values("point_id")
-        for width in (1000, 0)
+    in_tasks, by_joins = (
+        principal_components(features, model.numbers, METRIC, max_task_entries=limit).toPandas().sort_values("point_id")
+        for limit in (10_000, 0)
     )
-    assert_allclose(iterated[["pc1", "pc2"]], dense[["pc1", "pc2"]], atol=1e-7)
+    assert_allclose(by_joins[["pc1", "pc2"]], in_tasks[["pc1", "pc2"]], atol=1e-7)

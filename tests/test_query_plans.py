@@ -1,17 +1,18 @@
 """The physical plans have the shape that matters at scale."""
 
-import os
 import re
 
+import numpy as np
 import pytest
 
-from tests.rows import plan_of
+from tests.cases import cramped_session, sample_tables
+from tests.rows import plan_of, points_of
 from tidegauge.plans.catalog import JOBS
 
 
 @pytest.fixture
 def plan(spark, capsys):
-    return lambda job: plan_of(JOBS[job](spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001"), capsys)
+    return lambda job: plan_of(JOBS[job](spark, sample_tables()), capsys)
 
 
 @pytest.mark.parametrize(
@@ -46,6 +47,23 @@ def test_labels_are_not_read_unless_they_are_used(plan):
     assert "service_name" not in plan("rolling_zscore_anomalies")
 
 
+@pytest.mark.parametrize("name", ["seasonal_residual_anomalies", "service_anomaly_counts", "anomaly_intervals"])
+def test_a_series_in_blocks_is_checkpointed_twice_at_most(spark, tmp_path, monkeypatch, name):
+    session, length, sizes = cramped_session(spark, 2000), 3000, []
+    points = points_of(session, np.random.default_rng(0).normal(size=length) + 9 * (np.arange(length) > 1500))
+    points.write.parquet(f"{tmp_path}/metric_points.parquet")
+    checkpoint = type(points).checkpoint
+
+    def counting(rows):
+        kept = checkpoint(rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(points), "checkpoint", counting)
+    assert JOBS[name](session, str(tmp_path)).count() > 0
+    assert length <= sum(sizes) < 2.1 * length
+
+
 @pytest.mark.parametrize("name", ["flatten_frames", "flatten_range_results", "panel_query_listing"])
 def test_a_body_is_parsed_once(plan, name):
     assert plan(name).count("from_json(") == 1

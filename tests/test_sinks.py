@@ -2,22 +2,24 @@
 
 import csv
 import json
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.cases import on
 from tests.rows import column, points_of
 from tidegauge.__main__ import main
-from tidegauge.core.files import store_once
+from tidegauge.core.files import read_stored, store_once
+from tidegauge.operators.deduplication import newest_per_key
 from tidegauge.plans import dashboards, extraction, models, payloads
-from tidegauge.sinks import keyed_table
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.keyed_table import KeyedTable
 from tidegauge.sinks.ledger import Ledger
+from tidegauge.sinks.merged_table import FAN_IN, MergedTable
 from tidegauge.sources.responses import NAME_LIST, FetchError
 
 
@@ -37,38 +39,53 @@ def test_a_large_csv_table_has_several_files_with_one_header_each(spark, tmp_pat
     texts = ["", " ", "#", '"', "\\", '\\"', "a,b", "a\nb", "a\r\nb\r", "\x00", "\t📦 ", "null", "Time"]
     labels = F.create_map(F.lit("a,b"), F.element_at(F.lit(texts), F.expr(f"int(point_id % {len(texts)}) + 1")))
     rows = points_of(spark, [at / 7 for at in range(60)]).withColumn("label_map", labels)
-    tables = CsvTables(str(tmp_path), ["metric"], "ts timestamp, value double", {"ts": "Time"}, rows_per_file=20)
+    tables = CsvTables(str(tmp_path), ["metric"], "ts timestamp, value double", rows_per_file=20)
     for _ in range(2):
         tables.write(rows)
     files = csv_files(tmp_path / "tables")
-    assert [(lines[0], lines.count(lines[0])) for lines in files] == [(["Time", "value", "a,b"], 1)] * 3
+    assert [(lines[0], lines.count(lines[0])) for lines in files] == [(["Time", "Value", "a,b"], 1)] * 3
     kept = ["ts", "value", "label_map"]
     assert sorted(tables.read(spark).select(*kept).collect()) == sorted(rows.select(*kept).collect())
 
 
-def test_a_merge_that_stops_halfway_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    schema = "point_id long, version int, part int"
-    table = KeyedTable(spark, f"{tmp_path}/table", schema, ["point_id"], "part")
+@pytest.fixture
+def versions(spark, tmp_path) -> MergedTable:
+    newest = partial(newest_per_key, keys=["point_id"], newest_by=["version"])
+    return MergedTable(spark, str(tmp_path), "point_id long, version int", newest)
 
-    def upsert(*rows):
-        table.upsert(spark.createDataFrame(rows, schema), ["version"])
 
-    upsert((1, 1, 0), (2, 5, 0), (3, 1, 1))
-    untouched = data_files(tmp_path / "table" / "part=1")
-    write = keyed_table.replace_partitions
+def add(table: MergedTable, *rows: tuple, batch_id: int | None = None) -> None:
+    table.append(table.spark.createDataFrame(rows, table.schema), batch_id)
+
+
+def test_a_batch_writes_only_its_own_rows_and_counts_once(versions, tmp_path):
+    add(versions, (1, 1), (2, 5), (3, 1))
+    before = {path: path.stat().st_mtime_ns for path in data_files(tmp_path)}
+    for version in (2, 9):
+        add(versions, (1, version), batch_id=1)
+    assert sorted(versions.read().collect()) == [(1, 2), (2, 5), (3, 1)]
+    assert {path: path.stat().st_mtime_ns for path in before} == before
+    assert sum(len(pd.read_parquet(path)) for path in data_files(tmp_path) - before.keys()) == 1
+
+
+def test_a_stop_during_a_write_or_a_compaction_loses_no_row(versions, tmp_path):
+    for batch in range(FAN_IN):
+        add(versions, (batch, 0), (0, batch))
+    stored = [(0, FAN_IN - 1), *((batch, 0) for batch in range(1, FAN_IN))]
+    # Files that are cut off on purpose.
+    for unfinished in (f"batches-0-{FAN_IN - 1}", f"batches-{FAN_IN}-{FAN_IN}"):
+        (tmp_path / unfinished).mkdir()
+        (tmp_path / unfinished / "part-0.parquet").write_text("PAR1")
+    assert sorted(versions.read().collect()) == stored and not versions.superseded()[1:]
+
+    add(versions, (99, 0))
+    assert sorted(versions.changes().collect()) == [*stored, (99, 0)]
+    assert len(versions.superseded()) == FAN_IN
 
-    def write_some_and_stop(rows, *arguments):
-        write(rows.where("point_id = 4"), *arguments)
-        raise Stopped
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(keyed_table, "replace_partitions", write_some_and_stop)
-        upsert((1, 2, 0), (4, 1, 0))
-    assert table.read().count() == 2
-    upsert((1, 3, 0), (2, 4, 0))
-    upsert((1, 2, 0), (4, 1, 0))
-    assert sorted(table.read().collect()) == [(1, 3, 0), (2, 5, 0), (3, 1, 1), (4, 1, 0)]
-    assert data_files(tmp_path / "table" / "part=1") == untouched
+def test_a_mistyped_path_is_no_empty_table(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_stored(spark, f"{tmp_path}/absent", "id long")
 
 
 def test_a_stopped_backfill_repeats_no_finished_request(spark, tmp_path):
@@ -115,9 +132,8 @@ def test_snapshots_are_neither_doubled_nor_lost_by_later_runs(spark, tmp_path):
         data_dir = odd_tables.write_tables(tmp_path / name, query_responses=rows)
         snapshots = payloads.instant_snapshot_export(spark, data_dir, f"{tmp_path}/out")
         assert column(snapshots, "response_id", "response_id") == [6, 7, 8]
-    (saved,) = [
-        json.loads(path.read_text()) for path in data_files(tmp_path / "out/snapshots/snapshot_key=20250317000001")
-    ]
+    folder = tmp_path / "out/snapshots/day=2025-03-17/snapshot_key=20250317000001"
+    (saved,) = [json.loads(path.read_text()) for path in data_files(folder)]
     assert saved["result"] == json.loads(answers[5][-1])["data"]["result"]
 
 
@@ -172,7 +188,7 @@ def test_each_extracted_table_has_its_own_header_and_archive(run):
 @on("widen_labels", "odd")
 def test_each_wide_table_has_the_labels_of_its_own_series(run):
     assert [lines[0] for lines in csv_files(run.output / "wide/tables/metric=up")] == [
-        ["Time", "Value", "sample_id", "kind", "tenant"]
+        ["Time", "Value", "Sample id", "kind", "tenant"]
     ]
     assert "only_without_samples" not in csv_files(run.output / "wide/tables/metric=calls_total")[0][0]
 
@@ -182,6 +198,8 @@ def test_each_wide_table_has_the_labels_of_its_own_series(run):
     ("job", "report", "listed", "expected"),
     [
         ("backfill_requests", "mistyped_runs", "run_id", [2, 5]),
+        ("live_metric_scan", "mistyped_runs", "run_id", [2, 5]),
+        ("stream_frame_ingest", "rejects", "response_id", [1, 4, 6, 7, 8, 13]),
         ("datasource_catalog", "failed_dashboards", "verdict", ["http_error", "not_json", "query_error"]),
         ("all_dashboard_panels", "skipped_dashboards", "dashboard_id", [3, 4, 5, 6, 7, 99]),
         ("flatten_instant_results", "failed_connections", "response_id", [10]),
@@ -207,6 +225,23 @@ def test_the_preview_holds_the_first_five_points(run):
     assert sorted(run.written("preview").point_id) == sorted(run.rows.query("pos <= 5").point_id)
 
 
+@on("assemble_features", "odd")
+def test_the_vocabulary_names_the_labels_behind_the_slots(run):
+    slots = run.rows.explode("hot_slots").dropna(subset="hot_slots").rename(columns={"hot_slots": "slot"})
+    named = slots.merge(run.written("vocabulary"), on=["metric", "slot", "width"], validate="many_to_one")
+    cells = run.sql("FROM metric_points").drop(columns="value").melt("point_id", var_name="column_name")
+    checked = named.merge(cells, on=["point_id", "column_name"])
+    assert len(checked) == len(slots) and checked.category.fillna("?").tolist() == checked.value.fillna("?").tolist()
+
+
+@on("seasonal_residual_anomalies", "odd")
+def test_the_scored_table_is_also_written_as_csv(run):
+    parts = [pd.read_csv(path, float_precision="round_trip") for path in data_files(run.output / "scored")]
+    columns = ["point_id", "value", "trend", "seasonal", "residual", "score", "is_anomaly"]
+    tables = pd.concat([part for part in parts if len(part)]), run.rows
+    pd.testing.assert_frame_equal(*(rows[columns].sort_values("point_id", ignore_index=True) for rows in tables))
+
+
 def test_the_command_line_runs_a_job_with_settings(spark, tmp_path):
     data_dir = odd_tables.write_tables(tmp_path, dashboard_docs=odd_tables.dashboard_docs()[:1])
     main(

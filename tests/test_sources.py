@@ -9,6 +9,7 @@ from urllib.request import Request
 import pytest
 
 from tests import odd_tables
+from tests.cases import on
 from tests.rows import column
 from tidegauge.plans import cleaning, detection, extraction
 from tidegauge.sources import exposition, http, metric_csv
@@ -49,7 +50,7 @@ def test_a_folder_of_csv_files_loads_like_the_table_even_in_small_splits(spark,
     session.conf.set("spark.sql.files.maxPartitionBytes", "150")
     samples, rejected = metric_csv.parse_records(metric_csv.folder_records(session, f"{tmp_path}/csv"))
     from_table = cleaning.read_metric_csv(spark, odd_tables.write_tables(tmp_path, metric_files=files))
-    assert sorted(map(str, samples.drop("file_id", "label_map").collect())) == sorted(
+    assert sorted(map(str, samples.drop("file_id", "datasource_uid", "label_map").collect())) == sorted(
         map(str, from_table.drop("file_id").collect())
     )
     reasons = ["bad_header", "bad_time", "bad_time", "field_count", "field_count", "bad_time"]
@@ -127,7 +128,32 @@ def test_endpoints_and_credentials_are_run_time_settings(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.tidegauge.store.url", "https://store.invalid")
     monkeypatch.setenv("TIDEGAUGE_STORE_TOKEN", "made-up")
-    assert LiveAnswers.from_settings(session).endpoints == {"store": Endpoint("https://store.invalid", token="made-up")}
+    session.conf.set("spark.tidegauge.fetch.tasks", "3")
+    source = LiveAnswers.from_settings(session)
+    assert (source.endpoints, source.tasks) == ({"store": Endpoint("https://store.invalid", token="made-up")}, 3)
+
+
+@on("live_metric_scan", "odd")
+def test_a_rehearsed_scan_takes_the_last_recorded_answer_of_each_request(run):
+    outcomes = {(row.kind, row.subject): row.verdict for row in run.rows.itertuples()}
+    assert len(outcomes) == len(run.rows)
+    expected = {
+        ("dashboard", "1"): "ok",
+        ("dashboard", "6"): "http_error",
+        ("dashboard", "99"): "no_answer",
+        ("names", "7"): "not_json",
+        ("frames", "1/up"): "not_json",
+        ("frames", "1/a:b"): "ok",
+        ("frames", "1/silent"): "no_answer",
+        ("range", "up"): "ok",
+        ("range", "failing"): "query_error",
+        ("instant", "up"): "ok",
+        ("scrape", "node/b:9100"): "http_error",
+        ("scrape", "node/c:9100"): "ok",
+    }
+    assert {request: outcomes[request] for request in expected} == expected
+    assert not {("names", "2"), ("range", "nested"), ("range", "")} & outcomes.keys()
+    assert {"/api/dashboards/uid/uid 1", "/api/v1/query_range", "/metrics"} < set(run.rows.path)
 
 
 def test_a_scan_follows_dashboards_and_names_to_their_data(spark, tmp_path):

@@ -1,50 +1,87 @@
-"""Streams under late data, restarts and batches that are delivered twice."""
+"""Streams under late data, new files, restarts and batches that are delivered twice."""
 
+import shutil
 from datetime import timedelta
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.cases import on
+from tests.comparison import assert_same_rows
 from tests.rows import START, column, points_of
 from tidegauge.model import POINT_SCHEMA
+from tidegauge.plans.catalog import JOBS
 from tidegauge.sinks.batch_log import BatchLog
-from tidegauge.sinks.keyed_table import KeyedTable
+from tidegauge.sinks.merged_table import MergedTable
+from tidegauge.sources.tables import table_path
 from tidegauge.streaming.alerts import Incidents
-from tidegauge.streaming.ingest import ServiceSums
 from tidegauge.streaming.replay import replay
-from tidegauge.streaming.rolling import BulkRollingAlerts, RollingAlerts
+from tidegauge.streaming.rolling import RollingAlerts
 
+# Each job's streamed table, and the column by which its rows arrive.
+ARRIVALS = {
+    "stream_frame_ingest": ("frame_responses", "fetched_at"),
+    "stream_latest_sample": ("raw_samples", "received_at"),
+    "stream_counter_rate": ("raw_samples", "received_at"),
+    "stream_resample_sum": ("metric_points", "point_id"),
+    "stream_rolling_zscore": ("metric_points", "point_id"),
+    "stream_anomaly_intervals": ("metric_points", "point_id"),
+    "stream_forest_scoring": ("metric_points", "point_id"),
+}
 
-def replay_with_a_crash(points, job, folder, monkeypatch, sink, method):
-    """Fail once, after the second batch is stored but before Spark has noted that. Then go on."""
-    store, calls = getattr(sink, method), []
 
-    def store_and_fail_once(*arguments):
-        store(*arguments)
-        calls.append(arguments)
-        if len(calls) == 2:
+def crash_after_one_write(patch) -> None:
+    """Let a batch reach one of its tables, and fail before the others or Spark's checkpoint know of it."""
+    calls = count()
+
+    def failing(append):
+        def append_and_fail(*arguments):
+            if next(calls) == 0:
+                append(*arguments)
             raise OSError("stopped for the test")
 
-    monkeypatch.setattr(sink, method, store_and_fail_once)
-    with pytest.raises(StreamingQueryException):
-        replay(points, F.col("point_id"), job.writer, folder)
-    replay(points, F.col("point_id"), job.writer, folder)
-    assert len(calls) == 4
+        return append_and_fail
+
+    for sink in (BatchLog, MergedTable):
+        patch.setattr(sink, "append", failing(sink.append))
+
+
+def stream_of(points, folder):
+    points.write.parquet(f"{folder}/input")
+    return points.sparkSession.readStream.schema(points.schema).parquet(f"{folder}/input")
+
+
+@on(list(ARRIVALS), "odd")
+def test_a_new_file_is_processed_once_even_after_a_crash(spark, run, job, tmp_path, monkeypatch):
+    name, arrival = ARRIVALS[job]
+    table, files = pq.read_table(table_path(run.data_dir, name)).sort_by(arrival), tmp_path / f"{name}.parquet"
+    files.mkdir()
+    shutil.copy(table_path(run.data_dir, "series_labels"), tmp_path)
+    for fitted in {"bands", "model"} & {path.name for path in run.output.iterdir()}:
+        shutil.copytree(run.output / fitted, tmp_path / "out" / fitted)
 
+    def restart():
+        return JOBS[job](spark, str(tmp_path), f"{tmp_path}/out", batches=1).toArrow()
 
-def test_sums_count_a_redelivered_batch_once(spark, tmp_path, monkeypatch):
-    points = points_of(spark, *[[1] * 30] * 3).withColumn("service_name", F.lit("shop"))
-    job = ServiceSums(spark, f"{tmp_path}/sums")
-    replay_with_a_crash(points, job, f"{tmp_path}/stream", monkeypatch, KeyedTable, "replace")
-    assert column(job.read(), "total", "ts") == [60, 30]
+    pq.write_table(table[: len(table) // 3], files / "first.parquet")
+    assert restart().to_pylist() != run.table.to_pylist()
+    pq.write_table(table[len(table) // 3 :], files / "second.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_after_one_write(patch)
+        restart()
+    for _ in range(2):
+        assert_same_rows(restart(), run.table)
 
 
-@pytest.mark.parametrize("alerts", [RollingAlerts, BulkRollingAlerts])
-def test_recent_values_survive_a_crash_and_no_alert_is_repeated(spark, tmp_path, monkeypatch, alerts):
-    points = points_of(spark, [1, 2] * 5 + [50] + [1, 2] * 5 + [-50])
-    job = alerts(spark, str(tmp_path))
-    replay_with_a_crash(points, job, f"{tmp_path}/stream", monkeypatch, BatchLog, "append")
+def test_rolling_alerts_go_on_when_a_series_outgrows_a_task(spark, cramped, tmp_path):
+    values = [1, 2] * 5 + [50] + [1, 2] * 15 + [-50]
+    for session, arrived in ((spark, "point_id < 7"), (cramped, "point_id >= 7")):
+        points_of(session, values).where(arrived).write.parquet(f"{tmp_path}/input", mode="append")
+        job, files = RollingAlerts(session, str(tmp_path)), session.readStream.schema(POINT_SCHEMA)
+        replay(files.parquet(f"{tmp_path}/input"), F.col("point_id"), job.writer, f"{tmp_path}/stream", batches=1)
     assert column(job.read(), "value") == [50, -50]
     assert column(job.read(), "window_mean") == [1.5, 1.5]
 
@@ -57,7 +94,8 @@ def test_a_late_violation_joins_two_intervals(spark, tmp_path):
     ]
     bands = spark.createDataFrame([("m", 0, 0.0, 1.0)], "metric string, series_id long, mean double, sd double")
     job = Incidents(spark, f"{tmp_path}/incidents", bands)
-    arguments = spark.createDataFrame(rows, POINT_SCHEMA), F.col("point_id"), job.writer, f"{tmp_path}/stream", 2
+    points = stream_of(spark.createDataFrame(rows, POINT_SCHEMA), tmp_path)
+    arguments = points, F.col("point_id"), job.writer, f"{tmp_path}/stream", 2
     replay(*arguments, stop_after=1)
     assert column(job.read(), "points", "start_ts") == [1, 1, 1]
     replay(*arguments)

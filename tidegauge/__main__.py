@@ -3,19 +3,21 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from tidegauge.core.files import write_table
 from tidegauge.plans.catalog import JOBS
 from tidegauge.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job. Its result goes to ``<output>/result`` as Parquet, or else its first rows are shown."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
-    job, settings = JOBS[options.job], dict(options.set)
+    job, settings = jobs[options.job], dict(options.set)
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := [name for name in settings if name not in accepted]:
         parser.error(f"{options.job} has no setting {', '.join(unknown)}; it has: {', '.join(accepted) or 'none'}")
@@ -29,10 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidegauge", description="Jobs on monitoring metrics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description

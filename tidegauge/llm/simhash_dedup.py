@@ -28,6 +28,7 @@ from tidegauge.llm.tasks import Batches, map_runs, map_tasks, map_texts, slices
 from tidegauge.session import max_group_rows
 
 _SHINGLES_AT_ONCE = 60_000
+_SEARCH_STEPS_AT_ONCE = 32
 
 
 def fingerprint(text: bytes, shingle_words: int = 3, seed: int = 42) -> int:
@@ -132,5 +133,9 @@ def _links_across_shards(members: DataFrame, radius: int) -> DataFrame:
 
 
 def _found_links(matches: Iterator[tuple[np.ndarray, np.ndarray]], asking: np.ndarray, nodes: np.ndarray) -> dict:
-    queries, found = map(np.concatenate, zip(*matches))
-    return star_links(asking[queries], nodes[found])
+    """Matches are folded into stars as they come, so a dense crowd never holds all of its pairs."""
+    stars = star_links(asking[:0], nodes[:0])
+    for some in batched(matches, _SEARCH_STEPS_AT_ONCE):
+        queries, found = map(np.concatenate, zip(*some))
+        stars = star_links(np.append(stars["node"], asking[queries]), np.append(stars["lower"], nodes[found]))
+    return stars

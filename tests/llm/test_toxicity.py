@@ -9,10 +9,11 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents_of, listed, prose, rows_of
 from tidegauge.llm import jobs
 from tidegauge.llm.block_max_index import BlockMaxIndex
+from tidegauge.llm.tf_idf import telling_terms
 from tidegauge.llm.toxicity import ToxicityScorer
 
 # Made-up insults, for made-up toxic documents.
-INSULTS = ["grumph", "snarg", "blort", "fnarr"]
+INSULTS = ["grump", "snarg", "blort", "fnarr"]
 LABELS = "doc_id long, toxic int"
 
 
@@ -65,7 +66,9 @@ def test_scores_and_evidence(spark, labels):
         counts = Counter(word if word in INSULTS else None for word in [*text.split(), ""])
         holders = {word: sum(word in (other or "").lower() for other in texts) for word in INSULTS} | {None: len(texts)}
         idf = {word: 1 + math.log((1 + len(texts)) / (1 + count)) for word, count in holders.items()}
-        weights = np.array([(1 + math.log(counts[word])) * idf[word] if word in counts else 0 for word in idf])
+        # Each insult has a coordinate for itself, and an equal one for its stem.
+        terms = [*INSULTS, *idf]
+        weights = np.array([(1 + math.log(counts[word])) * idf[word] if word in counts else 0 for word in terms])
         return weights / np.linalg.norm(weights)
 
     cosines = np.array(list(map(vector, EXAMPLES))) @ vector(texts[300])
@@ -74,13 +77,28 @@ def test_scores_and_evidence(spark, labels):
     assert all(vote.toxic and vote.similarity == pytest.approx(cosines[vote.example_id]) for vote in evidence)
 
 
+def test_unseen_forms_of_known_insults_are_recognised(spark, labels):
+    texts = [*EXAMPLES, f"{prose(1, 30, 300)} grumpish snargs and blorters"]
+    assert listed(ToxicityScorer().score(documents_of(spark, texts), labels), "doc_id", "score")[-1][1] > 0.7
+
+
+def test_a_sure_but_slight_difference_makes_no_term_telling(spark):
+    label = "id % 10 = 0"
+    text = f"concat_ws(' ', if(id % 7 < if({label}, 5, 4), 'the', NULL), if(id % 100 = 0, 'fnarr', NULL))"
+    examples = spark.range(40_000).selectExpr(f"{label} AS label", f"{text} AS text")
+    assert telling_terms(examples, 10.83, 1, 100) == ["fnar*", "fnarr", "the"]
+    assert telling_terms(examples, 10.83, 5, 100) == ["fnar*", "fnarr"]
+
+
 def test_toxic_rows_go_and_the_sample_is_bounded(spark, labels):
     documents = rows_of(spark, [(1, rude(7)), (1, rude(7)), (5, "fine"), (5, "fine"), (6, None), (None, "fine")])
     scorer, examples = ToxicityScorer(max_examples=250, max_postings=300), documents_of(spark, EXAMPLES)
     kept = scorer.drop_toxic(documents, labels, 0.7, examples)
     assert kept.columns == documents.columns and listed(kept, "doc_id") == [(None,), (5,), (5,), (6,)]
     everyone = ToxicityScorer(neighbours=999, max_postings=100).score(documents, labels, examples).first()["evidence"]
-    assert 50 < len(everyone) < 100
+    # An example has an entry for each of its insults and their stems, and one for its other words: seven at most.
+    entries = sum(1 + 2 * len(set(EXAMPLES[vote.example_id].split()) & set(INSULTS)) for vote in everyone)
+    assert 100 - 7 < entries <= 100
 
 
 def test_empty_tables(spark, labels):

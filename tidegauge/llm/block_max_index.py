@@ -43,7 +43,7 @@ class BlockMaxIndex(NamedTuple):
             is_read = np.bincount(waiting[:round_size], minlength=len(bounds))[blocks] > 0
             more_rows, more_scores = self._inner_products(runs[is_read], factors[is_read])
             rows, scores = np.concatenate([rows, more_rows]), np.concatenate([scores, more_scores])
-            best = np.lexsort((rows, -scores))[:count]
+            best = _best_places(rows, scores, count)
             rows, scores, waiting, round_size = rows[best], scores[best], waiting[round_size:], 2 * round_size
             if len(rows) == count:
                 could_win_tie = (bounds[waiting] == scores[-1]) & (waiting * BLOCK_ROWS < rows[-1])
@@ -53,5 +53,12 @@ class BlockMaxIndex(NamedTuple):
     def _inner_products(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = self.run_postings[runs + 1] - self.run_postings[runs]
         postings = ranges(self.run_postings[runs], sizes)
-        rows, places = np.unique(self.rows[postings], return_inverse=True)
-        return rows, np.bincount(places, np.repeat(factors, sizes) * self.weights[postings])
+        scores = np.bincount(self.rows[postings], np.repeat(factors, sizes) * self.weights[postings])
+        rows = np.flatnonzero(scores > 0)
+        return rows, scores[rows]
+
+
+def _best_places(rows: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    beaten = max(len(scores) - count, 0)
+    places = np.flatnonzero(scores >= np.partition(scores, beaten)[beaten])
+    return places[np.lexsort((rows[places], -scores[places]))[:count]]

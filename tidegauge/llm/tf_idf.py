@@ -1,7 +1,9 @@
-"""TF-IDF vectors over the terms that tell two classes apart. A term is a lower-cased run of letters and digits.
+"""TF-IDF vectors over the terms that point to a class.
 
-Over all terms, the nearest texts would merely share a language or a topic. So only terms that depend on
-the class get a coordinate of their own, and all other words share the last one.
+A word is a lower-cased run of letters and digits. Its terms are itself and its first four and six letters,
+which stand in for a stem in any language, so that a few labels also teach the forms that they don't show.
+Over all terms, the nearest texts would merely share a language or a topic. So only terms that point to the
+class get a coordinate of their own, and all other words share the last one.
 """
 
 import numpy as np
@@ -14,24 +16,32 @@ from tidegauge.core.columns import derive, named
 from tidegauge.llm.arrays import items_of, lengths_of, list_array, offsets_of, owners_of, run_offsets
 from tidegauge.llm.tasks import map_texts
 
+STEM_LENGTHS = (4, 6)
 
-def telling_terms(examples: DataFrame, min_evidence: float, max_terms: int) -> list[str]:
-    """The terms of ``text`` whose presence depends most on the boolean ``label``, by the G-test (Dunning 1993)."""
+
+def telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: float, max_terms: int) -> list[str]:
+    """The terms of ``text`` that multiply the odds of the boolean ``label`` by ``min_odds_ratio`` or more.
+
+    They are chosen by the G-test (Dunning 1993). That alone would not do: with enough examples it passes
+    every common word, for the slightest difference in length or language between the classes.
+    """
 
     def count_documents(batch: pa.RecordBatch) -> dict:
-        terms, owners = _terms(batch["text"])
-        coded = terms.dictionary_encode()
-        owners, codes, _ = _counted_pairs(owners, coded.indices.to_numpy(), len(coded.dictionary))
+        terms, forms, words, owners = _terms(batch["text"])
+        owners, words, _ = _counted_pairs(owners, words, len(forms))
+        held, form = np.nonzero(forms[words] >= 0)
+        owners, codes, _ = _counted_pairs(owners[held], forms[words[held], form], len(terms))
         is_positive = batch["label"].to_numpy(zero_copy_only=False)[owners]
-        positive, holders = (np.bincount(some, minlength=len(coded.dictionary)) for some in (codes[is_positive], codes))
-        return {"term": coded.dictionary, "positive": positive, "holders": holders}
+        positive, holders = (np.bincount(some, minlength=len(terms)) for some in (codes[is_positive], codes))
+        return {"term": terms, "positive": positive, "holders": holders}
 
     total, positives = examples.selectExpr("count(*)", "count_if(label)").first()
     counted = map_texts(examples.select("label", "text"), count_documents, "term string, positive long, holders long")
     counted = counted.groupBy("term").agg(*named(positive="sum(positive)", holders="sum(holders)"))
     positive, holders = F.col("positive"), F.col("holders")
+    pointing = counted.where(positive * (total - positives) >= min_odds_ratio * positives * (holders - positive))
     apart = _log_likelihood(positive, holders) + _log_likelihood(positives - positive, total - holders)
-    tested = derive(counted, evidence=2 * (apart - _log_likelihood(F.lit(positives), F.lit(total))))
+    tested = derive(pointing, evidence=2 * (apart - _log_likelihood(F.lit(positives), F.lit(total))))
     best = tested.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms)
     return sorted(row["term"] for row in best.collect())
 
@@ -41,14 +51,17 @@ def count_terms(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
 
     The coordinate of the other words counts one more, so that even an empty text has a direction.
     """
-    others = texts.drop("text").schema.toNullable()
+    others, last = texts.drop("text").schema.toNullable(), len(vocabulary)
 
     def count(batch: pa.RecordBatch) -> dict:
-        terms, owners = _terms(batch["text"])
-        codes = pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(len(vocabulary)).to_numpy()
-        owners = np.concatenate([owners, np.arange(len(batch))])
-        codes = np.concatenate([codes, np.full(len(batch), len(vocabulary))])
-        owners, codes, counts = _counted_pairs(owners, codes, len(vocabulary) + 1)
+        terms, forms, words, owners = _terms(batch["text"])
+        numbers = np.append(pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(last), last)[forms]
+        tells = (numbers < last).any(axis=1)[words]
+        numbers = numbers[words[tells]]
+        rest = np.concatenate([owners[~tells], np.arange(len(batch))])
+        owners = np.concatenate([owners[tells][np.nonzero(numbers < last)[0]], rest])
+        codes = np.concatenate([numbers[numbers < last], np.full(len(rest), last)])
+        owners, codes, counts = _counted_pairs(owners, codes, last + 1)
         offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
         counted = {"terms": list_array(codes, offsets), "counts": list_array(counts, offsets)}
         return {name: batch[name] for name in others.names} | counted
@@ -71,12 +84,19 @@ def unit_vectors(counted: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray,
     return terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], offsets
 
 
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All terms, and the number of the text that each comes from."""
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms; per distinct word their numbers, padded with -1; and each word's number and text."""
     lists = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
-    terms = lists.flatten()
-    is_term = pc.not_equal(terms, "")
-    return terms.filter(is_term), lists.value_parent_indices().filter(is_term).to_numpy()
+    is_word = pc.not_equal(lists.flatten(), "")
+    words = lists.flatten().filter(is_word).dictionary_encode()
+
+    def stems(length: int) -> pa.Array:
+        marked = pc.utf8_rpad(pc.utf8_slice_codeunits(words.dictionary, 0, length), length + 1, "*")
+        return pc.if_else(pc.greater_equal(pc.utf8_length(words.dictionary), length), marked, None)
+
+    terms = pa.concat_arrays([words.dictionary, *map(stems, STEM_LENGTHS)]).dictionary_encode()
+    forms = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
+    return terms.dictionary, forms, words.indices.to_numpy(), lists.value_parent_indices().filter(is_word).to_numpy()
 
 
 def _counted_pairs(owners: np.ndarray, codes: np.ndarray, code_count: int) -> tuple[np.ndarray, ...]:

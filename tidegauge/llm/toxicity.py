@@ -32,14 +32,16 @@ class ToxicityScorer:
 
     The examples are a repeatable sample of at most ``max_examples`` labelled rows, fewer if their vectors
     would have over ``max_postings`` entries; that bounds the broadcast index. Near copies count once. The
-    vectors have a coordinate for up to ``max_terms`` terms whose G statistic reaches ``min_evidence``.
+    vectors have a coordinate for up to ``max_terms`` terms that multiply the odds of toxicity by
+    ``min_odds_ratio``, and whose G statistic reaches ``min_evidence``; the default is that of p = 0.001.
     """
 
     neighbours: int = 15
     max_examples: int = 40_000
     max_postings: int = 2_000_000
     max_terms: int = 5_000
-    min_evidence: float = 15.0
+    min_evidence: float = 10.83
+    min_odds_ratio: float = 5.0
     id_column: str = "doc_id"
     text_column: str = "text"
     label_column: str = "toxic"
@@ -54,7 +56,7 @@ class ToxicityScorer:
         examples are taken in the order of a hash. Other columns are ignored. No rows give no rows.
         """
         examples = self._examples(documents if labelled_texts is None else labelled_texts, labels)
-        vocabulary = telling_terms(examples, self.min_evidence, self.max_terms)
+        vocabulary = telling_terms(examples, self.min_evidence, self.min_odds_ratio, self.max_terms)
         counted = materialise(count_terms(identified_texts(documents, self.id_column, self.text_column), vocabulary))
         idf = inverse_frequencies(counted, vocabulary)
 

@@ -1,37 +1,43 @@
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, listed, prose, rows_of
 from tests.rows import plan_of
-from tidegauge.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates, md5_bytes
+from tidegauge.llm.exact_dedup import ExactDedup
 
 LONG = prose(1, 200_000)
 TEXTS = [*ODD_TEXTS, "a b", "a \t\nb", "a\tb", " a b", "a b ", "A b", "a\u00a0b", " ", LONG, LONG + "x", LONG]
-TEXTS += ["hot"] * 90
+TEXTS += ["hot"] * 90 + [f"text {n % 70}" for n in range(100)]
 
 
-def weak_hash(text):
-    return F.length(text) % 2
-
-
-@pytest.mark.parametrize("content_hash", [md5_bytes, weak_hash])
-@pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_groups_are_those_of_equal_bytes_even_if_hashes_collide(request, session, content_hash):
+@pytest.mark.parametrize(("session", "hash_bytes"), [("spark", 16), ("spark", 0), ("cramped", 1)])
+def test_groups_are_those_of_equal_bytes_even_if_hashes_collide(request, session, hash_bytes):
     normal = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in TEXTS]
-    expected = [(n, normal.index(text), normal.count(text), normal.index(text) == n) for n, text in enumerate(normal)]
-    marked = mark_exact_duplicates(documents_of(request.getfixturevalue(session), TEXTS), content_hash=content_hash)
-    assert listed(marked, "doc_id", "keep_id", "group_size", "kept") == expected
+    expected = [
+        (n, normal.index(text), normal.count(text), normal.index(text) == n, sha256(text.encode()).hexdigest())
+        for n, text in enumerate(normal)
+    ]
+    dedup, documents = ExactDedup(hash_bytes=hash_bytes), documents_of(request.getfixturevalue(session), TEXTS)
+    assert listed(dedup.mark(documents), "doc_id", "keep_id", "group_size", "kept", "text_sha256") == expected
+    firsts = [(n, TEXTS[n]) for n, keep_id, *_ in expected if n == keep_id]
+    assert listed(dedup.drop_copies(documents), "doc_id", "text") == firsts
 
 
 def test_one_of_repeated_rows_stays_and_null_ids_come_last(spark):
     documents = rows_of(spark, [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (1, "c")])
-    kept = drop_exact_duplicates(documents.withColumn("kept", F.lit("mine")))
-    assert kept.columns == [*documents.columns, "kept"]
+    documents = documents.withColumn("kept", F.lit("mine"))
+    kept = ExactDedup().drop_copies(documents)
+    assert kept.columns == documents.columns
     assert listed(kept, "doc_id", "text", "kept") == [(None, "b", "mine"), (1, "a", "mine"), (1, "c", "mine")]
 
+    marked = listed(ExactDedup().mark(documents).where("hash = 'extra'"), "doc_id", "keep_id", "group_size", "kept")
+    assert marked == [*[(None, None, 2, True)] * 2, (None, 1, 3, False), (1, 1, 1, True), *[(1, 1, 3, True)] * 2]
+
 
 def test_no_rows_give_no_rows_and_no_python_runs(spark, capsys):
-    assert mark_exact_duplicates(documents_of(spark, [])).count() == 0
-    assert not re.search("EvalPython|Arrow|Pandas", plan_of(mark_exact_duplicates(documents_of(spark, "aab")), capsys))
+    for method in (ExactDedup().mark, ExactDedup().drop_copies):
+        assert method(documents_of(spark, [])).count() == 0
+        assert not re.search("EvalPython|Arrow|Pandas", plan_of(method(documents_of(spark, "aab")), capsys))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.columns import quoted
 
-# Runs of white space other than one plain space, which needs no replacing.
-_IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Runs of white space other than one plain space, which needs no replacing. To Java, only ASCII is white space.
+_IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
 
 
 def column(name: str) -> Column:

@@ -1,73 +1,81 @@
-"""Exact deduplication by content hash, with a comparison of the bytes. Built-in functions only."""
+"""Exact deduplication by content hash, with a comparison of the bytes. Built-in functions only.
+
+One pass normalises and hashes every text. Only the rows that share a hash are read again, and grouped
+by their bytes. Each task merges its own copies first, so a huge group moves one text per task.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup
-from tidegauge.llm.columns import id_of, single_spaced, text_of
+from tidegauge.core.workspace import materialise, materialise_measured
+from tidegauge.llm.columns import column, id_of, single_spaced, text_of
 from tidegauge.llm.selection import carried, restored
-from tidegauge.llm.skew import salt_of
-
-Expression = Callable[[Column], Column]
-
-_VERDICT = ("keep_id", "group_size", "kept")
-_SLICE = ("hash", "salt")
+from tidegauge.llm.skew import join_salted
 
 
-def md5_bytes(text: Column) -> Column:
-    """The 128-bit content hash."""
-    return F.unhex(F.md5(text))
+@dataclass(frozen=True)
+class ExactDedup:
+    """Texts of any length are equal if their bytes are, after ``normalise``; equal hashes aren't enough.
 
-
-def mark_exact_duplicates(
-    documents: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    normalise: Expression = single_spaced,
-    content_hash: Expression = md5_bytes,
-) -> DataFrame:
-    """Append to every row ``keep_id`` (the smallest id with an equal text), ``group_size`` and ``kept``.
-
-    Texts of any length are equal if their bytes are, after ``normalise``; equal hashes aren't enough.
-    A null text is empty. Exactly one row of each group is kept, even if rows are repeated. A null id
-    counts as the highest. Input columns named like the three new ones are replaced. No rows give no rows.
+    The content hash is the first ``hash_bytes`` of a text's SHA-256. A null text is empty, and a null id
+    counts as the highest. Other columns may have any name. No rows give no rows.
     """
-    judged = _judged(documents, id_column, normalise(text_of(text_column)), content_hash)
-    return judged.select(*restored(documents, *_VERDICT))
-
-
-def drop_exact_duplicates(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", normalise: Expression = single_spaced
-) -> DataFrame:
-    """The rows that ``mark_exact_duplicates`` keeps, with all their columns unchanged."""
-    judged = _judged(documents, id_column, normalise(text_of(text_column)), md5_bytes)
-    return judged.where("kept").select(*restored(documents))
-
-
-def _judged(documents: DataFrame, id_column: str, text: Column, content_hash: Expression) -> DataFrame:
-    """A hash group is dealt by id into salted slices, so a huge group of copies is spread over all tasks."""
-    rows = documents.select(id_of(id_column), text.alias("text"), *carried(documents))
-    rows = derive(rows, hash=content_hash(F.col("text")), salt=salt_of(documents.sparkSession, "id"))
-    slices = rows.groupBy(*_SLICE).count().withColumn("members", F.sum("count").over(Window.partitionBy("hash")))
-    shared = Lookup(slices.where("members > 1").select(*_SLICE), _SLICE)
-
-    alone = derive(shared.attach_to(rows, "anti"), keep_id="id", group_size="1L", kept="true")
-    return alone.unionByName(_compare_bytes(shared.attach_to(rows, "semi")))
-
-
-def _compare_bytes(members: DataFrame) -> DataFrame:
-    """Tell the texts of each slice apart, and then compare just one copy of each across the slices."""
-    by_text = Window.partitionBy(*_SLICE).orderBy("text")
-    by_text_and_id = by_text.orderBy("text", F.asc_nulls_last("id"))
-    members = derive(members, place=F.row_number().over(by_text_and_id), variant=F.rank().over(by_text))
-
-    variants = members.groupBy(*_SLICE, "variant", "text").agg(*named(first_id="min(id)", copies="count(*)"))
-    equal = Window.partitionBy("hash", "text")
-    groups = variants.select(
-        *_SLICE, "variant", *named(keep_id=F.min("first_id").over(equal), group_size=F.sum("copies").over(equal))
-    )
-    judged = members.join(groups, [*_SLICE, "variant"])
-    return derive(judged, kept="id <=> keep_id AND place = variant").drop("place", "variant")
+
+    id_column: str = "doc_id"
+    text_column: str = "text"
+    normalise: Callable[[Column], Column] = single_spaced
+    hash_bytes: int = 16
+
+    def mark(self, documents: DataFrame) -> DataFrame:
+        """Every row with ``text_sha256`` in place of its text, and with its group of equal texts.
+
+        ``keep_id`` is the group's smallest id, ``group_size`` its number of rows, and ``kept`` says whether
+        the row has that id; so repeated rows get equal results. Input columns of these names are replaced.
+        """
+        others = documents.drop(column(self.text_column))
+        rows = self._keyed(documents, carried(others))
+        hashed = materialise(self._hashed(rows).drop("text"))
+        members = self._hashed(_sharing_a_hash(hashed).attach_to(rows, "semi"))
+
+        groups = members.groupBy("hash", "text").agg(*named(keep_id="min(id)", group_size="count(*)"))
+        collides = F.count("*").over(Window.partitionBy("hash")) > 1
+        groups, found = materialise_measured(derive(groups, text=F.when(collides, F.col("text"))), texts="count(text)")
+        # Where a hash has proved to stand for one text, its rows find their group without their texts.
+        judged = join_salted(hashed, groups.where("text IS NULL"), ["hash"], "key")
+        if found["texts"]:
+            collisions = Lookup(groups.where("text IS NOT NULL"), ["hash"])
+            compared = join_salted(collisions.attach_to(members, "semi"), collisions.rows, ["hash", "text"], "key")
+            judged = collisions.attach_to(judged, "anti").unionByName(compared)
+
+        judged = derive(judged, keep_id="coalesce(keep_id, id)", group_size="coalesce(group_size, 1)")
+        verdict = ("keep_id", "group_size", "kept", "text_sha256")
+        return derive(judged, kept="id <=> keep_id").select(*restored(others, *verdict))
+
+    def drop_copies(self, documents: DataFrame) -> DataFrame:
+        """Of each group one row with the smallest id, even if rows are repeated. All columns are unchanged."""
+        rows = self._keyed(documents, carried(documents))
+        sharing = _sharing_a_hash(materialise(self._hashed(rows).select("key", "hash")))
+        whole_row = F.struct(*rows.drop("id", "text", "key").columns)
+        groups = self._hashed(sharing.attach_to(rows, "semi")).groupBy("hash", "text")
+        firsts = groups.agg(F.min_by(whole_row, F.expr("struct(id IS NULL, id, key)")).alias("row")).select("row.*")
+        return sharing.attach_to(rows, "anti").select(*firsts.columns).union(firsts).select(*restored(documents))
+
+    def _keyed(self, documents: DataFrame, kept: list[Column]) -> DataFrame:
+        """``key`` finds a row again without normalising it. Where keys collide, just a row more is compared."""
+        rows = documents.select(id_of(self.id_column), text_of(self.text_column).alias("text"), *kept)
+        return derive(rows, key="xxhash64(id, text)")
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        digested = derive(derive(rows, text=self.normalise(F.col("text"))), text_sha256="sha2(text, 256)")
+        return derive(digested, hash=f"unhex(left(text_sha256, {2 * self.hash_bytes}))")
+
+
+def _sharing_a_hash(hashed: DataFrame) -> Lookup:
+    """The keys of the rows whose hash occurs more than once."""
+    counted = join_salted(hashed.select("key", "hash"), hashed.groupBy("hash").count(), ["hash"], "key")
+    return Lookup(counted.where("count > 1").select("key").distinct(), ["key"])

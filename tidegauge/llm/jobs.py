@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.columns import named
 from tidegauge.core.workspace import output_folder
-from tidegauge.llm.columns import single_spaced, text_of
 from tidegauge.llm.embedding_dedup import embedding_components
-from tidegauge.llm.exact_dedup import mark_exact_duplicates
+from tidegauge.llm.exact_dedup import ExactDedup
 from tidegauge.llm.html_extraction import extract_main_text
 from tidegauge.llm.mixing import Mix, mix_sources
 from tidegauge.llm.packing import pack_documents
@@ -74,9 +73,7 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ in nothing but the kind and amount of white space."""
-    digest = F.sha2(single_spaced(text_of("text")), 256).alias("text_sha256")
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", digest)
-    return mark_exact_duplicates(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return ExactDedup().mark(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ empty, texts of any length are used whole, and no rows give no rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.core.files import store
 from tidegauge.core.workspace import output_folder
 from tidegauge.llm import jobs
-from tidegauge.llm.exact_dedup import drop_exact_duplicates
+from tidegauge.llm.exact_dedup import ExactDedup
 from tidegauge.llm.mixing import mix_sources
 from tidegauge.llm.simhash_dedup import drop_near_duplicates
 from tidegauge.llm.tables import read_corpus_table
@@ -25,7 +24,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts and of repeated rows, keep one row with the smallest id."""
-    return drop_exact_duplicates(docs)
+    return ExactDedup().drop_copies(docs)
 
 
 def keep_first_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to ``<output_dir>/<stage>`` and reread."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to ``<output_dir>/<stage>``, which must not exist yet, and reread from there.
+    """
     docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -10,7 +10,9 @@ import pytest
 import corpus_pipeline
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, listed, prose, rows_of, words_in
+from tidegauge.__main__ import main
 from tidegauge.llm import expected, jobs
+from tidegauge.llm.__main__ import JOBS
 from tidegauge.llm.simhash_dedup import simhash_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -30,6 +32,12 @@ def test_jobs_return_what_their_sql_states(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir).select(*stated.column_names).toArrow(), stated)
 
 
+def test_the_command_line_runs_a_corpus_job(spark, data_dir, tmp_path):
+    main(["exact_dedup", "--input", data_dir, "--output", str(tmp_path)], JOBS)
+    found, documents = (pd.read_parquet(path) for path in (tmp_path / "result", f"{data_dir}/documents.parquet"))
+    assert sorted(found.doc_id) == sorted(documents.doc_id) and 0 < found.kept.sum() < len(found)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path)).toPandas()
     documents = pd.read_parquet(f"{data_dir}/documents.parquet")

@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.cases import cramped_session
 from tests.llm.corpora import ODD_TEXTS, documents_of, listed, prose, rows_of, words_in
 from tidegauge.llm import jobs, substring_dedup
 from tidegauge.llm.substring_dedup import remove_repeated_passages
-from tidegauge.llm.suffix_trees import deep_nodes, partition_suffixes
+from tidegauge.llm.suffix_trees import deep_nodes, partition_suffixes, split_by_local_repeats
 from tidegauge.llm.words import Words
 
 
@@ -31,13 +32,20 @@ def corpus():
     return texts + [prose(4, 13), prose(4, 12), prose(4, 14), *(prose(n, 300, vocabulary=2) for n in range(20))]
 
 
+def in_batches_of(session, rows: int):
+    """Small batches keep copies apart, so that they only meet in the partitioned tree."""
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return session
+
+
 @pytest.mark.parametrize(
-    ("session", "window", "group_size"),
-    [("spark", 13, 200_000), ("spark", 13, 100), ("cramped", 5, 100), ("spark", 1, 500)],
+    ("is_cramped", "batch_rows", "window", "group_size"),
+    [(False, 10_000, 13, 200_000), (False, 1, 13, 100), (True, 1, 5, 100), (False, 3, 1, 500)],
 )
-def test_removal_agrees_with_a_set_of_all_windows(request, session, window, group_size):
+def test_removal_agrees_with_a_set_of_all_windows(spark, is_cramped, batch_rows, window, group_size):
+    session = in_batches_of(cramped_session(spark, 12) if is_cramped else spark.newSession(), batch_rows)
     texts = corpus()
-    cleaned = remove_repeated_passages(documents_of(request.getfixturevalue(session), texts), window, group_size)
+    cleaned = remove_repeated_passages(documents_of(session, texts), window, group_size)
     assert listed(cleaned, "doc_id", "n_words", "n_removed", "text") == plain_removal(enumerate(texts), window)
 
 
@@ -45,7 +53,7 @@ def test_the_job_in_several_waves(spark, data_dir, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_SMALLEST_WAVE_BYTES", 1)
     plain = plain_removal(listed(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text"), 13)
     expected = [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in plain]
-    assert listed(jobs.substring_dedup(spark, data_dir), "*") == expected
+    assert listed(jobs.substring_dedup(in_batches_of(spark.newSession(), 1), data_dir), "*") == expected
 
 
 def test_deep_nodes_need_leaves_in_two_documents():
@@ -53,6 +61,14 @@ def test_deep_nodes_need_leaves_in_two_documents():
     assert sorted(zip(*deep_nodes(suffixes, np.array([9, 1, 7, 5, 5, 9])))) == [(0, 7), (2, 7), (5, 7)]
 
 
+def test_of_many_copies_in_a_batch_only_the_first_and_the_changed_windows_go_on():
+    texts = [b"a b c d "] * 99 + [b"a b x d "]
+    split = split_by_local_repeats(pa.record_batch({"id": range(100), "start": [10] * 100, "text": texts}), 2)
+    stretches = [tuple(row.values()) for row in pa.table(split).to_pylist()]
+    copies = [(n, 10, 4, None) for n in range(1, 99)]
+    assert stretches == [(0, 10, 4, b"a b c d "), *copies, (99, 10, 2, None), (99, 11, 3, b"b x d ")]
+
+
 def test_frequent_prefixes_are_lengthened_until_the_groups_are_small(spark):
     texts = [" of the ".join(prose(n, 100).split()) for n in range(100)]
     words = Words(pa.array(texts))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidegauge.llm.arrays import items_of, list_array, owners_of, run_offsets, scrambled
-from tidegauge.llm.tasks import map_runs
+from tidegauge.llm.tasks import map_runs, map_tasks
 
 BUNDLES = "bucket long, ids array<long>, starts array<int>, lengths array<int>"
 
@@ -23,6 +23,15 @@ def bundled_by_document(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     return bundled(scrambled(ids.astype(np.uint64)) % bucket_count, ids=ids, starts=starts, lengths=lengths)
 
 
+def bundle_spans(spans: DataFrame, bucket_count: int) -> DataFrame:
+    """Rows of ``id``, ``start`` and ``size`` as bundles by document."""
+
+    def bundle(batch: pa.RecordBatch) -> dict:
+        return bundled_by_document(*(values.to_numpy() for values in batch.columns), bucket_count)
+
+    return map_tasks(spans.select("id", "start", "size"), lambda batches: map(bundle, batches), BUNDLES)
+
+
 def merge_spans(bundles: DataFrame) -> DataFrame:
     """Per ``id``, the ``starts`` and ``ends`` of the longest stretches that its spans cover, in order."""
 

@@ -1,11 +1,12 @@
 """Removing passages that an earlier document already has, with prefix-partitioned suffix trees.
 
 Text that a screen proves to be unique could only add leaves near the root, and stays out of the tree.
-The tree compares the words themselves, so no hash ever decides that something is removed.
+Of the rest, similar passages are brought together first, so that a group of copies sends its suffixes once.
+The trees compare the words themselves, so no hash ever decides that something is removed.
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +14,18 @@ from pyspark.sql import DataFrame
 
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import materialise, materialise_measured, shuffles_released
-from tidegauge.llm.arrays import items_of, lengths_of
+from tidegauge.llm.arrays import items_of, lengths_of, offsets_of, ranges
 from tidegauge.llm.columns import identified_texts
 from tidegauge.llm.selection import one_row_per_id
-from tidegauge.llm.spans import merge_spans
-from tidegauge.llm.suffix_trees import SuffixTree
+from tidegauge.llm.spans import bundle_spans, merge_spans
+from tidegauge.llm.suffix_trees import SuffixTree, split_by_local_repeats
 from tidegauge.llm.tasks import map_texts
 from tidegauge.llm.winnowing import spans_that_may_repeat
 from tidegauge.llm.words import Words
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _SMALLEST_WAVE_BYTES = 256 << 20
+_PASSAGES = "id long, start int, size int, text binary"
 _CLEANED = "id long, text string, n_words long, n_removed long, starts array<int>, ends array<int>"
 
 
@@ -52,28 +54,35 @@ def remove_repeated_passages(
 
 def _repeated_spans(texts: DataFrame, window: int, group_size: int) -> Lookup:
     corpus_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 1
-    suspects = Lookup(spans_that_may_repeat(texts, window, math.ceil(corpus_bytes / _TEXT_BYTES_PER_BUCKET)), ["id"])
+    buckets = math.ceil(corpus_bytes / _TEXT_BYTES_PER_BUCKET)
+    suspects = Lookup(spans_that_may_repeat(texts, window, buckets), ["id"]).attach_to(texts, "inner")
+    copied = materialise(map_texts(suspects, partial(_copy_spans, window=window), f"{_PASSAGES}, likeness long"))
+    side_by_side = copied.repartitionByRange("likeness", "id", "start").sortWithinPartitions("likeness")
     passages, measured = materialise_measured(
-        map_texts(suspects.attach_to(texts, "inner"), _copy_spans, "id long, start int, size int, text binary"),
-        suffixes=f"coalesce(sum(size - {window - 1}), 0)",
+        map_texts(side_by_side, partial(split_by_local_repeats, depth=window), _PASSAGES),
+        suffixes=f"coalesce(sum(if(text IS NULL, 0, size - {window - 1})), 0)",
         bytes="coalesce(sum(octet_length(text)), 1)",
     )
-    tree = SuffixTree(passages, measured["suffixes"], window, group_size)
+    tree = SuffixTree(passages.where("text IS NOT NULL"), measured["suffixes"], window, group_size, buckets)
 
     # Each word travels with every suffix that holds it. Waves keep what lies on disk to the size of the corpus.
     waves = math.ceil(window * measured["bytes"] / max(corpus_bytes, _SMALLEST_WAVE_BYTES))
     found = [materialise(tree.repeats_in_subtrees(wave, waves)) for wave in range(waves)]
     if tree.has_common_windows:
         found.append(tree.repeats_of_common_windows())
+    found.append(bundle_spans(passages.where("text IS NULL"), buckets))
     return Lookup(merge_spans(reduce(DataFrame.union, found)), ["id"])
 
 
-def _copy_spans(batch: pa.RecordBatch) -> dict:
+def _copy_spans(batch: pa.RecordBatch, window: int) -> dict:
+    """A passage's ``likeness`` is the lowest hash of its windows, which similar passages tend to share."""
     words, rows = Words(batch["text"]), np.repeat(np.arange(len(batch)), lengths_of(batch["starts"]))
     starts = items_of(batch["starts"])
-    sizes = items_of(batch["ends"]) - starts
-    texts = words.joined(words.offsets[rows] + starts, sizes, np.arange(len(rows) + 1))
-    return {"id": batch["id"].take(rows), "start": starts, "size": sizes, "text": texts}
+    firsts, sizes = words.offsets[rows] + starts, items_of(batch["ends"]) - starts
+    hashes = words.hashes(ranges(firsts, sizes - window + 1), window).view(np.int64)
+    likeness = np.minimum.reduceat(hashes, offsets_of(sizes - window + 1)[:-1])
+    texts = words.joined(firsts, sizes, np.arange(len(rows) + 1))
+    return {"id": batch["id"].take(rows), "start": starts, "size": sizes, "text": texts, "likeness": likeness}
 
 
 def _cut_spans(batch: pa.RecordBatch) -> dict:

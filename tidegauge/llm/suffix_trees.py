@@ -11,14 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import named
+from tidegauge.core.columns import derive, named
 from tidegauge.llm.arrays import binary_array, bytes_of, items_of, owners_of, run_offsets, scrambled
 from tidegauge.llm.skew import join_salted
-from tidegauge.llm.spans import BUNDLES, bundled, bundled_by_document
-from tidegauge.llm.tasks import map_runs, map_tasks, map_texts, slices
+from tidegauge.llm.spans import BUNDLES, bundle_spans, bundled, bundled_by_document
+from tidegauge.llm.tasks import map_runs, map_texts, slices
 from tidegauge.llm.words import Words, spaced_word_offsets
 from tidegauge.session import max_broadcast_bytes
 
@@ -90,18 +92,36 @@ def deep_nodes(suffixes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray,
     return rows, np.repeat(np.minimum.reduceat(documents[rows], leaves[:-1]), np.diff(leaves))
 
 
+def split_by_local_repeats(passages: pa.RecordBatch, depth: int) -> dict:
+    """Cut passages into stretches of windows that an earlier document of the batch has, and of those that none has.
+
+    The former are settled, and get a null ``text``. The earlier document's windows stand in for them from here on.
+    """
+    words = Words(passages["text"])
+    suffixes = words.run_starts(depth)
+    places = _places(passages, words, suffixes)
+    rows, earliest = deep_nodes(sliding_window_view(_word_numbers(passages["text"]), depth)[suffixes], places["ids"])
+    is_settled = np.zeros(len(suffixes), bool)
+    is_settled[rows] = places["ids"][rows] > earliest
+
+    offsets = run_offsets(words.locate(suffixes)[0], is_settled)
+    firsts, sizes = offsets[:-1], np.diff(offsets) + depth - 1
+    texts = words.joined(suffixes[firsts], sizes * ~is_settled[firsts], np.arange(len(offsets)))
+    stretches = {"id": places["ids"][firsts], "start": places["starts"][firsts], "size": sizes}
+    return stretches | {"text": pc.if_else(is_settled[firsts], None, texts)}
+
+
 class SuffixTree:
     """The tree over ``passages``: rows of a document's ``id``, a ``start`` in it, and the ``text`` from there.
 
-    Its methods return, as bundled spans, the windows of ``depth`` words that an earlier document also has.
+    Its methods return the windows of ``depth`` words that an earlier document also has, bundled in ``span_buckets``.
     """
 
-    def __init__(self, passages: DataFrame, suffix_count: int, depth: int, group_size: int):
+    def __init__(self, passages: DataFrame, suffix_count: int, depth: int, group_size: int, span_buckets: int):
         partitioning = partition_suffixes(passages, suffix_count, depth, group_size)
         self.has_common_windows = bool(partitioning.crowded[-1].any())
         self._partitioning = passages.sparkSession.sparkContext.broadcast(tuple(partitioning))
-        self._passages, self._depth = passages, depth
-        self._span_buckets = math.ceil(max(suffix_count, 1) / group_size)
+        self._passages, self._depth, self._span_buckets = passages, depth, span_buckets
 
     def repeats_in_subtrees(self, wave: int, waves: int) -> DataFrame:
         """Build and read one of ``waves`` shares of the subtrees."""
@@ -125,7 +145,7 @@ class SuffixTree:
 
     def repeats_of_common_windows(self) -> DataFrame:
         """Where even full-depth prefixes crowd a cell, each is a deep node itself, and its leaves stay spread out."""
-        partitioning, depth, span_buckets = self._partitioning, self._depth, self._span_buckets
+        partitioning, depth = self._partitioning, self._depth
 
         def list_leaves(batch: pa.RecordBatch) -> dict:
             words = Words(batch["text"])
@@ -134,14 +154,10 @@ class SuffixTree:
             paths = words.joined(suffixes, np.full(len(suffixes), depth), np.arange(len(suffixes) + 1))
             return _places(batch, words, suffixes) | {"path": paths}
 
-        def bundle(batch: pa.RecordBatch) -> dict:
-            ids, starts = batch["ids"].to_numpy(), batch["starts"].to_numpy()
-            return bundled_by_document(ids, starts, np.full(len(ids), depth), span_buckets)
-
         leaves = map_texts(self._passages, list_leaves, "path binary, ids long, starts int")
         nodes = leaves.groupBy("path").agg(*named(earliest="min(ids)"))
-        later = join_salted(leaves, nodes, ["path"], "ids").where("ids > earliest").select("ids", "starts")
-        return map_tasks(later, lambda batches: map(bundle, batches), BUNDLES)
+        later = join_salted(leaves, nodes, ["path"], "ids").where("ids > earliest")
+        return bundle_spans(derive(later, id="ids", start="starts", size=F.lit(depth)), self._span_buckets)
 
 
 def _places(passages: pa.RecordBatch, words: Words, suffixes: np.ndarray) -> dict:
@@ -149,9 +165,14 @@ def _places(passages: pa.RecordBatch, words: Words, suffixes: np.ndarray) -> dic
     return {"ids": passages["id"].to_numpy()[rows], "starts": passages["start"].to_numpy()[rows] + places}
 
 
+def _word_numbers(texts: pa.Array) -> np.ndarray:
+    """Equal numbers for the equal words of texts in which each word ends in one space."""
+    data, _ = bytes_of(texts)
+    return binary_array(data, spaced_word_offsets(data)).dictionary_encode().indices.to_numpy()
+
+
 def _later_occurrences(group: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    data, _ = bytes_of(group["words"])
-    suffixes = binary_array(data, spaced_word_offsets(data)).dictionary_encode().indices.to_numpy().reshape(-1, depth)
+    suffixes = _word_numbers(group["words"]).reshape(-1, depth)
     ids, starts = items_of(group["ids"]), items_of(group["starts"])
     rows, earliest = deep_nodes(suffixes, ids)
     later = rows[ids[rows] > earliest]

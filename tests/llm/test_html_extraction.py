@@ -1,6 +1,9 @@
 import re
+from collections import Counter
 from html import unescape
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpora import listed, rows_of
 from tests.rows import plan_of
 from tidegauge.llm import jobs
@@ -24,6 +27,11 @@ PAGES = {
     f"<div><p>First.<p>{LONG}<p>Last.</div><div><p>All rights reserved.</div>": ["First.", LONG, "Last."],
     f"{MENU}<div>{NO_STOP_WORDS}</div>{MENU}<p>{LONG}": [LONG],
     f"{MENU}<div>{NO_STOP_WORDS}</div>{MENU}": [NO_STOP_WORDS],
+    # Prose away from the body of text goes, though nothing names it a notice or a comment.
+    f'<div class="a"><p>{LONG}</div>{MENU}<div class="b"><h1>Flood</h1><p>{LONG}<p>{LONG}<ul><li>One<li>Two</ul></div>'
+    + f'<div class="c"><div>Ann</div><p>{LONG}</div>' * 5: ["Flood", LONG, LONG, "One", "Two"],
+    f'<h1>Flood</h1><div class="a"><p>{MEDIUM}</div><section><p>{LONG}<p>{LONG}</section>{MENU}<section><p>{LONG}'
+    f'</section><div class="b"><p>{LONG}<p>{MEDIUM}</div>': ["Flood", MEDIUM, LONG, LONG, LONG, LONG, MEDIUM],
     # Furniture goes even if it reads like prose, and an article's own blocks stay even if they don't.
     f'<body class="sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{LONG}</div><main>'
     '<article class="has-comments"><header><h1>Flood</h1><p>By a reporter</header><p>Short.'
@@ -58,6 +66,20 @@ def test_the_job_returns_the_articles_of_the_sample_pages(spark, data_dir):
     assert listed(jobs.html_extraction(spark, data_dir), "*") == expected
 
 
+def test_the_rules_find_the_articles_without_telling_markup(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    plain = F.regexp_replace("html", "<(/?)(?:article|nav|footer|div)[^>]*>", "<$1div>")
+    marked, unmarked = (
+        Counter((number, block) for number, text in listed(found, "page_id", "text") for block in text.split("\n"))
+        for found in (extract_main_text(pages), extract_main_text(pages.withColumn("html", plain)))
+    )
+
+    def chars(blocks):
+        return sum(len(text) for _, text in blocks.elements())
+
+    assert chars(marked & unmarked) > 0.99 * chars(marked) and chars(marked & unmarked) > 0.97 * chars(unmarked)
+
+
 def test_repeated_rows_other_columns_and_no_rows(spark):
     extracted = extract_main_text(rows_of(spark, [(None, LONG, None)] * 2, SCHEMA))
     assert listed(extracted, "page_id", "blocks", "zone", "text") == [(None, "extra", "extra", LONG)] * 2

@@ -4,11 +4,15 @@ import re
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
+from zlib import crc32
 
 # The higher a block's zone, the more surely the markup calls it content.
 FURNITURE, PLAIN, MAIN, ARTICLE = range(4)
 
-BLOCK = "text string, link_chars int, tag string, parent int, zone int"
+# A block's ancestors are the numbers of the nearest elements around it, its parent first. Parents that are
+# reached through equal tags and classes are of one kind.
+BLOCK = "text string, link_chars int, tag string, ancestors array<int>, kind int, zone int"
+_ANCESTORS = 4
 
 # Elements that never hold anything, that hold nothing to be read, and that end a block.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -32,14 +36,14 @@ _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S
 
 
 class _Element(NamedTuple):
-    tag: str
-    number: int
-    zone: int
-    furniture: frozenset[str]
-    is_link: bool
-    is_unread: bool
-    block_tag: str
-    parent: int
+    tag: str = ""
+    zone: int = PLAIN
+    furniture: frozenset[str] = frozenset()
+    is_link: bool = False
+    is_unread: bool = False
+    block_tag: str = ""
+    lineage: tuple[int, ...] = (0, 0)
+    kinds: tuple[int, int] = (0, 0)
 
 
 def split_blocks(html: str) -> list[dict]:
@@ -55,7 +59,7 @@ class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[dict] = []
-        self._path = [_Element("", 0, PLAIN, frozenset(), False, False, "", 0)]
+        self._path = [_Element()]
         self._open, self._count = Counter(), 0
         self._parts, self._link_chars, self._holder, self._after_break = [], 0, None, False
 
@@ -99,7 +103,7 @@ class _Splitter(HTMLParser):
             is_title = holder.zone > PLAIN and holder.furniture == {"header"} and re.match(r"h\d", holder.block_tag)
             zone = FURNITURE if holder.furniture and not is_title else holder.zone
             text = " ".join("".join(self._parts).split())
-            place = {"tag": holder.block_tag, "parent": holder.parent, "zone": zone}
+            place = {"tag": holder.block_tag, "ancestors": holder.lineage[1:], "kind": holder.kinds[1], "zone": zone}
             self.blocks.append({"text": text, "link_chars": self._link_chars} | place)
         self._parts, self._link_chars, self._holder = [], 0, None
 
@@ -122,4 +126,6 @@ def _child(parent: _Element, tag: str, attributes: dict, number: int) -> _Elemen
     elif "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
         # Some frameworks wrap the whole page in a form.
         zone, furniture = ARTICLE, furniture - {"form"}
-    return element._replace(number=number, zone=zone, furniture=furniture, block_tag=tag, parent=parent.number)
+    kind = crc32(f"{tag}.{attributes.get('class')}".encode(), parent.kinds[0]) >> 1
+    place = {"lineage": (number, *parent.lineage[:_ANCESTORS]), "kinds": (kind, parent.kinds[0])}
+    return element._replace(zone=zone, furniture=furniture, block_tag=tag, **place)

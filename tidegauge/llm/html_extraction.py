@@ -1,8 +1,9 @@
 """The main text of web pages, by two passes of block rules (after Pomikálek 2011).
 
 The first pass grades each block by its length, link density and stop-word density. The second gives
-the undecided blocks the label of their nearest decided neighbours. Markup helps where a page has it:
-menus, footers and the like are bad outright, and the bounds of a marked article count as good neighbours.
+the undecided blocks the label of their nearest decided neighbours. But adverts and comments read like
+articles, so a block's place counts as well: menus, footers and the like are bad outright, as is prose far
+from the body of text, and the bounds of an article count as good neighbours.
 Both passes work on a page's array of blocks, so nothing is shuffled.
 """
 
@@ -68,7 +69,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", rules: BlockR
     limit_transfers(pages.sparkSession)
     split = pages.select(*carried(pages), once(blocks_of(F.make_valid_utf8(text_of(html_column)))).alias("blocks"))
     text = "array_join(filter(blocks, (block, at) -> labels[at]).text, '\\n')"
-    return derive(_labelled(_graded(split, rules)), text=text).select(*restored(pages, "text"))
+    return derive(_labelled(_without_strays(_graded(split, rules))), text=text).select(*restored(pages, "text"))
 
 
 def _graded(pages: DataFrame, rules: BlockRules) -> DataFrame:
@@ -104,6 +105,35 @@ def _graded(pages: DataFrame, rules: BlockRules) -> DataFrame:
     return derive(pages, grades=once(F.zip_with("blocks", F.transform("blocks", stop_word_density), grade)))
 
 
+def _without_strays(pages: DataFrame) -> DataFrame:
+    """Where no article is marked, the long blocks outside the body of text become bad.
+
+    The body lies in the parent with the most long text, and reaches from the title to the last parent of
+    the same kind or of similar weight. ``frame`` is that parent if it holds nothing bad, and not the whole page.
+    """
+    entry = "struct(b.ancestors[0] AS parent, at, b.kind, length(b.text) AS chars)"
+    entries = f"transform(blocks, (b, at) -> if(zone < {ARTICLE} AND grades[at] >= {BARE}, {entry}, NULL))"
+    pages = derive(pages, long=once(f"sort_array(array_compact({entries}))"))
+    starts = "transform(long, (block, n) -> if(block.parent = get(long, n - 1).parent, NULL, n))"
+    pages = derive(pages, cuts=once(f"array_append(array_compact({starts}), size(long))"))
+    chars = "aggregate(slice(long, cuts[n] + 1, stop - cuts[n]), 0L, (sum, block) -> sum + block.chars)"
+    parent = f"""struct({chars} AS chars, stop - cuts[n] AS count, long[stop - 1].parent AS number,
+                        long[stop - 1].kind AS kind, long[cuts[n]].at AS first, long[stop - 1].at AS last)"""
+    pages = derive(pages, parents=once(f"transform(slice(cuts, 2, size(cuts)), (stop, n) -> {parent})"))
+    heaviest = "inline_outer(array(array_max(parents))) AS (main_chars, main_count, main, main_kind, first, last)"
+    pages = pages.selectExpr("*", heaviest)
+
+    alike = "filter(parents, p -> p.kind = main_kind OR p.count > 1 AND 3 * p.chars > main_chars)"
+    pages = derive(pages, first=once(f"array_min({alike}.first)"), last=once(f"array_max({alike}.last)"))
+    title = "array_max(transform(blocks, (b, at) -> if(b.tag = 'h1' AND at <= first, at, NULL)))"
+    pages = derive(pages, first=once(f"coalesce({title}, first)"))
+    pages = derive(pages, inside=once("transform(blocks, b -> array_contains(b.ancestors, main))"))
+    is_stray = f"main_count > 1 AND grade >= {BARE} AND NOT inside[at] AND (at < first OR at > last)"
+    holds_bad = f"array_contains(zip_with(inside, grades, (is_inside, grade) -> is_inside AND grade = {BAD}), true)"
+    pages = derive(pages, frame=once(f"if(array_contains(inside, false) AND NOT {holds_bad}, main, NULL)"))
+    return derive(pages, grades=once(f"transform(grades, (grade, at) -> if({is_stray}, {BAD}, grade))"))
+
+
 def _labelled(pages: DataFrame) -> DataFrame:
     """The second pass. Appends ``labels``, true for the good blocks."""
     # In a marked article every long block is good. Elsewhere, a page without a good block settles for its best.
@@ -113,21 +143,22 @@ def _labelled(pages: DataFrame) -> DataFrame:
     gaps = "array_prepend(decided, -1), array_append(decided, size(grades))"
     around = f"flatten(zip_with({gaps}, (before, after) -> array_repeat(struct(before, after), after - before)))"
     pages = derive(pages, around=once(around))
-    is_marked = F.col("zone") > PLAIN
 
     def label(block: Column, at: Column) -> Column:
+        is_framed = (F.col("zone") > PLAIN) | F.array_contains(block["ancestors"], F.col("frame")).eqNullSafe(True)
+
         def is_good(neighbour: Column) -> Column:
-            return F.coalesce(F.get("grades", neighbour) >= F.col("good"), is_marked)
+            return F.coalesce(F.get("grades", neighbour) >= F.col("good"), is_framed)
 
         def is_good_sibling(neighbour: Column) -> Column:
             other = F.get("blocks", neighbour)
-            return is_good(neighbour) & (other["parent"] == block["parent"]) & (other["tag"] == block["tag"])
+            return is_good(neighbour) & (other["ancestors"] == block["ancestors"]) & (other["tag"] == block["tag"])
 
         grade, before, after = F.get("grades", at), F.get("around", at)["before"], F.get("around", at)["after"]
         return (
             F.when((grade == BAD) | (grade >= F.col("good")), grade != BAD)
-            .when(block["tag"].rlike("^h[1-6]$"), is_good(after) | (is_marked & (block["tag"] == "h1")))
-            .when(is_marked | (grade == NEAR_GOOD), is_good(before) | is_good(after))
+            .when(block["tag"].rlike("^h[1-6]$"), is_good(after) | (is_framed & (block["tag"] == "h1")))
+            .when(is_framed | (grade == NEAR_GOOD), is_good(before) | is_good(after))
             .otherwise((is_good(before) & is_good(after)) | is_good_sibling(before) | is_good_sibling(after))
         )
 

@@ -72,7 +72,7 @@ def pack_documents(
     Only longer documents are cut, into full pieces after a first one that may be shorter. Returns per
     piece the id column, ``piece``, ``start`` in its document, ``length``, ``ids`` (little-endian, 32 bits
     each), ``sequence_id`` and ``offset``. Documents are dealt by a hash into lanes of about ``lane_bytes``
-    of text, each with its own bins, so the result depends neither on partitions nor on retries.
+    of text, each with its own bins, and taken in a fixed order, so a task that runs again packs alike.
 
     A null or empty text is just the end id. Every row is packed, also repeated rows and those with a null
     id. Of equally tight bins, the one used last is taken. Other columns are ignored. No rows give no rows.

@@ -16,7 +16,7 @@ from tidegauge.llm.frame_of_reference import decode, encode
 from tidegauge.llm.token_files import read_token_files, read_token_range, write_token_files
 from tidegauge.llm.tokens import Encoder, vocabulary_path
 
-FRAGMENTS = [*" \n\t\r.,'s1é字\u00a0\u2003\x85\x1c", "  ", "\n\n", "The", "'ll", "🙂", "<|endoftext|>", "..."]
+FRAGMENTS = [*" \n\t\r.,'s1é×字\u00a0\u2003\x85\x1c", "  ", "\n\n", "The", "'ll", "🙂", "<|endoftext|>", "..."]
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,11 @@ def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+def test_every_character_of_the_first_scripts_gets_the_ids_that_the_library_gives(encoder, ids_of):
+    text = "".join(f" {letter}{letter}.  {letter} \n\n{letter}, a{letter}s" for letter in map(chr, range(0x600)))
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_other_tokenizers_get_whole_texts():
     path, text = vocabulary_path("word_bpe_49k.json"), "Don't  STOP.\nNow, 12 é"
     ids, _ = Encoder(Path(path).read_text(encoding="utf-8"), 0).encode(pa.array(["", text]))

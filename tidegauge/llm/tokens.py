@@ -4,6 +4,7 @@ import json
 import os
 import re
 import struct
+from codecs import charmap_decode
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,7 +20,12 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_BYTES = 40
-_BYTE_LEVEL_SPACE = "Ġ"
+# Latin, Greek and Cyrillic end here. All versions of Unicode in use agree on which of these are letters.
+_SETTLED_SCRIPTS_END = "\u0530"
+
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_BYTE_CHARACTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
@@ -66,9 +72,9 @@ class Encoder:
 
     def _encode_one(self, word: bytes) -> list[int]:
         text = word.decode(errors="replace")
-        if self._by_word and word.removeprefix(b" ").isalpha():
-            # ASCII letters need no splitting, which takes the library longer than the merges do.
-            return [token.id for token in self._model.tokenize(text.replace(" ", _BYTE_LEVEL_SPACE))]
+        if self._by_word and text.removeprefix(" ").isalpha() and (text.isascii() or max(text) < _SETTLED_SCRIPTS_END):
+            # Letters need no splitting, which takes the library longer than the merges do.
+            return [token.id for token in self._model.tokenize(charmap_decode(word, "strict", _BYTE_CHARACTERS)[0])]
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -98,9 +104,13 @@ def _encodes_words_alone(definition: dict) -> bool:
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Places at which the byte-level split pattern is sure to split, judged by ASCII characters alone."""
+    """Places at which the byte-level split pattern is sure to split, judged by ASCII and accented letters."""
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_visible = (data > ord(" ")) & (data <= ord("~"))
+    # The two-byte characters from U+00C0 to U+027F are letters, but for the signs of multiplication and division.
+    is_accented = (data[:-1] - np.uint8(0xC3) < 7) & (data[1:] >> 6 == 2) & (data[1:] | 0x20 != 0xB7)
+    is_letter[:-1] |= is_accented
+    is_letter[1:] |= is_accented
+    is_visible = is_letter | ((data > ord(" ")) & (data <= ord("~")))
     is_newline = data == ord("\n")
     is_gap = is_newline | (data == ord(" "))
     is_stop = (data == ord(".")) | (data == ord(","))

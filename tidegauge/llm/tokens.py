@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -47,28 +48,32 @@ class Encoder:
         self._model = self._tokenizer.model
         self._end_id = end_id
         self._by_word = _encodes_words_alone(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        # Two Arrow columns take a third of the memory that a dict would.
+        self._remembered = self._encoded(pa.array([], pa.large_binary()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between the texts."""
         data, text_offsets = bytes_of(texts)
         cuts = _word_offsets(data, text_offsets) if self._by_word else np.unique(text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, byte_offsets = bytes_of(encoded.take(words.indices))
+        ids, byte_offsets = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         offsets = byte_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         return np.insert(ids.view(ID_TYPE), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        has_room = len(self._remembered) < _REMEMBERED_WORDS
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            ids = self._encode_one(word)
-            found[place] = struct.pack(f"<{len(ids)}I", *ids)
-            if has_room and len(word) <= _REMEMBERED_WORD_BYTES:
-                self._remembered[word] = found[place]
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._remembered["word"], words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new = self._encoded(words.take(unknown))
+        ids = pa.concat_arrays([self._remembered["ids"].filter(places.is_valid()), new["ids"]])
+        if len(self._remembered) < _REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new["word"]), _REMEMBERED_WORD_BYTES)
+            self._remembered = pa.concat_batches([self._remembered, new.filter(is_short)])
+        return ids.take(np.argsort(np.append(known, unknown)))
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        packed = (struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._encode_one, np.asarray(words)))
+        return pa.record_batch({"word": words, "ids": pa.array(packed, pa.large_binary())})
 
     def _encode_one(self, word: bytes) -> list[int]:
         text = word.decode(errors="replace")

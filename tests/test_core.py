@@ -11,7 +11,7 @@ from tidegauge.core.layouts import BlockedGroups, Reduction, WholeGroups
 from tidegauge.core.lookups import Lookup, attach
 from tidegauge.core.quantiles import exact_quantiles
 from tidegauge.core.sequences import lay_out, sequence
-from tidegauge.core.workspace import output_folder, shared_folder
+from tidegauge.core.workspace import output_folder, ensure_checkpoint_dir
 from tidegauge.model import SERIES
 from tidegauge.operators.cleaning import clean
 
@@ -94,6 +94,6 @@ def test_the_measured_size_includes_nested_text(spark):
 
 
 def test_default_output_lies_in_the_shared_checkpoint_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
+    assert spark.conf.get("spark.checkpoint.dir", "") in ensure_checkpoint_dir(spark)
     folders = pd.Series([output_folder(spark, None) for _ in range(2)])
-    assert folders.str.startswith(shared_folder(spark)).all() and folders.is_unique
+    assert folders.str.startswith(ensure_checkpoint_dir(spark)).all() and folders.is_unique

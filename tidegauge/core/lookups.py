@@ -6,25 +6,32 @@ are; a large one is shuffled, and adaptive execution splits the hot keys.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidegauge.core.columns import quoted
-from tidegauge.core.workspace import materialise_measured
+from tidegauge.core.workspace import checkpoint_measured
 from tidegauge.session import max_broadcast_bytes
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Checkpoint a table, and mark it for a broadcast join only if its measured size allows that."""
+    table, measured = checkpoint_measured(table, bytes=_total_bytes(table))
+    return F.broadcast(table) if measured["bytes"] <= max_broadcast_bytes(table.sparkSession) else table
+
+
 class Lookup:
-    """A materialised table of known size. ``measured`` holds its count and any extra measures."""
+    """A checkpointed table of known size. ``measured`` holds its count and any extra measures."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], /, **measures: Column | str):
-        size = " + ".join(_byte_size(quoted(field.name), field.dataType) for field in rows.schema)
-        has_null_key = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
-        own = {"count": "count(*)", "bytes": f"coalesce(sum({size}), 0)", "null_keys": f"count_if({has_null_key})"}
+    def __init__(self, rows: DataFrame, keys: Sequence[str], /, **measures: Column):
+        has_null_key = reduce(or_, (F.col(quoted(key)).isNull() for key in keys))
+        own = {"count": F.count("*"), "bytes": _total_bytes(rows), "null_keys": F.count_if(has_null_key)}
         self.keys = tuple(keys)
-        self.rows, self.measured = materialise_measured(rows, **own, **measures)
+        self.rows, self.measured = checkpoint_measured(rows, **own, **measures)
         self.is_small = self.measured["bytes"] <= max_broadcast_bytes(rows.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "left", columns: Sequence[str] = ()) -> DataFrame:
@@ -47,20 +54,26 @@ def join_groups(
     Where one side has no null keys, turning ``match_nulls`` off lets the join reuse a partitioning.
     """
     aliases = {key: f"_right_{index}" for index, key in enumerate(keys)}
-    equals = "<=>" if match_nulls else "="
-    same = " AND ".join(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
+    pairs = [(F.col(quoted(key)), F.col(alias)) for key, alias in aliases.items()]
+    same = [key.eqNullSafe(alias) if match_nulls else key == alias for key, alias in pairs]
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    row_bytes = sum(_byte_size(F.col(quoted(field.name)), field.dataType) for field in table.schema)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
-def _byte_size(value: str, kind: T.DataType) -> str:
-    """SQL for the approximate number of bytes that ``value`` takes in a row."""
+def _byte_size(value: Column, kind: T.DataType) -> Column:
+    """The approximate number of bytes that ``value`` takes in a row."""
+    slot = F.lit(8).cast("long")
     if isinstance(kind, T.StringType | T.BinaryType):
-        return f"(8L + coalesce(octet_length({value}), 0))"
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, T.StructType):
-        return " + ".join(_byte_size(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return sum(_byte_size(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, T.ArrayType):
-        item = _byte_size("item", kind.elementType)
-        return f"coalesce(aggregate({value}, 24L, (bytes, item) -> bytes + {item}), 8L)"
+        items = F.aggregate(value, 3 * slot, lambda total, item: total + _byte_size(item, kind.elementType))
+        return F.coalesce(items, slot)
     if isinstance(kind, T.MapType):
-        return _byte_size(f"to_json({value})", T.StringType())
-    return "8L"
+        return _byte_size(F.to_json(value), T.StringType())
+    return slot

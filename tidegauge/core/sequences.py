@@ -19,7 +19,7 @@ from tidegauge.core.columns import derive, named
 from tidegauge.core.layouts import Aggregates, BlockedGroups, Layout, Reduction, Searches, WholeGroups, WindowStep
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.tasks import Arrays, extended, result_schema, to_arrays
-from tidegauge.core.workspace import materialise_measured
+from tidegauge.core.workspace import checkpoint_measured
 from tidegauge.session import max_group_rows
 
 _BLOCKS_PER_TASK = 4
@@ -35,7 +35,7 @@ def sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str], longest:
 
 def materialised_sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sequences:
     """``sequence`` for rows that must be computed only once. If they are few, their groups aren't measured."""
-    rows, measured = materialise_measured(rows, count="count(*)")
+    rows, measured = checkpoint_measured(rows, count="count(*)")
     all_fit = measured["count"] <= max_group_rows(rows.sparkSession)
     return sequence(rows, by, order, measured["count"] if all_fit else None)
 

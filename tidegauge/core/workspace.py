@@ -17,7 +17,7 @@ _OBSERVATION_WAIT_S = 30
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def shared_folder(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``. Only local mode may leave it unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -30,16 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that a job writes to: the caller's choice, or a new one in the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/output-{uuid4().hex}"
+    return chosen.rstrip("/") if chosen else f"{ensure_checkpoint_dir(spark)}/output-{uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and keep them where they survive the loss of an executor."""
-    shared_folder(rows.sparkSession)
+    ensure_checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialise_iterate(rows: DataFrame) -> DataFrame:
+def checkpoint_iterate(rows: DataFrame) -> DataFrame:
     """``materialise`` for a table that a loop joins again and again.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies. Caching measures the real size.
@@ -51,7 +51,7 @@ def materialise_iterate(rows: DataFrame) -> DataFrame:
     return kept
 
 
-def materialise_measured(rows: DataFrame, /, **measures: Column | str) -> tuple[DataFrame, dict]:
+def checkpoint_measured(rows: DataFrame, /, **measures: Column | str) -> tuple[DataFrame, dict]:
     """Like ``materialise``, and evaluate some aggregates over all rows in the same pass."""
     observation = Observation()
     kept = materialise(rows.observe(observation, *named(**measures)))

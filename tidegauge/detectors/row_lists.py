@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup, attach
 from tidegauge.core.sequences import sequence
-from tidegauge.core.workspace import materialise, materialise_measured
+from tidegauge.core.workspace import materialise, checkpoint_measured
 
 _FAN_OUT = 64
 # A block must promise more than rounding can explain.
@@ -50,7 +50,7 @@ class RowLists:
         listed = attach(entries(rows), self.wishes.select("_list").distinct(), ["_list"], "semi")
         numbered = sequence(derive(listed, _cost=cost), ["_list"], ["_cost", "_free", "point_id"], longest).rows
         blocks = derive(numbered, _block=f"pos div {block_rows}").drop("_floors", "_counts")
-        self.rows, measured = materialise_measured(blocks, last="coalesce(max(_block), 0)")
+        self.rows, measured = checkpoint_measured(blocks, last="coalesce(max(_block), 0)")
 
         self._levels: list[Lookup] = []
         nodes = self.rows.selectExpr("_list", "_block AS _node", "_cost", "_free AS _low", "_free AS _high")

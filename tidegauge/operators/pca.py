@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidegauge.core.columns import derive, named, quoted
 from tidegauge.core.lookups import Lookup, attach, join_groups
 from tidegauge.core.tasks import Arrays, map_groups
-from tidegauge.core.workspace import materialise, materialise_iterate
+from tidegauge.core.workspace import materialise, checkpoint_iterate
 
 MAX_TASK_ENTRIES = 2_000_000
 # A direction with less variance gives coordinates of 0; a smaller coordinate can't decide a sign.
@@ -146,7 +146,7 @@ def _improved(slots: DataFrame, products: DataFrame, by: Sequence[str], size: in
     centres = slots.groupBy(*by).agg(*named(centre=_array(f"sum(mean * basis[{i}])" for i in range(width))))
     multiplied = join_groups(join_groups(slots, sums, keys), centres, by)
     image = F.expr("zip_with(sums, centre, (total, shift) -> total / size - mean * shift) AS image")
-    images = materialise_iterate(multiplied.select(*slots.columns, image))
+    images = checkpoint_iterate(multiplied.select(*slots.columns, image))
 
     def choose_turns(grams: Arrays) -> dict:
         turns, steps, variances = _best_turns(*(grams[name].reshape(width, width) for name in ("own", "mixed")), size)

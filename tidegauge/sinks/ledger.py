@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.files import Folder, write_table
-from tidegauge.core.workspace import materialise_measured
+from tidegauge.core.workspace import checkpoint_measured
 from tidegauge.sources.http import ANSWER_SCHEMA, AnswerSource
 from tidegauge.sources.responses import BodyFormat, triage
 
@@ -53,7 +53,7 @@ class Ledger:
         # Each run draws new lots, as the requests that are left all had high ones before.
         lot = F.xxhash64(*self.keys, F.lit(len(Folder(self.spark, self.path).names())))
         turns = unfinished.withColumn("_turn", F.pmod(lot, F.lit(2**30)) / 2**30 / share)
-        due, measured = materialise_measured(turns.where("_turn < 1"), requests="count(*)")
+        due, measured = checkpoint_measured(turns.where("_turn < 1"), requests="count(*)")
         waves = min(math.ceil(measured["requests"] / wave_size), MAX_WAVES)
         for wave in range(waves):
             answers = triage(source(due.where(f"floor(_turn * {waves}) = {wave}").drop("_turn")), self.body_format)

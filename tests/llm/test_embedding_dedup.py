@@ -4,8 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import listed, lowest_reachable, rows_of
-from tidegauge.llm.embedding_dedup import embedding_components
-from tidegauge.llm.product_codes import ProductCode
+from tidegauge.llm.embedding_dedup import ProductCode, embedding_components
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 RESULT = ("vec_id", "n_links", "component_id", "kept")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, listed, prose, rows_of
 from tests.rows import plan_of
-from tidegauge.llm.exact_dedup import ExactDedup
+from tidegauge.llm.document_dedup import ExactDedup
 
 LONG = prose(1, 200_000)
 TEXTS = [*ODD_TEXTS, "a b", "a \t\nb", "a\tb", " a b", "a b ", "A b", "a\u00a0b", " ", LONG, LONG + "x", LONG]

@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import listed, lowest_reachable, words_in
-from tidegauge.llm.components import connected_components, star_links
-from tidegauge.llm.skew import join_salted, total_before
-from tidegauge.llm.tasks import map_runs, text_slices
-from tidegauge.llm.words import Words
+from tidegauge.llm.batches import map_runs, text_slices
+from tidegauge.llm.groups import connected_components, join_salted, star_links
+from tidegauge.llm.mixing import total_before
+from tidegauge.llm.substring_dedup import Words
 
 
 def test_groups_stay_whole_across_batches(spark):

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import listed, rows_of
 from tests.rows import plan_of
-from tidegauge.llm import jobs
-from tidegauge.llm.html_extraction import extract_main_text
+from tidegauge.llm.html_extraction import extract_main_text, html_extraction
 
 SCHEMA = "page_id long, html string, text string"
 LONG = ("The level of the river rose in the night, and it was over the wall by the morning. " * 3).strip()
@@ -63,7 +62,7 @@ def test_the_job_returns_the_articles_of_the_sample_pages(spark, data_dir):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(unescape(re.sub("<br?>", " ", block)).split()) for block in blocks)))
         expected.append((number, url, text, len(text)))
-    assert listed(jobs.html_extraction(spark, data_dir), "*") == expected
+    assert listed(html_extraction(spark, data_dir), "*") == expected
 
 
 def test_the_rules_find_the_articles_without_telling_markup(spark, data_dir):

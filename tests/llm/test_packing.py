@@ -6,8 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, in_order, listed, prose, rows_of
-from tidegauge.llm import jobs
-from tidegauge.llm.packing import OpenBins, assemble_sequences, pack_documents
+from tidegauge.llm.tokens import OpenBins, assemble_sequences, best_fit_packing, pack_documents
 
 
 def plain_pieces(number, ids, capacity):
@@ -52,7 +51,7 @@ def test_every_row_is_packed_whatever_the_partitions(spark, ids_of):
 
 
 def test_the_job_wastes_little(spark, data_dir, ids_of):
-    packed = jobs.best_fit_packing(spark, data_dir)
+    packed = best_fit_packing(spark, data_dir)
     texts = listed(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")
     pieces = [piece for number, text in texts for piece in plain_pieces(number, ids_of(text), 1024)]
     assert listed(packed, *packed.columns[:5]) == [(*place, zlib.crc32(ids)) for *place, ids in pieces]

@@ -11,16 +11,14 @@ import corpus_pipeline
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, listed, prose, rows_of, words_in
 from tidegauge.__main__ import main
-from tidegauge.llm import expected, jobs
 from tidegauge.llm.__main__ import JOBS
-from tidegauge.llm.simhash_dedup import simhash_components
+from tidegauge.llm.document_dedup import EQUAL_TEXTS_SQL, exact_dedup, simhash_components
+from tidegauge.llm.mixing import MIX_TARGETS_SQL, source_mix
+from tidegauge.llm.toxicity import toxicity
+from tidegauge.llm.url_filter import URL_VERDICTS_SQL, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-STATED = {
-    jobs.exact_dedup: expected.EQUAL_TEXTS,
-    jobs.url_filter: expected.URL_VERDICTS,
-    jobs.source_mix: expected.MIX_TARGETS,
-}
+STATED = {exact_dedup: EQUAL_TEXTS_SQL, url_filter: URL_VERDICTS_SQL, source_mix: MIX_TARGETS_SQL}
 
 
 @pytest.mark.parametrize("job", STATED)
@@ -44,7 +42,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     clean, distinct, apart, mixed = (pd.read_parquet(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1])
     assert all(list(kept.columns) == list(documents.columns) for kept in (clean, distinct, apart, mixed))
 
-    passed = jobs.toxicity(spark, data_dir).where("predicted = 0").toPandas()
+    passed = toxicity(spark, data_dir).where("predicted = 0").toPandas()
     assert sorted(clean.doc_id) == sorted(passed.doc_id)
     firsts = clean.groupby(clean.text.str.replace(r"[\x20\x09-\x0D]+", " ", regex=True)).doc_id.min()
     assert sorted(distinct.doc_id) == sorted(firsts)

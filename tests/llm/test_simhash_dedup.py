@@ -6,9 +6,13 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, listed, lowest_reachable, prose, rows_of, words_in
-from tidegauge.llm import jobs
-from tidegauge.llm.bk_trees import Forest
-from tidegauge.llm.simhash_dedup import drop_near_duplicates, fingerprint_components, simhash_components
+from tidegauge.llm.document_dedup import (
+    Forest,
+    drop_near_duplicates,
+    fingerprint_components,
+    simhash_components,
+    simhash_dedup,
+)
 from tidegauge.session import MAX_GROUP_ROWS
 
 UNSIGNED = 2**64 - 1
@@ -38,7 +42,7 @@ def test_the_job_agrees_with_comparing_all_pairs(spark, data_dir):
     texts = listed(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")
     prints = {n: plain_fingerprint(text) for n, text in texts}
     expected = [(n, f"{prints[n]:016x}", lowest) for n, lowest in plain_components(prints)]
-    assert listed(jobs.simhash_dedup(spark, data_dir), "*") == expected
+    assert listed(simhash_dedup(spark, data_dir), "*") == expected
 
 
 @pytest.mark.parametrize("radius", [0, 2, 5])

@@ -7,10 +7,14 @@ import pytest
 
 from tests.cases import cramped_session
 from tests.llm.corpora import ODD_TEXTS, documents_of, listed, prose, rows_of, words_in
-from tidegauge.llm import jobs, substring_dedup
-from tidegauge.llm.substring_dedup import remove_repeated_passages
-from tidegauge.llm.suffix_trees import deep_nodes, partition_suffixes, split_by_local_repeats
-from tidegauge.llm.words import Words
+from tidegauge.llm.substring_dedup import (
+    Words,
+    deep_nodes,
+    partition_suffixes,
+    remove_repeated_passages,
+    split_by_local_repeats,
+    substring_dedup,
+)
 
 
 def plain_removal(documents, window):
@@ -50,10 +54,10 @@ def test_removal_agrees_with_a_set_of_all_windows(spark, is_cramped, batch_rows,
 
 
 def test_the_job_in_several_waves(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "_SMALLEST_WAVE_BYTES", 1)
+    monkeypatch.setattr("tidegauge.llm.substring_dedup._SMALLEST_WAVE_BYTES", 1)
     plain = plain_removal(listed(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text"), 13)
     expected = [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in plain]
-    assert listed(jobs.substring_dedup(in_batches_of(spark.newSession(), 1), data_dir), "*") == expected
+    assert listed(substring_dedup(in_batches_of(spark.newSession(), 1), data_dir), "*") == expected
 
 
 def test_deep_nodes_need_leaves_in_two_documents():

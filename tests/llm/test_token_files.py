@@ -11,10 +11,16 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, in_order, listed, prose, rows_of
-from tidegauge.llm import jobs
-from tidegauge.llm.frame_of_reference import decode, encode
-from tidegauge.llm.token_files import read_token_files, read_token_range, write_token_files
-from tidegauge.llm.tokens import Encoder, vocabulary_path
+from tidegauge.llm.tokens import (
+    Encoder,
+    decode_segment,
+    encode_segment,
+    read_token_files,
+    read_token_range,
+    token_files,
+    vocabulary_path,
+    write_token_files,
+)
 
 FRAGMENTS = [*" \n\t\r.,'s1é×字\u00a0\u2003\x85\x1c", "  ", "\n\n", "The", "'ll", "🙂", "<|endoftext|>", "..."]
 
@@ -47,18 +53,18 @@ def test_other_tokenizers_get_whole_texts():
 def test_segments_round_trip_whole_and_in_part(count, bits, percentile, part):
     chance = np.random.default_rng(count)
     values = chance.integers(0, 1 << bits, count) >> chance.integers(0, bits + 1, count)
-    segment = encode(values, percentile)
-    assert np.array_equal(decode(segment), values)
-    assert np.array_equal(decode(segment, part.start, part.stop), values[part.start : part.stop])
+    segment = encode_segment(values, percentile)
+    assert np.array_equal(decode_segment(segment), values)
+    assert np.array_equal(decode_segment(segment, part.start, part.stop), values[part.start : part.stop])
 
 
 def test_outliers_and_a_high_minimum_do_not_widen_a_block():
     values = 1_000_000 + np.arange(25_600) % 8
     values[::100] = 2**32 - 1
-    assert 8 * len(encode(values)) / len(values) < 4
+    assert 8 * len(encode_segment(values)) / len(values) < 4
     # The segment is cut short on purpose.
     with pytest.raises(ValueError, match="length"):
-        decode(encode(values)[:-1])
+        decode_segment(encode_segment(values)[:-1])
 
 
 def test_files_hold_the_stream_in_id_order(spark, ids_of, tmp_path):
@@ -80,7 +86,7 @@ def test_the_job_over_many_parts(cramped, data_dir, ids_of):
     numbers, texts = zip(*listed(cramped.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text"))
     ids = [np.array(ids_of(text), "<u4") for text in texts]
     expected = zip(numbers, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
-    assert listed(jobs.token_files(cramped, data_dir), "*") == list(expected)
+    assert listed(token_files(cramped, data_dir), "*") == list(expected)
 
 
 def test_no_rows_give_an_empty_stream(spark, tmp_path):

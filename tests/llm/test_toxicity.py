@@ -7,10 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, listed, prose, rows_of
-from tidegauge.llm import jobs
-from tidegauge.llm.block_max_index import BlockMaxIndex
-from tidegauge.llm.tf_idf import telling_terms
-from tidegauge.llm.toxicity import ToxicityScorer
+from tidegauge.llm.toxicity import BlockMaxIndex, ToxicityScorer, telling_terms, toxicity
 
 # Made-up insults, for made-up toxic documents.
 INSULTS = ["grump", "snarg", "blort", "fnarr"]
@@ -110,6 +107,6 @@ def test_empty_tables(spark, labels):
 def test_held_out_accuracy_and_calibration(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     known = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = jobs.toxicity(spark, folder).where("held_out").join(known, "doc_id").toPandas()
+    rows = toxicity(spark, folder).where("held_out").join(known, "doc_id").toPandas()
     assert rows.toxic[rows.predicted == 1].mean() > 0.97 and rows.predicted[rows.toxic == 1].mean() > 0.88
     assert ((rows.score - rows.toxic) ** 2).mean() < 0.015 and abs(rows.score.mean() - rows.toxic.mean()) < 0.015

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import listed, rows_of
 from tests.rows import plan_of
-from tidegauge.llm.bloom_cascade import build_cascade, key_hash
-from tidegauge.llm.jobs import URL_RULES
-from tidegauge.llm.url_filter import RULES, judge_urls
+from tidegauge.llm.url_filter import RULES, URL_RULES, build_cascade, judge_urls, key_hash
 
 SCHEMA = "page_id long, url string"
 

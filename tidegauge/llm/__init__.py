@@ -1,4 +1,11 @@
 """Preparing text corpora for training language models: filtering, deduplication, mixing and packing.
 
-An operator reads only the columns that it is told to, so other columns may have any name. Ids are integers.
+A module holds its jobs, which take a session and a folder of Parquet tables, and the operators behind them,
+which take DataFrames. An operator reads only the columns that it is told to, so other columns may have any name.
+Ids are integers. The jobs read these tables, each ``<folder>/<name>.parquet``:
+
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+- ``labels``: ``doc_id``, ``toxic`` (0 or 1), for some of the documents
+- ``embeddings``: ``vec_id``, ``embedding``, ``label``
+- ``pages``: ``page_id``, ``url``, ``html``
 """

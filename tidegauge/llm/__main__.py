@@ -1,22 +1,26 @@
 """The command line: ``python -m tidegauge.llm JOB --input FOLDER [--output FOLDER]``."""
 
 from tidegauge.__main__ import main
-from tidegauge.llm import jobs
+from tidegauge.llm.document_dedup import exact_dedup, simhash_dedup
+from tidegauge.llm.embedding_dedup import embedding_dedup
+from tidegauge.llm.html_extraction import html_extraction
+from tidegauge.llm.mixing import source_mix
+from tidegauge.llm.substring_dedup import substring_dedup
+from tidegauge.llm.tokens import best_fit_packing, token_files
+from tidegauge.llm.toxicity import toxicity
+from tidegauge.llm.url_filter import url_filter
 
 JOBS = {
-    job.__name__: job
-    for job in (
-        jobs.html_extraction,
-        jobs.url_filter,
-        jobs.toxicity,
-        jobs.exact_dedup,
-        jobs.simhash_dedup,
-        jobs.embedding_dedup,
-        jobs.substring_dedup,
-        jobs.source_mix,
-        jobs.best_fit_packing,
-        jobs.token_files,
-    )
+    "html_extraction": html_extraction,
+    "url_filter": url_filter,
+    "toxicity": toxicity,
+    "exact_dedup": exact_dedup,
+    "simhash_dedup": simhash_dedup,
+    "embedding_dedup": embedding_dedup,
+    "substring_dedup": substring_dedup,
+    "source_mix": source_mix,
+    "best_fit_packing": best_fit_packing,
+    "token_files": token_files,
 }
 
 if __name__ == "__main__":

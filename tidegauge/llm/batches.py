@@ -1,4 +1,9 @@
-"""Running NumPy over Arrow batches of bounded size. A step returns its result as a dict of columns."""
+"""NumPy on Arrow batches of bounded size, inside Spark's tasks.
+
+Texts vary in length by orders of magnitude, so batches are cut by bytes, or between the groups of a sorted
+shuffle. A step returns its result as a dict of columns. Lists of unequal length are held as one flat array
+and the offsets between them.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -9,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidegauge.llm.arrays import offsets_of, run_offsets
-
 Batches = Iterator[pa.RecordBatch]
 
 TEXT_BYTES_AT_ONCE = 1 << 20
@@ -90,3 +93,64 @@ def _whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
             held = [batch.slice(offsets[-2])]
     if held:
         yield pa.concat_batches(held)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where lists of these lengths start, followed by where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``arange(start, start + length)`` for every start, joined."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def owners_of(offsets: np.ndarray) -> np.ndarray:
+    """For every item, the number of the list that holds it."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def run_offsets(*keys: np.ndarray) -> np.ndarray:
+    """The offsets of the runs in which all keys stay the same."""
+    changes = np.zeros(len(keys[0]) + 1, bool)
+    changes[[0, -1]] = True
+    for key in keys:
+        changes[1:-1] |= key[1:] != key[:-1]
+    return np.flatnonzero(changes)
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values with their bits mixed, by the finaliser of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binary values, none of them null, and their offsets."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each list of items, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * items.itemsize), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def list_array(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """The lists as an Arrow column."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
+
+
+def items_of(lists: pa.ListArray) -> np.ndarray:
+    """The items of all lists of an Arrow column."""
+    return lists.flatten().to_numpy(zero_copy_only=False)
+
+
+def lengths_of(lists: pa.ListArray) -> np.ndarray:
+    """The length of each list of an Arrow column."""
+    return np.diff(lists.offsets.to_numpy())

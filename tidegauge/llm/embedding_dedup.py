@@ -1,5 +1,9 @@
 """Near-duplicate embeddings: vectors that pass the same spherical-cap filter are compared exactly.
 
+The filters come from a random product code (Becker, Ducas, Gama and Laarhoven 2016). A filter's direction joins
+one random unit word for each block of coordinates, so a few hundred words stand for millions of filters, and
+the directions near a vector can be listed without trying them all.
+
 No pairs are emitted. A pair is counted in the lowest filter that both pass, and a task returns counts
 and a spanning forest. Three things keep large groups of copies cheap and spread out:
 
@@ -11,25 +15,40 @@ and a spanning forest. Three things keep large groups of copies cheap and spread
 import math
 from collections.abc import Iterator
 from functools import cache
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
-from tidegauge.core.lookups import Lookup, attach
-from tidegauge.core.workspace import materialise
-from tidegauge.llm.arrays import items_of, lengths_of, list_array, offsets_of, owners_of
-from tidegauge.llm.columns import column, id_of
-from tidegauge.llm.components import connected_components, star_links
-from tidegauge.llm.product_codes import ProductCode
-from tidegauge.llm.skew import join_salted
-from tidegauge.llm.tasks import Batches, map_runs, map_tasks, slices
+from tidegauge.core.lookups import broadcast_if_small
+from tidegauge.core.workspace import ensure_checkpoint_dir
+from tidegauge.llm.batches import (
+    Batches,
+    items_of,
+    lengths_of,
+    list_array,
+    map_runs,
+    map_tasks,
+    offsets_of,
+    owners_of,
+    ranges,
+    slices,
+)
+from tidegauge.llm.groups import connected_components, join_salted, star_links
 
 _ROWS_PER_FILTER = 64
 _DECODED_AT_ONCE = 256
-_IS_USABLE = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
+_MAX_WORDS = 16384
+# The fixed cap height lets a random vector pass about this many filters.
+_CAPS_PER_VECTOR = 2
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.98 or more."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return embedding_components(embeddings, threshold=0.98)
 
 
 def embedding_components(
@@ -55,28 +74,40 @@ def embedding_components(
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    label = column(label_column) if label_column else F.lit(0)
-    rows = vectors.select(id_of(id_column), *named(vector=column(vector_column), label=label))
-    identity = "named_struct('high', xxhash64(label, vector), 'low', xxhash64(1, vector, label))"
-    rows = derive(rows, class_key=f"if(id IS NOT NULL AND label IS NOT NULL AND {_IS_USABLE}, {identity}, NULL)")
-    usable = derive(rows.where("class_key IS NOT NULL"), scope="xxhash64(label, size(vector))")
-    classes = usable.groupBy("class_key", "vector", "scope").agg(*named(node="min(id)", weight="count(*)"))
+    ensure_checkpoint_dir(vectors.sparkSession)
+    is_finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    is_usable = F.col("id").isNotNull() & F.col("label").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0)
+    high, low = F.xxhash64("label", "vector"), F.xxhash64(F.lit(1), "vector", "label")
+    rows = vectors.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.col(vector_column).alias("vector"),
+        (F.col(label_column) if label_column else F.lit(0)).alias("label"),
+    ).withColumn("class_key", F.when(is_usable, F.struct(high.alias("high"), low.alias("low"))))
+    classes = (
+        rows.where(F.col("class_key").isNotNull())
+        .groupBy("class_key", "vector", F.xxhash64("label", F.size("vector")).alias("scope"))
+        .agg(F.min("id").alias("node"), F.count("*").alias("weight"))
+    )
 
     largest = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     depth = margin * math.sqrt(2 - 2 * threshold)
-    classes = materialise(_with_filters(classes, math.ceil(largest / _ROWS_PER_FILTER), depth, seed))
+    classes = _with_filters(classes, math.ceil(largest / _ROWS_PER_FILTER), depth, seed).checkpoint()
     classes = _with_cliques(classes, threshold, block_rows)
-    found = materialise(_verified(_tiles(classes, block_rows), threshold))
-
-    links = found.select("node", "lower").union(classes.select("node", "clique_node"))
-    counts = found.groupBy("class_key").agg(*named(linked="sum(linked)"))
-    judged = classes.join(counts, "class_key", "left").join(connected_components(links), "node", "left")
-    n_links = "coalesce(clique_weight, weight) - 1 + coalesce(linked, 0)"
-    judged = judged.select("class_key", *named(n_links=n_links, component="coalesce(component, node)"))
+    found = _verified(_tiles(classes, block_rows), threshold).checkpoint()
+
+    components = connected_components(found.select("node", "lower").union(classes.select("node", "clique_node")))
+    counts = found.groupBy("class_key").agg(F.sum("linked").alias("linked"))
+    n_links = F.coalesce("clique_weight", "weight") - 1 + F.coalesce("linked", F.lit(0))
+    judged = (
+        classes.join(counts, "class_key", "left")
+        .join(components, "node", "left")
+        .select("class_key", n_links.alias("n_links"), F.coalesce("component", "node").alias("component"))
+    )
     return join_salted(rows.select("id", "class_key"), judged, ["class_key"], "id").select(
         F.col("id").alias(id_column),
-        *named(n_links="coalesce(n_links, 0)", component_id="coalesce(component, id)"),
-        *named(kept="coalesce(component = id, true)"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id"),
+        F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"),
     )
 
 
@@ -96,53 +127,88 @@ def _with_filters(classes: DataFrame, filter_count: int, depth: float, seed: int
             }
 
     decoded = map_tasks(classes, decode, f"{classes.schema.toNullable().toDDL()}, filters array<long>, home long")
-    return derive(decoded, home="xxhash64(scope, home)")
+    return decoded.withColumn("home", F.xxhash64("scope", "home"))
 
 
 def _with_cliques(classes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Append ``clique`` with its total ``clique_weight`` and lowest ``clique_node``; null outside of cliques."""
-    crowds = Lookup(classes.groupBy("home").count().where(f"count > {block_rows}").select("home"), ["home"])
-    if not crowds.measured["count"]:
+    crowds = broadcast_if_small(classes.groupBy("home").count().where(F.col("count") > block_rows).select("home"))
+    if crowds.isEmpty():
         return classes.withColumns(dict.fromkeys(("clique", "clique_weight", "clique_node"), F.lit(None).cast("long")))
 
-    def dot(left: str, right: str) -> str:
-        return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)"
-
-    members = derive(crowds.attach_to(classes, "semi"), norm=f"sqrt({dot('vector', 'vector')})")
-    coordinates = members.select("home", "norm", F.posexplode("vector")).groupBy("home", "pos")
-    sums = coordinates.agg(*named(total="sum(try_divide(col, norm))")).groupBy("home")
-    centres = sums.agg(*named(centre="sort_array(collect_list(struct(pos, total))).total"))
-
-    cosine = f"try_divide({dot('vector', 'centre')}, sqrt({dot('vector', 'vector')} * {dot('centre', 'centre')}))"
-    is_close = f"nanvl({cosine}, 0) > {math.cos(math.acos(threshold) / 2) + 1e-9}"
-    centred = attach(classes, centres, ["home"])
-    classes = materialise(derive(centred, clique=f"if({is_close}, home, NULL)").drop("centre"))
-    cliques = classes.where("clique IS NOT NULL").groupBy("clique")
-    return attach(classes, cliques.agg(*named(clique_weight="sum(weight)", clique_node="min(node)")), ["clique"])
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    centres = (
+        classes.join(crowds, "home", "semi")
+        .withColumn("norm", F.sqrt(dot("vector", "vector")))
+        .select("home", "norm", F.posexplode("vector").alias("axis", "coordinate"))
+        .groupBy("home", "axis")
+        .agg(F.sum(F.try_divide("coordinate", "norm")).alias("total"))
+        .groupBy("home")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("centre"))
+    )
+    cosine = F.try_divide(dot("vector", "centre"), F.sqrt(dot("vector", "vector") * dot("centre", "centre")))
+    is_close = F.nanvl(cosine, F.lit(0.0)) > math.cos(math.acos(threshold) / 2) + 1e-9
+    classes = (
+        classes.join(broadcast_if_small(centres), "home", "left")
+        .withColumn("clique", F.when(is_close, F.col("home")))
+        .drop("centre")
+        .checkpoint()
+    )
+    cliques = (
+        classes.where(F.col("clique").isNotNull())
+        .groupBy("home", "clique")
+        .agg(F.sum("weight").alias("clique_weight"), F.min("node").alias("clique_node"))
+    )
+    # With the home in the key, the many classes without a clique stay spread out if this join is shuffled.
+    return classes.join(broadcast_if_small(cliques), ["home", "clique"], "left")
 
 
 def _tiles(classes: DataFrame, block_rows: int) -> DataFrame:
     """Each class once per filter and tile. A filter's largest clique fills its last blocks, which never meet."""
-    passed = classes.select("*", F.explode("filters").alias("passed")).select(
-        *("class_key", "node", "weight", "clique", "vector"),
-        *named(bucket="xxhash64(scope, passed)", lower_filters="filter(filters, other -> other < passed)"),
+    carried = ["class_key", "node", "weight", "clique", "vector"]
+    passed = classes.withColumn("passed", F.explode("filters")).select(
+        *carried,
+        F.xxhash64("scope", "passed").alias("bucket"),
+        F.filter("filters", lambda other: other < F.col("passed")).alias("lower_filters"),
     )
-    sizes = passed.groupBy("bucket", "clique").count().groupBy("bucket")
-    sizes = sizes.agg(*named(size="sum(count)", top="max(if(clique IS NULL, NULL, struct(count, clique)))"))
-    crowded = derive(sizes.where(f"size > {block_rows}"), bound="coalesce(top.count, 0)").select(
-        "bucket",
-        *named(top_clique="top.clique", clique_blocks=f"ceil(bound / {block_rows})"),
-        *named(loose_blocks=f"ceil((size - bound) / {block_rows})"),
+    largest_clique = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
+    clique_rows = F.coalesce("top.count", F.lit(0))
+    crowded = (
+        passed.groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("size"), largest_clique.alias("top"))
+        .where(F.col("size") > block_rows)
+        .select(
+            "bucket",
+            F.col("top.clique").alias("top_clique"),
+            F.ceil(clique_rows / block_rows).alias("clique_blocks"),
+            F.ceil((F.col("size") - clique_rows) / block_rows).alias("loose_blocks"),
+        )
     )
-    placed = attach(passed, crowded, ["bucket"]).fillna({"loose_blocks": 1, "clique_blocks": 0})
-    clique_block, loose_block = "loose_blocks + pmod(class_key.low, clique_blocks)", "pmod(class_key.low, loose_blocks)"
-    block = f"if(clique = top_clique, {clique_block}, {loose_block})"
-    placed = derive(derive(placed, block=block), partners="loose_blocks + if(block < loose_blocks, clique_blocks, 0)")
-    paired = derive(placed.where("partners > 0"), partner="explode(sequence(0L, partners - 1))")
-    return paired.select(
-        *("bucket", "class_key", "node", "weight", "clique", "vector", "lower_filters"),
-        *named(tile="shiftleft(least(block, partner), 32) + greatest(block, partner)"),
-        *named(is_left="block <= partner", is_right="block >= partner"),
+
+    loose_blocks, clique_blocks = F.col("loose_blocks"), F.col("clique_blocks")
+    loose_block = F.pmod("class_key.low", loose_blocks)
+    clique_block = loose_blocks + F.pmod("class_key.low", clique_blocks)
+    block, partner = F.col("block"), F.col("partner")
+    return (
+        passed.join(broadcast_if_small(crowded), "bucket", "left")
+        .fillna({"loose_blocks": 1, "clique_blocks": 0})
+        .withColumn("block", F.when(F.col("clique") == F.col("top_clique"), clique_block).otherwise(loose_block))
+        .withColumn("partners", loose_blocks + F.when(block < loose_blocks, clique_blocks).otherwise(0))
+        .where(F.col("partners") > 0)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .select(
+            *carried,
+            "lower_filters",
+            "bucket",
+            (F.shiftleft(F.least(block, partner), 32) + F.greatest(block, partner)).alias("tile"),
+            (block <= partner).alias("is_left"),
+            (block >= partner).alias("is_right"),
+        )
     )
 
 
@@ -204,3 +270,43 @@ def _units(batch: pa.RecordBatch) -> np.ndarray:
     matrix = items_of(batch["vector"]).astype(np.float64).reshape(len(batch), -1)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+class ProductCode:
+    """At least ``filters`` directions in a space of ``dimensions``. Equal arguments give equal codes."""
+
+    def __init__(self, dimensions: int, filters: int, seed: int):
+        blocks = max(math.ceil(math.log(filters, _MAX_WORDS)), 2)
+        word_count, width = max(math.ceil(filters ** (1 / blocks)), 3), math.ceil(dimensions / blocks)
+        random = np.random.default_rng([seed, dimensions])
+        words = random.standard_normal((blocks, word_count, width))
+        self.words = words / np.linalg.norm(words, axis=2, keepdims=True) / math.sqrt(blocks)
+        self.coordinates = random.permutation(blocks * width).reshape(blocks, width)
+        self.spread = 1 / math.sqrt(blocks * width)
+        self.height = -NormalDist().inv_cdf(_CAPS_PER_VECTOR / word_count**blocks) * self.spread
+
+    def block_scores(self, units: np.ndarray) -> np.ndarray:
+        """By block, vector and word: the word's part in the inner product with a direction."""
+        padded = np.pad(units, ((0, 0), (0, self.coordinates.size - units.shape[1])))
+        return np.stack([padded[:, places] @ words.T for places, words in zip(self.coordinates, self.words)])
+
+    def decode(self, units: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a unit vector's place and a filter whose direction exceeds its cap height, by place.
+
+        The height is lowered for a vector until it lies ``margin`` standard deviations under its best
+        direction. Otherwise a vector at the rim of its only cap would lose its neighbours.
+        """
+        scores = self.block_scores(units)
+        best = scores.max(axis=2)
+        slack = np.maximum(best.sum(axis=0) - self.height, margin * self.spread)
+        places, filters, left = np.arange(len(units)), np.zeros(len(units), np.int64), slack
+        for losses in best[:, :, None] - scores:
+            # Extend a prefix only by words that still exceed the height if all later blocks do their best.
+            owners, words = np.nonzero(losses <= slack[:, None])
+            counts = np.bincount(owners, minlength=len(units))[places]
+            tried = words[ranges(np.searchsorted(owners, places), counts)]
+            places = np.repeat(places, counts)
+            filters = np.repeat(filters, counts) * losses.shape[1] + tried
+            left = np.repeat(left, counts) - losses[places, tried]
+            places, filters, left = places[left >= 0], filters[left >= 0], left[left >= 0]
+        return places, filters

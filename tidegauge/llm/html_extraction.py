@@ -1,26 +1,28 @@
 """The main text of web pages, by two passes of block rules (after Pomikálek 2011).
 
-The first pass grades each block by its length, link density and stop-word density. The second gives
-the undecided blocks the label of their nearest decided neighbours. But adverts and comments read like
-articles, so a block's place counts as well: menus, footers and the like are bad outright, as is prose far
-from the body of text, and the bounds of an article count as good neighbours.
-Both passes work on a page's array of blocks, so nothing is shuffled.
+A page is cut into blocks of text, each with what the markup says about its place. The first pass grades each
+block by its length, link density and stop-word density. The second gives the undecided blocks the label of their
+nearest decided neighbours. But adverts and comments read like articles, so a block's place counts as well: menus,
+footers and the like are bad outright, as is prose far from the body of text, and the bounds of an article count
+as good neighbours. Both passes work on a page's array of blocks, so nothing is shuffled.
 """
 
+import re
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
+from html.parser import HTMLParser
+from typing import NamedTuple
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from tidegauge.core.columns import derive, once
-from tidegauge.llm.columns import text_of
-from tidegauge.llm.html_blocks import ARTICLE, BLOCK, MAIN, PLAIN, split_blocks
-from tidegauge.llm.selection import carried, restored
-from tidegauge.llm.tasks import limit_transfers
+from tidegauge.core.columns import once
+from tidegauge.llm.batches import limit_transfers
 
 # The most common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -37,6 +39,34 @@ STOP_WORDS = frozenset(
 # The grades of the first pass. BARE is long enough, but poor in stop words.
 BAD, SHORT, BARE, NEAR_GOOD, GOOD = range(5)
 
+# The higher a block's zone, the more surely the markup calls it content.
+FURNITURE, PLAIN, MAIN, ARTICLE = range(4)
+
+# A block's ancestors are the numbers of the nearest elements around it, its parent first. Parents that are
+# reached through equal tags and classes are of one kind.
+BLOCK = "text string, link_chars int, tag string, ancestors array<int>, kind int, zone int"
+_ANCESTORS = 4
+
+# Elements that never hold anything, that hold nothing to be read, and that end a block.
+_VOID = set("area base br col embed hr img input link meta source track wbr".split())
+_UNREAD = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
+_BREAKING = set(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table td th tr ul".split()
+)
+# Tags, roles and words in class names or ids that mark the surroundings of an article.
+_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
+_FURNITURE_WORDS = set(
+    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies dialog disclaimer foot footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply search share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
+)
+# Class names like "has-sidebar" or "tag-social" describe an element, and don't say what it is.
+_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -54,6 +84,12 @@ class BlockRules:
     stop_words: Collection[str] = STOP_WORDS
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def extract_main_text(pages: DataFrame, html_column: str = "html", rules: BlockRules = BlockRules()) -> DataFrame:
     """Append ``text``: the page's good blocks in order, joined by line breaks. A column of that name is replaced.
 
@@ -67,20 +103,29 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", rules: BlockR
         return pa.array([split_blocks(page.as_py()) for page in html], to_arrow_type(block_list))
 
     limit_transfers(pages.sparkSession)
-    split = pages.select(*carried(pages), once(blocks_of(F.make_valid_utf8(text_of(html_column)))).alias("blocks"))
-    text = "array_join(filter(blocks, (block, at) -> labels[at]).text, '\\n')"
-    return derive(_labelled(_without_strays(_graded(split, rules))), text=text).select(*restored(pages, "text"))
+    # The page's own columns travel under numbers, so that none can clash with those of the passes.
+    numbered = pages.toDF(*(f"_{place}" for place in range(len(pages.columns))))
+    html = F.make_valid_utf8(F.coalesce(f"_{pages.columns.index(html_column)}", F.lit("")))
+    labelled = _labelled(_without_strays(_graded(numbered.withColumn("blocks", once(blocks_of(html))), rules)))
+
+    own = [F.col(f"_{place}").alias(name) for place, name in enumerate(pages.columns) if name.lower() != "text"]
+    good_blocks = F.filter("blocks", lambda _, at: F.col("labels")[at])
+    return labelled.select(*own, F.array_join(good_blocks["text"], "\n").alias("text"))
 
 
 def _graded(pages: DataFrame, rules: BlockRules) -> DataFrame:
     """The first pass. Keeps the ``blocks`` in the page's ``zone`` of content, and appends their ``grades``."""
 
-    def chars_from(zone: int) -> str:
-        return f"aggregate(blocks, 0L, (sum, b) -> sum + if(b.zone >= {zone}, length(b.text) - b.link_chars, 0))"
+    def chars_from(zone: int) -> Column:
+        def add(total: Column, block: Column) -> Column:
+            return total + F.when(block["zone"] >= zone, F.length(block["text"]) - block["link_chars"]).otherwise(0)
+
+        return F.aggregate("blocks", F.lit(0).cast("long"), add)
 
-    def is_trusted(zone: int) -> str:
-        has_title, has_more = (f"exists(blocks, b -> b.zone >= {zone} AND b.tag {test} 'h1')" for test in ("=", "!="))
-        return f"{has_title} AND {has_more} OR {chars_from(zone)} > {rules.marked_share} * {chars_from(PLAIN)}"
+    def is_trusted(zone: int) -> Column:
+        has_title = F.exists("blocks", lambda block: (block["zone"] >= zone) & (block["tag"] == "h1"))
+        has_more = F.exists("blocks", lambda block: (block["zone"] >= zone) & (block["tag"] != "h1"))
+        return (has_title & has_more) | (chars_from(zone) > rules.marked_share * chars_from(PLAIN))
 
     def is_stop_word(word: Column) -> Column:
         return F.btrim(word, F.lit(".,;:!?")).isin(*rules.stop_words)
@@ -99,10 +144,12 @@ def _graded(pages: DataFrame, rules: BlockRules) -> DataFrame:
             .otherwise(BARE)
         )
 
-    zone = f"CASE WHEN {is_trusted(ARTICLE)} THEN {ARTICLE} WHEN {is_trusted(MAIN)} THEN {MAIN} ELSE {PLAIN} END"
-    pages = derive(pages, zone=once(zone))
-    pages = derive(pages, blocks=once("filter(blocks, block -> block.zone >= zone)"))
-    return derive(pages, grades=once(F.zip_with("blocks", F.transform("blocks", stop_word_density), grade)))
+    zone = F.when(is_trusted(ARTICLE), ARTICLE).when(is_trusted(MAIN), MAIN).otherwise(PLAIN)
+    return (
+        pages.withColumn("zone", once(zone))
+        .withColumn("blocks", once(F.filter("blocks", lambda block: block["zone"] >= F.col("zone"))))
+        .withColumn("grades", once(F.zip_with("blocks", F.transform("blocks", stop_word_density), grade)))
+    )
 
 
 def _without_strays(pages: DataFrame) -> DataFrame:
@@ -111,38 +158,68 @@ def _without_strays(pages: DataFrame) -> DataFrame:
     The body lies in the parent with the most long text, and reaches from the title to the last parent of
     the same kind or of similar weight. ``frame`` is that parent if it holds nothing bad, and not the whole page.
     """
-    entry = "struct(b.ancestors[0] AS parent, at, b.kind, length(b.text) AS chars)"
-    entries = f"transform(blocks, (b, at) -> if(zone < {ARTICLE} AND grades[at] >= {BARE}, {entry}, NULL))"
-    pages = derive(pages, long=once(f"sort_array(array_compact({entries}))"))
-    starts = "transform(long, (block, n) -> if(block.parent = get(long, n - 1).parent, NULL, n))"
-    pages = derive(pages, cuts=once(f"array_append(array_compact({starts}), size(long))"))
-    chars = "aggregate(slice(long, cuts[n] + 1, stop - cuts[n]), 0L, (sum, block) -> sum + block.chars)"
-    parent = f"""struct({chars} AS chars, stop - cuts[n] AS count, long[stop - 1].parent AS number,
-                        long[stop - 1].kind AS kind, long[cuts[n]].at AS first, long[stop - 1].at AS last)"""
-    pages = derive(pages, parents=once(f"transform(slice(cuts, 2, size(cuts)), (stop, n) -> {parent})"))
-    heaviest = "inline_outer(array(array_max(parents))) AS (main_chars, main_count, main, main_kind, first, last)"
-    pages = pages.selectExpr("*", heaviest)
-
-    alike = "filter(parents, p -> p.kind = main_kind OR p.count > 1 AND 3 * p.chars > main_chars)"
-    pages = derive(pages, first=once(f"array_min({alike}.first)"), last=once(f"array_max({alike}.last)"))
-    title = "array_max(transform(blocks, (b, at) -> if(b.tag = 'h1' AND at <= first, at, NULL)))"
-    pages = derive(pages, first=once(f"coalesce({title}, first)"))
-    pages = derive(pages, inside=once("transform(blocks, b -> array_contains(b.ancestors, main))"))
-    is_stray = f"main_count > 1 AND grade >= {BARE} AND NOT inside[at] AND (at < first OR at > last)"
-    holds_bad = f"array_contains(zip_with(inside, grades, (is_inside, grade) -> is_inside AND grade = {BAD}), true)"
-    pages = derive(pages, frame=once(f"if(array_contains(inside, false) AND NOT {holds_bad}, main, NULL)"))
-    return derive(pages, grades=once(f"transform(grades, (grade, at) -> if({is_stray}, {BAD}, grade))"))
+    long, cuts, first, last = F.col("long"), F.col("cuts"), F.col("first"), F.col("last")
+
+    def entry_if_long(block: Column, at: Column) -> Column:
+        entry = F.struct(
+            block["ancestors"][0].alias("parent"),
+            at.alias("at"),
+            block["kind"].alias("kind"),
+            F.length(block["text"]).alias("chars"),
+        )
+        return F.when((F.col("zone") < ARTICLE) & (F.col("grades")[at] >= BARE), entry)
+
+    def place_if_new_parent(entry: Column, place: Column) -> Column:
+        return F.when(~entry["parent"].eqNullSafe(F.get(long, place - 1)["parent"]), place)
+
+    def parent_summary(stop: Column, number: Column) -> Column:
+        start = cuts[number]
+        lengths = F.slice(long, start + 1, stop - start)["chars"]
+        return F.struct(
+            F.aggregate(lengths, F.lit(0).cast("long"), lambda total, chars: total + chars).alias("chars"),
+            (stop - start).alias("count"),
+            long[stop - 1]["parent"].alias("number"),
+            long[stop - 1]["kind"].alias("kind"),
+            long[start]["at"].alias("first"),
+            long[stop - 1]["at"].alias("last"),
+        )
+
+    heaviest = F.inline_outer(F.array(F.array_max("parents")))
+    pages = (
+        pages.withColumn("long", once(F.sort_array(F.array_compact(F.transform("blocks", entry_if_long)))))
+        .withColumn("cuts", once(F.array_append(F.array_compact(F.transform(long, place_if_new_parent)), F.size(long))))
+        .withColumn("parents", once(F.transform(F.slice(cuts, 2, F.size(cuts)), parent_summary)))
+        .select("*", heaviest.alias("main_chars", "main_count", "main", "main_kind", "first", "last"))
+    )
+
+    def is_alike(parent: Column) -> Column:
+        is_heavy = (parent["count"] > 1) & (3 * parent["chars"] > F.col("main_chars"))
+        return (parent["kind"] == F.col("main_kind")) | is_heavy
+
+    def regraded(grade: Column, at: Column) -> Column:
+        is_outside = ~F.col("inside")[at] & ((at < first) | (at > last))
+        return F.when((F.col("main_count") > 1) & (grade >= BARE) & is_outside, BAD).otherwise(grade)
+
+    alike = F.filter("parents", is_alike)
+    title = F.array_max(F.transform("blocks", lambda block, at: F.when((block["tag"] == "h1") & (at <= first), at)))
+    inside = F.transform("blocks", lambda block: F.array_contains(block["ancestors"], F.col("main")))
+    bad_inside = F.zip_with("inside", "grades", lambda is_inside, grade: is_inside & (grade == BAD))
+    is_frame = F.array_contains("inside", False) & ~F.array_contains(bad_inside, True)
+    return (
+        pages.withColumn("first", once(F.array_min(alike["first"])))
+        .withColumn("last", once(F.array_max(alike["last"])))
+        .withColumn("first", once(F.coalesce(title, first)))
+        .withColumn("inside", once(inside))
+        .withColumn("frame", once(F.when(is_frame, F.col("main"))))
+        .withColumn("grades", once(F.transform("grades", regraded)))
+    )
 
 
 def _labelled(pages: DataFrame) -> DataFrame:
     """The second pass. Appends ``labels``, true for the good blocks."""
-    # In a marked article every long block is good. Elsewhere, a page without a good block settles for its best.
-    pages = derive(pages, good=once(f"if(zone > {PLAIN}, {BARE}, greatest(array_max(grades), {BARE}))"))
-    decided = f"array_compact(transform(grades, (grade, at) -> if(grade = {BAD} OR grade >= good, at, NULL)))"
-    pages = derive(pages, decided=once(decided))
-    gaps = "array_prepend(decided, -1), array_append(decided, size(grades))"
-    around = f"flatten(zip_with({gaps}, (before, after) -> array_repeat(struct(before, after), after - before)))"
-    pages = derive(pages, around=once(around))
+
+    def fill_gap(before: Column, after: Column) -> Column:
+        return F.array_repeat(F.struct(before.alias("before"), after.alias("after")), after - before)
 
     def label(block: Column, at: Column) -> Column:
         is_framed = (F.col("zone") > PLAIN) | F.array_contains(block["ancestors"], F.col("frame")).eqNullSafe(True)
@@ -162,4 +239,109 @@ def _labelled(pages: DataFrame) -> DataFrame:
             .otherwise((is_good(before) & is_good(after)) | is_good_sibling(before) | is_good_sibling(after))
         )
 
-    return derive(pages, labels=once(F.transform("blocks", label)))
+    # In a marked article every long block is good. Elsewhere, a page without a good block settles for its best.
+    good = F.when(F.col("zone") > PLAIN, BARE).otherwise(F.greatest(F.array_max("grades"), F.lit(BARE)))
+    decided = F.transform("grades", lambda grade, at: F.when((grade == BAD) | (grade >= F.col("good")), at))
+    gaps = F.zip_with(F.array_prepend("decided", -1), F.array_append("decided", F.size("grades")), fill_gap)
+    return (
+        pages.withColumn("good", once(good))
+        .withColumn("decided", once(F.array_compact(decided)))
+        .withColumn("around", once(F.flatten(gaps)))
+        .withColumn("labels", once(F.transform("blocks", label)))
+    )
+
+
+class _Element(NamedTuple):
+    tag: str = ""
+    zone: int = PLAIN
+    furniture: frozenset[str] = frozenset()
+    is_link: bool = False
+    is_unread: bool = False
+    block_tag: str = ""
+    lineage: tuple[int, ...] = (0, 0)
+    kinds: tuple[int, int] = (0, 0)
+
+
+def split_blocks(html: str) -> list[dict]:
+    """The page's blocks in order, with references decoded and white space collapsed. Broken markup is accepted."""
+    splitter = _Splitter()
+    # The space flushes the last text. Closing the parser would also turn a cut-off tag into text.
+    splitter.feed(html + " ")
+    splitter.end_block()
+    return splitter.blocks
+
+
+class _Splitter(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.blocks: list[dict] = []
+        self._path = [_Element()]
+        self._open, self._count = Counter(), 0
+        self._parts, self._link_chars, self._holder, self._after_break = [], 0, None, False
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in _BREAKING or (tag == "br" and self._after_break):
+            self.end_block()
+        if tag == "br":
+            self._parts.append(" ")
+            self._after_break = True
+        current = self._path[-1].block_tag
+        if (current == "p" and tag in _BREAKING) or (current == tag and tag in ("li", "td", "th", "dd", "dt")):
+            self.handle_endtag(current)
+        if tag not in _VOID:
+            self._count += 1
+            self._open[tag] += 1
+            self._path.append(_child(self._path[-1], tag, dict(attrs), self._count))
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag in _BREAKING:
+            self.end_block()
+        still_open = self._open[tag]
+        while self._open[tag] == still_open > 0:
+            self._open[self._path.pop().tag] -= 1
+
+    def handle_data(self, data: str) -> None:
+        element = self._path[-1]
+        if element.is_unread:
+            return
+        self._parts.append(data)
+        if not data.isspace():
+            self._holder, self._after_break = element, False
+            self._link_chars += len(" ".join(data.split())) if element.is_link else 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers skip ``<![...>`` as a comment, where some versions of the base class raise."""
+        return self.parse_bogus_comment(i)
+
+    def end_block(self) -> None:
+        if holder := self._holder:
+            # An article's own header is furniture too, but for its headings.
+            is_title = holder.zone > PLAIN and holder.furniture == {"header"} and re.match(r"h\d", holder.block_tag)
+            zone = FURNITURE if holder.furniture and not is_title else holder.zone
+            text = " ".join("".join(self._parts).split())
+            place = {"tag": holder.block_tag, "ancestors": holder.lineage[1:], "kind": holder.kinds[1], "zone": zone}
+            self.blocks.append({"text": text, "link_chars": self._link_chars} | place)
+        self._parts, self._link_chars, self._holder = [], 0, None
+
+
+def _child(parent: _Element, tag: str, attributes: dict, number: int) -> _Element:
+    is_hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style") or "")
+    is_link = parent.is_link or (tag == "a" and "href" in attributes)
+    element = parent._replace(tag=tag, is_link=is_link, is_unread=bool(parent.is_unread or is_hidden or tag in _UNREAD))
+    if tag not in _BREAKING:
+        return element
+
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    words = set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", names)))) if names else set()
+    marks = {tag} & _FURNITURE_TAGS or words & _FURNITURE_WORDS
+    zone, furniture = parent.zone, parent.furniture | marks
+    if tag == "body":
+        furniture = frozenset()
+    elif "main" in (tag, attributes.get("role")):
+        zone, furniture = max(zone, MAIN), frozenset()
+    elif "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
+        # Some frameworks wrap the whole page in a form.
+        zone, furniture = ARTICLE, furniture - {"form"}
+    kind = crc32(f"{tag}.{attributes.get('class')}".encode(), parent.kinds[0]) >> 1
+    place = {"lineage": (number, *parent.lineage[:_ANCESTORS]), "kinds": (kind, parent.kinds[0])}
+    return element._replace(zone=zone, furniture=furniture, block_tag=tag, **place)

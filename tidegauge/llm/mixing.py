@@ -8,16 +8,31 @@ through a pseudorandom permutation of its blocks, a new one for every pass over
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named, once
-from tidegauge.core.lookups import Lookup, attach
-from tidegauge.core.workspace import materialise
-from tidegauge.llm.columns import column, id_of, text_of, words_of
-from tidegauge.llm.selection import carried, restored
-from tidegauge.llm.skew import hash_stripe, total_before
+from tidegauge.core.columns import once
+from tidegauge.core.lookups import broadcast_if_small
+from tidegauge.core.workspace import ensure_checkpoint_dir
+
+# The sizes and targets that ``source_mix`` returns, in DuckDB's SQL. Which words it takes is a matter of chance.
+MIX_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (2 * sum(source_size) OVER unfilled - 0.5 * sum(source_size) OVER ()) / sum(weight) OVER unfilled AS level
+    FROM sources WINDOW unfilled AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size, least(2 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
 
+# ASCII white space other than the space. Once it is replaced, splitting at spaces needs no regular expression.
+_TABS_AND_BREAKS = r"[\x09-\x0D]"
 _SWAP_ROUNDS = 48
 _SHARDS_PER_STRIPE = 4096
 
@@ -42,44 +57,72 @@ class Mix:
     source_column: str = "source"
 
 
+TRAINING_MIX = Mix(weights=(5, 2, 1), budget=1.5, max_epochs=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, and tell how many words the mix takes from each document."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return mix_sources(documents, TRAINING_MIX).usage()
+
+
 @dataclass(frozen=True)
 class Mixture:
     """A drawn mix. ``pieces`` says which words of which document fill each slot of each shard."""
 
     mix: Mix
     documents: DataFrame
-    sources: Lookup
+    sources: DataFrame
     placed: DataFrame
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
         """Per row the id column, ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""
-        counted = self.sources.attach_to(self._per_row(taken="sum(length)"), columns=["source_size", "target"])
-        return counted.select(F.col("id").alias(self.mix.id_column), "size", "source_size", "target", "taken")
+        taken = self.pieces.groupBy("stream", "offset", "size").agg(F.sum("length").alias("taken"))
+        return (
+            self.placed.join(taken, ["stream", "offset", "size"], "left")
+            .fillna({"taken": 0})
+            .join(self.sources, "stream", "left")
+            .select(F.col("id").alias(self.mix.id_column), "size", "source_size", "target", "taken")
+        )
 
     def whole_documents(self) -> DataFrame:
         """The input rows, uncut, each as often as the mix takes its middle word."""
-        drawn = self._per_row(copies="count_if(size div 2 BETWEEN start AND start + length - 1)")
-        copies = drawn.groupBy("id", "content").agg(*named(copies="int(round(avg(copies)))")).where("copies > 0")
-        rows = self.documents.select(id_of(self.mix.id_column), _content(self.mix), *carried(self.documents))
-        repeated = derive(attach(rows, copies, ["id", "content"], "inner"), copy="explode(sequence(1, copies))")
-        return repeated.select(*restored(self.documents))
+        has_middle = F.floor(F.col("size") / 2).between(F.col("start"), F.col("start") + F.col("length") - 1)
+        drawn = self.pieces.groupBy("stream", "offset", "size").agg(F.count_if(has_middle).alias("copies"))
+        # Repeated rows can't be told apart, so they share their draws evenly.
+        copies = (
+            self.placed.join(drawn, ["stream", "offset", "size"], "left")
+            .fillna({"copies": 0})
+            .groupBy(F.struct("id", "content").alias("identity"))
+            .agg(F.round(F.avg("copies")).cast("int").alias("copies"))
+            .where(F.col("copies") > 0)
+        )
+        identity = F.struct(F.col(self.mix.id_column).cast("long").alias("id"), _content(self.mix))
+        return (
+            self.documents.select(identity.alias("identity"), F.struct("*").alias("row"))
+            .join(broadcast_if_small(copies), "identity")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("row.*")
+        )
 
     def blocks(self) -> DataFrame:
         """The mix itself: per ``shard`` and ``slot``, the block's ``source`` and ``words``."""
-        mix = self.mix
-        texts = self.documents.select(_content(mix), *named(text=text_of(mix.text_column))).dropDuplicates(["content"])
-        wanted = self.pieces.groupBy("content", "source", "offset")
-        wanted = wanted.agg(*named(cuts="collect_list(struct(shard, slot, start, length))"))
-        split = derive(wanted.join(texts, "content"), words=once(words_of(F.col("text"))))
-        part = "struct(cut.shard, cut.slot, slice(words, int(cut.start) + 1, int(cut.length)) AS part)"
-        parts = split.selectExpr("source", "offset", f"inline(transform(cuts, cut -> {part}))")
-        slots = parts.groupBy("shard", "slot", "source")
-        return slots.agg(*named(words="flatten(sort_array(collect_list(struct(offset, part))).part)"))
 
-    def _per_row(self, **totals: str) -> DataFrame:
-        keys = ["stream", "offset", "size"]
-        return self.placed.join(self.pieces.groupBy(*keys).agg(*named(**totals)), keys, "left").fillna(0, list(totals))
+        def cut_out(cut: Column) -> Column:
+            words = F.slice("words", cut["start"].cast("int") + 1, cut["length"].cast("int"))
+            return F.struct(cut["shard"].alias("shard"), cut["slot"].alias("slot"), words.alias("part"))
+
+        texts = self.documents.select(_content(self.mix), F.col(self.mix.text_column).alias("text"))
+        return (
+            self.pieces.groupBy("content", "source", "offset")
+            .agg(F.collect_list(F.struct("shard", "slot", "start", "length")).alias("cuts"))
+            .join(texts.dropDuplicates(["content"]), "content")
+            .withColumn("words", once(_words("text")))
+            .select("source", "offset", F.inline(F.transform("cuts", cut_out)))
+            .groupBy("shard", "slot", "source")
+            .agg(F.flatten(F.sort_array(F.collect_list(F.struct("offset", "part")))["part"]).alias("words"))
+        )
 
 
 def mix_sources(documents: DataFrame, mix: Mix) -> Mixture:
@@ -89,17 +132,31 @@ def mix_sources(documents: DataFrame, mix: Mix) -> Mixture:
     a source like any other. Every row counts, also repeated rows and those with a null id. Other columns
     may have any name. No rows give an empty mix.
     """
-    source = column(mix.source_column).cast("string")
-    size = F.size(words_of(text_of(mix.text_column))).cast("long")
-    sized = materialise(documents.select(id_of(mix.id_column), _content(mix), *named(source=source, size=size)))
-    sized = derive(sized, stream="xxhash64(source IS NULL, source)")
-    sources = Lookup(_targets(sized.groupBy("stream", "source").agg(*named(source_size="sum(size)")), mix), ["stream"])
-
-    stripe = hash_stripe(documents.sparkSession, "content")
-    placed = materialise(total_before(sized, "offset", F.col("size"), ["stream"], ["content", "id"], stripe))
-    slots = sources.attach_to(_draw_slots(sources.rows, mix), columns=["source_size", "words", "blocks"])
-    pieces = _block_contents(placed, mix.block_words).join(_choose_blocks(slots, mix), ["stream", "block"])
-    pieces = derive(pieces, length="least(offset + size, block_end) - offset - start").where("length > 0")
+    ensure_checkpoint_dir(documents.sparkSession)
+    sized = documents.select(
+        F.col(mix.id_column).cast("long").alias("id"),
+        _content(mix),
+        F.col(mix.source_column).cast("string").alias("source"),
+        F.size(_words(mix.text_column)).cast("long").alias("size"),
+    ).checkpoint()
+    sized = sized.withColumn("stream", F.xxhash64(F.col("source").isNull(), "source"))
+    targets = _targets(sized.groupBy("stream", "source").agg(F.sum("size").alias("source_size")), mix)
+    sources = broadcast_if_small(targets)
+
+    stripe = _hash_stripe(documents.sparkSession, "content")
+    placed = total_before(sized, "offset", F.col("size"), ["stream"], ["content", "id"], stripe).checkpoint()
+    slots = _choose_blocks(_draw_slots(targets, mix).join(sources, "stream", "left"), mix)
+
+    # A document has a piece in every block that it reaches into, and the piece's ``start`` counts from its own.
+    offset, end, block_words = F.col("offset"), F.col("offset") + F.col("size"), mix.block_words
+    pieces = (
+        placed.where(F.col("size") > 0)
+        .withColumn("block", F.explode(F.sequence(F.floor(offset / block_words), F.floor((end - 1) / block_words))))
+        .withColumn("start", F.greatest(F.col("block") * block_words - offset, F.lit(0)))
+        .join(slots, ["stream", "block"])
+        .withColumn("length", F.least(end, "block_end") - offset - F.col("start"))
+        .where(F.col("length") > 0)
+    )
     return Mixture(mix, documents, sources, placed, pieces)
 
 
@@ -113,26 +170,59 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS)), index.cast("long"), swap)
 
 
+def total_before(
+    rows: DataFrame, name: str, amount: Column, by: Sequence[str], order: Sequence[Column | str], stripe: Column
+) -> DataFrame:
+    """Append, as ``name``, the sum of ``amount`` over the earlier rows of each group.
+
+    ``stripe`` cuts a group into parts that fit a task, and never falls as ``order`` rises. Only the
+    stripes' totals meet in one place. ``rows`` is read twice, and must be the same both times.
+    """
+
+    def earlier(value: Column, keys: Sequence[str], ordering: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(value).over(window) - value
+
+    keys = [*by, "_stripe"]
+    striped = rows.withColumn("_stripe", stripe)
+    totals = striped.groupBy(*keys).agg(F.sum(amount).alias("_total"))
+    bases = totals.select(*keys, earlier(F.col("_total"), by, ["_stripe"]).alias("_base"))
+    placed = striped.join(bases, keys).withColumn(name, F.col("_base") + earlier(amount, keys, order))
+    return placed.drop("_stripe", "_base")
+
+
+def _hash_stripe(spark: SparkSession, hashed: str) -> Column:
+    """The leading bits of a 64-bit hash: even stripes, for ``total_before`` in the order of that hash."""
+    return F.shiftright(hashed, 64 - int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
+
+
+def _words(text_column: str) -> Column:
+    """The runs of anything but ASCII white space, as an array."""
+    spaced = F.regexp_replace(F.coalesce(text_column, F.lit("")), _TABS_AND_BREAKS, " ")
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _content(mix: Mix) -> Column:
     """A hash that tells rows apart even if their ids don't, and sets their order within a source."""
-    parts = map(column, (mix.id_column, mix.source_column, mix.text_column))
-    return F.xxhash64(F.lit(mix.seed), *parts).alias("content")
+    return F.xxhash64(F.lit(mix.seed), mix.id_column, mix.source_column, mix.text_column).alias("content")
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    """Append each source's ``weight``: the one named for it, or the one that its rank deals it."""
     if isinstance(weights, Mapping):
         named_weights = [(source, float(weight)) for source, weight in weights.items()]
-        given = sources.sparkSession.createDataFrame(named_weights, "source string, weight double")
-        return attach(sources, given, ["source"]).fillna({"weight": 0.0})
+        given = broadcast_if_small(sources.sparkSession.createDataFrame(named_weights, "name string, weight double"))
+        return sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left").fillna({"weight": 0.0})
     order = F.asc_nulls_last("source")
-    ranged = materialise(derive(sources.repartitionByRange(order), range=F.spark_partition_id()))
+    ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()).checkpoint()
     ranked = total_before(ranged, "rank", F.lit(1), [], [order], F.col("range"))
-    return derive(ranked, weight=F.lit([float(weight) for weight in weights])[F.col("rank") % len(weights)])
+    return ranked.withColumn("weight", F.lit([float(weight) for weight in weights])[F.col("rank") % len(weights)])
 
 
 def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Raise the words per unit of weight until no further source reaches its limit."""
-    sources = materialise(derive(_weighted(sources, mix.weights), most=F.col("source_size") * float(mix.max_epochs)))
+    sources = _weighted(sources, mix.weights).withColumn("most", F.col("source_size") * float(mix.max_epochs))
+    sources = sources.checkpoint()
     level, full_before = 0.0, None
     while True:
         is_full = F.col("weight") * level > F.col("most")
@@ -142,29 +232,41 @@ def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
         if raised is None or full == full_before:
             break
         level, full_before = max(raised, level), full
-    targets = derive(sources, target=F.least(F.col("weight") * level, "most"))
-    words, blocks = "least(bigint(round(target)), floor(most))", f"ceil(source_size / {mix.block_words})"
-    return targets.select("stream", "source_size", "target", *named(words=words, blocks=blocks))
+    target = F.least(F.col("weight") * level, "most")
+    return sources.select(
+        "stream",
+        "source_size",
+        target.alias("target"),
+        F.least(F.round(target).cast("long"), F.floor("most")).alias("words"),
+        F.ceil(F.col("source_size") / mix.block_words).alias("blocks"),
+    )
 
 
-def _draw_slots(sources: DataFrame, mix: Mix) -> DataFrame:
+def _draw_slots(targets: DataFrame, mix: Mix) -> DataFrame:
     """Per ``shard`` and ``slot`` a source's ``stream``, and which ``draw`` from that source it is.
 
     Independent multinomial draws would miss the targets, and overrun the limit on repeats. So they are
     conditioned on the totals: each source has one lot per block that it owes, and the lots are shuffled.
     """
-    size = mix.shard_blocks
-    last = f"(words - 1) div source_size * blocks + (words - 1) % source_size div {mix.block_words}"
-    owing = derive(sources.where("words > 0"), last=last)
+    size, last_word, source_size = mix.shard_blocks, F.col("words") - 1, F.col("source_size")
+    last_lot = F.floor(last_word / source_size) * F.col("blocks") + F.floor(last_word % source_size / mix.block_words)
     # Lots are made in bundles, so that those of a large source don't all arise in one task.
-    bundles = derive(owing, first=f"explode(sequence(0L, last, {size}L))").repartition("stream", "first")
-    lots = bundles.select("stream", *named(lot=f"explode(sequence(first, least(first + {size - 1}, last)))"))
-    lots = derive(lots, luck=F.xxhash64(F.lit(mix.seed), "stream", "lot"))
-    stripe = hash_stripe(sources.sparkSession, "luck")
-    drawn = total_before(lots, "place", F.lit(1), [], ["luck", "stream", "lot"], stripe)
-    slots = materialise(drawn.select("stream", *named(shard=f"place div {size}", slot=f"place % {size}")))
-
-    counts, stripe = slots.groupBy("stream", "shard").count(), F.expr(f"shard div {_SHARDS_PER_STRIPE}")
+    lots = (
+        targets.where(F.col("words") > 0)
+        .withColumn("last", last_lot)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(size))))
+        .repartition("stream", "first")
+        .select("stream", F.explode(F.sequence("first", F.least(F.col("first") + size - 1, "last"))).alias("lot"))
+        .withColumn("luck", F.xxhash64(F.lit(mix.seed), "stream", "lot"))
+    )
+    stripe = _hash_stripe(targets.sparkSession, "luck")
+    slots = (
+        total_before(lots, "place", F.lit(1), [], ["luck", "stream", "lot"], stripe)
+        .select("stream", F.floor(F.col("place") / size).alias("shard"), (F.col("place") % size).alias("slot"))
+        .checkpoint()
+    )
+
+    counts, stripe = slots.groupBy("stream", "shard").count(), F.floor(F.col("shard") / _SHARDS_PER_STRIPE)
     firsts = total_before(counts, "first", F.col("count"), ["stream"], ["shard"], stripe)
     draw = F.col("first") + F.row_number().over(Window.partitionBy("stream", "shard").orderBy("slot")) - 1
     return slots.join(firsts, ["stream", "shard"]).select("stream", "shard", "slot", draw.alias("draw"))
@@ -173,14 +275,18 @@ def _draw_slots(sources: DataFrame, mix: Mix) -> DataFrame:
 def _choose_blocks(slots: DataFrame, mix: Mix) -> DataFrame:
     """The ``block`` of each slot. A source's short last block ends each pass, and its last draw stops at the target."""
     length = mix.block_words
-    slots = derive(slots, full=f"source_size div {length}", epoch="draw div blocks", turn="draw % blocks")
-    shuffled = permuted(F.col("turn"), F.col("full"), F.xxhash64(F.lit(mix.seed), "stream", "epoch"))
-    slots = derive(slots, block=once(F.when(F.expr("turn < full"), shuffled).otherwise(F.col("turn"))))
-    block_end = f"block * {length} + least({length}, words - epoch * source_size - turn * {length})"
-    return slots.select("stream", "block", "shard", "slot", *named(block_end=block_end))
-
-
-def _block_contents(placed: DataFrame, length: int) -> DataFrame:
-    """Each document once per ``block`` that it reaches into, with the ``start`` of that part in the document."""
-    blocks = f"explode(sequence(offset div {length}, (offset + size - 1) div {length}))"
-    return derive(derive(placed.where("size > 0"), block=blocks), start=f"greatest(block * {length} - offset, 0)")
+    slots = slots.withColumns(
+        {
+            "full_blocks": F.floor(F.col("source_size") / length),
+            "epoch": F.floor(F.col("draw") / F.col("blocks")),
+            "turn": F.col("draw") % F.col("blocks"),
+        }
+    )
+    turn, full_blocks = F.col("turn"), F.col("full_blocks")
+    shuffled = permuted(turn, full_blocks, F.xxhash64(F.lit(mix.seed), "stream", "epoch"))
+    words_owed = F.col("words") - F.col("epoch") * F.col("source_size") - turn * length
+    return (
+        slots.withColumn("block", once(F.when(turn < full_blocks, shuffled).otherwise(turn)))
+        .withColumn("block_end", F.col("block") * length + F.least(F.lit(length), words_owed))
+        .select("stream", "block", "shard", "slot", "block_end")
+    )

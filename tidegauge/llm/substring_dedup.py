@@ -1,33 +1,73 @@
 """Removing passages that an earlier document already has, with prefix-partitioned suffix trees.
 
-Text that a screen proves to be unique could only add leaves near the root, and stays out of the tree.
-Of the rest, similar passages are brought together first, so that a group of copies sends its suffixes once.
+1. A lossless screen by winnowing (Schleimer, Wilkerson and Aiken 2003) sets unique text aside, which could only
+   add leaves near the root. Every window chooses as its *anchor* the shorter run inside it with the lowest hash.
+   Equal windows choose equal anchors, so a window whose anchor occurs once in the corpus is unique.
+2. Of the rest, similar passages are brought together, so that a group of copies sends its suffixes once.
+3. The suffix tree is built as subtrees that each fit a task (Mansour et al. 2011). Suffixes go to a group by their
+   first word; where that would crowd the group, by a longer prefix. The tree is cut off at a fixed depth: a node
+   that deep with leaves in several documents is a repeat, and longer repeats are chains of those.
+4. The repeats are merged into maximal spans per document, and cut out of its text.
+
 The trees compare the words themselves, so no hash ever decides that something is removed.
 """
 
 import math
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from tidegauge.core.lookups import Lookup
-from tidegauge.core.workspace import materialise, materialise_measured, shuffles_released
-from tidegauge.llm.arrays import items_of, lengths_of, offsets_of, ranges
-from tidegauge.llm.columns import identified_texts
-from tidegauge.llm.selection import one_row_per_id
-from tidegauge.llm.spans import bundle_spans, merge_spans
-from tidegauge.llm.suffix_trees import SuffixTree, split_by_local_repeats
-from tidegauge.llm.tasks import map_texts
-from tidegauge.llm.winnowing import spans_that_may_repeat
-from tidegauge.llm.words import Words
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_TEXT_BYTES_PER_BUCKET = 8 << 20
-_SMALLEST_WAVE_BYTES = 256 << 20
+from tidegauge.core.lookups import broadcast_if_small
+from tidegauge.core.workspace import checkpoint_measured, ensure_checkpoint_dir, shuffles_released
+from tidegauge.llm.batches import (
+    Batches,
+    binary_array,
+    bytes_of,
+    items_of,
+    lengths_of,
+    list_array,
+    map_runs,
+    map_tasks,
+    map_texts,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    scrambled,
+    slices,
+    text_slices,
+)
+from tidegauge.llm.groups import join_salted, one_row_per_id
+from tidegauge.session import max_broadcast_bytes
+
+BUNDLES = "bucket long, ids array<long>, starts array<int>, lengths array<int>"
 _PASSAGES = "id long, start int, size int, text binary"
+_SUFFIXES = "bucket long, ids array<long>, starts array<int>, words binary"
 _CLEANED = "id long, text string, n_words long, n_removed long, starts array<int>, ends array<int>"
 
+_TEXT_BYTES_PER_BUCKET = 8 << 20
+_SMALLEST_WAVE_BYTES = 256 << 20
+_ANCHOR_SHARE = 0.6
+_COMMON_SLOTS = 1 << 18
+_SAMPLED_PER_GROUP = 2048
+_TOO_COMMON = -1
+_SPACE = ord(" ")
+_BASE = 0x9E3779B97F4A7C15
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words in 13-word runs that an earlier document also has, and digest what is left."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    cleaned = remove_repeated_passages(documents, window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
 
 def remove_repeated_passages(
     documents: DataFrame,
@@ -46,32 +86,39 @@ def remove_repeated_passages(
     with the lowest of their texts. A row with a null id loses nothing and makes no other row lose
     anything. Other columns are ignored. No rows give no rows.
     """
-    texts = one_row_per_id(identified_texts(documents, id_column, text_column), "id", "text")
+    ensure_checkpoint_dir(documents.sparkSession)
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
+    )
+    texts = one_row_per_id(texts, "id", "text")
     with shuffles_released(documents.sparkSession):
-        repeats = _repeated_spans(texts.where("id IS NOT NULL"), window, group_size)
-    return map_texts(repeats.attach_to(texts), _cut_spans, _CLEANED).withColumnRenamed("id", id_column)
+        repeats = broadcast_if_small(_repeated_spans(texts.where(F.col("id").isNotNull()), window, group_size))
+    return map_texts(texts.join(repeats, "id", "left"), _cut_spans, _CLEANED).withColumnRenamed("id", id_column)
 
 
-def _repeated_spans(texts: DataFrame, window: int, group_size: int) -> Lookup:
-    corpus_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 1
+def _repeated_spans(texts: DataFrame, window: int, group_size: int) -> DataFrame:
+    """Per ``id``, the ``starts`` and ``ends`` of the stretches that repeat an earlier document."""
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = math.ceil(corpus_bytes / _TEXT_BYTES_PER_BUCKET)
-    suspects = Lookup(spans_that_may_repeat(texts, window, buckets), ["id"]).attach_to(texts, "inner")
-    copied = materialise(map_texts(suspects, partial(_copy_spans, window=window), f"{_PASSAGES}, likeness long"))
+    suspects = texts.join(broadcast_if_small(spans_that_may_repeat(texts, window, buckets)), "id")
+    copied = map_texts(suspects, partial(_copy_spans, window=window), f"{_PASSAGES}, likeness long").checkpoint()
+
     side_by_side = copied.repartitionByRange("likeness", "id", "start").sortWithinPartitions("likeness")
-    passages, measured = materialise_measured(
+    is_settled = F.col("text").isNull()
+    passages, measured = checkpoint_measured(
         map_texts(side_by_side, partial(split_by_local_repeats, depth=window), _PASSAGES),
-        suffixes=f"coalesce(sum(if(text IS NULL, 0, size - {window - 1})), 0)",
-        bytes="coalesce(sum(octet_length(text)), 1)",
+        suffixes=F.coalesce(F.sum(F.when(~is_settled, F.col("size") - (window - 1))), F.lit(0)),
+        bytes=F.coalesce(F.sum(F.octet_length("text")), F.lit(1)),
     )
-    tree = SuffixTree(passages.where("text IS NOT NULL"), measured["suffixes"], window, group_size, buckets)
+    tree = SuffixTree(passages.where(~is_settled), measured["suffixes"], window, group_size, buckets)
 
     # Each word travels with every suffix that holds it. Waves keep what lies on disk to the size of the corpus.
     waves = math.ceil(window * measured["bytes"] / max(corpus_bytes, _SMALLEST_WAVE_BYTES))
-    found = [materialise(tree.repeats_in_subtrees(wave, waves)) for wave in range(waves)]
+    found = [tree.repeats_in_subtrees(wave, waves).checkpoint() for wave in range(waves)]
     if tree.has_common_windows:
         found.append(tree.repeats_of_common_windows())
-    found.append(bundle_spans(passages.where("text IS NULL"), buckets))
-    return Lookup(merge_spans(reduce(DataFrame.union, found)), ["id"])
+    found.append(bundle_spans(passages.where(is_settled), buckets))
+    return merge_spans(reduce(DataFrame.union, found))
 
 
 def _copy_spans(batch: pa.RecordBatch, window: int) -> dict:
@@ -95,3 +142,296 @@ def _cut_spans(batch: pa.RecordBatch) -> dict:
         cleaned["n_words"].append(len(words))
         cleaned["n_removed"].append(sum(ends) - sum(starts))
     return {"id": batch["id"]} | cleaned | spans
+
+
+class Words:
+    """Words are numbered through the whole batch, and ``offsets`` lie between the texts' words."""
+
+    def __init__(self, texts: pa.Array):
+        data, text_offsets = bytes_of(texts)
+        data = np.insert(data, text_offsets[1:], _SPACE)
+        is_space = (data == _SPACE) | ((data >= ord("\t")) & (data <= ord("\r")))
+        ends_word = is_space & ~np.roll(is_space, 1)
+        self.offsets = np.searchsorted(np.flatnonzero(ends_word), text_offsets + np.arange(len(text_offsets)))
+        self._data = np.where(is_space, np.uint8(_SPACE), data)[ends_word | ~is_space]
+        self._bounds = spaced_word_offsets(self._data)
+
+    def run_starts(self, length: int) -> np.ndarray:
+        """The words at which a run of ``length`` words starts and stays within its text."""
+        return ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - length + 1, 0))
+
+    def locate(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text that holds each of these words, and the word's place in it."""
+        texts = np.searchsorted(self.offsets, words, "right") - 1
+        return texts, words - self.offsets[texts]
+
+    def hashes(self, firsts: np.ndarray, length: int) -> np.ndarray:
+        """64-bit rolling hashes of runs of words. They are good for routing, but no proof of equality."""
+        sums, inverse_powers = self._rolling
+        return scrambled((sums[firsts + length] - sums[firsts]) * inverse_powers[firsts])
+
+    def joined(self, firsts: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The runs of words between each two ``offsets``, one after the other, with a space after every word."""
+        data, word_offsets = bytes_of(binary_array(self._data, self._bounds).take(ranges(firsts, lengths)))
+        return binary_array(data, word_offsets[offsets_of(lengths)[offsets]])
+
+    @cached_property
+    def _rolling(self) -> tuple[np.ndarray, np.ndarray]:
+        def powers(base: int) -> np.ndarray:
+            return np.cumprod(np.broadcast_to(np.uint64(base), len(self._data) + 1))
+
+        terms = powers(_BASE)
+        terms[1:] *= self._data
+        return np.cumsum(terms, out=terms)[self._bounds], powers(pow(_BASE, -1, 1 << 64))[self._bounds]
+
+
+def spaced_word_offsets(data: np.ndarray) -> np.ndarray:
+    """The offsets between words that each end in one space."""
+    return np.concatenate([[0], np.flatnonzero(data == _SPACE) + 1])
+
+
+def spans_that_may_repeat(texts: DataFrame, window: int, bucket_count: int) -> DataFrame:
+    """For rows of ``id`` and ``text``, merged spans that hold every window which occurs more than once."""
+
+    def send_anchors(batches: Batches) -> Iterator[dict]:
+        common = np.zeros(_COMMON_SLOTS, np.uint64)
+        for batch in text_slices(batches):
+            words = Words(batch["text"])
+            if not len(windows := words.run_starts(window)):
+                continue
+            hashes, firsts, counts = _anchors(words, windows, window)
+            rows, starts = words.locate(firsts)
+            # Once a task has sent an anchor twice, its further occurrences needn't meet, and go anywhere.
+            is_common = _seen_twice(hashes, common)
+            buckets = np.where(is_common, scrambled(hashes + firsts.astype(np.uint64)), hashes >> 32) % bucket_count
+            spans = {"ids": batch["id"].to_numpy()[rows], "starts": starts, "lengths": counts + window - 1}
+            yield bundled(buckets, **spans, hashes=hashes.astype(np.int32), is_common=is_common)
+
+    def keep_repeated(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
+        for bucket in slices(batch, offsets):
+            _, kinds, counts = np.unique(items_of(bucket["hashes"]), return_inverse=True, return_counts=True)
+            repeats = (counts[kinds] > 1) | items_of(bucket["is_common"])
+            spans = (items_of(bucket[name])[repeats] for name in ("ids", "starts", "lengths"))
+            yield bundled_by_document(*spans, bucket_count)
+
+    # The routes depend on the order of the rows, which must be the same if a task runs again.
+    in_order = texts.sortWithinPartitions("id")
+    anchors = map_tasks(in_order, send_anchors, f"{BUNDLES}, hashes array<int>, is_common array<boolean>")
+    return merge_spans(map_runs(anchors, ["bucket"], keep_repeated, BUNDLES))
+
+
+def _anchors(words: Words, windows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each anchor's hash, the first window that chooses it, and the number of windows in a row that do."""
+    length = math.ceil(_ANCHOR_SHARE * window)
+    hashes = words.hashes(np.arange(words.offsets[-1] - length + 1), length)
+    chosen = windows + sliding_window_view(hashes, window - length + 1).argmin(axis=1)[windows]
+    offsets = run_offsets(chosen)
+    return hashes[chosen[offsets[:-1]]], windows[offsets[:-1]], np.diff(offsets)
+
+
+def _seen_twice(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which hashes follow two equal ones, in this batch or as the table ``common`` remembers. Updates it."""
+    order = np.argsort(hashes)
+    offsets = run_offsets(hashes[order])
+    is_common = common[hashes % len(common)] == hashes
+    is_common[order] |= np.arange(len(hashes)) - offsets[owners_of(offsets)] >= 2
+    common[hashes[is_common] % len(common)] = hashes[is_common]
+    return is_common
+
+
+class Partitioning(NamedTuple):
+    """For each of the prefix ``lengths``, prefixes are hashed into cells, and a bit marks each ``crowded`` cell."""
+
+    lengths: list[int]
+    crowded: np.ndarray
+
+    def cells(self, words: Words, suffixes: np.ndarray, level: int) -> np.ndarray:
+        """The cell of each suffix's prefix of ``lengths[level]`` words."""
+        return (words.hashes(suffixes, self.lengths[level]) % (8 * self.crowded.shape[1])).astype(np.int64)
+
+    def groups(self, words: Words, suffixes: np.ndarray) -> np.ndarray:
+        """A number for the first cell of each suffix that isn't crowded, or -1 if even the last one is."""
+        groups, waiting = np.full(len(suffixes), _TOO_COMMON), np.arange(len(suffixes))
+        for level, bits in enumerate(self.crowded):
+            cells = self.cells(words, suffixes[waiting], level)
+            fits = bits[cells >> 3] >> (cells & 7) & 1 == 0
+            groups[waiting[fits]] = level * 8 * len(bits) + cells[fits]
+            waiting = waiting[~fits]
+        return groups
+
+
+def partition_suffixes(passages: DataFrame, suffix_count: int, depth: int, group_size: int) -> Partitioning:
+    """Find the cells with over ``group_size`` suffixes. Sizes are estimated; they never affect a result."""
+    size = math.ceil(2 * max(suffix_count, 1) / group_size / 8)
+    lengths = sorted({min(2**power, depth) for power in range(depth.bit_length() + 1)})
+    # If the bitmaps would exceed the broadcast limit, the shortest prefixes aren't tried.
+    lengths = lengths[-max(max_broadcast_bytes(passages.sparkSession) // size, 1) :]
+    stride = max(group_size // _SAMPLED_PER_GROUP, 1)
+
+    def count_cells(batch: pa.RecordBatch) -> dict:
+        words, layout = Words(batch["text"]), Partitioning(lengths, np.empty((0, size)))
+        suffixes = words.run_starts(depth)
+        sample = suffixes[scrambled((suffixes + batch["id"][0].as_py()).astype(np.uint64)) % stride == 0]
+        cells = [level * 8 * size + layout.cells(words, sample, level) for level in range(len(lengths))]
+        return dict(zip(("cell", "count"), np.unique(cells, return_counts=True)))
+
+    single_bits = F.array(*[F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64)])
+    marked = (
+        map_texts(passages, count_cells, "cell long, count long")
+        .groupBy("cell")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") * stride > group_size)
+        .groupBy(F.shiftright("cell", 6).alias("place"))
+        .agg(F.bit_or(single_bits[F.col("cell") % 64]).alias("bits"))
+        .toArrow()
+    )
+    bits = np.zeros(math.ceil(len(lengths) * size / 8), "<i8")
+    bits[marked["place"].to_numpy()] = marked["bits"].to_numpy()
+    return Partitioning(lengths, bits.view(np.uint8)[: len(lengths) * size].reshape(len(lengths), size))
+
+
+def deep_nodes(suffixes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Grow a subtree top-down (Giegerich, Kurtz and Stoye 2003), for a matrix with one suffix per row.
+
+    Returns the rows under the internal nodes of full depth that span several documents, and for each
+    the earliest document of its node. A branch within one document can hold no such node, and is left shut.
+    """
+    rows, nodes, alphabet = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64), suffixes.max(initial=0) + 1
+    for next_words in suffixes.T:
+        edges = nodes * alphabet + next_words[rows]
+        order = np.argsort(edges, kind="stable")
+        rows, children = rows[order], run_offsets(edges[order])
+        nodes, owners = owners_of(children), documents[rows]
+        spans_documents = np.zeros(len(children), bool)
+        spans_documents[nodes[owners != owners[children[nodes]]]] = True
+        rows, nodes = rows[spans_documents[nodes]], nodes[spans_documents[nodes]]
+    leaves = run_offsets(nodes)
+    return rows, np.repeat(np.minimum.reduceat(documents[rows], leaves[:-1]), np.diff(leaves))
+
+
+def split_by_local_repeats(passages: pa.RecordBatch, depth: int) -> dict:
+    """Cut passages into stretches of windows that an earlier document of the batch has, and of those that none has.
+
+    The former are settled, and get a null ``text``. The earlier document's windows stand in for them from here on.
+    """
+    words = Words(passages["text"])
+    suffixes = words.run_starts(depth)
+    places = _places(passages, words, suffixes)
+    rows, earliest = deep_nodes(sliding_window_view(_word_numbers(passages["text"]), depth)[suffixes], places["ids"])
+    is_settled = np.zeros(len(suffixes), bool)
+    is_settled[rows] = places["ids"][rows] > earliest
+
+    offsets = run_offsets(words.locate(suffixes)[0], is_settled)
+    firsts, sizes = offsets[:-1], np.diff(offsets) + depth - 1
+    texts = words.joined(suffixes[firsts], sizes * ~is_settled[firsts], np.arange(len(offsets)))
+    stretches = {"id": places["ids"][firsts], "start": places["starts"][firsts], "size": sizes}
+    return stretches | {"text": pc.if_else(is_settled[firsts], None, texts)}
+
+
+class SuffixTree:
+    """The tree over ``passages``: rows of a document's ``id``, a ``start`` in it, and the ``text`` from there.
+
+    Its methods return the windows of ``depth`` words that an earlier document also has, bundled in ``span_buckets``.
+    """
+
+    def __init__(self, passages: DataFrame, suffix_count: int, depth: int, group_size: int, span_buckets: int):
+        partitioning = partition_suffixes(passages, suffix_count, depth, group_size)
+        self.has_common_windows = bool(partitioning.crowded[-1].any())
+        self._partitioning = passages.sparkSession.sparkContext.broadcast(tuple(partitioning))
+        self._passages, self._depth, self._span_buckets = passages, depth, span_buckets
+
+    def repeats_in_subtrees(self, wave: int, waves: int) -> DataFrame:
+        """Build and read one of ``waves`` shares of the subtrees."""
+        partitioning, depth, span_buckets = self._partitioning, self._depth, self._span_buckets
+
+        def send_suffixes(batch: pa.RecordBatch) -> dict:
+            words = Words(batch["text"])
+            suffixes = words.run_starts(depth)
+            groups = Partitioning(*partitioning.value).groups(words, suffixes)
+            is_due = (groups != _TOO_COMMON) & (groups % waves == wave)
+            bundles = bundled(groups[is_due], firsts=suffixes[is_due], **_places(batch, words, suffixes[is_due]))
+            firsts, offsets = items_of(bundles["firsts"]), bundles["firsts"].offsets.to_numpy()
+            return bundles | {"words": words.joined(firsts, np.full(len(firsts), depth), offsets)}
+
+        def read_subtrees(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
+            found = [_later_occurrences(group, depth) for group in slices(batch, offsets)]
+            ids, starts = map(np.concatenate, zip(*found))
+            yield bundled_by_document(ids, starts, np.full(len(ids), depth), span_buckets)
+
+        return map_runs(map_texts(self._passages, send_suffixes, _SUFFIXES), ["bucket"], read_subtrees, BUNDLES)
+
+    def repeats_of_common_windows(self) -> DataFrame:
+        """Where even full-depth prefixes crowd a cell, each is a deep node itself, and its leaves stay spread out."""
+        partitioning, depth = self._partitioning, self._depth
+
+        def list_leaves(batch: pa.RecordBatch) -> dict:
+            words = Words(batch["text"])
+            suffixes = words.run_starts(depth)
+            suffixes = suffixes[Partitioning(*partitioning.value).groups(words, suffixes) == _TOO_COMMON]
+            paths = words.joined(suffixes, np.full(len(suffixes), depth), np.arange(len(suffixes) + 1))
+            return _places(batch, words, suffixes) | {"path": paths}
+
+        leaves = map_texts(self._passages, list_leaves, "path binary, ids long, starts int")
+        nodes = leaves.groupBy("path").agg(F.min("ids").alias("earliest"))
+        later = join_salted(leaves, nodes, ["path"], "ids").where(F.col("ids") > F.col("earliest"))
+        spans = later.select(F.col("ids").alias("id"), F.col("starts").alias("start"), F.lit(depth).alias("size"))
+        return bundle_spans(spans, self._span_buckets)
+
+
+def _places(passages: pa.RecordBatch, words: Words, suffixes: np.ndarray) -> dict:
+    rows, places = words.locate(suffixes)
+    return {"ids": passages["id"].to_numpy()[rows], "starts": passages["start"].to_numpy()[rows] + places}
+
+
+def _word_numbers(texts: pa.Array) -> np.ndarray:
+    """Equal numbers for the equal words of texts in which each word ends in one space."""
+    data, _ = bytes_of(texts)
+    return binary_array(data, spaced_word_offsets(data)).dictionary_encode().indices.to_numpy()
+
+
+def _later_occurrences(group: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    suffixes = _word_numbers(group["words"]).reshape(-1, depth)
+    ids, starts = items_of(group["ids"]), items_of(group["starts"])
+    rows, earliest = deep_nodes(suffixes, ids)
+    later = rows[ids[rows] > earliest]
+    return ids[later], starts[later]
+
+
+def bundled(buckets: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row per ``bucket``, with its share of each column as a list. That is far cheaper to shuffle than rows."""
+    order = np.argsort(buckets, kind="stable")
+    offsets = run_offsets(buckets[order])
+    lists = {name: list_array(values[order], offsets) for name, values in columns.items()}
+    return {"bucket": buckets[order][offsets[:-1]].astype(np.int64)} | lists
+
+
+def bundled_by_document(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bucket_count: int) -> dict:
+    """Bundles of spans in which a document always has the same bucket."""
+    return bundled(scrambled(ids.astype(np.uint64)) % bucket_count, ids=ids, starts=starts, lengths=lengths)
+
+
+def bundle_spans(spans: DataFrame, bucket_count: int) -> DataFrame:
+    """Rows of ``id``, ``start`` and ``size`` as bundles by document."""
+
+    def bundle(batch: pa.RecordBatch) -> dict:
+        return bundled_by_document(*(values.to_numpy() for values in batch.columns), bucket_count)
+
+    return map_tasks(spans.select("id", "start", "size"), lambda batches: map(bundle, batches), BUNDLES)
+
+
+def merge_spans(bundles: DataFrame) -> DataFrame:
+    """Per ``id``, the ``starts`` and ``ends`` of the longest stretches that its spans cover, in order."""
+
+    def merge(batch: pa.RecordBatch, _: np.ndarray) -> list[dict]:
+        ids, starts, lengths = (items_of(batch[name]) for name in ("ids", "starts", "lengths"))
+        order = np.lexsort((starts, ids))
+        ids, starts, ends = ids[order], starts[order], (starts + lengths)[order]
+        # Lifting each document above the one before lets a single running maximum serve them all.
+        lift = owners_of(run_offsets(ids)) << 32
+        reach = np.maximum.accumulate(lift + ends)
+        firsts = np.flatnonzero(np.concatenate([[True], (lift + starts)[1:] > reach[:-1]]))
+        offsets = run_offsets(ids[firsts])
+        merged = {"starts": starts[firsts], "ends": np.maximum.reduceat(ends, firsts)}
+        return [{"id": ids[firsts][offsets[:-1]]} | {name: list_array(at, offsets) for name, at in merged.items()}]
+
+    return map_runs(bundles, ["bucket"], merge, "id long, starts array<int>, ends array<int>")

@@ -1,34 +1,95 @@
-"""Token ids from a vocabulary file of the ``tokenizers`` library."""
+"""From texts to token ids: compressed token files, and training sequences packed by best fit.
+
+Token files hold a corpus as one stream, in the order of the documents' ids. ``<path>/segments`` has one file
+per ``part``, a range of ids, and ``<path>/parts`` says where each part starts in the stream. Parquet is the
+container, so that Spark's writers commit the files on any file system, and a task that runs twice leaves one copy.
+
+Each record is a patched frame-of-reference segment (Zukowski et al. 2006) with the ids and lengths of its
+documents. A block of 256 values is stored as its minimum and the differences from it, at a width that fits most
+of them. The upper bits of the others go to an exception list. A segment holds, little-endian:
+
+- a header: the mark ``PFR1``, the number of values, and the bytes per exception;
+- the block index: per block its minimum, first plane and first exception, and one closing entry;
+- the planes: for each bit of a block's width, 32 bytes with that bit of every difference;
+- the exceptions' places in their blocks, one byte each, and then their upper bits.
+
+Packing is bounded-space online best fit (Csirik and Johnson 2001), run on many lanes of documents at once.
+"""
 
 import json
+import math
 import os
 import re
 import struct
 from codecs import charmap_decode
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidegauge.llm.arrays import binary_array, bytes_of
+from tidegauge.core.lookups import broadcast_if_small
+from tidegauge.core.workspace import output_folder
+from tidegauge.llm.batches import (
+    Batches,
+    binary_array,
+    bytes_of,
+    list_array,
+    map_tasks,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    slices,
+    text_slices,
+)
 
+END_ID = 2
+SEQUENCE_LENGTH = 1024
 # Ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+BLOCK = 256
+_MARK = b"PFR1"
+_HEADER = "<4sII"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+_ENTRY = np.dtype([("minimum", "<u4"), ("plane", "<u4"), ("exception", "<u4")])
+_PLANE_BYTES = BLOCK // 8
+_SEGMENTS = "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, data binary"
+_PARTS = "part int, part_start long"
+
+_PIECES = "id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+_SEQUENCE_BITS = 32
+
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_BYTES = 40
 # Latin, Greek and Cyrillic end here. All versions of Unicode in use agree on which of these are letters.
 _SETTLED_SCRIPTS_END = "\u0530"
-
 # A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as the characters from 256 on.
 _INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
 _BYTE_CHARACTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
+def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as compressed token ids to ``<output_dir>/tokens``, and digest what is read back."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    path = f"{output_folder(spark, output_dir)}/tokens"
+    write_token_files(documents, path, END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and tell where each piece lies."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = pack_documents(documents, END_ID, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
     """The file of that name in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -125,3 +186,267 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut[:-2] |= is_gap[:-1] & is_letter[1:] & ~is_cut[1:-1]
     is_cut[1:-1] |= (is_visible[:-1] & is_gap[1:]) | (is_letter[:-1] & is_stop[1:]) | (is_newline[:-1] & is_letter[1:])
     return np.flatnonzero(is_cut)
+
+
+def write_token_files(
+    documents: DataFrame,
+    path: str,
+    end_id: int,
+    vocabulary: str | None = None,
+    percentile: float = 0.9,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> None:
+    """Encode every whole text, append ``end_id``, and write the stream to a new folder.
+
+    A null or empty text is just the end id, and a very long one makes a long segment. Every row is
+    written: null ids come first, and rows that share an id follow in the order of their texts. Other
+    columns are ignored. No rows give an empty stream. An existing stream is never overwritten.
+    """
+    spark = documents.sparkSession
+    encoder = shared_encoder(spark, vocabulary, end_id)
+
+    def to_segments(batches: Batches) -> Iterator[dict]:
+        written = 0
+        for batch in text_slices(batches):
+            ids, offsets = encoder().encode(batch["text"])
+            yield {
+                "part": batch["part"][:1],
+                "offset": [written],
+                "n_tokens": [len(ids)],
+                "doc_ids": list_array(batch["id"], np.array([0, len(batch)])),
+                "lengths": [np.diff(offsets)],
+                "data": [encode_segment(ids, percentile)],
+            }
+            written += len(ids)
+
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
+    )
+    in_order = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
+    segments = map_tasks(in_order.withColumn("part", F.spark_partition_id()), to_segments, _SEGMENTS)
+    segments.write.option("parquet.enable.dictionary", "false").parquet(f"{path}/segments", compression="none")
+
+    # There is one total per task of the write, so a single window can add them up.
+    written = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
+    sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    sizes.select("part", part_start.alias("part_start")).write.parquet(f"{path}/parts")
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per document ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` (little-endian, 32 bits each)."""
+
+    def to_documents(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for segment in batch.to_pylist():
+                offsets = offsets_of(segment["lengths"])
+                yield {
+                    "doc_id": segment["doc_ids"],
+                    "start": segment["start"] + offsets[:-1],
+                    "n_tokens": segment["lengths"],
+                    "ids": binary_array(decode_segment(segment["data"]).astype(ID_TYPE), offsets),
+                }
+
+    segments = _placed_segments(spark, path).select("start", "doc_ids", "lengths", "data")
+    return map_tasks(segments, to_documents, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The stream from ``start`` up to ``stop``, as rows of ``start`` and ``ids``. No other block is unpacked."""
+
+    def unpack(batch: pa.RecordBatch) -> dict:
+        parts = [decode_segment(row["data"], row["skip"], row["end"]) for row in batch.to_pylist()]
+        return {"start": batch["first"], "ids": [ids.astype(ID_TYPE).tobytes() for ids in parts]}
+
+    first, end = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
+    overlapping = _placed_segments(spark, path).where(first < end)
+    wanted = overlapping.select(
+        "data", first.alias("first"), (first - F.col("start")).alias("skip"), (end - F.col("start")).alias("end")
+    )
+    return map_tasks(wanted, lambda batches: map(unpack, batches), "start long, ids binary")
+
+
+def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
+    """The stored segments, each with its ``start`` in the whole stream."""
+    segments = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
+    parts = broadcast_if_small(spark.read.schema(_PARTS).parquet(f"{path}/parts"))
+    return segments.join(parts, "part", "left").withColumn("start", F.col("part_start") + F.col("offset"))
+
+
+def encode_segment(values: np.ndarray, percentile: float = 0.9) -> bytes:
+    """One segment. A block's width is the smallest that fits this share of its differences."""
+    blocks = np.pad(values.astype(np.uint32), (0, -len(values) % BLOCK), "edge").reshape(-1, BLOCK)
+    minimums = blocks.min(axis=1)
+    differences = blocks - minimums[:, None]
+    typical = np.sort(differences, axis=1)[:, max(math.ceil(percentile * BLOCK), 1) - 1]
+    widths = np.frexp(typical)[1].astype(np.uint32)
+
+    overflow = (differences >> widths[:, None]).ravel()
+    outliers = np.flatnonzero(overflow != 0)
+    upper_bits = overflow[outliers]
+    upper_bits = upper_bits.astype(np.min_scalar_type(upper_bits.max(initial=0)).newbyteorder("<"))
+
+    index = np.zeros(len(blocks) + 1, _ENTRY)
+    index["minimum"][:-1] = minimums
+    index["plane"] = offsets_of(widths)
+    index["exception"] = np.searchsorted(outliers, np.arange(len(index)) * BLOCK)
+
+    planes = np.empty((index["plane"][-1], _PLANE_BYTES), np.uint8)
+    for bit in range(widths.max(initial=0)):
+        wide = np.flatnonzero(widths > bit)
+        planes[index["plane"][wide] + bit] = np.packbits(differences[wide] & (1 << bit) != 0, axis=1)
+
+    header = struct.pack(_HEADER, _MARK, len(values), upper_bits.itemsize)
+    sections = index, planes, (outliers % BLOCK).astype(np.uint8), upper_bits
+    return header + b"".join(part.tobytes() for part in sections)
+
+
+def decode_segment(segment: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """The values from ``start`` up to ``stop``. Only the blocks that hold them are unpacked."""
+    count, index, planes, places, upper_bits = _sections(segment)
+    start, stop, _ = slice(start, stop).indices(count)
+    if stop <= start:
+        return np.empty(0, np.uint32)
+    entries = index[start // BLOCK : math.ceil(stop / BLOCK) + 1]
+    widths = np.diff(entries["plane"])
+
+    blocks = np.zeros((len(widths), BLOCK), np.uint32)
+    for bit in range(widths.max()):
+        wide = np.flatnonzero(widths > bit)
+        blocks[wide] |= np.unpackbits(planes[entries["plane"][wide] + bit], axis=1).astype(np.uint32) << bit
+
+    patched, patches = owners_of(entries["exception"]), slice(*entries["exception"][[0, -1]])
+    blocks[patched, places[patches]] |= upper_bits[patches].astype(np.uint32) << widths[patched]
+    blocks += entries["minimum"][:-1, None]
+    return blocks.ravel()[start % BLOCK :][: stop - start]
+
+
+def _sections(segment: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    mark, count, exception_bytes = struct.unpack_from(_HEADER, segment)
+    if mark != _MARK:
+        raise ValueError("not a frame-of-reference segment")
+    index = np.frombuffer(segment, _ENTRY, math.ceil(count / BLOCK) + 1, _HEADER_BYTES)
+    _, plane_count, exception_count = index[-1].tolist()
+    rest = np.frombuffer(segment, np.uint8, offset=_HEADER_BYTES + index.nbytes)
+    planes, places, upper_bits = np.split(rest, np.cumsum([plane_count * _PLANE_BYTES, exception_count]))
+    if len(rest) != plane_count * _PLANE_BYTES + exception_count * (1 + exception_bytes):
+        raise ValueError("the segment's length doesn't match its index")
+    return count, index, planes.reshape(-1, _PLANE_BYTES), places, upper_bits.view(f"<u{exception_bytes}")
+
+
+def pack_documents(
+    documents: DataFrame,
+    end_id: int,
+    sequence_length: int = 1024,
+    vocabulary: str | None = None,
+    open_bins: int = 1024,
+    lane_bytes: int = 8 << 20,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Encode every whole text, append ``end_id``, and place it in a sequence of at most ``sequence_length`` ids.
+
+    Only longer documents are cut, into full pieces after a first one that may be shorter. Returns per
+    piece the id column, ``piece``, ``start`` in its document, ``length``, ``ids`` (little-endian, 32 bits
+    each), ``sequence_id`` and ``offset``. Documents are dealt by a hash into lanes of about ``lane_bytes``
+    of text, each with its own bins, and taken in a fixed order, so a task that runs again packs alike.
+
+    A null or empty text is just the end id. Every row is packed, also repeated rows and those with a null
+    id. Of equally tight bins, the one used last is taken. Other columns are ignored. No rows give no rows.
+    """
+    encoder = shared_encoder(documents.sparkSession, vocabulary, end_id)
+    texts = documents.select(
+        F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
+    )
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 1
+    lanes = math.ceil(corpus_bytes / lane_bytes)
+
+    def pack(batches: Batches) -> Iterator[dict]:
+        lane, bins = None, None
+        one_lane_each = (part for batch in batches for part in slices(batch, run_offsets(batch["lane"].to_numpy())))
+        for batch in text_slices(one_lane_each):
+            if batch["lane"][0].as_py() != lane:
+                lane = batch["lane"][0].as_py()
+                bins = OpenBins(sequence_length, open_bins, lane << _SEQUENCE_BITS)
+            yield _packed_pieces(batch, encoder(), bins)
+
+    dealt = texts.withColumn("lane", F.pmod(F.xxhash64("id", "text"), F.lit(lanes)))
+    in_order = dealt.repartition("lane").sortWithinPartitions("lane", "id", "text")
+    return map_tasks(in_order, pack, _PIECES).withColumnRenamed("id", id_column)
+
+
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """Per ``sequence_id`` its ``ids`` and the ``lengths`` of its pieces, from which attention masks are made."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    parts = pieces.groupBy("sequence_id").agg(in_order.alias("parts"))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    return parts.select("sequence_id", joined.alias("ids"), F.col("parts.length").alias("lengths"))
+
+
+class OpenBins:
+    """At most ``limit`` sequences that still have room. Bit ``n`` of a bitset says that one has ``n`` free places."""
+
+    def __init__(self, capacity: int, limit: int, first_id: int = 0):
+        self.capacity, self._limit, self._next_id = capacity, limit, first_id
+        self._free_spaces = 0
+        self._by_free_space: dict[int, list[int]] = defaultdict(list)
+        self._count = 0
+
+    def place(self, length: int) -> tuple[int, int]:
+        """Put a piece into the tightest bin that takes it, or else a new one. Returns the bin and the offset."""
+        if fitting := self._free_spaces >> length:
+            free = length + _lowest_bit(fitting)
+            chosen = self._take(free)
+        else:
+            free, chosen = self.capacity, self._next_id
+            self._next_id += 1
+        if free > length:
+            self._put(chosen, free - length)
+        if self._count > self._limit:
+            self._close_fullest()
+        return chosen, self.capacity - free
+
+    def _close_fullest(self) -> None:
+        self._take(_lowest_bit(self._free_spaces))
+
+    def _put(self, chosen: int, free: int) -> None:
+        self._by_free_space[free].append(chosen)
+        self._free_spaces |= 1 << free
+        self._count += 1
+
+    def _take(self, free: int) -> int:
+        bins = self._by_free_space[free]
+        if len(bins) == 1:
+            self._free_spaces ^= 1 << free
+        self._count -= 1
+        return bins.pop()
+
+
+def _packed_pieces(batch: pa.RecordBatch, encoder: Encoder, bins: OpenBins) -> dict:
+    ids, offsets = encoder.encode(batch["text"])
+    sizes = np.diff(offsets)
+    counts = -(-sizes // bins.capacity)
+    piece_offsets = offsets_of(counts)
+    lengths = np.full(piece_offsets[-1], bins.capacity)
+    lengths[piece_offsets[:-1]] = sizes - (counts - 1) * bins.capacity
+
+    # The pieces that arrive together are offered longest first, which leaves the short ones to fill gaps.
+    order = np.argsort(-lengths, kind="stable")
+    places = np.empty((len(lengths), 2), np.int64)
+    places[order] = [bins.place(length) for length in lengths[order].tolist()]
+
+    owners, cuts = owners_of(piece_offsets), offsets_of(lengths)
+    return {
+        "id": batch["id"].take(owners),
+        "piece": ranges(np.zeros_like(counts), counts),
+        "start": cuts[:-1] - offsets[owners],
+        "length": lengths,
+        "ids": binary_array(ids, cuts),
+        "sequence_id": places[:, 0],
+        "offset": places[:, 1],
+    }
+
+
+def _lowest_bit(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1

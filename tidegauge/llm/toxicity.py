@@ -1,24 +1,44 @@
-"""Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine."""
+"""Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
+
+A word is a lower-cased run of letters and digits. Its terms are itself and its first four and six letters,
+which stand in for a stem in any language, so that a few labels also teach the forms that they don't show.
+Over all terms, the nearest texts would merely share a language or a topic. So only terms that point to
+toxicity get a coordinate of their own, and all other words share the last one.
+
+The examples are broadcast as a block-max inverted index (Ding and Suel 2011), whose search is exact.
+"""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from tidegauge.core.columns import derive, named
-from tidegauge.core.lookups import attach
-from tidegauge.core.workspace import materialise, materialise_measured
-from tidegauge.llm.arrays import binary_array, list_array, offsets_of
-from tidegauge.llm.block_max_index import BlockMaxIndex
-from tidegauge.llm.columns import column, id_of, identified_texts
-from tidegauge.llm.selection import without_ids
-from tidegauge.llm.tasks import map_tasks, map_texts
-from tidegauge.llm.tf_idf import count_terms, inverse_frequencies, telling_terms, unit_vectors
+from tidegauge.core.lookups import broadcast_if_small
+from tidegauge.core.workspace import checkpoint_measured, ensure_checkpoint_dir
+from tidegauge.llm.batches import (
+    binary_array,
+    items_of,
+    lengths_of,
+    list_array,
+    map_tasks,
+    map_texts,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+)
+
+THRESHOLD = 0.7
+STEM_LENGTHS = (4, 6)
+BLOCK_ROWS = 64
 
+_FIRST_ROUND_BLOCKS = 16
 _SHINGLE_WORDS = 5
 _NEWTON_STEPS = 50
 # Votes that every text gets before its neighbours', so that distant neighbours decide little.
@@ -26,6 +46,24 @@ _PRIOR_TOXIC, _PRIOR_CLEAN = 0.1, 0.9
 _EVIDENCE = "evidence array<struct<example_id: long, similarity: double, toxic: boolean>>"
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learnt from the labels that aren't held out."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
+    scored = ToxicityScorer().score(documents, labels)
+    return scored.select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the third whose labels are never learnt from, so that they can measure the scores."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
 @dataclass(frozen=True)
 class ToxicityScorer:
     """Each of ``neighbours`` examples votes with its squared cosine, and the votes are calibrated on the examples.
@@ -55,9 +93,15 @@ class ToxicityScorer:
         teach nothing, and of conflicting ones 1 wins. Without examples every score is 0.5. Equally near
         examples are taken in the order of a hash. Other columns are ignored. No rows give no rows.
         """
-        examples = self._examples(documents if labelled_texts is None else labelled_texts, labels)
+        ensure_checkpoint_dir(documents.sparkSession)
+        row_id = F.col(self.id_column).cast("long").alias("id")
+        text = F.coalesce(self.text_column, F.lit("")).alias("text")
+        labelled_texts = (documents if labelled_texts is None else labelled_texts).select(row_id, text)
+        labels = labels.select(row_id, F.col(self.label_column).cast("boolean").alias("label"))
+
+        examples = self._examples(labelled_texts, labels)
         vocabulary = telling_terms(examples, self.min_evidence, self.min_odds_ratio, self.max_terms)
-        counted = materialise(count_terms(identified_texts(documents, self.id_column, self.text_column), vocabulary))
+        counted = count_terms(documents.select(row_id, text), vocabulary).checkpoint()
         idf = inverse_frequencies(counted, vocabulary)
 
         indexed = self._within_posting_limit(count_terms(examples, vocabulary))
@@ -72,28 +116,39 @@ class ToxicityScorer:
     ) -> DataFrame:
         """The documents, all columns unchanged, without the ids that score ``threshold`` or more. Null ids stay."""
         scored = self.score(documents, labels, labelled_texts)
-        return without_ids(documents, scored.where(F.col("score") >= threshold), self.id_column)
+        rejected = broadcast_if_small(scored.where(F.col("score") >= threshold).select(self.id_column))
+        return documents.join(rejected, documents[self.id_column] == rejected[self.id_column], "anti")
 
     def _examples(self, texts: DataFrame, labels: DataFrame) -> DataFrame:
         """The sample, as ``id``, ``label``, ``text`` and a ``signature`` that near copies tend to share."""
-        texts = identified_texts(texts, self.id_column, self.text_column)
-        known = labels.select(id_of(self.id_column), *named(label=column(self.label_column).cast("boolean"))).dropna()
-        known = known.groupBy("id").agg(*named(label="max(label)")).join(texts, "id", "semi")
-        sample = attach(texts, known.orderBy(F.xxhash64("id"), "id").limit(self.max_examples), ["id"], "inner")
 
         def sign(batch: pa.RecordBatch) -> dict:
             signatures = list(map(_lowest_shingle_hash, batch["text"].cast(pa.large_binary()).to_pylist()))
             return dict(zip(batch.column_names, batch.columns)) | {"signature": signatures}
 
-        signed = map_texts(sample, sign, "id long, label boolean, text string, signature long")
-        firsts = signed.groupBy("signature", "label").agg(*named(first="min(struct(id, text))"))
-        return materialise(firsts.select("signature", "label", "first.*"))
+        chosen = (
+            labels.dropna()
+            .groupBy("id")
+            .agg(F.max("label").alias("label"))
+            .join(texts, "id", "semi")
+            .orderBy(F.xxhash64("id"), "id")
+            .limit(self.max_examples)
+        )
+        sample = texts.join(broadcast_if_small(chosen), "id")
+        return (
+            map_texts(sample, sign, "id long, label boolean, text string, signature long")
+            .groupBy("signature", "label")
+            .agg(F.min(F.struct("id", "text")).alias("first"))
+            .select("signature", "label", "first.*")
+            .checkpoint()
+        )
 
     def _within_posting_limit(self, examples: DataFrame) -> DataFrame:
-        examples, measured = materialise_measured(examples, postings="coalesce(sum(size(terms)), 0)")
+        """The examples with the lowest signatures whose vectors have ``max_postings`` entries at most."""
+        examples, measured = checkpoint_measured(examples, postings=F.coalesce(F.sum(F.size("terms")), F.lit(0)))
         if measured["postings"] <= self.max_postings:
             return examples
-        signatures, sizes = np.array(sorted(examples.selectExpr("signature", "size(terms)").collect())).T
+        signatures, sizes = np.array(sorted(examples.select("signature", F.size("terms")).collect())).T
         return examples.where(F.col("signature") < int(signatures[np.argmax(np.cumsum(sizes) > self.max_postings)]))
 
     def _votes(self, counted: DataFrame, model: Broadcast, leave_out: bool = False) -> DataFrame:
@@ -103,14 +158,16 @@ class ToxicityScorer:
         def search(batch: pa.RecordBatch) -> dict:
             return {"id": batch["id"], "evidence": _nearest_examples(batch, model.value, wanted)}
 
-        def votes(condition: str, prior: float) -> str:
-            return f"aggregate(evidence, {prior}D, (sum, e) -> sum + if({condition}, e.similarity * e.similarity, 0))"
+        def votes(toxic: bool, prior: float) -> Column:
+            similarities = F.filter("evidence", lambda example: example["toxic"] == toxic)["similarity"]
+            return F.aggregate(similarities, F.lit(prior), lambda total, cosine: total + cosine * cosine)
 
         vectors = counted.select("id", "terms", "counts")
         found = map_tasks(vectors, lambda batches: map(search, batches), f"id long, {_EVIDENCE}")
         if leave_out:
-            found = derive(found, evidence=f"slice(filter(evidence, e -> e.example_id != id), 1, {self.neighbours})")
-        return derive(found, log_odds=f"ln({votes('e.toxic', _PRIOR_TOXIC)} / {votes('NOT e.toxic', _PRIOR_CLEAN)})")
+            others = F.filter("evidence", lambda example: example["example_id"] != F.col("id"))
+            found = found.withColumn("evidence", F.slice(others, 1, self.neighbours))
+        return found.withColumn("log_odds", F.log(votes(True, _PRIOR_TOXIC) / votes(False, _PRIOR_CLEAN)))
 
 
 def _lowest_shingle_hash(text: bytes) -> int:
@@ -153,3 +210,155 @@ def _platt_scaling(votes: pa.Table) -> tuple[float, float]:
         step = np.linalg.solve(curvature, inputs.T @ (targets - chances) - ridge * curve)
         curve += step / max(1, np.abs(step).max())
     return tuple(curve.tolist())
+
+
+def telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: float, max_terms: int) -> list[str]:
+    """The terms of ``text`` that multiply the odds of the boolean ``label`` by ``min_odds_ratio`` or more.
+
+    They are chosen by the G-test (Dunning 1993). That alone would not do: with enough examples it passes
+    every common word, for the slightest difference in length or language between the classes.
+    """
+
+    def count_documents(batch: pa.RecordBatch) -> dict:
+        terms, forms, words, owners = _terms(batch["text"])
+        owners, words, _ = _counted_pairs(owners, words, len(forms))
+        held, form = np.nonzero(forms[words] >= 0)
+        owners, codes, _ = _counted_pairs(owners[held], forms[words[held], form], len(terms))
+        is_positive = batch["label"].to_numpy(zero_copy_only=False)[owners]
+        positive, holders = (np.bincount(some, minlength=len(terms)) for some in (codes[is_positive], codes))
+        return {"term": terms, "positive": positive, "holders": holders}
+
+    total, positives = examples.agg(F.count("*"), F.count_if("label")).first()
+    positive, holders = F.col("positive"), F.col("holders")
+    apart = _log_likelihood(positive, holders) + _log_likelihood(positives - positive, total - holders)
+    best = (
+        map_texts(examples.select("label", "text"), count_documents, "term string, positive long, holders long")
+        .groupBy("term")
+        .agg(F.sum(positive).alias("positive"), F.sum(holders).alias("holders"))
+        .where(positive * (total - positives) >= min_odds_ratio * positives * (holders - positive))
+        .withColumn("evidence", 2 * (apart - _log_likelihood(F.lit(positives), F.lit(total))))
+        .where(F.col("evidence") >= min_evidence)
+        .orderBy(F.desc("evidence"), "term")
+        .limit(max_terms)
+    )
+    return sorted(row["term"] for row in best.collect())
+
+
+def count_terms(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Replace ``text`` by the numbers of its ``terms`` and their ``counts``.
+
+    The coordinate of the other words counts one more, so that even an empty text has a direction.
+    """
+    others, last = texts.drop("text").schema.toNullable(), len(vocabulary)
+
+    def count(batch: pa.RecordBatch) -> dict:
+        terms, forms, words, owners = _terms(batch["text"])
+        numbers = np.append(pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(last), last)[forms]
+        tells = (numbers < last).any(axis=1)[words]
+        numbers = numbers[words[tells]]
+        rest = np.concatenate([owners[~tells], np.arange(len(batch))])
+        owners = np.concatenate([owners[tells][np.nonzero(numbers < last)[0]], rest])
+        codes = np.concatenate([numbers[numbers < last], np.full(len(rest), last)])
+        owners, codes, counts = _counted_pairs(owners, codes, last + 1)
+        offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
+        counted = {"terms": list_array(codes, offsets), "counts": list_array(counts, offsets)}
+        return {name: batch[name] for name in others.names} | counted
+
+    return map_texts(texts, count, f"{others.toDDL()}, terms array<int>, counts array<int>")
+
+
+def inverse_frequencies(counted: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """The smoothed inverse document frequency of each coordinate, over all rows of ``counted``."""
+    holders = np.zeros(len(vocabulary) + 1)
+    for term, count in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
+        holders[term] = count
+    return 1 + np.log((1 + holders[-1]) / (1 + holders))
+
+
+def unit_vectors(counted: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms, weights and the offsets between rows. A weight is ``(1 + log count) * idf``, scaled to length 1."""
+    terms, offsets = items_of(counted["terms"]), offsets_of(lengths_of(counted["terms"]))
+    weights, owners = (1 + np.log(items_of(counted["counts"]))) * idf[terms], owners_of(offsets)
+    return terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], offsets
+
+
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms; per distinct word their numbers, padded with -1; and each word's number and text."""
+    lists = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
+    is_word = pc.not_equal(lists.flatten(), "")
+    words = lists.flatten().filter(is_word).dictionary_encode()
+
+    def stems(length: int) -> pa.Array:
+        marked = pc.utf8_rpad(pc.utf8_slice_codeunits(words.dictionary, 0, length), length + 1, "*")
+        return pc.if_else(pc.greater_equal(pc.utf8_length(words.dictionary), length), marked, None)
+
+    terms = pa.concat_arrays([words.dictionary, *map(stems, STEM_LENGTHS)]).dictionary_encode()
+    forms = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
+    return terms.dictionary, forms, words.indices.to_numpy(), lists.value_parent_indices().filter(is_word).to_numpy()
+
+
+def _counted_pairs(owners: np.ndarray, codes: np.ndarray, code_count: int) -> tuple[np.ndarray, ...]:
+    pairs = np.sort(owners * code_count + codes)
+    offsets = run_offsets(pairs)
+    return *np.divmod(pairs[offsets[:-1]], code_count), np.diff(offsets)
+
+
+def _log_likelihood(hits: Column, trials: Column) -> Column:
+    def times_log(count: Column) -> Column:
+        return F.when(count > 0, count * F.log(count)).otherwise(0.0)
+
+    return times_log(hits) + times_log(trials - hits) - times_log(trials)
+
+
+class BlockMaxIndex(NamedTuple):
+    """Each term's postings are cut into *runs*, one per block of rows, and a run knows its largest weight."""
+
+    term_runs: np.ndarray
+    run_blocks: np.ndarray
+    run_maxima: np.ndarray
+    run_postings: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def build(cls, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, term_count: int) -> "BlockMaxIndex":
+        """Index the sparse rows that lie between the offsets. Weights must be positive."""
+        order = np.argsort(terms, kind="stable")
+        terms, weights, rows = terms[order], weights[order], owners_of(offsets)[order].astype(np.int32)
+        postings = run_offsets(terms, rows // BLOCK_ROWS)
+        firsts = postings[:-1]
+        term_runs = np.searchsorted(terms[firsts], np.arange(term_count + 1))
+        return cls(term_runs, rows[firsts] // BLOCK_ROWS, np.maximum.reduceat(weights, firsts), postings, rows, weights)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` rows with the highest positive inner products, and those. Ties go to earlier rows."""
+        run_counts = self.term_runs[terms + 1] - self.term_runs[terms]
+        runs, factors = ranges(self.term_runs[terms], run_counts), np.repeat(weights, run_counts)
+        blocks = self.run_blocks[runs]
+        bounds = np.bincount(blocks, factors * self.run_maxima[runs])
+        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+
+        rows, scores, round_size = np.empty(0, np.int32), np.empty(0), _FIRST_ROUND_BLOCKS
+        while len(waiting):
+            is_read = np.bincount(waiting[:round_size], minlength=len(bounds))[blocks] > 0
+            more_rows, more_scores = self._inner_products(runs[is_read], factors[is_read])
+            rows, scores = np.concatenate([rows, more_rows]), np.concatenate([scores, more_scores])
+            best = _best_places(rows, scores, count)
+            rows, scores, waiting, round_size = rows[best], scores[best], waiting[round_size:], 2 * round_size
+            if len(rows) == count:
+                could_win_tie = (bounds[waiting] == scores[-1]) & (waiting * BLOCK_ROWS < rows[-1])
+                waiting = waiting[(bounds[waiting] > scores[-1]) | could_win_tie]
+        return rows, scores
+
+    def _inner_products(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self.run_postings[runs + 1] - self.run_postings[runs]
+        postings = ranges(self.run_postings[runs], sizes)
+        scores = np.bincount(self.rows[postings], np.repeat(factors, sizes) * self.weights[postings])
+        rows = np.flatnonzero(scores > 0)
+        return rows, scores[rows]
+
+
+def _best_places(rows: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    beaten = max(len(scores) - count, 0)
+    places = np.flatnonzero(scores >= np.partition(scores, beaten)[beaten])
+    return places[np.lexsort((rows[places], -scores[places]))[:count]]

@@ -1,25 +1,61 @@
-"""Judging URLs by allow and block lists, through Bloom filter cascades instead of a join.
+"""Judging URLs by allow and block lists, through Bloom filter cascades (Larisch et al. 2017) instead of a join.
 
 A URL's keys are its host and parent domains, each followed by the beginnings of its path. One cascade
 tells the listed keys from all other keys of the corpus, and a second the blocked from the allowed ones.
+
+A cascade's first level holds the members. The second holds the other keys that the first lets through, the
+third the members that the second lets through, and so on until no key is left. A key is a member if it passes
+an odd number of levels. That is exact for every key of the corpus; any other key may get a wrong answer.
 """
 
 import math
+from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named, once
-from tidegauge.core.workspace import materialise, materialise_measured
-from tidegauge.llm.arrays import lengths_of, list_array, offsets_of
-from tidegauge.llm.bloom_cascade import Cascade, build_cascade, cascade_bytes, key_hash
-from tidegauge.llm.columns import ascii_lower, id_of, text_of
+from tidegauge.core.columns import once
+from tidegauge.core.workspace import checkpoint_measured
+from tidegauge.llm.batches import Batches, lengths_of, list_array, map_tasks, offsets_of, scrambled
 from tidegauge.session import max_broadcast_bytes
 
 RULES = "host string, path string, verdict string"
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+# What ``url_filter`` returns, in DuckDB's SQL.
+URL_VERDICTS_SQL = """
+WITH rules(host, path, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, translate(
+        regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS host
+    FROM pages
+)
+SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_PROBES = 8
+_HIGHEST_ERROR_RATE = 0.01
+_HASHES = "high long, low long"
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the URL of every page. URLs that no rule fits are allowed."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return judge_urls(pages, spark.createDataFrame(URL_RULES, RULES))
 
 
 def judge_urls(
@@ -35,41 +71,56 @@ def judge_urls(
     A URL that is null or lacks ``://`` has an empty host and path. Very long URLs are judged whole.
     Every row gets a result, whatever its id. Other columns are ignored. No rows give no rows.
     """
-    listed, measured = materialise_measured(
-        _listed_keys(rules), count="count(*)", depths="collect_set(depth)", lengths="collect_set(path_length)"
+    listed, measured = checkpoint_measured(
+        _listed_keys(rules), count=F.count("*"), depths=F.collect_set("depth"), lengths=F.collect_set("path_length")
+    )
+    url = F.coalesce(url_column, F.lit(""))
+    urls = pages.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase).alias("host"),
+        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-    host, path = (F.regexp_extract(text_of(url_column), _HOST_AND_PATH, group) for group in (1, 2))
-    urls = pages.select(id_of(id_column), *named(host=ascii_lower(host), path=path))
-    keys = _keys_of_url(measured["depths"], measured["lengths"])
+    keys = _keys_of_url(sorted(measured["depths"]), sorted(measured["lengths"]))
     universe = urls.select(F.inline(F.transform(keys, key_hash)))
     universe_size = universe.agg(F.approx_count_distinct("high")).first()[0]
 
     # A list too long to broadcast is applied in several passes, each with the cascades for a share of the keys.
     size = cascade_bytes(measured["count"], universe_size) + cascade_bytes(measured["count"], measured["count"])
     shares = max(math.ceil(size / max(max_broadcast_bytes(pages.sparkSession), 1024)), 1)
-    judged = derive(urls, best=F.lit(None))
+    judged = urls.withColumn("best", F.lit(None))
     for share in range(shares):
-        judged = derive(materialise(judged) if share else judged, keys=once(keys))
-        judged = _with_best_rule(judged, listed, universe, universe_size // shares, share, shares).drop("keys")
+        keyed = (judged.checkpoint() if share else judged).withColumn("keys", once(keys))
+        judged = _with_best_rule(keyed, listed, universe, universe_size // shares, share, shares).drop("keys")
 
     verdict = F.when(F.col("best").isNull(), default).when(F.col("best.is_blocked"), "block").otherwise("allow")
-    return judged.select(F.col("id").alias(id_column), "host", "path", *named(rule="best.key", verdict=verdict))
+    return judged.select(
+        F.col("id").alias(id_column), "host", "path", F.col("best.key").alias("rule"), verdict.alias("verdict")
+    )
 
 
 def _listed_keys(rules: DataFrame) -> DataFrame:
-    rules = rules.select(*named(host=ascii_lower(text_of("host")), path=text_of("path")), "verdict")
-    usable = rules.where("host RLIKE '^[^/]+$' AND (path = '' OR path LIKE '/%') AND verdict IN ('allow', 'block')")
-    distinct = usable.groupBy("host", "path").agg(*named(is_blocked="bool_or(verdict = 'block')"))
-    shapes = named(depth="size(split(host, '[.]'))", path_length="length(path)")
-    return derive(distinct, key=key_hash(F.concat("host", "path"))).select("key.*", "is_blocked", *shapes)
+    """Per distinct usable rule: the hash of its key, ``is_blocked``, its host's ``depth`` and its ``path_length``."""
+    host, path, verdict = F.col("host"), F.col("path"), F.col("verdict")
+    return (
+        rules.withColumn("host", F.translate(host, ascii_uppercase, ascii_lowercase))
+        .withColumn("path", F.coalesce(path, F.lit("")))
+        .where(host.rlike("^[^/]+$") & ((path == "") | path.startswith("/")) & verdict.isin("allow", "block"))
+        .groupBy("host", "path")
+        .agg(F.bool_or(verdict == "block").alias("is_blocked"))
+        .withColumn("key", key_hash(F.concat(host, path)))
+        .select("key.*", "is_blocked", F.size(F.split(host, "[.]")).alias("depth"), F.length(path).alias("path_length"))
+    )
 
 
 def _keys_of_url(depths: list[int], lengths: list[int]) -> Column:
     """The keys that could be listed: those with as many host labels, and as long a path, as some rule has."""
-    depths, lengths = (f"cast(array({', '.join(map(str, sorted(some)))}) AS array<int>)" for some in (depths, lengths))
-    domains = f"array_distinct(transform({depths}, depth -> substring_index(host, '.', -depth)))"
-    keys = f"transform(filter({lengths}, size -> size <= length(path)), size -> domain || left(path, size))"
-    return F.expr(f"flatten(transform({domains}, domain -> {keys}))")
+    domains = F.array(*[F.substring_index("host", ".", -depth) for depth in depths]).cast("array<string>")
+    fitting_lengths = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.length("path"))
+
+    def keys_under(domain: Column) -> Column:
+        return F.transform(fitting_lengths, lambda length: F.concat(domain, F.left("path", length)))
+
+    return F.flatten(F.transform(F.array_distinct(domains), keys_under))
 
 
 def _with_best_rule(
@@ -79,7 +130,7 @@ def _with_best_rule(
     listed, universe = (keys.where(F.pmod("high", F.lit(shares)) == share) for keys in (listed, universe))
     hashes = listed.select("high", "low")
     is_listed = build_cascade(hashes, universe, universe_size)
-    is_blocked = build_cascade(listed.where("is_blocked").select("high", "low"), hashes, hashes.count())
+    is_blocked = build_cascade(listed.where(F.col("is_blocked")).select("high", "low"), hashes, hashes.count())
     shared = urls.sparkSession.sparkContext.broadcast((is_listed.levels, is_blocked.levels))
 
     @F.arrow_udf("array<boolean>")
@@ -88,7 +139,103 @@ def _with_best_rule(
         found, blocked = (Cascade(levels).contains(high, low) for levels in shared.value)
         return list_array(pa.array(blocked, mask=~(found & (high % shares == share))), offsets_of(lengths_of(keys)))
 
-    ranked = "struct(length(key) AS length, instr(concat(key, '/'), '/') AS host_end, key, is_blocked)"
-    fitting = f"zip_with(keys, verdicts, (key, is_blocked) -> if(is_blocked IS NULL, NULL, {ranked}))"
-    probed = derive(urls, verdicts=blocked_if_listed(F.transform("keys", key_hash)))
-    return derive(probed, best=f"greatest(best, array_max({fitting}))").drop("verdicts")
+    def ranked_rule(key: Column, blocked: Column) -> Column:
+        host_end = F.instr(F.concat(key, F.lit("/")), "/")
+        rank = [F.length(key).alias("length"), host_end.alias("host_end")]
+        return F.when(blocked.isNotNull(), F.struct(*rank, key.alias("key"), blocked.alias("is_blocked")))
+
+    return (
+        urls.withColumn("verdicts", blocked_if_listed(F.transform("keys", key_hash)))
+        .withColumn("best", F.greatest("best", F.array_max(F.zip_with("keys", "verdicts", ranked_rule))))
+        .drop("verdicts")
+    )
+
+
+def key_hash(key: Column) -> Column:
+    """128 bits that stand for a key, as a struct of ``high`` and ``low``."""
+    return F.struct(F.xxhash64(key).alias("high"), F.xxhash64(F.lit(1), key).alias("low"))
+
+
+class Cascade(NamedTuple):
+    """The bits of each level, as bytes."""
+
+    levels: list[np.ndarray]
+
+    def contains(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """Whether the keys with these hashes are members."""
+        is_member, passing = np.zeros(len(high), bool), np.arange(len(high))
+        for depth, bits in enumerate(self.levels):
+            passing = passing[_passes(bits, depth, high[passing], low[passing])]
+            is_member[passing] = depth % 2 == 0
+        return is_member
+
+
+def cascade_bytes(members: int, universe_size: int) -> int:
+    """A generous estimate of a cascade's size: the first level, and two more as large as the second may get."""
+    return _level_bytes(members, universe_size) + 2 * _level_bytes(members, members)
+
+
+def build_cascade(members: DataFrame, universe: DataFrame, universe_size: int) -> Cascade:
+    """The cascade that tells ``members`` from the other keys of ``universe``, both as ``high`` and ``low``.
+
+    The universe, of about ``universe_size`` keys, is read once and may repeat keys. It isn't shuffled:
+    only what passes the first level goes on.
+    """
+    members, measured = checkpoint_measured(members.distinct(), count=F.count("*"))
+    levels, encoded, tested, tested_count = [], members, universe, universe_size
+    while measured["count"]:
+        levels.append(_filled(encoded, len(levels), _level_bytes(measured["count"], tested_count)))
+        mistaken = _passing(tested, len(levels) - 1, levels[-1])
+        if len(levels) == 1:
+            mistaken = mistaken.distinct().subtract(members)
+        tested, tested_count = encoded, measured["count"]
+        encoded, measured = checkpoint_measured(mistaken, count=F.count("*"))
+    return Cascade(levels)
+
+
+def _level_bytes(encoded: int, tested: int) -> int:
+    """The size at which no more of the tested keys are expected to pass than the level holds itself."""
+    error_rate = min(max(encoded, 1) / max(tested, 1), _HIGHEST_ERROR_RATE)
+    return math.ceil(-_PROBES * encoded / math.log1p(-(error_rate ** (1 / _PROBES))) / 8)
+
+
+def _places(size: int, depth: int, high: np.ndarray, low: np.ndarray, probe: int) -> np.ndarray:
+    salt = scrambled(np.array([depth * _PROBES + probe + 1], np.uint64))
+    return (scrambled(scrambled(high.view(np.uint64) ^ salt) + low.view(np.uint64)) % (8 * size)).astype(np.int64)
+
+
+def _passes(bits: np.ndarray, depth: int, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    passing = np.arange(len(high))
+    for probe in range(_PROBES):
+        places = _places(len(bits), depth, high[passing], low[passing], probe)
+        passing = passing[bits[places >> 3] >> (places & 7) & 1 == 1]
+    return passing
+
+
+def _filled(keys: DataFrame, depth: int, size: int) -> np.ndarray:
+    """A level of ``size`` bytes. Tasks fill their own copies, whose 64-bit words Spark merges."""
+
+    def fill(batches: Batches) -> list[dict]:
+        words = np.zeros(math.ceil(size / 8), "<i8")
+        for batch in batches:
+            for probe in range(_PROBES):
+                places = _places(size, depth, batch["high"].to_numpy(), batch["low"].to_numpy(), probe)
+                np.bitwise_or.at(words, places >> 6, 1 << (places & 63))
+        return [{"place": np.flatnonzero(words), "word": words[words != 0]}]
+
+    filled = map_tasks(keys, fill, "place long, word long")
+    merged = filled.groupBy("place").agg(F.bit_or("word").alias("word")).toArrow()
+    words = np.zeros(math.ceil(size / 8), "<i8")
+    words[merged["place"].to_numpy()] = merged["word"].to_numpy()
+    return words.view(np.uint8)[:size]
+
+
+def _passing(keys: DataFrame, depth: int, bits: np.ndarray) -> DataFrame:
+    shared = keys.sparkSession.sparkContext.broadcast(bits)
+
+    def sift(batch: pa.RecordBatch) -> dict:
+        high, low = batch["high"].to_numpy(), batch["low"].to_numpy()
+        passing = _passes(shared.value, depth, high, low)
+        return {"high": high[passing], "low": low[passing]}
+
+    return map_tasks(keys, lambda batches: map(sift, batches), _HASHES)

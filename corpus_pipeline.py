@@ -6,20 +6,20 @@ empty, texts of any length are used whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.core.workspace import output_folder
-from tidegauge.llm import jobs
-from tidegauge.llm.exact_dedup import ExactDedup
-from tidegauge.llm.mixing import mix_sources
-from tidegauge.llm.simhash_dedup import drop_near_duplicates
-from tidegauge.llm.tables import read_corpus_table
-from tidegauge.llm.toxicity import ToxicityScorer
+from tidegauge.llm.document_dedup import ExactDedup, drop_near_duplicates
+from tidegauge.llm.mixing import TRAINING_MIX, mix_sources
+from tidegauge.llm.tokens import END_ID, SEQUENCE_LENGTH, pack_documents
+from tidegauge.llm.toxicity import THRESHOLD, ToxicityScorer, is_held_out
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that resemble the folder's toxic examples."""
-    labels, labelled_texts = jobs.training_labels(spark, sf_dir), read_corpus_table(spark, sf_dir, "documents")
-    return ToxicityScorer().drop_toxic(docs, labels, jobs.TOXICITY_THRESHOLD, labelled_texts)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
+    labelled_texts = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return ToxicityScorer().drop_toxic(docs, labels, THRESHOLD, labelled_texts)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,17 +29,18 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_first_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked fingerprints, keep one row with the smallest id. Rows without an id stay."""
-    return drop_near_duplicates(docs, **jobs.SIMHASH)
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix draws it: never, once or twice, under the same id."""
-    return mix_sources(docs, jobs.SOURCE_MIX).whole_documents()
+    return mix_sources(docs, TRAINING_MIX).whole_documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, and return the pieces with their token ids."""
-    return jobs.packed_pieces(docs)
+    pieces = pack_documents(docs, END_ID, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -56,7 +57,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is written to ``<output_dir>/<stage>``, which must not exist yet, and reread from there.
     """
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")

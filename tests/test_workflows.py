@@ -79,7 +79,9 @@ def test_a_detector_sees_a_label_that_has_no_column(spark, tmp_path):
 
 @on("numeric_points", "odd")
 def test_an_unbounded_bucket_keeps_its_infinite_bound(run):
-    assert run.rows.bucket_bound.dropna().value_counts().index.tolist() == [math.inf, 2.5]
+    given = run.sql("SELECT try_cast(le AS DOUBLE) AS bound FROM metric_points WHERE isfinite(value) ORDER BY point_id")
+    assert {math.inf, 2.5} <= set(given.bound)
+    assert_array_equal(run.rows.sort_values("point_id").bucket_bound, given.bound)
 
 
 @on("all_label_anomalies")

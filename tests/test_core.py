@@ -27,7 +27,7 @@ def test_only_oversized_groups_are_cut_into_blocks(cramped):
 
 def test_both_kinds_of_group_go_through_the_same_steps(cramped):
     values = [np.arange(length) ** 2.0 for length in (20, 5, *[3, 2, 1] * 5)]
-    series = sequence(points_of(cramped, *values), SERIES, ["ts"]).with_totals(total="sum(value)")
+    series = sequence(points_of(cramped, *values), SERIES, ["ts"]).with_totals(total=F.sum("value"))
     rows = series.sliding(
         lambda rows, window: rows.withColumn("near", F.sum("value").over(window.rowsBetween(-4, 2))), 4, 2
     )

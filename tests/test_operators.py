@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.rows import START, column, points_of
 from tidegauge.core.sequences import sequence
-from tidegauge.core.workspace import materialise
 from tidegauge.model import METRIC, SERIES
 from tidegauge.operators import cleaning, columns, reports, splits
 from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
@@ -43,7 +42,7 @@ def test_fills_and_filling_twice_changes_nothing(spark, fill, expected):
 
 
 def test_labels_are_filled_backward_first(spark):
-    labelled = series_of(spark, range(4)).derive(job="array('a', NULL, 'b', NULL)[int(pos)]")
+    labelled = series_of(spark, range(4)).with_columns(job=F.lit(["a", None, "b", None])[F.col("pos")])
     assert column(cleaning.clean(labelled, other=["job"]).rows, "job") == ["a", "b", "b", "b"]
 
 
@@ -130,7 +129,7 @@ def test_thousands_of_nearly_equal_hosts_are_projected_as_by_a_full_decompositio
     table = pd.DataFrame({"point_id": range(len(hosts)), "value": rng.normal(size=len(hosts)), "instance": hosts})
     points = spark.createDataFrame(pa.table(table.astype({"instance": str}).assign(metric="m", job="node")))
     model = FeatureEncoder(["value"], ["instance", "job"]).fit(points)
-    found = principal_components(materialise(model.transform(points)), model.numbers, METRIC).toArrow()
+    found = principal_components(model.transform(points).checkpoint(), model.numbers, METRIC).toArrow()
 
     z, shares = brute_force.standardised(table.value)[:, 0], np.bincount(hosts) / len(hosts)
     mixed = np.bincount(hosts, z)[None] / len(hosts)
@@ -150,7 +149,7 @@ def test_a_matrix_that_is_too_large_for_a_task_gives_the_same_projection(spark):
         }
     )
     model = FeatureEncoder(["value"], ["job", "instance"]).fit(points)
-    features = materialise(model.transform(points))
+    features = model.transform(points).checkpoint()
     in_tasks, by_joins = (
         principal_components(features, model.numbers, METRIC, max_task_entries=limit).toPandas().sort_values("point_id")
         for limit in (10_000, 0)

@@ -8,7 +8,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tidegauge.core.files import write_table
 from tidegauge.plans.catalog import JOBS
 from tidegauge.session import build_session
 
@@ -26,7 +25,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[...
 
     result = job(build_session(options.master), options.input, **settings)
     if options.output:
-        write_table(result, f"{options.output.rstrip('/')}/result")
+        result.write.parquet(f"{options.output.rstrip('/')}/result", mode="overwrite")
     else:
         result.show()
 

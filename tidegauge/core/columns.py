@@ -1,6 +1,6 @@
-"""Shorthands for writing column formulas."""
+"""Referring to columns of any name, and computing costly ones once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -12,25 +12,10 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def quoted(name: str) -> str:
-    """Quote a column name for use in SQL text."""
+    """Quote a column name, so that a dot in it doesn't select a field."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def formula(expression: Column | str) -> Column:
-    """Accept a column or SQL text."""
-    return F.expr(expression) if isinstance(expression, str) else expression
-
-
-def named(**formulas: Column | str) -> list[Column]:
-    """Columns for ``select`` or ``agg``, each named by its keyword."""
-    return [formula(expression).alias(name) for name, expression in formulas.items()]
-
-
-def derive(rows: DataFrame, /, **formulas: Column | str) -> DataFrame:
-    """Add or replace columns, each named by its keyword."""
-    return rows.withColumns({name: formula(expression) for name, expression in formulas.items()})
-
-
-def once(costly: Column | str) -> Column:
+def once(costly: Column) -> Column:
     """The same column, computed only once. Spark would copy a plain expression into every filter on it."""
-    return F.explode(F.array(formula(costly)))
+    return F.explode(F.array(costly))

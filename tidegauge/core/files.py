@@ -110,7 +110,7 @@ def store_once(spark: SparkSession, path: str, schema: StructType | str, compute
     """Read the table at ``path``. Unless an earlier run finished writing it, compute and write it first."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not Folder(spark, path).is_complete():
-        write_table(compute().select(*schema.names), path)
+        compute().select(*schema.names).write.parquet(path, mode="overwrite")
     return read_stored(spark, path, schema)
 
 

@@ -11,13 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, formula, named, quoted
+from tidegauge.core.columns import quoted
 from tidegauge.core.lookups import attach
 from tidegauge.core.tasks import Arrays, map_groups, merge_parts, pack
-from tidegauge.core.workspace import materialise
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
-Aggregates = Mapping[str, Column | str]
+Aggregates = Mapping[str, Column]
 Searches = Mapping[str, str]
 
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -50,12 +49,12 @@ class WholeGroups:
     def number(self, rows: DataFrame) -> DataFrame:
         window = self._window()
         length = F.count("*").over(window.rowsBetween(*_ALL_ROWS))
-        return derive(rows, pos=F.row_number().over(window).cast("long") - 1, length=length)
+        return rows.withColumns({"pos": F.row_number().over(window).cast("long") - 1, "length": length})
 
     def one_per_place(self, rows: DataFrame, rank: str, lowest: bool) -> DataFrame:
         window, shift = self._window().orderBy(*self.order, rank), F.lag if lowest else F.lead
         repeats = reduce(and_, (shift(name).over(window) == F.col(name) for name in self.order))
-        return derive(rows, _repeats=repeats).where("_repeats IS NOT TRUE").drop("_repeats")
+        return rows.withColumn("_repeats", repeats).where(~F.col("_repeats").eqNullSafe(True)).drop("_repeats")
 
     def sliding(self, rows: DataFrame, step: WindowStep, before: int, after: int) -> DataFrame:
         return step(rows, self._window())
@@ -66,7 +65,7 @@ class WholeGroups:
         return _over(_over(rows, part, aggregates), whole, overall)
 
     def nearest(self, rows: DataFrame, earlier: Searches, later: Searches) -> DataFrame:
-        return derive(rows, **_nearest_in(self._window(), earlier, later))
+        return rows.withColumns(_nearest_in(self._window(), earlier, later))
 
     def highest_before(self, rows: DataFrame, name: str, column: str) -> DataFrame:
         return rows.withColumn(name, F.max(column).over(self._window().rowsBetween(*_EARLIER_ROWS)))
@@ -100,16 +99,21 @@ class BlockedGroups:
         """Count rows within sorted ranges, then shift each range by the group's rows before it."""
         keys = [*self.by, *self.order]
         in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        ranged = materialise(derive(in_order, _range="spark_partition_id()", _row="monotonically_increasing_id()"))
-        pieces = ranged.groupBy(*self.by, "_range").agg(*named(_size="count(*)", _end="max(_row) + 1"))
+        ranged = (
+            in_order.withColumns(
+                {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+            ).checkpoint()
+        )
+        pieces = ranged.groupBy(*self.by, "_range").agg(F.count("*").alias("_size"), (F.max("_row") + 1).alias("_end"))
         window = Window.partitionBy(*self.by).orderBy("_range")
-        shifts = derive(
-            pieces,
-            _shift=F.sum("_size").over(window) - F.col("_end"),
-            length=F.sum("_size").over(window.rowsBetween(*_ALL_ROWS)),
+        shifts = pieces.withColumns(
+            {
+                "_shift": F.sum("_size").over(window) - F.col("_end"),
+                "length": F.sum("_size").over(window.rowsBetween(*_ALL_ROWS)),
+            }
         )
         shifted = attach(ranged, shifts.drop("_size", "_end"), [*self.by, "_range"])
-        return shifted.select(*map(quoted, rows.columns), F.expr("_row + _shift AS pos"), "length")
+        return shifted.select(*map(quoted, rows.columns), (F.col("_row") + F.col("_shift")).alias("pos"), "length")
 
     def one_per_place(self, rows: DataFrame, rank: str, lowest: bool) -> DataFrame:
         """Repeats are merged where they lie, so any number of them can share a place."""
@@ -119,29 +123,41 @@ class BlockedGroups:
         return kept.select(*rows.columns)
 
     def sliding(self, rows: DataFrame, step: WindowStep, before: int, after: int) -> DataFrame:
-        return step(self._with_context(rows, before, after), self._window()).where("_own").drop("_block", "_own")
+        return step(self._with_context(rows, before, after), self._window()).where(F.col("_own")).drop("_block", "_own")
 
     def totals(self, rows: DataFrame, within: Sequence[str], aggregates: Aggregates, overall: Aggregates) -> DataFrame:
         """The totals take a pass of their own over just the columns they need. One copy per block salts the join."""
         keys, rows = [*self.by, *within], self._in_blocks(rows)
-        totals = rows.groupBy(*keys).agg(*named(**aggregates, _block="max(_block)", _first="min(pos)"))
+        totals = rows.groupBy(*keys).agg(
+            *[column.alias(name) for name, column in aggregates.items()],
+            F.max("_block").alias("_block"),
+            F.min("pos").alias("_first"),
+        )
         totals = _over(totals.withColumnRenamed("_first", "pos"), Window.partitionBy(*self.by), overall).drop("pos")
-        return attach(rows, derive(totals, _block="explode(sequence(0L, _block))"), [*keys, "_block"]).drop("_block")
+        return (
+            attach(
+                rows, totals.withColumn("_block", F.explode(F.sequence(F.lit(0), "_block"))), [*keys, "_block"]
+            ).drop("_block")
+        )
 
     def nearest(self, rows: DataFrame, earlier: Searches, later: Searches) -> DataFrame:
         """The blocks' outermost known cells form a much shorter sequence, which is searched the same way."""
         outermost = {
-            f"_edge{name}": f"{pick}({quoted(column)}, pos) FILTER (WHERE {quoted(column)} IS NOT NULL)"
-            for pick, searches in (("max_by", earlier), ("min_by", later))
+            f"_edge{name}": pick(quoted(column), F.when(F.col(quoted(column)).isNotNull(), F.col("pos")))
+            for pick, searches in ((F.max_by, earlier), (F.min_by, later))
             for name, column in searches.items()
         }
         rows = self._in_blocks(rows)
-        edges = rows.groupBy(*self.by, "_block").agg(*named(**outermost)).withColumnRenamed("_block", "pos")
+        edges = (
+            rows.groupBy(*self.by, "_block")
+            .agg(*[column.alias(name) for name, column in outermost.items()])
+            .withColumnRenamed("_block", "pos")
+        )
         far_earlier, far_later = ({f"_far{name}": f"_edge{name}" for name in side} for side in (earlier, later))
         found = self._layout_of_blocks().nearest(edges, far_earlier, far_later)
         rows = attach(rows, found.drop(*outermost).withColumnRenamed("pos", "_block"), [*self.by, "_block"])
         near = _nearest_in(self._window(), earlier, later)
-        rows = derive(rows, **{name: F.coalesce(cell, f"_far{name}") for name, cell in near.items()})
+        rows = rows.withColumns({name: F.coalesce(cell, f"_far{name}") for name, cell in near.items()})
         return rows.drop("_block", *(f"_far{name}" for name in near))
 
     def highest_before(self, rows: DataFrame, name: str, column: str) -> DataFrame:
@@ -176,26 +192,30 @@ class BlockedGroups:
         return BlockedGroups(self.by, ("pos",), self._block_count(), self.block_rows)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, _block=f"pos div {self.block_rows}")
+        return rows.withColumn("_block", F.floor(F.col("pos") / self.block_rows))
 
     def _with_context(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """Each row in its ``_own`` block, and as a copy in the blocks that need to see it."""
         size = max(self.block_rows, before + after)
-        first, last = f"greatest(pos - {after}, 0) div {size}", f"least(pos + {before}, length - 1) div {size}"
-        copies = derive(rows, _block=f"explode(sequence({first}, {last}))")
-        return derive(copies, _own=f"_block = pos div {size}")
+        first, last = (
+            F.floor(F.greatest(F.col("pos") - after, F.lit(0)) / size),
+            F.floor(F.least(F.col("pos") + before, F.col("length") - 1) / size),
+        )
+        copies = rows.withColumn("_block", F.explode(F.sequence(first, last)))
+        return copies.withColumn("_own", F.col("_block") == F.floor(F.col("pos") / size))
 
 
 Layout = WholeGroups | BlockedGroups
 
 
 def _over(rows: DataFrame, window: WindowSpec, aggregates: Aggregates) -> DataFrame:
-    return derive(rows, **{name: formula(total).over(window) for name, total in aggregates.items()})
+    return rows.withColumns({name: total.over(window) for name, total in aggregates.items()})
 
 
 def _nearest_in(window: WindowSpec, earlier: Searches, later: Searches) -> dict[str, Column]:
     # A frame that reaches to the end of the window would be evaluated anew for every row.
     preceding = window.rowsBetween(*_EARLIER_ROWS)
     before = {name: F.last(quoted(column), True).over(preceding) for name, column in earlier.items()}
+    # PySpark's ``lead`` has no option to skip nulls, so this one is SQL.
     after = {name: F.expr(f"lead({quoted(column)}) IGNORE NULLS").over(window) for name, column in later.items()}
     return before | after

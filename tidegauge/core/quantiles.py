@@ -8,10 +8,9 @@ are usually enough, and no other row is shuffled.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup
 from tidegauge.session import max_group_rows
 
@@ -19,8 +18,6 @@ from tidegauge.session import max_group_rows
 CELLS_PER_DOUBLING = 32
 CELLS_PER_REFINEMENT = 4096
 
-_CELL_CONTENT = {"_size": "count(*)", "_low": "min(_value)", "_high": "max(_value)"}
-
 
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float], interpolate: bool = True
@@ -31,24 +28,25 @@ def exact_quantiles(
     linearly or, without ``interpolate``, the lower one. ``rows`` is read more than once.
     """
     values = _finite_values(rows, by, column)
-    crowded = f"count_if(_low < _high AND _size > {max_group_rows(rows.sparkSession)})"
+    crowded = F.count_if((F.col("_low") < F.col("_high")) & (F.col("_size") > max_group_rows(rows.sparkSession)))
     targets = Lookup(_first_targets(values, by, list(quantiles.values())), by, crowded=crowded)
     while targets.measured["crowded"]:
         targets = Lookup(_narrowed(values, targets), by, crowded=crowded)
 
-    def value_of(target: int) -> str:
+    def value_of(target: int) -> Column:
         # A cell of equal values needn't be listed, however many they are.
-        own = f"FILTER (WHERE _target = {target})"
-        listed = f"sort_array(collect_list(if(_low < _high, _value, NULL)) {own})"
-        return f"coalesce(get({listed}, int(max(if(_low < _high, _rank, 0)) {own})), max(_low) {own})"
+        is_own, varies = F.col("_target") == target, F.col("_low") < F.col("_high")
+        listed = F.sort_array(F.collect_list(F.when(is_own & varies, F.col("_value"))))
+        rank = F.max(F.when(is_own & varies, F.col("_rank"))).cast("int")
+        return F.coalesce(F.get(listed, rank), F.max(F.when(is_own, F.col("_low"))))
 
-    def quantile(index: int) -> str:
+    def quantile(index: int) -> Column:
         lower, upper = value_of(2 * index), value_of(2 * index + 1)
-        fraction = f"max(_fraction) FILTER (WHERE _target = {2 * index})"
-        return f"{lower} + {fraction} * ({upper} - {lower})" if interpolate else lower
+        fraction = F.max(F.when(F.col("_target") == 2 * index, F.col("_fraction")))
+        return lower + fraction * (upper - lower) if interpolate else lower
 
     found = {name: quantile(index) for index, name in enumerate(quantiles)}
-    return _in_target_cells(values, targets).groupBy(*by).agg(*named(**found))
+    return _in_target_cells(values, targets).groupBy(*by).agg(*[column.alias(name) for name, column in found.items()])
 
 
 def approximate_quantiles(
@@ -57,40 +55,53 @@ def approximate_quantiles(
     """Like ``exact_quantiles`` in one scan: each rank is off by ``rank_error`` times n at most."""
     estimates = F.percentile_approx("_value", list(quantiles.values()), int(2 / rank_error))
     found = _finite_values(rows, by, column).groupBy(*by).agg(estimates.alias("_found"))
-    return found.select(*by, *named(**{name: f"_found[{index}]" for index, name in enumerate(quantiles)}))
+    return found.select(*by, *[F.col("_found")[index].alias(name) for index, name in enumerate(quantiles)])
 
 
 def _finite_values(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    return rows.select(*by, F.col(column).cast("double").alias("_value")).where("abs(_value) < double('inf')")
+    return rows.select(*by, F.col(column).cast("double").alias("_value")).where(F.abs("_value") < float("inf"))
+
+
+def _cell_content() -> list[Column]:
+    return [F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
 
 
 def _first_targets(values: DataFrame, by: Sequence[str], probabilities: list[float]) -> DataFrame:
     """Two targets per quantile, the ranks on either side of it, each with the cell that holds it."""
-    cell = named(_sign="signum(_value)", _cell=f"floor(log2(abs(_value)) * {CELLS_PER_DOUBLING})")
-    cells = values.groupBy(*by, *cell).agg(*named(**_CELL_CONTENT))
+    cell = [F.signum("_value").alias("_sign"), F.floor(F.log2(F.abs("_value")) * CELLS_PER_DOUBLING).alias("_cell")]
+    cells = values.groupBy(*by, *cell).agg(*_cell_content())
     rising = Window.partitionBy(*by).orderBy("_low")
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = derive(cells, _through=F.sum("_size").over(rising), _total=F.sum("_size").over(whole))
-    places = ", ".join(f"{float(p)!r}D * (_total - 1)" for p in probabilities for _ in range(2))
-    wanted = cells.selectExpr("*", f"posexplode(array({places})) AS (_target, _place)")
-    ranks = derive(wanted, _fraction="_place % 1", _rank="if(_target % 2 = 0, floor(_place), ceil(_place))")
+    cells = cells.withColumns({"_through": F.sum("_size").over(rising), "_total": F.sum("_size").over(whole)})
+    places = F.array(*[float(p) * (F.col("_total") - 1) for p in probabilities for _ in range(2)])
+    wanted = cells.select("*", F.posexplode(places).alias("_target", "_place"))
+    ranks = wanted.withColumns(
+        {
+            "_fraction": F.col("_place") % 1,
+            "_rank": F.when(F.col("_target") % 2 == 0, F.floor("_place")).otherwise(F.ceil("_place")),
+        }
+    )
     return _cell_of_rank(ranks, by)
 
 
 def _narrowed(values: DataFrame, targets: Lookup) -> DataFrame:
     """The same targets, each with a much smaller cell."""
     target = [*targets.keys, "_target"]
-    cell = F.expr(f"floor(try_divide(_value - _low, _high - _low) * {CELLS_PER_REFINEMENT})")
-    cells = _in_target_cells(values, targets).groupBy(*target, "_fraction", "_rank", cell).agg(*named(**_CELL_CONTENT))
+    cell = F.floor(F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low")) * CELLS_PER_REFINEMENT)
+    cells = _in_target_cells(values, targets).groupBy(*target, "_fraction", "_rank", cell).agg(*_cell_content())
     rising = Window.partitionBy(*target).orderBy("_low")
-    return _cell_of_rank(derive(cells, _through=F.sum("_size").over(rising)), targets.keys)
+    return _cell_of_rank(cells.withColumn("_through", F.sum("_size").over(rising)), targets.keys)
 
 
 def _in_target_cells(values: DataFrame, targets: Lookup) -> DataFrame:
-    return targets.attach_to(values, "inner").where("_value BETWEEN _low AND _high")
+    return targets.attach_to(values, "inner").where(F.col("_value").between(F.col("_low"), F.col("_high")))
 
 
 def _cell_of_rank(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Keep the cell that holds each rank, and count the rank from the start of that cell."""
-    holding = derive(cells, _rank="_rank - (_through - _size)").where("_rank >= 0 AND _rank < _size")
-    return holding.select(*by, "_target", "_fraction", "_rank", *_CELL_CONTENT)
+    holding = (
+        cells.withColumn("_rank", F.col("_rank") - (F.col("_through") - F.col("_size"))).where(
+            (F.col("_rank") >= 0) & (F.col("_rank") < F.col("_size"))
+        )
+    )
+    return holding.select(*by, "_target", "_fraction", "_rank", "_size", "_low", "_high")

@@ -14,8 +14,8 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.layouts import Aggregates, BlockedGroups, Layout, Reduction, Searches, WholeGroups, WindowStep
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.tasks import Arrays, extended, result_schema, to_arrays
@@ -35,7 +35,7 @@ def sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str], longest:
 
 def materialised_sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Sequences:
     """``sequence`` for rows that must be computed only once. If they are few, their groups aren't measured."""
-    rows, measured = checkpoint_measured(rows, count="count(*)")
+    rows, measured = checkpoint_measured(rows, count=F.count("*"))
     all_fit = measured["count"] <= max_group_rows(rows.sparkSession)
     return sequence(rows, by, order, measured["count"] if all_fit else None)
 
@@ -45,10 +45,10 @@ def lay_out(rows: DataFrame, by: Sequence[str], longest: int | None = None) -> S
     by, limit = tuple(by), max_group_rows(rows.sparkSession)
     block_rows = max(limit // _BLOCKS_PER_TASK, 2)
     # Once one group has to be cut, so is every group that is longer than a block, to even out the tasks.
-    is_large, mostly_large = f"_size > {block_rows}", True
+    is_large, mostly_large = F.col("_size") > block_rows, True
     if longest is None:
-        measures = "coalesce(max(_size), 0)", f"2 * sum(_size) FILTER (WHERE {is_large}) >= sum(_size)"
-        longest, mostly_large = _sizes(rows, by).selectExpr(*measures).first()
+        measures = F.coalesce(F.max("_size"), F.lit(0)), 2 * F.sum(F.when(is_large, F.col("_size"))) >= F.sum("_size")
+        longest, mostly_large = _sizes(rows, by).select(*measures).first()
 
     whole, blocked = WholeGroups(by, ()), BlockedGroups(by, (), longest, block_rows)
     if longest <= limit:
@@ -61,11 +61,11 @@ def lay_out(rows: DataFrame, by: Sequence[str], longest: int | None = None) -> S
 
 def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
     """The number of rows in the largest group."""
-    return _sizes(rows, by).selectExpr("coalesce(max(_size), 0)").first()[0]
+    return _sizes(rows, by).select(F.coalesce(F.max("_size"), F.lit(0))).first()[0]
 
 
 def _sizes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*by).agg(*named(_size="count(*)"))
+    return rows.groupBy(*by).agg(F.count("*").alias("_size"))
 
 
 @dataclass(frozen=True)
@@ -93,32 +93,32 @@ class Sequences:
         """Apply a step that works row by row. It must keep the order's columns, and leave no holes in ``pos``."""
         return self._each(lambda _, rows: step(rows))
 
-    def derive(self, **formulas: Column | str) -> Sequences:
+    def with_columns(self, **columns: Column) -> Sequences:
         """Add or replace columns that depend on the row alone."""
-        return self.transform(lambda rows: derive(rows, **formulas))
+        return self.transform(lambda rows: rows.withColumns(columns))
 
     def drop(self, *columns: str) -> Sequences:
         """Remove columns."""
         return self.transform(lambda rows: rows.drop(*columns))
 
-    def groups_where(self, condition: str) -> Sequences:
+    def groups_where(self, condition: Column) -> Sequences:
         """Keep whole groups, by a condition that is the same for all rows of a group."""
         return self.transform(lambda rows: rows.where(condition))
 
-    def where(self, condition: Column | str) -> Sequences:
+    def where(self, condition: Column) -> Sequences:
         """Keep some rows, and number them anew."""
         return self.transform(lambda rows: rows.where(condition).drop("pos", "length"))._numbered()
 
-    def skip(self, count: int | str) -> Sequences:
+    def skip(self, count: int | Column) -> Sequences:
         """Drop each group's first rows. ``count`` is a number, or a column that is constant in a group."""
-        later = self.transform(lambda rows: rows.where(f"pos >= {count}"))
-        return later.derive(pos=f"pos - {count}", length=f"length - {count}")
+        later = self.transform(lambda rows: rows.where(F.col("pos") >= count))
+        return later.with_columns(pos=F.col("pos") - count, length=F.col("length") - count)
 
     def sliding(self, step: WindowStep, before: int = 0, after: int = 0) -> Sequences:
         """Apply window functions that look at most ``before`` rows back and ``after`` rows ahead."""
         return self._each(lambda layout, rows: layout.sliding(rows, step, before, after))
 
-    def with_totals(self, *within: str, overall: Aggregates | None = None, **aggregates: Column | str) -> Sequences:
+    def with_totals(self, *within: str, overall: Aggregates | None = None, **aggregates: Column) -> Sequences:
         """Append aggregates over the whole group, or over its few parts with equal ``within`` columns.
 
         ``overall`` sums the parts up. It may use their aggregates, and must pick each part's first row by ``pos``.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup
 from tidegauge.session import core_count, max_group_rows
 
@@ -124,7 +123,7 @@ def merge_parts(
         return {"state": [pack(merged(group))]}
 
     while parts > FAN_IN:
-        branches = derive(partials, _branch=f"_part div {FAN_IN}")
+        branches = partials.withColumn("_branch", F.floor(F.col("_part") / FAN_IN))
         states = map_groups(branches, [*by, "_branch"], merge_branch, "state binary", "_part")
         partials = states.withColumnRenamed("_branch", "_part")
         parts = math.ceil(parts / FAN_IN)
@@ -181,9 +180,11 @@ def _places_by_key(table: pa.Table, by: list[str]) -> Iterator[tuple[tuple, np.n
 def _shards_with_models(rows: DataFrame, models: Lookup) -> PandasCogroupedOps:
     by = models.keys
     limit = max_group_rows(rows.sparkSession)
-    sizes = Lookup(rows.groupBy(*by).agg(*named(_shards=f"ceil(count(*) / {limit})")), by)
-    shards = derive(sizes.attach_to(rows), _shard="pmod(xxhash64(point_id), _shards)").drop("_shards")
-    copies = sizes.attach_to(models.rows, "inner").select(
-        *by, "model", F.expr("explode(sequence(0L, _shards - 1)) AS _shard")
+    sizes = Lookup(rows.groupBy(*by).agg(F.ceil(F.count("*") / limit).alias("_shards")), by)
+    shards = sizes.attach_to(rows).withColumn("_shard", F.pmod(F.xxhash64("point_id"), "_shards")).drop("_shards")
+    copies = (
+        sizes.attach_to(models.rows, "inner").select(
+            *by, "model", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")
+        )
     )
     return paired_groups(shards, copies, [*by, "_shard"])

@@ -11,8 +11,6 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tidegauge.core.columns import named
-
 _OBSERVATION_WAIT_S = 30
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -33,34 +31,29 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen.rstrip("/") if chosen else f"{ensure_checkpoint_dir(spark)}/output-{uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, and keep them where they survive the loss of an executor."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def checkpoint_iterate(rows: DataFrame) -> DataFrame:
-    """``materialise`` for a table that a loop joins again and again.
+    """Checkpoint a table that a loop joins again and again.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies. Caching measures the real size.
     """
     cached = rows.persist()
     cached.count()
-    kept = materialise(cached.select("*"))
+    kept = cached.select("*").checkpoint()
     cached.unpersist()
     return kept
 
 
-def checkpoint_measured(rows: DataFrame, /, **measures: Column | str) -> tuple[DataFrame, dict]:
-    """Like ``materialise``, and evaluate some aggregates over all rows in the same pass."""
-    observation = Observation()
-    kept = materialise(rows.observe(observation, *named(**measures)))
+def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint the rows, and evaluate some aggregates over them in the same pass."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    observation, aggregates = Observation(), [measure.alias(name) for name, measure in measures.items()]
+    kept = rows.observe(observation, *aggregates).checkpoint()
     # Observed values come through the event queue, which a very busy cluster can overflow.
     observed: list[dict] = []
     waiting = Thread(target=lambda: observed.append(observation.get), daemon=True)
     waiting.start()
     waiting.join(_OBSERVATION_WAIT_S)
-    return kept, observed[0] if observed else kept.agg(*named(**measures)).first().asDict()
+    return kept, observed[0] if observed else kept.agg(*aggregates).first().asDict()
 
 
 @contextmanager

@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import named
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import materialised_sequence
 from tidegauge.functions.times import bucket_start
@@ -16,25 +15,36 @@ from tidegauge.model import SERIES, TOLERANCE
 def fit_bands(points: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     """The ``mean`` and sample standard deviation ``sd`` of each group whose finite values vary."""
     moments = points.groupBy(*by).agg(
-        *named(mean="avg(value)", sd="stddev_samp(value)", varies="min(value) < max(value)")
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("sd"),
+        (F.min("value") < F.max("value")).alias("varies"),
     )
-    return moments.where("varies AND sd > 0").drop("varies")
+    return moments.where(F.col("varies") & (F.col("sd") > 0)).drop("varies")
 
 
 def band_violations(points: DataFrame, bands: Lookup, threshold: float) -> DataFrame:
     """The points more than ``threshold`` deviations from their mean, with that distance as ``score``."""
-    scored = bands.attach_to(points, "inner").select(*points.columns, *named(score="abs(value - mean) / sd"))
-    return scored.where(f"score - {threshold}D > {TOLERANCE}D")
+    scored = (
+        bands.attach_to(points, "inner").select(
+            *points.columns, (F.abs(F.col("value") - F.col("mean")) / F.col("sd")).alias("score")
+        )
+    )
+    return scored.where(F.col("score") - threshold > TOLERANCE)
 
 
 def merge_incidents(intervals: DataFrame, gap: timedelta, by: Sequence[str] = SERIES) -> DataFrame:
     """Join intervals (``start_ts``, ``end_ts``, ``points``, ``score``) that lie less than ``gap`` apart."""
     # Those that start in the same bucket always belong together, so they are merged before anything is sorted.
     pieces = intervals.groupBy(*by, bucket_start("start_ts", gap).alias("_bucket")).agg(
-        *named(start_ts="min(start_ts)", end_ts="max(end_ts)", points="sum(points)", score="max(score)")
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("points").alias("points"),
+        F.max("score").alias("score"),
     )
     reached = materialised_sequence(pieces, by, ["_bucket"]).with_highest_before("_reach", "end_ts")
     opens = F.when(F.col("start_ts") < F.col("_reach") + gap, None).otherwise(F.col("start_ts"))
-    marked = reached.derive(_opens=opens).with_nearest(earlier={"_opened": "_opens"}, later={})
+    marked = reached.with_columns(_opens=opens).with_nearest(earlier={"_opened": "_opens"}, later={})
     incidents = marked.rows.groupBy(*by, F.coalesce("_opens", "_opened").alias("start_ts"))
-    return incidents.agg(*named(end_ts="max(end_ts)", points="sum(points)", score="max(score)"))
+    return incidents.agg(
+        F.max("end_ts").alias("end_ts"), F.sum("points").alias("points"), F.max("score").alias("score")
+    )

@@ -6,16 +6,15 @@ features before it are then known to differ, which costs the weight of the one r
 So a list is sorted by this cost and then by the free number, and a tree of those bounds leads to its blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup, attach
 from tidegauge.core.sequences import sequence
-from tidegauge.core.workspace import materialise, checkpoint_measured
+from tidegauge.core.workspace import checkpoint_measured
 
 _FAN_OUT = 64
 # A block must promise more than rounding can explain.
@@ -31,43 +30,68 @@ class RowLists:
 
     def __init__(self, rows: DataFrame, queries: DataFrame, by: Sequence[str], longest: int, block_rows: int):
         def entries(some: DataFrame) -> DataFrame:
-            return derive(
-                derive(some, _first="explode(sequence(0, size(_codes)))"),
-                _list=f"xxhash64({', '.join(by)}, _first, get(_codes, _first))",
-                _is_rare=f"coalesce(get(_counts, _first) <= {block_rows}, false)",
+            return some.withColumn("_first", F.explode(F.sequence(F.lit(0), F.size("_codes")))).withColumns(
+                {
+                    "_list": F.xxhash64(*by, "_first", F.get("_codes", F.col("_first"))),
+                    "_is_rare": F.coalesce(F.get("_counts", F.col("_first")) <= block_rows, F.lit(False)),
+                }
             )
 
-        def total(term: str) -> str:
-            return f"aggregate(transform(_weights, (weight, at) -> {term}), 0D, (total, term) -> total + term)"
+        def total(term: Callable[[Column, Column], Column]) -> Column:
+            return F.aggregate(F.transform("_weights", term), F.lit(0.0), lambda so_far, more: so_far + more)
 
-        cost = f"if(_is_rare, 0, {total('if(at < _first, weight, 0)')})"
-        is_searched_first = f"_counts[at] <= {block_rows} AND if(_is_rare, at < _first, at > _first)"
-        other_rare = total(f"if({is_searched_first}, _floors[at], 0)")
-        least_cost = f"if(_is_rare, 0, {total('if(at < _first, _floors[at] - weight, 0)')})"
-        wishes = derive(entries(queries), _floor=f"{cost} + {other_rare}").where(f"_floor + {least_cost} < _best")
-        self.wishes = materialise(wishes.select("point_id", "_list", "_floor", "_free", "_best"))
+        first, is_rare, floors = F.col("_first"), F.col("_is_rare"), F.col("_floors")
+
+        def is_searched_first(at: Column) -> Column:
+            return (F.col("_counts")[at] <= block_rows) & F.when(is_rare, at < first).otherwise(at > first)
+
+        skipped_weights = total(lambda weight, at: F.when(at < first, weight).otherwise(0))
+        skipped_floors = total(lambda weight, at: F.when(at < first, floors[at] - weight).otherwise(0))
+        other_rare = total(lambda _, at: F.when(is_searched_first(at), floors[at]).otherwise(0))
+        cost, least_cost = F.when(is_rare, 0).otherwise(skipped_weights), F.when(is_rare, 0).otherwise(skipped_floors)
+        wishes = (
+            entries(queries)
+            .withColumn("_floor", cost + other_rare)
+            .where(F.col("_floor") + least_cost < F.col("_best"))
+        )
+        self.wishes = wishes.select("point_id", "_list", "_floor", "_free", "_best").checkpoint()
 
         listed = attach(entries(rows), self.wishes.select("_list").distinct(), ["_list"], "semi")
-        numbered = sequence(derive(listed, _cost=cost), ["_list"], ["_cost", "_free", "point_id"], longest).rows
-        blocks = derive(numbered, _block=f"pos div {block_rows}").drop("_floors", "_counts")
-        self.rows, measured = checkpoint_measured(blocks, last="coalesce(max(_block), 0)")
+        numbered = sequence(listed.withColumn("_cost", cost), ["_list"], ["_cost", "_free", "point_id"], longest).rows
+        blocks = numbered.withColumn("_block", F.floor(F.col("pos") / block_rows)).drop("_floors", "_counts")
+        self.rows, measured = checkpoint_measured(blocks, last=F.coalesce(F.max("_block"), F.lit(0)))
 
         self._levels: list[Lookup] = []
-        nodes = self.rows.selectExpr("_list", "_block AS _node", "_cost", "_free AS _low", "_free AS _high")
+        nodes = self.rows.select(
+            "_list",
+            F.col("_block").alias("_node"),
+            "_cost",
+            F.col("_free").alias("_low"),
+            F.col("_free").alias("_high"),
+        )
         while not self._levels or measured["last"] >= _FAN_OUT ** len(self._levels):
-            children = nodes.groupBy("_list", *named(_child="_node", _node=f"_node div {_FAN_OUT}"))
-            bounds = children.agg(*named(_cost="min(_cost)", _low="min(_low)", _high="max(_high)"))
+            children = nodes.groupBy(
+                "_list", F.col("_node").alias("_child"), F.floor(F.col("_node") / _FAN_OUT).alias("_node")
+            )
+            bounds = children.agg(
+                F.min("_cost").alias("_cost"), F.min("_low").alias("_low"), F.max("_high").alias("_high")
+            )
             self._levels.insert(0, Lookup(bounds, ["_list", "_node"]))
             nodes = self._levels[0].rows
 
     def promising_blocks(self, wishes: DataFrame, beam: int) -> DataFrame:
         """Per wish, up to ``beam`` blocks that could hold a nearer row; and a null ``_block`` if there may be more."""
-        gain = f"_best * {_NEARER}D - _floor - _cost - pow(greatest(_low - _free, _free - _high, 0), 2)"
+        gain = (
+            F.col("_best") * _NEARER
+            - F.col("_floor")
+            - F.col("_cost")
+            - F.pow(F.greatest(F.col("_low") - F.col("_free"), F.col("_free") - F.col("_high"), F.lit(0)), 2)
+        )
         rank = F.row_number().over(Window.partitionBy("point_id", "_list").orderBy(F.desc("_gain"), "_node"))
-        reached, marks = derive(wishes, _node="0L"), []
+        reached, marks = wishes.withColumn("_node", F.lit(0).cast("long")), []
         for level in self._levels:
-            children = derive(level.attach_to(reached, "inner"), _gain=gain, _node="_child")
-            ranked = derive(children.where("_gain > 0"), _rank=rank).where(f"_rank <= {beam + 1}")
-            marks.append(ranked.where(f"_rank > {beam}").selectExpr("point_id", "_list", "bigint(NULL)"))
-            reached = ranked.where(f"_rank <= {beam}").select(*wishes.columns, "_node")
-        return reduce(DataFrame.union, marks, reached.selectExpr("point_id", "_list", "_node AS _block"))
+            children = level.attach_to(reached, "inner").withColumns({"_gain": gain, "_node": F.col("_child")})
+            ranked = children.where(F.col("_gain") > 0).withColumn("_rank", rank).where(F.col("_rank") <= beam + 1)
+            marks.append(ranked.where(F.col("_rank") > beam).select("point_id", "_list", F.lit(None).cast("long")))
+            reached = ranked.where(F.col("_rank") <= beam).select(*wishes.columns, "_node")
+        return reduce(DataFrame.union, marks, reached.select("point_id", "_list", F.col("_node").alias("_block")))

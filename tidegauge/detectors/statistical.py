@@ -8,11 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
 from tidegauge.core.lookups import attach, join_groups
 from tidegauge.core.quantiles import approximate_quantiles, exact_quantiles
 from tidegauge.core.sequences import Sequences
-from tidegauge.core.workspace import materialise
 from tidegauge.model import METRIC, TOLERANCE, PerMetric
 from tidegauge.operators.scaling import Scaler
 
@@ -21,7 +19,7 @@ _QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 def outside(value: str, low: str, high: str, tolerance: float = 0.0) -> Column:
     """Whether a value lies below ``low`` or above ``high`` by more than the tolerance. A null bound is open."""
-    return F.expr(f"coalesce({low} - {value} > {tolerance}D OR {value} - {high} > {tolerance}D, false)")
+    return F.coalesce((F.col(low) - F.col(value) > tolerance) | (F.col(value) - F.col(high) > tolerance), F.lit(False))
 
 
 def zscore(
@@ -34,9 +32,9 @@ def zscore(
     """Score by the distance from the mean, in population standard deviations; null in a group that doesn't vary."""
     scaler = Scaler.fit(points, [column], by)
     sd = scaler.statistic(column, "sd")
-    score = F.when(F.expr(f"{sd} > 0 AND {sd} >= {min_sd}D"), F.abs(scaler.standard(column)))
+    score = F.when((sd > 0) & (sd >= min_sd), F.abs(scaler.standard(column)))
     scored = scaler.attach_to(points).select(*points.columns, score.alias("score"))
-    return derive(scored, is_anomaly=F.coalesce(F.col("score") > PerMetric.of(threshold).column(), F.lit(False)))
+    return scored.withColumn("is_anomaly", F.coalesce(F.col("score") > PerMetric.of(threshold).column(), F.lit(False)))
 
 
 def interquartile_fences(
@@ -54,7 +52,12 @@ def interquartile_fences(
         quartiles = exact_quantiles(points, by, column, _QUARTILES)
     else:
         quartiles = approximate_quantiles(points, by, column, _QUARTILES, rank_error)
-    return derive(quartiles, lower_bound=f"q1 - {k}D * (q3 - q1)", upper_bound=f"q3 + {k}D * (q3 - q1)")
+    return quartiles.withColumns(
+        {
+            "lower_bound": F.col("q1") - k * (F.col("q3") - F.col("q1")),
+            "upper_bound": F.col("q3") + k * (F.col("q3") - F.col("q1")),
+        }
+    )
 
 
 def iqr(
@@ -66,10 +69,11 @@ def iqr(
     tolerance: float = 0.0,
 ) -> DataFrame:
     """Flag the values outside their ``interquartile_fences``. The score is the distance beyond the nearer one."""
-    return derive(
-        attach(points, interquartile_fences(points, k, by, column, rank_error), by),
-        score=f"greatest(lower_bound - {column}, {column} - upper_bound)",
-        is_anomaly=outside(column, "lower_bound", "upper_bound", tolerance),
+    return attach(points, interquartile_fences(points, k, by, column, rank_error), by).withColumns(
+        {
+            "score": F.greatest(F.col("lower_bound") - F.col(column), F.col(column) - F.col("upper_bound")),
+            "is_anomaly": outside(column, "lower_bound", "upper_bound", tolerance),
+        }
     )
 
 
@@ -80,15 +84,17 @@ def sigma_band(
 
     A fixed ``low`` or ``high`` bound replaces that side of the band.
     """
-    totals = series.with_totals(_mean="avg(value)", _sd="stddev_samp(value)", _low="min(value)", _high="max(value)")
-    centre = F.expr("if(_low = _high, _low, _mean)")
-    width = PerMetric.of(k).column() * F.expr("if(_low = _high, 0 * _sd, _sd)")
-    banded = totals.derive(
+    totals = series.with_totals(
+        _mean=F.avg("value"), _sd=F.stddev_samp("value"), _low=F.min("value"), _high=F.max("value")
+    )
+    centre = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(F.col("_mean"))
+    width = PerMetric.of(k).column() * F.when(F.col("_low") == F.col("_high"), 0 * F.col("_sd")).otherwise(F.col("_sd"))
+    banded = totals.with_columns(
         lower_bound=centre - width if low is None else F.lit(float(low)),
         upper_bound=centre + width if high is None else F.lit(float(high)),
     )
-    return banded.drop("_mean", "_sd", "_low", "_high").derive(
-        score="greatest(lower_bound - value, value - upper_bound)",
+    return banded.drop("_mean", "_sd", "_low", "_high").with_columns(
+        score=F.greatest(F.col("lower_bound") - F.col("value"), F.col("value") - F.col("upper_bound")),
         is_anomaly=outside("value", "lower_bound", "upper_bound", TOLERANCE),
     )
 
@@ -101,10 +107,11 @@ def band_violation(points: DataFrame, forecast: DataFrame, by: Sequence[str] = M
 
 def flag_outside_band(banded: DataFrame) -> DataFrame:
     """Score and flag rows that already have ``yhat_lower`` and ``yhat_upper``."""
-    return derive(
-        banded,
-        score="greatest(yhat_lower - value, value - yhat_upper)",
-        is_anomaly=outside("value", "yhat_lower", "yhat_upper", TOLERANCE),
+    return banded.withColumns(
+        {
+            "score": F.greatest(F.col("yhat_lower") - F.col("value"), F.col("value") - F.col("yhat_upper")),
+            "is_anomaly": outside("value", "yhat_lower", "yhat_upper", TOLERANCE),
+        }
     )
 
 
@@ -121,9 +128,9 @@ def percentile_cut(
     ``fit_on`` selects the rows that the threshold is taken from, such as the training rows. The
     scores are materialised, so whatever model made them runs once.
     """
-    scored = materialise(scored)
+    scored = scored.checkpoint()
     thresholds = exact_quantiles(
         scored if fit_on is None else scored.where(fit_on), by, column, {"threshold": quantile}
     )
-    above = f"coalesce({column} - threshold > {relative_tolerance}D * abs(threshold), false)"
-    return derive(attach(scored, thresholds, by), is_anomaly=above)
+    above = F.coalesce(F.col(column) - F.col("threshold") > relative_tolerance * F.abs("threshold"), F.lit(False))
+    return attach(scored, thresholds, by).withColumn("is_anomaly", above)

@@ -5,7 +5,6 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.sequences import Sequences
 from tidegauge.forecasting.decomposition import decompose
 from tidegauge.model import TOLERANCE, PerMetric
@@ -39,27 +38,34 @@ def rolling_zscore(series: Sequences, window: int | PerMetric = 10, threshold: f
             """The aggregate over the full window that ends ``skipped`` rows before the current one."""
             choices = []
             for width in set(widths.values):
-                applies = F.expr(f"_width = {width} AND pos >= {skipped + width - 1}")
+                applies = (F.col("_width") == width) & (F.col("pos") >= skipped + width - 1)
                 choices.append(F.when(applies, aggregate.over(in_order.rowsBetween(1 - width - skipped, -skipped))))
             return F.coalesce(*choices)
 
         mean, sd = F.avg("value"), F.stddev_samp("value")
         including = {"_mean": trailing(mean, 0), "_sd": trailing(sd, 0)}
-        return derive(rows, **including, window_mean=trailing(mean, 1), window_sd=trailing(sd, 1))
+        return rows.withColumns({**including, "window_mean": trailing(mean, 1), "window_sd": trailing(sd, 1)})
 
     # Equal values have a deviation of exactly 0, which makes the score null.
-    measured = series.derive(_width=widths.column()).sliding(step, before=max(widths.values))
-    scored = measured.derive(
-        score="try_divide(abs(value - _mean), _sd)", prior_score="try_divide(abs(value - window_mean), window_sd)"
+    measured = series.with_columns(_width=widths.column()).sliding(step, before=max(widths.values))
+    scored = measured.with_columns(
+        score=F.try_divide(F.abs(F.col("value") - F.col("_mean")), "_sd"),
+        prior_score=F.try_divide(F.abs(F.col("value") - F.col("window_mean")), "window_sd"),
     )
-    flagged = scored.derive(is_anomaly=f"coalesce(prior_score - {threshold}D > {TOLERANCE}D, false)")
+    flagged = scored.with_columns(is_anomaly=F.coalesce(F.col("prior_score") - threshold > TOLERANCE, F.lit(False)))
     return flagged.drop("_width", "_mean", "_sd")
 
 
 def seasonal_residual(series: Sequences, period: int, threshold: float = 2.5) -> Sequences:
     """``decompose`` each series, and score the residual by its distance from the mean residual."""
-    score = f"if(residual_sd >= {TOLERANCE}D, abs(residual - residual_mean) / residual_sd, NULL)"
-    return decompose(series, period).derive(score=score).derive(is_anomaly=f"coalesce(score > {threshold}D, false)")
+    score = F.when(
+        F.col("residual_sd") >= TOLERANCE, F.abs(F.col("residual") - F.col("residual_mean")) / F.col("residual_sd")
+    )
+    return (
+        decompose(series, period)
+        .with_columns(score=score)
+        .with_columns(is_anomaly=F.coalesce(F.col("score") > threshold, F.lit(False)))
+    )
 
 
 def bitmap_score(series: Sequences) -> Sequences:
@@ -68,29 +74,44 @@ def bitmap_score(series: Sequences) -> Sequences:
     Values become one of four ``symbol`` levels. The score is the squared distance between the
     counts of adjacent symbol pairs in the window before the point and in the one that starts at it.
     """
-    level = f"least({SYMBOLS - 1}, floor({SYMBOLS} * (value - _low) / (_high - _low)))"
-    symbolic = series.with_totals(_low="min(value)", _high="max(value)").derive(
-        symbol=f"int(if(_high > _low, {level}, 0))",
-        _width=f"greatest(1, least({MAX_PATTERN_WINDOW}, length div {POINTS_PER_WINDOW_POINT}))",
+    level = F.least(
+        F.lit(SYMBOLS - 1), F.floor(SYMBOLS * (F.col("value") - F.col("_low")) / (F.col("_high") - F.col("_low")))
+    )
+    symbolic = series.with_totals(_low=F.min("value"), _high=F.max("value")).with_columns(
+        symbol=F.when(F.col("_high") > F.col("_low"), level).otherwise(0).cast("int"),
+        _width=F.greatest(
+            F.lit(1), F.least(F.lit(MAX_PATTERN_WINDOW), F.floor(F.col("length") / POINTS_PER_WINDOW_POINT))
+        ),
     )
+
     # No count in a window reaches 256, so the four pairs that start with one symbol share a running sum.
-    counts = [
-        f"pow((shiftright(_before{first}, {8 * second}) & 255) - (shiftright(_after{first}, {8 * second}) & 255), 2)"
+    def pair_count(side: str, first: int, second: int) -> Column:
+        return F.shiftright(f"_{side}{first}", 8 * second).bitwiseAND(255)
+
+    distance = sum(
+        F.pow(pair_count("before", first, second) - pair_count("after", first, second), 2)
         for first, second in product(range(SYMBOLS), repeat=2)
-    ]
-    score = f"if(_width >= 2 AND pos BETWEEN _width AND length - _width, bigint({' + '.join(counts)}), 0)"
+    )
+    has_windows = (F.col("_width") >= 2) & F.col("pos").between(F.col("_width"), F.col("length") - F.col("_width"))
+    score = F.when(has_windows, distance.cast("long")).otherwise(0)
+    one_more = F.lit([256**symbol for symbol in range(SYMBOLS)])[F.col("symbol")]
 
     def step(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
         # A frame has a fixed size. On this scale the window of every series is equally long.
-        paired = derive(rows, _previous=F.lag("symbol").over(in_order), _scale=f"pos * {MAX_PATTERN_WINDOW} div _width")
+        paired = rows.withColumns(
+            {
+                "_previous": F.lag("symbol").over(in_order),
+                "_scale": F.floor(F.col("pos") * MAX_PATTERN_WINDOW / F.col("_width")),
+            }
+        )
         ends = (-MAX_PATTERN_WINDOW, -1, 0, MAX_PATTERN_WINDOW - 1)
         frames = [in_order.orderBy("_scale").rangeBetween(Window.unboundedPreceding, end) for end in ends]
         sums = {}
         for first in range(SYMBOLS):
-            packed = F.expr(f"sum(if(_previous = {first}, shiftleft(1L, 8 * symbol), 0))")
+            packed = F.sum(F.when(F.col("_previous") == first, one_more).otherwise(0))
             running = [packed.over(frame) for frame in frames]
             sums |= {f"_before{first}": running[1] - running[0], f"_after{first}": running[3] - running[2]}
-        return derive(paired, **sums).select(*rows.columns, *named(score=score))
+        return paired.withColumns(sums).select(*rows.columns, score.alias("score"))
 
     return symbolic.sliding(step, MAX_PATTERN_WINDOW, MAX_PATTERN_WINDOW).drop("_low", "_high", "_width")
 
@@ -109,25 +130,36 @@ def ema_derivative_score(series: Sequences, alpha: float = 0.2) -> Sequences:
         def change(column: Column) -> Column:
             return column - F.lag(column).over(in_order)
 
-        gaps = derive(rows, _level=change(F.col("value")), _micros=change(F.unix_micros("ts")))
-        gaps = derive(gaps, _slope=change(F.expr("abs(_level) / (_micros / 1e6)")))
-        gaps = derive(gaps, _level=f"{decay}D * coalesce(_level, 0)", _slope=f"{decay}D * coalesce(_slope, 0)")
+        gaps = rows.withColumns({"_level": change(F.col("value")), "_micros": change(F.unix_micros("ts"))})
+        gaps = gaps.withColumn("_slope", change(F.abs("_level") / (F.col("_micros") / 1e6)))
+        gaps = gaps.withColumns(
+            {"_level": decay * F.coalesce("_level", F.lit(0)), "_slope": decay * F.coalesce("_slope", F.lit(0))}
+        )
         for lag in lags:
             earlier = {name: F.lag(name, lag, 0.0).over(in_order) for name in ("_level", "_slope")}
-            gaps = derive(gaps, **{name: F.col(name) + term * decay**lag for name, term in earlier.items()})
-        return gaps.select(*rows.columns, *named(_level="abs(_level)", _slope="abs(_slope)"))
+            gaps = gaps.withColumns({name: F.col(name) + term * decay**lag for name, term in earlier.items()})
+        return gaps.select(*rows.columns, F.abs("_level").alias("_level"), F.abs("_slope").alias("_slope"))
 
-    spreads = series.sliding(step, before=sum(lags) + 2).with_totals(
-        _level_sd="stddev_pop(value)", _slope_sd="stddev_pop(_slope)"
+    spreads = (
+        series.sliding(step, before=sum(lags) + 2).with_totals(
+            _level_sd=F.stddev_pop("value"), _slope_sd=F.stddev_pop("_slope")
+        )
+    )
+    blend = F.greatest(
+        "level_score",
+        LEVEL_WEIGHT * F.col("level_score") + SLOPE_WEIGHT * F.col("slope_score"),
+        F.when(F.col("level_score") > SIGNIFICANT_LEVEL, F.col("slope_score")).otherwise(0),
+    )
+    scored = spreads.with_columns(
+        level_score=F.when(F.col("_level_sd") < MIN_DEVIATION, 0).otherwise(F.col("_level") / F.col("_level_sd")),
+        slope_score=F.when(F.col("_slope_sd") < MIN_DEVIATION, 0).otherwise(F.col("_slope") / F.col("_slope_sd")),
+    ).with_columns(score=blend)
+    peaks = scored.drop("_level", "_slope", "_level_sd", "_slope_sd").with_totals(_peak=F.max("score"))
+    return (
+        peaks.with_columns(
+            score=F.when(F.col("score") < NOISE_SHARE * F.col("_peak"), 0).otherwise(F.col("score"))
+        ).drop("_peak")
     )
-    blend = f"""greatest(level_score, {LEVEL_WEIGHT}D * level_score + {SLOPE_WEIGHT}D * slope_score,
-                         if(level_score > {SIGNIFICANT_LEVEL}D, slope_score, 0))"""
-    scored = spreads.derive(
-        level_score=f"if(_level_sd < {MIN_DEVIATION}D, 0, _level / _level_sd)",
-        slope_score=f"if(_slope_sd < {MIN_DEVIATION}D, 0, _slope / _slope_sd)",
-    ).derive(score=blend)
-    peaks = scored.drop("_level", "_slope", "_level_sd", "_slope_sd").with_totals(_peak="max(score)")
-    return peaks.derive(score=f"if(score < {NOISE_SHARE}D * _peak, 0, score)").drop("_peak")
 
 
 def anomaly_intervals(series: Sequences, threshold: float | None = None) -> DataFrame:
@@ -136,18 +168,28 @@ def anomaly_intervals(series: Sequences, threshold: float | None = None) -> Data
     Without a ``threshold``, a pattern score is abnormal above a tenth of the series' highest, and
     a moving-average score above 3.
     """
-    long = bitmap_score(series.groups_where(f"length >= {MIN_PATTERN_POINTS}"))
-    short = ema_derivative_score(series.groups_where(f"length < {MIN_PATTERN_POINTS}"))
+    long = bitmap_score(series.groups_where(F.col("length") >= MIN_PATTERN_POINTS))
+    short = ema_derivative_score(series.groups_where(F.col("length") < MIN_PATTERN_POINTS))
     if threshold is None:
-        found = runs(long.with_totals(_peak="max(score)"), "10 * score > _peak"), runs(short, "score > 3")
+        found = (
+            runs(long.with_totals(_peak=F.max("score")), 10 * F.col("score") > F.col("_peak")),
+            runs(short, F.col("score") > 3),
+        )
     else:
-        found = runs(long, f"score > {threshold}D"), runs(short, f"score > {threshold}D")
-    return derive(found[0], scorer="'bitmap'").unionByName(derive(found[1], scorer="'ema'"))
+        found = runs(long, F.col("score") > threshold), runs(short, F.col("score") > threshold)
+    return found[0].withColumn("scorer", F.lit("bitmap")).unionByName(found[1].withColumn("scorer", F.lit("ema")))
 
 
-def runs(scored: Sequences, is_abnormal: Column | str) -> DataFrame:
+def runs(scored: Sequences, is_abnormal: Column) -> DataFrame:
     """One row per longest run of successive abnormal points: its times, ``points`` and highest ``score``."""
     # Within a run, the number of normal points before a point stays the same.
-    abnormal = scored.derive(_place="pos").where(is_abnormal).derive(_run="_place - pos")
-    summary = named(start_ts="min(ts)", end_ts="max(ts)", points="count(*)", score="double(max(score))")
+    abnormal = (
+        scored.with_columns(_place=F.col("pos")).where(is_abnormal).with_columns(_run=F.col("_place") - F.col("pos"))
+    )
+    summary = [
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("points"),
+        F.max("score").cast("double").alias("score"),
+    ]
     return abnormal.rows.groupBy(*scored.by, "_run").agg(*summary).drop("_run")

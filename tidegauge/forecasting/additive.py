@@ -12,9 +12,9 @@ from datetime import timedelta
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.layouts import Reduction
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import Sequences, materialised_sequence
@@ -54,7 +54,7 @@ class AdditiveModel:
 
     def forecast(self, periods: int = 100, every: timedelta = timedelta(seconds=15)) -> DataFrame:
         """The same columns at ``periods`` steps after each group's last point."""
-        ends = derive(self.fits.rows, ts="timestamp_micros(_start + _span)")
+        ends = self.fits.rows.withColumn("ts", F.timestamp_micros(F.col("_start") + F.col("_span")))
         return self._evaluate(future_times(ends, periods, every), [*self.fits.keys, "ts"])
 
     def extrapolate(self, rows: DataFrame) -> DataFrame:
@@ -63,43 +63,60 @@ class AdditiveModel:
         The last slope rests on little evidence. So the trend goes on with the mean slope of the history,
         shrunk by how much the slope has varied, and the band allows for as much variation again.
         """
-        fitted = derive(self.fits.attach_to(rows, "inner"), _since="unix_micros(ts) - _start")
-        ahead = derive(fitted, _horizon="greatest(_since - _span, 0) / greatest(_span, 1)")
-        steadiness = "coalesce(try_divide(pow(_mean_slope, 2), pow(_mean_slope, 2) + pow(_slope_sd, 2)), 0)"
-        turn = f"(_mean_slope * {steadiness} - _slopes[{CHANGEPOINTS}]) * _horizon"
-        return self._evaluate(ahead, rows.columns, turn, "hypot(_rms_error, _slope_sd * _horizon)")
-
-    def _evaluate(self, rows: DataFrame, kept: Sequence[str], shift: str = "0", sd: str = "_rms_error") -> DataFrame:
-        rows = derive(rows, _since="unix_micros(ts) - _start")
-        rows = derive(rows, _time="_since / greatest(_span, 1)")
-        rows = derive(rows, _piece=f"int(greatest(0, least({CHANGEPOINTS}, floor(_time / {_BENDS[0]}D))))")
-        terms = ["_intercepts[_piece] + _slopes[_piece] * _time", shift] + [
-            f"coalesce(get(_amplitudes, {index}) * sin(get(_phases, {index}) + {speed!r}D * _since), 0)"
+        fitted = self.fits.attach_to(rows, "inner").withColumn("_since", F.unix_micros("ts") - F.col("_start"))
+        ahead = fitted.withColumn(
+            "_horizon", F.greatest(F.col("_since") - F.col("_span"), F.lit(0)) / F.greatest("_span", F.lit(1))
+        )
+        steadiness = F.coalesce(
+            F.try_divide(F.pow("_mean_slope", 2), F.pow("_mean_slope", 2) + F.pow("_slope_sd", 2)), F.lit(0)
+        )
+        turn = (F.col("_mean_slope") * steadiness - F.col("_slopes")[CHANGEPOINTS]) * F.col("_horizon")
+        return self._evaluate(ahead, rows.columns, turn, F.hypot("_rms_error", F.col("_slope_sd") * F.col("_horizon")))
+
+    def _evaluate(
+        self, rows: DataFrame, kept: Sequence[str], shift: Column | float = 0.0, sd: Column | None = None
+    ) -> DataFrame:
+        rows = rows.withColumn("_since", F.unix_micros("ts") - F.col("_start"))
+        rows = rows.withColumn("_time", F.col("_since") / F.greatest("_span", F.lit(1)))
+        rows = rows.withColumn(
+            "_piece",
+            F.greatest(F.lit(0), F.least(F.lit(CHANGEPOINTS), F.floor(F.col("_time") / _BENDS[0]))).cast("int"),
+        )
+        trend = F.col("_intercepts")[F.col("_piece")] + F.col("_slopes")[F.col("_piece")] * F.col("_time")
+        waves = [
+            F.get("_amplitudes", index) * F.sin(F.get("_phases", index) + speed * F.col("_since"))
             for index, (speed, _) in enumerate(_WAVES[: self.fits.measured["waves"]])
         ]
-        half_width = f"{NormalDist().inv_cdf(0.5 + self.interval / 2):.4f}D * {sd}"
-        band = named(yhat_lower=f"yhat - {half_width}", yhat_upper=f"yhat + {half_width}")
-        return derive(rows, yhat=" + ".join(terms)).select(*kept, "yhat", *band)
+        yhat = trend + shift + sum(F.coalesce(wave, F.lit(0)) for wave in waves)
+        half_width = round(NormalDist().inv_cdf(0.5 + self.interval / 2), 4) * (
+            F.col("_rms_error") if sd is None else sd
+        )
+        band = [(F.col("yhat") - half_width).alias("yhat_lower"), (F.col("yhat") + half_width).alias("yhat_upper")]
+        return rows.withColumn("yhat", yhat).select(*kept, "yhat", *band)
 
 
 def fit_series(series: Sequences, interval: float = 0.8) -> AdditiveModel:
     """Fit each series to its finite values."""
-    return _fit(series.derive(_weight="1D", _scatter="0D"), interval)
+    return _fit(series.with_columns(_weight=F.lit(1.0), _scatter=F.lit(0.0)), interval)
 
 
 def fit_pooled(points: DataFrame, by: Sequence[str] = METRIC, interval: float = 0.8) -> AdditiveModel:
     """Fit each group to its finite values. Points with equal times are merged first, which changes no result."""
-    merged = named(value="avg(value)", _weight="double(count(*))", _scatter="var_pop(value) * count(*)")
+    merged = [
+        F.avg("value").alias("value"),
+        F.count("*").cast("double").alias("_weight"),
+        (F.var_pop("value") * F.count("*")).alias("_scatter"),
+    ]
     return _fit(materialised_sequence(points.groupBy(*by, "ts").agg(*merged), by, ["ts"]), interval)
 
 
 def _fit(series: Sequences, interval: float) -> AdditiveModel:
-    spans = series.with_totals(_start="min(ts)", _end="max(ts)")
+    spans = series.with_totals(_start=F.min("ts"), _end=F.max("ts"))
     added = """_start long, _span long, _intercepts array<double>, _slopes array<double>, _amplitudes array<double>,
                _phases array<double>, _rms_error double, _mean_slope double, _slope_sd double"""
     columns = ["ts", "value", "_weight", "_scatter", "_start", "_end"]
     fits = spans.summarise(Reduction(columns, _factor, _merge_factors, _solve, added))
-    return AdditiveModel(Lookup(fits, series.by, waves="coalesce(max(size(_phases)), 0)"), interval)
+    return AdditiveModel(Lookup(fits, series.by, waves=F.coalesce(F.max(F.size("_phases")), F.lit(0))), interval)
 
 
 def _factor(block: Arrays, context: int) -> Arrays:

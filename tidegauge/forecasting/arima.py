@@ -5,10 +5,9 @@ Every forecaster takes series with ``value`` and ``split``, and returns their te
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.layouts import Reduction
 from tidegauge.core.lookups import join_groups
 from tidegauge.core.sequences import Sequences
@@ -23,16 +22,11 @@ _THETAS = np.tanh(np.linspace(-1, 1, 401) * np.arctanh(MAX_COEFFICIENT)).clip(-M
 # After this many points even the largest theta has forgotten an error.
 _MEMORY = 4000
 
-# 1 + phi + ... + phi^(horizon - 1), in a form that stays accurate as phi nears 1.
-_GEOMETRIC_SUM = """CASE WHEN phi = 1 THEN horizon
-                         WHEN phi > 0 THEN expm1(horizon * ln(phi)) / (phi - 1)
-                         ELSE (1 - pow(phi, horizon)) / (1 - phi) END"""
-
 
 def random_walk(series: Sequences) -> DataFrame:
     """ARIMA(0,1,0): every forecast is the last training value."""
-    fits = series.rows.where("split = 'train'").groupBy(*series.by)
-    return _test_rows(series, fits.agg(*named(_trained="count(*)", forecast="max_by(value, pos)")))
+    fits = series.rows.where(F.col("split") == "train").groupBy(*series.by)
+    return _test_rows(series, fits.agg(F.count("*").alias("_trained"), F.max_by("value", "pos").alias("forecast")))
 
 
 def autoregressive(series: Sequences) -> DataFrame:
@@ -40,20 +34,25 @@ def autoregressive(series: Sequences) -> DataFrame:
 
     def with_changes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
         previous, second = (F.lag("value", places).over(in_order) for places in (1, 2))
-        return derive(rows, _change=F.col("value") - previous, _earlier=previous - second)
+        return rows.withColumns({"_change": F.col("value") - previous, "_earlier": previous - second})
 
-    training = series.sliding(with_changes, before=2).rows.where("split = 'train'")
-    slope = "greatest(-1, least(1, sum(_change * _earlier) / sum(_earlier * _earlier)))"
+    training = series.sliding(with_changes, before=2).rows.where(F.col("split") == "train")
+    slope = F.greatest(
+        F.lit(-1),
+        F.least(F.lit(1), F.sum(F.col("_change") * F.col("_earlier")) / F.sum(F.col("_earlier") * F.col("_earlier"))),
+    )
     fits = training.groupBy(*series.by).agg(
-        *named(
-            _trained="count(*)",
-            _level="max_by(value, pos)",
-            _last_change="max_by(_change, pos)",
-            phi=f"if(sum(_earlier * _earlier) >= 1e-12, {slope}, 0)",
-        )
+        F.count("*").alias("_trained"),
+        F.max_by("value", "pos").alias("_level"),
+        F.max_by("_change", "pos").alias("_last_change"),
+        F.when(F.sum(F.col("_earlier") * F.col("_earlier")) >= 1e-12, slope).otherwise(0).alias("phi"),
+    )
+    forecast = F.col("_level") + F.col("_last_change") * F.col("phi") * _geometric_sum()
+    return (
+        _test_rows(series, fits.where(F.col("_trained") >= 2))
+        .withColumn("forecast", forecast)
+        .drop("_level", "_last_change")
     )
-    forecast = f"_level + _last_change * phi * {_GEOMETRIC_SUM}"
-    return derive(_test_rows(series, fits.where("_trained >= 2")), forecast=forecast).drop("_level", "_last_change")
 
 
 def moving_average(series: Sequences) -> DataFrame:
@@ -62,17 +61,23 @@ def moving_average(series: Sequences) -> DataFrame:
     For a given theta the errors are linear in the other coefficient. So each block of a series only
     adds to three sums per candidate theta, and the best fit follows from those.
     """
-    training = series.where("split = 'train'").groups_where(f"length >= {MIN_TRAINING_POINTS}")
+    training = series.where(F.col("split") == "train").groups_where(F.col("length") >= MIN_TRAINING_POINTS)
     added = "model string, _trained long, mu double, phi double, theta double, _level double, _first_step double"
     search = Reduction(["value", "_mean"], _error_sums, _add_error_sums, _best_fits, added, context=_MEMORY)
-    fits = training.with_totals(_mean="avg(value)").summarise(search)
-    forecast = f"_level + _first_step * if(model = '0,0,1', int(horizon = 1), {_GEOMETRIC_SUM})"
-    return derive(_test_rows(series, fits), forecast=forecast).drop("_level", "_first_step")
+    fits = training.with_totals(_mean=F.avg("value")).summarise(search)
+    forecast = (
+        F.col("_level")
+        + (
+            F.col("_first_step")
+            * F.when(F.col("model") == "0,0,1", (F.col("horizon") == 1).cast("int")).otherwise(_geometric_sum())
+        )
+    )
+    return _test_rows(series, fits).withColumn("forecast", forecast).drop("_level", "_first_step")
 
 
 def _test_rows(series: Sequences, fits: DataFrame) -> DataFrame:
-    rows = join_groups(series.rows.where("split = 'test'"), fits, series.by)
-    return derive(rows, horizon="int(pos - _trained + 1)").drop("_trained")
+    rows = join_groups(series.rows.where(F.col("split") == "test"), fits, series.by)
+    return rows.withColumn("horizon", (F.col("pos") - F.col("_trained") + 1).cast("int")).drop("_trained")
 
 
 def _error_sums(block: Arrays, context: int) -> Arrays:
@@ -119,3 +124,12 @@ def _best_fits(state: Arrays) -> dict:
         "_level": [mean + shift, last_value],
         "_first_step": [level_theta * level_error, phi * last_change + change_theta * change_error],
     }
+
+
+def _geometric_sum() -> Column:
+    """1 + phi + ... + phi^(horizon - 1), in a form that stays accurate as phi nears 1."""
+    return (
+        F.when(F.col("phi") == 1, F.col("horizon"))
+        .when(F.col("phi") > 0, F.expm1(F.col("horizon") * F.ln("phi")) / (F.col("phi") - 1))
+        .otherwise((1 - F.pow("phi", F.col("horizon"))) / (1 - F.col("phi")))
+    )

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
 from tidegauge.core.sequences import Sequences
 from tidegauge.core.tasks import Arrays
 
@@ -24,25 +23,31 @@ def decompose(series: Sequences, period: int) -> Sequences:
         total = F.sum("value").over(in_order.rowsBetween(-half, half))
         if period % 2 == 0:
             total -= (F.lag("value", half).over(in_order) + F.lead("value", half).over(in_order)) / 2
-        is_complete = F.expr(f"length >= {2 * period} AND pos >= {half} AND pos < length - {half}")
-        return derive(rows, trend=F.when(is_complete, total / period))
+        is_complete = (F.col("length") >= 2 * period) & (F.col("pos") >= half) & (F.col("pos") < F.col("length") - half)
+        return rows.withColumn("trend", F.when(is_complete, total / period))
 
-    detrended = series.sliding(with_trend, half, half).derive(detrended="value - trend", _phase=f"pos % {period}")
+    detrended = (
+        series.sliding(with_trend, half, half).with_columns(
+            detrended=F.col("value") - F.col("trend"), _phase=F.col("pos") % period
+        )
+    )
     # Within a phase, a residual is the detrended value plus a constant. So the phases' moments tell all.
     phases = detrended.with_totals(
         "_phase",
-        _profile="avg(detrended)",
-        _known="count(detrended)",
-        _variance="var_pop(detrended)",
+        _profile=F.avg("detrended"),
+        _known=F.count("detrended"),
+        _variance=F.var_pop("detrended"),
         overall={
-            "residual_mean": f"avg(if(pos < {period}, _profile, NULL))",
-            "_squares": f"sum(if(pos < {period}, _known * _variance, NULL))",
-            "_all_known": f"sum(if(pos < {period}, _known, NULL))",
+            "residual_mean": F.avg(F.when(F.col("pos") < period, F.col("_profile"))),
+            "_squares": F.sum(F.when(F.col("pos") < period, F.col("_known") * F.col("_variance"))),
+            "_all_known": F.sum(F.when(F.col("pos") < period, F.col("_known"))),
         },
     )
-    centred = phases.derive(seasonal="_profile - residual_mean", residual_sd="sqrt(try_divide(_squares, _all_known))")
+    centred = phases.with_columns(
+        seasonal=F.col("_profile") - F.col("residual_mean"), residual_sd=F.sqrt(F.try_divide("_squares", "_all_known"))
+    )
     helpers = ("_phase", "_profile", "_known", "_variance", "_squares", "_all_known")
-    return centred.derive(residual="detrended - seasonal").drop(*helpers)
+    return centred.with_columns(residual=F.col("detrended") - F.col("seasonal")).drop(*helpers)
 
 
 def stl(series: Sequences, period: int = 240, seasonal_span: int = 7, passes: int = 5) -> Sequences:
@@ -56,9 +61,9 @@ def stl(series: Sequences, period: int = 240, seasonal_span: int = 7, passes: in
     reach_per_pass = (seasonal_span // 2 + 2) * period + low_pass_span + trend_span
     compute = partial(_stl, period=period, spans=(seasonal_span, low_pass_span, trend_span), passes=passes)
     reach = passes * reach_per_pass + seasonal_span * period
-    long_enough = series.groups_where(f"length >= {2 * period}")
+    long_enough = series.groups_where(F.col("length") >= 2 * period)
     decomposed = long_enough.map_arrays(["value"], compute, "trend double, seasonal double", reach)
-    return decomposed.derive(residual="value - trend - seasonal")
+    return decomposed.with_columns(residual=F.col("value") - F.col("trend") - F.col("seasonal"))
 
 
 def _odd_above(number: float) -> int:

@@ -6,6 +6,7 @@ from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidegauge.core.layouts import Reduction
 from tidegauge.core.sequences import Sequences
@@ -48,7 +49,7 @@ def stationarity_test(series: Sequences, column: str = "residual") -> DataFrame:
     added = "statistic double, lags_used int, observations long, p_value double"
     context = _max_lags(series.longest) + 1
     reduction = Reduction(["_centred", "length"], _regression_factor, _merge_factors, _dickey_fuller, added, context)
-    return _centred(series.groups_where("length >= 30"), column).summarise(reduction)
+    return _centred(series.groups_where(F.col("length") >= 30), column).summarise(reduction)
 
 
 def dickey_fuller_p_value(statistic: float) -> float:
@@ -60,8 +61,8 @@ def dickey_fuller_p_value(statistic: float) -> float:
 
 
 def _centred(series: Sequences, column: str) -> Sequences:
-    totals = series.with_totals(_mean=f"avg({column})", _sd=f"stddev_pop({column})")
-    return totals.groups_where(f"_sd >= {TOLERANCE}D").derive(_centred=f"{column} - _mean")
+    totals = series.with_totals(_mean=F.avg(column), _sd=F.stddev_pop(column))
+    return totals.groups_where(F.col("_sd") >= TOLERANCE).with_columns(_centred=F.col(column) - F.col("_mean"))
 
 
 def _durbin_levinson(acf: np.ndarray) -> np.ndarray:

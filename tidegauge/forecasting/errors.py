@@ -5,25 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import attach
 from tidegauge.core.quantiles import exact_quantiles
 from tidegauge.core.sequences import Sequences
-from tidegauge.core.workspace import materialise
 from tidegauge.model import METRIC, TOLERANCE
 from tidegauge.operators.splits import chronological_split
 
 
 def previous_value_forecast(series: Sequences, train: float = 0.8) -> DataFrame:
     """Predict every point but the first by the one before it: append ``actual``, ``predicted`` and ``split``."""
-    lagged = series.sliding(lambda rows, in_order: derive(rows, predicted=F.lag("value").over(in_order)), before=1)
+    lagged = series.sliding(
+        lambda rows, in_order: rows.withColumn("predicted", F.lag("value").over(in_order)), before=1
+    )
     rows = chronological_split(lagged.skip(1), train).rows
     return rows.withColumnRenamed("value", "actual").drop("pos", "length")
 
 
 def absolute_errors(predictions: DataFrame) -> DataFrame:
     """Append ``abs_error``."""
-    return derive(predictions, abs_error="abs(actual - predicted)")
+    return predictions.withColumn("abs_error", F.abs(F.col("actual") - F.col("predicted")))
 
 
 def forecast_error(predictions: DataFrame, quantile: float = 0.95, by: Sequence[str] = METRIC) -> DataFrame:
@@ -32,11 +32,12 @@ def forecast_error(predictions: DataFrame, quantile: float = 0.95, by: Sequence[
     ``test_cut`` and ``train_cut`` are the group's exact quantiles of each split's errors;
     ``is_anomaly`` and ``above_train_cut`` compare ``abs_error`` with them.
     """
-    errors = materialise(absolute_errors(predictions))
+    errors = absolute_errors(predictions).checkpoint()
     per_split = exact_quantiles(errors, [*by, "split"], "abs_error", {"cut": quantile})
-    cuts = named(**{f"{split}_cut": f"max(cut) FILTER (WHERE split = '{split}')" for split in ("test", "train")})
-    return derive(
-        attach(errors.where("split = 'test'"), per_split.groupBy(*by).agg(*cuts), by),
-        is_anomaly=f"coalesce(abs_error - test_cut > {TOLERANCE}D, false)",
-        above_train_cut=f"coalesce(abs_error - train_cut > {TOLERANCE}D, false)",
+    cuts = [F.max(F.when(F.col("split") == split, F.col("cut"))).alias(f"{split}_cut") for split in ("test", "train")]
+    return attach(errors.where(F.col("split") == "test"), per_split.groupBy(*by).agg(*cuts), by).withColumns(
+        {
+            "is_anomaly": F.coalesce(F.col("abs_error") - F.col("test_cut") > TOLERANCE, F.lit(False)),
+            "above_train_cut": F.coalesce(F.col("abs_error") - F.col("train_cut") > TOLERANCE, F.lit(False)),
+        }
     )

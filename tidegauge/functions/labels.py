@@ -33,7 +33,7 @@ def label_map(names: Column, texts: Column) -> Column:
 def non_empty(labels: ColumnOrName) -> Column:
     """The labels that have a text; an empty set for null."""
     present = F.map_filter(labels, lambda _, text: text != "")
-    return F.coalesce(present, F.expr("CAST(map() AS map<string, string>)"))
+    return F.coalesce(present, F.create_map().cast("map<string, string>"))
 
 
 def labels_json(labels: ColumnOrName) -> Column:

@@ -27,7 +27,7 @@ def micros(time: Instant | timedelta) -> int:
 
 def instant(time: Instant) -> Column:
     """A timestamp literal."""
-    return F.expr(f"timestamp_micros({micros(time)})")
+    return F.timestamp_micros(F.lit(micros(time)))
 
 
 def parse_time(text: ColumnOrName, zone: str = "UTC", fractions: bool = True) -> Column:
@@ -55,7 +55,7 @@ def bucket_start(time: ColumnOrName, width: timedelta) -> Column:
 
 def utc_clock(time: ColumnOrName) -> Column:
     """What a UTC clock shows at the time, for formatting it or taking its date apart."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def utc_day(time: ColumnOrName) -> Column:

@@ -7,13 +7,12 @@ p of rows that have it: its feature is ``sqrt((1-p)/p)`` there and ``-sqrt(p/(1-
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType, TimestampType
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup, attach, join_groups
-from tidegauge.core.workspace import concurrently, materialise
+from tidegauge.core.workspace import concurrently
 from tidegauge.functions.times import utc_clock
 from tidegauge.model import METRIC
 from tidegauge.operators.scaling import Scaler
@@ -34,7 +33,7 @@ class AutoFeatures:
         """The columns that hold the standardised numbers."""
         return [f"{name}_z" for name in self.scaler.columns]
 
-    def rows(self, **formulas: str) -> DataFrame:
+    def rows(self, **formulas: Column) -> DataFrame:
         """The table with its ``numbers``, and with formulas that are evaluated once per combination of texts.
 
         A formula can use ``label_squares``, the sum of squares of all one-hot features, and the array
@@ -43,13 +42,13 @@ class AutoFeatures:
         feature between rows with and without it. ``least_weight`` is the column's smallest.
         """
         keys = [*self.scaler.statistics.keys, "_texts"]
-        derived = self.combinations.select(*keys, *named(**formulas))
+        derived = self.combinations.select(*keys, *[column.alias(name) for name, column in formulas.items()])
         return attach(self.scaler.standardise(self.table), derived, keys).drop("_texts")
 
-    def with_squared_length(self, **formulas: str) -> DataFrame:
+    def with_squared_length(self, **formulas: Column) -> DataFrame:
         """Like ``rows``, with ``squared_length``, the sum of squares of all features."""
-        squares = " + ".join(["label_squares", *(f"{z} * {z}" for z in self.numbers)])
-        return derive(self.rows(label_squares="label_squares", **formulas), squared_length=squares)
+        squares = F.col("label_squares") + sum(F.col(z) * F.col(z) for z in self.numbers)
+        return self.rows(label_squares=F.col("label_squares"), **formulas).withColumn("squared_length", squares)
 
 
 def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = METRIC) -> AutoFeatures:
@@ -70,24 +69,26 @@ def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = M
             (numeric if isinstance(kind, NumericType) else texts).append(name)
 
     labels = F.sort_array(F.concat(F.array(), *maps)).cast("array<struct<key: string, value: string>>")
-    rows = derive(rows, _texts=F.struct(*named(cells=F.array(*texts).cast("array<string>"), labels=labels)))
+    rows = rows.withColumn(
+        "_texts", F.struct(F.array(*texts).cast("array<string>").alias("cells"), labels.alias("labels"))
+    )
     scaler, combinations = concurrently(
         rows.sparkSession,
         lambda: Scaler.fit(rows, numeric, by, imputed=True),
-        lambda: materialise(rows.groupBy(*by, "_texts").count()),
+        lambda: rows.groupBy(*by, "_texts").count().checkpoint(),
     )
-    return AutoFeatures(rows, scaler, materialise(_encode(combinations, texts, scaler.statistics)))
+    return AutoFeatures(rows, scaler, _encode(combinations, texts, scaler.statistics).checkpoint())
 
 
 def _cells(combinations: DataFrame, names: list[str], by: list[str]) -> DataFrame:
     """One row per combination and text column of its group. The labels of maps follow the other columns."""
-    cells = combinations.selectExpr("*", "posexplode_outer(_texts.cells) AS (column_pos, text)")
-    cells = derive(cells, name=F.get(F.lit(names).cast("array<string>"), "column_pos"))
-    label_names = Lookup(combinations.selectExpr(*by, "explode(_texts.labels.key) AS name").distinct(), by)
+    cells = combinations.select("*", F.posexplode_outer("_texts.cells").alias("column_pos", "text"))
+    cells = cells.withColumn("name", F.get(F.lit(names).cast("array<string>"), "column_pos"))
+    label_names = Lookup(combinations.select(*by, F.explode("_texts.labels.key").alias("name")).distinct(), by)
     if not label_names.measured["count"]:
         return cells
-    text = "get(filter(_texts.labels, label -> label.key = name), 0).value"
-    labels = derive(label_names.attach_to(combinations, "inner"), column_pos=F.lit(len(names)), text=text)
+    text = F.get(F.filter("_texts.labels", lambda label: label["key"] == F.col("name")), 0)["value"]
+    labels = label_names.attach_to(combinations, "inner").withColumns({"column_pos": F.lit(len(names)), "text": text})
     return cells.unionByName(labels)
 
 
@@ -96,32 +97,44 @@ def _encode(combinations: DataFrame, names: list[str], group_sizes: Lookup) -> D
     by = list(group_sizes.keys)
     column = [*by, "column_pos", "name"]
     cells = group_sizes.attach_to(_cells(combinations, names, by), columns=["fitted_rows"])
-    counts = materialise(cells.groupBy(*column, "fitted_rows", "text").agg(*named(rows="sum(count)")))
+    counts = cells.groupBy(*column, "fitted_rows", "text").agg(F.sum("count").alias("rows")).checkpoint()
 
-    def odds(rows: str) -> str:
-        return f"coalesce(try_divide({rows}, fitted_rows - ({rows})), 0)"
+    def odds(rows: Column) -> Column:
+        return F.coalesce(F.try_divide(rows, F.col("fitted_rows") - rows), F.lit(0))
 
-    def weight(rows: str) -> str:
-        return f"coalesce(try_divide(pow(fitted_rows, 2), double({rows}) * (fitted_rows - ({rows}))), 0)"
+    def weight(rows: Column) -> Column:
+        return F.coalesce(
+            F.try_divide(F.pow("fitted_rows", 2), rows.cast("double") * (F.col("fitted_rows") - rows)), F.lit(0)
+        )
 
-    known = counts.where("text IS NOT NULL")
-    imputed_mode = "max(rows) + fitted_rows - sum(rows)"
+    known = counts.where(F.col("text").isNotNull())
+    imputed_mode = F.max("rows") + F.col("fitted_rows") - F.sum("rows")
     columns = known.groupBy(*column, "fitted_rows").agg(
-        *named(
-            cardinality="count(*)",
-            mode="min(struct(0 - rows, text)).text",
-            mode_rows=imputed_mode,
-            all_odds=f"sum({odds('rows')}) - {odds('max(rows)')} + {odds(imputed_mode)}",
-        )
+        F.count("*").alias("cardinality"),
+        F.min(F.struct(0 - F.col("rows"), "text"))["text"].alias("mode"),
+        imputed_mode.alias("mode_rows"),
+        (F.sum(odds(F.col("rows"))) - odds(F.max("rows")) + odds(imputed_mode)).alias("all_odds"),
+    )
+    imputed = (
+        join_groups(cells, columns.drop("fitted_rows"), column, "left").withColumn("text", F.coalesce("text", "mode"))
     )
-    imputed = derive(join_groups(cells, columns.drop("fitted_rows"), column, "left"), text="coalesce(text, mode)")
     counted = join_groups(imputed, known.drop("fitted_rows"), [*column, "text"], "left")
-    counted = derive(counted, rows="if(text = mode, mode_rows, rows)")
-    category = f"""struct(column_pos, name, text, rows, cardinality,
-                          {weight("rows")} AS weight, {weight("mode_rows")} AS least_weight)"""
+    counted = counted.withColumn(
+        "rows", F.when(F.col("text") == F.col("mode"), F.col("mode_rows")).otherwise(F.col("rows"))
+    )
+    category = F.struct(
+        "column_pos",
+        "name",
+        "text",
+        "rows",
+        "cardinality",
+        weight(F.col("rows")).alias("weight"),
+        weight(F.col("mode_rows")).alias("least_weight"),
+    )
     return counted.groupBy(*by, "_texts").agg(
-        *named(
-            categories=f"sort_array(collect_list({category}) FILTER (WHERE text IS NOT NULL))",
-            label_squares=f"coalesce(sum(all_odds - {odds('rows')} + (fitted_rows - rows) / rows), 0)",
-        )
+        F.sort_array(F.collect_list(F.when(F.col("text").isNotNull(), category))).alias("categories"),
+        F.coalesce(
+            F.sum(F.col("all_odds") - odds(F.col("rows")) + (F.col("fitted_rows") - F.col("rows")) / F.col("rows")),
+            F.lit(0),
+        ).alias("label_squares"),
     )

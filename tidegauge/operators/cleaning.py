@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import named, quoted
+from tidegauge.core.columns import quoted
 from tidegauge.core.sequences import Sequences
 
 
@@ -38,25 +38,30 @@ def fill(
         before, after = f"_before{index}", f"_after{index}"
         choices = [quoted(name)]
         if name in linear:
-            known_at[f"_at{index}"] = f"if({quoted(name)} IS NULL, NULL, pos)"
+            known_at[f"_at{index}"] = F.when(F.col(quoted(name)).isNotNull(), F.col("pos"))
             earlier |= {before: name, f"{before}_at": f"_at{index}"}
             later |= {after: name, f"{after}_at": f"_at{index}"}
-            share = f"(pos - {before}_at) / ({after}_at - {before}_at)"
-            choices += [f"{before} + ({after} - {before}) * {share}", before]
+            share = (F.col("pos") - F.col(f"{before}_at")) / (F.col(f"{after}_at") - F.col(f"{before}_at"))
+            choices += [F.col(before) + (F.col(after) - F.col(before)) * share, before]
         if name in backward:
             later[after] = name
             choices.append(after)
         if name in forward:
             earlier[before] = name
             choices.append(before)
-        filled[name] = f"coalesce({', '.join(choices)})"
-    return series.derive(**known_at).with_nearest(earlier, later).derive(**filled).drop(*known_at, *earlier, *later)
+        filled[name] = F.coalesce(*choices)
+    return (
+        series.with_columns(**known_at)
+        .with_nearest(earlier, later)
+        .with_columns(**filled)
+        .drop(*known_at, *earlier, *later)
+    )
 
 
 def missing_cells(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and ``column_name``: the number of rows (``points``) and of nulls (``missing``)."""
-    counts = ", ".join(f"count_if({quoted(name)} IS NULL)" for name in columns)
-    totals = rows.groupBy(*by).agg(*named(points="count(*)", counts=f"array({counts})"))
+    counts = [F.count_if(F.col(quoted(name)).isNull()) for name in columns]
+    totals = rows.groupBy(*by).agg(F.count("*").alias("points"), F.array(*counts).alias("counts"))
     per_column = F.explode(F.map_from_arrays(F.lit(list(columns)), "counts")).alias("column_name", "missing")
     return totals.select(*by, "points", per_column)
 
@@ -69,21 +74,27 @@ def fill_profile(
     Nothing is filled: what a fill leaves follows from each series' first and last known position.
     """
 
-    def counts(name: str) -> str:
-        known = f"FILTER (WHERE {quoted(name)} IS NOT NULL)"
-        missing = f"count_if({quoted(name)} IS NULL)"
-        hopeless = f"if({missing} = count(*), count(*), 0)"
-        leading = f"coalesce(min(pos) {known}, count(*))"
-        trailing = f"count(*) - coalesce(max(pos) {known} + 1, 0)"
+    def counts(name: str) -> Column:
+        known = F.when(F.col(quoted(name)).isNotNull(), F.col("pos"))
+        missing = F.count_if(F.col(quoted(name)).isNull())
+        hopeless = F.when(missing == F.count("*"), F.count("*")).otherwise(0)
+        leading = F.coalesce(F.min(known), F.count("*"))
+        trailing = F.count("*") - F.coalesce(F.max(known) + 1, F.lit(0))
         left = (leading, hopeless) if name in numeric else (missing, trailing)
-        return f"array({missing}, {left[0]}, {left[1]}, {hopeless})"
+        return F.array(missing, *left, hopeless)
 
     columns = [*numeric, *other]
-    per_series = series.rows.groupBy(*series.by).agg(
-        *named(points="count(*)", counts=f"array({', '.join(map(counts, columns))})")
+    per_series = (
+        series.rows.groupBy(*series.by).agg(
+            F.count("*").alias("points"), F.array(*map(counts, columns)).alias("counts")
+        )
     )
     per_column = F.explode(F.map_from_arrays(F.lit(columns), "counts")).alias("column_name", "stages")
     stages = ("missing_raw", "after_interpolation", "after_backward", "after_forward")
-    totals = {stage: f"sum(stages[{index}])" for index, stage in enumerate(stages)}
+    totals = {stage: F.sum(F.col("stages")[index]) for index, stage in enumerate(stages)}
     cells = per_series.select(*report_by, "points", per_column)
-    return cells.groupBy(*report_by, "column_name").agg(*named(points="sum(points)", **totals))
+    return (
+        cells.groupBy(*report_by, "column_name").agg(
+            F.sum("points").alias("points"), *[column.alias(name) for name, column in totals.items()]
+        )
+    )

@@ -14,7 +14,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import attach, join_groups
 from tidegauge.core.sequences import materialised_sequence
 from tidegauge.core.workspace import concurrently
@@ -74,9 +73,9 @@ class FeatureEncoder(Estimator):
 
     def categories(self, combinations: DataFrame) -> DataFrame:
         """One row per combination and label that its group uses."""
-        cells = combinations.selectExpr("*", "posexplode(_texts) AS (column_pos, category)")
+        cells = combinations.select("*", F.posexplode("_texts").alias("column_pos", "category"))
         names = F.get(F.lit(self.labels.columns).cast("array<string>"), "column_pos")
-        return derive(cells, column_name=names).where(self.labels.uses(F.col("column_name")))
+        return cells.withColumn("column_name", names).where(self.labels.uses(F.col("column_name")))
 
     def _fit(self, rows: DataFrame) -> FeatureModel:
         scaler, vocabulary = concurrently(
@@ -86,10 +85,12 @@ class FeatureEncoder(Estimator):
 
     def _vocabulary(self, rows: DataFrame) -> DataFrame:
         combinations = self.with_texts(rows).select(*self.by, "_texts").distinct()
-        seen = derive(self.categories(combinations).drop("_texts").distinct(), _is_null="category IS NULL")
+        seen = (
+            self.categories(combinations).drop("_texts").distinct().withColumn("_is_null", F.col("category").isNull())
+        )
         numbered = materialised_sequence(seen, self.by, ["column_pos", "_is_null", "category"]).rows
         first = len(self.numeric)
-        slots = named(slot=f"int(pos + {first})", width=f"int(length + {first})")
+        slots = [(F.col("pos") + first).cast("int").alias("slot"), (F.col("length") + first).cast("int").alias("width")]
         return numbered.select(*self.by, "column_name", "category", *slots)
 
 
@@ -115,8 +116,10 @@ class FeatureModel(Model):
 
     def vector(self) -> Column:
         """The dense MLlib vector of a transformed row."""
-        slots = f"transform(array_repeat(0, width - {len(self.numbers)}), (zero, at) -> at + {len(self.numbers)})"
-        indicators = F.expr(f"transform({slots}, slot -> double(array_contains(hot_slots, slot)))")
+        slots = F.transform(
+            F.array_repeat(F.lit(0), F.col("width") - len(self.numbers)), lambda zero, at: at + len(self.numbers)
+        )
+        indicators = F.transform(slots, lambda slot: F.array_contains("hot_slots", slot).cast("double"))
         return array_to_vector(F.concat(F.array(*self.numbers), indicators))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
@@ -124,10 +127,10 @@ class FeatureModel(Model):
         labelled = self.encoder.with_texts(rows)
         cells = self.encoder.categories(labelled.select(*by, "_texts").distinct())
         slots = join_groups(cells, self.vocabulary.drop("width"), [*by, "column_name", "category"], "left")
-        if self.encoder.strict and (unseen := slots.where("slot IS NULL").first()):
+        if self.encoder.strict and (unseen := slots.where(F.col("slot").isNull()).first()):
             raise UnseenCategoryError(f"{unseen.column_name} = {unseen.category!r} wasn't seen in the fit")
 
-        encoded = slots.groupBy(*by, "_texts").agg(*named(hot_slots="sort_array(collect_list(slot))"))
-        widths = self.vocabulary.groupBy(*by).agg(*named(width="max(width)"))
+        encoded = slots.groupBy(*by, "_texts").agg(F.sort_array(F.collect_list("slot")).alias("hot_slots"))
+        widths = self.vocabulary.groupBy(*by).agg(F.max("width").alias("width"))
         vectors = join_groups(encoded, widths, by, "left")
         return attach(self.scaler.standardise(labelled), vectors, [*by, "_texts"]).drop("_texts")

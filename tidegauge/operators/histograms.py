@@ -2,10 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.functions.text import matches
 from tidegauge.model import TOLERANCE
 
@@ -19,20 +18,36 @@ def histogram_quantiles(points: DataFrame, by: Sequence[str], quantiles: Mapping
     quantile is interpolated within its bucket; in the unbounded one it is the highest finite bound. Groups
     without a finite bound, or without a positive total, give no row.
     """
-    bounded = derive(points.where(matches("le", _BOUND)), bound="try_cast(le AS double)")
-    means = bounded.groupBy(*by, "bound", "series_id").agg(*named(rate="avg(value)"))
+    bounded = points.where(matches("le", _BOUND)).withColumn("bound", F.col("le").try_cast("double"))
+    means = bounded.groupBy(*by, "bound", "series_id").agg(F.avg("value").alias("rate"))
     rising = Window.partitionBy(*by).orderBy("bound")
-    buckets = means.groupBy(*by, "bound").agg(*named(rate="greatest(sum(rate), 0)"))
-    buckets = derive(buckets, rate=F.max("rate").over(rising), total=F.max("rate").over(Window.partitionBy(*by)))
-    buckets = derive(buckets, low=F.lag("bound", 1, 0.0).over(rising), low_rate=F.lag("rate", 1, 0.0).over(rising))
-
-    def quantile(share: float) -> str:
-        target = f"{share}D * total"
-        inside = f"low + (bound - low) * try_divide({target} - low_rate, rate - low_rate)"
-        reaches = f"rate >= {target} * {1 - TOLERANCE}D"
-        return f"min_by(if(bound = double('inf'), low, {inside}), bound) FILTER (WHERE {reaches})"
+    buckets = means.groupBy(*by, "bound").agg(F.greatest(F.sum("rate"), F.lit(0)).alias("rate"))
+    buckets = buckets.withColumns(
+        {"rate": F.max("rate").over(rising), "total": F.max("rate").over(Window.partitionBy(*by))}
+    )
+    buckets = buckets.withColumns(
+        {"low": F.lag("bound", 1, 0.0).over(rising), "low_rate": F.lag("rate", 1, 0.0).over(rising)}
+    )
+
+    def quantile(share: float) -> Column:
+        target = share * F.col("total")
+        inside = (
+            F.col("low")
+            + (
+                (F.col("bound") - F.col("low"))
+                * F.try_divide(target - F.col("low_rate"), F.col("rate") - F.col("low_rate"))
+            )
+        )
+        reaches = F.col("rate") >= target * (1 - TOLERANCE)
+        return F.min_by(
+            F.when(F.col("bound") == float("inf"), F.col("low")).otherwise(inside), F.when(reaches, F.col("bound"))
+        )
 
     found = {name: quantile(share) for name, share in quantiles.items()}
-    is_whole = "max(bound) = double('inf') AND count(*) > 1 AND max(total) > 0"
-    groups = buckets.groupBy(*by).agg(*named(total="max(total)", **found, _is_whole=is_whole))
-    return groups.where("_is_whole").drop("_is_whole")
+    is_whole = (F.max("bound") == float("inf")) & (F.count("*") > 1) & (F.max("total") > 0)
+    groups = buckets.groupBy(*by).agg(
+        F.max("total").alias("total"),
+        *[column.alias(name) for name, column in found.items()],
+        is_whole.alias("_is_whole"),
+    )
+    return groups.where(F.col("_is_whole")).drop("_is_whole")

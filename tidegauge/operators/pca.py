@@ -5,16 +5,18 @@ directions are found by LOBPCG (Knyazev, 2001). The iteration runs in one task i
 number can grow with the data, though, so a larger matrix stays a table and is multiplied through joins.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named, quoted
+from tidegauge.core.columns import quoted
 from tidegauge.core.lookups import Lookup, attach, join_groups
 from tidegauge.core.tasks import Arrays, map_groups
-from tidegauge.core.workspace import materialise, checkpoint_iterate
+from tidegauge.core.workspace import checkpoint_iterate
 
 MAX_TASK_ENTRIES = 2_000_000
 # A direction with less variance gives coordinates of 0; a smaller coordinate can't decide a sign.
@@ -40,58 +42,64 @@ def principal_components(
     ``features`` comes from a ``FeatureModel`` and is read several times. Signs are chosen so that
     the lowest ``point_id`` with a noticeable coordinate has a positive one.
     """
-    patterns = materialise(_patterns(features, numbers, by))
-    products = materialise(_product_sums(patterns, len(numbers), by))
-    large = Lookup(products.groupBy(*by).count().where(f"count > {max_task_entries}"), by)
+    patterns = _patterns(features, numbers, by).checkpoint()
+    products = _product_sums(patterns, len(numbers), by).checkpoint()
+    large = Lookup(products.groupBy(*by).count().where(F.col("count") > max_task_entries), by)
     loadings = _loadings_in_tasks(large.attach_to(products, "anti"), by, count)
     if large.measured["count"]:
         loadings = loadings.unionByName(_loadings_by_joins(large.attach_to(products, "semi"), by, count))
 
-    placed = attach(features, _linear_maps(patterns, materialise(loadings), len(numbers), by), [*by, "hot_slots"])
-    coordinates = {
-        f"pc{k + 1}": f"_maps[{k}].shift" + "".join(
-            f" + {quoted(name)} * _maps[{k}].slopes[{slot}]" for slot, name in enumerate(numbers)
-        )
-        for k in range(count)
-    }
-    return _with_fixed_signs(placed.select(*features.columns, *named(**coordinates)), list(coordinates), by)
+    placed = attach(features, _linear_maps(patterns, loadings.checkpoint(), len(numbers), by), [*by, "hot_slots"])
 
+    def coordinate(linear_map: Column) -> Column:
+        terms = (F.col(quoted(name)) * linear_map["slopes"][slot] for slot, name in enumerate(numbers))
+        return linear_map["shift"] + sum(terms)
 
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
+    coordinates = {f"pc{k + 1}": coordinate(F.col("_maps")[k]) for k in range(count)}
+    return _with_fixed_signs(
+        placed.select(*features.columns, *[column.alias(name) for name, column in coordinates.items()]),
+        list(coordinates),
+        by,
+    )
 
 
 def _patterns(features: DataFrame, numbers: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per set of hot slots, the sums of all ``products`` of the factors 1, first number, second number, ..."""
-    factors = ["1D", *map(quoted, numbers)]
-    products = _array(_array(f"sum({a} * {b})" for b in factors) for a in factors)
-    return features.groupBy(*by, "hot_slots").agg(*named(products=products))
+    factors = [F.lit(1.0), *(F.col(quoted(name)) for name in numbers)]
+    products = F.array(*[F.array(*[F.sum(a * b) for b in factors]) for a in factors])
+    return features.groupBy(*by, "hot_slots").agg(products.alias("products"))
 
 
 def _product_sums(patterns: DataFrame, numbers: int, by: Sequence[str]) -> DataFrame:
     """The ``total`` of ``slot`` times ``other`` over all rows, where slot -1 is the constant 1."""
-    leading = _array(f"struct({slot} AS slot, {slot + 1} AS factor)" for slot in range(-1, numbers))
-    non_zero = f"explode(concat({leading}, transform(hot_slots, hot -> struct(hot AS slot, 0 AS factor))))"
-    factor_pairs = derive(derive(patterns, a=non_zero), b=non_zero)
-    entries = factor_pairs.groupBy(*by, *named(slot="a.slot", other="b.slot"))
-    return entries.agg(*named(total="sum(products[a.factor][b.factor])"))
+    leading = F.array(
+        *[F.struct(F.lit(slot).alias("slot"), F.lit(slot + 1).alias("factor")) for slot in range(-1, numbers)]
+    )
+    non_zero = F.explode(
+        F.concat(leading, F.transform("hot_slots", lambda hot: F.struct(hot.alias("slot"), F.lit(0).alias("factor"))))
+    )
+    factor_pairs = patterns.withColumn("a", non_zero).withColumn("b", non_zero)
+    entries = factor_pairs.groupBy(*by, F.col("a.slot").alias("slot"), F.col("b.slot").alias("other"))
+    return entries.agg(F.sum(F.col("products")[F.col("a.factor")][F.col("b.factor")]).alias("total"))
 
 
 def _linear_maps(patterns: DataFrame, loadings: DataFrame, numbers: int, by: Sequence[str]) -> DataFrame:
     """Given its hot slots, a row's coordinate is linear in its numbers: ``_maps`` has each ``shift`` and ``slopes``."""
-    weights = loadings.selectExpr(*by, "slot", "mean", "posexplode(loading) AS (k, weight)")
-    slopes = _array(f"sum(if(slot = {slot}, weight, 0))" for slot in range(numbers))
-    directions = weights.groupBy(*by, "k").agg(*named(origin="sum(mean * weight)", slopes=slopes))
-    hot = join_groups(derive(patterns, slot="explode(hot_slots)"), weights, [*by, "slot"])
-    sums = join_groups(hot.groupBy(*by, "hot_slots", "k").agg(*named(weight="sum(weight)")), directions, [*by, "k"])
-    maps = "sort_array(collect_list(struct(k, weight - origin AS shift, slopes)))"
-    return sums.groupBy(*by, "hot_slots").agg(*named(_maps=maps))
+    weights = loadings.select(*by, "slot", "mean", F.posexplode("loading").alias("k", "weight"))
+    slopes = F.array(*[F.sum(F.when(F.col("slot") == slot, F.col("weight")).otherwise(0)) for slot in range(numbers)])
+    directions = (
+        weights.groupBy(*by, "k").agg(F.sum(F.col("mean") * F.col("weight")).alias("origin"), slopes.alias("slopes"))
+    )
+    hot = join_groups(patterns.withColumn("slot", F.explode("hot_slots")), weights, [*by, "slot"])
+    sums = join_groups(hot.groupBy(*by, "hot_slots", "k").agg(F.sum("weight").alias("weight")), directions, [*by, "k"])
+    maps = F.sort_array(F.collect_list(F.struct("k", (F.col("weight") - F.col("origin")).alias("shift"), "slopes")))
+    return sums.groupBy(*by, "hot_slots").agg(maps.alias("_maps"))
 
 
 def _with_fixed_signs(projected: DataFrame, names: list[str], by: Sequence[str]) -> DataFrame:
-    signs = {f"_{pc}": f"min_by(signum({pc}), point_id) FILTER (WHERE abs({pc}) > {MIN_COORDINATE})" for pc in names}
-    signed = attach(projected, projected.groupBy(*by).agg(*named(**signs)), by)
-    return derive(signed, **{pc: f"{pc} * coalesce(_{pc}, 1)" for pc in names}).drop(*signs)
+    signs = {f"_{pc}": F.min_by(F.signum(pc), F.when(F.abs(pc) > MIN_COORDINATE, F.col("point_id"))) for pc in names}
+    signed = attach(projected, projected.groupBy(*by).agg(*[column.alias(name) for name, column in signs.items()]), by)
+    return signed.withColumns({pc: F.col(pc) * F.coalesce(f"_{pc}", F.lit(1)) for pc in names}).drop(*signs)
 
 
 def _iterations() -> Iterator[int]:
@@ -126,26 +134,44 @@ def _loadings_in_tasks(products: DataFrame, by: Sequence[str], count: int) -> Da
 def _loadings_by_joins(products: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     """Like ``_loadings_in_tasks``, with each slot's part of the basis in a row of its own."""
     size = count + _SPARE_DIRECTIONS
-    sizes = products.where("slot = -1 AND other = -1").selectExpr(*by, "total AS size")
-    start = _array(f"pmod(xxhash64(slot, {i}), 2001) / 1000 - 1" for i in range(3 * size))
-    slots = derive(attach(products.where("slot >= 0 AND other = -1"), sizes, by), mean="total / size", basis=start)
-    is_open = " OR ".join(f"sqrt(sum(pow(basis[{size + k}], 2))) > max(allowed[{k}])" for k in range(count))
+    sizes = products.where((F.col("slot") == -1) & (F.col("other") == -1)).select(*by, F.col("total").alias("size"))
+    start = F.array(*[F.pmod(F.xxhash64("slot", F.lit(i)), F.lit(2001)) / 1000 - 1 for i in range(3 * size)])
+    slots = (
+        attach(products.where((F.col("slot") >= 0) & (F.col("other") == -1)), sizes, by).withColumns(
+            {"mean": F.col("total") / F.col("size"), "basis": start}
+        )
+    )
+    is_open = reduce(
+        or_, (F.sqrt(F.sum(F.pow(F.col("basis")[size + k], 2))) > F.max(F.col("allowed")[k]) for k in range(count))
+    )
     for _ in _iterations():
         slots = _improved(slots, products, by, size)
-        if slots.groupBy(*by).agg(*named(is_open=is_open)).where("is_open").isEmpty():
-            loading = _array(f"if(variances[{k}] >= {MIN_VARIANCE}D, basis[{k}], 0)" for k in range(count))
-            return slots.select(*by, "slot", "mean", *named(loading=loading))
+        if slots.groupBy(*by).agg(is_open.alias("is_open")).where(F.col("is_open")).isEmpty():
+            loading = F.array(
+                *[F.when(F.col("variances")[k] >= MIN_VARIANCE, F.col("basis")[k]).otherwise(0) for k in range(count)]
+            )
+            return slots.select(*by, "slot", "mean", loading.alias("loading"))
 
 
 def _improved(slots: DataFrame, products: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """Multiply the ``basis`` by the covariance. The next one has the best directions, their residuals and steps."""
     keys, width = [*by, "slot"], 3 * size
     slots = slots.select(*keys, "size", "mean", "basis")
-    terms = join_groups(products, slots.selectExpr(*by, "slot AS other", "basis"), [*by, "other"])
-    sums = terms.groupBy(*keys).agg(*named(sums=_array(f"sum(total * basis[{i}])" for i in range(width))))
-    centres = slots.groupBy(*by).agg(*named(centre=_array(f"sum(mean * basis[{i}])" for i in range(width))))
+    terms = join_groups(products, slots.select(*by, F.col("slot").alias("other"), "basis"), [*by, "other"])
+    sums = (
+        terms.groupBy(*keys).agg(
+            F.array(*[F.sum(F.col("total") * F.col("basis")[i]) for i in range(width)]).alias("sums")
+        )
+    )
+    centres = (
+        slots.groupBy(*by).agg(
+            F.array(*[F.sum(F.col("mean") * F.col("basis")[i]) for i in range(width)]).alias("centre")
+        )
+    )
     multiplied = join_groups(join_groups(slots, sums, keys), centres, by)
-    image = F.expr("zip_with(sums, centre, (total, shift) -> total / size - mean * shift) AS image")
+    image = (
+        F.zip_with("sums", "centre", lambda total, shift: total / F.col("size") - F.col("mean") * shift).alias("image")
+    )
     images = checkpoint_iterate(multiplied.select(*slots.columns, image))
 
     def choose_turns(grams: Arrays) -> dict:
@@ -153,18 +179,20 @@ def _improved(slots: DataFrame, products: DataFrame, by: Sequence[str], size: in
         found = {"turns": turns.T, "steps": steps.T, "variances": variances, "allowed": _allowed_misfit(variances)}
         return {name: [values.tolist()] for name, values in found.items()}
 
-    pairs = derive(images, at=f"explode(sequence(0, {width * width - 1}))").groupBy(*by, "at")
-    left, right = f"basis[int(at div {width})]", f"[at % {width}]"
-    grams = pairs.agg(*named(own=f"sum({left} * basis{right})", mixed=f"sum({left} * image{right})"))
+    pairs = images.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(width * width - 1)))).groupBy(*by, "at")
+    left, right = F.col("basis")[F.floor(F.col("at") / width).cast("int")], F.col("at") % width
+    grams = pairs.agg(
+        F.sum(left * F.col("basis")[right]).alias("own"), F.sum(left * F.col("image")[right]).alias("mixed")
+    )
     added = "turns array<array<double>>, steps array<array<double>>, variances array<double>, allowed array<double>"
 
-    def combined(vector: str, turns: str) -> str:
-        return f"transform({turns}, turn -> {' + '.join(f'{vector}[{i}] * turn[{i}]' for i in range(width))})"
+    def combined(vector: str, turns: str) -> Column:
+        return F.transform(turns, lambda turn: sum(F.col(vector)[i] * turn[i] for i in range(width)))
 
     turned = attach(images, map_groups(grams, by, choose_turns, added, "at"), by)
-    turned = derive(turned, loading=combined("basis", "turns"), image=combined("image", "turns"))
-    residual = _array(f"image[{k}] - variances[{k}] * loading[{k}]" for k in range(size))
-    return derive(turned, basis=f"concat(loading, {residual}, {combined('basis', 'steps')})")
+    turned = turned.withColumns({"loading": combined("basis", "turns"), "image": combined("image", "turns")})
+    residual = F.array(*[F.col("image")[k] - F.col("variances")[k] * F.col("loading")[k] for k in range(size)])
+    return turned.withColumn("basis", F.concat("loading", residual, combined("basis", "steps")))
 
 
 def _best_turns(own: np.ndarray, mixed: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,8 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
-from tidegauge.core.workspace import materialise
 from tidegauge.functions.numbers import finite
 from tidegauge.functions.times import bucket_start, micros
 from tidegauge.model import METRIC
@@ -19,25 +17,35 @@ _BUCKETS_PER_PIECE = 10_000
 def bucket_sums(points: DataFrame, every: timedelta, by: Sequence[str] = METRIC) -> DataFrame:
     """Per group and occupied bucket: the ``total`` and number (``points``) of finite values. Runs on streams too."""
     buckets = points.groupBy(*by, bucket_start("ts", every).alias("ts"))
-    return buckets.agg(*named(total=F.sum(finite("value")), points=F.count(finite("value"))))
+    return buckets.agg(F.sum(finite("value")).alias("total"), F.count(finite("value")).alias("points"))
 
 
 def resample_sum(points: DataFrame, every: timedelta = timedelta(minutes=5), by: Sequence[str] = METRIC) -> DataFrame:
     """``bucket_sums`` without holes: from each group's first bucket to its last, with 0 for empty ones."""
     step = micros(every)
     piece = step * _BUCKETS_PER_PIECE
-    sums = materialise(bucket_sums(points, every, by))
-    spans = sums.groupBy(*by).agg(*named(_first="unix_micros(min(ts))", _last="unix_micros(max(ts))"))
-    pieces = derive(spans, _start=f"explode(sequence(_first, _last, {piece}L))").repartition(*by, "_start")
-    grid = derive(pieces, _time=f"explode(sequence(_start, least(_last, _start + {piece - step}L), {step}L))")
-    zeros = grid.select(*by, *named(ts="timestamp_micros(_time)", total="0D", points="0L"))
-    return sums.unionByName(zeros).groupBy(*by, "ts").agg(*named(total="sum(total)", points="sum(points)"))
+    sums = bucket_sums(points, every, by).checkpoint()
+    spans = sums.groupBy(*by).agg(F.unix_micros(F.min("ts")).alias("_first"), F.unix_micros(F.max("ts")).alias("_last"))
+    pieces = (
+        spans.withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(piece)))).repartition(*by, "_start")
+    )
+    grid = pieces.withColumn(
+        "_time", F.explode(F.sequence("_start", F.least("_last", F.col("_start") + (piece - step)), F.lit(step)))
+    )
+    zeros = grid.select(
+        *by, F.timestamp_micros("_time").alias("ts"), F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("points")
+    )
+    return (
+        sums.unionByName(zeros).groupBy(*by, "ts").agg(F.sum("total").alias("total"), F.sum("points").alias("points"))
+    )
 
 
 def future_times(last_times: DataFrame, periods: int, every: timedelta) -> DataFrame:
     """Replace each row's ``ts`` by the ``periods`` steps that follow it."""
-    steps = last_times.withColumn("_step", F.expr(f"explode(sequence(0, {periods}))")).where("_step > 0")
-    return derive(steps, ts=f"timestamp_micros(unix_micros(ts) + _step * {micros(every)}L)").drop("_step")
+    steps = last_times.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(periods)))).where(F.col("_step") > 0)
+    return steps.withColumn(
+        "ts", F.timestamp_micros(F.unix_micros("ts") + F.col("_step") * F.lit(micros(every)).cast("long"))
+    ).drop("_step")
 
 
 def future_grid(
@@ -45,4 +53,9 @@ def future_grid(
 ) -> DataFrame:
     """Each group's distinct times, and ``periods`` more after the last one, marked ``is_future``."""
     future = future_times(points.groupBy(*by).agg(F.max("ts").alias("ts")), periods, every)
-    return derive(points.select(*by, "ts").distinct(), is_future="false").unionByName(derive(future, is_future="true"))
+    return (
+        points.select(*by, "ts")
+        .distinct()
+        .withColumn("is_future", F.lit(False))
+        .unionByName(future.withColumn("is_future", F.lit(True)))
+    )

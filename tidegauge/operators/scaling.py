@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import named, quoted
+from tidegauge.core.columns import quoted
 from tidegauge.core.lookups import Lookup
 from tidegauge.model import METRIC
 
@@ -38,22 +38,29 @@ class Scaler:
         The last bits of mean and deviation depend on the order of the rows; ``repeatable`` cuts them off.
         """
 
-        def statistics(column: str) -> str:
-            mean, sd = f"avg({column})", f"stddev_pop({column})"
+        def statistics(column: str) -> Column:
+            mean, sd, low, high = F.avg(column), F.stddev_pop(column), F.min(column), F.max(column)
             if imputed:
-                sd += f" * sqrt(count({column}) / count(*))"
+                sd *= F.sqrt(F.count(column) / F.count("*"))
             if repeatable:
-                mean, sd = (f"try_cast(format_string('%.10e', {moment}) AS double)" for moment in (mean, sd))
+                mean, sd = (F.format_string("%.10e", moment).try_cast("double") for moment in (mean, sd))
             # Merging partial results can leave a constant column a deviation of 1e-17.
-            return f"""named_struct(
-                'known', count({column}), 'is_whole', bool_and({column} = rint({column})),
-                'low', double(min({column})), 'high', double(max({column})),
-                'mean', if(min({column}) = max({column}), min({column}), {mean}),
-                'sd', if(min({column}) = max({column}), 0, {sd}))"""
+            return F.struct(
+                F.count(column).alias("known"),
+                F.bool_and(F.col(column) == F.rint(column)).alias("is_whole"),
+                low.cast("double").alias("low"),
+                high.cast("double").alias("high"),
+                F.when(low == high, low).otherwise(mean).alias("mean"),
+                F.when(low == high, 0).otherwise(sd).alias("sd"),
+            )
 
         measures = {_statistics_name(name): statistics(quoted(name)) for name in columns}
-        table = rows.groupBy(*by).agg(*named(fitted_rows="count(*)", **measures))
-        return cls(tuple(columns), Lookup(table, by, largest="coalesce(max(fitted_rows), 0)"))
+        table = (
+            rows.groupBy(*by).agg(
+                F.count("*").alias("fitted_rows"), *[column.alias(name) for name, column in measures.items()]
+            )
+        )
+        return cls(tuple(columns), Lookup(table, by, largest=F.coalesce(F.max("fitted_rows"), F.lit(0))))
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Append the statistics of each row's group."""
@@ -62,11 +69,15 @@ class Scaler:
     def standardise(self, rows: DataFrame) -> DataFrame:
         """Append ``<column>_z`` for every column. A missing number stands at the mean, which is 0."""
         scores = {f"{name}_z": F.coalesce(self.standard(name), F.lit(0.0)) for name in self.columns}
-        return self.attach_to(rows).select(*map(quoted, rows.columns), *named(**scores))
+        return (
+            self.attach_to(rows).select(
+                *map(quoted, rows.columns), *[column.alias(name) for name, column in scores.items()]
+            )
+        )
 
-    def statistic(self, column: str, name: str) -> str:
+    def statistic(self, column: str, name: str) -> Column:
         """SQL for a column's ``known``, ``is_whole``, ``low``, ``high``, ``mean`` or ``sd``."""
-        return f"{quoted(_statistics_name(column))}.{name}"
+        return F.col(quoted(_statistics_name(column)))[name]
 
     def standard(self, column: str) -> Column:
         """The distance from the mean, in standard deviations."""
@@ -75,17 +86,17 @@ class Scaler:
     def unit(self, column: str) -> Column:
         """The place in the fitted range, from 0 to 1."""
         low, high = self.statistic(column, "low"), self.statistic(column, "high")
-        return self._shifted(column, low, f"({high} - {low})")
+        return self._shifted(column, low, high - low)
 
     def from_unit(self, column: str, scaled: Column) -> Column:
         """The inverse of ``unit``."""
         low, high = self.statistic(column, "low"), self.statistic(column, "high")
-        return F.expr(low) + scaled * F.expr(f"{high} - {low}")
+        return low + scaled * (high - low)
 
     @staticmethod
-    def _shifted(column: str, origin: str, width: str) -> Column:
-        value = quoted(column)
-        return F.expr(f"CASE WHEN {width} > 0 THEN ({value} - {origin}) / {width} WHEN {value} IS NOT NULL THEN 0D END")
+    def _shifted(column: str, origin: Column, width: Column) -> Column:
+        value = F.col(quoted(column))
+        return F.when(width > 0, (value - origin) / width).when(value.isNotNull(), 0.0)
 
 
 def _statistics_name(column: str) -> str:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.sequences import sequence
 from tidegauge.functions.labels import label, label_test, labels_json
 from tidegauge.functions.times import Instant, instant
@@ -34,9 +33,11 @@ def time_range(rows: DataFrame, start: Instant, end: Instant) -> DataFrame:
 
 def active_metrics(samples: DataFrame, series: DataFrame) -> DataFrame:
     """Per datasource and metric: how many of its series have samples, and the first and last time."""
-    spans = samples.groupBy("series_ref").agg(*named(first_ts="min(ts)", last_ts="max(ts)"))
+    spans = samples.groupBy("series_ref").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     metrics = spans.join(series, "series_ref").groupBy("datasource_uid", "metric")
-    return metrics.agg(*named(series_count="count(*)", first_ts="min(first_ts)", last_ts="max(last_ts)"))
+    return metrics.agg(
+        F.count("*").alias("series_count"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
 
 
 def with_labels(rows: DataFrame, series: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def with_labels(rows: DataFrame, series: DataFrame, names: Sequence[str]) -> Dat
 
 def sum_by(aligned: DataFrame, by: Sequence[str], column: str = "value") -> DataFrame:
     """Per group and ``ts``: the ``total`` over its series, and their number."""
-    return aligned.groupBy(*by, "ts").agg(*named(total=F.sum(column), series_count="count(*)"))
+    return aligned.groupBy(*by, "ts").agg(F.sum(column).alias("total"), F.count("*").alias("series_count"))
 
 
 def ratio(aligned: DataFrame, series: DataFrame, numerator: str, denominator: str) -> DataFrame:
@@ -59,13 +60,13 @@ def ratio(aligned: DataFrame, series: DataFrame, numerator: str, denominator: st
     sides = sides.select("series_ref", "label_set", (F.col("metric") == numerator).alias("above"))
     pairs = aligned.join(sides, "series_ref").groupBy("label_set", "ts")
     divided = pairs.agg(
-        *named(
-            is_pair="count(*) = 2 AND count_if(above) = 1",
-            series_ref="max(series_ref) FILTER (WHERE above)",
-            value="try_divide(max(value) FILTER (WHERE above), max(value) FILTER (WHERE NOT above))",
-        )
+        ((F.count("*") == 2) & (F.count_if("above") == 1)).alias("is_pair"),
+        F.max(F.when(F.col("above"), F.col("series_ref"))).alias("series_ref"),
+        F.try_divide(
+            F.max(F.when(F.col("above"), F.col("value"))), F.max(F.when(~F.col("above"), F.col("value")))
+        ).alias("value"),
     )
-    return divided.where("is_pair").select("series_ref", "ts", "value")
+    return divided.where(F.col("is_pair")).select("series_ref", "ts", "value")
 
 
 def ambiguous_series(series: DataFrame) -> DataFrame:
@@ -73,15 +74,17 @@ def ambiguous_series(series: DataFrame) -> DataFrame:
     listed = _label_sets(series).select(
         "series_ref", "datasource_uid", "metric", "label_set", labels_json("labels").alias("labels")
     )
-    shared = listed.groupBy("metric", "label_set").agg(*named(series_count="count(*)")).where("series_count > 1")
+    shared = (
+        listed.groupBy("metric", "label_set").agg(F.count("*").alias("series_count")).where(F.col("series_count") > 1)
+    )
     return listed.join(shared, ["metric", "label_set"]).drop("label_set")
 
 
 def rank_descending(rows: DataFrame, by: Sequence[str], longest: int | None = None) -> DataFrame:
     """Append ``rank``, from 1 per group and ``ts``: highest ``value`` first, nulls last, ties by ``series_ref``."""
-    keyed = derive(rows, _is_null="value IS NULL", _negated="0 - value")
+    keyed = rows.withColumns({"_is_null": F.col("value").isNull(), "_negated": 0 - F.col("value")})
     ranked = sequence(keyed, ["ts", *by], ["_is_null", "_negated", "series_ref"], longest).rows
-    return ranked.select(*rows.columns, F.expr("int(pos + 1) AS rank"))
+    return ranked.select(*rows.columns, (F.col("pos") + 1).cast("int").alias("rank"))
 
 
 def _label_sets(series: DataFrame) -> DataFrame:

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
 from tidegauge.core.lookups import Lookup, attach
 from tidegauge.core.sequences import Sequences, sequence
 from tidegauge.model import METRIC, PerMetric
@@ -14,15 +13,17 @@ from tidegauge.model import METRIC, PerMetric
 _STRIPE_BITS = 12
 
 
-def leading_share(count: str, share: float) -> str:
+def leading_share(count: Column, share: float) -> Column:
     """SQL for ``floor(share * count)``. It uses a fraction, since in doubles 0.29 * 100 is below 29."""
     exact = Fraction(share).limit_denominator(1_000_000)
-    return f"(({count}) * {exact.numerator} div {exact.denominator})"
+    return F.floor(count * exact.numerator / exact.denominator)
 
 
 def chronological_split(series: Sequences, train: float = 0.8) -> Sequences:
     """Append ``split``: ``train`` for the first ``floor(train * n)`` of a group's n rows, else ``test``."""
-    return series.derive(split=f"if(pos < {leading_share('length', train)}, 'train', 'test')")
+    return series.with_columns(
+        split=F.when(F.col("pos") < leading_share(F.col("length"), train), "train").otherwise("test")
+    )
 
 
 def random_split(points: DataFrame, test: float = 0.2, seed: int = 42, by: Sequence[str] = METRIC) -> DataFrame:
@@ -31,17 +32,23 @@ def random_split(points: DataFrame, test: float = 0.2, seed: int = 42, by: Seque
     The choice depends only on the seed and ``point_id``, so a retried task makes the same one. Each point
     draws a lot. Counts show in which narrow stripe of lots the test set begins, and only that one is sorted.
     """
-    drawn = derive(points, _lot=F.xxhash64(F.lit(seed), "point_id"))
-    lots = drawn.selectExpr(*by, "_lot", "point_id", f"shiftright(_lot, {64 - _STRIPE_BITS}) AS _stripe")
+    drawn = points.withColumn("_lot", F.xxhash64(F.lit(seed), "point_id"))
+    lots = drawn.select(*by, "_lot", "point_id", F.shiftright("_lot", 64 - _STRIPE_BITS).alias("_stripe"))
     group = Window.partitionBy(*by)
     stripes = lots.groupBy(*by, "_stripe").count()
-    stripes = derive(stripes, _size=F.sum("count").over(group), _end=F.sum("count").over(group.orderBy("_stripe")))
-    stripes = derive(stripes, _trained=f"{leading_share('_size', 1 - test)} - (_end - count)")
-    borders = Lookup(stripes.where("_trained BETWEEN 0 AND count - 1"), [*by, "_stripe"], most="max(count)")
+    stripes = stripes.withColumns(
+        {"_size": F.sum("count").over(group), "_end": F.sum("count").over(group.orderBy("_stripe"))}
+    )
+    stripes = stripes.withColumn("_trained", leading_share(F.col("_size"), 1 - test) - (F.col("_end") - F.col("count")))
+    borders = Lookup(
+        stripes.where(F.col("_trained").between(0, F.col("count") - 1)), [*by, "_stripe"], most=F.max("count")
+    )
 
     in_order = sequence(borders.attach_to(lots, "inner"), by, ["_lot", "point_id"], borders.measured["most"] or 0)
-    cuts = in_order.rows.where("pos = _trained").selectExpr(*by, "struct(_lot, point_id) AS _cut")
-    split = F.expr("if(struct(_lot, point_id) >= _cut, 'test', 'train') AS split")
+    cuts = (
+        in_order.rows.where(F.col("pos") == F.col("_trained")).select(*by, F.struct("_lot", "point_id").alias("_cut"))
+    )
+    split = F.when(F.struct("_lot", "point_id") >= F.col("_cut"), "test").otherwise("train").alias("split")
     return attach(drawn, cuts, by).select(*points.columns, split)
 
 
@@ -51,7 +58,7 @@ def input_windows(series: Sequences, length: int | PerMetric = 10) -> Sequences:
     longest = max(lengths.values)
 
     def with_inputs(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return derive(rows, inputs=F.collect_list("value").over(window.rowsBetween(-longest, -1)))
+        return rows.withColumn("inputs", F.collect_list("value").over(window.rowsBetween(-longest, -1)))
 
-    windows = series.derive(_length=lengths.column()).sliding(with_inputs, before=longest).skip("_length")
-    return windows.derive(inputs="slice(inputs, -_length, _length)").drop("_length")
+    windows = series.with_columns(_length=lengths.column()).sliding(with_inputs, before=longest).skip(F.col("_length"))
+    return windows.with_columns(inputs=F.slice("inputs", -F.col("_length"), F.col("_length"))).drop("_length")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import attach
 from tidegauge.core.sequences import materialised_sequence
 from tidegauge.model import LABELS, OTHER_LABELS
@@ -17,8 +16,16 @@ SERIES_IDENTITY = ("datasource_uid", "metric", "labels")
 def number_points(samples: DataFrame, origin: Sequence[str]) -> DataFrame:
     """Append ``point_id``, counting from 1 in the order of the ``origin`` columns, which must identify a sample."""
     order = {f"_origin{index}": F.col(name) for index, name in enumerate(origin)}
-    stack = samples.select(*named(_stack="0", **order, _sample="struct(*)"))
-    return materialised_sequence(stack, ["_stack"], list(order)).rows.selectExpr("_sample.*", "pos + 1 AS point_id")
+    stack = samples.select(
+        F.lit(0).alias("_stack"),
+        *[column.alias(name) for name, column in order.items()],
+        F.struct("*").alias("_sample"),
+    )
+    return (
+        materialised_sequence(stack, ["_stack"], list(order)).rows.select(
+            "_sample.*", (F.col("pos") + 1).alias("point_id")
+        )
+    )
 
 
 def stack_points(samples: DataFrame, origin: Sequence[str], labels: Sequence[str] = LABELS) -> DataFrame:
@@ -27,8 +34,8 @@ def stack_points(samples: DataFrame, origin: Sequence[str], labels: Sequence[str
     A series is a datasource, metric and label set, and takes the id of its first point.
     """
     points = number_points(samples.select(*origin, *SERIES_IDENTITY, "ts", "value"), origin)
-    series = points.groupBy(*SERIES_IDENTITY).agg(*named(series_id="min(point_id)"))
-    series = derive(series, label_map=F.from_json("labels", "map<string, string>"))
+    series = points.groupBy(*SERIES_IDENTITY).agg(F.min("point_id").alias("series_id"))
+    series = series.withColumn("label_map", F.from_json("labels", "map<string, string>"))
     others = F.to_json(F.map_filter("label_map", lambda name, _: ~name.isin(*labels)))
     wide = widen_labels(series.withColumn(OTHER_LABELS, F.nullif(others, F.lit("{}"))), labels, "label_map")
     leading = ("point_id", "datasource_uid", "metric", "series_id", "ts", "value")

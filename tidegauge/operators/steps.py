@@ -11,10 +11,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.times import Instant, instant, micros
 
@@ -50,29 +49,35 @@ class Steps:
         """The shortest window that holds four scrapes and misses no increase between two steps."""
         return max(self.every + scrape_interval, 4 * scrape_interval)
 
-    def time_of(self, index: str) -> str:
+    def time_of(self, index: Column) -> Column:
         """SQL for the epoch microseconds of the step with that number."""
-        return f"({micros(self.start) if self.start else 0}L + {index} * {micros(self.every)}L)"
+        return (micros(self.start) if self.start else 0) + index * F.lit(micros(self.every)).cast("long")
 
     def seeing(self, samples: DataFrame, reach: timedelta) -> DataFrame:
         """Keep the samples that lie in ``(step - reach, step]`` for the steps ``_first`` to ``_last``."""
         every = micros(self.every)
-        offset = f"(unix_micros(ts) - {self.time_of('0')})"
-        first, last = _floor_div(f"{offset} + {every - 1}", every), _floor_div(f"{offset} + {micros(reach) - 1}", every)
+        origin = micros(self.start) if self.start else 0
+        offset = F.unix_micros("ts") - origin
+        first, last = _floor_div(offset + (every - 1), every), _floor_div(offset + (micros(reach) - 1), every)
         if self.start:
-            samples = samples.where(f"ts > timestamp_micros({micros(self.start) - micros(reach)})")
-            first = f"greatest({first}, 0)"
+            samples = samples.where(F.col("ts") > F.timestamp_micros(F.lit(micros(self.start) - micros(reach))))
+            first = F.greatest(first, F.lit(0))
         if self.end:
             samples = samples.where(F.col("ts") <= instant(self.end))
-            last = f"least({last}, {_floor_div(f'{micros(self.end)}L - ' + self.time_of('0'), every)})"
-        return derive(samples, _first=first, _last=last).where("_first <= _last")
+            last = F.least(last, F.lit((micros(self.end) - origin) // every))
+        return samples.withColumns({"_first": first, "_last": last}).where(F.col("_first") <= F.col("_last"))
 
     def sliced(self, seen: DataFrame, reach: timedelta) -> DataFrame:
         """Copy each seen sample to every ``_slice`` of steps that it serves, with only that slice's steps."""
         size = _REACHES_PER_SLICE * math.ceil(reach / self.every)
-        copies = derive(seen, _slice=f"explode(sequence({_floor_div('_first', size)}, {_floor_div('_last', size)}))")
-        return derive(
-            copies, _first=f"greatest(_first, _slice * {size})", _last=f"least(_last, (_slice + 1) * {size} - 1)"
+        copies = seen.withColumn(
+            "_slice", F.explode(F.sequence(_floor_div(F.col("_first"), size), _floor_div(F.col("_last"), size)))
+        )
+        return copies.withColumns(
+            {
+                "_first": F.greatest("_first", F.col("_slice") * size),
+                "_last": F.least("_last", (F.col("_slice") + 1) * size - 1),
+            }
         )
 
 
@@ -85,12 +90,20 @@ def align(
     """
     # Of the samples between two steps only the newest can ever be chosen, so the rest aren't shuffled.
     visible = steps.seeing(samples.where(is_finite("value")), lookback)
-    newest = visible.groupBy(*by, "_first").agg(*named(_last="max(_last)", _newest="max(struct(ts, sample_id, value))"))
+    newest = (
+        visible.groupBy(*by, "_first").agg(
+            F.max("_last").alias("_last"), F.max(F.struct("ts", "sample_id", "value")).alias("_newest")
+        )
+    )
     following = F.lead("_first").over(Window.partitionBy(*by, "_slice").orderBy("_newest.ts"))
-    current = derive(steps.sliced(newest, lookback), _last=F.least("_last", following - 1)).where("_first <= _last")
-    step_time = f"timestamp_micros({steps.time_of('_step')})"
-    return derive(current, _step="explode(sequence(_first, _last))").select(
-        *by, *named(ts=step_time, sample_ts="_newest.ts", value="_newest.value")
+    current = (
+        steps.sliced(newest, lookback)
+        .withColumn("_last", F.least("_last", following - 1))
+        .where(F.col("_first") <= F.col("_last"))
+    )
+    step_time = F.timestamp_micros(steps.time_of(F.col("_step")))
+    return current.withColumn("_step", F.explode(F.sequence("_first", "_last"))).select(
+        *by, step_time.alias("ts"), F.col("_newest.ts").alias("sample_ts"), F.col("_newest.value").alias("value")
     )
 
 
@@ -99,7 +112,7 @@ def value_at(
 ) -> DataFrame:
     """``ts`` and ``value`` of each series' newest finite sample in ``(time - lookback, time]``."""
     visible = Steps.at(time).seeing(samples.where(is_finite("value")), lookback)
-    newest = visible.groupBy(*by).agg(*named(_newest="max(struct(ts, sample_id, value))"))
+    newest = visible.groupBy(*by).agg(F.max(F.struct("ts", "sample_id", "value")).alias("_newest"))
     return newest.select(*by, "_newest.ts", "_newest.value")
 
 
@@ -113,35 +126,46 @@ def rate(
     never back past the moment at which the counter was zero. Times must not repeat within a series.
     """
     window = window or steps.rate_window()
-    width, end = micros(window), steps.time_of("_step")
-    sliced = derive(steps.sliced(steps.seeing(samples, window), window), _time="unix_micros(ts)")
+    width, end = micros(window), steps.time_of(F.col("_step"))
+    sliced = steps.sliced(steps.seeing(samples, window), window).withColumn("_time", F.unix_micros("ts"))
     in_order = Window.partitionBy(*by, "_slice").orderBy("_time")
-    paired = derive(sliced, _earlier=F.lag("value").over(in_order), _earlier_time=F.lag("_time").over(in_order))
-    windows = derive(paired, _step="explode(sequence(_first, _last))").groupBy(*by, "_slice", "_step")
+    paired = sliced.withColumns(
+        {"_earlier": F.lag("value").over(in_order), "_earlier_time": F.lag("_time").over(in_order)}
+    )
+    windows = paired.withColumn("_step", F.explode(F.sequence("_first", "_last"))).groupBy(*by, "_slice", "_step")
     totals = windows.agg(
-        *named(
-            samples="int(count(*))",
-            first_value="min_by(value, _time)",
-            increase=f"""max_by(value, _time) - min_by(value, _time)
-                         + sum(if(value < _earlier AND _earlier_time > {end} - {width}, _earlier, 0))""",
-            span="max(_time) - min(_time)",
-            to_start=f"min(_time) - ({end} - {width})",
-            to_end=f"{end} - max(_time)",
-        )
+        F.count("*").cast("int").alias("samples"),
+        F.min_by("value", "_time").alias("first_value"),
+        (
+            F.max_by("value", "_time")
+            - F.min_by("value", "_time")
+            + F.sum(
+                F.when(
+                    (F.col("value") < F.col("_earlier")) & (F.col("_earlier_time") > end - width), F.col("_earlier")
+                ).otherwise(0)
+            )
+        ).alias("increase"),
+        (F.max("_time") - F.min("_time")).alias("span"),
+        (F.min("_time") - (end - width)).alias("to_start"),
+        (end - F.max("_time")).alias("to_end"),
     )
 
-    def extension(to_edge: str) -> str:
+    def extension(to_edge: Column) -> Column:
         # Whole microseconds keep the comparison with 1.1 mean gaps exact.
-        return f"if(10 * {to_edge} * (samples - 1) >= 11 * span, span / (samples - 1) / 2, {to_edge})"
+        return F.when(
+            10 * to_edge * (F.col("samples") - 1) >= 11 * F.col("span"), F.col("span") / (F.col("samples") - 1) / 2
+        ).otherwise(to_edge)
 
-    to_zero = "if(increase > 0 AND first_value >= 0, span * first_value / increase, NULL)"
-    covered = f"span + least({extension('to_start')}, {to_zero}) + {extension('to_end')}"
-    return totals.where("samples >= 2").select(
+    to_zero = F.when(
+        (F.col("increase") > 0) & (F.col("first_value") >= 0), F.col("span") * F.col("first_value") / F.col("increase")
+    )
+    covered = F.col("span") + F.least(extension(F.col("to_start")), to_zero) + extension(F.col("to_end"))
+    return totals.where(F.col("samples") >= 2).select(
         *by,
-        *named(ts=f"timestamp_micros({end})"),
+        F.timestamp_micros(end).alias("ts"),
         "samples",
         "increase",
-        *named(rate=f"increase * ({covered}) / span / {window.total_seconds()}D"),
+        (F.col("increase") * covered / F.col("span") / window.total_seconds()).alias("rate"),
     )
 
 
@@ -150,5 +174,5 @@ def rate_at(samples: DataFrame, time: Instant, window: timedelta, by: Sequence[s
     return rate(samples, Steps.at(time), window, by).drop("ts")
 
 
-def _floor_div(dividend: str, divisor: int) -> str:
-    return f"(({dividend} - pmod({dividend}, {divisor}L)) div {divisor}L)"
+def _floor_div(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))

@@ -20,8 +20,17 @@ from tidegauge.plans import (
 )
 
 _MODULES = (
-    *(extraction, dashboards, payloads, metric_queries, cleaning),
-    *(features, detection, models, forecasts, streams, workflows),
+    extraction,
+    dashboards,
+    payloads,
+    metric_queries,
+    cleaning,
+    features,
+    detection,
+    models,
+    forecasts,
+    streams,
+    workflows,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
-from tidegauge.core.files import store, write_table
+from tidegauge.core.files import store
 from tidegauge.core.sequences import materialised_sequence, sequence
-from tidegauge.core.workspace import concurrently, materialise, output_folder
+from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.functions.numbers import is_finite, parse_digits
 from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, TEXT_LABELS
 from tidegauge.operators import cleaning, columns, reports, resampling
@@ -50,17 +49,19 @@ def clean_metric_files(
     out = output_folder(spark, output_dir)
     samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
     series = materialised_sequence(samples.drop("label_map"), ["file_id", "labels"], ["ts", "row_no"])
-    cleaned = materialise(cleaning.clean(series.derive(was_missing="value IS NULL")).rows)
+    cleaned = cleaning.clean(series.with_columns(was_missing=F.col("value").isNull())).rows.checkpoint()
     missing = cleaned.groupBy("file_id", "metric").agg(
-        *named(lines="count(*)", missing_before="count_if(was_missing)", missing_after="count_if(value IS NULL)")
+        F.count("*").alias("lines"),
+        F.count_if("was_missing").alias("missing_before"),
+        F.count_if(F.col("value").isNull()).alias("missing_after"),
     )
     leading = cleaned.select("ts", "value", "datasource_uid", "file_id", "row_no", "was_missing").schema
     copies = CsvTables(f"{out}/cleaned", METRIC, leading.toNullable().toDDL())
-    labelled = derive(cleaned, label_map=F.from_json("labels", "map<string, string>"))
+    labelled = cleaned.withColumn("label_map", F.from_json("labels", "map<string, string>"))
     concurrently(
         spark,
-        lambda: write_table(rejected, f"{out}/rejected_lines"),
-        lambda: write_table(missing, f"{out}/missing_values"),
+        lambda: rejected.write.parquet(f"{out}/rejected_lines", mode="overwrite"),
+        lambda: missing.write.parquet(f"{out}/missing_values", mode="overwrite"),
         lambda: copies.write(labelled, order=["file_id", "row_no"]),
     )
     return copies.read(spark).select("file_id", "row_no", "metric", "ts", "labels", "value", "was_missing")
@@ -81,7 +82,7 @@ def points_from_files(
 def clean_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the missing values and labels of every series, and write the table to ``cleaned``, by metric."""
     cleaned = cleaning.clean(in_time_order(read_points(spark, data_dir, *LABELS)), other=LABELS)
-    return store(cleaned.rows.selectExpr(*POINT, *LABELS), f"{output_folder(spark, output_dir)}/cleaned", METRIC)
+    return store(cleaned.rows.select(*POINT, *LABELS), f"{output_folder(spark, output_dir)}/cleaned", METRIC)
 
 
 def clean_stacked_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +92,16 @@ def clean_stacked_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     points = read_points(spark, data_dir, *LABELS).withColumn(STATUS, parse_digits(STATUS))
     cleaned = cleaning.clean(sequence(points, METRIC, ["point_id"]), ["value", STATUS], TEXT_LABELS)
-    return cleaned.rows.selectExpr(*POINT, *LABELS)
+    return cleaned.rows.select(*POINT, *LABELS)
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show interpolation, backward fill and forward fill of every series side by side."""
-    copies = in_time_order(read_points(spark, data_dir)).derive(interpolated="value", backward="value", forward="value")
+    copies = (
+        in_time_order(read_points(spark, data_dir)).with_columns(
+            interpolated=F.col("value"), backward=F.col("value"), forward=F.col("value")
+        )
+    )
     filled = cleaning.fill(copies, linear=["interpolated"], backward=["backward"], forward=["forward"])
     return filled.rows.select(*POINT_IDS, "interpolated", "backward", "forward")
 
@@ -104,18 +109,19 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing cells per metric and column, before cleaning and after each of its fills."""
     # Only whether a label is there matters, so its text isn't shuffled.
-    points = read_points(spark, data_dir, *(f"if({name} IS NULL, NULL, true) AS {name}" for name in LABELS))
+    presence = [F.when(F.col(name).isNotNull(), True).alias(name) for name in LABELS]
+    points = read_points(spark, data_dir, *presence)
     return cleaning.fill_profile(in_time_order(points), METRIC, ["value"], LABELS)
 
 
 def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every series' finite values in time order, keep the first point of each timestamp, and number them."""
-    return valid_series(spark, data_dir).rows.selectExpr(*POINT, "pos + 1 AS pos")
+    return valid_series(spark, data_dir).rows.select(*POINT, (F.col("pos") + 1).alias("pos"))
 
 
 def last_point_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin every series' finite values to the latest point of each second, and number them."""
-    return series_per_second(spark, data_dir).rows.selectExpr(*POINT, "pos + 1 AS pos")
+    return series_per_second(spark, data_dir).rows.select(*POINT, (F.col("pos") + 1).alias("pos"))
 
 
 def numeric_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +149,7 @@ def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _samples(spark: SparkSession, data_dir: str, out: str, csv_folder: str | None) -> DataFrame:
     samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
-    write_table(rejected, f"{out}/rejected_lines")
+    rejected.write.parquet(f"{out}/rejected_lines", mode="overwrite")
     return samples
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
-from tidegauge.core.files import store, write_table
+from tidegauge.core.files import store
 from tidegauge.core.workspace import output_folder
 from tidegauge.functions.times import Instant, to_epoch
 from tidegauge.plans import defaults
@@ -32,10 +31,12 @@ def datasource_catalog(
 def panel_query_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every panel with the datasource and expression of each of its targets."""
     targets = dashboards.panel_targets(read_table(spark, data_dir, "dashboard_docs"))
-    shown = named(
-        datasource_uid=f"if(target_pos > 0, coalesce(datasource_uid, '{dashboards.NO_DATASOURCE}'), NULL)",
-        expr=f"if(target_pos > 0, coalesce(expr, '{dashboards.NO_EXPRESSION}'), NULL)",
-    )
+    shown = [
+        F.when(
+            F.col("target_pos") > 0, F.coalesce("datasource_uid", F.lit(dashboards.NO_DATASOURCE))
+        ).alias("datasource_uid"),
+        F.when(F.col("target_pos") > 0, F.coalesce("expr", F.lit(dashboards.NO_EXPRESSION))).alias("expr"),
+    ]
     return targets.select(
         "dashboard_id", "panel_pos", "target_pos", "panel_id", "panel_title", "panel_type", *shown, "runnable"
     )
@@ -45,7 +46,7 @@ def all_dashboard_panels(spark: SparkSession, data_dir: str, output_dir: str | N
     """List the panels of every listed dashboard, in either layout. The rest go to ``skipped_dashboards``."""
     index, documents = (read_table(spark, data_dir, name) for name in ("dashboard_index", "dashboard_docs"))
     panels, skipped = dashboards.listed_panels(index, documents)
-    write_table(skipped, f"{output_folder(spark, output_dir)}/skipped_dashboards")
+    skipped.write.parquet(f"{output_folder(spark, output_dir)}/skipped_dashboards", mode="overwrite")
     return panels.select("dashboard_id", "panel_pos", "dashboard_title", "layout", "panel_id", "panel_title")
 
 
@@ -71,11 +72,11 @@ def panel_requests(
     if panel_id is not None:
         panels = panels.where(F.col("panel_id") == panel_id)
     modes = F.create_map(
-        F.lit("fixed"), F.lit(expr), F.lit("first_target"), F.expr("nullif(get(panel.targets, 0).expr, '')")
+        F.lit("fixed"), F.lit(expr), F.lit("first_target"), F.nullif(F.get("panel.targets", 0)["expr"], F.lit(""))
     )
-    requests = panels.select("*", F.explode(modes).alias("request_mode", "expr")).where("expr IS NOT NULL")
+    requests = panels.select("*", F.explode(modes).alias("request_mode", "expr")).where(F.col("expr").isNotNull())
     end = to_epoch("fetched_at", "s")
-    bounds = named(from_s=end - hours * 3600, to_s=end, step_s=F.lit(step_s))
+    bounds = [(end - hours * 3600).alias("from_s"), end.alias("to_s"), F.lit(step_s).alias("step_s")]
     return requests.select("dashboard_id", "panel_pos", "request_mode", "panel_id", "expr", *bounds)
 
 
@@ -94,8 +95,8 @@ def panel_range_backfill(
     """
     keys = ["dashboard_id", "expr"]
     source = chosen_source(spark, source, lambda: latest_recorded(query_answers(spark, data_dir, "range"), keys))
-    targets = dashboards.panel_targets(read_table(spark, data_dir, "dashboard_docs")).where("expr != ''")
+    targets = dashboards.panel_targets(read_table(spark, data_dir, "dashboard_docs")).where(F.col("expr") != "")
     answers = source(history_requests(targets.select(*keys).distinct(), start, end, step_s))
-    state = "CASE WHEN verdict = 'ok' THEN 'ok' WHEN attempts = 0 THEN 'unanswered' ELSE 'failed' END"
-    points = targets.join(derive(range_points_or_blank(triage(answers, RESULTS)), state=state), keys)
+    state = F.when(F.col("verdict") == "ok", "ok").when(F.col("attempts") == 0, "unanswered").otherwise("failed")
+    points = targets.join(range_points_or_blank(triage(answers, RESULTS)).withColumn("state", state), keys)
     return points.select("dashboard_id", "panel_pos", "target_pos", "expr", "state", "labels", "ts", "value")

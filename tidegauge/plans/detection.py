@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.files import write_table
 from tidegauge.core.lookups import Lookup
-from tidegauge.core.workspace import materialise, output_folder
+from tidegauge.core.workspace import output_folder
 from tidegauge.detectors import statistical, temporal
 from tidegauge.functions.times import bucket_start
 from tidegauge.model import LABELS, METRIC, POINT, TOLERANCE, PerMetric
@@ -35,12 +34,12 @@ def zscore_anomalies(
 def iqr_anomalies(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """Return the points outside their metric's interquartile fences, with their labels."""
     verdicts = statistical.iqr(read_finite_points(spark, data_dir, *LABELS), k)
-    return reports.anomalies(verdicts).selectExpr(*POINT, *BOUNDS, *LABELS)
+    return reports.anomalies(verdicts).select(*POINT, *BOUNDS, *LABELS)
 
 
 def approx_outlier_bounds(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate interquartile fences per metric and service from a sketch, and count the points outside."""
-    points = read_finite_points(spark, data_dir, "coalesce(service_name, '') AS service_name")
+    points = read_finite_points(spark, data_dir, F.coalesce("service_name", F.lit("")).alias("service_name"))
     verdicts = statistical.iqr(points, by=SERVICE, rank_error=rank_error)
     counts = reports.anomaly_counts(verdicts, [*SERVICE, "q1", "q3", *BOUNDS])
     return counts.select(*SERVICE, "points", "q1", "q3", *BOUNDS, "anomalies")
@@ -55,7 +54,7 @@ def sigma_band_anomalies(
 ) -> DataFrame:
     """Clean and validate every series, then flag the points outside a band around its mean, or outside fixed bounds."""
     cleaned = clean(in_time_order(read_points(spark, data_dir)))
-    valid = first_per_timestamp(cleaned.groups_where("value IS NOT NULL"))
+    valid = first_per_timestamp(cleaned.groups_where(F.col("value").isNotNull()))
     return statistical.sigma_band(valid, k, low, high).rows.select(*POINT, *BOUNDS, "is_anomaly")
 
 
@@ -76,7 +75,7 @@ def seasonal_residual_anomalies(
 ) -> DataFrame:
     """Flag the points with a large remainder after trend and season. The table is also written as CSV to ``scored``."""
     scored = temporal.seasonal_residual(valid_series(spark, data_dir), period, threshold)
-    table = materialise(scored.rows.select(*POINT, "trend", "seasonal", "residual", "score", "is_anomaly"))
+    table = scored.rows.select(*POINT, "trend", "seasonal", "residual", "score", "is_anomaly").checkpoint()
     write_table(table, f"{output_folder(spark, output_dir)}/scored", file_format="csv")
     return table
 
@@ -96,9 +95,9 @@ def anomaly_intervals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float | None = None
 ) -> DataFrame:
     """Find the intervals in which each series behaves abnormally. Metrics without any go to ``quiet_metrics``."""
-    intervals = materialise(temporal.anomaly_intervals(series_per_second(spark, data_dir), threshold))
+    intervals = temporal.anomaly_intervals(series_per_second(spark, data_dir), threshold).checkpoint()
     metrics, troubled = (rows.select("metric").distinct() for rows in (read_points(spark, data_dir), intervals))
-    write_table(metrics.subtract(troubled), f"{output_folder(spark, output_dir)}/quiet_metrics")
+    metrics.subtract(troubled).write.parquet(f"{output_folder(spark, output_dir)}/quiet_metrics", mode="overwrite")
     return intervals.select("metric", "series_id", "start_ts", "end_ts", "points", "score", "scorer")
 
 
@@ -111,9 +110,9 @@ def annotate_intervals(spark: SparkSession, data_dir: str, threshold: float | No
 
 def hourly_event_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Find the hours in which each event type's total value was abnormal."""
-    samples = read_table(spark, data_dir, "events").selectExpr("event_type AS metric", "ts", "value")
+    samples = read_table(spark, data_dir, "events").select(F.col("event_type").alias("metric"), "ts", "value")
     hours = resample_sum(samples.dropna(subset=["metric", "ts"]), timedelta(hours=1))
-    verdicts = statistical.zscore(materialise(hours.selectExpr("metric", "ts", "total AS value")), threshold)
+    verdicts = statistical.zscore(hours.select("metric", "ts", F.col("total").alias("value")).checkpoint(), threshold)
     return reports.anomalies(verdicts).drop("is_anomaly")
 
 
@@ -121,52 +120,52 @@ def route_latency_anomalies(spark: SparkSession, data_dir: str, minutes: int = 5
     """Derive each route's mean latency per bucket from the duration rates, and flag the unusual buckets."""
     route = ["service_name", "http_route"]
     points = read_finite_points(spark, data_dir, "span_kind", *route).where(
-        f"""metric IN ('{defaults.DURATION_SUM}', '{defaults.DURATION_COUNT}') AND span_kind = '{defaults.SERVER_SPAN}'
-            AND service_name IS NOT NULL AND http_route IS NOT NULL"""
+        F.col("metric").isin(defaults.DURATION_SUM, defaults.DURATION_COUNT)
+        & (F.col("span_kind") == defaults.SERVER_SPAN)
+        & F.col("service_name").isNotNull()
+        & F.col("http_route").isNotNull()
     )
     buckets = points.groupBy(*route, bucket_start("ts", timedelta(minutes=minutes)).alias("ts")).agg(
-        *named(
-            duration=f"avg(value) FILTER (WHERE metric = '{defaults.DURATION_SUM}')",
-            calls=f"avg(value) FILTER (WHERE metric = '{defaults.DURATION_COUNT}')",
-        )
+        F.avg(F.when(F.col("metric") == defaults.DURATION_SUM, F.col("value"))).alias("duration"),
+        F.avg(F.when(F.col("metric") == defaults.DURATION_COUNT, F.col("value"))).alias("calls"),
     )
-    paired = buckets.where("duration IS NOT NULL AND calls > 0")
-    latencies = paired.selectExpr(*route, "ts", "duration / calls AS mean_ms")
-    verdicts = statistical.iqr(materialise(latencies), by=route, column="mean_ms", tolerance=TOLERANCE)
+    paired = buckets.where(F.col("duration").isNotNull() & (F.col("calls") > 0))
+    latencies = paired.select(*route, "ts", (F.col("duration") / F.col("calls")).alias("mean_ms"))
+    verdicts = statistical.iqr(latencies.checkpoint(), by=route, column="mean_ms", tolerance=TOLERANCE)
     return verdicts.select(*latencies.columns, *BOUNDS, "is_anomaly")
 
 
 def service_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per metric and service what the fence, seasonal and rolling detectors flag, and how often they agree."""
-    service = "coalesce(service_name, '') AS service_name"
+    service = F.coalesce("service_name", F.lit("")).alias("service_name")
     points = read_points(spark, data_dir, service)
     fences = Lookup(statistical.interquartile_fences(points), METRIC)
 
     def per_service(rows: DataFrame) -> GroupedData:
-        return derive(fences.attach_to(rows), fenced=statistical.outside("value", *BOUNDS)).groupBy(*SERVICE)
+        return fences.attach_to(rows).withColumn("fenced", statistical.outside("value", *BOUNDS)).groupBy(*SERVICE)
 
     seasonal = temporal.seasonal_residual(valid_series(spark, data_dir, service), defaults.RESIDUAL_PERIOD)
-    rolling = temporal.rolling_zscore(seasonal.derive(seasonal="is_anomaly").drop("score"), defaults.ROLLING_WINDOW)
-    flagged = rolling.derive(rolling="is_anomaly").rows.where("seasonal OR rolling")
+    rolling = temporal.rolling_zscore(
+        seasonal.with_columns(seasonal=F.col("is_anomaly")).drop("score"), defaults.ROLLING_WINDOW
+    )
+    flagged = rolling.with_columns(rolling=F.col("is_anomaly")).rows.where(F.col("seasonal") | F.col("rolling"))
 
     # The fences need only the value, so the two sets of rows are counted apart and never joined point by point.
-    all_points = per_service(points).agg(*named(points="count(*)", iqr_count="count_if(fenced)"))
+    all_points = per_service(points).agg(F.count("*").alias("points"), F.count_if("fenced").alias("iqr_count"))
     in_series = per_service(flagged).agg(
-        *named(
-            seasonal_count="count_if(seasonal)",
-            rolling_count="count_if(rolling)",
-            inside_fences="count_if(NOT fenced)",
-            all_count="count_if(fenced AND seasonal AND rolling)",
-        )
+        F.count_if("seasonal").alias("seasonal_count"),
+        F.count_if("rolling").alias("rolling_count"),
+        F.count_if(~F.col("fenced")).alias("inside_fences"),
+        F.count_if(F.col("fenced") & F.col("seasonal") & F.col("rolling")).alias("all_count"),
     )
     counts = all_points.join(in_series, list(SERVICE), "left").fillna(0)
-    return counts.selectExpr(
+    return counts.select(
         *SERVICE,
         "points",
         "iqr_count",
         "seasonal_count",
         "rolling_count",
-        "iqr_count + inside_fences AS any_count",
+        (F.col("iqr_count") + F.col("inside_fences")).alias("any_count"),
         "all_count",
     )
 
@@ -177,7 +176,9 @@ def panel_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = targets.select("dashboard_id", "panel_pos", "datasource_uid", "prefix").distinct()
     verdicts = statistical.iqr(read_finite_points(spark, data_dir, "datasource_uid"))
     counts = verdicts.groupBy("datasource_uid", F.col("metric").alias("prefix")).agg(
-        *named(points="count(*)", anomalies="count_if(is_anomaly)", last_anomaly_ts="max(ts) FILTER (WHERE is_anomaly)")
+        F.count("*").alias("points"),
+        F.count_if("is_anomaly").alias("anomalies"),
+        F.max(F.when(F.col("is_anomaly"), F.col("ts"))).alias("last_anomaly_ts"),
     )
     linked = shown.join(counts, ["datasource_uid", "prefix"], "left").fillna(0, ["points", "anomalies"])
     return linked.select(*shown.columns, "points", "anomalies", "last_anomaly_ts")

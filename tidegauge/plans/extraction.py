@@ -7,9 +7,8 @@ from itertools import chain, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
 from tidegauge.core.files import gathered, read_stored, replace_partitions, store, write_table
-from tidegauge.core.workspace import concurrently, materialise, output_folder
+from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.functions.times import Instant
 from tidegauge.operators.deduplication import newest_per_key
 from tidegauge.operators.stacking import stack_points
@@ -37,7 +36,6 @@ from tidegauge.sources.tables import read_table, table_path
 REQUEST_KEY = ("run_id", "metric")
 TABLE_KEY = ("datasource_uid", "metric")
 FETCH_ORDER = ("fetched_at", "response_id", "frame_pos", "point_pos")
-HAS_BOUNDS = "from_ms IS NOT NULL AND to_ms IS NOT NULL"
 
 
 def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,22 +46,32 @@ def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = output_folder(spark, output_dir)
     runs = _runs(spark, data_dir)
-    planned = _rate_requests(runs.where(HAS_BOUNDS), data_dir)
+    planned = _rate_requests(runs.dropna(subset=["from_ms", "to_ms"]), data_dir)
     concurrently(
         spark,
-        lambda: write_table(planned.select(*REQUEST_KEY, "server", "path", "payload"), f"{out}/requests"),
+        lambda: (
+            planned.select(*REQUEST_KEY, "server", "path", "payload").write.parquet(f"{out}/requests", mode="overwrite")
+        ),
         lambda: _report_mistyped(runs, out),
     )
-    return planned.selectExpr(
+    return planned.select(
         *REQUEST_KEY,
-        f"explode(map('{RANGE_QUERY}', false, '{INSTANT_QUERY}', true)) AS (ref_id, is_instant)",
-        *("datasource_uid", "datasource_type", "expr", "from_ms", "to_ms", "interval_ms", "max_points"),
+        F.explode(
+            F.create_map(F.lit(RANGE_QUERY), F.lit(False), F.lit(INSTANT_QUERY), F.lit(True))
+        ).alias("ref_id", "is_instant"),
+        "datasource_uid",
+        "datasource_type",
+        "expr",
+        "from_ms",
+        "to_ms",
+        "interval_ms",
+        "max_points",
     )
 
 
 def sliced_backfill_requests(spark: SparkSession, data_dir: str, max_points: int = requests.MAX_POINTS) -> DataFrame:
     """Plan a backfill at full resolution: cut each run's range into slices of at most ``max_points`` steps."""
-    runs = _runs(spark, data_dir).where("from_ms <= to_ms")
+    runs = _runs(spark, data_dir).where(F.col("from_ms") <= F.col("to_ms"))
     slices = requests.slice_ranges(listed_metrics(runs), max_points * requests.INTERVAL_MS)
     queries = requests.rate_requests(slices, read_table(spark, data_dir, "datasources"), max_points=max_points)
     return queries.select(*REQUEST_KEY, "datasource_uid", "datasource_type", "expr", "from_ms", "to_ms")
@@ -89,15 +97,19 @@ def extract_metrics(
         spark, source, lambda: latest_readable(_rate_answers(spark, data_dir), REQUEST_KEY, FRAME_STATUS)
     )
     answers = triage(source(planned), FRAME_STATUS)
-    answers = materialise(answers.select(*TABLE_KEY, "run_id", "response_id", "http_status", "verdict", "body"))
-    used = answers.where("verdict IN ('ok', 'query_error')").drop("verdict")
+    answers = answers.select(*TABLE_KEY, "run_id", "response_id", "http_status", "verdict", "body").checkpoint()
+    used = answers.where(F.col("verdict").isin("ok", "query_error")).drop("verdict")
     frames = response_frames(used).select(*TABLE_KEY, "run_id", "frame_pos", "label_map", "points", "frame")
     tables = CsvTables(f"{out}/metrics", TABLE_KEY, "ts timestamp_ltz, value double")
     concurrently(
         spark,
-        lambda: write_table(answers.where("verdict != 'ok'").drop("body"), f"{out}/failed_metrics"),
+        lambda: (
+            answers.where(F.col("verdict") != "ok").drop("body").write.parquet(
+                f"{out}/failed_metrics", mode="overwrite"
+            )
+        ),
         lambda: write_table(gathered(used.drop("http_status"), TABLE_KEY), f"{out}/archive", TABLE_KEY, "json"),
-        lambda: tables.write(materialise(frames), frame_points, order=["run_id", "frame_pos", "point_pos"]),
+        lambda: tables.write(frames.checkpoint(), frame_points, order=["run_id", "frame_pos", "point_pos"]),
     )
     return tables.read(spark).select(*TABLE_KEY, "ts", "value", "labels")
 
@@ -181,12 +193,12 @@ def live_metric_scan(
     """
     table = partial(read_table, spark, data_dir)
     recordings = {
-        crawl.DASHBOARDS: lambda: derive(table("dashboard_docs"), response_id="dashboard_id"),
+        crawl.DASHBOARDS: lambda: table("dashboard_docs").withColumn("response_id", F.col("dashboard_id")),
         crawl.RANGES: lambda: query_answers(spark, data_dir, "range"),
         crawl.INSTANTS: lambda: query_answers(spark, data_dir, "instant"),
-        crawl.NAMES: lambda: derive(table("name_responses"), response_id="run_id"),
+        crawl.NAMES: lambda: table("name_responses").withColumn("response_id", F.col("run_id")),
         crawl.FRAMES: lambda: table("frame_responses"),
-        crawl.SCRAPES: lambda: derive(table("scrape_texts").distinct(), response_id="scrape_id"),
+        crawl.SCRAPES: lambda: table("scrape_texts").distinct().withColumn("response_id", F.col("scrape_id")),
     }
 
     def source_for(kind: crawl.RequestKind) -> AnswerSource:
@@ -201,12 +213,21 @@ def live_metric_scan(
         lambda: scan.runs(table("name_responses"), table("datasources")),
         lambda: scan.targets(table("scrape_texts")),
     )
-    listed = ["kind", "subject", "url_decode(substring_index(path, '?', 1)) AS path", "http_status", "verdict"]
-    return reduce(DataFrame.unionByName, (answers.selectExpr(*listed) for answers in chain(*branches)))
+    listed = [
+        "kind",
+        "subject",
+        F.url_decode(F.substring_index("path", "?", 1)).alias("path"),
+        "http_status",
+        "verdict",
+    ]
+    return reduce(DataFrame.unionByName, (answers.select(*listed) for answers in chain(*branches)))
 
 
 def _report_mistyped(runs: DataFrame, out: str) -> None:
-    write_table(runs.where(f"NOT ({HAS_BOUNDS})").select("run_id", "from_text", "to_text"), f"{out}/mistyped_runs")
+    (
+        runs.where(F.col("from_ms").isNull() | F.col("to_ms").isNull()).select("run_id", "from_text", "to_text").write
+        .parquet(f"{out}/mistyped_runs", mode="overwrite")
+    )
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import named
-from tidegauge.core.files import write_table
 from tidegauge.core.sequences import sequence
-from tidegauge.core.workspace import materialise, output_folder
+from tidegauge.core.workspace import output_folder
 from tidegauge.functions.times import Instant, instant
 from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, PerMetric
 from tidegauge.operators import auto_features as automatic
@@ -25,7 +23,11 @@ def scale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     points = read_points(spark, data_dir)
     scaler = Scaler.fit(points)
     unit = scaler.unit("value")
-    scaled = named(standardised=scaler.standard("value"), unit_scaled=unit, restored=scaler.from_unit("value", unit))
+    scaled = [
+        scaler.standard("value").alias("standardised"),
+        unit.alias("unit_scaled"),
+        scaler.from_unit("value", unit).alias("restored"),
+    ]
     return scaler.attach_to(points).select("point_id", "metric", *scaled)
 
 
@@ -43,18 +45,23 @@ def assemble_features(
     points = with_status(read_points(spark, data_dir, *LABELS))
     encoder = FeatureEncoder(["value", "status"], defaults.SPAN_LABELS, strict=strict)
     model = encoder.fit(points.where(F.col("ts") < instant(history_end)))
-    write_table(model.vocabulary, f"{output_folder(spark, output_dir)}/vocabulary")
-    encoded = model.transform(points).where("width IS NOT NULL")
+    model.vocabulary.write.parquet(f"{output_folder(spark, output_dir)}/vocabulary", mode="overwrite")
+    encoded = model.transform(points).where(F.col("width").isNotNull())
     return encoded.select("point_id", "metric", "value_z", "status_z", "hot_slots", "width")
 
 
 def auto_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each whole metric table for modelling: impute, split the date, encode and standardise."""
     prepared = automatic.auto_features(labelled_points(spark, data_dir), defaults.TABLE_FEATURES)
-    rows = prepared.with_squared_length(categories="transform(categories, c -> c.name || '=' || c.text)")
-    return rows.selectExpr(
-        *("point_id", "metric", "value_z", "status_z"),
-        *(f"ts_{part}_z AS {part}_z" for part in ("day", "month", "year")),
+    rows = prepared.with_squared_length(
+        categories=F.transform("categories", lambda c: F.concat(c["name"], F.lit("="), c["text"]))
+    )
+    return rows.select(
+        "point_id",
+        "metric",
+        "value_z",
+        "status_z",
+        *(F.col(f"ts_{part}_z").alias(f"{part}_z") for part in ("day", "month", "year")),
         "categories",
         "squared_length",
     )
@@ -65,9 +72,11 @@ def chronological_split(
 ) -> DataFrame:
     """Put each metric's usable points in time order, and split them. The first five go to ``preview``."""
     points, order = read_finite_points(spark, data_dir), ["ts", "point_id"]
-    write_table(first_rows(points, order), f"{output_folder(spark, output_dir)}/preview")
-    return splits.chronological_split(sequence(points, METRIC, order), train).rows.selectExpr(
-        *POINT, "pos + 1 AS pos", "split"
+    first_rows(points, order).write.parquet(f"{output_folder(spark, output_dir)}/preview", mode="overwrite")
+    return (
+        splits.chronological_split(sequence(points, METRIC, order), train).rows.select(
+            *POINT, (F.col("pos") + 1).alias("pos"), "split"
+        )
     )
 
 
@@ -79,12 +88,14 @@ def random_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: in
 def sequence_windows(spark: SparkSession, data_dir: str, length: int | PerMetric = defaults.INPUT_WINDOW) -> DataFrame:
     """Cut every series into sliding windows with the next value as target, split by time."""
     windows = splits.input_windows(valid_series(spark, data_dir), length)
-    return splits.chronological_split(windows).rows.selectExpr(*POINT_IDS, "inputs", "value AS target", "split")
+    return (
+        splits.chronological_split(windows).rows.select(*POINT_IDS, "inputs", F.col("value").alias("target"), "split")
+    )
 
 
 def pca_projection(spark: SparkSession, data_dir: str, labels: PerMetric = defaults.ENDPOINT_LABELS) -> DataFrame:
     """Project each metric's values and labels onto their two main directions, to view them in a plane."""
     points = read_finite_points(spark, data_dir, *LABELS)
     model = FeatureEncoder(["value"], labels).fit(points)
-    features = materialise(model.transform(points).select("point_id", "metric", *model.numbers, "hot_slots"))
+    features = model.transform(points).select("point_id", "metric", *model.numbers, "hot_slots").checkpoint()
     return principal_components(features, model.numbers, METRIC).select("point_id", "metric", "pc1", "pc2")

@@ -6,10 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
-from tidegauge.core.files import write_table
 from tidegauge.core.sequences import Sequences, materialised_sequence
-from tidegauge.core.workspace import concurrently, materialise, output_folder
+from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.statistical import band_violation, flag_outside_band, percentile_cut
 from tidegauge.forecasting import additive, arima, decomposition, diagnostics, errors, lstm
 from tidegauge.functions.times import Instant, instant
@@ -28,7 +26,7 @@ ERROR = ("actual", "predicted", "abs_error")
 
 def classical_decompose(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD) -> DataFrame:
     """Split every series of two periods or more into a moving-average trend, a repeating season and a residual."""
-    parts = decomposition.decompose(valid_series(spark, data_dir).groups_where(f"length >= {2 * period}"), period)
+    parts = decomposition.decompose(valid_series(spark, data_dir).groups_where(F.col("length") >= 2 * period), period)
     return parts.rows.select(*POINT, "trend", "detrended", "seasonal", "residual")
 
 
@@ -58,34 +56,36 @@ def residual_stationarity_test(spark: SparkSession, data_dir: str, period: int =
 def residual_density(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD, bins: int = 50) -> DataFrame:
     """Show the distribution of each metric's residuals from ``stl_decompose``, binned and smoothed."""
     return reports.density(
-        materialise(_stl(spark, data_dir, period).rows.select("metric", "residual")), "residual", bins
+        _stl(spark, data_dir, period).rows.select("metric", "residual").checkpoint(), "residual", bins
     )
 
 
 def random_walk_forecast(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Forecast the last fifth of each metric's bucket sums with ARIMA(0,1,0), next to what happened."""
     forecasts = arima.random_walk(_split_sums(spark, data_dir, minutes))
-    return forecasts.selectExpr("metric", "ts", "horizon", "value AS actual", "forecast")
+    return forecasts.select("metric", "ts", "horizon", F.col("value").alias("actual"), "forecast")
 
 
 def autoregressive_forecast(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Forecast the last fifth of each metric's bucket sums with ARIMA(1,1,0)."""
     forecasts = arima.autoregressive(_split_sums(spark, data_dir, minutes))
-    return forecasts.selectExpr("metric", "ts", "horizon", "value AS actual", "forecast", "phi")
+    return forecasts.select("metric", "ts", "horizon", F.col("value").alias("actual"), "forecast", "phi")
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Forecast the last fifth of each metric's bucket sums with ARIMA(0,0,1) and ARIMA(1,1,1)."""
     forecasts = arima.moving_average(_split_sums(spark, data_dir, minutes))
-    return forecasts.selectExpr("metric", "model", "ts", "value AS actual", "forecast", "mu", "phi", "theta")
+    return forecasts.select("metric", "model", "ts", F.col("value").alias("actual"), "forecast", "mu", "phi", "theta")
 
 
 def additive_series_forecast(spark: SparkSession, data_dir: str, periods: int = 100, step_s: int = 15) -> DataFrame:
     """Fit a trend-and-season model to every series, and continue it ``periods`` steps with an 80% band."""
-    series = valid_series(spark, data_dir).groups_where("length >= 2")
+    series = valid_series(spark, data_dir).groups_where(F.col("length") >= 2)
     model = additive.fit_series(series)
-    past = model.predict(series.rows.selectExpr("metric", "series_id", "ts", "false AS is_future", "value AS actual"))
-    future = derive(model.forecast(periods, timedelta(seconds=step_s)), is_future="true")
+    past = model.predict(
+        series.rows.select("metric", "series_id", "ts", F.lit(False).alias("is_future"), F.col("value").alias("actual"))
+    )
+    future = model.forecast(periods, timedelta(seconds=step_s)).withColumn("is_future", F.lit(True))
     return past.unionByName(future, allowMissingColumns=True)
 
 
@@ -98,7 +98,11 @@ def additive_band_anomalies(
     """
     points = read_finite_points(spark, data_dir)
     model = additive.fit_pooled(points)
-    write_table(model.forecast(periods, timedelta(seconds=step_s)), f"{output_folder(spark, output_dir)}/forecast")
+    (
+        model.forecast(periods, timedelta(seconds=step_s)).write.parquet(
+            f"{output_folder(spark, output_dir)}/forecast", mode="overwrite"
+        )
+    )
     return flag_outside_band(model.predict(points)).select(*POINT, *BAND, "is_anomaly")
 
 
@@ -127,7 +131,7 @@ def error_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataF
     """Compare each metric's training and test errors in histograms, to choose a threshold."""
     measured = errors.absolute_errors(errors.previous_value_forecast(valid_series(spark, data_dir)))
     return reports.histogram(
-        materialise(measured.select("metric", "split", "abs_error")), "abs_error", bins, ["metric", "split"]
+        measured.select("metric", "split", "abs_error").checkpoint(), "abs_error", bins, ["metric", "split"]
     )
 
 
@@ -148,7 +152,7 @@ def lstm_forecast_anomalies(
     verdicts, _ = concurrently(
         spark,
         lambda: percentile_cut(errors.absolute_errors(predictions), quantile, column="abs_error"),
-        lambda: write_table(losses, f"{output_folder(spark, output_dir)}/losses"),
+        lambda: losses.write.parquet(f"{output_folder(spark, output_dir)}/losses", mode="overwrite"),
     )
     return verdicts.select(*POINT_IDS, *ERROR, "is_anomaly")
 
@@ -159,4 +163,6 @@ def _stl(spark: SparkSession, data_dir: str, period: int) -> Sequences:
 
 def _split_sums(spark: SparkSession, data_dir: str, minutes: int) -> Sequences:
     sums = resample_sum(read_points(spark, data_dir), timedelta(minutes=minutes))
-    return chronological_split(materialised_sequence(sums.selectExpr("metric", "ts", "total AS value"), METRIC, ["ts"]))
+    return chronological_split(
+        materialised_sequence(sums.select("metric", "ts", F.col("total").alias("value")), METRIC, ["ts"])
+    )

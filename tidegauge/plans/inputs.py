@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import write_table
+from tidegauge.core.columns import ColumnOrName
 from tidegauge.core.sequences import Sequences, sequence
 from tidegauge.functions.numbers import parse_digits
 from tidegauge.model import LABELS, OTHER_LABELS, SERIES
@@ -21,7 +21,7 @@ def in_time_order(points: DataFrame) -> Sequences:
     return sequence(points, SERIES, ["ts", "point_id"])
 
 
-def valid_series(spark: SparkSession, data_dir: str, *extra: str) -> Sequences:
+def valid_series(spark: SparkSession, data_dir: str, *extra: ColumnOrName) -> Sequences:
     """Every series' finite values in time order, with the first point of each timestamp."""
     return first_per_timestamp(read_finite_points(spark, data_dir, *extra))
 
@@ -58,7 +58,7 @@ def checked_dashboards(spark: SparkSession, data_dir: str, out: str, strict: boo
     """The dashboard fetches. Failed ones are written to ``failed_dashboards`` and, if ``strict``, raise."""
     fetches = read_table(spark, data_dir, "dashboard_docs")
     failed = failures(fetches, DASHBOARD)
-    write_table(failed, f"{out}/failed_dashboards")
+    failed.write.parquet(f"{out}/failed_dashboards", mode="overwrite")
     if strict:
         raise_on_failure(failed)
     return fetches

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named, quoted
-from tidegauge.core.files import store, write_table
+from tidegauge.core.columns import quoted
+from tidegauge.core.files import store
 from tidegauge.core.sequences import largest_group
-from tidegauge.core.workspace import concurrently, materialise, output_folder
+from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.statistical import zscore
 from tidegauge.functions.labels import label, labels_json
 from tidegauge.functions.numbers import finite
@@ -92,7 +93,7 @@ def rate_table_export(
 ) -> DataFrame:
     """Write one table of rates per metric to ``rates``, at the finest step that ``max_points`` allows."""
     rates = rate(latest_writes(_samples(spark, data_dir)), Steps.capped(start, end, max_points))
-    series = derive(read_series(spark, data_dir), labels=labels_json("labels"))
+    series = read_series(spark, data_dir).withColumn("labels", labels_json("labels"))
     table = rates.join(series, "series_ref").select("datasource_uid", "metric", "series_ref", "labels", "ts", "rate")
     return store(table, f"{output_folder(spark, output_dir)}/rates", METRIC).drop("labels")
 
@@ -106,7 +107,7 @@ def widen_labels(
     """
     delivered, series = _samples(spark, data_dir), read_series(spark, data_dir)
     samples = delivered.select("sample_id", "series_ref", "ts", finite("value").alias("value")).distinct()
-    sampled = series.join(delivered.groupBy("series_ref").agg(*named(points="count(*)")), "series_ref")
+    sampled = series.join(delivered.groupBy("series_ref").agg(F.count("*").alias("points")), "series_ref")
     leading = "ts timestamp_ltz, value double, sample_id long"
     tables = CsvTables(f"{output_folder(spark, output_dir)}/wide", METRIC, leading)
     tables.write(
@@ -151,14 +152,23 @@ def mean_latency_ranking(
     most_endpoints, _ = concurrently(
         spark,
         lambda: largest_group(series.select(label("service_name").alias("service")), ["service"]),
-        lambda: write_table(selection.ambiguous_series(series), f"{output_folder(spark, output_dir)}/ambiguous_series"),
+        lambda: (
+            selection.ambiguous_series(series).write.parquet(
+                f"{output_folder(spark, output_dir)}/ambiguous_series", mode="overwrite"
+            )
+        ),
     )
     aligned = align(selection.samples_of(_samples(spark, data_dir), series), Steps(MINUTE))
     means = selection.ratio(aligned, series, DURATION_SUM, DURATION_COUNT)
     labelled = selection.with_labels(means, series, ["service_name", "http_route"])
     ranked = selection.rank_descending(labelled, ["service_name"], most_endpoints)
-    return ranked.selectExpr(
-        "series_ref", "ts", "service_name", "http_route", "value AS mean_ms", "rank AS latency_rank"
+    return ranked.select(
+        "series_ref",
+        "ts",
+        "service_name",
+        "http_route",
+        F.col("value").alias("mean_ms"),
+        F.col("rank").alias("latency_rank"),
     )
 
 
@@ -167,15 +177,15 @@ def service_rate_anomalies(spark: SparkSession, data_dir: str, threshold: float
     series = selection.select_series(read_series(spark, data_dir), CALLS)
     rates = rate(latest_writes(selection.samples_of(_samples(spark, data_dir), series)), Steps(MINUTE), MINUTE)
     totals = selection.sum_by(selection.with_labels(rates, series, ["service_name"]), ["service_name"], "rate")
-    totals = materialise(totals.withColumnRenamed("total", "total_rate"))
+    totals = totals.withColumnRenamed("total", "total_rate").checkpoint()
     return zscore(totals, threshold + TOLERANCE, ["service_name"], "total_rate", min_sd=TOLERANCE)
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Give each service's request rate and its median, 95th and 99th percentile latency, from duration buckets."""
     points = read_finite_points(spark, data_dir, "service_name", "span_kind", "le").fillna("", ["service_name"])
-    buckets = points.where(f"metric = '{DURATION_BUCKET}' AND span_kind = '{SERVER_SPAN}'")
-    intervals = derive(buckets, ts=bucket_start("ts", minutes * MINUTE))
+    buckets = points.where((F.col("metric") == DURATION_BUCKET) & (F.col("span_kind") == SERVER_SPAN))
+    intervals = buckets.withColumn("ts", bucket_start("ts", minutes * MINUTE))
     found = histogram_quantiles(intervals, ["service_name", "ts"], {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
     return found.withColumnRenamed("total", "request_rate")
 

@@ -5,8 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
-from tidegauge.core.files import Folder, append_rows, read_stored, store, write_table
+from tidegauge.core.files import Folder, append_rows, read_stored, store
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.functions.numbers import parse_decimal
 from tidegauge.functions.times import utc_clock, utc_day
@@ -41,11 +40,11 @@ def flatten_instant_results(spark: SparkSession, data_dir: str, output_dir: str
     Requests that never got through go to ``failed_connections``, unusable answers to ``failed_queries``.
     """
     out, answers = output_folder(spark, output_dir), query_answers(spark, data_dir, "instant")
-    failed, got_through = failures(answers, results.RESULTS), F.expr("http_status <=> 200")
+    failed, got_through = failures(answers, results.RESULTS), F.col("http_status").eqNullSafe(200)
     concurrently(
         spark,
-        lambda: write_table(failed.where(~got_through), f"{out}/failed_connections"),
-        lambda: write_table(failed.where(got_through), f"{out}/failed_queries"),
+        lambda: failed.where(~got_through).write.parquet(f"{out}/failed_connections", mode="overwrite"),
+        lambda: failed.where(got_through).write.parquet(f"{out}/failed_queries", mode="overwrite"),
     )
     return results.flatten_instant(answers).select("response_id", "result_pos", "metric", "labels", "ts", "value")
 
@@ -63,43 +62,47 @@ def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str
     day and key, so a rerun doubles nothing and changes no stored file. Failures go to ``failed_requests``.
     """
     out = output_folder(spark, output_dir)
-    answers = derive(query_answers(spark, data_dir, "instant"), day=utc_day("fetched_at"))
+    answers = query_answers(spark, data_dir, "instant").withColumn("day", utc_day("fetched_at"))
     path, layout = f"{out}/snapshots", ["day", "snapshot_key"]
     schema = "response_id long, expr string, result array<variant>, day date, snapshot_key string"
 
     new = answers
     if Folder(spark, path).exists():
-        days = answers.selectExpr("min(day)", "max(day)").first()
+        days = answers.select(F.min("day"), F.max("day")).first()
         exported = read_stored(spark, path, schema, layout, "json").where(F.col("day").between(*days))
         new = answers.join(exported, "response_id", "anti")
     snapshots = documents(new, results.RAW_RESULTS).select(
-        *("response_id", "expr", "day"),
-        *named(
-            result="coalesce(doc.data.result, array())",
-            snapshot_key=F.date_format(utc_clock("fetched_at"), "yyyyMMddHHmmss"),
-        ),
+        "response_id",
+        "expr",
+        "day",
+        F.coalesce("doc.data.result", F.array()).alias("result"),
+        F.date_format(utc_clock("fetched_at"), "yyyyMMddHHmmss").alias("snapshot_key"),
     )
-    unreadable = failures(answers.drop("day"), results.RAW_RESULTS).where("verdict != 'query_error'")
+    unreadable = failures(answers.drop("day"), results.RAW_RESULTS).where(F.col("verdict") != "query_error")
     concurrently(
         spark,
         lambda: append_rows(snapshots, path, layout, "json"),
-        lambda: write_table(unreadable, f"{out}/failed_requests"),
+        lambda: unreadable.write.parquet(f"{out}/failed_requests", mode="overwrite"),
     )
 
     stored = read_stored(spark, path, schema, layout, "json")
-    stored = derive(stored, result=f"try_cast(result AS {results.RESULT_LIST})")
-    stored = derive(
-        stored, numbers=F.array_compact(F.transform("result.value", lambda pair: parse_decimal(F.get(pair, 1))))
+    stored = stored.withColumn("result", F.col("result").try_cast(results.RESULT_LIST))
+    stored = stored.withColumn(
+        "numbers", F.array_compact(F.transform("result.value", lambda pair: parse_decimal(F.get(pair, 1))))
     )
     return stored.select(
         "response_id",
         "expr",
         "snapshot_key",
-        *named(
-            series_count="size(result)",
-            label_count="aggregate(result.metric, 0, (total, labels) -> total + if(labels IS NULL, 0, size(labels)))",
-            value_sum="if(size(numbers) > 0, aggregate(numbers, 0D, (total, number) -> total + number), NULL)",
-        ),
+        F.size("result").alias("series_count"),
+        F.aggregate(
+            "result.metric",
+            F.lit(0),
+            lambda total, labels: total + F.when(labels.isNull(), 0).otherwise(F.size(labels)),
+        ).alias("label_count"),
+        F.when(
+            F.size("numbers") > 0, F.aggregate("numbers", F.lit(0.0), lambda total, number: total + number)
+        ).alias("value_sum"),
     )
 
 
@@ -110,24 +113,28 @@ def exposition_to_json(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     out, scrapes = output_folder(spark, output_dir), read_table(spark, data_dir, "scrape_texts")
     entries = exposition.key_values(exposition.page_lines(scrapes), ["scrape_id"])
-    objects = entries.groupBy("scrape_id").agg(
-        *named(entries="map_from_entries(sort_array(collect_list(struct(entry_key, entry_value))))")
+    objects = (
+        entries.groupBy("scrape_id").agg(
+            F.map_from_entries(F.sort_array(F.collect_list(F.struct("entry_key", "entry_value")))).alias("entries")
+        )
     )
     checked = triage_pages(scrapes).drop("body").distinct()
-    pages = checked.where("verdict = 'ok'").drop("http_status", "verdict").join(objects, "scrape_id", "left")
+    pages = checked.where(F.col("verdict") == "ok").drop("http_status", "verdict").join(objects, "scrape_id", "left")
     snapshots, _ = concurrently(
         spark,
-        lambda: store(derive(pages, entries="coalesce(entries, map())"), f"{out}/snapshots", file_format="json"),
-        lambda: write_table(checked.where("verdict != 'ok'"), f"{out}/failed_scrapes"),
+        lambda: store(
+            pages.withColumn("entries", F.coalesce("entries", F.create_map())), f"{out}/snapshots", file_format="json"
+        ),
+        lambda: checked.where(F.col("verdict") != "ok").write.parquet(f"{out}/failed_scrapes", mode="overwrite"),
     )
-    return snapshots.selectExpr("scrape_id", "explode(entries) AS (entry_key, entry_value)")
+    return snapshots.select("scrape_id", F.explode("entries").alias("entry_key", "entry_value"))
 
 
 def parse_exposition_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse scraped pages into typed samples. Malformed lines go to ``rejected_lines``."""
     out, scrapes = output_folder(spark, output_dir), read_table(spark, data_dir, "scrape_texts")
     samples, rejected = exposition.parse_samples(exposition.page_lines(scrapes, in_pieces=True))
-    write_table(rejected.select("scrape_id", "line_no", "line", "reason"), f"{out}/rejected_lines")
+    rejected.select("scrape_id", "line_no", "line", "reason").write.parquet(f"{out}/rejected_lines", mode="overwrite")
     return samples.select("scrape_id", "line_no", "metric", "labels", "ts", "value")
 
 
@@ -139,13 +146,13 @@ def triage_responses(
     With ``strict``, any failure raises ``FetchError`` before anything is written.
     """
     verdicts = [
-        triage(read_table(spark, data_dir, table), body_format).selectExpr(
-            f"'{table}' AS source_table", f"{id_column} AS fetch_id", "http_status", "verdict", "body"
+        triage(read_table(spark, data_dir, table), body_format).select(
+            F.lit(table).alias("source_table"), F.col(id_column).alias("fetch_id"), "http_status", "verdict", "body"
         )
         for table, (id_column, body_format) in FETCH_TABLES.items()
     ]
     answers = reduce(DataFrame.unionByName, verdicts)
-    good, rejected = answers.where("verdict = 'ok'"), answers.where("verdict != 'ok'")
+    good, rejected = answers.where(F.col("verdict") == "ok"), answers.where(F.col("verdict") != "ok")
     if strict:
         raise_on_failure(rejected)
     out = output_folder(spark, output_dir)

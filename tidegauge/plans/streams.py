@@ -10,7 +10,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import named
 from tidegauge.core.files import store_once
 from tidegauge.core.workspace import output_folder
 from tidegauge.detectors.bands import fit_bands
@@ -35,12 +34,10 @@ def stream_frame_ingest(
     replay(responses, F.unix_millis("fetched_at"), job.writer, f"{out}/stream", batches)
     hours = job.read().groupBy("datasource_uid", "metric", bucket_start("ts", timedelta(hours=1)).alias("hour_ts"))
     return hours.agg(
-        *named(
-            points="count(*)",
-            missing="count_if(value IS NULL)",
-            responses="count(DISTINCT response_id)",
-            value_sum="sum(value)",
-        )
+        F.count("*").alias("points"),
+        F.count_if(F.col("value").isNull()).alias("missing"),
+        F.count_distinct("response_id").alias("responses"),
+        F.sum("value").alias("value_sum"),
     )
 
 

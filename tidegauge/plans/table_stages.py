@@ -1,10 +1,9 @@
 """Steps that hand their results on as CSV tables, one per datasource and metric. A missing folder is an error."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.sequences import materialised_sequence
-from tidegauge.core.workspace import materialise
 from tidegauge.detectors.statistical import sigma_band
 from tidegauge.model import PerMetric
 from tidegauge.operators.cleaning import clean
@@ -23,20 +22,27 @@ def clean_tables(spark: SparkSession, tables_dir: str, cleaned_dir: str) -> Data
     if "position" in points.columns:
         order = ["position"]
     else:
-        points, order = derive(points, _is_null="value IS NULL", _falling="-value"), ["ts", "_is_null", "_falling"]
-    series = materialised_sequence(derive(points, was_missing="value IS NULL"), SERIES_IDENTITY, order)
-    cleaned = materialise(derive(clean(series).rows, position="pos + 1"))
+        points, order = (
+            points.withColumns({"_is_null": F.col("value").isNull(), "_falling": -F.col("value")}),
+            ["ts", "_is_null", "_falling"],
+        )
+    series = materialised_sequence(points.withColumn("was_missing", F.col("value").isNull()), SERIES_IDENTITY, order)
+    cleaned = clean(series).rows.withColumn("position", F.col("pos") + 1).checkpoint()
 
     copies = CsvTables(cleaned_dir, tables.keys, "ts timestamp_ltz, value double, position long")
-    copies.write(derive(cleaned, label_map="from_json(labels, 'map<string, string>')"), order=["labels", "position"])
+    copies.write(
+        cleaned.withColumn("label_map", F.from_json("labels", "map<string, string>")), order=["labels", "position"]
+    )
     return cleaned.groupBy(*tables.keys).agg(
-        *named(lines="count(*)", missing_before="count_if(was_missing)", missing_after="count_if(value IS NULL)")
+        F.count("*").alias("lines"),
+        F.count_if("was_missing").alias("missing_before"),
+        F.count_if(F.col("value").isNull()).alias("missing_after"),
     )
 
 
 def detect_in_tables(spark: SparkSession, cleaned_dir: str, k: float | PerMetric) -> DataFrame:
     """Per series and time of cleaned copies: the first value, the number of ``points``, and the band's verdict."""
     times = CsvTables.open(spark, cleaned_dir).read(spark).groupBy(*SERIES_IDENTITY, "ts")
-    firsts = times.agg(*named(value="min_by(value, position)", points="count(*)"))
+    firsts = times.agg(F.min_by("value", "position").alias("value"), F.count("*").alias("points"))
     verdicts = sigma_band(materialised_sequence(firsts, SERIES_IDENTITY, ["ts"]), k).rows
     return verdicts.select(*firsts.columns, "lower_bound", "upper_bound", "is_anomaly")

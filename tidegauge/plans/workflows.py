@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
-from tidegauge.core.files import store, write_table
+from tidegauge.core.files import store
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.combined import forest_verdicts, neighbour_verdicts
 from tidegauge.functions.numbers import finite, parse_digits
@@ -31,7 +30,11 @@ def extract_clean_detect(
     """
     out = output_folder(spark, output_dir)
     extraction.extract_metrics(spark, data_dir, out)
-    write_table(table_stages.clean_tables(spark, f"{out}/metrics", f"{out}/cleaned"), f"{out}/missing_values")
+    (
+        table_stages.clean_tables(spark, f"{out}/metrics", f"{out}/cleaned").write.parquet(
+            f"{out}/missing_values", mode="overwrite"
+        )
+    )
     return table_stages.detect_in_tables(spark, f"{out}/cleaned", k)
 
 
@@ -55,9 +58,11 @@ def all_label_anomalies(
     near, isolated = concurrently(
         spark, lambda: neighbour_verdicts(features, kept, fraction), lambda: forest_verdicts(features, kept, fraction)
     )
-    is_far = f"coalesce(score - threshold > {DISTANCE_MARGIN}D, false)"
-    near = near.select("point_id", *named(knn_score="score", knn_anomaly=is_far))
-    isolated = isolated.select("point_id", *named(forest_score="score", forest_anomaly="is_anomaly"))
+    is_far = F.coalesce(F.col("score") - F.col("threshold") > DISTANCE_MARGIN, F.lit(False))
+    near = near.select("point_id", F.col("score").alias("knn_score"), is_far.alias("knn_anomaly"))
+    isolated = isolated.select(
+        "point_id", F.col("score").alias("forest_score"), F.col("is_anomaly").alias("forest_anomaly")
+    )
     measured = features.with_squared_length().select("point_id", *SAMPLE, "squared_length")
     return measured.join(near, "point_id").join(isolated, "point_id").drop("point_id")
 
@@ -65,10 +70,23 @@ def all_label_anomalies(
 def _fetched_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = response_frames(read_table(spark, data_dir, "frame_responses"))
     earlier = F.sum("points").over(Window.partitionBy("response_id").orderBy("frame_pos")) - F.col("points")
-    points = frame_points(derive(frames, earlier=earlier))
-    return derive(points, source="'frames'", source_id="response_id", pos="int(earlier + point_pos)").select(*SAMPLE)
+    points = frame_points(frames.withColumn("earlier", earlier))
+    return (
+        points.withColumns(
+            {
+                "source": F.lit("frames"),
+                "source_id": F.col("response_id"),
+                "pos": (F.col("earlier") + F.col("point_pos")).cast("int"),
+            }
+        )
+        .select(*SAMPLE)
+    )
 
 
 def _exported_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, _ = metric_csv.parse_records(metric_csv.table_records(read_table(spark, data_dir, "metric_files")))
-    return derive(lines, source="'files'", source_id="file_id", pos="row_no").select(*SAMPLE)
+    return (
+        lines.withColumns({"source": F.lit("files"), "source_id": F.col("file_id"), "pos": F.col("row_no")}).select(
+            *SAMPLE
+        )
+    )

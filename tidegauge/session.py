@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from tidegauge.core.workspace import ensure_checkpoint_dir
+
 MAX_GROUP_ROWS = "spark.tidegauge.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tidegauge.maxBroadcastBytes"
 
@@ -39,6 +41,7 @@ def configure(spark: SparkSession) -> SparkSession:
     unset = {name: value for name, value in TUNING.items() if spark.conf.get(name, None) is None}
     for name, value in (TIME_ZONE | unset).items():
         spark.conf.set(name, value)
+    ensure_checkpoint_dir(spark)
     return spark
 
 

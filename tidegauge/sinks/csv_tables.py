@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.files import read_stored, write_table
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import concurrently
@@ -54,18 +53,22 @@ class CsvTables:
         only once. Without it, each row of ``series`` is a point.
         """
         spark = series.sparkSession
-        counted = series if points_of else derive(series, points="1")
-        layouts = Lookup(self._layouts(counted), self.keys, files="coalesce(sum(_files), 0)")
+        counted = series if points_of else series.withColumn("points", F.lit(1))
+        layouts = Lookup(self._layouts(counted), self.keys, files=F.coalesce(F.sum("_files"), F.lit(0)))
         tasks = max(core_count(spark), layouts.measured["files"] - layouts.measured["count"] + 1)
 
-        label_cells = csv_line(F.expr("transform(label_names, name -> label_map[name])"))
-        rendered = derive(layouts.attach_to(series), _labels=F.when(F.size("label_names") > 0, label_cells))
+        label_cells = csv_line(F.transform("label_names", lambda name: F.col("label_map")[name]))
+        rendered = layouts.attach_to(series).withColumn("_labels", F.when(F.size("label_names") > 0, label_cells))
         lines = self._lines(points_of(rendered) if points_of else rendered, order)
         files = lines.unionByName(self._headers(layouts.rows), allowMissingColumns=True)
         # The files of a table go to different tasks, so that each file gets exactly one header.
         files = files.repartitionById(tasks, F.pmod(F.hash(*self.keys) + F.col("_file"), F.lit(tasks)).cast("int"))
         files = files.sortWithinPartitions(*self.keys, "_is_data", *order).select(*self.keys, "_line")
-        shared = spark.range(1, numPartitions=1).select(*named(keys=F.lit([*self.keys]), leading=F.lit(self.leading)))
+        shared = (
+            spark.range(1, numPartitions=1).select(
+                F.lit([*self.keys]).alias("keys"), F.lit(self.leading).alias("leading")
+            )
+        )
         concurrently(
             spark,
             lambda: write_table(files, f"{self.path}/tables", self.keys, "text"),
@@ -78,39 +81,45 @@ class CsvTables:
         time, *others = StructType.fromDDL(self.leading)
         keys = ", ".join(f"{key} string" for key in self.keys)
         columns = read_stored(spark, f"{self.path}/columns", f"{keys}, label_names array<string>", file_format="json")
-        layouts = Lookup(columns, self.keys, width="coalesce(max(size(label_names)), 0)")
+        layouts = Lookup(columns, self.keys, width=F.coalesce(F.max(F.size("label_names")), F.lit(0)))
 
         labels = [f"_label{index}" for index in range(max(layouts.measured["width"], 1))]
         schema = ", ".join(f"{name} string" for name in [time.name, *(field.name for field in others), *labels])
         lines = spark.read.load(f"{self.path}/tables", "csv", f"{schema}, {keys}", **WRITTEN_CSV)
         data = lines.where(F.col(time.name) != TITLES[time.name]).fillna("", list(self.keys))
-        cells = f"map_from_arrays(label_names, slice(array({', '.join(labels)}), 1, size(label_names)))"
+        cells = F.map_from_arrays("label_names", F.slice(F.array(*labels), 1, F.size("label_names")))
         return layouts.attach_to(data).select(
             *self.keys,
             parse_time(time.name).alias(time.name),
             *(F.col(field.name).cast(field.dataType) for field in others),
-            F.expr(f"map_filter({cells}, (name, text) -> text IS NOT NULL) AS label_map"),
-            F.expr(f"to_json(map_filter({cells}, (name, text) -> text != '')) AS labels"),
+            F.map_filter(cells, lambda name, text: text.isNotNull()).alias("label_map"),
+            F.to_json(F.map_filter(cells, lambda name, text: text != "")).alias("labels"),
         )
 
     def _layouts(self, series: DataFrame) -> DataFrame:
         """Per table: its sorted label names, and how many files it needs."""
-        name_sets = series.groupBy(*self.keys, F.map_keys("label_map").alias("names")).agg(*named(points="sum(points)"))
-        names = name_sets.selectExpr("*", "posexplode_outer(names) AS (at, name)")
-        files = f"ceil(sum(points) FILTER (WHERE coalesce(at, 0) = 0) / {self.rows_per_file})"
-        return names.groupBy(*self.keys).agg(*named(label_names="sort_array(collect_set(name))", _files=files))
+        name_sets = (
+            series.groupBy(*self.keys, F.map_keys("label_map").alias("names")).agg(F.sum("points").alias("points"))
+        )
+        names = name_sets.select("*", F.posexplode_outer("names").alias("at", "name"))
+        files = F.ceil(F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("points"))) / self.rows_per_file)
+        return (
+            names.groupBy(*self.keys).agg(
+                F.sort_array(F.collect_set("name")).alias("label_names"), files.alias("_files")
+            )
+        )
 
     def _headers(self, layouts: DataFrame) -> DataFrame:
         titles = F.lit([TITLES[name] for name in StructType.fromDDL(self.leading).names])
-        header = named(_is_data="false", _line=csv_line(F.concat(titles, "label_names")))
-        return layouts.select(*self.keys, F.expr("explode(sequence(0L, _files - 1)) AS _file"), *header)
+        header = [F.lit(False).alias("_is_data"), csv_line(F.concat(titles, "label_names")).alias("_line")]
+        return layouts.select(*self.keys, F.explode(F.sequence(F.lit(0), F.col("_files") - 1)).alias("_file"), *header)
 
     def _lines(self, points: DataFrame, order: Sequence[str]) -> DataFrame:
         time, *others = StructType.fromDDL(self.leading).names
         leading = F.array(*(cell.cast("string") for cell in [utc_clock(time), *map(F.col, others)]))
-        line = named(
-            _file=F.pmod(F.xxhash64(time, *others, *order), "_files"),
-            _is_data="true",
-            _line=F.concat_ws(",", csv_line(leading), "_labels"),
-        )
+        line = [
+            F.pmod(F.xxhash64(time, *others, *order), "_files").alias("_file"),
+            F.lit(True).alias("_is_data"),
+            F.concat_ws(",", csv_line(leading), "_labels").alias("_line"),
+        ]
         return points.select(*self.keys, *order, *line)

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import Folder, write_table
+from tidegauge.core.files import Folder
 from tidegauge.core.workspace import checkpoint_measured
 from tidegauge.sources.http import ANSWER_SCHEMA, AnswerSource
 from tidegauge.sources.responses import BodyFormat, triage
@@ -41,7 +41,7 @@ class Ledger:
 
     def archive(self) -> DataFrame:
         """The one body of each request that is ``done``."""
-        return self.outcomes().where("state = 'done'")
+        return self.outcomes().where(F.col("state") == "done")
 
     def run(self, requests: DataFrame, source: AnswerSource, wave_size: int = 100_000, share: float = 1.0) -> None:
         """Send the requests that aren't finished yet, in waves of about ``wave_size`` or, if there are very many, more.
@@ -53,14 +53,18 @@ class Ledger:
         # Each run draws new lots, as the requests that are left all had high ones before.
         lot = F.xxhash64(*self.keys, F.lit(len(Folder(self.spark, self.path).names())))
         turns = unfinished.withColumn("_turn", F.pmod(lot, F.lit(2**30)) / 2**30 / share)
-        due, measured = checkpoint_measured(turns.where("_turn < 1"), requests="count(*)")
+        due, measured = checkpoint_measured(turns.where(F.col("_turn") < 1), requests=F.count("*"))
         waves = min(math.ceil(measured["requests"] / wave_size), MAX_WAVES)
         for wave in range(waves):
-            answers = triage(source(due.where(f"floor(_turn * {waves}) = {wave}").drop("_turn")), self.body_format)
+            answers = triage(source(due.where(F.floor(F.col("_turn") * waves) == wave).drop("_turn")), self.body_format)
             outcomes = answers.withColumns(
                 {
-                    "state": F.expr("if(doc IS NOT NULL, 'done', if(attempts = 0, 'unanswered', 'failed'))"),
-                    "body": F.expr("if(doc IS NOT NULL, body, NULL)"),
+                    "state": (
+                        F.when(F.col("doc").isNotNull(), "done")
+                        .when(F.col("attempts") == 0, "unanswered")
+                        .otherwise("failed")
+                    ),
+                    "body": F.when(F.col("doc").isNotNull(), F.col("body")),
                 }
             )
-            write_table(outcomes.select(*finished.columns), f"{self.path}/wave-{uuid4().hex}")
+            outcomes.select(*finished.columns).write.parquet(f"{self.path}/wave-{uuid4().hex}", mode="overwrite")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidegauge.core.files import Folder, no_rows, write_table
+from tidegauge.core.files import Folder, no_rows
 
 # This many segments of equal rank are compacted into one of the next rank.
 FAN_IN = 8
@@ -77,7 +77,11 @@ class MergedTable:
 
     def _write(self, rows: DataFrame, batches: range) -> None:
         rows = rows.select(*StructType.fromDDL(self.schema).names)
-        write_table(rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows, self._folder(batches).path)
+        (
+            (rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows).write.parquet(
+                self._folder(batches).path, mode="overwrite"
+            )
+        )
 
     def _folder(self, batches: range) -> Folder:
         return Folder(self.spark, f"{self.path}/batches-{batches[0]}-{batches[-1]}")

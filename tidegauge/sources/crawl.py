@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
 from tidegauge.core.files import store
 from tidegauge.core.workspace import concurrently
 from tidegauge.functions.times import Instant
@@ -28,7 +27,7 @@ class RequestKind:
 
     def with_subject(self, rows: DataFrame) -> DataFrame:
         """Append ``subject``: the keys as one text."""
-        return derive(rows, subject=F.concat_ws("/", *self.keys))
+        return rows.withColumn("subject", F.concat_ws("/", *self.keys))
 
 
 DASHBOARDS = RequestKind("dashboard", ("dashboard_id",), DASHBOARD)
@@ -53,7 +52,12 @@ class Crawl:
         """Fetch the listed dashboards, then the history and the current value of their expressions."""
         listed = index.select("dashboard_id", "dashboard_uid").distinct()
         documents = self._fetch(DASHBOARDS, requests.dashboard_requests(listed))
-        shown = panel_targets(documents.where("verdict = 'ok'")).where("expr != ''").select("expr").distinct()
+        shown = (
+            panel_targets(documents.where(F.col("verdict") == "ok"))
+            .where(F.col("expr") != "")
+            .select("expr")
+            .distinct()
+        )
         results = concurrently(
             index.sparkSession,
             lambda: self._fetch(RANGES, requests.history_requests(shown, start, end)),
@@ -79,4 +83,4 @@ class Crawl:
         else:
             # A target that answers is up, even if its page is empty.
             checked = triage_pages(answers).replace("no_body", "ok", "verdict")
-        return store(derive(checked, kind=F.lit(kind.name)), f"{self.path}/{kind.name}")
+        return store(checked.withColumn("kind", F.lit(kind.name)), f"{self.path}/{kind.name}")

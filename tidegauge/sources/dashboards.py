@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.functions.text import metric_prefix
 from tidegauge.sources.responses import BodyFormat, documents, triage, without_answer
 
@@ -18,7 +17,8 @@ _PANELS = """array<struct<id: long, title: string, type: string, datasource: var
                           targets: array<struct<expr: string, datasource: struct<uid: string, type: string>>>>>"""
 
 DASHBOARD = BodyFormat(
-    f"struct<dashboard: struct<panels: {_PANELS}, rows: array<struct<panels: {_PANELS}>>>>", "doc.dashboard IS NOT NULL"
+    f"struct<dashboard: struct<panels: {_PANELS}, rows: array<struct<panels: {_PANELS}>>>>",
+    lambda doc: doc["dashboard"].isNotNull(),
 )
 
 
@@ -32,20 +32,23 @@ def panel_targets(responses: DataFrame) -> DataFrame:
 
     A target is ``runnable`` if it has both an ``expr`` and a ``datasource_uid``.
     """
-    targets = panels(responses).selectExpr("*", "posexplode_outer(panel.targets) AS (target_pos, target)")
-    return derive(
-        targets,
-        target_pos="coalesce(target_pos + 1, 0)",
-        datasource_uid="target.datasource.uid",
-        datasource_type="target.datasource.type",
-        expr="target.expr",
-        runnable="coalesce(target.expr != '' AND target.datasource.uid IS NOT NULL, false)",
+    targets = panels(responses).select("*", F.posexplode_outer("panel.targets").alias("target_pos", "target"))
+    return targets.withColumns(
+        {
+            "target_pos": F.coalesce(F.col("target_pos") + 1, F.lit(0)),
+            "datasource_uid": F.col("target.datasource.uid"),
+            "datasource_type": F.col("target.datasource.type"),
+            "expr": F.col("target.expr"),
+            "runnable": F.coalesce(
+                (F.col("target.expr") != "") & F.col("target.datasource.uid").isNotNull(), F.lit(False)
+            ),
+        }
     ).drop("panel", "target")
 
 
 def runnable_targets(responses: DataFrame) -> DataFrame:
     """The targets that can be run, with the ``prefix`` of their expression."""
-    return derive(panel_targets(responses).where("runnable"), prefix=metric_prefix("expr"))
+    return panel_targets(responses).where(F.col("runnable")).withColumn("prefix", metric_prefix("expr"))
 
 
 def datasource_catalog(targets: DataFrame) -> DataFrame:
@@ -54,44 +57,59 @@ def datasource_catalog(targets: DataFrame) -> DataFrame:
     A datasource keeps the type that the dashboard gives it first. No group outgrows its document.
     """
     in_order = Window.partitionBy("dashboard_id", "datasource_uid").orderBy("panel_pos", "target_pos")
-    typed = derive(targets, datasource_type=F.first("datasource_type").over(in_order))
+    typed = targets.withColumn("datasource_type", F.first("datasource_type").over(in_order))
     uses = typed.groupBy("dashboard_id", "datasource_uid", "panel_type", "datasource_type").agg(
-        F.expr("sort_array(collect_list(struct(panel_pos, target_pos, prefix, panel_id, panel_title))) AS uses")
+        F.sort_array(
+            F.collect_list(F.struct("panel_pos", "target_pos", "prefix", "panel_id", "panel_title"))
+        ).alias("uses")
     )
-    return derive(uses, prefixes="uses.prefix", panel_ids="uses.panel_id", panel_titles="uses.panel_title").drop("uses")
+    return uses.withColumns(
+        {
+            "prefixes": F.col("uses.prefix"),
+            "panel_ids": F.col("uses.panel_id"),
+            "panel_titles": F.col("uses.panel_title"),
+        }
+    ).drop("uses")
 
 
 def listed_panels(index: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The panels of all listed dashboards in either ``layout``, and the skipped dashboards with a ``reason``."""
-    listed = index.selectExpr("dashboard_id", "title AS dashboard_title").distinct()
+    listed = index.select("dashboard_id", F.col("title").alias("dashboard_title")).distinct()
     laid_out = triage(responses, DASHBOARD).select(
         "dashboard_id",
         "verdict",
-        *named(
-            layout="""CASE WHEN doc.dashboard.panels IS NOT NULL THEN 'panels'
-                           WHEN doc.dashboard.rows IS NOT NULL THEN 'rows' END""",
-            all_panels="coalesce(doc.dashboard.panels, flatten(array_compact(doc.dashboard.rows.panels)))",
-        ),
+        F.when(F.col("doc.dashboard.panels").isNotNull(), "panels")
+        .when(F.col("doc.dashboard.rows").isNotNull(), "rows")
+        .alias("layout"),
+        F.coalesce("doc.dashboard.panels", F.flatten(F.array_compact("doc.dashboard.rows.panels"))).alias("all_panels"),
     )
     dashboards = listed.join(laid_out, "dashboard_id", "left")
-    reason = """CASE WHEN verdict IS NULL THEN 'no_document'
-                     WHEN verdict != 'ok' THEN verdict
-                     WHEN layout IS NULL THEN 'no_layout'
-                     WHEN size(all_panels) = 0 THEN 'no_panels' END AS reason"""
-    skipped = dashboards.selectExpr("dashboard_id", "dashboard_title", reason).where("reason IS NOT NULL")
+    reason = (
+        F.when(F.col("verdict").isNull(), "no_document")
+        .when(F.col("verdict") != "ok", F.col("verdict"))
+        .when(F.col("layout").isNull(), "no_layout")
+        .when(F.size("all_panels") == 0, "no_panels")
+        .alias("reason")
+    )
+    skipped = dashboards.select("dashboard_id", "dashboard_title", reason).where(F.col("reason").isNotNull())
     return _unnest_panels(dashboards, "all_panels").drop("all_panels", "verdict"), skipped
 
 
 def resolve_datasources(panel_rows: DataFrame, datasources: DataFrame) -> DataFrame:
     """Look up the datasource that each panel names. ``state`` is ``resolved``, or says why it isn't."""
-    kinds = derive(panel_rows, _kind="coalesce(schema_of_variant(panel.datasource), 'VOID')")
-    names = derive(kinds, datasource_name="if(_kind = 'STRING', nullif(CAST(panel.datasource AS string), ''), NULL)")
+    kinds = panel_rows.withColumn("_kind", F.coalesce(F.schema_of_variant("panel.datasource"), F.lit("VOID")))
+    names = kinds.withColumn(
+        "datasource_name",
+        F.when(F.col("_kind") == "STRING", F.nullif(F.col("panel.datasource").cast("string"), F.lit(""))),
+    )
     known = current_datasources(datasources, "datasource_name")
-    state = """CASE WHEN _kind NOT IN ('VOID', 'STRING') THEN 'not_a_name'
-                    WHEN datasource_name IS NULL THEN 'missing'
-                    WHEN datasource_id IS NULL THEN 'unknown'
-                    ELSE 'resolved' END"""
-    return derive(names.drop("panel").join(known, "datasource_name", "left"), state=state).drop("_kind")
+    state = (
+        F.when(~F.col("_kind").isin("VOID", "STRING"), "not_a_name")
+        .when(F.col("datasource_name").isNull(), "missing")
+        .when(F.col("datasource_id").isNull(), "unknown")
+        .otherwise("resolved")
+    )
+    return names.drop("panel").join(known, "datasource_name", "left").withColumn("state", state).drop("_kind")
 
 
 def current_datasources(datasources: DataFrame, key: str) -> DataFrame:
@@ -102,10 +120,11 @@ def current_datasources(datasources: DataFrame, key: str) -> DataFrame:
 
 
 def _unnest_panels(dashboards: DataFrame, panel_list: str) -> DataFrame:
-    return derive(
-        without_answer(dashboards.selectExpr("*", f"posexplode({panel_list}) AS (panel_pos, panel)")),
-        panel_pos="panel_pos + 1",
-        panel_id="panel.id",
-        panel_title=f"coalesce(panel.title, '{NO_TITLE}')",
-        panel_type=f"coalesce(panel.type, '{NO_TYPE}')",
+    return without_answer(dashboards.select("*", F.posexplode(panel_list).alias("panel_pos", "panel"))).withColumns(
+        {
+            "panel_pos": F.col("panel_pos") + 1,
+            "panel_id": F.col("panel.id"),
+            "panel_title": F.coalesce("panel.title", F.lit(NO_TITLE)),
+            "panel_type": F.coalesce("panel.type", F.lit(NO_TYPE)),
+        }
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, once
+from tidegauge.core.columns import once
 from tidegauge.functions.labels import label_map, labels_json
 from tidegauge.functions.numbers import DECIMAL, parse_decimal
 from tidegauge.functions.times import from_epoch
@@ -29,8 +29,8 @@ def page_lines(scrapes: DataFrame, in_pieces: bool = False) -> DataFrame:
 
     ``in_pieces`` shares a large page out over many tasks, which pays off ahead of ``parse_samples``.
     """
-    lines = split_lines(scrapes.where("http_status = 200").drop("http_status").distinct(), "body")
-    return lines.repartition("scrape_id", F.expr(f"line_no div {LINES_PER_PIECE}")) if in_pieces else lines
+    lines = split_lines(scrapes.where(F.col("http_status") == 200).drop("http_status").distinct(), "body")
+    return lines.repartition("scrape_id", F.floor(F.col("line_no") / LINES_PER_PIECE)) if in_pieces else lines
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -40,9 +40,11 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def key_values(lines: DataFrame, page: Sequence[str]) -> DataFrame:
     """Split each line at its first space, untrimmed. Of equal keys on a ``page``, the last one counts."""
-    entries = lines.where("NOT startswith(line, '#') AND contains(line, ' ')")
-    return entries.groupBy(*page, F.expr("substring_index(line, ' ', 1) AS entry_key")).agg(
-        F.expr("max_by(substr(line, instr(line, ' ') + 1), line_no) AS entry_value")
+    entries = lines.where(~F.startswith("line", F.lit("#")) & F.contains("line", F.lit(" ")))
+    return (
+        entries.groupBy(*page, F.substring_index("line", " ", 1).alias("entry_key")).agg(
+            F.max_by(F.substr("line", F.instr("line", " ") + 1), "line_no").alias("entry_value")
+        )
     )
 
 
@@ -53,18 +55,27 @@ def parse_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     # A line holds no line feed, so one can separate the pattern's groups.
     parts = F.split(F.regexp_replace("line", _SAMPLE, "$1\n$2\n$3\n$4"), "\n")
-    content = derive(lines.where(~F.col("line").rlike(_BLANK_OR_COMMENT)), _parts=once(parts))
+    content = lines.where(~F.col("line").rlike(_BLANK_OR_COMMENT)).withColumn("_parts", once(parts))
     metric, pairs, number, millis = (F.get("_parts", group) for group in range(4))
-    timed = derive(content, ts=F.when(millis == "", F.col("scraped_at")).otherwise(from_epoch(millis, "ms")))
+    timed = content.withColumn("ts", F.when(millis == "", F.col("scraped_at")).otherwise(from_epoch(millis, "ms")))
 
     names, texts = (F.regexp_extract_all(pairs, F.lit(_LABEL), group) for group in (1, 2))
-    samples = derive(
-        derive(timed.where("ts IS NOT NULL"), _names=names, _texts=F.transform(texts, _unescape)),
-        metric=metric,
-        labels=labels_json(label_map(F.col("_names"), F.col("_texts"))),
-        value=parse_decimal(number),
+    samples = (
+        timed.where(F.col("ts").isNotNull())
+        .withColumns({"_names": names, "_texts": F.transform(texts, _unescape)})
+        .withColumns(
+            {
+                "metric": metric,
+                "labels": labels_json(label_map(F.col("_names"), F.col("_texts"))),
+                "value": parse_decimal(number),
+            }
+        )
+    )
+    rejected = (
+        timed.where(F.col("ts").isNull()).withColumn(
+            "reason", F.when(F.size("_parts") == 1, "malformed").otherwise("bad_time")
+        )
     )
-    rejected = derive(timed.where("ts IS NULL"), reason="if(size(_parts) = 1, 'malformed', 'bad_time')")
     return samples.drop("line", "_parts", "_names", "_texts"), rejected.drop("ts", "_parts")
 
 

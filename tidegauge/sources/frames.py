@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
 from tidegauge.functions.labels import labels_json, non_empty
 from tidegauge.functions.times import from_epoch
 from tidegauge.sources.responses import BodyFormat, documents, without_answer
@@ -16,15 +15,14 @@ _FRAME = """struct<schema: struct<fields: array<struct<labels: map<string, strin
                    data: struct<values: array<array<double>>>>"""
 
 # Enough to tell whether an answer succeeded, without building its frames.
-FRAME_STATUS = BodyFormat("struct<results: struct<A: struct<error: string>>>", "doc.results.A.error IS NULL")
+FRAME_STATUS = BodyFormat(
+    "struct<results: struct<A: struct<error: string>>>", lambda doc: doc["results"]["A"]["error"].isNull()
+)
 FRAMES = BodyFormat(
-    f"struct<results: map<string, struct<error: string, frames: array<{_FRAME}>>>>", "doc.results['A'].error IS NULL"
+    f"struct<results: map<string, struct<error: string, frames: array<{_FRAME}>>>>",
+    lambda doc: doc["results"]["A"]["error"].isNull(),
 )
 
-# ``arrays_zip`` pads the shorter array, but a time without a value is no point.
-_PAIR_COUNT = """least(coalesce(array_size(get(frame.data.values, 0)), 0),
-                       coalesce(array_size(get(frame.data.values, 1)), 0))"""
-
 
 def flatten_frames(responses: DataFrame, ref_ids: Sequence[str] = (RANGE_QUERY,)) -> DataFrame:
     """One row per point of the usable responses. It keeps no state, so it also runs on streams."""
@@ -37,21 +35,35 @@ def response_frames(responses: DataFrame, ref_ids: Sequence[str] = (RANGE_QUERY,
     The non-empty labels are appended both as ``label_map`` and as the JSON text ``labels``.
     """
     queries = documents(responses, FRAMES).withColumn("ref_id", F.explode(F.lit(list(ref_ids))))
-    frames = without_answer(queries.selectExpr("*", "posexplode(doc.results[ref_id].frames) AS (frame_pos, frame)"))
-    filled = derive(frames, frame_pos="frame_pos + 1", points=_PAIR_COUNT).where("points > 0")
-    labels = F.expr("get(frame.schema.fields, 1).labels")
-    return derive(filled, label_map=non_empty(labels), labels=labels_json(labels))
+    frames = without_answer(
+        queries.select("*", F.posexplode(F.col("doc.results")[F.col("ref_id")]["frames"]).alias("frame_pos", "frame"))
+    )
+    filled = (
+        frames.withColumns({"frame_pos": F.col("frame_pos") + 1, "points": _pair_count(F.col("frame"))}).where(
+            F.col("points") > 0
+        )
+    )
+    labels = F.get("frame.schema.fields", 1)["labels"]
+    return filled.withColumns({"label_map": non_empty(labels), "labels": labels_json(labels)})
 
 
 def frame_points(frames: DataFrame) -> DataFrame:
     """Replace each frame by its points: ``point_pos`` (from 1), ``ts`` and ``value``."""
-    pairs = "slice(arrays_zip(get(frame.data.values, 0), get(frame.data.values, 1)), 1, points)"
-    points = frames.selectExpr("*", f"posexplode({pairs}) AS (point_pos, pair)")
-    typed = derive(points, point_pos="point_pos + 1", ts=from_epoch("pair.0", "ms"), value=F.col("pair.1"))
+    pairs = F.slice(F.arrays_zip(F.get("frame.data.values", 0), F.get("frame.data.values", 1)), 1, F.col("points"))
+    points = frames.select("*", F.posexplode(pairs).alias("point_pos", "pair"))
+    typed = points.withColumns(
+        {"point_pos": F.col("point_pos") + 1, "ts": from_epoch("pair.0", "ms"), "value": F.col("pair.1")}
+    )
     return typed.drop("frame", "points", "pair")
 
 
 def having_points(responses: DataFrame) -> DataFrame:
     """The responses whose range query returned at least one point."""
-    has_points = f"exists(doc.results['{RANGE_QUERY}'].frames, frame -> {_PAIR_COUNT} > 0)"
+    has_points = F.exists(F.col("doc.results")[RANGE_QUERY]["frames"], lambda frame: _pair_count(frame) > 0)
     return documents(responses, FRAMES).where(has_points).drop("doc")
+
+
+def _pair_count(frame: Column) -> Column:
+    """``arrays_zip`` pads the shorter array, but a time without a value is no point."""
+    times, values = (F.get(frame["data"]["values"], at) for at in (0, 1))
+    return F.least(F.coalesce(F.array_size(times), F.lit(0)), F.coalesce(F.array_size(values), F.lit(0)))

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.core.tasks import extended, result_schema
-from tidegauge.core.workspace import materialise
 from tidegauge.sources.requests import DASHBOARD_SERVER, METRIC_STORE, SCRAPE_TARGET
 
 # What every source of answers appends to a request. Only recorded answers have a ``response_id``.
@@ -115,7 +114,7 @@ class LiveAnswers:
                         answers["response_id"] = [None] * len(part)
                         yield from extended(pa.table(part), answers, arrow_schema).to_batches()
 
-        return materialise(requests.repartition(self.tasks).mapInArrow(fetch, schema))
+        return requests.repartition(self.tasks).mapInArrow(fetch, schema).checkpoint()
 
     def _answer(self, row: dict) -> tuple[int, int | None, str | None]:
         endpoint = self.endpoints.get(row["server"])

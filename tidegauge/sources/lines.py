@@ -1,21 +1,18 @@
 """Numbered lines of text, from a column or from files. Lines end at line feeds only."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
 from tidegauge.core.sequences import materialised_sequence
 
 # Lines of one text that are parsed by the same task.
 LINES_PER_PIECE = 1024
 
-# Spark gives a file's name in URL encoding.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
 
 def split_lines(rows: DataFrame, text: str) -> DataFrame:
     """Replace the ``text`` column by one row per ``line``, with ``line_no`` from 1."""
-    lines = rows.selectExpr("*", rf"posexplode(split({text}, '\n')) AS (line_no, line)").drop(text)
-    return derive(lines, line_no="line_no + 1")
+    lines = rows.select("*", F.posexplode(F.split(text, "\n")).alias("line_no", "line")).drop(text)
+    return lines.withColumn("line_no", F.col("line_no") + 1)
 
 
 def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -24,13 +21,18 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     Columns: ``file_id`` (the file's path), ``file_name``, ``modified_at``, ``line_no`` and ``line``.
     A large file is read in splits, so no task needs to hold it whole.
     """
-    splits = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_id",
-        f"{FILE_NAME} AS file_name",
-        "_metadata.file_modification_time AS modified_at",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _in_split",
-        "value AS line",
+    splits = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        file_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_in_split"),
+        F.col("value").alias("line"),
     )
     numbered = materialised_sequence(splits, ["file_id"], ["_split", "_in_split"]).rows
-    return numbered.selectExpr("file_id", "file_name", "modified_at", "pos + 1 AS line_no", "line")
+    return numbered.select("file_id", "file_name", "modified_at", (F.col("pos") + 1).alias("line_no"), "line")
+
+
+def file_name() -> Column:
+    """Spark gives a file's name in URL encoding."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

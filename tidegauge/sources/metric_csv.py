@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named, once
+from tidegauge.core.columns import once
 from tidegauge.core.lookups import Lookup, attach
 from tidegauge.core.sequences import materialised_sequence, sequence
 from tidegauge.functions.labels import label_map, labels_json
@@ -37,17 +37,21 @@ WRITTEN_CSV = {"multiLine": "true", "escape": '"', "lineSep": "\n", "nullValue":
 
 _EXPORTS, _WRITTEN_PARTS = "*.csv", "part-*.txt"
 _FILE = ("file_id", "file_name", "datasource_uid", "metric", "header")
-_METRIC_IN_NAME = r"regexp_replace(file_name, r'\.csv\z', '')"
+_EXTENSION = r"\.csv\z"
 
 
 def table_records(files: DataFrame) -> DataFrame:
     """The records of files that are stored in a table, one ``csv_text`` per row."""
-    lines = derive(files, lines=r"filter(split(csv_text, '\r?\n'), (line, index) -> line != '' OR index = 0)")
-    headed = derive(lines.where("csv_text != ''"), header=_column_names(F.expr("lines[0]")), metric=_METRIC_IN_NAME)
-    records = headed.selectExpr(*_FILE, "posexplode_outer(lines) AS (row_no, line)")
+    lines = files.withColumn(
+        "lines", F.filter(F.split("csv_text", "\r?\n"), lambda line, index: (line != "") | (index == 0))
+    )
+    headed = lines.where(F.col("csv_text") != "").withColumns(
+        {"header": _column_names(F.col("lines")[0]), "metric": F.regexp_replace("file_name", _EXTENSION, "")}
+    )
+    records = headed.select(*_FILE, F.posexplode_outer("lines").alias("row_no", "line"))
     # Parsing a line costs far more than moving it, so a large file is shared out in pieces.
-    pieces = records.repartition("file_id", F.expr(f"row_no div {LINES_PER_PIECE}"))
-    return derive(pieces, cells=once(csv_cells("line")))
+    pieces = records.repartition("file_id", F.floor(F.col("row_no") / LINES_PER_PIECE))
+    return pieces.withColumn("cells", once(csv_cells("line")))
 
 
 def folder_records(spark: SparkSession, path: str) -> DataFrame:
@@ -72,52 +76,70 @@ def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Samples have ``file_id``, ``row_no``, ``datasource_uid``, ``metric``, ``ts``, ``value``, and the
     non-empty other cells both as ``label_map`` and as the JSON text ``labels``. Labels always stay text.
     """
-    timed = derive(records.where("row_no > 0"), ts=parse_time(_cell(TIME)))
-    has_columns = f"array_contains(header, '{TIME}') AND array_contains(header, '{VALUE}')"
-    reason = f"""CASE WHEN NOT ({has_columns}) THEN 'bad_header'
-                      WHEN size(cells) != size(header) THEN 'field_count'
-                      WHEN ts IS NULL THEN 'bad_time' END"""
-    checked = derive(timed, reason=once(reason))
-    samples = derive(checked.where("reason IS NULL"), label_map=label_map(F.col("header"), F.col("cells"))).select(
-        "file_id",
-        "row_no",
-        "datasource_uid",
-        "metric",
-        "ts",
-        parse_decimal(_cell(VALUE)).alias("value"),
-        F.map_filter("label_map", lambda name, text: (text != "") & ~name.isin(*TITLES.values())).alias("label_map"),
+    timed = records.where(F.col("row_no") > 0).withColumn("ts", parse_time(_cell(TIME)))
+    has_columns = F.array_contains("header", TIME) & F.array_contains("header", VALUE)
+    reason = (
+        F.when(~has_columns, "bad_header")
+        .when(F.size("cells") != F.size("header"), "field_count")
+        .when(F.col("ts").isNull(), "bad_time")
     )
-    rejected = checked.where("reason IS NOT NULL").select("file_id", "file_name", "row_no", "line", "reason")
-    return derive(samples, labels=labels_json("label_map")), rejected
+    checked = timed.withColumn("reason", once(reason))
+    samples = (
+        checked.where(F.col("reason").isNull())
+        .withColumn("label_map", label_map(F.col("header"), F.col("cells")))
+        .select(
+            "file_id",
+            "row_no",
+            "datasource_uid",
+            "metric",
+            "ts",
+            parse_decimal(_cell(VALUE)).alias("value"),
+            F.map_filter(
+                "label_map", lambda name, text: (text != "") & ~name.isin(*TITLES.values())
+            ).alias("label_map"),
+        )
+    )
+    rejected = checked.where(F.col("reason").isNotNull()).select("file_id", "file_name", "row_no", "line", "reason")
+    return samples.withColumn("labels", labels_json("label_map")), rejected
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
     """Per file and column: how many cells are missing or numbers, and the type that follows."""
     # The header's own record has no cells that count, but lists the columns of a file without data.
-    counting = records.where("row_no = 0 OR size(cells) = size(header)")
-    cells = counting.selectExpr(
-        "file_id", "row_no > 0 AS is_data", "posexplode(arrays_zip(header, cells)) AS (at, cell)"
+    counting = records.where((F.col("row_no") == 0) | (F.size("cells") == F.size("header")))
+    cells = counting.select(
+        "file_id",
+        (F.col("row_no") > 0).alias("is_data"),
+        F.posexplode(F.arrays_zip("header", "cells")).alias("at", "cell"),
     )
-    text = F.expr("if(is_data, cell.cells, NULL)")
-    columns = cells.groupBy("file_id", *named(column_pos="at + 1", column_name="cell.header")).agg(
-        *named(
-            cells=F.count(text),
-            missing=F.count_if(text.isin("", "NaN")),
-            numbers=F.count_if(matches(text, NUMBER)),
-            min_number=F.min(parse_decimal(text)),
-            max_number=F.max(parse_decimal(text)),
+    text = F.when(F.col("is_data"), F.col("cell.cells"))
+    columns = (
+        cells.groupBy("file_id", (F.col("at") + 1).alias("column_pos"), F.col("cell.header").alias("column_name")).agg(
+            F.count(text).alias("cells"),
+            F.count_if(text.isin("", "NaN")).alias("missing"),
+            F.count_if(matches(text, NUMBER)).alias("numbers"),
+            F.min(parse_decimal(text)).alias("min_number"),
+            F.max(parse_decimal(text)).alias("max_number"),
         )
     )
-    inferred = "CASE WHEN cells = missing THEN 'empty' WHEN cells = missing + numbers THEN 'double' ELSE 'string' END"
-    return derive(columns, inferred_type=inferred)
+    inferred = (
+        F.when(F.col("cells") == F.col("missing"), "empty")
+        .when(F.col("cells") == F.col("missing") + F.col("numbers"), "double")
+        .otherwise("string")
+    )
+    return columns.withColumn("inferred_type", inferred)
 
 
 def _export_records(spark: SparkSession, path: str) -> DataFrame:
-    lines = derive(read_lines(spark, path, _EXPORTS), line=F.regexp_replace("line", r"\r\z", ""))
-    headers = lines.where("line_no = 1").select("file_id", _column_names(F.col("line")).alias("header"))
-    numbered = sequence(lines.where("line != '' OR line_no = 1"), ["file_id"], ["line_no"]).rows
-    records = derive(attach(numbered, headers, ["file_id"]), datasource_uid="''", metric=_METRIC_IN_NAME)
-    return derive(records.selectExpr(*_FILE, "pos AS row_no", "line"), cells=once(csv_cells("line")))
+    lines = read_lines(spark, path, _EXPORTS).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    headers = lines.where(F.col("line_no") == 1).select("file_id", _column_names(F.col("line")).alias("header"))
+    numbered = sequence(lines.where((F.col("line") != "") | (F.col("line_no") == 1)), ["file_id"], ["line_no"]).rows
+    records = (
+        attach(numbered, headers, ["file_id"]).withColumns(
+            {"datasource_uid": F.lit(""), "metric": F.regexp_replace("file_name", _EXTENSION, "")}
+        )
+    )
+    return records.select(*_FILE, F.col("pos").alias("row_no"), "line").withColumn("cells", once(csv_cells("line")))
 
 
 def _written_records(spark: SparkSession, path: str) -> DataFrame:
@@ -127,31 +149,42 @@ def _written_records(spark: SparkSession, path: str) -> DataFrame:
     """
     files = {"pathGlobFilter": _WRITTEN_PARTS, "recursiveFileLookup": "true"}
     header_lines = spark.read.text(path, **files).where(F.col("value").startswith(f"{TIME},"))
-    width = header_lines.selectExpr("coalesce(max(size(split(value, ','))), 1)").first()[0]
+    width = header_lines.select(F.coalesce(F.max(F.size(F.split("value", ","))), F.lit(1))).first()[0]
     lines = spark.read.csv(path, ", ".join(f"_{place} string" for place in range(width)), **files, **WRITTEN_CSV)
-    lines = lines.selectExpr(
-        "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS file_id",
-        "_metadata.file_name AS file_name",
-        "monotonically_increasing_id() AS _in_file",
-        "array(*) AS cells",
+    lines = lines.select(
+        F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("_in_file"),
+        F.array("*").alias("cells"),
     )
     table, is_header = ["file_id"], F.col("cells")[0].eqNullSafe(TIME)
-    headers = Lookup(lines.where(is_header).selectExpr(*table, "array_compact(cells) AS header").distinct(), table)
+    headers = Lookup(lines.where(is_header).select(*table, F.array_compact("cells").alias("header")).distinct(), table)
     rows = headers.attach_to(materialised_sequence(lines.where(~is_header), table, ["file_name", "_in_file"]).rows)
-    rows = derive(rows, row_no="pos + 1", cells="transform(slice(cells, 1, size(header)), cell -> coalesce(cell, ''))")
-    records = rows.unionByName(derive(headers.rows, row_no="0L", cells="header"), allowMissingColumns=True)
+    rows = rows.withColumns(
+        {
+            "row_no": F.col("pos") + 1,
+            "cells": F.transform(F.slice("cells", 1, F.size("header")), lambda cell: F.coalesce(cell, F.lit(""))),
+        }
+    )
+    records = rows.unionByName(
+        headers.rows.withColumns({"row_no": F.lit(0).cast("long"), "cells": F.col("header")}), allowMissingColumns=True
+    )
 
     def noted(name: str) -> Column:
         return F.when(F.col("row_no") > 0, _cell(TITLES[name]))
 
-    return derive(
-        records,
-        datasource_uid=F.coalesce(noted("datasource_uid"), _folder_value("datasource_uid")),
-        metric=_folder_value("metric"),
-        file_id=F.coalesce(noted("file_id"), "file_id"),
-        row_no=F.coalesce(noted("row_no").try_cast("long"), "row_no"),
-        line=csv_line("cells"),
-    ).select(*_FILE, "row_no", "line", "cells")
+    return (
+        records.withColumns(
+            {
+                "datasource_uid": F.coalesce(noted("datasource_uid"), _folder_value("datasource_uid")),
+                "metric": _folder_value("metric"),
+                "file_id": F.coalesce(noted("file_id"), "file_id"),
+                "row_no": F.coalesce(noted("row_no").try_cast("long"), "row_no"),
+                "line": csv_line("cells"),
+            }
+        )
+        .select(*_FILE, "row_no", "line", "cells")
+    )
 
 
 def _folder_value(key: str) -> Column:
@@ -167,4 +200,4 @@ def _column_names(line: Column) -> Column:
 
 
 def _cell(column: str) -> Column:
-    return F.expr(f"get(cells, int(array_position(header, '{column}')) - 1)")
+    return F.get("cells", F.array_position("header", column).cast("int") - 1)

@@ -8,30 +8,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive, named
 from tidegauge.sources.http import AnswerSource
 from tidegauge.sources.responses import BodyFormat, triage
 
 
 def latest_recorded(responses: DataFrame, keys: Sequence[str]) -> AnswerSource:
     """Answer each request with the response that has the highest ``response_id``."""
-    chosen = responses.groupBy(*keys).agg(*named(attempts="1", response_id="max(response_id)"))
+    chosen = responses.groupBy(*keys).agg(F.lit(1).alias("attempts"), F.max("response_id").alias("response_id"))
     return _replaying(chosen, responses, keys)
 
 
 def latest_readable(responses: DataFrame, keys: Sequence[str], body_format: BodyFormat) -> AnswerSource:
     """Answer each request with its latest readable response or, if there is none, its latest."""
-    best = "coalesce(max(response_id) FILTER (WHERE doc IS NOT NULL), max(response_id))"
-    chosen = triage(responses, body_format).groupBy(*keys).agg(*named(attempts="1", response_id=best))
+    best = F.coalesce(F.max(F.when(F.col("doc").isNotNull(), F.col("response_id"))), F.max("response_id"))
+    chosen = triage(responses, body_format).groupBy(*keys).agg(F.lit(1).alias("attempts"), best.alias("response_id"))
     return _replaying(chosen, responses, keys)
 
 
 def retried_until_readable(responses: DataFrame, keys: Sequence[str], body_format: BodyFormat) -> AnswerSource:
     """Serve each request its responses one attempt at a time, until one is readable or none is left."""
-    final = "coalesce(min(response_id) FILTER (WHERE doc IS NOT NULL), max(response_id)) AS final_id"
-    finals = triage(responses, body_format).groupBy(*keys).agg(F.expr(final))
-    consumed = responses.select(*keys, "response_id").join(finals, list(keys)).where("response_id <= final_id")
-    chosen = consumed.groupBy(*keys).agg(*named(attempts="int(count(*))", response_id="max(response_id)"))
+    final = (
+        F.coalesce(
+            F.min(F.when(F.col("doc").isNotNull(), F.col("response_id"))), F.max("response_id")
+        ).alias("final_id")
+    )
+    finals = triage(responses, body_format).groupBy(*keys).agg(final)
+    consumed = (
+        responses.select(*keys, "response_id").join(finals, list(keys)).where(F.col("response_id") <= F.col("final_id"))
+    )
+    chosen = (
+        consumed.groupBy(*keys).agg(
+            F.count("*").cast("int").alias("attempts"), F.max("response_id").alias("response_id")
+        )
+    )
     return _replaying(chosen, responses, keys)
 
 
@@ -39,4 +48,6 @@ def _replaying(chosen: DataFrame, responses: DataFrame, keys: Sequence[str]) ->
     """Responses are chosen by their ids alone, so bodies only pass through a join on a unique key."""
     answers = chosen.join(responses.select("response_id", "http_status", "body"), "response_id")
     answers = answers.select(*keys, "attempts", "response_id", "http_status", "body")
-    return lambda requests: derive(requests.join(answers, list(keys), "left"), attempts="coalesce(attempts, 0)")
+    return lambda requests: (
+        requests.join(answers, list(keys), "left").withColumn("attempts", F.coalesce("attempts", F.lit(0)))
+    )

@@ -7,7 +7,6 @@ Each builder keeps its input columns and appends ``server`` (the name of an endp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
 from tidegauge.functions.times import Instant, instant, parse_time, to_epoch
 from tidegauge.sources.dashboards import current_datasources
 from tidegauge.sources.frames import INSTANT_QUERY, RANGE_QUERY
@@ -25,15 +24,24 @@ def with_run_bounds(runs: DataFrame) -> DataFrame:
     """Append ``from_ms`` and ``to_ms``, the typed local bounds in epoch milliseconds; null if mistyped."""
 
     def bound(text: str) -> Column:
-        return to_epoch(parse_time(text, fractions=False), "ms") - F.expr("coalesce(utc_offset_min, 0) * 60000L")
+        return (
+            to_epoch(parse_time(text, fractions=False), "ms")
+            - F.coalesce("utc_offset_min", F.lit(0)) * F.lit(60000).cast("long")
+        )
 
-    return derive(runs, from_ms=bound("from_text"), to_ms=bound("to_text"))
+    return runs.withColumns({"from_ms": bound("from_text"), "to_ms": bound("to_text")})
 
 
 def slice_ranges(ranges: DataFrame, slice_ms: int) -> DataFrame:
     """Cut each range into slices that don't overlap, so that a long one keeps its resolution."""
-    starts = derive(ranges, _start=f"explode(sequence(from_ms, greatest(from_ms, to_ms), {slice_ms}L))")
-    return derive(starts, from_ms="_start", to_ms=f"least(to_ms, _start + {slice_ms - 1})").drop("_start")
+    starts = ranges.withColumn(
+        "_start", F.explode(F.sequence("from_ms", F.greatest("from_ms", "to_ms"), F.lit(slice_ms)))
+    )
+    return (
+        starts.withColumns(
+            {"from_ms": F.col("_start"), "to_ms": F.least("to_ms", F.col("_start") + (slice_ms - 1))}
+        ).drop("_start")
+    )
 
 
 def rate_requests(
@@ -44,62 +52,89 @@ def rate_requests(
     Also appends ``datasource_type``, ``expr``, ``interval_ms`` and ``max_points``.
     """
     types = current_datasources(datasources, "datasource_uid").select("datasource_uid", "datasource_type")
-    queries = derive(
-        metrics.join(types, "datasource_uid", "left"),
-        expr="concat('rate(', metric, '[$__rate_interval])')",
-        interval_ms=F.lit(interval_ms),
-        max_points=F.lit(max_points),
+    queries = metrics.join(types, "datasource_uid", "left").withColumns(
+        {
+            "expr": F.concat(F.lit("rate("), "metric", F.lit("[$__rate_interval])")),
+            "interval_ms": F.lit(interval_ms),
+            "max_points": F.lit(max_points),
+        }
     )
 
-    def query(ref_id: str, flags: str) -> str:
-        return f"""named_struct('refId', '{ref_id}', 'expr', expr, {flags},
-                                'datasource', named_struct('type', datasource_type, 'uid', datasource_uid),
-                                'intervalMs', interval_ms, 'maxDataPoints', max_points)"""
-
-    over_range = query(RANGE_QUERY, "'range', true, 'instant', NULL")
-    at_end = query(INSTANT_QUERY, "'range', NULL, 'instant', true")
-    payload = f"named_struct('queries', array({over_range}, {at_end}), 'from', string(from_ms), 'to', string(to_ms))"
-    return _requests(queries, DASHBOARD_SERVER, "'/api/ds/query'", f"to_json({payload})")
+    def query(ref_id: str, is_instant: bool) -> Column:
+        datasource = F.struct(F.col("datasource_type").alias("type"), F.col("datasource_uid").alias("uid"))
+        # The flag that doesn't apply is null, which leaves it out of the JSON.
+        return F.struct(
+            F.lit(ref_id).alias("refId"),
+            "expr",
+            F.lit(None if is_instant else True).alias("range"),
+            F.lit(True if is_instant else None).alias("instant"),
+            datasource.alias("datasource"),
+            F.col("interval_ms").alias("intervalMs"),
+            F.col("max_points").alias("maxDataPoints"),
+        )
+
+    payload = F.struct(
+        F.array(query(RANGE_QUERY, is_instant=False), query(INSTANT_QUERY, is_instant=True)).alias("queries"),
+        F.col("from_ms").cast("string").alias("from"),
+        F.col("to_ms").cast("string").alias("to"),
+    )
+    return _requests(queries, DASHBOARD_SERVER, F.lit("/api/ds/query"), F.to_json(payload))
 
 
 def dashboard_requests(dashboards: DataFrame) -> DataFrame:
     """Ask for the definition of each ``dashboard_uid``."""
-    return _requests(dashboards, DASHBOARD_SERVER, f"'/api/dashboards/uid/' || {_escaped('dashboard_uid')}")
+    return _requests(dashboards, DASHBOARD_SERVER, F.concat(F.lit("/api/dashboards/uid/"), _escaped("dashboard_uid")))
 
 
 def name_requests(runs: DataFrame) -> DataFrame:
     """Ask each ``datasource_uid`` which metrics it holds between ``from_ms`` and ``to_ms``."""
-    path = f"""'/api/datasources/uid/' || {_escaped("datasource_uid")} || '/resources/api/v1/label/__name__/values'
-               || '?start=' || (from_ms div 1000) || '&end=' || (to_ms div 1000)"""
+    path = F.concat(
+        F.lit("/api/datasources/uid/"),
+        _escaped("datasource_uid"),
+        F.lit("/resources/api/v1/label/__name__/values"),
+        F.lit("?start="),
+        F.floor(F.col("from_ms") / 1000),
+        F.lit("&end="),
+        F.floor(F.col("to_ms") / 1000),
+    )
     return _requests(runs, DASHBOARD_SERVER, path)
 
 
 def range_requests(queries: DataFrame) -> DataFrame:
     """Ask the store for each ``expr`` from ``from_s`` to ``to_s``, every ``step_s`` seconds."""
-    path = f"""'/api/v1/query_range?query=' || {_escaped("expr")}
-               || '&start=' || from_s || '&end=' || to_s || '&step=' || step_s || 's'"""
+    path = F.concat(
+        F.lit("/api/v1/query_range?query="),
+        _escaped("expr"),
+        F.lit("&start="),
+        "from_s",
+        F.lit("&end="),
+        "to_s",
+        F.lit("&step="),
+        "step_s",
+        F.lit("s"),
+    )
     return _requests(queries, METRIC_STORE, path)
 
 
 def history_requests(queries: DataFrame, start: Instant, end: Instant, step_s: int = HISTORY_STEP_S) -> DataFrame:
     """``range_requests`` with the same bounds and step for every ``expr``."""
     from_s, to_s = (to_epoch(instant(bound), "s") for bound in (start, end))
-    return range_requests(derive(queries, from_s=from_s, to_s=to_s, step_s=F.lit(step_s)))
+    return range_requests(queries.withColumns({"from_s": from_s, "to_s": to_s, "step_s": F.lit(step_s)}))
 
 
 def instant_requests(queries: DataFrame) -> DataFrame:
     """Ask the store for the current value of each ``expr``."""
-    return _requests(queries, METRIC_STORE, f"'/api/v1/query?query=' || {_escaped('expr')}")
+    return _requests(queries, METRIC_STORE, F.concat(F.lit("/api/v1/query?query="), _escaped("expr")))
 
 
 def scrape_requests(targets: DataFrame) -> DataFrame:
     """Ask each ``instance`` for its exposition page."""
-    return _requests(targets, SCRAPE_TARGET, "'/metrics'")
+    return _requests(targets, SCRAPE_TARGET, F.lit("/metrics"))
 
 
-def _requests(rows: DataFrame, server: str, path: str, payload: str = "string(NULL)") -> DataFrame:
-    return derive(rows, server=F.lit(server), path=path, payload=payload)
+def _requests(rows: DataFrame, server: str, path: Column, payload: Column | None = None) -> DataFrame:
+    return rows.withColumns({"server": F.lit(server), "path": path, "payload": F.lit(payload).cast("string")})
 
 
-def _escaped(column: str) -> str:
-    return f"replace(url_encode({column}), '+', '%20')"
+def _escaped(column: str) -> Column:
+    return F.replace(F.url_encode(column), F.lit("+"), F.lit("%20"))

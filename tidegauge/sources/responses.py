@@ -1,25 +1,23 @@
 """Telling usable HTTP answers from failed ones. A response is a row with ``http_status`` and ``body``."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
-from tidegauge.sources.lines import FILE_NAME
+from tidegauge.sources.lines import file_name
 
 
 @dataclass(frozen=True)
 class BodyFormat:
-    """A kind of JSON body: its schema, and the SQL condition on ``doc`` under which it succeeded."""
+    """A kind of JSON body: its schema, and the condition on the parsed body under which it succeeded."""
 
     schema: str
-    succeeded: str
+    succeeded: Callable[[Column], Column]
 
 
-NAME_LIST = BodyFormat("struct<status: string, data: array<string>>", "doc.status = 'success'")
-
-_FAILED_EXCHANGE = "WHEN http_status IS NULL THEN 'no_answer' WHEN http_status != 200 THEN 'http_error'"
+NAME_LIST = BodyFormat("struct<status: string, data: array<string>>", lambda doc: doc["status"] == "success")
 
 
 class FetchError(RuntimeError):
@@ -29,7 +27,7 @@ class FetchError(RuntimeError):
 def read_saved_answers(spark: SparkSession, path: str) -> DataFrame:
     """The ``.json`` files under a folder as responses, one body each, with their ``file_name``."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.selectExpr(f"{FILE_NAME} AS file_name", "200 AS http_status", "value AS body")
+    return files.select(file_name().alias("file_name"), F.lit(200).alias("http_status"), F.col("value").alias("body"))
 
 
 def documents(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
@@ -39,21 +37,30 @@ def documents(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
 
 def triage(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
     """All responses, with ``doc`` if there is one, and a ``verdict``: ``ok`` or the first thing that failed."""
-    verdict = f"""CASE {_FAILED_EXCHANGE}
-                       WHEN doc IS NULL THEN 'not_json'
-                       WHEN {body_format.succeeded} THEN 'ok'
-                       ELSE 'query_error' END"""
-    return derive(responses.withColumn("doc", F.explode_outer(_parsed(body_format))), verdict=verdict)
+    verdict = (
+        F.when(F.col("http_status").isNull(), "no_answer")
+        .when(F.col("http_status") != 200, "http_error")
+        .when(F.col("doc").isNull(), "not_json")
+        .when(body_format.succeeded(F.col("doc")), "ok")
+        .otherwise("query_error")
+    )
+    return responses.withColumn("doc", F.explode_outer(_parsed(body_format))).withColumn("verdict", verdict)
 
 
 def triage_pages(responses: DataFrame) -> DataFrame:
     """Append a ``verdict`` to responses whose bodies are plain text."""
-    return derive(responses, verdict=f"CASE {_FAILED_EXCHANGE} WHEN body IS NULL THEN 'no_body' ELSE 'ok' END")
+    return responses.withColumn(
+        "verdict",
+        F.when(F.col("http_status").isNull(), "no_answer")
+        .when(F.col("http_status") != 200, "http_error")
+        .when(F.col("body").isNull(), "no_body")
+        .otherwise("ok"),
+    )
 
 
 def failures(responses: DataFrame, body_format: BodyFormat) -> DataFrame:
     """The responses whose ``verdict`` isn't ``ok``."""
-    return triage(responses, body_format).where("verdict != 'ok'").drop("doc")
+    return triage(responses, body_format).where(F.col("verdict") != "ok").drop("doc")
 
 
 def raise_on_failure(failed: DataFrame) -> None:
@@ -65,7 +72,9 @@ def raise_on_failure(failed: DataFrame) -> None:
 
 def listed_metrics(responses: DataFrame) -> DataFrame:
     """One row per readable name list and distinct ``metric`` in it."""
-    names = derive(documents(responses, NAME_LIST), metric="explode(array_distinct(array_compact(doc.data)))")
+    names = (
+        documents(responses, NAME_LIST).withColumn("metric", F.explode(F.array_distinct(F.array_compact("doc.data"))))
+    )
     return without_answer(names)
 
 
@@ -81,15 +90,17 @@ def _parsed(body_format: BodyFormat) -> Column:
     both are syntax errors. A member of an unexpected type only turns null. Callers explode the
     array, which keeps later filters from being pushed below the parser and running it again.
     """
-    return F.expr(f"""
-        transform(
-            array(from_json(
-                if(http_status = 200, concat('{{"values":[', body, '],"closed":true}}'), NULL),
-                'values array<{body_format.schema}>, closed boolean, unexpected string',
-                map('columnNameOfCorruptRecord', 'unexpected',
-                    'allowSingleQuotes', 'false',
-                    'allowNonNumericNumbers', 'false'))),
-            envelope -> if(
-                envelope.closed AND size(envelope.values) = 1 AND get(envelope.values, 0) IS NOT NULL
-                    AND (envelope.unexpected IS NULL OR try_parse_json(envelope.unexpected) IS NOT NULL),
-                envelope.values, NULL))[0]""")
+
+    def values_if_whole(envelope: Column) -> Column:
+        values, unexpected = envelope["values"], envelope["unexpected"]
+        holds_one = envelope["closed"] & (F.size(values) == 1) & F.get(values, 0).isNotNull()
+        return F.when(holds_one & (unexpected.isNull() | F.try_parse_json(unexpected).isNotNull()), values)
+
+    wrapped = F.when(F.col("http_status") == 200, F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}')))
+    schema = f"values array<{body_format.schema}>, closed boolean, unexpected string"
+    options = {
+        "columnNameOfCorruptRecord": "unexpected",
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+    return F.transform(F.array(F.from_json(wrapped, schema, options)), values_if_whole)[0]

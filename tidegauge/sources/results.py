@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.columns import derive
 from tidegauge.functions.labels import labels_json
 from tidegauge.functions.numbers import parse_decimal
 from tidegauge.functions.times import from_epoch
@@ -12,29 +11,33 @@ from tidegauge.sources.responses import BodyFormat, documents, without_answer
 NAME_LABEL = "__name__"
 
 RESULT_LIST = "array<struct<metric: map<string, string>, value: array<string>, values: array<array<string>>>>"
-RESULTS = BodyFormat(f"struct<status: string, data: struct<result: {RESULT_LIST}>>", "doc.status = 'success'")
+RESULTS = BodyFormat(
+    f"struct<status: string, data: struct<result: {RESULT_LIST}>>", lambda doc: doc["status"] == "success"
+)
 # The same answers with the result list left as it came, for archiving.
 RAW_RESULTS = BodyFormat("struct<status: string, data: struct<result: array<variant>>>", RESULTS.succeeded)
 
 
 def flatten_instant(responses: DataFrame) -> DataFrame:
     """One row per series of the successful responses: ``result_pos``, ``metric``, ``labels``, ``ts``, ``value``."""
-    return derive(_entries(responses), **point_of(F.col("entry.value"))).drop("entry")
+    return _entries(responses).withColumns(point_of(F.col("entry.value"))).drop("entry")
 
 
 def flatten_range(responses: DataFrame) -> DataFrame:
     """Like ``flatten_instant``, with one row per point and its ``point_pos``."""
-    pairs = _entries(responses).selectExpr("*", "posexplode(entry.values) AS (point_pos, pair)")
-    return derive(pairs, point_pos="point_pos + 1", **point_of(F.col("pair"))).drop("entry", "pair")
+    pairs = _entries(responses).select("*", F.posexplode("entry.values").alias("point_pos", "pair"))
+    return pairs.withColumns({"point_pos": F.col("point_pos") + 1, **point_of(F.col("pair"))}).drop("entry", "pair")
 
 
 def range_points_or_blank(triaged: DataFrame) -> DataFrame:
     """The points of triaged range answers, name label included; one blank row for an answer without any."""
-    with_points = "filter(if(verdict = 'ok', doc.data.result, NULL), entry -> size(entry.values) > 0)"
-    entries = without_answer(derive(triaged, entry=f"explode_outer({with_points})"))
-    entries = derive(entries, labels=F.when(F.isnotnull("entry"), labels_json("entry.metric")))
-    pairs = derive(entries, pair="explode_outer(entry.values)")
-    return derive(pairs, **point_of(F.col("pair"))).drop("entry", "pair")
+    with_points = F.filter(
+        F.when(F.col("verdict") == "ok", F.col("doc.data.result")), lambda entry: F.size(entry["values"]) > 0
+    )
+    entries = without_answer(triaged.withColumn("entry", F.explode_outer(with_points)))
+    entries = entries.withColumn("labels", F.when(F.isnotnull("entry"), labels_json("entry.metric")))
+    pairs = entries.withColumn("pair", F.explode_outer("entry.values"))
+    return pairs.withColumns(point_of(F.col("pair"))).drop("entry", "pair")
 
 
 def point_of(pair: Column) -> dict[str, Column]:
@@ -43,11 +46,12 @@ def point_of(pair: Column) -> dict[str, Column]:
 
 
 def _entries(responses: DataFrame) -> DataFrame:
-    successful = documents(responses, RESULTS).where(RESULTS.succeeded)
-    entries = without_answer(successful.selectExpr("*", "posexplode(doc.data.result) AS (result_pos, entry)"))
-    return derive(
-        entries,
-        result_pos="result_pos + 1",
-        metric=f"entry.metric['{NAME_LABEL}']",
-        labels=labels_json(F.expr(f"map_filter(entry.metric, (name, text) -> name != '{NAME_LABEL}')")),
+    successful = documents(responses, RESULTS).where(RESULTS.succeeded(F.col("doc")))
+    entries = without_answer(successful.select("*", F.posexplode("doc.data.result").alias("result_pos", "entry")))
+    return entries.withColumns(
+        {
+            "result_pos": F.col("result_pos") + 1,
+            "metric": F.col("entry.metric")[NAME_LABEL],
+            "labels": labels_json(F.map_filter("entry.metric", lambda name, text: name != NAME_LABEL)),
+        }
     )

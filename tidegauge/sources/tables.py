@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.core.columns import ColumnOrName
 from tidegauge.functions.numbers import finite, is_finite
 from tidegauge.model import LABELS, OTHER_LABELS, POINT
 from tidegauge.session import configure
@@ -57,14 +58,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).readStream.schema(SCHEMAS[name]).parquet(pattern)
 
 
-def read_points(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+def read_points(spark: SparkSession, data_dir: str, *extra: ColumnOrName) -> DataFrame:
     """All metric points and their ``extra`` columns. NaN and infinite values become null."""
-    return read_table(spark, data_dir, "metric_points").selectExpr(*POINT, *extra).withColumn("value", finite("value"))
+    return read_table(spark, data_dir, "metric_points").select(*POINT, *extra).withColumn("value", finite("value"))
 
 
-def read_finite_points(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+def read_finite_points(spark: SparkSession, data_dir: str, *extra: ColumnOrName) -> DataFrame:
     """The metric points that have a finite value, and their ``extra`` columns."""
-    return read_table(spark, data_dir, "metric_points").selectExpr(*POINT, *extra).where(is_finite("value"))
+    return read_table(spark, data_dir, "metric_points").select(*POINT, *extra).where(is_finite("value"))
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.core.columns import derive
 from tidegauge.core.lookups import Lookup
 from tidegauge.detectors.bands import band_violations, merge_incidents
 from tidegauge.detectors.forest import ForestModel
@@ -36,7 +36,11 @@ class Incidents:
         bands = Lookup(self.bands, SERIES)
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            violations = derive(band_violations(batch, bands, self.threshold), start_ts="ts", end_ts="ts", points="1L")
+            violations = (
+                band_violations(batch, bands, self.threshold).withColumns(
+                    {"start_ts": F.col("ts"), "end_ts": F.col("ts"), "points": F.lit(1).cast("long")}
+                )
+            )
             self._intervals().append(merge_incidents(violations, self.gap), batch_id)
 
         return points.where(is_finite("value")).select(*POINT).writeStream.foreachBatch(update)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.core.columns import derive, named
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import concurrently
 from tidegauge.functions.numbers import is_finite
@@ -115,7 +114,11 @@ class ServiceSums:
 
     def _table(self) -> MergedTable:
         def added_up(sums: DataFrame) -> DataFrame:
-            return sums.groupBy("metric", "service_name", "ts").agg(*named(total="sum(total)", points="sum(points)"))
+            return (
+                sums.groupBy("metric", "service_name", "ts").agg(
+                    F.sum("total").alias("total"), F.sum("points").alias("points")
+                )
+            )
 
         schema = "metric string, service_name string, ts timestamp_ltz, total double, points long"
         return MergedTable(self.spark, self.path, schema, added_up, ["ts"])
@@ -136,8 +139,12 @@ class CounterRates:
     def writer(self, samples: DataFrame) -> DataStreamWriter:
         """Consume a stream of raw samples."""
         window_end = bucket_start(F.col("ts") + (self.window - timedelta(microseconds=1)), self.window)
-        usable = derive(samples.where(is_finite("value")), window_end=window_end)
-        return derive(usable, hour="unix_seconds(window_end) div 3600").writeStream.foreachBatch(self._update)
+        usable = samples.where(is_finite("value")).withColumn("window_end", window_end)
+        return (
+            usable.withColumn("hour", F.floor(F.unix_seconds("window_end") / 3600)).writeStream.foreachBatch(
+                self._update
+            )
+        )
 
     def read(self) -> DataFrame:
         """One row per series and window with two samples or more."""
@@ -148,11 +155,11 @@ class CounterRates:
         _, touched = concurrently(
             self.spark,
             lambda: self._samples().append(batch, batch_id),
-            lambda: Lookup(batch.select(*window, "hour").distinct(), window, hours="collect_set(hour)"),
+            lambda: Lookup(batch.select(*window, "hour").distinct(), window, hours=F.collect_set("hour")),
         )
         logged = self._samples().changes().where(F.col("hour").isin(touched.measured["hours"]))
         rates = rate(latest_writes(touched.attach_to(logged, "semi")), Steps(self.window), self.window)
-        self._rates().append(derive(rates, version=F.lit(batch_id).cast("long")), batch_id)
+        self._rates().append(rates.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
 
     def _samples(self) -> MergedTable:
         schema = "sample_id long, series_ref long, ts timestamp_ltz, value double, window_end timestamp_ltz, hour long"

@@ -50,4 +50,8 @@ def _in_batches(table: DataFrame, arrival: Column, batches: int) -> DataFrame:
     ordered = table.withColumn("_arrival", arrival.cast("double"))
     cuts = ordered.approxQuantile("_arrival", [part / batches for part in range(batches)], 0.1 / batches) or [0.0]
     numbered = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_arrival", outputCol="batch")
-    return numbered.transform(ordered).select(*table.columns, F.expr("lpad(string(int(batch)), 9, '0') AS batch"))
+    return (
+        numbered.transform(ordered).select(
+            *table.columns, F.lpad(F.col("batch").cast("int").cast("string"), 9, "0").alias("batch")
+        )
+    )

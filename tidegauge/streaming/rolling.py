@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.core.columns import derive
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import sequence
-from tidegauge.core.workspace import concurrently, materialise
+from tidegauge.core.workspace import concurrently
 from tidegauge.detectors.temporal import rolling_zscore
 from tidegauge.functions.numbers import is_finite
 from tidegauge.model import POINT, POINT_SCHEMA, SERIES
@@ -39,26 +38,32 @@ class RollingAlerts:
         return self._alerts().read()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        touched = Lookup(batch.groupBy(*SERIES).count(), SERIES, longest="coalesce(max(count), 0)")
+        touched = Lookup(batch.groupBy(*SERIES).count(), SERIES, longest=F.coalesce(F.max("count"), F.lit(0)))
         remembered = self._last_windows(touched.attach_to(self._recent().changes(before=batch_id), "semi"))
-        points = derive(batch, is_new="true").unionByName(derive(remembered, is_new="false"))
-        points = derive(points, turn="if(is_new, point_id, unix_micros(ts))")
+        points = batch.withColumn("is_new", F.lit(True)).unionByName(remembered.withColumn("is_new", F.lit(False)))
+        points = points.withColumn("turn", F.when(F.col("is_new"), F.col("point_id")).otherwise(F.unix_micros("ts")))
         arrived = sequence(points, SERIES, ["is_new", "turn"], touched.measured["longest"] + self.window)
 
-        accepted = arrived.with_highest_before("latest", "ts").where("latest IS NULL OR ts > latest")
-        scored = rolling_zscore(accepted, self.window, self.threshold).derive(
-            score="prior_score", is_recent=f"pos >= length - {self.window}"
+        accepted = (
+            arrived.with_highest_before("latest", "ts").where(
+                F.col("latest").isNull() | (F.col("ts") > F.col("latest"))
+            )
         )
-        kept = materialise(scored.rows.where("is_new AND (is_anomaly OR is_recent)"))
+        scored = (
+            rolling_zscore(accepted, self.window, self.threshold).with_columns(
+                score=F.col("prior_score"), is_recent=F.col("pos") >= F.col("length") - self.window
+            )
+        )
+        kept = scored.rows.where(F.col("is_new") & (F.col("is_anomaly") | F.col("is_recent"))).checkpoint()
         concurrently(
             self.spark,
-            lambda: self._alerts().append(kept.where("is_anomaly"), batch_id),
-            lambda: self._recent().append(kept.where("is_recent"), batch_id),
+            lambda: self._alerts().append(kept.where(F.col("is_anomaly")), batch_id),
+            lambda: self._recent().append(kept.where(F.col("is_recent")), batch_id),
         )
 
     def _last_windows(self, points: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("ts")))
-        return derive(points, _age=age).where(f"_age <= {self.window}").drop("_age")
+        return points.withColumn("_age", age).where(F.col("_age") <= self.window).drop("_age")
 
     def _recent(self) -> MergedTable:
         return MergedTable(self.spark, f"{self.path}/recent", POINT_SCHEMA, self._last_windows, SERIES)

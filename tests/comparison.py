@@ -7,14 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidegauge.sources.tables import SCHEMAS, table_path
+from tidegauge.sources.tables import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over the tables of a folder."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
+            if Path(path := f"{data_dir}/{name}.parquet").exists():
                 database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
         return pa.table(database.sql(statement))
 

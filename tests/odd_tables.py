@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidegauge.sources.tables import SCHEMAS, table_path
+from tidegauge.sources.tables import SCHEMAS
 
 END = datetime(2025, 3, 17)
 END_MS = 1_742_169_600_000
@@ -24,7 +24,7 @@ def write_tables(folder: Path, **tables: list) -> str:
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name].replace("timestamp_ltz", "timestamp_ntz")))
         records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), table_path(str(folder), name))
+        pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
     return str(folder)
 
 

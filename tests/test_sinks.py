@@ -14,7 +14,7 @@ from tests import odd_tables
 from tests.cases import on
 from tests.rows import column, points_of
 from tidegauge.__main__ import main
-from tidegauge.core.files import read_stored, store_once
+from tidegauge.core.files import store_once
 from tidegauge.operators.deduplication import newest_per_key
 from tidegauge.plans import dashboards, extraction, models, payloads
 from tidegauge.sinks.csv_tables import CsvTables
@@ -85,7 +85,7 @@ def test_a_stop_during_a_write_or_a_compaction_loses_no_row(versions, tmp_path):
 
 def test_a_mistyped_path_is_no_empty_table(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        read_stored(spark, f"{tmp_path}/absent", "id long")
+        CsvTables.open(spark, f"{tmp_path}/absent")
 
 
 def test_a_stopped_backfill_repeats_no_finished_request(spark, tmp_path):

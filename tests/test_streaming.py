@@ -16,7 +16,6 @@ from tidegauge.model import POINT_SCHEMA
 from tidegauge.plans.catalog import JOBS
 from tidegauge.sinks.batch_log import BatchLog
 from tidegauge.sinks.merged_table import MergedTable
-from tidegauge.sources.tables import table_path
 from tidegauge.streaming.alerts import Incidents
 from tidegauge.streaming.replay import replay
 from tidegauge.streaming.rolling import RollingAlerts
@@ -57,9 +56,9 @@ def stream_of(points, folder):
 @on(list(ARRIVALS), "odd")
 def test_a_new_file_is_processed_once_even_after_a_crash(spark, run, job, tmp_path, monkeypatch):
     name, arrival = ARRIVALS[job]
-    table, files = pq.read_table(table_path(run.data_dir, name)).sort_by(arrival), tmp_path / f"{name}.parquet"
+    table, files = pq.read_table(f"{run.data_dir}/{name}.parquet").sort_by(arrival), tmp_path / f"{name}.parquet"
     files.mkdir()
-    shutil.copy(table_path(run.data_dir, "series_labels"), tmp_path)
+    shutil.copy(f"{run.data_dir}/series_labels.parquet", tmp_path)
     for fitted in {"bands", "model"} & {path.name for path in run.output.iterdir()}:
         shutil.copytree(run.output / fitted, tmp_path / "out" / fitted)
 

@@ -1,26 +1,13 @@
 """Plain tables in folders on any file system that Hadoop supports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-# Text survives a write unchanged, and times keep their microseconds.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "text": {},
-    "json": _EXACT_TIMES,
-    "csv": _EXACT_TIMES
-    | {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
+from pyspark.sql.types import StructType
+
+# With these options, times in JSON and CSV files keep their microseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 class Folder:
@@ -63,62 +50,15 @@ class Folder:
             raise OSError(f"could not move {self.path} into {parent.path}")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
-    """Replace the table at ``path``, with one folder per value of ``partition_by``."""
-    _write(rows, path, partition_by, file_format, "static")
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
-    """Replace the partitions that occur in ``rows``, and leave the others untouched."""
-    Folder(rows.sparkSession, path).create()
-    _write(gathered(rows, partition_by), path, partition_by, file_format, "dynamic")
-
-
-def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
-    """Add files to a table, and leave those that it has untouched."""
-    gathered(rows, partition_by).write.save(path, file_format, "append", partition_by, **_FORMAT_OPTIONS[file_format])
-
-
-def read_stored(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Read a table that was written by this module. A folder that doesn't exist is an error."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format]).select(*schema.names)
-    # A folder name can't tell empty text from null. Partition columns are never null.
-    texts = [name for name in partition_by if isinstance(schema[name].dataType, StringType)]
-    return rows.fillna("", texts) if texts else rows
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
     return spark.range(0).select(*nulls).limit(0)
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
-    """Replace the table at ``path``, and return it as read back."""
-    write_table(rows, path, partition_by, file_format)
-    return read_stored(rows.sparkSession, path, rows.schema, partition_by, file_format)
-
-
 def store_once(spark: SparkSession, path: str, schema: StructType | str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Read the table at ``path``. Unless an earlier run finished writing it, compute and write it first."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not Folder(spark, path).is_complete():
         compute().select(*schema.names).write.parquet(path, mode="overwrite")
-    return read_stored(spark, path, schema)
-
-
-def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows that fall into many partitions, so that a small one gets one file and a hot one many tasks."""
-    return rows.hint("rebalance", *partition_by)
-
-
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str, overwrite: str) -> None:
-    options = _FORMAT_OPTIONS[file_format] | {"partitionOverwriteMode": overwrite}
-    rows.write.save(path, file_format, "overwrite", list(partition_by), **options)
+    return spark.read.schema(schema).parquet(path)

@@ -5,17 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import store
 from tidegauge.core.sequences import materialised_sequence, sequence
 from tidegauge.core.workspace import concurrently, output_folder
-from tidegauge.functions.numbers import is_finite, parse_digits
-from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, TEXT_LABELS
+from tidegauge.functions.numbers import finite, is_finite, parse_digits
+from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, SERIES, TEXT_LABELS
 from tidegauge.operators import cleaning, columns, reports, resampling
+from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
 from tidegauge.operators.stacking import stack_points
-from tidegauge.plans.inputs import in_time_order, series_per_second, valid_series
+from tidegauge.session import configure
 from tidegauge.sinks.csv_tables import CsvTables
 from tidegauge.sources import metric_csv
-from tidegauge.sources.tables import read_points, read_table, table_path
+from tidegauge.sources.tables import METRIC_FILES, METRIC_POINTS
 
 STATUS = "http_status_code"
 
@@ -28,11 +28,15 @@ def read_metric_csv(
     The files are those of the table ``metric_files``, or those under ``csv_folder``. Lines that can't
     be read go to ``rejected_lines``.
     """
-    return _samples(spark, data_dir, output_folder(spark, output_dir), csv_folder).drop("datasource_uid", "label_map")
+    configure(spark)
+    samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
+    rejected.write.parquet(f"{output_folder(spark, output_dir)}/rejected_lines", mode="overwrite")
+    return samples.drop("datasource_uid", "label_map")
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
     """Find the numeric columns of each metric file, and the range of their numbers."""
+    configure(spark)
     inferred = metric_csv.infer_column_types(_records(spark, data_dir, csv_folder))
     counts = ("cells", "missing", "numbers", "inferred_type", "min_number", "max_number")
     return inferred.select("file_id", "column_pos", "column_name", *counts)
@@ -46,6 +50,7 @@ def clean_metric_files(
     A series is the lines of one file that have equal labels. Each metric gets one CSV table, in which
     every row names its origin. ``rejected_lines`` and ``missing_values`` report what was found.
     """
+    configure(spark)
     out = output_folder(spark, output_dir)
     samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
     series = materialised_sequence(samples.drop("label_map"), ["file_id", "labels"], ["ts", "row_no"])
@@ -74,15 +79,32 @@ def points_from_files(
 
     ``output_dir`` can then be the input of every cleaning, detection and forecasting job.
     """
+    configure(spark)
     out = output_folder(spark, output_dir)
-    samples = _samples(spark, data_dir, out, csv_folder)
-    return store(stack_points(samples, ["file_id", "row_no"]), table_path(out, "metric_points"))
+    samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
+    rejected.write.parquet(f"{out}/rejected_lines", mode="overwrite")
+    points = stack_points(samples, ["file_id", "row_no"])
+    path = f"{out}/metric_points.parquet"
+    points.write.parquet(path, mode="overwrite")
+    return spark.read.schema(points.schema).parquet(path)
 
 
 def clean_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the missing values and labels of every series, and write the table to ``cleaned``, by metric."""
-    cleaned = cleaning.clean(in_time_order(read_points(spark, data_dir, *LABELS)), other=LABELS)
-    return store(cleaned.rows.select(*POINT, *LABELS), f"{output_folder(spark, output_dir)}/cleaned", METRIC)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, *LABELS)
+        .withColumn("value", finite("value"))
+    )
+    series = sequence(points, SERIES, ["ts", "point_id"])
+    cleaned = cleaning.clean(series, other=LABELS)
+    table = cleaned.rows.select(*POINT, *LABELS)
+    path = f"{output_folder(spark, output_dir)}/cleaned"
+    table.write.option("partitionOverwriteMode", "static").partitionBy("metric").parquet(path, mode="overwrite")
+    # A folder name can't tell empty text from null, and partition columns are never null.
+    return spark.read.schema(table.schema).parquet(path).select(table.columns).fillna("", ["metric"])
 
 
 def clean_stacked_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,70 +112,117 @@ def clean_stacked_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cells pass from one series to the next, so ``clean_series`` is usually the better choice.
     """
-    points = read_points(spark, data_dir, *LABELS).withColumn(STATUS, parse_digits(STATUS))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, *LABELS)
+        .withColumn("value", finite("value"))
+        .withColumn(STATUS, parse_digits(STATUS))
+    )
     cleaned = cleaning.clean(sequence(points, METRIC, ["point_id"]), ["value", STATUS], TEXT_LABELS)
     return cleaned.rows.select(*POINT, *LABELS)
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show interpolation, backward fill and forward fill of every series side by side."""
-    copies = (
-        in_time_order(read_points(spark, data_dir)).with_columns(
-            interpolated=F.col("value"), backward=F.col("value"), forward=F.col("value")
-        )
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
     )
+    series = sequence(points, SERIES, ["ts", "point_id"])
+    copies = series.with_columns(interpolated=F.col("value"), backward=F.col("value"), forward=F.col("value"))
     filled = cleaning.fill(copies, linear=["interpolated"], backward=["backward"], forward=["forward"])
     return filled.rows.select(*POINT_IDS, "interpolated", "backward", "forward")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing cells per metric and column, before cleaning and after each of its fills."""
+    configure(spark)
     # Only whether a label is there matters, so its text isn't shuffled.
     presence = [F.when(F.col(name).isNotNull(), True).alias(name) for name in LABELS]
-    points = read_points(spark, data_dir, *presence)
-    return cleaning.fill_profile(in_time_order(points), METRIC, ["value"], LABELS)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, *presence)
+        .withColumn("value", finite("value"))
+    )
+    series = sequence(points, SERIES, ["ts", "point_id"])
+    return cleaning.fill_profile(series, METRIC, ["value"], LABELS)
 
 
 def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every series' finite values in time order, keep the first point of each timestamp, and number them."""
-    return valid_series(spark, data_dir).rows.select(*POINT, (F.col("pos") + 1).alias("pos"))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = first_per_timestamp(points)
+    return series.rows.select(*POINT, (F.col("pos") + 1).alias("pos"))
 
 
 def last_point_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin every series' finite values to the latest point of each second, and number them."""
-    return series_per_second(spark, data_dir).rows.select(*POINT, (F.col("pos") + 1).alias("pos"))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = last_per_second(points)
+    return series.rows.select(*POINT, (F.col("pos") + 1).alias("pos"))
 
 
 def numeric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points that have a value as a purely numeric table, for tools that take no text."""
-    table = read_table(spark, data_dir, "metric_points").where(is_finite("value"))
+    configure(spark)
+    table = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet").where(is_finite("value"))
     renamed = columns.project(table, [*POINT, STATUS, "le"], {STATUS: "status", "le": "bucket_bound"})
     return columns.coerce_numeric(renamed, ["value", "status", "bucket_bound"])
 
 
 def resample_sum(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Turn each metric into a regular series of sums without holes."""
-    return resampling.resample_sum(read_points(spark, data_dir), timedelta(minutes=minutes))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
+    )
+    return resampling.resample_sum(points, timedelta(minutes=minutes))
 
 
 def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each metric's values and status codes: count, mean, extremes and quartiles."""
-    points = read_points(spark, data_dir, STATUS).withColumn(STATUS, parse_digits(STATUS))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, STATUS)
+        .withColumn("value", finite("value"))
+        .withColumn(STATUS, parse_digits(STATUS))
+    )
     return reports.describe(points, ["value", STATUS])
 
 
 def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many categories each label has per metric, to size one-hot features before a fit."""
-    return reports.label_cardinality(read_table(spark, data_dir, "metric_points"), LABELS)
-
-
-def _samples(spark: SparkSession, data_dir: str, out: str, csv_folder: str | None) -> DataFrame:
-    samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
-    rejected.write.parquet(f"{out}/rejected_lines", mode="overwrite")
-    return samples
+    configure(spark)
+    points = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet")
+    return reports.label_cardinality(points, LABELS)
 
 
 def _records(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
+    """The lines of the CSV files under ``csv_folder`` or, without one, in the table ``metric_files``."""
     if csv_folder:
         return metric_csv.folder_records(spark, csv_folder)
-    return metric_csv.table_records(read_table(spark, data_dir, "metric_files"))
+    files = spark.read.schema(METRIC_FILES).parquet(f"{data_dir}/metric_files.parquet")
+    return metric_csv.table_records(files)

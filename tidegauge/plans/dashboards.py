@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import store
 from tidegauge.core.workspace import output_folder
 from tidegauge.functions.times import Instant, to_epoch
 from tidegauge.plans import defaults
-from tidegauge.plans.inputs import checked_dashboards, chosen_source, query_answers
+from tidegauge.session import configure
 from tidegauge.sources import dashboards
-from tidegauge.sources.http import AnswerSource
+from tidegauge.sources.http import AnswerSource, LiveAnswers
 from tidegauge.sources.recorded import latest_recorded
 from tidegauge.sources.requests import HISTORY_STEP_S, history_requests
-from tidegauge.sources.responses import triage
+from tidegauge.sources.responses import failures, raise_on_failure, triage
 from tidegauge.sources.results import RESULTS, range_points_or_blank
-from tidegauge.sources.tables import read_table
+from tidegauge.sources.tables import DASHBOARD_DOCS, DASHBOARD_INDEX, DATASOURCES, QUERY_RESPONSES
 
 REQUESTS_PER_SERVICE = f"sum({defaults.DURATION_COUNT}) by(service_name)"
 
@@ -23,14 +22,24 @@ def datasource_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Save each dashboard's datasources, with the metric prefixes and panels that use them, as JSON in ``catalog``."""
+    configure(spark)
     out = output_folder(spark, output_dir)
-    targets = dashboards.runnable_targets(checked_dashboards(spark, data_dir, out, strict))
-    return store(dashboards.datasource_catalog(targets), f"{out}/catalog", file_format="json")
+    fetches = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
+    failed = failures(fetches, dashboards.DASHBOARD)
+    failed.write.parquet(f"{out}/failed_dashboards", mode="overwrite")
+    if strict:
+        raise_on_failure(failed)
+
+    catalog = dashboards.datasource_catalog(dashboards.runnable_targets(fetches))
+    catalog.write.json(f"{out}/catalog", mode="overwrite")
+    return spark.read.schema(catalog.schema).json(f"{out}/catalog")
 
 
 def panel_query_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every panel with the datasource and expression of each of its targets."""
-    targets = dashboards.panel_targets(read_table(spark, data_dir, "dashboard_docs"))
+    configure(spark)
+    documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
+    targets = dashboards.panel_targets(documents)
     shown = [
         F.when(
             F.col("target_pos") > 0, F.coalesce("datasource_uid", F.lit(dashboards.NO_DATASOURCE))
@@ -44,7 +53,9 @@ def panel_query_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_dashboard_panels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the panels of every listed dashboard, in either layout. The rest go to ``skipped_dashboards``."""
-    index, documents = (read_table(spark, data_dir, name) for name in ("dashboard_index", "dashboard_docs"))
+    configure(spark)
+    index = spark.read.schema(DASHBOARD_INDEX).parquet(f"{data_dir}/dashboard_index.parquet")
+    documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
     panels, skipped = dashboards.listed_panels(index, documents)
     skipped.write.parquet(f"{output_folder(spark, output_dir)}/skipped_dashboards", mode="overwrite")
     return panels.select("dashboard_id", "panel_pos", "dashboard_title", "layout", "panel_id", "panel_title")
@@ -52,8 +63,11 @@ def all_dashboard_panels(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def resolve_panel_datasources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the datasource that each panel names, which shows the panels that must be skipped."""
-    panels = dashboards.panels(read_table(spark, data_dir, "dashboard_docs"))
-    resolved = dashboards.resolve_datasources(panels, read_table(spark, data_dir, "datasources"))
+    configure(spark)
+    documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
+    panels = dashboards.panels(documents)
+    datasources = spark.read.schema(DATASOURCES).parquet(f"{data_dir}/datasources.parquet")
+    resolved = dashboards.resolve_datasources(panels, datasources)
     return resolved.select(
         "dashboard_id", "panel_pos", "panel_id", "state", "datasource_name", "datasource_id", "datasource_uid"
     )
@@ -68,7 +82,9 @@ def panel_requests(
     step_s: int = 60,
 ) -> DataFrame:
     """Plan the requests for every panel's last hours: one with ``expr``, and one with the panel's first target."""
-    panels = dashboards.panels(read_table(spark, data_dir, "dashboard_docs"))
+    configure(spark)
+    documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
+    panels = dashboards.panels(documents)
     if panel_id is not None:
         panels = panels.where(F.col("panel_id") == panel_id)
     modes = F.create_map(
@@ -93,9 +109,14 @@ def panel_range_backfill(
     The points are tied back to each target that has the expression. Answers come from ``source``,
     else from the configured servers, else from the recorded ones.
     """
+    configure(spark)
     keys = ["dashboard_id", "expr"]
-    source = chosen_source(spark, source, lambda: latest_recorded(query_answers(spark, data_dir, "range"), keys))
-    targets = dashboards.panel_targets(read_table(spark, data_dir, "dashboard_docs")).where(F.col("expr") != "")
+    source = source or LiveAnswers.from_settings(spark)
+    if source is None:
+        recorded = spark.read.schema(QUERY_RESPONSES).parquet(f"{data_dir}/query_responses.parquet")
+        source = latest_recorded(recorded.where(F.col("query_kind") == "range"), keys)
+    documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
+    targets = dashboards.panel_targets(documents).where(F.col("expr") != "")
     answers = source(history_requests(targets.select(*keys).distinct(), start, end, step_s))
     state = F.when(F.col("verdict") == "ok", "ok").when(F.col("attempts") == 0, "unanswered").otherwise("failed")
     points = targets.join(range_points_or_blank(triage(answers, RESULTS)).withColumn("state", state), keys)

@@ -5,20 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import write_table
+from tidegauge.core.files import EXACT_TIMES
 from tidegauge.core.lookups import Lookup
+from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import output_folder
 from tidegauge.detectors import statistical, temporal
+from tidegauge.functions.numbers import finite, is_finite
 from tidegauge.functions.times import bucket_start
-from tidegauge.model import LABELS, METRIC, POINT, TOLERANCE, PerMetric
+from tidegauge.model import LABELS, METRIC, POINT, SERIES, TOLERANCE, PerMetric
 from tidegauge.operators import reports
 from tidegauge.operators.cleaning import clean
-from tidegauge.operators.deduplication import first_per_timestamp
+from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
 from tidegauge.operators.resampling import resample_sum
 from tidegauge.plans import defaults
-from tidegauge.plans.inputs import in_time_order, series_per_second, valid_series
+from tidegauge.session import configure
 from tidegauge.sources.dashboards import runnable_targets
-from tidegauge.sources.tables import read_finite_points, read_points, read_table
+from tidegauge.sources.tables import DASHBOARD_DOCS, EVENTS, METRIC_POINTS
 
 BOUNDS = ("lower_bound", "upper_bound")
 SERVICE = ("metric", "service_name")
@@ -28,18 +30,38 @@ def zscore_anomalies(
     spark: SparkSession, data_dir: str, threshold: float | PerMetric = defaults.ZSCORE_THRESHOLD
 ) -> DataFrame:
     """Flag the points that lie far from their metric's mean, in standard deviations."""
-    return statistical.zscore(read_points(spark, data_dir), threshold)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
+    )
+    return statistical.zscore(points, threshold)
 
 
 def iqr_anomalies(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """Return the points outside their metric's interquartile fences, with their labels."""
-    verdicts = statistical.iqr(read_finite_points(spark, data_dir, *LABELS), k)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, *LABELS)
+        .where(is_finite("value"))
+    )
+    verdicts = statistical.iqr(points, k)
     return reports.anomalies(verdicts).select(*POINT, *BOUNDS, *LABELS)
 
 
 def approx_outlier_bounds(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate interquartile fences per metric and service from a sketch, and count the points outside."""
-    points = read_finite_points(spark, data_dir, F.coalesce("service_name", F.lit("")).alias("service_name"))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, F.coalesce("service_name", F.lit("")).alias("service_name"))
+        .where(is_finite("value"))
+    )
     verdicts = statistical.iqr(points, by=SERVICE, rank_error=rank_error)
     counts = reports.anomaly_counts(verdicts, [*SERVICE, "q1", "q3", *BOUNDS])
     return counts.select(*SERVICE, "points", "q1", "q3", *BOUNDS, "anomalies")
@@ -53,7 +75,15 @@ def sigma_band_anomalies(
     high: float | None = None,
 ) -> DataFrame:
     """Clean and validate every series, then flag the points outside a band around its mean, or outside fixed bounds."""
-    cleaned = clean(in_time_order(read_points(spark, data_dir)))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
+    )
+    series = sequence(points, SERIES, ["ts", "point_id"])
+    cleaned = clean(series)
     valid = first_per_timestamp(cleaned.groups_where(F.col("value").isNotNull()))
     return statistical.sigma_band(valid, k, low, high).rows.select(*POINT, *BOUNDS, "is_anomaly")
 
@@ -62,7 +92,15 @@ def rolling_zscore_anomalies(
     spark: SparkSession, data_dir: str, window: int | PerMetric = defaults.ROLLING_WINDOW, threshold: float = 3.0
 ) -> DataFrame:
     """Flag the points that break away from the last few of their own series."""
-    scored = temporal.rolling_zscore(valid_series(spark, data_dir), window, threshold)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = first_per_timestamp(points)
+    scored = temporal.rolling_zscore(series, window, threshold)
     return scored.rows.select(*POINT, "score", "prior_score", "is_anomaly")
 
 
@@ -74,20 +112,51 @@ def seasonal_residual_anomalies(
     threshold: float = 2.5,
 ) -> DataFrame:
     """Flag the points with a large remainder after trend and season. The table is also written as CSV to ``scored``."""
-    scored = temporal.seasonal_residual(valid_series(spark, data_dir), period, threshold)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = first_per_timestamp(points)
+    scored = temporal.seasonal_residual(series, period, threshold)
     table = scored.rows.select(*POINT, "trend", "seasonal", "residual", "score", "is_anomaly").checkpoint()
-    write_table(table, f"{output_folder(spark, output_dir)}/scored", file_format="csv")
+    table.write.options(**EXACT_TIMES).csv(
+        f"{output_folder(spark, output_dir)}/scored",
+        mode="overwrite",
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     return table
 
 
 def bitmap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every point by how much the pattern of its series differs just before and just after it."""
-    return temporal.bitmap_score(series_per_second(spark, data_dir)).rows.select(*POINT, "symbol", "score")
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = last_per_second(points)
+    return temporal.bitmap_score(series).rows.select(*POINT, "symbol", "score")
 
 
 def ema_derivative_scores(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
     """Score every point by its departure from moving averages of its series' level and slope."""
-    scored = temporal.ema_derivative_score(series_per_second(spark, data_dir), alpha)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = last_per_second(points)
+    scored = temporal.ema_derivative_score(series, alpha)
     return scored.rows.select(*POINT, "level_score", "slope_score", "score")
 
 
@@ -95,22 +164,33 @@ def anomaly_intervals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float | None = None
 ) -> DataFrame:
     """Find the intervals in which each series behaves abnormally. Metrics without any go to ``quiet_metrics``."""
-    intervals = temporal.anomaly_intervals(series_per_second(spark, data_dir), threshold).checkpoint()
-    metrics, troubled = (rows.select("metric").distinct() for rows in (read_points(spark, data_dir), intervals))
-    metrics.subtract(troubled).write.parquet(f"{output_folder(spark, output_dir)}/quiet_metrics", mode="overwrite")
+    configure(spark)
+    table = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet").select(*POINT)
+    series = last_per_second(table.where(is_finite("value")))
+    intervals = temporal.anomaly_intervals(series, threshold).checkpoint()
+    quiet = table.select("metric").distinct().subtract(intervals.select("metric").distinct())
+    quiet.write.parquet(f"{output_folder(spark, output_dir)}/quiet_metrics", mode="overwrite")
     return intervals.select("metric", "series_id", "start_ts", "end_ts", "points", "score", "scorer")
 
 
 def annotate_intervals(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
     """Lay the anomaly intervals over the raw points, with the place of each interval's chart label."""
-    intervals = temporal.anomaly_intervals(series_per_second(spark, data_dir), threshold)
-    annotated = reports.annotate_intervals(read_points(spark, data_dir), intervals)
+    configure(spark)
+    table = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet").select(*POINT)
+    series = last_per_second(table.where(is_finite("value")))
+    intervals = temporal.anomaly_intervals(series, threshold)
+    annotated = reports.annotate_intervals(table.withColumn("value", finite("value")), intervals)
     return annotated.select(*POINT, "start_ts", "end_ts", "mid_ts", "score", "label_height")
 
 
 def hourly_event_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Find the hours in which each event type's total value was abnormal."""
-    samples = read_table(spark, data_dir, "events").select(F.col("event_type").alias("metric"), "ts", "value")
+    configure(spark)
+    samples = (
+        spark.read.schema(EVENTS)
+        .parquet(f"{data_dir}/events.parquet")
+        .select(F.col("event_type").alias("metric"), "ts", "value")
+    )
     hours = resample_sum(samples.dropna(subset=["metric", "ts"]), timedelta(hours=1))
     verdicts = statistical.zscore(hours.select("metric", "ts", F.col("total").alias("value")).checkpoint(), threshold)
     return reports.anomalies(verdicts).drop("is_anomaly")
@@ -118,12 +198,19 @@ def hourly_event_anomalies(spark: SparkSession, data_dir: str, threshold: float
 
 def route_latency_anomalies(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Derive each route's mean latency per bucket from the duration rates, and flag the unusual buckets."""
+    configure(spark)
     route = ["service_name", "http_route"]
-    points = read_finite_points(spark, data_dir, "span_kind", *route).where(
-        F.col("metric").isin(defaults.DURATION_SUM, defaults.DURATION_COUNT)
-        & (F.col("span_kind") == defaults.SERVER_SPAN)
-        & F.col("service_name").isNotNull()
-        & F.col("http_route").isNotNull()
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, "span_kind", *route)
+        .where(is_finite("value"))
+        .where(
+            F.col("metric").isin(defaults.DURATION_SUM, defaults.DURATION_COUNT)
+            & (F.col("span_kind") == defaults.SERVER_SPAN)
+            & F.col("service_name").isNotNull()
+            & F.col("http_route").isNotNull()
+        )
     )
     buckets = points.groupBy(*route, bucket_start("ts", timedelta(minutes=minutes)).alias("ts")).agg(
         F.avg(F.when(F.col("metric") == defaults.DURATION_SUM, F.col("value"))).alias("duration"),
@@ -137,14 +224,17 @@ def route_latency_anomalies(spark: SparkSession, data_dir: str, minutes: int = 5
 
 def service_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per metric and service what the fence, seasonal and rolling detectors flag, and how often they agree."""
+    configure(spark)
     service = F.coalesce("service_name", F.lit("")).alias("service_name")
-    points = read_points(spark, data_dir, service)
+    table = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet").select(*POINT, service)
+    points = table.withColumn("value", finite("value"))
     fences = Lookup(statistical.interquartile_fences(points), METRIC)
 
     def per_service(rows: DataFrame) -> GroupedData:
         return fences.attach_to(rows).withColumn("fenced", statistical.outside("value", *BOUNDS)).groupBy(*SERVICE)
 
-    seasonal = temporal.seasonal_residual(valid_series(spark, data_dir, service), defaults.RESIDUAL_PERIOD)
+    series = first_per_timestamp(table.where(is_finite("value")))
+    seasonal = temporal.seasonal_residual(series, defaults.RESIDUAL_PERIOD)
     rolling = temporal.rolling_zscore(
         seasonal.with_columns(seasonal=F.col("is_anomaly")).drop("score"), defaults.ROLLING_WINDOW
     )
@@ -172,9 +262,17 @@ def service_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which dashboard panels display metrics with points outside their interquartile fences."""
-    targets = runnable_targets(read_table(spark, data_dir, "dashboard_docs"))
+    configure(spark)
+    documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
+    targets = runnable_targets(documents)
     shown = targets.select("dashboard_id", "panel_pos", "datasource_uid", "prefix").distinct()
-    verdicts = statistical.iqr(read_finite_points(spark, data_dir, "datasource_uid"))
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, "datasource_uid")
+        .where(is_finite("value"))
+    )
+    verdicts = statistical.iqr(points)
     counts = verdicts.groupBy("datasource_uid", F.col("metric").alias("prefix")).agg(
         F.count("*").alias("points"),
         F.count_if("is_anomaly").alias("anomalies"),

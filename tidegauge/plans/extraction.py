@@ -7,18 +7,18 @@ from itertools import chain, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import gathered, read_stored, replace_partitions, store, write_table
+from tidegauge.core.files import Folder
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.functions.times import Instant
 from tidegauge.operators.deduplication import newest_per_key
 from tidegauge.operators.stacking import stack_points
 from tidegauge.plans import defaults
-from tidegauge.plans.inputs import checked_dashboards, chosen_source, query_answers
+from tidegauge.session import configure
 from tidegauge.sinks.csv_tables import CsvTables
 from tidegauge.sinks.ledger import Ledger
 from tidegauge.sinks.merged_table import MergedTable
 from tidegauge.sources import crawl, requests
-from tidegauge.sources.dashboards import runnable_targets
+from tidegauge.sources.dashboards import DASHBOARD, runnable_targets
 from tidegauge.sources.frames import (
     FRAME_STATUS,
     INSTANT_QUERY,
@@ -28,10 +28,18 @@ from tidegauge.sources.frames import (
     having_points,
     response_frames,
 )
-from tidegauge.sources.http import AnswerSource
+from tidegauge.sources.http import AnswerSource, LiveAnswers
 from tidegauge.sources.recorded import latest_readable, latest_recorded, retried_until_readable
-from tidegauge.sources.responses import listed_metrics, triage
-from tidegauge.sources.tables import read_table, table_path
+from tidegauge.sources.responses import failures, listed_metrics, raise_on_failure, triage
+from tidegauge.sources.tables import (
+    DASHBOARD_DOCS,
+    DASHBOARD_INDEX,
+    DATASOURCES,
+    FRAME_RESPONSES,
+    NAME_RESPONSES,
+    QUERY_RESPONSES,
+    SCRAPE_TEXTS,
+)
 
 REQUEST_KEY = ("run_id", "metric")
 TABLE_KEY = ("datasource_uid", "metric")
@@ -44,21 +52,22 @@ def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     The JSON bodies, one per run and metric, go to ``requests``; runs whose bounds aren't real times
     go to ``mistyped_runs``.
     """
+    configure(spark)
     out = output_folder(spark, output_dir)
-    runs = _runs(spark, data_dir)
-    planned = _rate_requests(runs.dropna(subset=["from_ms", "to_ms"]), data_dir)
+    names = spark.read.schema(NAME_RESPONSES).parquet(f"{data_dir}/name_responses.parquet")
+    runs = requests.with_run_bounds(names)
+    datasources = spark.read.schema(DATASOURCES).parquet(f"{data_dir}/datasources.parquet")
+    planned = requests.rate_requests(listed_metrics(runs.dropna(subset=["from_ms", "to_ms"])), datasources)
+    bodies = planned.select(*REQUEST_KEY, "server", "path", "payload")
     concurrently(
         spark,
-        lambda: (
-            planned.select(*REQUEST_KEY, "server", "path", "payload").write.parquet(f"{out}/requests", mode="overwrite")
-        ),
+        lambda: bodies.write.parquet(f"{out}/requests", mode="overwrite"),
         lambda: _report_mistyped(runs, out),
     )
+    kinds = F.create_map(F.lit(RANGE_QUERY), F.lit(False), F.lit(INSTANT_QUERY), F.lit(True))
     return planned.select(
         *REQUEST_KEY,
-        F.explode(
-            F.create_map(F.lit(RANGE_QUERY), F.lit(False), F.lit(INSTANT_QUERY), F.lit(True))
-        ).alias("ref_id", "is_instant"),
+        F.explode(kinds).alias("ref_id", "is_instant"),
         "datasource_uid",
         "datasource_type",
         "expr",
@@ -71,9 +80,12 @@ def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sliced_backfill_requests(spark: SparkSession, data_dir: str, max_points: int = requests.MAX_POINTS) -> DataFrame:
     """Plan a backfill at full resolution: cut each run's range into slices of at most ``max_points`` steps."""
-    runs = _runs(spark, data_dir).where(F.col("from_ms") <= F.col("to_ms"))
+    configure(spark)
+    names = spark.read.schema(NAME_RESPONSES).parquet(f"{data_dir}/name_responses.parquet")
+    runs = requests.with_run_bounds(names).where(F.col("from_ms") <= F.col("to_ms"))
     slices = requests.slice_ranges(listed_metrics(runs), max_points * requests.INTERVAL_MS)
-    queries = requests.rate_requests(slices, read_table(spark, data_dir, "datasources"), max_points=max_points)
+    datasources = spark.read.schema(DATASOURCES).parquet(f"{data_dir}/datasources.parquet")
+    queries = requests.rate_requests(slices, datasources, max_points=max_points)
     return queries.select(*REQUEST_KEY, "datasource_uid", "datasource_type", "expr", "from_ms", "to_ms")
 
 
@@ -90,25 +102,36 @@ def extract_metrics(
     and metric in ``metrics``. A metric that fails is listed in ``failed_metrics`` and doesn't stop the
     rest. A failed dashboard stops a ``strict`` run. A rerun replaces all of these.
     """
+    configure(spark)
     out = output_folder(spark, output_dir)
-    in_use = runnable_targets(checked_dashboards(spark, data_dir, out, strict)).select("datasource_uid").distinct()
-    planned = _rate_requests(_runs(spark, data_dir).join(in_use, "datasource_uid", "semi"), data_dir)
-    source = chosen_source(
-        spark, source, lambda: latest_readable(_rate_answers(spark, data_dir), REQUEST_KEY, FRAME_STATUS)
-    )
+    fetches = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
+    failed = failures(fetches, DASHBOARD)
+    failed.write.parquet(f"{out}/failed_dashboards", mode="overwrite")
+    if strict:
+        raise_on_failure(failed)
+
+    in_use = runnable_targets(fetches).select("datasource_uid").distinct()
+    names = spark.read.schema(NAME_RESPONSES).parquet(f"{data_dir}/name_responses.parquet")
+    runs = requests.with_run_bounds(names).join(in_use, "datasource_uid", "semi")
+    datasources = spark.read.schema(DATASOURCES).parquet(f"{data_dir}/datasources.parquet")
+    planned = requests.rate_requests(listed_metrics(runs), datasources)
+    source = source or LiveAnswers.from_settings(spark)
+    if source is None:
+        recorded = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
+        source = latest_readable(recorded, REQUEST_KEY, FRAME_STATUS)
+
     answers = triage(source(planned), FRAME_STATUS)
     answers = answers.select(*TABLE_KEY, "run_id", "response_id", "http_status", "verdict", "body").checkpoint()
     used = answers.where(F.col("verdict").isin("ok", "query_error")).drop("verdict")
     frames = response_frames(used).select(*TABLE_KEY, "run_id", "frame_pos", "label_map", "points", "frame")
     tables = CsvTables(f"{out}/metrics", TABLE_KEY, "ts timestamp_ltz, value double")
+    unusable = answers.where(F.col("verdict") != "ok").drop("body")
+    # Rebalancing gives a small table one file, and spreads a large one over many tasks.
+    archive = used.drop("http_status").hint("rebalance", *TABLE_KEY).write.partitionBy(*TABLE_KEY).mode("overwrite")
     concurrently(
         spark,
-        lambda: (
-            answers.where(F.col("verdict") != "ok").drop("body").write.parquet(
-                f"{out}/failed_metrics", mode="overwrite"
-            )
-        ),
-        lambda: write_table(gathered(used.drop("http_status"), TABLE_KEY), f"{out}/archive", TABLE_KEY, "json"),
+        lambda: unusable.write.parquet(f"{out}/failed_metrics", mode="overwrite"),
+        lambda: archive.option("partitionOverwriteMode", "static").json(f"{out}/archive"),
         lambda: tables.write(frames.checkpoint(), frame_points, order=["run_id", "frame_pos", "point_pos"]),
     )
     return tables.read(spark).select(*TABLE_KEY, "ts", "value", "labels")
@@ -123,10 +146,16 @@ def resume_backfill(
     which starts from the ledger alone, as does any later call: no finished request is repeated.
     Answers come from ``source``, else from the configured servers, else from the recorded ones.
     """
-    source = chosen_source(
-        spark, source, lambda: retried_until_readable(_rate_answers(spark, data_dir), REQUEST_KEY, FRAME_STATUS)
-    )
-    planned = _rate_requests(_runs(spark, data_dir), data_dir)
+    configure(spark)
+    source = source or LiveAnswers.from_settings(spark)
+    if source is None:
+        recorded = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
+        source = retried_until_readable(recorded, REQUEST_KEY, FRAME_STATUS)
+
+    names = spark.read.schema(NAME_RESPONSES).parquet(f"{data_dir}/name_responses.parquet")
+    bounded = requests.with_run_bounds(names)
+    datasources = spark.read.schema(DATASOURCES).parquet(f"{data_dir}/datasources.parquet")
+    planned = requests.rate_requests(listed_metrics(bounded), datasources)
     request_schema = "run_id long, metric string, datasource_uid string"
     ledger = Ledger(spark, f"{output_folder(spark, output_dir)}/ledger", request_schema, REQUEST_KEY, FRAME_STATUS)
     for runs_left in range(runs, 0, -1):
@@ -142,14 +171,25 @@ def refresh_metric_tables(
     The answers are loaded in ``runs`` runs, earlier ones first, and a run rewrites only the tables
     that it has points for. So a failed or untouched metric keeps its old table.
     """
+    configure(spark)
     path = f"{output_folder(spark, output_dir)}/tables"
     schema = "datasource_uid string, metric string, response_id long, ts timestamp_ltz, value double, labels string"
-    for responses in _in_fetch_order(_rate_answers(spark, data_dir), runs):
+    columns = ["response_id", "ts", "value", "labels"]
+    Folder(spark, path).create()
+    answers = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
+    for responses in _in_fetch_order(answers, runs):
         order = ["fetched_at", "response_id"]
         latest = newest_per_key(having_points(responses).select(*TABLE_KEY, *order), TABLE_KEY, order)
         points = flatten_frames(responses.join(latest.select("response_id"), "response_id", "semi"))
-        replace_partitions(points.select(*TABLE_KEY, "response_id", "ts", "value", "labels"), path, TABLE_KEY)
-    return read_stored(spark, path, schema, TABLE_KEY)
+        (
+            points.select(*TABLE_KEY, *columns)
+            .hint("rebalance", *TABLE_KEY)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*TABLE_KEY)
+            .parquet(path, mode="overwrite")
+        )
+    # A folder name can't tell empty text from null, and partition columns are never null.
+    return spark.read.schema(schema).parquet(path).select(*TABLE_KEY, *columns).fillna("", list(TABLE_KEY))
 
 
 def upsert_metric_points(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
@@ -157,12 +197,14 @@ def upsert_metric_points(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The answers are merged in ``runs`` batches, each of which writes only its own points.
     """
+    configure(spark)
     point = [*TABLE_KEY, "labels", "ts"]
     schema = """datasource_uid string, metric string, labels string, ts timestamp_ltz, value double,
                 fetched_at timestamp_ltz, response_id long, frame_pos int, point_pos int"""
     latest = partial(newest_per_key, keys=point, newest_by=FETCH_ORDER)
     history = MergedTable(spark, f"{output_folder(spark, output_dir)}/history", schema, latest, ["ts"])
-    for responses in _in_fetch_order(_rate_answers(spark, data_dir), runs):
+    answers = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
+    for responses in _in_fetch_order(answers, runs):
         history.append(latest(flatten_frames(responses).select(*point, "value", *FETCH_ORDER)))
     return history.read().select(*point, "value", "response_id")
 
@@ -172,8 +214,13 @@ def points_from_frames(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     ``output_dir`` can then be the input of every cleaning, detection and forecasting job.
     """
-    samples = flatten_frames(_rate_answers(spark, data_dir))
-    return store(stack_points(samples, FETCH_ORDER), table_path(output_folder(spark, output_dir), "metric_points"))
+    configure(spark)
+    answers = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
+    samples = flatten_frames(answers)
+    points = stack_points(samples, FETCH_ORDER)
+    path = f"{output_folder(spark, output_dir)}/metric_points.parquet"
+    points.write.parquet(path, mode="overwrite")
+    return spark.read.schema(points.schema).parquet(path)
 
 
 def live_metric_scan(
@@ -191,27 +238,38 @@ def live_metric_scan(
     come from ``source``, else from the configured servers; without either, the crawl is rehearsed
     on the recorded answers. Runs whose bounds aren't real times go to ``mistyped_runs``.
     """
-    table = partial(read_table, spark, data_dir)
-    recordings = {
-        crawl.DASHBOARDS: lambda: table("dashboard_docs").withColumn("response_id", F.col("dashboard_id")),
-        crawl.RANGES: lambda: query_answers(spark, data_dir, "range"),
-        crawl.INSTANTS: lambda: query_answers(spark, data_dir, "instant"),
-        crawl.NAMES: lambda: table("name_responses").withColumn("response_id", F.col("run_id")),
-        crawl.FRAMES: lambda: table("frame_responses"),
-        crawl.SCRAPES: lambda: table("scrape_texts").distinct().withColumn("response_id", F.col("scrape_id")),
-    }
+    configure(spark)
+    index = spark.read.schema(DASHBOARD_INDEX).parquet(f"{data_dir}/dashboard_index.parquet")
+    names = spark.read.schema(NAME_RESPONSES).parquet(f"{data_dir}/name_responses.parquet")
+    datasources = spark.read.schema(DATASOURCES).parquet(f"{data_dir}/datasources.parquet")
+    scrapes = spark.read.schema(SCRAPE_TEXTS).parquet(f"{data_dir}/scrape_texts.parquet")
+    source = source or LiveAnswers.from_settings(spark)
 
     def source_for(kind: crawl.RequestKind) -> AnswerSource:
-        return chosen_source(spark, source, lambda: latest_recorded(kind.with_subject(recordings[kind]()), ["subject"]))
+        if source is not None:
+            return source
+        if kind == crawl.DASHBOARDS:
+            documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
+            recorded = documents.withColumn("response_id", F.col("dashboard_id"))
+        elif kind == crawl.NAMES:
+            recorded = names.withColumn("response_id", F.col("run_id"))
+        elif kind == crawl.FRAMES:
+            recorded = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
+        elif kind == crawl.SCRAPES:
+            recorded = scrapes.distinct().withColumn("response_id", F.col("scrape_id"))
+        else:
+            answers = spark.read.schema(QUERY_RESPONSES).parquet(f"{data_dir}/query_responses.parquet")
+            recorded = answers.where(F.col("query_kind") == ("range" if kind == crawl.RANGES else "instant"))
+        return latest_recorded(kind.with_subject(recorded), ["subject"])
 
     out = output_folder(spark, output_dir)
-    _report_mistyped(_runs(spark, data_dir), out)
+    _report_mistyped(requests.with_run_bounds(names), out)
     scan = crawl.Crawl(source_for, f"{out}/answers")
     branches = concurrently(
         spark,
-        lambda: scan.dashboards(table("dashboard_index"), start, end),
-        lambda: scan.runs(table("name_responses"), table("datasources")),
-        lambda: scan.targets(table("scrape_texts")),
+        lambda: scan.dashboards(index, start, end),
+        lambda: scan.runs(names, datasources),
+        lambda: scan.targets(scrapes),
     )
     listed = [
         "kind",
@@ -224,22 +282,8 @@ def live_metric_scan(
 
 
 def _report_mistyped(runs: DataFrame, out: str) -> None:
-    (
-        runs.where(F.col("from_ms").isNull() | F.col("to_ms").isNull()).select("run_id", "from_text", "to_text").write
-        .parquet(f"{out}/mistyped_runs", mode="overwrite")
-    )
-
-
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.with_run_bounds(read_table(spark, data_dir, "name_responses"))
-
-
-def _rate_requests(runs: DataFrame, data_dir: str) -> DataFrame:
-    return requests.rate_requests(listed_metrics(runs), read_table(runs.sparkSession, data_dir, "datasources"))
-
-
-def _rate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "frame_responses")
+    mistyped = runs.where(F.col("from_ms").isNull() | F.col("to_ms").isNull())
+    mistyped.select("run_id", "from_text", "to_text").write.parquet(f"{out}/mistyped_runs", mode="overwrite")
 
 
 def _in_fetch_order(responses: DataFrame, runs: int) -> list[DataFrame]:

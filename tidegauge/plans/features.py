@@ -5,22 +5,30 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import output_folder
+from tidegauge.functions.numbers import finite, is_finite, parse_digits
 from tidegauge.functions.times import Instant, instant
-from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, PerMetric
+from tidegauge.model import LABELS, METRIC, OTHER_LABELS, POINT, POINT_IDS, PerMetric
 from tidegauge.operators import auto_features as automatic
 from tidegauge.operators import splits
+from tidegauge.operators.deduplication import first_per_timestamp
 from tidegauge.operators.encoding import FeatureEncoder
 from tidegauge.operators.pca import principal_components
 from tidegauge.operators.reports import first_rows
 from tidegauge.operators.scaling import Scaler
 from tidegauge.plans import defaults
-from tidegauge.plans.inputs import labelled_points, valid_series, with_status
-from tidegauge.sources.tables import read_finite_points, read_points
+from tidegauge.session import configure
+from tidegauge.sources.tables import METRIC_POINTS
 
 
 def scale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise each metric's values, scale them to the unit range, and map them back."""
-    points = read_points(spark, data_dir)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
+    )
     scaler = Scaler.fit(points)
     unit = scaler.unit("value")
     scaled = [
@@ -42,7 +50,14 @@ def assemble_features(
 
     The slots are listed in ``vocabulary``. With ``strict``, a category that is new raises an error.
     """
-    points = with_status(read_points(spark, data_dir, *LABELS))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, *LABELS)
+        .withColumn("value", finite("value"))
+        .withColumn("status", parse_digits("http_status_code"))
+    )
     encoder = FeatureEncoder(["value", "status"], defaults.SPAN_LABELS, strict=strict)
     model = encoder.fit(points.where(F.col("ts") < instant(history_end)))
     model.vocabulary.write.parquet(f"{output_folder(spark, output_dir)}/vocabulary", mode="overwrite")
@@ -52,7 +67,16 @@ def assemble_features(
 
 def auto_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each whole metric table for modelling: impute, split the date, encode and standardise."""
-    prepared = automatic.auto_features(labelled_points(spark, data_dir), defaults.TABLE_FEATURES)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, *LABELS, OTHER_LABELS)
+        .withColumn("value", finite("value"))
+        .withColumn("status", parse_digits("http_status_code"))
+        .withColumn(OTHER_LABELS, F.from_json(OTHER_LABELS, "map<string, string>"))
+    )
+    prepared = automatic.auto_features(points, defaults.TABLE_FEATURES)
     rows = prepared.with_squared_length(
         categories=F.transform("categories", lambda c: F.concat(c["name"], F.lit("="), c["text"]))
     )
@@ -71,31 +95,55 @@ def chronological_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train: float = 0.8
 ) -> DataFrame:
     """Put each metric's usable points in time order, and split them. The first five go to ``preview``."""
-    points, order = read_finite_points(spark, data_dir), ["ts", "point_id"]
-    first_rows(points, order).write.parquet(f"{output_folder(spark, output_dir)}/preview", mode="overwrite")
-    return (
-        splits.chronological_split(sequence(points, METRIC, order), train).rows.select(
-            *POINT, (F.col("pos") + 1).alias("pos"), "split"
-        )
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
     )
+    order = ["ts", "point_id"]
+    first_rows(points, order).write.parquet(f"{output_folder(spark, output_dir)}/preview", mode="overwrite")
+    split = splits.chronological_split(sequence(points, METRIC, order), train)
+    return split.rows.select(*POINT, (F.col("pos") + 1).alias("pos"), "split")
 
 
 def random_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Split each metric's points at random, but repeatably, into a training and a test set."""
-    return splits.random_split(read_points(spark, data_dir).select(*POINT_IDS), test, seed)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
+    )
+    return splits.random_split(points.select(*POINT_IDS), test, seed)
 
 
 def sequence_windows(spark: SparkSession, data_dir: str, length: int | PerMetric = defaults.INPUT_WINDOW) -> DataFrame:
     """Cut every series into sliding windows with the next value as target, split by time."""
-    windows = splits.input_windows(valid_series(spark, data_dir), length)
-    return (
-        splits.chronological_split(windows).rows.select(*POINT_IDS, "inputs", F.col("value").alias("target"), "split")
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
     )
+    series = first_per_timestamp(points)
+    windows = splits.input_windows(series, length)
+    split = splits.chronological_split(windows)
+    return split.rows.select(*POINT_IDS, "inputs", F.col("value").alias("target"), "split")
 
 
 def pca_projection(spark: SparkSession, data_dir: str, labels: PerMetric = defaults.ENDPOINT_LABELS) -> DataFrame:
     """Project each metric's values and labels onto their two main directions, to view them in a plane."""
-    points = read_finite_points(spark, data_dir, *LABELS)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, *LABELS)
+        .where(is_finite("value"))
+    )
     model = FeatureEncoder(["value"], labels).fit(points)
     features = model.transform(points).select("point_id", "metric", *model.numbers, "hot_slots").checkpoint()
     return principal_components(features, model.numbers, METRIC).select("point_id", "metric", "pc1", "pc2")

@@ -10,15 +10,17 @@ from tidegauge.core.sequences import Sequences, materialised_sequence
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.statistical import band_violation, flag_outside_band, percentile_cut
 from tidegauge.forecasting import additive, arima, decomposition, diagnostics, errors, lstm
+from tidegauge.functions.numbers import finite, is_finite
 from tidegauge.functions.times import Instant, instant
 from tidegauge.model import METRIC, POINT, POINT_IDS, PerMetric
 from tidegauge.operators import reports
+from tidegauge.operators.deduplication import first_per_timestamp
 from tidegauge.operators.resampling import future_grid, resample_sum
 from tidegauge.operators.splits import chronological_split
 from tidegauge.plans import defaults
 from tidegauge.plans.defaults import HOURLY_PERIOD
-from tidegauge.plans.inputs import valid_series
-from tidegauge.sources.tables import read_finite_points, read_points
+from tidegauge.session import configure
+from tidegauge.sources.tables import METRIC_POINTS
 
 BAND = ("yhat", "yhat_lower", "yhat_upper")
 ERROR = ("actual", "predicted", "abs_error")
@@ -26,61 +28,135 @@ ERROR = ("actual", "predicted", "abs_error")
 
 def classical_decompose(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD) -> DataFrame:
     """Split every series of two periods or more into a moving-average trend, a repeating season and a residual."""
-    parts = decomposition.decompose(valid_series(spark, data_dir).groups_where(F.col("length") >= 2 * period), period)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = first_per_timestamp(points)
+    parts = decomposition.decompose(series.groups_where(F.col("length") >= 2 * period), period)
     return parts.rows.select(*POINT, "trend", "detrended", "seasonal", "residual")
 
 
 def stl_decompose(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD) -> DataFrame:
     """Split every series of two periods or more into trend, season and residual by repeated local regression."""
-    return _stl(spark, data_dir, period).rows.select(*POINT, "trend", "seasonal", "residual")
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    parts = decomposition.stl(first_per_timestamp(points), period)
+    return parts.rows.select(*POINT, "trend", "seasonal", "residual")
 
 
 def residual_acf(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD, lags: int = 40) -> DataFrame:
     """Measure the autocorrelation that is left in each series after ``stl_decompose``."""
-    correlations = diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    parts = decomposition.stl(first_per_timestamp(points), period)
+    correlations = diagnostics.autocorrelations(parts, lags=lags)
     return correlations.select("metric", "series_id", "lag", "acf", "points")
 
 
 def residual_pacf(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD, lags: int = 40) -> DataFrame:
     """Measure the partial autocorrelation that is left in each series after ``stl_decompose``."""
-    correlations = diagnostics.autocorrelations(_stl(spark, data_dir, period), lags=lags)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    parts = decomposition.stl(first_per_timestamp(points), period)
+    correlations = diagnostics.autocorrelations(parts, lags=lags)
     return correlations.select("metric", "series_id", "lag", "pacf")
 
 
 def residual_stationarity_test(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD) -> DataFrame:
     """Test whether each series' residuals from ``stl_decompose`` are stationary."""
-    tests = diagnostics.stationarity_test(_stl(spark, data_dir, period))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    parts = decomposition.stl(first_per_timestamp(points), period)
+    tests = diagnostics.stationarity_test(parts)
     return tests.select("metric", "series_id", "statistic", "lags_used", "observations", "p_value")
 
 
 def residual_density(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD, bins: int = 50) -> DataFrame:
     """Show the distribution of each metric's residuals from ``stl_decompose``, binned and smoothed."""
-    return reports.density(
-        _stl(spark, data_dir, period).rows.select("metric", "residual").checkpoint(), "residual", bins
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
     )
+    parts = decomposition.stl(first_per_timestamp(points), period)
+    return reports.density(parts.rows.select("metric", "residual").checkpoint(), "residual", bins)
 
 
 def random_walk_forecast(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Forecast the last fifth of each metric's bucket sums with ARIMA(0,1,0), next to what happened."""
-    forecasts = arima.random_walk(_split_sums(spark, data_dir, minutes))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
+    )
+    forecasts = arima.random_walk(_split_sums(points, minutes))
     return forecasts.select("metric", "ts", "horizon", F.col("value").alias("actual"), "forecast")
 
 
 def autoregressive_forecast(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Forecast the last fifth of each metric's bucket sums with ARIMA(1,1,0)."""
-    forecasts = arima.autoregressive(_split_sums(spark, data_dir, minutes))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
+    )
+    forecasts = arima.autoregressive(_split_sums(points, minutes))
     return forecasts.select("metric", "ts", "horizon", F.col("value").alias("actual"), "forecast", "phi")
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Forecast the last fifth of each metric's bucket sums with ARIMA(0,0,1) and ARIMA(1,1,1)."""
-    forecasts = arima.moving_average(_split_sums(spark, data_dir, minutes))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
+    )
+    forecasts = arima.moving_average(_split_sums(points, minutes))
     return forecasts.select("metric", "model", "ts", F.col("value").alias("actual"), "forecast", "mu", "phi", "theta")
 
 
 def additive_series_forecast(spark: SparkSession, data_dir: str, periods: int = 100, step_s: int = 15) -> DataFrame:
     """Fit a trend-and-season model to every series, and continue it ``periods`` steps with an 80% band."""
-    series = valid_series(spark, data_dir).groups_where(F.col("length") >= 2)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = first_per_timestamp(points).groups_where(F.col("length") >= 2)
     model = additive.fit_series(series)
     past = model.predict(
         series.rows.select("metric", "series_id", "ts", F.lit(False).alias("is_future"), F.col("value").alias("actual"))
@@ -96,13 +172,16 @@ def additive_band_anomalies(
 
     The next ``periods`` steps go to ``forecast``.
     """
-    points = read_finite_points(spark, data_dir)
-    model = additive.fit_pooled(points)
-    (
-        model.forecast(periods, timedelta(seconds=step_s)).write.parquet(
-            f"{output_folder(spark, output_dir)}/forecast", mode="overwrite"
-        )
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
     )
+    model = additive.fit_pooled(points)
+    forecast = model.forecast(periods, timedelta(seconds=step_s))
+    forecast.write.parquet(f"{output_folder(spark, output_dir)}/forecast", mode="overwrite")
     return flag_outside_band(model.predict(points)).select(*POINT, *BAND, "is_anomaly")
 
 
@@ -110,7 +189,14 @@ def holdout_band_anomalies(
     spark: SparkSession, data_dir: str, history_end: Instant = defaults.HISTORY_END
 ) -> DataFrame:
     """Fit each metric's trend and seasons before ``history_end``, and flag later points outside the widening band."""
-    points, is_history = read_finite_points(spark, data_dir), F.col("ts") < instant(history_end)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    is_history = F.col("ts") < instant(history_end)
     later = points.where(~is_history)
     forecast = additive.fit_pooled(points.where(is_history)).extrapolate(later.select("metric", "ts").distinct())
     return band_violation(later, forecast).select(*POINT, *BAND, "is_anomaly")
@@ -118,18 +204,41 @@ def holdout_band_anomalies(
 
 def forecast_grid(spark: SparkSession, data_dir: str, periods: int = 100, step_s: int = 15) -> DataFrame:
     """List the times that a forecast of each metric covers: those of its points, and ``periods`` steps more."""
-    return future_grid(read_finite_points(spark, data_dir), periods, timedelta(seconds=step_s))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    return future_grid(points, periods, timedelta(seconds=step_s))
 
 
 def forecast_error_anomalies(spark: SparkSession, data_dir: str, quantile: float = 0.95) -> DataFrame:
     """Predict each point by the one before it, and flag the test points with the largest errors."""
-    verdicts = errors.forecast_error(errors.previous_value_forecast(valid_series(spark, data_dir)), quantile)
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = first_per_timestamp(points)
+    verdicts = errors.forecast_error(errors.previous_value_forecast(series), quantile)
     return verdicts.select(*POINT_IDS, *ERROR, "test_cut", "train_cut", "is_anomaly", "above_train_cut")
 
 
 def error_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Compare each metric's training and test errors in histograms, to choose a threshold."""
-    measured = errors.absolute_errors(errors.previous_value_forecast(valid_series(spark, data_dir)))
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = first_per_timestamp(points)
+    measured = errors.absolute_errors(errors.previous_value_forecast(series))
     return reports.histogram(
         measured.select("metric", "split", "abs_error").checkpoint(), "abs_error", bins, ["metric", "split"]
     )
@@ -147,8 +256,16 @@ def lstm_forecast_anomalies(
 
     The losses per epoch go to ``losses``.
     """
+    configure(spark)
     training = replace(lstm.TRAINING, batch_size=batch_size)
-    predictions, losses = lstm.lstm_forecast(valid_series(spark, data_dir), length, training=training)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series = first_per_timestamp(points)
+    predictions, losses = lstm.lstm_forecast(series, length, training=training)
     verdicts, _ = concurrently(
         spark,
         lambda: percentile_cut(errors.absolute_errors(predictions), quantile, column="abs_error"),
@@ -157,12 +274,7 @@ def lstm_forecast_anomalies(
     return verdicts.select(*POINT_IDS, *ERROR, "is_anomaly")
 
 
-def _stl(spark: SparkSession, data_dir: str, period: int) -> Sequences:
-    return decomposition.stl(valid_series(spark, data_dir), period)
-
-
-def _split_sums(spark: SparkSession, data_dir: str, minutes: int) -> Sequences:
-    sums = resample_sum(read_points(spark, data_dir), timedelta(minutes=minutes))
-    return chronological_split(
-        materialised_sequence(sums.select("metric", "ts", F.col("total").alias("value")), METRIC, ["ts"])
-    )
+def _split_sums(points: DataFrame, minutes: int) -> Sequences:
+    """Each metric's bucket sums in time order, with the last fifth marked as the test set."""
+    sums = resample_sum(points, timedelta(minutes=minutes)).select("metric", "ts", F.col("total").alias("value"))
+    return chronological_split(materialised_sequence(sums, METRIC, ["ts"]))

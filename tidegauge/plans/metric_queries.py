@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import quoted
-from tidegauge.core.files import store
 from tidegauge.core.sequences import largest_group
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.statistical import zscore
 from tidegauge.functions.labels import label, labels_json
-from tidegauge.functions.numbers import finite
+from tidegauge.functions.numbers import finite, is_finite
 from tidegauge.functions.times import Instant, bucket_start
-from tidegauge.model import LABELS, METRIC, TOLERANCE
+from tidegauge.model import LABELS, METRIC, POINT, TOLERANCE
 from tidegauge.operators import columns, selection
 from tidegauge.operators.deduplication import latest_writes
 from tidegauge.operators.histograms import histogram_quantiles
@@ -29,9 +28,10 @@ from tidegauge.plans.defaults import (
     RAW_SAMPLES_START,
     SERVER_SPAN,
 )
+from tidegauge.session import configure
 from tidegauge.sinks.csv_tables import CsvTables
 from tidegauge.sources.requests import MAX_POINTS
-from tidegauge.sources.tables import read_finite_points, read_series, read_table
+from tidegauge.sources.tables import METRIC_POINTS, RAW_SAMPLES, SERIES_LABELS
 
 MINUTE = timedelta(minutes=1)
 
@@ -50,19 +50,40 @@ def select_samples(
     hours: float = 24,
 ) -> DataFrame:
     """Select a metric's samples by label tests, in the ``hours`` up to ``end``."""
-    series = selection.select_series(read_series(spark, data_dir), metric, matchers)
-    samples = latest_writes(selection.samples_of(_recent_samples(spark, data_dir, end, hours), series))
+    configure(spark)
+    index = (
+        spark.read.schema(SERIES_LABELS)
+        .parquet(f"{data_dir}/series_labels.parquet")
+        .withColumn("labels", F.map_from_entries("labels"))
+    )
+    series = selection.select_series(index, metric, matchers)
+    delivered = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    samples = latest_writes(selection.samples_of(_recent(delivered, end, hours), series))
     return selection.with_labels(samples, series, ["service_name", "http_route", "http_status_code"])
 
 
 def metric_names_in_range(spark: SparkSession, data_dir: str, end: Instant = PERIOD_END, hours: float = 1) -> DataFrame:
     """Discover which metrics each datasource holds in the ``hours`` up to ``end``."""
-    return selection.active_metrics(_recent_samples(spark, data_dir, end, hours), read_series(spark, data_dir))
+    configure(spark)
+    samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    index = (
+        spark.read.schema(SERIES_LABELS)
+        .parquet(f"{data_dir}/series_labels.parquet")
+        .withColumn("labels", F.map_from_entries("labels"))
+    )
+    return selection.active_metrics(_recent(samples, end, hours), index)
 
 
 def instant_lookup(spark: SparkSession, data_dir: str, at: Instant = PERIOD_END) -> DataFrame:
     """Give the value of every series as of one instant, looking back five minutes."""
-    values = value_at(_samples(spark, data_dir), at).join(read_series(spark, data_dir), "series_ref", "left")
+    configure(spark)
+    samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    index = (
+        spark.read.schema(SERIES_LABELS)
+        .parquet(f"{data_dir}/series_labels.parquet")
+        .withColumn("labels", F.map_from_entries("labels"))
+    )
+    values = value_at(samples, at).join(index, "series_ref", "left")
     return values.select("series_ref", "metric", "datasource_uid", "ts", "value")
 
 
@@ -70,17 +91,23 @@ def align_to_steps(
     spark: SparkSession, data_dir: str, start: Instant = RAW_SAMPLES_START, end: Instant = PERIOD_END, step_s: int = 60
 ) -> DataFrame:
     """Align every series to a common grid by as-of lookup. An outage leaves its steps out."""
-    return align(_samples(spark, data_dir), Steps(timedelta(seconds=step_s), start, end))
+    configure(spark)
+    samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    return align(samples, Steps(timedelta(seconds=step_s), start, end))
 
 
 def counter_rate(spark: SparkSession, data_dir: str, step_s: int = 15) -> DataFrame:
     """Compute every counter's per-second rate at regular steps, corrected for resets."""
-    return rate(latest_writes(_samples(spark, data_dir)), Steps(timedelta(seconds=step_s)))
+    configure(spark)
+    samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    return rate(latest_writes(samples), Steps(timedelta(seconds=step_s)))
 
 
 def counter_rate_at(spark: SparkSession, data_dir: str, at: Instant = PERIOD_END, window_s: int = 60) -> DataFrame:
     """Compute every counter's per-second rate at one instant."""
-    return rate_at(latest_writes(_samples(spark, data_dir)), at, timedelta(seconds=window_s))
+    configure(spark)
+    samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    return rate_at(latest_writes(samples), at, timedelta(seconds=window_s))
 
 
 def rate_table_export(
@@ -92,10 +119,19 @@ def rate_table_export(
     max_points: int = MAX_POINTS,
 ) -> DataFrame:
     """Write one table of rates per metric to ``rates``, at the finest step that ``max_points`` allows."""
-    rates = rate(latest_writes(_samples(spark, data_dir)), Steps.capped(start, end, max_points))
-    series = read_series(spark, data_dir).withColumn("labels", labels_json("labels"))
+    configure(spark)
+    samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    rates = rate(latest_writes(samples), Steps.capped(start, end, max_points))
+    series = (
+        spark.read.schema(SERIES_LABELS)
+        .parquet(f"{data_dir}/series_labels.parquet")
+        .withColumn("labels", labels_json(F.map_from_entries("labels")))
+    )
     table = rates.join(series, "series_ref").select("datasource_uid", "metric", "series_ref", "labels", "ts", "rate")
-    return store(table, f"{output_folder(spark, output_dir)}/rates", METRIC).drop("labels")
+    path = f"{output_folder(spark, output_dir)}/rates"
+    table.write.option("partitionOverwriteMode", "static").partitionBy("metric").parquet(path, mode="overwrite")
+    # A folder name can't tell empty text from null, and partition columns are never null.
+    return spark.read.schema(table.schema).parquet(path).select(table.columns).fillna("", ["metric"]).drop("labels")
 
 
 def widen_labels(
@@ -105,7 +141,13 @@ def widen_labels(
 
     Each metric is also written to ``wide`` as a CSV table, with the labels that its own series have.
     """
-    delivered, series = _samples(spark, data_dir), read_series(spark, data_dir)
+    configure(spark)
+    delivered = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    series = (
+        spark.read.schema(SERIES_LABELS)
+        .parquet(f"{data_dir}/series_labels.parquet")
+        .withColumn("labels", F.map_from_entries("labels"))
+    )
     samples = delivered.select("sample_id", "series_ref", "ts", finite("value").alias("value")).distinct()
     sampled = series.join(delivered.groupBy("series_ref").agg(F.count("*").alias("points")), "series_ref")
     leading = "ts timestamp_ltz, value double, sample_id long"
@@ -126,8 +168,15 @@ def request_count_by_service(
 
     ``service`` and the pattern ``route`` narrow the series down.
     """
-    series = selection.select_series(read_series(spark, data_dir), DURATION_COUNT, _server_matchers(service, route))
-    aligned = align(selection.samples_of(_samples(spark, data_dir), series), Steps(MINUTE))
+    configure(spark)
+    index = (
+        spark.read.schema(SERIES_LABELS)
+        .parquet(f"{data_dir}/series_labels.parquet")
+        .withColumn("labels", F.map_from_entries("labels"))
+    )
+    series = selection.select_series(index, DURATION_COUNT, _server_matchers(service, route))
+    samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    aligned = align(selection.samples_of(samples, series), Steps(MINUTE))
     groupings = ["service_name", "span_name"]
     grouped = selection.with_labels(aligned, series, groupings).unpivot(
         ["ts", "value"], groupings, "group_label", "group_value"
@@ -147,18 +196,22 @@ def mean_latency_ranking(
     ``service`` and the pattern ``route`` narrow the series down. Series that can't be paired because
     another one has the same labels are listed in ``ambiguous_series``.
     """
+    configure(spark)
     matchers = [*_server_matchers(service, route), HAS_STATUS, ("service_name", "!=", "")]
-    series = selection.select_series(read_series(spark, data_dir), [DURATION_SUM, DURATION_COUNT], matchers)
+    index = (
+        spark.read.schema(SERIES_LABELS)
+        .parquet(f"{data_dir}/series_labels.parquet")
+        .withColumn("labels", F.map_from_entries("labels"))
+    )
+    series = selection.select_series(index, [DURATION_SUM, DURATION_COUNT], matchers)
+    out = output_folder(spark, output_dir)
     most_endpoints, _ = concurrently(
         spark,
         lambda: largest_group(series.select(label("service_name").alias("service")), ["service"]),
-        lambda: (
-            selection.ambiguous_series(series).write.parquet(
-                f"{output_folder(spark, output_dir)}/ambiguous_series", mode="overwrite"
-            )
-        ),
+        lambda: selection.ambiguous_series(series).write.parquet(f"{out}/ambiguous_series", mode="overwrite"),
     )
-    aligned = align(selection.samples_of(_samples(spark, data_dir), series), Steps(MINUTE))
+    samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    aligned = align(selection.samples_of(samples, series), Steps(MINUTE))
     means = selection.ratio(aligned, series, DURATION_SUM, DURATION_COUNT)
     labelled = selection.with_labels(means, series, ["service_name", "http_route"])
     ranked = selection.rank_descending(labelled, ["service_name"], most_endpoints)
@@ -174,8 +227,15 @@ def mean_latency_ranking(
 
 def service_rate_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Derive each service's request rate per minute from its call counters, and flag the abnormal minutes."""
-    series = selection.select_series(read_series(spark, data_dir), CALLS)
-    rates = rate(latest_writes(selection.samples_of(_samples(spark, data_dir), series)), Steps(MINUTE), MINUTE)
+    configure(spark)
+    index = (
+        spark.read.schema(SERIES_LABELS)
+        .parquet(f"{data_dir}/series_labels.parquet")
+        .withColumn("labels", F.map_from_entries("labels"))
+    )
+    series = selection.select_series(index, CALLS)
+    samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
+    rates = rate(latest_writes(selection.samples_of(samples, series)), Steps(MINUTE), MINUTE)
     totals = selection.sum_by(selection.with_labels(rates, series, ["service_name"]), ["service_name"], "rate")
     totals = totals.withColumnRenamed("total", "total_rate").checkpoint()
     return zscore(totals, threshold + TOLERANCE, ["service_name"], "total_rate", min_sd=TOLERANCE)
@@ -183,20 +243,23 @@ def service_rate_anomalies(spark: SparkSession, data_dir: str, threshold: float
 
 def latency_percentiles(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Give each service's request rate and its median, 95th and 99th percentile latency, from duration buckets."""
-    points = read_finite_points(spark, data_dir, "service_name", "span_kind", "le").fillna("", ["service_name"])
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT, "service_name", "span_kind", "le")
+        .where(is_finite("value"))
+        .fillna("", ["service_name"])
+    )
     buckets = points.where((F.col("metric") == DURATION_BUCKET) & (F.col("span_kind") == SERVER_SPAN))
     intervals = buckets.withColumn("ts", bucket_start("ts", minutes * MINUTE))
     found = histogram_quantiles(intervals, ["service_name", "ts"], {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
     return found.withColumnRenamed("total", "request_rate")
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_samples")
-
-
-def _recent_samples(spark: SparkSession, data_dir: str, end: Instant, hours: float) -> DataFrame:
+def _recent(samples: DataFrame, end: Instant, hours: float) -> DataFrame:
     end = datetime.fromisoformat(end) if isinstance(end, str) else end
-    return selection.time_range(_samples(spark, data_dir), end - timedelta(hours=hours), end)
+    return selection.time_range(samples, end - timedelta(hours=hours), end)
 
 
 def _server_matchers(service: str | None, route: str | None) -> list[Matcher]:

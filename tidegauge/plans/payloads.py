@@ -5,15 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import Folder, append_rows, read_stored, store
+from tidegauge.core.files import EXACT_TIMES, Folder
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.functions.numbers import parse_decimal
 from tidegauge.functions.times import utc_clock, utc_day
-from tidegauge.plans.inputs import query_answers
+from tidegauge.session import configure
 from tidegauge.sources import exposition, frames, results
 from tidegauge.sources.dashboards import DASHBOARD
 from tidegauge.sources.responses import NAME_LIST, documents, failures, raise_on_failure, triage, triage_pages
-from tidegauge.sources.tables import read_table
+from tidegauge.sources.tables import FRAME_RESPONSES, QUERY_RESPONSES, SCHEMAS, SCRAPE_TEXTS
 
 # The JSON fetch tables, with their id column and the format of their bodies.
 FETCH_TABLES = {
@@ -26,9 +26,9 @@ FETCH_TABLES = {
 
 def flatten_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the range and instant frames of all rate answers into samples, retries included."""
-    points = frames.flatten_frames(
-        read_table(spark, data_dir, "frame_responses"), [frames.RANGE_QUERY, frames.INSTANT_QUERY]
-    )
+    configure(spark)
+    responses = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
+    points = frames.flatten_frames(responses, [frames.RANGE_QUERY, frames.INSTANT_QUERY])
     return points.select(
         "response_id", "ref_id", "frame_pos", "point_pos", "datasource_uid", "metric", "labels", "ts", "value"
     )
@@ -39,7 +39,13 @@ def flatten_instant_results(spark: SparkSession, data_dir: str, output_dir: str
 
     Requests that never got through go to ``failed_connections``, unusable answers to ``failed_queries``.
     """
-    out, answers = output_folder(spark, output_dir), query_answers(spark, data_dir, "instant")
+    configure(spark)
+    out = output_folder(spark, output_dir)
+    answers = (
+        spark.read.schema(QUERY_RESPONSES)
+        .parquet(f"{data_dir}/query_responses.parquet")
+        .where(F.col("query_kind") == "instant")
+    )
     failed, got_through = failures(answers, results.RESULTS), F.col("http_status").eqNullSafe(200)
     concurrently(
         spark,
@@ -51,7 +57,13 @@ def flatten_instant_results(spark: SparkSession, data_dir: str, output_dir: str
 
 def flatten_range_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the answers to range queries into samples."""
-    points = results.flatten_range(query_answers(spark, data_dir, "range"))
+    configure(spark)
+    answers = (
+        spark.read.schema(QUERY_RESPONSES)
+        .parquet(f"{data_dir}/query_responses.parquet")
+        .where(F.col("query_kind") == "range")
+    )
+    points = results.flatten_range(answers)
     return points.select("response_id", "result_pos", "point_pos", "metric", "labels", "ts", "value")
 
 
@@ -61,15 +73,21 @@ def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str
     ``output_dir`` may be a folder or an object-store prefix. New snapshots are added to ``snapshots``, by
     day and key, so a rerun doubles nothing and changes no stored file. Failures go to ``failed_requests``.
     """
+    configure(spark)
     out = output_folder(spark, output_dir)
-    answers = query_answers(spark, data_dir, "instant").withColumn("day", utc_day("fetched_at"))
+    answers = (
+        spark.read.schema(QUERY_RESPONSES)
+        .parquet(f"{data_dir}/query_responses.parquet")
+        .where(F.col("query_kind") == "instant")
+        .withColumn("day", utc_day("fetched_at"))
+    )
     path, layout = f"{out}/snapshots", ["day", "snapshot_key"]
     schema = "response_id long, expr string, result array<variant>, day date, snapshot_key string"
 
     new = answers
     if Folder(spark, path).exists():
         days = answers.select(F.min("day"), F.max("day")).first()
-        exported = read_stored(spark, path, schema, layout, "json").where(F.col("day").between(*days))
+        exported = spark.read.schema(schema).json(path).where(F.col("day").between(*days))
         new = answers.join(exported, "response_id", "anti")
     snapshots = documents(new, results.RAW_RESULTS).select(
         "response_id",
@@ -81,11 +99,11 @@ def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str
     unreadable = failures(answers.drop("day"), results.RAW_RESULTS).where(F.col("verdict") != "query_error")
     concurrently(
         spark,
-        lambda: append_rows(snapshots, path, layout, "json"),
+        lambda: snapshots.hint("rebalance", *layout).write.partitionBy(*layout).json(path, mode="append"),
         lambda: unreadable.write.parquet(f"{out}/failed_requests", mode="overwrite"),
     )
 
-    stored = read_stored(spark, path, schema, layout, "json")
+    stored = spark.read.schema(schema).json(path)
     stored = stored.withColumn("result", F.col("result").try_cast(results.RESULT_LIST))
     stored = stored.withColumn(
         "numbers", F.array_compact(F.transform("result.value", lambda pair: parse_decimal(F.get(pair, 1))))
@@ -111,28 +129,30 @@ def exposition_to_json(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The objects go to ``snapshots``, and the scrapes that failed to ``failed_scrapes``.
     """
-    out, scrapes = output_folder(spark, output_dir), read_table(spark, data_dir, "scrape_texts")
+    configure(spark)
+    out = output_folder(spark, output_dir)
+    scrapes = spark.read.schema(SCRAPE_TEXTS).parquet(f"{data_dir}/scrape_texts.parquet")
     entries = exposition.key_values(exposition.page_lines(scrapes), ["scrape_id"])
-    objects = (
-        entries.groupBy("scrape_id").agg(
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("entry_key", "entry_value")))).alias("entries")
-        )
+    objects = entries.groupBy("scrape_id").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("entry_key", "entry_value")))).alias("entries")
     )
     checked = triage_pages(scrapes).drop("body").distinct()
     pages = checked.where(F.col("verdict") == "ok").drop("http_status", "verdict").join(objects, "scrape_id", "left")
-    snapshots, _ = concurrently(
+    pages = pages.withColumn("entries", F.coalesce("entries", F.create_map()))
+    concurrently(
         spark,
-        lambda: store(
-            pages.withColumn("entries", F.coalesce("entries", F.create_map())), f"{out}/snapshots", file_format="json"
-        ),
+        lambda: pages.write.options(**EXACT_TIMES).json(f"{out}/snapshots", mode="overwrite"),
         lambda: checked.where(F.col("verdict") != "ok").write.parquet(f"{out}/failed_scrapes", mode="overwrite"),
     )
+    snapshots = spark.read.schema(pages.schema).options(**EXACT_TIMES).json(f"{out}/snapshots")
     return snapshots.select("scrape_id", F.explode("entries").alias("entry_key", "entry_value"))
 
 
 def parse_exposition_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse scraped pages into typed samples. Malformed lines go to ``rejected_lines``."""
-    out, scrapes = output_folder(spark, output_dir), read_table(spark, data_dir, "scrape_texts")
+    configure(spark)
+    out = output_folder(spark, output_dir)
+    scrapes = spark.read.schema(SCRAPE_TEXTS).parquet(f"{data_dir}/scrape_texts.parquet")
     samples, rejected = exposition.parse_samples(exposition.page_lines(scrapes, in_pieces=True))
     rejected.select("scrape_id", "line_no", "line", "reason").write.parquet(f"{out}/rejected_lines", mode="overwrite")
     return samples.select("scrape_id", "line_no", "metric", "labels", "ts", "value")
@@ -145,16 +165,20 @@ def triage_responses(
 
     With ``strict``, any failure raises ``FetchError`` before anything is written.
     """
-    verdicts = [
-        triage(read_table(spark, data_dir, table), body_format).select(
-            F.lit(table).alias("source_table"), F.col(id_column).alias("fetch_id"), "http_status", "verdict", "body"
-        )
-        for table, (id_column, body_format) in FETCH_TABLES.items()
-    ]
+    configure(spark)
+    verdicts = []
+    for table, (id_column, body_format) in FETCH_TABLES.items():
+        fetches = spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+        origin = [F.lit(table).alias("source_table"), F.col(id_column).alias("fetch_id")]
+        verdicts.append(triage(fetches, body_format).select(*origin, "http_status", "verdict", "body"))
     answers = reduce(DataFrame.unionByName, verdicts)
     good, rejected = answers.where(F.col("verdict") == "ok"), answers.where(F.col("verdict") != "ok")
     if strict:
         raise_on_failure(rejected)
     out = output_folder(spark, output_dir)
-    stored = concurrently(spark, lambda: store(good, f"{out}/good"), lambda: store(rejected, f"{out}/rejected"))
-    return reduce(DataFrame.unionByName, stored).drop("body")
+    concurrently(
+        spark,
+        lambda: good.write.parquet(f"{out}/good", mode="overwrite"),
+        lambda: rejected.write.parquet(f"{out}/rejected", mode="overwrite"),
+    )
+    return spark.read.schema(answers.schema).parquet(f"{out}/good", f"{out}/rejected").drop("body")

@@ -3,6 +3,9 @@
 The table arrives in ``batches`` micro-batches, and the stream restarts from its checkpoint between
 them. Calling a job again with the same ``output_dir`` goes on where it stopped, and takes in the files
 that the table has gained since.
+
+A stream reads a folder or a pattern, but not the name of a single file. So each table is named by a
+pattern, such as ``[m]etric_points.parquet``, which finds it in either form.
 """
 
 from datetime import timedelta
@@ -14,10 +17,12 @@ from tidegauge.core.files import store_once
 from tidegauge.core.workspace import output_folder
 from tidegauge.detectors.bands import fit_bands
 from tidegauge.detectors.forest import ForestModel, IsolationForest
+from tidegauge.functions.numbers import is_finite
 from tidegauge.functions.times import Instant, bucket_start, instant
 from tidegauge.model import POINT
 from tidegauge.plans import defaults
-from tidegauge.sources.tables import read_finite_points, read_series, stream_table
+from tidegauge.session import configure
+from tidegauge.sources.tables import FRAME_RESPONSES, METRIC_POINTS, RAW_SAMPLES, SERIES_LABELS
 from tidegauge.streaming.alerts import ForestVerdicts, Incidents
 from tidegauge.streaming.ingest import CounterRates, FrameIngest, LatestSamples, ServiceSums
 from tidegauge.streaming.replay import replay
@@ -28,9 +33,10 @@ def stream_frame_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Flatten arriving rate answers into a table of points, exactly once, and summarise it by the hour."""
+    configure(spark)
     out = output_folder(spark, output_dir)
     job = FrameIngest(spark, out)
-    responses = stream_table(spark, data_dir, "frame_responses")
+    responses = spark.readStream.schema(FRAME_RESPONSES).parquet(f"{data_dir}/[f]rame_responses.parquet")
     replay(responses, F.unix_millis("fetched_at"), job.writer, f"{out}/stream", batches)
     hours = job.read().groupBy("datasource_uid", "metric", bucket_start("ts", timedelta(hours=1)).alias("hour_ts"))
     return hours.agg(
@@ -45,9 +51,15 @@ def stream_latest_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep a table of every series' newest value current, from samples that come late or twice."""
+    configure(spark)
     out = output_folder(spark, output_dir)
-    job = LatestSamples(spark, f"{out}/latest", read_series(spark, data_dir))
-    samples = stream_table(spark, data_dir, "raw_samples")
+    index = (
+        spark.read.schema(SERIES_LABELS)
+        .parquet(f"{data_dir}/series_labels.parquet")
+        .withColumn("labels", F.map_from_entries("labels"))
+    )
+    job = LatestSamples(spark, f"{out}/latest", index)
+    samples = spark.readStream.schema(RAW_SAMPLES).parquet(f"{data_dir}/[r]aw_samples.parquet")
     replay(samples, F.unix_millis("received_at"), job.writer, f"{out}/stream", batches)
     return job.read()
 
@@ -56,9 +68,15 @@ def stream_resample_sum(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep five-minute sums per metric and service current, taking late points in."""
+    configure(spark)
     out = output_folder(spark, output_dir)
     job = ServiceSums(spark, f"{out}/sums")
-    replay(_points(spark, data_dir, "service_name"), F.col("point_id"), job.writer, f"{out}/stream", batches)
+    arriving = (
+        spark.readStream.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/[m]etric_points.parquet")
+        .select(*POINT, "service_name")
+    )
+    replay(arriving, F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
 
 
@@ -66,9 +84,10 @@ def stream_counter_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep per-minute counter rates current, correcting them when late samples or second writes arrive."""
+    configure(spark)
     out = output_folder(spark, output_dir)
     job = CounterRates(spark, out)
-    samples = stream_table(spark, data_dir, "raw_samples")
+    samples = spark.readStream.schema(RAW_SAMPLES).parquet(f"{data_dir}/[r]aw_samples.parquet")
     replay(samples, F.unix_millis("received_at"), job.writer, f"{out}/stream", batches)
     return job.read()
 
@@ -77,9 +96,11 @@ def stream_rolling_zscore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Raise alerts as points arrive, comparing each with the ten before it in its series."""
+    configure(spark)
     out = output_folder(spark, output_dir)
     job = RollingAlerts(spark, out)
-    replay(_points(spark, data_dir), F.col("point_id"), job.writer, f"{out}/stream", batches)
+    arriving = spark.readStream.schema(METRIC_POINTS).parquet(f"{data_dir}/[m]etric_points.parquet").select(*POINT)
+    replay(arriving, F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
 
 
@@ -87,9 +108,18 @@ def stream_anomaly_intervals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Fit and save each series' band, then merge the arriving points that violate it into incident intervals."""
-    out, fitted = output_folder(spark, output_dir), fit_bands(read_finite_points(spark, data_dir))
+    configure(spark)
+    out = output_folder(spark, output_dir)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    fitted = fit_bands(points)
     job = Incidents(spark, out, store_once(spark, f"{out}/bands", fitted.schema, lambda: fitted))
-    replay(_points(spark, data_dir), F.col("point_id"), job.writer, f"{out}/stream", batches)
+    arriving = spark.readStream.schema(METRIC_POINTS).parquet(f"{data_dir}/[m]etric_points.parquet").select(*POINT)
+    replay(arriving, F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
 
 
@@ -101,13 +131,17 @@ def stream_forest_scoring(
     history_end: Instant = defaults.HISTORY_END,
 ) -> DataFrame:
     """Fit and save isolation forests on the points before ``history_end``, then score the later ones as they arrive."""
+    configure(spark)
     out, is_history = output_folder(spark, output_dir), F.col("ts") < instant(history_end)
     if not ForestModel.is_saved(spark, f"{out}/model"):
-        IsolationForest().fit(read_finite_points(spark, data_dir).where(is_history)).save(f"{out}/model")
+        points = (
+            spark.read.schema(METRIC_POINTS)
+            .parquet(f"{data_dir}/metric_points.parquet")
+            .select(*POINT)
+            .where(is_finite("value"))
+        )
+        IsolationForest().fit(points.where(is_history)).save(f"{out}/model")
     job = ForestVerdicts(spark, f"{out}/verdicts", ForestModel.load(spark, f"{out}/model"))
-    replay(_points(spark, data_dir).where(~is_history), F.col("point_id"), job.writer, f"{out}/stream", batches)
+    arriving = spark.readStream.schema(METRIC_POINTS).parquet(f"{data_dir}/[m]etric_points.parquet").select(*POINT)
+    replay(arriving.where(~is_history), F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()
-
-
-def _points(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return stream_table(spark, data_dir, "metric_points").select(*POINT, *extra)

@@ -22,10 +22,8 @@ def clean_tables(spark: SparkSession, tables_dir: str, cleaned_dir: str) -> Data
     if "position" in points.columns:
         order = ["position"]
     else:
-        points, order = (
-            points.withColumns({"_is_null": F.col("value").isNull(), "_falling": -F.col("value")}),
-            ["ts", "_is_null", "_falling"],
-        )
+        points = points.withColumns({"_is_null": F.col("value").isNull(), "_falling": -F.col("value")})
+        order = ["ts", "_is_null", "_falling"]
     series = materialised_sequence(points.withColumn("was_missing", F.col("value").isNull()), SERIES_IDENTITY, order)
     cleaned = clean(series).rows.withColumn("position", F.col("pos") + 1).checkpoint()
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import store
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.combined import forest_verdicts, neighbour_verdicts
 from tidegauge.functions.numbers import finite, parse_digits
@@ -11,9 +10,10 @@ from tidegauge.model import PerMetric
 from tidegauge.operators.auto_features import auto_features
 from tidegauge.operators.stacking import SERIES_IDENTITY, number_points
 from tidegauge.plans import defaults, extraction, table_stages
+from tidegauge.session import configure
 from tidegauge.sources import metric_csv
 from tidegauge.sources.frames import frame_points, response_frames
-from tidegauge.sources.tables import read_table
+from tidegauge.sources.tables import FRAME_RESPONSES, METRIC_FILES
 
 ORIGIN = ("source", "source_id", "pos")
 SAMPLE = (*ORIGIN, *SERIES_IDENTITY, "ts", "value")
@@ -28,13 +28,11 @@ def extract_clean_detect(
 
     Besides what ``extract_metrics`` writes, the copies go to ``cleaned`` and a report to ``missing_values``.
     """
+    configure(spark)
     out = output_folder(spark, output_dir)
     extraction.extract_metrics(spark, data_dir, out)
-    (
-        table_stages.clean_tables(spark, f"{out}/metrics", f"{out}/cleaned").write.parquet(
-            f"{out}/missing_values", mode="overwrite"
-        )
-    )
+    missing = table_stages.clean_tables(spark, f"{out}/metrics", f"{out}/cleaned")
+    missing.write.parquet(f"{out}/missing_values", mode="overwrite")
     return table_stages.detect_in_tables(spark, f"{out}/cleaned", k)
 
 
@@ -45,8 +43,25 @@ def all_label_anomalies(
 
     The stack goes to ``points``. Each metric's label names are found in its rows.
     """
-    samples = _fetched_samples(spark, data_dir).union(_exported_samples(spark, data_dir))
-    points = store(number_points(samples, ORIGIN), f"{output_folder(spark, output_dir)}/points")
+    configure(spark)
+    responses = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
+    earlier = F.sum("points").over(Window.partitionBy("response_id").orderBy("frame_pos")) - F.col("points")
+    fetched = frame_points(response_frames(responses).withColumn("earlier", earlier)).withColumns(
+        {
+            "source": F.lit("frames"),
+            "source_id": F.col("response_id"),
+            "pos": (F.col("earlier") + F.col("point_pos")).cast("int"),
+        }
+    )
+    files = spark.read.schema(METRIC_FILES).parquet(f"{data_dir}/metric_files.parquet")
+    lines, _ = metric_csv.parse_records(metric_csv.table_records(files))
+    exported = lines.withColumns({"source": F.lit("files"), "source_id": F.col("file_id"), "pos": F.col("row_no")})
+
+    stacked = number_points(fetched.select(*SAMPLE).union(exported.select(*SAMPLE)), ORIGIN)
+    path = f"{output_folder(spark, output_dir)}/points"
+    stacked.write.parquet(path, mode="overwrite")
+    points = spark.read.schema(stacked.schema).parquet(path)
+
     labels = F.from_json("labels", "map<string, string>")
     columns = {
         "number": finite("value"),
@@ -65,28 +80,3 @@ def all_label_anomalies(
     )
     measured = features.with_squared_length().select("point_id", *SAMPLE, "squared_length")
     return measured.join(near, "point_id").join(isolated, "point_id").drop("point_id")
-
-
-def _fetched_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = response_frames(read_table(spark, data_dir, "frame_responses"))
-    earlier = F.sum("points").over(Window.partitionBy("response_id").orderBy("frame_pos")) - F.col("points")
-    points = frame_points(frames.withColumn("earlier", earlier))
-    return (
-        points.withColumns(
-            {
-                "source": F.lit("frames"),
-                "source_id": F.col("response_id"),
-                "pos": (F.col("earlier") + F.col("point_pos")).cast("int"),
-            }
-        )
-        .select(*SAMPLE)
-    )
-
-
-def _exported_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, _ = metric_csv.parse_records(metric_csv.table_records(read_table(spark, data_dir, "metric_files")))
-    return (
-        lines.withColumns({"source": F.lit("files"), "source_id": F.col("file_id"), "pos": F.col("row_no")}).select(
-            *SAMPLE
-        )
-    )

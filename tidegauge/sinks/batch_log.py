@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from tidegauge.core.files import Folder, no_rows, read_stored, replace_partitions
+from tidegauge.core.files import Folder, no_rows
 
 
 @dataclass(frozen=True)
@@ -22,10 +22,21 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
         numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).alias("batch_id"))
-        replace_partitions(numbered, self.path, [*self.partition_by, "batch_id"])
+        layout = [*self.partition_by, "batch_id"]
+        Folder(self.spark, self.path).create()
+        (
+            numbered.hint("rebalance", *layout)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*layout)
+            .parquet(self.path, mode="overwrite")
+        )
 
     def read(self) -> DataFrame:
         """The rows of all batches; none before the first."""
         if not Folder(self.spark, self.path).exists():
             return no_rows(self.spark, self.schema)
-        return read_stored(self.spark, self.path, self.schema, self.partition_by)
+        schema = StructType.fromDDL(self.schema)
+        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        # A folder name can't tell empty text from null, and partition columns are never null.
+        texts = [name for name in self.partition_by if isinstance(schema[name].dataType, StringType)]
+        return rows.fillna("", texts) if texts else rows

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegauge.core.files import read_stored, write_table
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import concurrently
 from tidegauge.functions.text import csv_line
@@ -39,7 +38,7 @@ class CsvTables:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CsvTables":
         """The tables that were written to ``path``. It is an error if there are none."""
-        return cls(path, *read_stored(spark, f"{path}/layout", _LAYOUT, file_format="json").first())
+        return cls(path, *spark.read.schema(_LAYOUT).json(f"{path}/layout").first())
 
     def write(
         self,
@@ -69,18 +68,19 @@ class CsvTables:
                 F.lit([*self.keys]).alias("keys"), F.lit(self.leading).alias("leading")
             )
         )
+        writer = files.write.option("partitionOverwriteMode", "static").partitionBy(*self.keys).mode("overwrite")
         concurrently(
             spark,
-            lambda: write_table(files, f"{self.path}/tables", self.keys, "text"),
-            lambda: write_table(layouts.rows.drop("_files"), f"{self.path}/columns", file_format="json"),
-            lambda: write_table(shared, f"{self.path}/layout", file_format="json"),
+            lambda: writer.text(f"{self.path}/tables"),
+            lambda: layouts.rows.drop("_files").write.json(f"{self.path}/columns", mode="overwrite"),
+            lambda: shared.write.json(f"{self.path}/layout", mode="overwrite"),
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All tables as one: the keys, the leading columns, ``label_map`` and its JSON text, ``labels``."""
         time, *others = StructType.fromDDL(self.leading)
         keys = ", ".join(f"{key} string" for key in self.keys)
-        columns = read_stored(spark, f"{self.path}/columns", f"{keys}, label_names array<string>", file_format="json")
+        columns = spark.read.schema(f"{keys}, label_names array<string>").json(f"{self.path}/columns")
         layouts = Lookup(columns, self.keys, width=F.coalesce(F.max(F.size("label_names")), F.lit(0)))
 
         labels = [f"_label{index}" for index in range(max(layouts.measured["width"], 1))]

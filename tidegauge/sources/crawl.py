@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import store
 from tidegauge.core.workspace import concurrently
 from tidegauge.functions.times import Instant
 from tidegauge.sources import requests
@@ -83,4 +82,6 @@ class Crawl:
         else:
             # A target that answers is up, even if its page is empty.
             checked = triage_pages(answers).replace("no_body", "ok", "verdict")
-        return store(checked.withColumn("kind", F.lit(kind.name)), f"{self.path}/{kind.name}")
+        answered, path = checked.withColumn("kind", F.lit(kind.name)), f"{self.path}/{kind.name}"
+        answered.write.parquet(path, mode="overwrite")
+        return answered.sparkSession.read.schema(answered.schema).parquet(path)

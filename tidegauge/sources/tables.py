@@ -1,73 +1,47 @@
 """The input tables and their schemas. Each is ``<folder>/<name>.parquet``, a file or a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tidegauge.core.columns import ColumnOrName
-from tidegauge.functions.numbers import finite, is_finite
-from tidegauge.model import LABELS, OTHER_LABELS, POINT
-from tidegauge.session import configure
+from tidegauge.model import LABELS, OTHER_LABELS
 
 _ANSWER = "http_status int, body string"
 
+_LABELLED_POINT = (
+    "point_id long, datasource_uid string, metric string, series_id long, ts timestamp_ltz, value double, "
+    + ", ".join(f"{name} string" for name in LABELS)
+)
+# The other labels are null where a table lacks their column.
+METRIC_POINTS = f"{_LABELLED_POINT}, {OTHER_LABELS} string"
+RAW_SAMPLES = "sample_id long, series_ref long, ts timestamp_ltz, value double, received_at timestamp_ltz"
+SERIES_LABELS = (
+    "series_ref long, datasource_uid string, metric string, labels array<struct<name: string, value: string>>"
+)
+METRIC_FILES = "file_id long, datasource_uid string, file_name string, csv_text string"
+NAME_RESPONSES = (
+    f"run_id long, datasource_uid string, from_text string, to_text string, utc_offset_min int, {_ANSWER}"
+)
+FRAME_RESPONSES = (
+    f"response_id long, run_id long, datasource_uid string, metric string, fetched_at timestamp_ltz, {_ANSWER}"
+)
+QUERY_RESPONSES = (
+    f"response_id long, query_kind string, dashboard_id long, expr string, fetched_at timestamp_ltz, {_ANSWER}"
+)
+SCRAPE_TEXTS = f"scrape_id long, job string, instance string, scraped_at timestamp_ltz, {_ANSWER}"
+DASHBOARD_DOCS = f"dashboard_id long, fetched_at timestamp_ltz, {_ANSWER}"
+DASHBOARD_INDEX = "dashboard_id long, dashboard_uid string, title string, folder string"
+DATASOURCES = "datasource_id long, datasource_uid string, datasource_name string, datasource_type string"
+EVENTS = "event_id long, ts timestamp_ltz, user_id long, event_type string, value double, props string"
+
+# The columns that each table must have.
 SCHEMAS = {
-    "metric_points": (
-        "point_id long, datasource_uid string, metric string, series_id long, ts timestamp_ltz, value double, "
-        + ", ".join(f"{name} string" for name in LABELS)
-    ),
-    "raw_samples": "sample_id long, series_ref long, ts timestamp_ltz, value double, received_at timestamp_ltz",
-    "series_labels": (
-        "series_ref long, datasource_uid string, metric string, labels array<struct<name: string, value: string>>"
-    ),
-    "metric_files": "file_id long, datasource_uid string, file_name string, csv_text string",
-    "name_responses": (
-        f"run_id long, datasource_uid string, from_text string, to_text string, utc_offset_min int, {_ANSWER}"
-    ),
-    "frame_responses": (
-        f"response_id long, run_id long, datasource_uid string, metric string, fetched_at timestamp_ltz, {_ANSWER}"
-    ),
-    "query_responses": (
-        f"response_id long, query_kind string, dashboard_id long, expr string, fetched_at timestamp_ltz, {_ANSWER}"
-    ),
-    "scrape_texts": f"scrape_id long, job string, instance string, scraped_at timestamp_ltz, {_ANSWER}",
-    "dashboard_docs": f"dashboard_id long, fetched_at timestamp_ltz, {_ANSWER}",
-    "dashboard_index": "dashboard_id long, dashboard_uid string, title string, folder string",
-    "datasources": "datasource_id long, datasource_uid string, datasource_name string, datasource_type string",
-    "events": "event_id long, ts timestamp_ltz, user_id long, event_type string, value double, props string",
+    "metric_points": _LABELLED_POINT,
+    "raw_samples": RAW_SAMPLES,
+    "series_labels": SERIES_LABELS,
+    "metric_files": METRIC_FILES,
+    "name_responses": NAME_RESPONSES,
+    "frame_responses": FRAME_RESPONSES,
+    "query_responses": QUERY_RESPONSES,
+    "scrape_texts": SCRAPE_TEXTS,
+    "dashboard_docs": DASHBOARD_DOCS,
+    "dashboard_index": DASHBOARD_INDEX,
+    "datasources": DATASOURCES,
+    "events": EVENTS,
 }
-
-# These are null where a table lacks them.
-OPTIONAL_COLUMNS = {"metric_points": [f"{OTHER_LABELS} string"]}
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. Times that were stored without a zone mean UTC."""
-    schema = ", ".join([SCHEMAS[name], *OPTIONAL_COLUMNS.get(name, ())])
-    return configure(spark).read.schema(schema).parquet(table_path(data_dir, name))
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's files as a stream, which also finds the files that are added later."""
-    # A stream takes a folder or a pattern, but not the name of a single file.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return configure(spark).readStream.schema(SCHEMAS[name]).parquet(pattern)
-
-
-def read_points(spark: SparkSession, data_dir: str, *extra: ColumnOrName) -> DataFrame:
-    """All metric points and their ``extra`` columns. NaN and infinite values become null."""
-    return read_table(spark, data_dir, "metric_points").select(*POINT, *extra).withColumn("value", finite("value"))
-
-
-def read_finite_points(spark: SparkSession, data_dir: str, *extra: ColumnOrName) -> DataFrame:
-    """The metric points that have a finite value, and their ``extra`` columns."""
-    return read_table(spark, data_dir, "metric_points").select(*POINT, *extra).where(is_finite("value"))
-
-
-def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of stored series, with ``labels`` as a map."""
-    return read_table(spark, data_dir, "series_labels").withColumn("labels", F.map_from_entries("labels"))

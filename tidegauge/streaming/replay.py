@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.core.files import Folder, write_table
+from tidegauge.core.files import Folder
 
 # Turns a stream into a writer that only lacks its trigger and checkpoint location.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
@@ -27,7 +27,8 @@ def replay(
     waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
 
     def stage(arrived: DataFrame, delivery: int) -> None:
-        write_table(_in_batches(arrived, arrival, batches), f"{waiting.path}/{delivery:09}", ["batch"])
+        writer = _in_batches(arrived, arrival, batches).write.option("partitionOverwriteMode", "static")
+        writer.partitionBy("batch").parquet(f"{waiting.path}/{delivery:09}", mode="overwrite")
 
     _catch_up(files.writeStream.foreachBatch(stage), f"{folder}/seen")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import column, plan_of, points_of
 from tidegauge.core.layouts import BlockedGroups, Reduction, WholeGroups
-from tidegauge.core.lookups import Lookup, attach
+from tidegauge.core.lookups import Lookup
 from tidegauge.core.quantiles import exact_quantiles
 from tidegauge.core.sequences import lay_out, sequence
 from tidegauge.core.workspace import output_folder, ensure_checkpoint_dir
@@ -83,7 +83,7 @@ def test_quantiles_are_exact(session, request):
 def test_a_table_is_broadcast_only_within_the_size_limit(spark, cramped, capsys):
     for session, is_broadcast in ((spark, True), (cramped, False)):
         rows = session.createDataFrame([(0, None), (1, "a"), (2, None)], "point_id long, service string")
-        attached = attach(rows, rows.groupBy("service").count(), ["service"])
+        attached = Lookup(rows.groupBy("service").count(), ["service"]).attach_to(rows)
         assert ("BroadcastExchange" in plan_of(attached, capsys)) == is_broadcast
         assert column(attached, "count") == [2, 1, 2]
 

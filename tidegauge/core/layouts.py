@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import quoted
-from tidegauge.core.lookups import attach
+from tidegauge.core.lookups import Lookup
 from tidegauge.core.tasks import Arrays, map_groups, merge_parts, pack
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -112,7 +112,7 @@ class BlockedGroups:
                 "length": F.sum("_size").over(window.rowsBetween(*_ALL_ROWS)),
             }
         )
-        shifted = attach(ranged, shifts.drop("_size", "_end"), [*self.by, "_range"])
+        shifted = Lookup(shifts.drop("_size", "_end"), [*self.by, "_range"]).attach_to(ranged)
         return shifted.select(*map(quoted, rows.columns), (F.col("_row") + F.col("_shift")).alias("pos"), "length")
 
     def one_per_place(self, rows: DataFrame, rank: str, lowest: bool) -> DataFrame:
@@ -134,11 +134,8 @@ class BlockedGroups:
             F.min("pos").alias("_first"),
         )
         totals = _over(totals.withColumnRenamed("_first", "pos"), Window.partitionBy(*self.by), overall).drop("pos")
-        return (
-            attach(
-                rows, totals.withColumn("_block", F.explode(F.sequence(F.lit(0), "_block"))), [*keys, "_block"]
-            ).drop("_block")
-        )
+        per_block = totals.withColumn("_block", F.explode(F.sequence(F.lit(0), "_block")))
+        return Lookup(per_block, [*keys, "_block"]).attach_to(rows).drop("_block")
 
     def nearest(self, rows: DataFrame, earlier: Searches, later: Searches) -> DataFrame:
         """The blocks' outermost known cells form a much shorter sequence, which is searched the same way."""
@@ -155,7 +152,7 @@ class BlockedGroups:
         )
         far_earlier, far_later = ({f"_far{name}": f"_edge{name}" for name in side} for side in (earlier, later))
         found = self._layout_of_blocks().nearest(edges, far_earlier, far_later)
-        rows = attach(rows, found.drop(*outermost).withColumnRenamed("pos", "_block"), [*self.by, "_block"])
+        rows = Lookup(found.drop(*outermost).withColumnRenamed("pos", "_block"), [*self.by, "_block"]).attach_to(rows)
         near = _nearest_in(self._window(), earlier, later)
         rows = rows.withColumns({name: F.coalesce(cell, f"_far{name}") for name, cell in near.items()})
         return rows.drop("_block", *(f"_far{name}" for name in near))
@@ -164,7 +161,7 @@ class BlockedGroups:
         rows = self._in_blocks(rows)
         peaks = rows.groupBy(*self.by, F.col("_block").alias("pos")).agg(F.max(column).alias("_peak"))
         found = self._layout_of_blocks().highest_before(peaks, name, "_peak")
-        rows = attach(rows, found.drop("_peak").withColumnRenamed("pos", "_block"), [*self.by, "_block"])
+        rows = Lookup(found.drop("_peak").withColumnRenamed("pos", "_block"), [*self.by, "_block"]).attach_to(rows)
         in_block = F.max(column).over(self._window().rowsBetween(*_EARLIER_ROWS))
         return rows.withColumn(name, F.greatest(name, in_block)).drop("_block")
 

@@ -41,11 +41,6 @@ class Lookup:
         return join_groups(rows, side, self.keys, how, match_nulls=self.measured["null_keys"] > 0)
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Append the columns of ``table`` to the rows with the same keys, through a ``Lookup``."""
-    return Lookup(table, keys).attach_to(rows, how)
-
-
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.core.lookups import Lookup, attach
+from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import checkpoint_measured
 
@@ -56,7 +56,7 @@ class RowLists:
         )
         self.wishes = wishes.select("point_id", "_list", "_floor", "_free", "_best").checkpoint()
 
-        listed = attach(entries(rows), self.wishes.select("_list").distinct(), ["_list"], "semi")
+        listed = Lookup(self.wishes.select("_list").distinct(), ["_list"]).attach_to(entries(rows), "semi")
         numbered = sequence(listed.withColumn("_cost", cost), ["_list"], ["_cost", "_free", "point_id"], longest).rows
         blocks = numbered.withColumn("_block", F.floor(F.col("pos") / block_rows)).drop("_floors", "_counts")
         self.rows, measured = checkpoint_measured(blocks, last=F.coalesce(F.max("_block"), F.lit(0)))

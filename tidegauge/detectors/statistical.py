@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.lookups import attach, join_groups
+from tidegauge.core.lookups import Lookup, join_groups
 from tidegauge.core.quantiles import approximate_quantiles, exact_quantiles
 from tidegauge.core.sequences import Sequences
 from tidegauge.model import METRIC, TOLERANCE, PerMetric
@@ -69,7 +69,8 @@ def iqr(
     tolerance: float = 0.0,
 ) -> DataFrame:
     """Flag the values outside their ``interquartile_fences``. The score is the distance beyond the nearer one."""
-    return attach(points, interquartile_fences(points, k, by, column, rank_error), by).withColumns(
+    fences = Lookup(interquartile_fences(points, k, by, column, rank_error), by)
+    return fences.attach_to(points).withColumns(
         {
             "score": F.greatest(F.col("lower_bound") - F.col(column), F.col(column) - F.col("upper_bound")),
             "is_anomaly": outside(column, "lower_bound", "upper_bound", tolerance),
@@ -133,4 +134,4 @@ def percentile_cut(
         scored if fit_on is None else scored.where(fit_on), by, column, {"threshold": quantile}
     )
     above = F.coalesce(F.col(column) - F.col("threshold") > relative_tolerance * F.abs("threshold"), F.lit(False))
-    return attach(scored, thresholds, by).withColumn("is_anomaly", above)
+    return Lookup(thresholds, by).attach_to(scored).withColumn("is_anomaly", above)

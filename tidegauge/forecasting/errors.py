@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.lookups import attach
+from tidegauge.core.lookups import Lookup
 from tidegauge.core.quantiles import exact_quantiles
 from tidegauge.core.sequences import Sequences
 from tidegauge.model import METRIC, TOLERANCE
@@ -35,7 +35,8 @@ def forecast_error(predictions: DataFrame, quantile: float = 0.95, by: Sequence[
     errors = absolute_errors(predictions).checkpoint()
     per_split = exact_quantiles(errors, [*by, "split"], "abs_error", {"cut": quantile})
     cuts = [F.max(F.when(F.col("split") == split, F.col("cut"))).alias(f"{split}_cut") for split in ("test", "train")]
-    return attach(errors.where(F.col("split") == "test"), per_split.groupBy(*by).agg(*cuts), by).withColumns(
+    thresholds = Lookup(per_split.groupBy(*by).agg(*cuts), by)
+    return thresholds.attach_to(errors.where(F.col("split") == "test")).withColumns(
         {
             "is_anomaly": F.coalesce(F.col("abs_error") - F.col("test_cut") > TOLERANCE, F.lit(False)),
             "above_train_cut": F.coalesce(F.col("abs_error") - F.col("train_cut") > TOLERANCE, F.lit(False)),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType, TimestampType
 
-from tidegauge.core.lookups import Lookup, attach, join_groups
+from tidegauge.core.lookups import Lookup, join_groups
 from tidegauge.core.workspace import concurrently
 from tidegauge.functions.times import utc_clock
 from tidegauge.model import METRIC
@@ -43,7 +43,7 @@ class AutoFeatures:
         """
         keys = [*self.scaler.statistics.keys, "_texts"]
         derived = self.combinations.select(*keys, *[column.alias(name) for name, column in formulas.items()])
-        return attach(self.scaler.standardise(self.table), derived, keys).drop("_texts")
+        return Lookup(derived, keys).attach_to(self.scaler.standardise(self.table)).drop("_texts")
 
     def with_squared_length(self, **formulas: Column) -> DataFrame:
         """Like ``rows``, with ``squared_length``, the sum of squares of all features."""

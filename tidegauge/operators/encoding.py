@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.lookups import attach, join_groups
+from tidegauge.core.lookups import Lookup, join_groups
 from tidegauge.core.sequences import materialised_sequence
 from tidegauge.core.workspace import concurrently
 from tidegauge.model import METRIC, PerMetric
@@ -133,4 +133,4 @@ class FeatureModel(Model):
         encoded = slots.groupBy(*by, "_texts").agg(F.sort_array(F.collect_list("slot")).alias("hot_slots"))
         widths = self.vocabulary.groupBy(*by).agg(F.max("width").alias("width"))
         vectors = join_groups(encoded, widths, by, "left")
-        return attach(self.scaler.standardise(labelled), vectors, [*by, "_texts"]).drop("_texts")
+        return Lookup(vectors, [*by, "_texts"]).attach_to(self.scaler.standardise(labelled)).drop("_texts")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import quoted
-from tidegauge.core.lookups import Lookup, attach, join_groups
+from tidegauge.core.lookups import Lookup, join_groups
 from tidegauge.core.tasks import Arrays, map_groups
 from tidegauge.core.workspace import checkpoint_iterate
 
@@ -49,7 +49,8 @@ def principal_components(
     if large.measured["count"]:
         loadings = loadings.unionByName(_loadings_by_joins(large.attach_to(products, "semi"), by, count))
 
-    placed = attach(features, _linear_maps(patterns, loadings.checkpoint(), len(numbers), by), [*by, "hot_slots"])
+    maps = _linear_maps(patterns, loadings.checkpoint(), len(numbers), by)
+    placed = Lookup(maps, [*by, "hot_slots"]).attach_to(features)
 
     def coordinate(linear_map: Column) -> Column:
         terms = (F.col(quoted(name)) * linear_map["slopes"][slot] for slot, name in enumerate(numbers))
@@ -98,7 +99,8 @@ def _linear_maps(patterns: DataFrame, loadings: DataFrame, numbers: int, by: Seq
 
 def _with_fixed_signs(projected: DataFrame, names: list[str], by: Sequence[str]) -> DataFrame:
     signs = {f"_{pc}": F.min_by(F.signum(pc), F.when(F.abs(pc) > MIN_COORDINATE, F.col("point_id"))) for pc in names}
-    signed = attach(projected, projected.groupBy(*by).agg(*[column.alias(name) for name, column in signs.items()]), by)
+    first_signs = projected.groupBy(*by).agg(*[column.alias(name) for name, column in signs.items()])
+    signed = Lookup(first_signs, by).attach_to(projected)
     return signed.withColumns({pc: F.col(pc) * F.coalesce(f"_{pc}", F.lit(1)) for pc in names}).drop(*signs)
 
 
@@ -136,11 +138,8 @@ def _loadings_by_joins(products: DataFrame, by: Sequence[str], count: int) -> Da
     size = count + _SPARE_DIRECTIONS
     sizes = products.where((F.col("slot") == -1) & (F.col("other") == -1)).select(*by, F.col("total").alias("size"))
     start = F.array(*[F.pmod(F.xxhash64("slot", F.lit(i)), F.lit(2001)) / 1000 - 1 for i in range(3 * size)])
-    slots = (
-        attach(products.where((F.col("slot") >= 0) & (F.col("other") == -1)), sizes, by).withColumns(
-            {"mean": F.col("total") / F.col("size"), "basis": start}
-        )
-    )
+    sums = products.where((F.col("slot") >= 0) & (F.col("other") == -1))
+    slots = Lookup(sizes, by).attach_to(sums).withColumns({"mean": F.col("total") / F.col("size"), "basis": start})
     is_open = reduce(
         or_, (F.sqrt(F.sum(F.pow(F.col("basis")[size + k], 2))) > F.max(F.col("allowed")[k]) for k in range(count))
     )
@@ -189,7 +188,7 @@ def _improved(slots: DataFrame, products: DataFrame, by: Sequence[str], size: in
     def combined(vector: str, turns: str) -> Column:
         return F.transform(turns, lambda turn: sum(F.col(vector)[i] * turn[i] for i in range(width)))
 
-    turned = attach(images, map_groups(grams, by, choose_turns, added, "at"), by)
+    turned = Lookup(map_groups(grams, by, choose_turns, added, "at"), by).attach_to(images)
     turned = turned.withColumns({"loading": combined("basis", "turns"), "image": combined("image", "turns")})
     residual = F.array(*[F.col("image")[k] - F.col("variances")[k] * F.col("loading")[k] for k in range(size)])
     return turned.withColumn("basis", F.concat("loading", residual, combined("basis", "steps")))

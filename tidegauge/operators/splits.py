@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegauge.core.lookups import Lookup, attach
+from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import Sequences, sequence
 from tidegauge.model import METRIC, PerMetric
 
@@ -49,7 +49,7 @@ def random_split(points: DataFrame, test: float = 0.2, seed: int = 42, by: Seque
         in_order.rows.where(F.col("pos") == F.col("_trained")).select(*by, F.struct("_lot", "point_id").alias("_cut"))
     )
     split = F.when(F.struct("_lot", "point_id") >= F.col("_cut"), "test").otherwise("train").alias("split")
-    return attach(drawn, cuts, by).select(*points.columns, split)
+    return Lookup(cuts, by).attach_to(drawn).select(*points.columns, split)
 
 
 def input_windows(series: Sequences, length: int | PerMetric = 10) -> Sequences:

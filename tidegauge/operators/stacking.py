@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.core.lookups import attach
+from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import materialised_sequence
 from tidegauge.model import LABELS, OTHER_LABELS
 from tidegauge.operators.columns import widen_labels
@@ -39,4 +39,4 @@ def stack_points(samples: DataFrame, origin: Sequence[str], labels: Sequence[str
     others = F.to_json(F.map_filter("label_map", lambda name, _: ~name.isin(*labels)))
     wide = widen_labels(series.withColumn(OTHER_LABELS, F.nullif(others, F.lit("{}"))), labels, "label_map")
     leading = ("point_id", "datasource_uid", "metric", "series_id", "ts", "value")
-    return attach(points, wide, SERIES_IDENTITY).select(*leading, *labels, OTHER_LABELS)
+    return Lookup(wide, SERIES_IDENTITY).attach_to(points).select(*leading, *labels, OTHER_LABELS)

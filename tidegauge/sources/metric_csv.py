@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import once
-from tidegauge.core.lookups import Lookup, attach
+from tidegauge.core.lookups import Lookup, broadcast_if_small
 from tidegauge.core.sequences import materialised_sequence, sequence
 from tidegauge.functions.labels import label_map, labels_json
 from tidegauge.functions.numbers import NUMBER, parse_decimal
@@ -134,10 +134,8 @@ def _export_records(spark: SparkSession, path: str) -> DataFrame:
     lines = read_lines(spark, path, _EXPORTS).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     headers = lines.where(F.col("line_no") == 1).select("file_id", _column_names(F.col("line")).alias("header"))
     numbered = sequence(lines.where((F.col("line") != "") | (F.col("line_no") == 1)), ["file_id"], ["line_no"]).rows
-    records = (
-        attach(numbered, headers, ["file_id"]).withColumns(
-            {"datasource_uid": F.lit(""), "metric": F.regexp_replace("file_name", _EXTENSION, "")}
-        )
+    records = numbered.join(broadcast_if_small(headers), "file_id", "left").withColumns(
+        {"datasource_uid": F.lit(""), "metric": F.regexp_replace("file_name", _EXTENSION, "")}
     )
     return records.select(*_FILE, F.col("pos").alias("row_no"), "line").withColumn("cells", once(csv_cells("line")))
 

@@ -16,11 +16,10 @@ from tidegauge.detectors import neighbours, row_neighbours, statistical
 from tidegauge.detectors.forest import ForestModel, IsolationForest
 from tidegauge.detectors.row_neighbours import nearest_row_distance
 from tidegauge.detectors.svm import one_class_svm
-from tidegauge.forecasting import additive, arima, decomposition, errors
-from tidegauge.forecasting.diagnostics import dickey_fuller_p_value
-from tidegauge.operators.auto_features import auto_features
-from tidegauge.operators.deduplication import first_per_timestamp
-from tidegauge.operators.splits import chronological_split
+from tidegauge.forecasting import additive, arima, decomposition, one_step
+from tidegauge.forecasting.decomposition import dickey_fuller_p_value
+from tidegauge.operators.cleaning import first_per_timestamp
+from tidegauge.operators.preparation import auto_features, chronological_split
 
 SPIKE = [1, 2, 3, 4, 100]
 
@@ -163,7 +162,7 @@ def test_additive_model_continues_a_bent_trend_and_a_daily_season(spark):
 
 def test_any_forecaster_can_be_judged(spark):
     predictions = points_of(spark, SPIKE).selectExpr("*", "value AS actual", "0D AS predicted", "'test' AS split")
-    verdicts = errors.forecast_error(predictions)
+    verdicts = one_step.forecast_error(predictions)
     assert (column(verdicts, "is_anomaly"), verdicts.first().train_cut) == ([False] * 4 + [True], None)
 
 

@@ -9,10 +9,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidegauge.functions.labels import label_map, label_test, labels_json
-from tidegauge.functions.numbers import parse_decimal, parse_digits, reconstruction_error
-from tidegauge.functions.text import csv_cells, csv_line, metric_prefix
-from tidegauge.functions.times import bucket_start, from_epoch, parse_time, to_epoch, utc_clock
+from tidegauge.functions import (
+    bucket_start,
+    csv_cells,
+    csv_line,
+    from_epoch,
+    label_map,
+    label_test,
+    labels_json,
+    metric_prefix,
+    parse_decimal,
+    parse_digits,
+    parse_time,
+    reconstruction_error,
+    to_epoch,
+    utc_clock,
+)
 from tidegauge.model import PerMetric
 
 

@@ -13,12 +13,11 @@ from tests import brute_force
 from tests.rows import START, column, points_of
 from tidegauge.core.sequences import sequence
 from tidegauge.model import METRIC, SERIES
-from tidegauge.operators import cleaning, columns, reports, splits
-from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
-from tidegauge.operators.encoding import FeatureEncoder, UnseenCategoryError
+from tidegauge.operators import cleaning, preparation, reports, reshaping
+from tidegauge.operators.cleaning import first_per_timestamp, last_per_second, resample_sum
 from tidegauge.operators.pca import principal_components
-from tidegauge.operators.resampling import resample_sum
-from tidegauge.operators.steps import Steps, rate_at
+from tidegauge.operators.preparation import FeatureEncoder, UnseenCategoryError
+from tidegauge.operators.selection import Steps, rate_at
 
 GAPS = [None, 1, None, None, 7, None]
 
@@ -70,39 +69,40 @@ def test_a_long_range_gets_a_coarser_step():
 
 
 def test_input_windows(spark):
-    windows = splits.input_windows(series_of(spark, [1, 2, 3, 4]), 2).rows
+    windows = preparation.input_windows(series_of(spark, [1, 2, 3, 4]), 2).rows
     assert (column(windows, "inputs"), column(windows, "value")) == ([[1, 2], [2, 3]], [3, 4])
 
 
 def test_split_sizes_do_not_suffer_from_float_error(spark):
-    assert column(splits.chronological_split(series_of(spark, range(100)), 0.29).rows, "split").count("train") == 29
+    by_time = preparation.chronological_split(series_of(spark, range(100)), 0.29).rows
+    assert column(by_time, "split").count("train") == 29
 
 
 def test_random_split_depends_on_the_seed_but_not_on_the_layout(spark):
     points = points_of(spark, range(101))
-    chosen = column(splits.random_split(points), "split")
-    assert chosen == column(splits.random_split(points.repartition(5, "value")), "split")
-    assert chosen != column(splits.random_split(points, seed=1), "split")
+    chosen = column(preparation.random_split(points), "split")
+    assert chosen == column(preparation.random_split(points.repartition(5, "value")), "split")
+    assert chosen != column(preparation.random_split(points, seed=1), "split")
 
 
 def test_columns_are_stripped_selected_and_typed(spark):
     table = spark.createDataFrame(
         [(1, "2", "a", ""), (2, "NaN", "3", None), (3, "inf", "4", "")], [" id", "n.x ", "text", "blank"]
     )
-    typed = columns.coerce_numeric(columns.project(table, ["id", "n.x", "text", "blank"], {"id": "point_id"}))
+    typed = reshaping.coerce_numeric(reshaping.project(table, ["id", "n.x", "text", "blank"], {"id": "point_id"}))
     assert typed.dtypes == [("point_id", "double"), ("n.x", "double"), ("text", "string"), ("blank", "string")]
     assert column(typed, "`n.x`") == [2, None, np.inf]
     with pytest.raises(ValueError, match="missing columns: Time"):
-        columns.project(table, ["Time"])
+        reshaping.project(table, ["Time"])
 
 
 def test_labels_become_columns_and_back(spark):
     labels = [{"job": "a", "http.route": ""}, {"zone": "z"}]
-    wide = columns.widen_labels(
+    wide = reshaping.widen_labels(
         spark.createDataFrame(list(enumerate(labels)), "point_id long, labels map<string, string>")
     )
     assert wide.columns == ["point_id", "http.route", "job", "zone"]
-    assert column(columns.gather_labels(wide, wide.columns[1:]), "labels") == labels
+    assert column(reshaping.gather_labels(wide, wide.columns[1:]), "labels") == labels
 
 
 def test_large_cardinalities_are_close_and_independent_of_the_layout(spark):

@@ -15,12 +15,12 @@ from tests.cases import on
 from tests.rows import column, points_of
 from tidegauge.__main__ import main
 from tidegauge.core.files import store_once
-from tidegauge.operators.deduplication import newest_per_key
+from tidegauge.operators.cleaning import newest_per_key
 from tidegauge.plans import dashboards, extraction, models, payloads
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.ledger import Ledger
-from tidegauge.sinks.merged_table import FAN_IN, MergedTable
-from tidegauge.sources.responses import NAME_LIST, FetchError
+from tidegauge.sinks.stored_tables import FAN_IN, MergedTable
+from tidegauge.sources.fetching import Ledger
+from tidegauge.sources.json_formats import NAME_LIST, FetchError
 
 
 class Stopped(Exception):

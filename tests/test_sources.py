@@ -12,10 +12,9 @@ from tests import odd_tables
 from tests.cases import on
 from tests.rows import column
 from tidegauge.plans import cleaning, detection, extraction
-from tidegauge.sources import exposition, http, metric_csv
-from tidegauge.sources.frames import flatten_frames
-from tidegauge.sources.http import Endpoint, LiveAnswers
-from tidegauge.sources.responses import NAME_LIST, read_saved_answers, triage
+from tidegauge.sources import fetching, text_formats
+from tidegauge.sources.fetching import Endpoint, LiveAnswers
+from tidegauge.sources.json_formats import NAME_LIST, flatten_frames, read_saved_answers, triage
 
 REQUEST_SCHEMA = "point_id long, server string, path string, payload string"
 
@@ -48,7 +47,7 @@ def test_a_folder_of_csv_files_loads_like_the_table_even_in_small_splits(spark,
         (tmp_path / "csv" / str(file_id) / name).write_bytes(text.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "150")
-    samples, rejected = metric_csv.parse_records(metric_csv.folder_records(session, f"{tmp_path}/csv"))
+    samples, rejected = text_formats.parse_records(text_formats.folder_records(session, f"{tmp_path}/csv"))
     from_table = cleaning.read_metric_csv(spark, odd_tables.write_tables(tmp_path, metric_files=files))
     assert sorted(map(str, samples.drop("file_id", "datasource_uid", "label_map").collect())) == sorted(
         map(str, from_table.drop("file_id").collect())
@@ -75,7 +74,7 @@ def test_saved_answers_are_flattened_like_fetched_ones(spark, tmp_path):
 def test_saved_pages_are_parsed_whole(spark, tmp_path):
     long_text = r"\"a, b\" " * 20_000
     (tmp_path / "page.txt").write_text(f'a 1\nlong{{text="{long_text}"}} 2\ntwice{{k="1",k="2"}} 3\nlate 4 {10**20}\n')
-    samples, rejected = exposition.parse_samples(exposition.read_pages(spark, str(tmp_path)))
+    samples, rejected = text_formats.parse_samples(text_formats.read_pages(spark, str(tmp_path)))
     assert list(map(json.loads, column(samples, "labels", "line_no"))) == [{}, {"text": '"a, b" ' * 20_000}, {"k": "2"}]
     assert rejected.select("line_no", "reason").collect() == [(4, "bad_time")]
 
@@ -119,8 +118,8 @@ def test_a_failed_exchange_raises_nothing(monkeypatch, failure, expected):
     def refuse(request, timeout):
         raise failure
 
-    monkeypatch.setattr(http, "urlopen", refuse)
-    assert http.send(Request("https://a.invalid"), 1) == expected
+    monkeypatch.setattr(fetching, "urlopen", refuse)
+    assert fetching.send(Request("https://a.invalid"), 1) == expected
 
 
 def test_endpoints_and_credentials_are_run_time_settings(spark, monkeypatch):

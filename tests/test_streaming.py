@@ -14,11 +14,9 @@ from tests.comparison import assert_same_rows
 from tests.rows import START, column, points_of
 from tidegauge.model import POINT_SCHEMA
 from tidegauge.plans.catalog import JOBS
-from tidegauge.sinks.batch_log import BatchLog
-from tidegauge.sinks.merged_table import MergedTable
-from tidegauge.streaming.alerts import Incidents
-from tidegauge.streaming.replay import replay
-from tidegauge.streaming.rolling import RollingAlerts
+from tidegauge.sinks.stored_tables import BatchLog, MergedTable
+from tidegauge.streaming.alerts import Incidents, RollingAlerts
+from tidegauge.streaming.ingest import replay
 
 # Each job's streamed table, and the column by which its rows arrive.
 ARRIVALS = {

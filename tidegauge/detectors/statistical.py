@@ -1,18 +1,21 @@
-"""Detectors that compare each value with statistics of its whole group.
-
-Values must be finite or null. A null value or an undefined score is never an anomaly.
-"""
+"""Detectors that rest on a group's statistics: z-scores, fences, percentiles and bands."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.core.lookups import Lookup, join_groups
 from tidegauge.core.quantiles import approximate_quantiles, exact_quantiles
-from tidegauge.core.sequences import Sequences
-from tidegauge.model import METRIC, TOLERANCE, PerMetric
-from tidegauge.operators.scaling import Scaler
+from tidegauge.core.sequences import Sequences, materialised_sequence
+from tidegauge.functions import bucket_start
+from tidegauge.model import METRIC, SERIES, TOLERANCE, PerMetric
+from tidegauge.operators.preparation import Scaler
+
+# Detectors that compare each value with statistics of its whole group.
+#
+# Values must be finite or null. A null value or an undefined score is never an anomaly.
 
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -135,3 +138,44 @@ def percentile_cut(
     )
     above = F.coalesce(F.col(column) - F.col("threshold") > relative_tolerance * F.abs("threshold"), F.lit(False))
     return Lookup(thresholds, by).attach_to(scored).withColumn("is_anomaly", above)
+
+
+# Bands that are fitted once and then used to check new points, and incidents made of their violations.
+
+
+def fit_bands(points: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
+    """The ``mean`` and sample standard deviation ``sd`` of each group whose finite values vary."""
+    moments = points.groupBy(*by).agg(
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("sd"),
+        (F.min("value") < F.max("value")).alias("varies"),
+    )
+    return moments.where(F.col("varies") & (F.col("sd") > 0)).drop("varies")
+
+
+def band_violations(points: DataFrame, bands: Lookup, threshold: float) -> DataFrame:
+    """The points more than ``threshold`` deviations from their mean, with that distance as ``score``."""
+    scored = (
+        bands.attach_to(points, "inner").select(
+            *points.columns, (F.abs(F.col("value") - F.col("mean")) / F.col("sd")).alias("score")
+        )
+    )
+    return scored.where(F.col("score") - threshold > TOLERANCE)
+
+
+def merge_incidents(intervals: DataFrame, gap: timedelta, by: Sequence[str] = SERIES) -> DataFrame:
+    """Join intervals (``start_ts``, ``end_ts``, ``points``, ``score``) that lie less than ``gap`` apart."""
+    # Those that start in the same bucket always belong together, so they are merged before anything is sorted.
+    pieces = intervals.groupBy(*by, bucket_start("start_ts", gap).alias("_bucket")).agg(
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("points").alias("points"),
+        F.max("score").alias("score"),
+    )
+    reached = materialised_sequence(pieces, by, ["_bucket"]).with_highest_before("_reach", "end_ts")
+    opens = F.when(F.col("start_ts") < F.col("_reach") + gap, None).otherwise(F.col("start_ts"))
+    marked = reached.with_columns(_opens=opens).with_nearest(earlier={"_opened": "_opens"}, later={})
+    incidents = marked.rows.groupBy(*by, F.coalesce("_opens", "_opened").alias("start_ts"))
+    return incidents.agg(
+        F.max("end_ts").alias("end_ts"), F.sum("points").alias("points"), F.max("score").alias("score")
+    )

@@ -19,9 +19,9 @@ from tidegauge.core.layouts import Reduction
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import Sequences, materialised_sequence
 from tidegauge.core.tasks import Arrays
-from tidegauge.functions.times import micros
+from tidegauge.functions import micros
 from tidegauge.model import METRIC
-from tidegauge.operators.resampling import future_times
+from tidegauge.operators.cleaning import future_times
 
 # The trend may bend at this many even steps within the first 80% of the history.
 CHANGEPOINTS = 25

@@ -1,12 +1,17 @@
-"""Filling missing cells from their neighbours. Missing means null, and positions count, not time."""
+"""Making series fit for analysis: fill missing cells, choose among repeats, and resample."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.core.columns import quoted
-from tidegauge.core.sequences import Sequences
+from tidegauge.core.sequences import Sequences, lay_out
+from tidegauge.functions import bucket_start, finite, is_finite, micros
+from tidegauge.model import METRIC, SERIES
+
+# Filling missing cells from their neighbours. Missing means null, and positions count, not time.
 
 
 def forward_fill(series: Sequences, columns: Sequence[str]) -> Sequences:
@@ -98,3 +103,84 @@ def fill_profile(
             F.sum("points").alias("points"), *[column.alias(name) for name, column in totals.items()]
         )
     )
+
+
+# Choosing one row among repeats. Copies are merged where they lie, so any number of them is fine.
+
+
+def newest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """Of the rows with equal ``keys``, keep the one that is highest in ``newest_by``."""
+    others = [name for name in rows.columns if name not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*newest_by)).alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(*rows.columns)
+
+
+def latest_writes(samples: DataFrame) -> DataFrame:
+    """Per ``series_ref`` and ``ts``, the finite ``value`` with the highest ``sample_id``."""
+    finite_samples = samples.where(is_finite("value"))
+    return finite_samples.groupBy("series_ref", "ts").agg(F.max_by("value", "sample_id").alias("value"))
+
+
+def first_per_timestamp(points: DataFrame | Sequences, by: Sequence[str] = SERIES) -> Sequences:
+    """Valid series: in time order, with only the lowest ``point_id`` of each ``ts``."""
+    groups = points if isinstance(points, Sequences) else lay_out(points, by)
+    return groups.one_per(["ts"], "point_id", lowest=True)
+
+
+def last_per_second(points: DataFrame, by: Sequence[str] = SERIES) -> Sequences:
+    """Series in time order, with ``ts`` cut to seconds and only the highest ``point_id`` of each."""
+    seconds = points.withColumn("ts", bucket_start("ts", timedelta(seconds=1)))
+    return lay_out(seconds, by).one_per(["ts"], "point_id", lowest=False)
+
+
+# Regular series from irregular points.
+
+# A grid is laid in pieces of this many buckets, so that no row holds a long array.
+_BUCKETS_PER_PIECE = 10_000
+
+
+def bucket_sums(points: DataFrame, every: timedelta, by: Sequence[str] = METRIC) -> DataFrame:
+    """Per group and occupied bucket: the ``total`` and number (``points``) of finite values. Runs on streams too."""
+    buckets = points.groupBy(*by, bucket_start("ts", every).alias("ts"))
+    return buckets.agg(F.sum(finite("value")).alias("total"), F.count(finite("value")).alias("points"))
+
+
+def resample_sum(points: DataFrame, every: timedelta = timedelta(minutes=5), by: Sequence[str] = METRIC) -> DataFrame:
+    """``bucket_sums`` without holes: from each group's first bucket to its last, with 0 for empty ones."""
+    step = micros(every)
+    piece = step * _BUCKETS_PER_PIECE
+    sums = bucket_sums(points, every, by).checkpoint()
+    spans = sums.groupBy(*by).agg(F.unix_micros(F.min("ts")).alias("_first"), F.unix_micros(F.max("ts")).alias("_last"))
+    pieces = (
+        spans.withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(piece)))).repartition(*by, "_start")
+    )
+    grid = pieces.withColumn(
+        "_time", F.explode(F.sequence("_start", F.least("_last", F.col("_start") + (piece - step)), F.lit(step)))
+    )
+    zeros = grid.select(
+        *by, F.timestamp_micros("_time").alias("ts"), F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("points")
+    )
+    return (
+        sums.unionByName(zeros).groupBy(*by, "ts").agg(F.sum("total").alias("total"), F.sum("points").alias("points"))
+    )
+
+
+def future_times(last_times: DataFrame, periods: int, every: timedelta) -> DataFrame:
+    """Replace each row's ``ts`` by the ``periods`` steps that follow it."""
+    steps = last_times.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(periods)))).where(F.col("_step") > 0)
+    return steps.withColumn(
+        "ts", F.timestamp_micros(F.unix_micros("ts") + F.col("_step") * F.lit(micros(every)).cast("long"))
+    ).drop("_step")
+
+
+def future_grid(
+    points: DataFrame, periods: int = 100, every: timedelta = timedelta(seconds=15), by: Sequence[str] = METRIC
+) -> DataFrame:
+    """Each group's distinct times, and ``periods`` more after the last one, marked ``is_future``."""
+    future = future_times(points.groupBy(*by).agg(F.max("ts").alias("ts")), periods, every)
+    return (
+        points.select(*by, "ts")
+        .distinct()
+        .withColumn("is_future", F.lit(False))
+        .unionByName(future.withColumn("is_future", F.lit(True)))
+    )

@@ -1,13 +1,20 @@
-"""Selecting stored series by their labels, and combining series that are aligned in time."""
+"""Queries on stored series: selections, sums and ratios, as-of lookups, counter rates and histogram quantiles."""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.core.sequences import sequence
-from tidegauge.functions.labels import label, label_test, labels_json
-from tidegauge.functions.times import Instant, instant
+from tidegauge.functions import Instant, instant, is_finite, label, label_test, labels_json, matches, micros
+from tidegauge.model import TOLERANCE
+
+# Selecting stored series by their labels, and combining series that are aligned in time.
 
 # A label's name, an operator that ``label_test`` knows, and a text or pattern.
 Matcher = tuple[str, str, str]
@@ -91,3 +98,216 @@ def _label_sets(series: DataFrame) -> DataFrame:
     """A digest of datasource and labels is far shorter to shuffle than the labels themselves."""
     identity = F.to_json(F.array("datasource_uid", labels_json("labels")))
     return series.withColumn("label_set", F.unhex(F.sha2(identity, 256)))
+
+
+# Evaluating series at regular steps: as-of lookups and counter rates.
+#
+# A step looks back over a range. Instead of joining samples with a grid, each sample is sent to the
+# few steps that can see it, so the work follows the samples and idle time costs nothing.
+
+STORED_SERIES = ("series_ref",)
+
+LOOKBACK = timedelta(minutes=5)
+SCRAPE_INTERVAL = timedelta(seconds=15)
+
+# A series is evaluated in slices of this many look-back ranges, so one task never gets all of it.
+_REACHES_PER_SLICE = 32
+
+
+@dataclass(frozen=True)
+class Steps:
+    """Times ``every`` apart, from ``start`` to ``end``. Without a start they are multiples since the epoch."""
+
+    every: timedelta
+    start: Instant | None = None
+    end: Instant | None = None
+
+    @classmethod
+    def at(cls, time: Instant) -> Steps:
+        """A single step."""
+        return cls(timedelta(seconds=1), time, time)
+
+    @classmethod
+    def capped(cls, start: Instant, end: Instant, max_points: int, finest: timedelta = SCRAPE_INTERVAL) -> Steps:
+        """The finest whole-second steps that divide the range into at most ``max_points`` parts."""
+        seconds = math.ceil((micros(end) - micros(start)) / 1e6 / max_points)
+        return cls(max(finest, timedelta(seconds=seconds)), start, end)
+
+    def rate_window(self, scrape_interval: timedelta = SCRAPE_INTERVAL) -> timedelta:
+        """The shortest window that holds four scrapes and misses no increase between two steps."""
+        return max(self.every + scrape_interval, 4 * scrape_interval)
+
+    def time_of(self, index: Column) -> Column:
+        """SQL for the epoch microseconds of the step with that number."""
+        return (micros(self.start) if self.start else 0) + index * F.lit(micros(self.every)).cast("long")
+
+    def seeing(self, samples: DataFrame, reach: timedelta) -> DataFrame:
+        """Keep the samples that lie in ``(step - reach, step]`` for the steps ``_first`` to ``_last``."""
+        every = micros(self.every)
+        origin = micros(self.start) if self.start else 0
+        offset = F.unix_micros("ts") - origin
+        first, last = _floor_div(offset + (every - 1), every), _floor_div(offset + (micros(reach) - 1), every)
+        if self.start:
+            samples = samples.where(F.col("ts") > F.timestamp_micros(F.lit(micros(self.start) - micros(reach))))
+            first = F.greatest(first, F.lit(0))
+        if self.end:
+            samples = samples.where(F.col("ts") <= instant(self.end))
+            last = F.least(last, F.lit((micros(self.end) - origin) // every))
+        return samples.withColumns({"_first": first, "_last": last}).where(F.col("_first") <= F.col("_last"))
+
+    def sliced(self, seen: DataFrame, reach: timedelta) -> DataFrame:
+        """Copy each seen sample to every ``_slice`` of steps that it serves, with only that slice's steps."""
+        size = _REACHES_PER_SLICE * math.ceil(reach / self.every)
+        copies = seen.withColumn(
+            "_slice", F.explode(F.sequence(_floor_div(F.col("_first"), size), _floor_div(F.col("_last"), size)))
+        )
+        return copies.withColumns(
+            {
+                "_first": F.greatest("_first", F.col("_slice") * size),
+                "_last": F.least("_last", (F.col("_slice") + 1) * size - 1),
+            }
+        )
+
+
+def align(
+    samples: DataFrame, steps: Steps, lookback: timedelta = LOOKBACK, by: Sequence[str] = STORED_SERIES
+) -> DataFrame:
+    """Each series' newest finite sample (``sample_ts``, ``value``) at every step ``ts`` that sees one.
+
+    Of samples with equal times, the highest ``sample_id`` counts.
+    """
+    # Of the samples between two steps only the newest can ever be chosen, so the rest aren't shuffled.
+    visible = steps.seeing(samples.where(is_finite("value")), lookback)
+    newest = (
+        visible.groupBy(*by, "_first").agg(
+            F.max("_last").alias("_last"), F.max(F.struct("ts", "sample_id", "value")).alias("_newest")
+        )
+    )
+    following = F.lead("_first").over(Window.partitionBy(*by, "_slice").orderBy("_newest.ts"))
+    current = (
+        steps.sliced(newest, lookback)
+        .withColumn("_last", F.least("_last", following - 1))
+        .where(F.col("_first") <= F.col("_last"))
+    )
+    step_time = F.timestamp_micros(steps.time_of(F.col("_step")))
+    return current.withColumn("_step", F.explode(F.sequence("_first", "_last"))).select(
+        *by, step_time.alias("ts"), F.col("_newest.ts").alias("sample_ts"), F.col("_newest.value").alias("value")
+    )
+
+
+def value_at(
+    samples: DataFrame, time: Instant, lookback: timedelta = LOOKBACK, by: Sequence[str] = STORED_SERIES
+) -> DataFrame:
+    """``ts`` and ``value`` of each series' newest finite sample in ``(time - lookback, time]``."""
+    visible = Steps.at(time).seeing(samples.where(is_finite("value")), lookback)
+    newest = visible.groupBy(*by).agg(F.max(F.struct("ts", "sample_id", "value")).alias("_newest"))
+    return newest.select(*by, "_newest.ts", "_newest.value")
+
+
+def rate(
+    samples: DataFrame, steps: Steps, window: timedelta | None = None, by: Sequence[str] = STORED_SERIES
+) -> DataFrame:
+    """The per-second ``rate`` of counters at every step ``ts`` whose window holds two ``samples`` or more.
+
+    A decrease is a reset, so the value before it is added to the ``increase``. The increase is then
+    stretched to the window's edges, unless the series seems to start or end inside the window, and
+    never back past the moment at which the counter was zero. Times must not repeat within a series.
+    """
+    window = window or steps.rate_window()
+    width, end = micros(window), steps.time_of(F.col("_step"))
+    sliced = steps.sliced(steps.seeing(samples, window), window).withColumn("_time", F.unix_micros("ts"))
+    in_order = Window.partitionBy(*by, "_slice").orderBy("_time")
+    paired = sliced.withColumns(
+        {"_earlier": F.lag("value").over(in_order), "_earlier_time": F.lag("_time").over(in_order)}
+    )
+    windows = paired.withColumn("_step", F.explode(F.sequence("_first", "_last"))).groupBy(*by, "_slice", "_step")
+    totals = windows.agg(
+        F.count("*").cast("int").alias("samples"),
+        F.min_by("value", "_time").alias("first_value"),
+        (
+            F.max_by("value", "_time")
+            - F.min_by("value", "_time")
+            + F.sum(
+                F.when(
+                    (F.col("value") < F.col("_earlier")) & (F.col("_earlier_time") > end - width), F.col("_earlier")
+                ).otherwise(0)
+            )
+        ).alias("increase"),
+        (F.max("_time") - F.min("_time")).alias("span"),
+        (F.min("_time") - (end - width)).alias("to_start"),
+        (end - F.max("_time")).alias("to_end"),
+    )
+
+    def extension(to_edge: Column) -> Column:
+        # Whole microseconds keep the comparison with 1.1 mean gaps exact.
+        return F.when(
+            10 * to_edge * (F.col("samples") - 1) >= 11 * F.col("span"), F.col("span") / (F.col("samples") - 1) / 2
+        ).otherwise(to_edge)
+
+    to_zero = F.when(
+        (F.col("increase") > 0) & (F.col("first_value") >= 0), F.col("span") * F.col("first_value") / F.col("increase")
+    )
+    covered = F.col("span") + F.least(extension(F.col("to_start")), to_zero) + extension(F.col("to_end"))
+    return totals.where(F.col("samples") >= 2).select(
+        *by,
+        F.timestamp_micros(end).alias("ts"),
+        "samples",
+        "increase",
+        (F.col("increase") * covered / F.col("span") / window.total_seconds()).alias("rate"),
+    )
+
+
+def rate_at(samples: DataFrame, time: Instant, window: timedelta, by: Sequence[str] = STORED_SERIES) -> DataFrame:
+    """``rate`` at a single instant."""
+    return rate(samples, Steps.at(time), window, by).drop("ts")
+
+
+def _floor_div(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
+
+
+# Quantiles from cumulative histograms, whose buckets are series with an upper bound ``le``.
+
+_BOUND = r"\+Inf|[0-9]+(?:\.[0-9]+)?"
+
+
+def histogram_quantiles(points: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group its ``total``, the rate of the unbounded bucket, and a column for each named quantile.
+
+    A bucket's rate is the sum of its series' mean values, raised to zero and to the rates below it. A
+    quantile is interpolated within its bucket; in the unbounded one it is the highest finite bound. Groups
+    without a finite bound, or without a positive total, give no row.
+    """
+    bounded = points.where(matches("le", _BOUND)).withColumn("bound", F.col("le").try_cast("double"))
+    means = bounded.groupBy(*by, "bound", "series_id").agg(F.avg("value").alias("rate"))
+    rising = Window.partitionBy(*by).orderBy("bound")
+    buckets = means.groupBy(*by, "bound").agg(F.greatest(F.sum("rate"), F.lit(0)).alias("rate"))
+    buckets = buckets.withColumns(
+        {"rate": F.max("rate").over(rising), "total": F.max("rate").over(Window.partitionBy(*by))}
+    )
+    buckets = buckets.withColumns(
+        {"low": F.lag("bound", 1, 0.0).over(rising), "low_rate": F.lag("rate", 1, 0.0).over(rising)}
+    )
+
+    def quantile(share: float) -> Column:
+        target = share * F.col("total")
+        inside = (
+            F.col("low")
+            + (
+                (F.col("bound") - F.col("low"))
+                * F.try_divide(target - F.col("low_rate"), F.col("rate") - F.col("low_rate"))
+            )
+        )
+        reaches = F.col("rate") >= target * (1 - TOLERANCE)
+        return F.min_by(
+            F.when(F.col("bound") == float("inf"), F.col("low")).otherwise(inside), F.when(reaches, F.col("bound"))
+        )
+
+    found = {name: quantile(share) for name, share in quantiles.items()}
+    is_whole = (F.max("bound") == float("inf")) & (F.count("*") > 1) & (F.max("total") > 0)
+    groups = buckets.groupBy(*by).agg(
+        F.max("total").alias("total"),
+        *[column.alias(name) for name, column in found.items()],
+        is_whole.alias("_is_whole"),
+    )
+    return groups.where(F.col("_is_whole")).drop("_is_whole")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.sequences import materialised_sequence, sequence
 from tidegauge.core.workspace import concurrently, output_folder
-from tidegauge.functions.numbers import finite, is_finite, parse_digits
+from tidegauge.functions import finite, is_finite, parse_digits
 from tidegauge.model import LABELS, METRIC, POINT, POINT_IDS, SERIES, TEXT_LABELS
-from tidegauge.operators import cleaning, columns, reports, resampling
-from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
-from tidegauge.operators.stacking import stack_points
+from tidegauge.operators import cleaning, reports, reshaping
+from tidegauge.operators.cleaning import first_per_timestamp, last_per_second
+from tidegauge.operators.reshaping import stack_points
 from tidegauge.session import configure
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sources import metric_csv
+from tidegauge.sources import text_formats
 from tidegauge.sources.tables import METRIC_FILES, METRIC_POINTS
 
 STATUS = "http_status_code"
@@ -29,7 +29,7 @@ def read_metric_csv(
     be read go to ``rejected_lines``.
     """
     configure(spark)
-    samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
+    samples, rejected = text_formats.parse_records(_records(spark, data_dir, csv_folder))
     rejected.write.parquet(f"{output_folder(spark, output_dir)}/rejected_lines", mode="overwrite")
     return samples.drop("datasource_uid", "label_map")
 
@@ -37,7 +37,7 @@ def read_metric_csv(
 def infer_csv_column_types(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
     """Find the numeric columns of each metric file, and the range of their numbers."""
     configure(spark)
-    inferred = metric_csv.infer_column_types(_records(spark, data_dir, csv_folder))
+    inferred = text_formats.infer_column_types(_records(spark, data_dir, csv_folder))
     counts = ("cells", "missing", "numbers", "inferred_type", "min_number", "max_number")
     return inferred.select("file_id", "column_pos", "column_name", *counts)
 
@@ -52,7 +52,7 @@ def clean_metric_files(
     """
     configure(spark)
     out = output_folder(spark, output_dir)
-    samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
+    samples, rejected = text_formats.parse_records(_records(spark, data_dir, csv_folder))
     series = materialised_sequence(samples.drop("label_map"), ["file_id", "labels"], ["ts", "row_no"])
     cleaned = cleaning.clean(series.with_columns(was_missing=F.col("value").isNull())).rows.checkpoint()
     missing = cleaned.groupBy("file_id", "metric").agg(
@@ -81,7 +81,7 @@ def points_from_files(
     """
     configure(spark)
     out = output_folder(spark, output_dir)
-    samples, rejected = metric_csv.parse_records(_records(spark, data_dir, csv_folder))
+    samples, rejected = text_formats.parse_records(_records(spark, data_dir, csv_folder))
     rejected.write.parquet(f"{out}/rejected_lines", mode="overwrite")
     points = stack_points(samples, ["file_id", "row_no"])
     path = f"{out}/metric_points.parquet"
@@ -184,8 +184,8 @@ def numeric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points that have a value as a purely numeric table, for tools that take no text."""
     configure(spark)
     table = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet").where(is_finite("value"))
-    renamed = columns.project(table, [*POINT, STATUS, "le"], {STATUS: "status", "le": "bucket_bound"})
-    return columns.coerce_numeric(renamed, ["value", "status", "bucket_bound"])
+    renamed = reshaping.project(table, [*POINT, STATUS, "le"], {STATUS: "status", "le": "bucket_bound"})
+    return reshaping.coerce_numeric(renamed, ["value", "status", "bucket_bound"])
 
 
 def resample_sum(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
@@ -197,7 +197,7 @@ def resample_sum(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFr
         .select(*POINT)
         .withColumn("value", finite("value"))
     )
-    return resampling.resample_sum(points, timedelta(minutes=minutes))
+    return cleaning.resample_sum(points, timedelta(minutes=minutes))
 
 
 def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +223,6 @@ def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def _records(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
     """The lines of the CSV files under ``csv_folder`` or, without one, in the table ``metric_files``."""
     if csv_folder:
-        return metric_csv.folder_records(spark, csv_folder)
+        return text_formats.folder_records(spark, csv_folder)
     files = spark.read.schema(METRIC_FILES).parquet(f"{data_dir}/metric_files.parquet")
-    return metric_csv.table_records(files)
+    return text_formats.table_records(files)

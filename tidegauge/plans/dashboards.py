@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.workspace import output_folder
-from tidegauge.functions.times import Instant, to_epoch
+from tidegauge.functions import Instant, to_epoch
 from tidegauge.plans import defaults
 from tidegauge.session import configure
 from tidegauge.sources import dashboards
-from tidegauge.sources.http import AnswerSource, LiveAnswers
-from tidegauge.sources.recorded import latest_recorded
+from tidegauge.sources.fetching import AnswerSource, LiveAnswers, latest_recorded
+from tidegauge.sources.json_formats import RESULTS, failures, raise_on_failure, range_points_or_blank, triage
 from tidegauge.sources.requests import HISTORY_STEP_S, history_requests
-from tidegauge.sources.responses import failures, raise_on_failure, triage
-from tidegauge.sources.results import RESULTS, range_points_or_blank
 from tidegauge.sources.tables import DASHBOARD_DOCS, DASHBOARD_INDEX, DATASOURCES, QUERY_RESPONSES
 
 REQUESTS_PER_SERVICE = f"sum({defaults.DURATION_COUNT}) by(service_name)"

@@ -10,13 +10,10 @@ from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import output_folder
 from tidegauge.detectors import statistical, temporal
-from tidegauge.functions.numbers import finite, is_finite
-from tidegauge.functions.times import bucket_start
+from tidegauge.functions import bucket_start, finite, is_finite
 from tidegauge.model import LABELS, METRIC, POINT, SERIES, TOLERANCE, PerMetric
 from tidegauge.operators import reports
-from tidegauge.operators.cleaning import clean
-from tidegauge.operators.deduplication import first_per_timestamp, last_per_second
-from tidegauge.operators.resampling import resample_sum
+from tidegauge.operators.cleaning import clean, first_per_timestamp, last_per_second, resample_sum
 from tidegauge.plans import defaults
 from tidegauge.session import configure
 from tidegauge.sources.dashboards import runnable_targets

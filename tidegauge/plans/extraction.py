@@ -9,28 +9,36 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.files import Folder
 from tidegauge.core.workspace import concurrently, output_folder
-from tidegauge.functions.times import Instant
-from tidegauge.operators.deduplication import newest_per_key
-from tidegauge.operators.stacking import stack_points
+from tidegauge.functions import Instant
+from tidegauge.operators.cleaning import newest_per_key
+from tidegauge.operators.reshaping import stack_points
 from tidegauge.plans import defaults
 from tidegauge.session import configure
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.ledger import Ledger
-from tidegauge.sinks.merged_table import MergedTable
-from tidegauge.sources import crawl, requests
+from tidegauge.sinks.stored_tables import MergedTable
+from tidegauge.sources import fetching, requests
 from tidegauge.sources.dashboards import DASHBOARD, runnable_targets
-from tidegauge.sources.frames import (
+from tidegauge.sources.fetching import (
+    AnswerSource,
+    Ledger,
+    LiveAnswers,
+    latest_readable,
+    latest_recorded,
+    retried_until_readable,
+)
+from tidegauge.sources.json_formats import (
     FRAME_STATUS,
     INSTANT_QUERY,
     RANGE_QUERY,
+    failures,
     flatten_frames,
     frame_points,
     having_points,
+    listed_metrics,
+    raise_on_failure,
     response_frames,
+    triage,
 )
-from tidegauge.sources.http import AnswerSource, LiveAnswers
-from tidegauge.sources.recorded import latest_readable, latest_recorded, retried_until_readable
-from tidegauge.sources.responses import failures, listed_metrics, raise_on_failure, triage
 from tidegauge.sources.tables import (
     DASHBOARD_DOCS,
     DASHBOARD_INDEX,
@@ -245,26 +253,26 @@ def live_metric_scan(
     scrapes = spark.read.schema(SCRAPE_TEXTS).parquet(f"{data_dir}/scrape_texts.parquet")
     source = source or LiveAnswers.from_settings(spark)
 
-    def source_for(kind: crawl.RequestKind) -> AnswerSource:
+    def source_for(kind: fetching.RequestKind) -> AnswerSource:
         if source is not None:
             return source
-        if kind == crawl.DASHBOARDS:
+        if kind == fetching.DASHBOARDS:
             documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
             recorded = documents.withColumn("response_id", F.col("dashboard_id"))
-        elif kind == crawl.NAMES:
+        elif kind == fetching.NAMES:
             recorded = names.withColumn("response_id", F.col("run_id"))
-        elif kind == crawl.FRAMES:
+        elif kind == fetching.FRAMES:
             recorded = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
-        elif kind == crawl.SCRAPES:
+        elif kind == fetching.SCRAPES:
             recorded = scrapes.distinct().withColumn("response_id", F.col("scrape_id"))
         else:
             answers = spark.read.schema(QUERY_RESPONSES).parquet(f"{data_dir}/query_responses.parquet")
-            recorded = answers.where(F.col("query_kind") == ("range" if kind == crawl.RANGES else "instant"))
+            recorded = answers.where(F.col("query_kind") == ("range" if kind == fetching.RANGES else "instant"))
         return latest_recorded(kind.with_subject(recorded), ["subject"])
 
     out = output_folder(spark, output_dir)
     _report_mistyped(requests.with_run_bounds(names), out)
-    scan = crawl.Crawl(source_for, f"{out}/answers")
+    scan = fetching.Crawl(source_for, f"{out}/answers")
     branches = concurrently(
         spark,
         lambda: scan.dashboards(index, start, end),

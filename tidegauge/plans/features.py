@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import output_folder
-from tidegauge.functions.numbers import finite, is_finite, parse_digits
-from tidegauge.functions.times import Instant, instant
+from tidegauge.functions import Instant, finite, instant, is_finite, parse_digits
 from tidegauge.model import LABELS, METRIC, OTHER_LABELS, POINT, POINT_IDS, PerMetric
-from tidegauge.operators import auto_features as automatic
-from tidegauge.operators import splits
-from tidegauge.operators.deduplication import first_per_timestamp
-from tidegauge.operators.encoding import FeatureEncoder
+from tidegauge.operators import preparation
+from tidegauge.operators.cleaning import first_per_timestamp
 from tidegauge.operators.pca import principal_components
+from tidegauge.operators.preparation import FeatureEncoder, Scaler
 from tidegauge.operators.reports import first_rows
-from tidegauge.operators.scaling import Scaler
 from tidegauge.plans import defaults
 from tidegauge.session import configure
 from tidegauge.sources.tables import METRIC_POINTS
@@ -76,7 +73,7 @@ def auto_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("status", parse_digits("http_status_code"))
         .withColumn(OTHER_LABELS, F.from_json(OTHER_LABELS, "map<string, string>"))
     )
-    prepared = automatic.auto_features(points, defaults.TABLE_FEATURES)
+    prepared = preparation.auto_features(points, defaults.TABLE_FEATURES)
     rows = prepared.with_squared_length(
         categories=F.transform("categories", lambda c: F.concat(c["name"], F.lit("="), c["text"]))
     )
@@ -104,7 +101,7 @@ def chronological_split(
     )
     order = ["ts", "point_id"]
     first_rows(points, order).write.parquet(f"{output_folder(spark, output_dir)}/preview", mode="overwrite")
-    split = splits.chronological_split(sequence(points, METRIC, order), train)
+    split = preparation.chronological_split(sequence(points, METRIC, order), train)
     return split.rows.select(*POINT, (F.col("pos") + 1).alias("pos"), "split")
 
 
@@ -117,7 +114,7 @@ def random_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: in
         .select(*POINT)
         .withColumn("value", finite("value"))
     )
-    return splits.random_split(points.select(*POINT_IDS), test, seed)
+    return preparation.random_split(points.select(*POINT_IDS), test, seed)
 
 
 def sequence_windows(spark: SparkSession, data_dir: str, length: int | PerMetric = defaults.INPUT_WINDOW) -> DataFrame:
@@ -130,8 +127,8 @@ def sequence_windows(spark: SparkSession, data_dir: str, length: int | PerMetric
         .where(is_finite("value"))
     )
     series = first_per_timestamp(points)
-    windows = splits.input_windows(series, length)
-    split = splits.chronological_split(windows)
+    windows = preparation.input_windows(series, length)
+    split = preparation.chronological_split(windows)
     return split.rows.select(*POINT_IDS, "inputs", F.col("value").alias("target"), "split")
 
 

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from tidegauge.core.sequences import Sequences, materialised_sequence
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.statistical import band_violation, flag_outside_band, percentile_cut
-from tidegauge.forecasting import additive, arima, decomposition, diagnostics, errors, lstm
-from tidegauge.functions.numbers import finite, is_finite
-from tidegauge.functions.times import Instant, instant
+from tidegauge.forecasting import additive, arima, decomposition, one_step
+from tidegauge.functions import Instant, finite, instant, is_finite
 from tidegauge.model import METRIC, POINT, POINT_IDS, PerMetric
 from tidegauge.operators import reports
-from tidegauge.operators.deduplication import first_per_timestamp
-from tidegauge.operators.resampling import future_grid, resample_sum
-from tidegauge.operators.splits import chronological_split
+from tidegauge.operators.cleaning import first_per_timestamp, future_grid, resample_sum
+from tidegauge.operators.preparation import chronological_split
 from tidegauge.plans import defaults
 from tidegauge.plans.defaults import HOURLY_PERIOD
 from tidegauge.session import configure
@@ -63,7 +61,7 @@ def residual_acf(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD
         .where(is_finite("value"))
     )
     parts = decomposition.stl(first_per_timestamp(points), period)
-    correlations = diagnostics.autocorrelations(parts, lags=lags)
+    correlations = decomposition.autocorrelations(parts, lags=lags)
     return correlations.select("metric", "series_id", "lag", "acf", "points")
 
 
@@ -77,7 +75,7 @@ def residual_pacf(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIO
         .where(is_finite("value"))
     )
     parts = decomposition.stl(first_per_timestamp(points), period)
-    correlations = diagnostics.autocorrelations(parts, lags=lags)
+    correlations = decomposition.autocorrelations(parts, lags=lags)
     return correlations.select("metric", "series_id", "lag", "pacf")
 
 
@@ -91,7 +89,7 @@ def residual_stationarity_test(spark: SparkSession, data_dir: str, period: int =
         .where(is_finite("value"))
     )
     parts = decomposition.stl(first_per_timestamp(points), period)
-    tests = diagnostics.stationarity_test(parts)
+    tests = decomposition.stationarity_test(parts)
     return tests.select("metric", "series_id", "statistic", "lags_used", "observations", "p_value")
 
 
@@ -224,7 +222,7 @@ def forecast_error_anomalies(spark: SparkSession, data_dir: str, quantile: float
         .where(is_finite("value"))
     )
     series = first_per_timestamp(points)
-    verdicts = errors.forecast_error(errors.previous_value_forecast(series), quantile)
+    verdicts = one_step.forecast_error(one_step.previous_value_forecast(series), quantile)
     return verdicts.select(*POINT_IDS, *ERROR, "test_cut", "train_cut", "is_anomaly", "above_train_cut")
 
 
@@ -238,7 +236,7 @@ def error_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataF
         .where(is_finite("value"))
     )
     series = first_per_timestamp(points)
-    measured = errors.absolute_errors(errors.previous_value_forecast(series))
+    measured = one_step.absolute_errors(one_step.previous_value_forecast(series))
     return reports.histogram(
         measured.select("metric", "split", "abs_error").checkpoint(), "abs_error", bins, ["metric", "split"]
     )
@@ -257,7 +255,7 @@ def lstm_forecast_anomalies(
     The losses per epoch go to ``losses``.
     """
     configure(spark)
-    training = replace(lstm.TRAINING, batch_size=batch_size)
+    training = replace(one_step.TRAINING, batch_size=batch_size)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -265,10 +263,10 @@ def lstm_forecast_anomalies(
         .where(is_finite("value"))
     )
     series = first_per_timestamp(points)
-    predictions, losses = lstm.lstm_forecast(series, length, training=training)
+    predictions, losses = one_step.lstm_forecast(series, length, training=training)
     verdicts, _ = concurrently(
         spark,
-        lambda: percentile_cut(errors.absolute_errors(predictions), quantile, column="abs_error"),
+        lambda: percentile_cut(one_step.absolute_errors(predictions), quantile, column="abs_error"),
         lambda: losses.write.parquet(f"{output_folder(spark, output_dir)}/losses", mode="overwrite"),
     )
     return verdicts.select(*POINT_IDS, *ERROR, "is_anomaly")

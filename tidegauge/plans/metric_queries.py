@@ -10,15 +10,11 @@ from tidegauge.core.columns import quoted
 from tidegauge.core.sequences import largest_group
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.statistical import zscore
-from tidegauge.functions.labels import label, labels_json
-from tidegauge.functions.numbers import finite, is_finite
-from tidegauge.functions.times import Instant, bucket_start
+from tidegauge.functions import Instant, bucket_start, finite, is_finite, label, labels_json
 from tidegauge.model import LABELS, METRIC, POINT, TOLERANCE
-from tidegauge.operators import columns, selection
-from tidegauge.operators.deduplication import latest_writes
-from tidegauge.operators.histograms import histogram_quantiles
-from tidegauge.operators.selection import Matcher
-from tidegauge.operators.steps import Steps, align, rate, rate_at, value_at
+from tidegauge.operators import reshaping, selection
+from tidegauge.operators.cleaning import latest_writes
+from tidegauge.operators.selection import Matcher, Steps, align, histogram_quantiles, rate, rate_at, value_at
 from tidegauge.plans.defaults import (
     CALLS,
     DURATION_BUCKET,
@@ -157,7 +153,7 @@ def widen_labels(
         points_of=lambda rendered: samples.join(rendered, "series_ref"),
         order=["series_ref", "sample_id"],
     )
-    wide = columns.widen_labels(series, names)
+    wide = reshaping.widen_labels(series, names)
     return samples.join(wide, "series_ref").select("sample_id", "metric", "ts", "value", *map(quoted, names))
 
 

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.files import EXACT_TIMES, Folder
 from tidegauge.core.workspace import concurrently, output_folder
-from tidegauge.functions.numbers import parse_decimal
-from tidegauge.functions.times import utc_clock, utc_day
+from tidegauge.functions import parse_decimal, utc_clock, utc_day
 from tidegauge.session import configure
-from tidegauge.sources import exposition, frames, results
+from tidegauge.sources import json_formats, text_formats
 from tidegauge.sources.dashboards import DASHBOARD
-from tidegauge.sources.responses import NAME_LIST, documents, failures, raise_on_failure, triage, triage_pages
+from tidegauge.sources.json_formats import NAME_LIST, documents, failures, raise_on_failure, triage, triage_pages
 from tidegauge.sources.tables import FRAME_RESPONSES, QUERY_RESPONSES, SCHEMAS, SCRAPE_TEXTS
 
 # The JSON fetch tables, with their id column and the format of their bodies.
 FETCH_TABLES = {
     "dashboard_docs": ("dashboard_id", DASHBOARD),
     "name_responses": ("run_id", NAME_LIST),
-    "frame_responses": ("response_id", frames.FRAME_STATUS),
-    "query_responses": ("response_id", results.RESULTS),
+    "frame_responses": ("response_id", json_formats.FRAME_STATUS),
+    "query_responses": ("response_id", json_formats.RESULTS),
 }
 
 
@@ -28,7 +27,7 @@ def flatten_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the range and instant frames of all rate answers into samples, retries included."""
     configure(spark)
     responses = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
-    points = frames.flatten_frames(responses, [frames.RANGE_QUERY, frames.INSTANT_QUERY])
+    points = json_formats.flatten_frames(responses, [json_formats.RANGE_QUERY, json_formats.INSTANT_QUERY])
     return points.select(
         "response_id", "ref_id", "frame_pos", "point_pos", "datasource_uid", "metric", "labels", "ts", "value"
     )
@@ -46,13 +45,13 @@ def flatten_instant_results(spark: SparkSession, data_dir: str, output_dir: str
         .parquet(f"{data_dir}/query_responses.parquet")
         .where(F.col("query_kind") == "instant")
     )
-    failed, got_through = failures(answers, results.RESULTS), F.col("http_status").eqNullSafe(200)
+    failed, got_through = failures(answers, json_formats.RESULTS), F.col("http_status").eqNullSafe(200)
     concurrently(
         spark,
         lambda: failed.where(~got_through).write.parquet(f"{out}/failed_connections", mode="overwrite"),
         lambda: failed.where(got_through).write.parquet(f"{out}/failed_queries", mode="overwrite"),
     )
-    return results.flatten_instant(answers).select("response_id", "result_pos", "metric", "labels", "ts", "value")
+    return json_formats.flatten_instant(answers).select("response_id", "result_pos", "metric", "labels", "ts", "value")
 
 
 def flatten_range_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def flatten_range_results(spark: SparkSession, data_dir: str) -> DataFrame:
         .parquet(f"{data_dir}/query_responses.parquet")
         .where(F.col("query_kind") == "range")
     )
-    points = results.flatten_range(answers)
+    points = json_formats.flatten_range(answers)
     return points.select("response_id", "result_pos", "point_pos", "metric", "labels", "ts", "value")
 
 
@@ -89,14 +88,14 @@ def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str
         days = answers.select(F.min("day"), F.max("day")).first()
         exported = spark.read.schema(schema).json(path).where(F.col("day").between(*days))
         new = answers.join(exported, "response_id", "anti")
-    snapshots = documents(new, results.RAW_RESULTS).select(
+    snapshots = documents(new, json_formats.RAW_RESULTS).select(
         "response_id",
         "expr",
         "day",
         F.coalesce("doc.data.result", F.array()).alias("result"),
         F.date_format(utc_clock("fetched_at"), "yyyyMMddHHmmss").alias("snapshot_key"),
     )
-    unreadable = failures(answers.drop("day"), results.RAW_RESULTS).where(F.col("verdict") != "query_error")
+    unreadable = failures(answers.drop("day"), json_formats.RAW_RESULTS).where(F.col("verdict") != "query_error")
     concurrently(
         spark,
         lambda: snapshots.hint("rebalance", *layout).write.partitionBy(*layout).json(path, mode="append"),
@@ -104,7 +103,7 @@ def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str
     )
 
     stored = spark.read.schema(schema).json(path)
-    stored = stored.withColumn("result", F.col("result").try_cast(results.RESULT_LIST))
+    stored = stored.withColumn("result", F.col("result").try_cast(json_formats.RESULT_LIST))
     stored = stored.withColumn(
         "numbers", F.array_compact(F.transform("result.value", lambda pair: parse_decimal(F.get(pair, 1))))
     )
@@ -132,7 +131,7 @@ def exposition_to_json(spark: SparkSession, data_dir: str, output_dir: str | Non
     configure(spark)
     out = output_folder(spark, output_dir)
     scrapes = spark.read.schema(SCRAPE_TEXTS).parquet(f"{data_dir}/scrape_texts.parquet")
-    entries = exposition.key_values(exposition.page_lines(scrapes), ["scrape_id"])
+    entries = text_formats.key_values(text_formats.page_lines(scrapes), ["scrape_id"])
     objects = entries.groupBy("scrape_id").agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("entry_key", "entry_value")))).alias("entries")
     )
@@ -153,7 +152,7 @@ def parse_exposition_samples(spark: SparkSession, data_dir: str, output_dir: str
     configure(spark)
     out = output_folder(spark, output_dir)
     scrapes = spark.read.schema(SCRAPE_TEXTS).parquet(f"{data_dir}/scrape_texts.parquet")
-    samples, rejected = exposition.parse_samples(exposition.page_lines(scrapes, in_pieces=True))
+    samples, rejected = text_formats.parse_samples(text_formats.page_lines(scrapes, in_pieces=True))
     rejected.select("scrape_id", "line_no", "line", "reason").write.parquet(f"{out}/rejected_lines", mode="overwrite")
     return samples.select("scrape_id", "line_no", "metric", "labels", "ts", "value")
 

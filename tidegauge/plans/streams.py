@@ -15,18 +15,15 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.files import store_once
 from tidegauge.core.workspace import output_folder
-from tidegauge.detectors.bands import fit_bands
 from tidegauge.detectors.forest import ForestModel, IsolationForest
-from tidegauge.functions.numbers import is_finite
-from tidegauge.functions.times import Instant, bucket_start, instant
+from tidegauge.detectors.statistical import fit_bands
+from tidegauge.functions import Instant, bucket_start, instant, is_finite
 from tidegauge.model import POINT
 from tidegauge.plans import defaults
 from tidegauge.session import configure
 from tidegauge.sources.tables import FRAME_RESPONSES, METRIC_POINTS, RAW_SAMPLES, SERIES_LABELS
-from tidegauge.streaming.alerts import ForestVerdicts, Incidents
-from tidegauge.streaming.ingest import CounterRates, FrameIngest, LatestSamples, ServiceSums
-from tidegauge.streaming.replay import replay
-from tidegauge.streaming.rolling import RollingAlerts
+from tidegauge.streaming.alerts import ForestVerdicts, Incidents, RollingAlerts
+from tidegauge.streaming.ingest import CounterRates, FrameIngest, LatestSamples, ServiceSums, replay
 
 
 def stream_frame_ingest(

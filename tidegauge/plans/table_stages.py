@@ -7,7 +7,7 @@ from tidegauge.core.sequences import materialised_sequence
 from tidegauge.detectors.statistical import sigma_band
 from tidegauge.model import PerMetric
 from tidegauge.operators.cleaning import clean
-from tidegauge.operators.stacking import SERIES_IDENTITY
+from tidegauge.operators.reshaping import SERIES_IDENTITY
 from tidegauge.sinks.csv_tables import CsvTables
 
 

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.combined import forest_verdicts, neighbour_verdicts
-from tidegauge.functions.numbers import finite, parse_digits
+from tidegauge.functions import finite, parse_digits
 from tidegauge.model import PerMetric
-from tidegauge.operators.auto_features import auto_features
-from tidegauge.operators.stacking import SERIES_IDENTITY, number_points
+from tidegauge.operators.preparation import auto_features
+from tidegauge.operators.reshaping import SERIES_IDENTITY, number_points
 from tidegauge.plans import defaults, extraction, table_stages
 from tidegauge.session import configure
-from tidegauge.sources import metric_csv
-from tidegauge.sources.frames import frame_points, response_frames
+from tidegauge.sources import text_formats
+from tidegauge.sources.json_formats import frame_points, response_frames
 from tidegauge.sources.tables import FRAME_RESPONSES, METRIC_FILES
 
 ORIGIN = ("source", "source_id", "pos")
@@ -54,7 +54,7 @@ def all_label_anomalies(
         }
     )
     files = spark.read.schema(METRIC_FILES).parquet(f"{data_dir}/metric_files.parquet")
-    lines, _ = metric_csv.parse_records(metric_csv.table_records(files))
+    lines, _ = text_formats.parse_records(text_formats.table_records(files))
     exported = lines.withColumns({"source": F.lit("files"), "source_id": F.col("file_id"), "pos": F.col("row_no")})
 
     stacked = number_points(fetched.select(*SAMPLE).union(exported.select(*SAMPLE)), ORIGIN)

@@ -14,10 +14,9 @@ from pyspark.sql.types import StructType
 
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import concurrently
-from tidegauge.functions.text import csv_line
-from tidegauge.functions.times import parse_time, utc_clock
+from tidegauge.functions import csv_line, parse_time, utc_clock
 from tidegauge.session import core_count
-from tidegauge.sources.metric_csv import TITLES, WRITTEN_CSV
+from tidegauge.sources.text_formats import TITLES, WRITTEN_CSV
 
 _LAYOUT = "keys array<string>, leading string"
 

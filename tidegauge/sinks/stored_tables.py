@@ -1,14 +1,52 @@
-"""A stored table that is updated by appending changes, so that a batch costs what the batch holds."""
+"""Stored tables that batches add to, so that a batch can be delivered again without harm."""
 
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tidegauge.core.files import Folder, no_rows
 
+# An append-only table for streams.
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """Each micro-batch has folders of its own, so one that is delivered again only replaces itself."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: Sequence[str] = ()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).alias("batch_id"))
+        layout = [*self.partition_by, "batch_id"]
+        Folder(self.spark, self.path).create()
+        (
+            numbered.hint("rebalance", *layout)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*layout)
+            .parquet(self.path, mode="overwrite")
+        )
+
+    def read(self) -> DataFrame:
+        """The rows of all batches; none before the first."""
+        if not Folder(self.spark, self.path).exists():
+            return no_rows(self.spark, self.schema)
+        schema = StructType.fromDDL(self.schema)
+        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        # A folder name can't tell empty text from null, and partition columns are never null.
+        texts = [name for name in self.partition_by if isinstance(schema[name].dataType, StringType)]
+        return rows.fillna("", texts) if texts else rows
+
+
+# A stored table that is updated by appending changes, so that a batch costs what the batch holds.
+
 # This many segments of equal rank are compacted into one of the next rank.
 FAN_IN = 8
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.text import metric_prefix
-from tidegauge.sources.responses import BodyFormat, documents, triage, without_answer
+from tidegauge.functions import metric_prefix
+from tidegauge.sources.json_formats import BodyFormat, documents, triage, without_answer
 
 # What is shown in place of an absent member.
 NO_TITLE = "Unnamed Panel"

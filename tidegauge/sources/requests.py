@@ -7,9 +7,9 @@ Each builder keeps its input columns and appends ``server`` (the name of an endp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.times import Instant, instant, parse_time, to_epoch
+from tidegauge.functions import Instant, instant, parse_time, to_epoch
 from tidegauge.sources.dashboards import current_datasources
-from tidegauge.sources.frames import INSTANT_QUERY, RANGE_QUERY
+from tidegauge.sources.json_formats import INSTANT_QUERY, RANGE_QUERY
 
 DASHBOARD_SERVER, METRIC_STORE, SCRAPE_TARGET = "dashboards", "store", "scrape"
 

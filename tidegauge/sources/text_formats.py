@@ -1,11 +1,6 @@
-"""CSV exports of one metric each, with the columns ``Time``, ``Value`` and that file's own labels.
-
-Spark's CSV reader applies one schema to all files. Here each line is paired with the header of its
-file instead, so any number of layouts load in one job. ``table_records`` and ``folder_records``
-give such *records*: ``file_id``, ``file_name``, ``datasource_uid``, ``metric``, ``header``, ``row_no``,
-``line`` and ``cells``. ``row_no`` is 0 for the header and counts the non-empty lines after it.
-"""
+"""Samples from line-based text: scraped exposition pages and CSV exports."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +9,141 @@ from pyspark.sql import functions as F
 from tidegauge.core.columns import once
 from tidegauge.core.lookups import Lookup, broadcast_if_small
 from tidegauge.core.sequences import materialised_sequence, sequence
-from tidegauge.functions.labels import label_map, labels_json
-from tidegauge.functions.numbers import NUMBER, parse_decimal
-from tidegauge.functions.text import csv_cells, csv_line, matches, strip
-from tidegauge.functions.times import parse_time
-from tidegauge.sources.lines import LINES_PER_PIECE, read_lines
+from tidegauge.functions import (
+    DECIMAL,
+    NUMBER,
+    csv_cells,
+    csv_line,
+    from_epoch,
+    label_map,
+    labels_json,
+    matches,
+    parse_decimal,
+    parse_time,
+    strip,
+)
+
+# Numbered lines of text, from a column or from files. Lines end at line feeds only.
+
+# Lines of one text that are parsed by the same task.
+LINES_PER_PIECE = 1024
+
+
+def split_lines(rows: DataFrame, text: str) -> DataFrame:
+    """Replace the ``text`` column by one row per ``line``, with ``line_no`` from 1."""
+    lines = rows.select("*", F.posexplode(F.split(text, "\n")).alias("line_no", "line")).drop(text)
+    return lines.withColumn("line_no", F.col("line_no") + 1)
+
+
+def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The lines of all files under ``path`` whose names match ``pattern``.
+
+    Columns: ``file_id`` (the file's path), ``file_name``, ``modified_at``, ``line_no`` and ``line``.
+    A large file is read in splits, so no task needs to hold it whole.
+    """
+    splits = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        file_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_in_split"),
+        F.col("value").alias("line"),
+    )
+    numbered = materialised_sequence(splits, ["file_id"], ["_split", "_in_split"]).rows
+    return numbered.select("file_id", "file_name", "modified_at", (F.col("pos") + 1).alias("line_no"), "line")
+
+
+def file_name() -> Column:
+    """Spark gives a file's name in URL encoding."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+# Scraped pages in the text exposition format: ``name{label="text",...} number [epoch ms]``.
+
+_LABEL_NAME = r"[a-zA-Z_][a-zA-Z0-9_]*+"
+_LABEL_TEXT = r'(?:[^"\\]++|\\[\\"n])*+'
+_LABEL = rf'({_LABEL_NAME})="({_LABEL_TEXT})"'
+# The groups are the metric, its labels, the number and the time.
+_SAMPLE = (
+    r"\A[ \t\r]*+([a-zA-Z_:][a-zA-Z0-9_:]*+)"
+    rf'(?:\{{((?:{_LABEL_NAME}="{_LABEL_TEXT}"(?:,|(?=\}})))*+)\}})?'
+    rf"[ \t]++({DECIMAL}|NaN|[+-]Inf)"
+    r"(?:[ \t]++([+-]?[0-9]++))?[ \t\r]*+\z"
+)
+_BLANK_OR_COMMENT = r"\A[ \t\r]*+(?:#|\z)"
+
+
+def page_lines(scrapes: DataFrame, in_pieces: bool = False) -> DataFrame:
+    """The lines of the scrapes that succeeded. A scrape that was delivered twice counts once.
+
+    ``in_pieces`` shares a large page out over many tasks, which pays off ahead of ``parse_samples``.
+    """
+    lines = split_lines(scrapes.where(F.col("http_status") == 200).drop("http_status").distinct(), "body")
+    return lines.repartition("scrape_id", F.floor(F.col("line_no") / LINES_PER_PIECE)) if in_pieces else lines
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of saved pages. A file's modification time stands in for ``scraped_at``."""
+    return read_lines(spark, path).withColumnRenamed("modified_at", "scraped_at")
+
+
+def key_values(lines: DataFrame, page: Sequence[str]) -> DataFrame:
+    """Split each line at its first space, untrimmed. Of equal keys on a ``page``, the last one counts."""
+    entries = lines.where(~F.startswith("line", F.lit("#")) & F.contains("line", F.lit(" ")))
+    return (
+        entries.groupBy(*page, F.substring_index("line", " ", 1).alias("entry_key")).agg(
+            F.max_by(F.substr("line", F.instr("line", " ") + 1), "line_no").alias("entry_value")
+        )
+    )
+
+
+def parse_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed samples (``metric``, ``labels``, ``ts``, ``value``), and the malformed lines with a ``reason``.
+
+    A line without a time of its own gets ``scraped_at``.
+    """
+    # A line holds no line feed, so one can separate the pattern's groups.
+    parts = F.split(F.regexp_replace("line", _SAMPLE, "$1\n$2\n$3\n$4"), "\n")
+    content = lines.where(~F.col("line").rlike(_BLANK_OR_COMMENT)).withColumn("_parts", once(parts))
+    metric, pairs, number, millis = (F.get("_parts", group) for group in range(4))
+    timed = content.withColumn("ts", F.when(millis == "", F.col("scraped_at")).otherwise(from_epoch(millis, "ms")))
+
+    names, texts = (F.regexp_extract_all(pairs, F.lit(_LABEL), group) for group in (1, 2))
+    samples = (
+        timed.where(F.col("ts").isNotNull())
+        .withColumns({"_names": names, "_texts": F.transform(texts, _unescape)})
+        .withColumns(
+            {
+                "metric": metric,
+                "labels": labels_json(label_map(F.col("_names"), F.col("_texts"))),
+                "value": parse_decimal(number),
+            }
+        )
+    )
+    rejected = (
+        timed.where(F.col("ts").isNull()).withColumn(
+            "reason", F.when(F.size("_parts") == 1, "malformed").otherwise("bad_time")
+        )
+    )
+    return samples.drop("line", "_parts", "_names", "_texts"), rejected.drop("ts", "_parts")
+
+
+def _unescape(text: Column) -> Column:
+    """Split at escaped backslashes first, so that the letter after one isn't taken for an escape."""
+
+    def unescape_part(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit(r"\n"), F.lit("\n")), F.lit(r"\""), F.lit('"'))
+
+    unescaped = F.array_join(F.transform(F.split(text, r"\\\\"), unescape_part), "\\")
+    return F.when(F.contains(text, F.lit("\\")), unescaped).otherwise(text)
+
+
+# CSV exports of one metric each, with the columns ``Time``, ``Value`` and that file's own labels.
+#
+# Spark's CSV reader applies one schema to all files. Here each line is paired with the header of its
+# file instead, so any number of layouts load in one job. ``table_records`` and ``folder_records``
+# give such *records*: ``file_id``, ``file_name``, ``datasource_uid``, ``metric``, ``header``, ``row_no``,
+# ``line`` and ``cells``. ``row_no`` is 0 for the header and counts the non-empty lines after it.
 
 TIME, VALUE = "Time", "Value"
 # The header's titles for all that isn't a label. No label's name has a space.

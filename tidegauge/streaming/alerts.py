@@ -1,20 +1,24 @@
-"""Streams that check arriving points against fitted models. Each job has a ``writer`` and a ``read``."""
+"""Streams that raise alerts, from fitted models or from a series' latest points."""
 
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidegauge.core.lookups import Lookup
-from tidegauge.detectors.bands import band_violations, merge_incidents
+from tidegauge.core.sequences import sequence
+from tidegauge.core.workspace import concurrently
 from tidegauge.detectors.forest import ForestModel
-from tidegauge.functions.numbers import is_finite
+from tidegauge.detectors.statistical import band_violations, merge_incidents
+from tidegauge.detectors.temporal import rolling_zscore
+from tidegauge.functions import is_finite
 from tidegauge.model import POINT, POINT_SCHEMA, SERIES
-from tidegauge.sinks.batch_log import BatchLog
-from tidegauge.sinks.merged_table import MergedTable
+from tidegauge.sinks.stored_tables import BatchLog, MergedTable
+
+# Streams that check arriving points against fitted models. Each job has a ``writer`` and a ``read``.
 
 
 @dataclass(frozen=True)
@@ -77,3 +81,63 @@ class ForestVerdicts:
 
     def _log(self) -> BatchLog:
         return BatchLog(self.spark, self.path, f"{POINT_SCHEMA}, score double, threshold double, is_anomaly boolean")
+
+
+# Alerts on arriving points that lie far from the last few of their series, in sample deviations.
+
+
+@dataclass(frozen=True)
+class RollingAlerts:
+    """Runs each batch through the batch operators, preceded by the last window of the series that it touches.
+
+    So one series may fill a whole batch. Within a batch, points count in ``point_id`` order. One that isn't
+    later than all accepted points of its series is dropped, so an alert is never withdrawn.
+    """
+
+    spark: SparkSession
+    path: str
+    window: int = 10
+    threshold: float = 3.0
+
+    def writer(self, points: DataFrame) -> DataStreamWriter:
+        """Consume a stream of metric points."""
+        return points.where(is_finite("value")).select(*POINT).writeStream.foreachBatch(self._advance)
+
+    def read(self) -> DataFrame:
+        """All alerts so far."""
+        return self._alerts().read()
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        touched = Lookup(batch.groupBy(*SERIES).count(), SERIES, longest=F.coalesce(F.max("count"), F.lit(0)))
+        remembered = self._last_windows(touched.attach_to(self._recent().changes(before=batch_id), "semi"))
+        points = batch.withColumn("is_new", F.lit(True)).unionByName(remembered.withColumn("is_new", F.lit(False)))
+        points = points.withColumn("turn", F.when(F.col("is_new"), F.col("point_id")).otherwise(F.unix_micros("ts")))
+        arrived = sequence(points, SERIES, ["is_new", "turn"], touched.measured["longest"] + self.window)
+
+        accepted = (
+            arrived.with_highest_before("latest", "ts").where(
+                F.col("latest").isNull() | (F.col("ts") > F.col("latest"))
+            )
+        )
+        scored = (
+            rolling_zscore(accepted, self.window, self.threshold).with_columns(
+                score=F.col("prior_score"), is_recent=F.col("pos") >= F.col("length") - self.window
+            )
+        )
+        kept = scored.rows.where(F.col("is_new") & (F.col("is_anomaly") | F.col("is_recent"))).checkpoint()
+        concurrently(
+            self.spark,
+            lambda: self._alerts().append(kept.where(F.col("is_anomaly")), batch_id),
+            lambda: self._recent().append(kept.where(F.col("is_recent")), batch_id),
+        )
+
+    def _last_windows(self, points: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("ts")))
+        return points.withColumn("_age", age).where(F.col("_age") <= self.window).drop("_age")
+
+    def _recent(self) -> MergedTable:
+        return MergedTable(self.spark, f"{self.path}/recent", POINT_SCHEMA, self._last_windows, SERIES)
+
+    def _alerts(self) -> BatchLog:
+        schema = f"{POINT_SCHEMA}, window_mean double, window_sd double, score double"
+        return BatchLog(self.spark, f"{self.path}/alerts", schema)

@@ -1,31 +1,32 @@
-"""Streams that keep points, newest values, sums and rates stored and current.
-
-Each job is a pair: ``writer`` turns a stream into a ``DataStreamWriter``, and ``read`` gives what is
-stored. There are no watermarks, so data counts however late it comes, and a batch that is delivered
-again after a restart changes nothing.
-"""
+"""Streaming ingestion, and the replay of stored tables through it."""
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidegauge.core.files import Folder
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import concurrently
-from tidegauge.functions.numbers import is_finite
-from tidegauge.functions.times import bucket_start
-from tidegauge.operators.deduplication import latest_writes, newest_per_key
-from tidegauge.operators.resampling import bucket_sums
-from tidegauge.operators.steps import Steps, rate
-from tidegauge.sinks.batch_log import BatchLog
-from tidegauge.sinks.merged_table import MergedTable
-from tidegauge.sources.frames import FRAME_STATUS, flatten_frames
-from tidegauge.sources.responses import failures
+from tidegauge.functions import bucket_start, is_finite
+from tidegauge.operators.cleaning import bucket_sums, latest_writes, newest_per_key
+from tidegauge.operators.selection import Steps, rate
+from tidegauge.sinks.stored_tables import BatchLog, MergedTable
+from tidegauge.sources.json_formats import FRAME_STATUS, failures, flatten_frames
 from tidegauge.sources.tables import SCHEMAS
 
+# Streams that keep points, newest values, sums and rates stored and current.
+#
+# Each job is a pair: ``writer`` turns a stream into a ``DataStreamWriter``, and ``read`` gives what is
+# stored. There are no watermarks, so data counts however late it comes, and a batch that is delivered
+# again after a restart changes nothing.
+
 
 @dataclass(frozen=True)
 class FrameIngest:
@@ -169,3 +170,53 @@ class CounterRates:
         schema = "series_ref long, ts timestamp_ltz, samples int, rate double, version long"
         newest = partial(newest_per_key, keys=["series_ref", "ts"], newest_by=["version"])
         return MergedTable(self.spark, f"{self.path}/rates", schema, newest, ["ts"])
+
+
+# Feeding the files of a stored table to a streaming job in arrival order, to backfill it and keep it current.
+
+# Turns a stream into a writer that only lacks its trigger and checkpoint location.
+StreamJob = Callable[[DataFrame], DataStreamWriter]
+
+
+def replay(
+    files: DataFrame, arrival: Column, job: StreamJob, folder: str, batches: int = 3, stop_after: int | None = None
+) -> None:
+    """Deliver what is new in a stream of ``files`` in ``batches`` micro-batches, by rising number ``arrival``.
+
+    A checkpoint in ``folder`` tracks the input's own files, so each is cut into batches once, however
+    often this is called. The job stops after every batch and restarts from a checkpoint of its own. A
+    replay that was interrupted, or told to ``stop_after`` some batches, goes on when it is called again.
+    """
+    spark = files.sparkSession
+    waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
+
+    def stage(arrived: DataFrame, delivery: int) -> None:
+        writer = _in_batches(arrived, arrival, batches).write.option("partitionOverwriteMode", "static")
+        writer.partitionBy("batch").parquet(f"{waiting.path}/{delivery:09}", mode="overwrite")
+
+    _catch_up(files.writeStream.foreachBatch(stage), f"{folder}/seen")
+
+    inbox.create()
+    writer = job(spark.readStream.schema(files.schema).option("recursiveFileLookup", "true").parquet(inbox.path))
+    if inbox.names():
+        _catch_up(writer, f"{folder}/progress")
+    due = [(delivery, batch) for delivery in waiting.names() for batch in waiting.child(delivery).names()]
+    for delivery, batch in due[:stop_after]:
+        waiting.child(delivery).child(batch).move_into(inbox.child(delivery))
+        _catch_up(writer, f"{folder}/progress")
+
+
+def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def _in_batches(table: DataFrame, arrival: Column, batches: int) -> DataFrame:
+    """Append ``batch``, a text that sorts in order of arrival."""
+    ordered = table.withColumn("_arrival", arrival.cast("double"))
+    cuts = ordered.approxQuantile("_arrival", [part / batches for part in range(batches)], 0.1 / batches) or [0.0]
+    numbered = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_arrival", outputCol="batch")
+    return (
+        numbered.transform(ordered).select(
+            *table.columns, F.lpad(F.col("batch").cast("int").cast("string"), 9, "0").alias("batch")
+        )
+    )

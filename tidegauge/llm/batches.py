@@ -34,13 +34,17 @@ def map_tasks(rows: DataFrame, step: Callable[[Batches], Iterable[dict]], schema
     def run(batches: Batches) -> Batches:
         for columns in step(batch for batch in batches if len(batch)):
             yield pa.record_batch([columns[name] for name in arrow_schema.names], schema=arrow_schema)
-        # The worker lives on, and its allocators would keep the peak of every earlier task.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """A worker lives on, and its allocators would keep the peak of every earlier task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(rows: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``step`` to about a megabyte of the column ``text`` at a time."""
     return map_tasks(rows, lambda batches: map(step, text_slices(batches)), schema)

@@ -25,7 +25,8 @@ def cramped_session(spark, group_rows: int):
 def on(jobs: str | list[str], tables: str = "sample odd cramped"):
     """Give a test the ``run`` of each job on each of these sets of tables.
 
-    ``cramped`` is the odd set again, with groups cut into blocks and every join shuffled.
+    ``cramped`` is the odd set again, with groups cut into blocks and every join shuffled. So is ``unmarked``,
+    in a session that writes no ``_SUCCESS`` files.
     """
     names = jobs.split() if isinstance(jobs, str) else jobs
     return pytest.mark.parametrize(("job", "tables"), [(job, name) for job in names for name in tables.split()])

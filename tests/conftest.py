@@ -14,7 +14,7 @@ from tests.comparison import run_sql
 from tests.odd_tables import write_odd_tables, write_tables
 from tidegauge.plans.catalog import JOBS
 from tidegauge.plans.expected import expected_sql
-from tidegauge.session import build_session
+from tidegauge.session import build_session, configure
 from tidegauge.sources.tables import SCHEMAS
 
 # On tables this small, most of the time goes into compiling code and starting tasks.
@@ -40,6 +40,14 @@ def cramped(spark):
     return cramped_session(spark, 12)
 
 
+@pytest.fixture(scope="session")
+def unmarked(spark):
+    """A session whose writes leave no ``_SUCCESS`` files, as some clusters have it."""
+    session = configure(spark.newSession())
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    return session
+
+
 @dataclass
 class JobRun:
     """What a job returned, where its input lies, and where it wrote."""
@@ -64,12 +72,13 @@ class JobRun:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def job_runs(request, spark, tmp_path_factory):
+def job_runs(request, spark, unmarked, tmp_path_factory):
     """Start every run that a selected test asks for. Jobs this small mostly wait, so several run at once."""
     odd = write_odd_tables(tmp_path_factory.mktemp("odd"))
     table_sets = {
         "odd": (spark, odd),
         "cramped": (cramped_session(spark, 600), odd),
+        "unmarked": (unmarked, odd),
         "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})),
     }
 

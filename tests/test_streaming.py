@@ -52,7 +52,7 @@ def stream_of(points, folder):
 
 
 @on(list(ARRIVALS), "odd")
-def test_a_new_file_is_processed_once_even_after_a_crash(spark, run, job, tmp_path, monkeypatch):
+def test_a_new_file_is_processed_once_even_after_a_crash(unmarked, run, job, tmp_path, monkeypatch):
     name, arrival = ARRIVALS[job]
     table, files = pq.read_table(f"{run.data_dir}/{name}.parquet").sort_by(arrival), tmp_path / f"{name}.parquet"
     files.mkdir()
@@ -61,7 +61,7 @@ def test_a_new_file_is_processed_once_even_after_a_crash(spark, run, job, tmp_pa
         shutil.copytree(run.output / fitted, tmp_path / "out" / fitted)
 
     def restart():
-        return JOBS[job](spark, str(tmp_path), f"{tmp_path}/out", batches=1).toArrow()
+        return JOBS[job](unmarked, str(tmp_path), f"{tmp_path}/out", batches=1).toArrow()
 
     pq.write_table(table[: len(table) // 3], files / "first.parquet")
     assert restart().to_pylist() != run.table.to_pylist()

@@ -1,6 +1,13 @@
-"""Plain tables in folders on any file system that Hadoop supports."""
+"""Plain tables in folders on any file system that Hadoop supports.
 
+A cluster may turn Hadoop's ``_SUCCESS`` marker off. So a write counts as finished only once a *commit record* says
+so: a small JSON file that is written after the data, appears whole or not at all, and is never changed.
+"""
+
+import json
+from bisect import bisect_left
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +16,8 @@ from pyspark.sql.types import StructType
 # With these options, times in JSON and CSV files keep their microseconds.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
+_COMMIT = "_commit.json"
+
 
 class Folder:
     """The few file-system operations that jobs need besides Spark's readers and writers."""
@@ -27,8 +36,27 @@ class Folder:
         return self._system.exists(self._location.suffix(f"/{name}"))
 
     def is_complete(self) -> bool:
-        """Whether a write to this folder has finished."""
-        return self.has("_SUCCESS")
+        """Whether a write to this folder has been committed."""
+        return self.has(_COMMIT)
+
+    def commit(self, record: dict | None = None, name: str = _COMMIT) -> None:
+        """Write a commit record. If another writer came first, this raises ``FileExistsError``."""
+        draft = self._location.suffix(f"/_draft-{uuid4().hex}")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(json.dumps(record or {}).encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._system.rename(draft, self._location.suffix(f"/{name}")):
+            raise FileExistsError(f"could not commit {self.path}/{name}")
+
+    def record(self, name: str = _COMMIT) -> dict:
+        """What ``commit`` wrote."""
+        stream = self._system.open(self._location.suffix(f"/{name}"))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
 
     def names(self) -> list[str]:
         """The sorted names of the entries that aren't hidden; none if the folder doesn't exist."""
@@ -50,6 +78,45 @@ class Folder:
             raise OSError(f"could not move {self.path} into {parent.path}")
 
 
+class CommitLog:
+    """The numbered commit records of a table that changes. The newest one describes all of it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, f"{path}/_commits")
+        # The numbers have no gaps, so a few probes find the last without listing the table's history.
+        beyond = 1
+        while self._folder.has(f"{beyond - 1}.json"):
+            beyond *= 2
+        self.count = bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not self._folder.has(f"{n}.json"))
+        self.newest = self._folder.record(f"{self.count - 1}.json") if self.count else {}
+
+    def add(self, record: dict) -> None:
+        """Make this the newest record."""
+        self._folder.commit(record, f"{self.count}.json")
+        self.count, self.newest = self.count + 1, record
+
+
+def new_name(prefix: str) -> str:
+    """A folder name for one attempt at a write, so that a second attempt has nothing to clear away."""
+    return f"{prefix}-{uuid4().hex[:12]}"
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Write the next edition of a table, and read it back. Until it is whole, readers get the one before."""
+    log = CommitLog(rows.sparkSession, path)
+    folder = new_name(f"edition-{log.count}")
+    rows.write.parquet(f"{path}/{folder}")
+    log.add({"folder": folder, "schema": rows.schema.jsonValue()})
+    return published(rows.sparkSession, path)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest edition that ``publish`` has finished."""
+    if not (edition := CommitLog(spark, path).newest):
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.schema(StructType.fromJson(edition["schema"])).parquet(f"{path}/{edition['folder']}")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
@@ -61,4 +128,5 @@ def store_once(spark: SparkSession, path: str, schema: StructType | str, compute
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not Folder(spark, path).is_complete():
         compute().select(*schema.names).write.parquet(path, mode="overwrite")
+        Folder(spark, path).commit()
     return spark.read.schema(schema).parquet(path)

@@ -46,14 +46,21 @@ def checkpoint_iterate(rows: DataFrame) -> DataFrame:
 def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint the rows, and evaluate some aggregates over them in the same pass."""
     ensure_checkpoint_dir(rows.sparkSession)
+    return store_measured(rows, lambda observed: observed.checkpoint(), measures)
+
+
+def store_measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], measures: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    """Evaluate some aggregates in the pass in which ``store`` writes the rows. It must return them, read back."""
     observation, aggregates = Observation(), [measure.alias(name) for name, measure in measures.items()]
-    kept = rows.observe(observation, *aggregates).checkpoint()
+    kept = store(rows.observe(observation, *aggregates))
     # Observed values come through the event queue, which a very busy cluster can overflow.
     observed: list[dict] = []
     waiting = Thread(target=lambda: observed.append(observation.get), daemon=True)
     waiting.start()
     waiting.join(_OBSERVATION_WAIT_S)
-    return kept, observed[0] if observed else kept.agg(*aggregates).first().asDict()
+    return kept, observed[0] if any(observed) else kept.agg(*aggregates).first().asDict()
 
 
 @contextmanager

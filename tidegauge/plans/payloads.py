@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import EXACT_TIMES, Folder
+from tidegauge.core.files import EXACT_TIMES, Folder, no_rows
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.functions import parse_decimal, utc_clock, utc_day
 from tidegauge.session import configure
@@ -67,10 +67,11 @@ def flatten_range_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each instant result as JSON under the UTC second of its fetch, and summarise what is stored.
+    """Export each instant result as JSON under the UTC second of its fetch, and summarise those days' snapshots.
 
     ``output_dir`` may be a folder or an object-store prefix. New snapshots are added to ``snapshots``, by
-    day and key, so a rerun doubles nothing and changes no stored file. Failures go to ``failed_requests``.
+    day and key, so a rerun doubles nothing and changes no stored file. The folders of other days are
+    never opened, however long the history is. Failures go to ``failed_requests``.
     """
     configure(spark)
     out = output_folder(spark, output_dir)
@@ -83,12 +84,13 @@ def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str
     path, layout = f"{out}/snapshots", ["day", "snapshot_key"]
     schema = "response_id long, expr string, result array<variant>, day date, snapshot_key string"
 
-    new = answers
-    if Folder(spark, path).exists():
-        days = answers.select(F.min("day"), F.max("day")).first()
-        exported = spark.read.schema(schema).json(path).where(F.col("day").between(*days))
-        new = answers.join(exported, "response_id", "anti")
-    snapshots = documents(new, json_formats.RAW_RESULTS).select(
+    days = answers.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+
+    def exported() -> DataFrame:
+        folders = [f"{path}/day={day}" for day in days if Folder(spark, path).has(f"day={day}")]
+        return spark.read.schema(schema).option("basePath", path).json(folders) if folders else no_rows(spark, schema)
+
+    snapshots = documents(answers.join(exported(), "response_id", "anti"), json_formats.RAW_RESULTS).select(
         "response_id",
         "expr",
         "day",
@@ -102,8 +104,7 @@ def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str
         lambda: unreadable.write.parquet(f"{out}/failed_requests", mode="overwrite"),
     )
 
-    stored = spark.read.schema(schema).json(path)
-    stored = stored.withColumn("result", F.col("result").try_cast(json_formats.RESULT_LIST))
+    stored = exported().withColumn("result", F.col("result").try_cast(json_formats.RESULT_LIST))
     stored = stored.withColumn(
         "numbers", F.array_compact(F.transform("result.value", lambda pair: parse_decimal(F.get(pair, 1))))
     )

@@ -1,14 +1,16 @@
 """Stored tables that batches add to, so that a batch can be delivered again without harm."""
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
-from tidegauge.core.files import Folder, no_rows
+from tidegauge.core.files import CommitLog, Folder, new_name, no_rows
+from tidegauge.core.workspace import store_measured
+from tidegauge.session import max_group_rows
 
 # An append-only table for streams.
 
@@ -49,83 +51,143 @@ class BatchLog:
 
 # This many segments of equal rank are compacted into one of the next rank.
 FAN_IN = 8
+# A segment has a power of two of buckets, so each is a union of these finest ones.
+FINEST_BUCKETS = 1 << 16
+
+# Per column, some closed intervals of whole numbers, texts, or times in microseconds.
+KeyRanges = Mapping[str, Sequence[Sequence]]
+
+
+@dataclass(frozen=True)
+class Segment:
+    """A folder with the changes of the batches ``first`` to ``last``, as the commit record describes it."""
+
+    folder: str
+    first: int
+    last: int
+    rows: int
+    ranges: dict[str, list]
+    bucket_count: int
+    buckets: list[int]
+
+    def overlaps(self, wanted: KeyRanges) -> bool:
+        """Whether it may hold a row that lies, for each of these columns, in one of the intervals."""
+
+        def meets(own: Sequence, other: Sequence) -> bool:
+            return None not in (*own, *other) and own[0] <= other[1] and other[0] <= own[1]
+
+        return all(any(meets(self.ranges[name], other) for other in others) for name, others in wanted.items())
+
+    def folders(self, finest_buckets: Collection[int] | None) -> list[str]:
+        """Where its rows of these buckets lie; all of its rows for None."""
+        if self.bucket_count == 1:
+            return [self.folder] if self.rows else []
+        wanted = self.buckets if finest_buckets is None else (bucket % self.bucket_count for bucket in finest_buckets)
+        return [f"{self.folder}/_bucket={bucket}" for bucket in sorted(set(wanted) & set(self.buckets))]
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """Segments of changes, each a folder named by its first and last batch, which are merged when read.
+    """Segments of changes, which are merged when read. A commit record lists the live ones, so no folder is searched.
 
     ``merge`` reduces rows to the current ones, and must give the same result if applied to some of them
-    first. A segment counts once it is complete and is never changed, so a stop at any moment loses no
-    stored row. Compaction keeps the live segments few, and rewrites a row a logarithmic number of times.
-    Files are sorted by ``sorted_by``, so filters on it skip most of them. There must be one writer at a time.
+    first. A segment counts once a record names it and is never changed, so a stop at any moment loses no
+    stored row. Compaction keeps the live segments few, and rewrites a row a logarithmic number of times;
+    without ``merge``, rows are only added and never rewritten. There must be one writer at a time.
+
+    A reader opens only what it asks for. The record has each segment's range of the columns ``sorted_by``, and
+    files are sorted by them. With ``bucketed_by``, a large segment is cut into folders by a hash of those columns.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] | None = None
     sorted_by: Sequence[str] = ()
+    bucketed_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.merge(self.changes())
+        return self.merge(self.changes()) if self.merge else self.changes()
+
+    def changes(
+        self, before: int | None = None, within: KeyRanges | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The unmerged rows of all batches, or of those ``before`` one.
 
-    def changes(self, before: int | None = None) -> DataFrame:
-        """The unmerged rows of all batches, or of those ``before`` one."""
-        return self._rows(self._live(before))
+        Folders that hold no row ``within`` the ranges and in one of the ``buckets`` are skipped; others come whole.
+        """
+        earlier = (segment for segment in self.segments() if before is None or segment.last < before)
+        return self._rows([segment for segment in earlier if segment.overlaps(within or {})], buckets)
+
+    def segments(self) -> list[Segment]:
+        """The live segments, which hold every batch once, in order."""
+        return _listed(CommitLog(self.spark, self.path))
+
+    def bucket(self) -> Column:
+        """A row's finest bucket."""
+        return F.pmod(F.xxhash64(*self.bucketed_by), F.lit(FINEST_BUCKETS))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Store a batch, by default under the next number. One that is delivered again changes nothing."""
-        live = self._live()
-        following = live[-1].stop if live else 0
+        """Store a batch, by default under the next number. One that is delivered again changes nothing.
+
+        A bucketed table counts the rows before it writes them.
+        """
+        log = CommitLog(self.spark, self.path)
+        following = max((segment.last + 1 for segment in _listed(log)), default=0)
         batch_id = following if batch_id is None else batch_id
         if batch_id >= following:
-            self._compact(live, batch_id)
-            self._write(rows, range(batch_id, batch_id + 1))
+            earlier = self._compacted(_listed(log), batch_id)
+            added = self._write(rows, batch_id, batch_id, rows.count() if self.bucketed_by else 0)
+            log.add({"segments": [asdict(segment) for segment in (*earlier, added)]})
 
     def superseded(self) -> list[str]:
-        """The folders that compaction has replaced. They may be removed once no reader uses them."""
-        live = self._live()
-        names = Folder(self.spark, self.path).names()
-        replaced = (batches for batches in _segments(names) if live and batches.stop <= live[-1].stop)
-        return [self._folder(batches).path for batches in replaced if batches not in live]
+        """The folders that compaction or a second attempt has replaced. They may go once no reader uses them."""
+        live = {segment.folder: segment.last for segment in self.segments()}
+        written = (re.fullmatch(r"batches-\d+-(\d+)-\w+", name) for name in Folder(self.spark, self.path).names())
+        settled = (found[0] for found in written if found and int(found[1]) <= max(live.values(), default=-1))
+        return [f"{self.path}/{name}" for name in settled if name not in live]
 
-    def _compact(self, live: list[range], batch_id: int) -> None:
+    def _compacted(self, live: list[Segment], batch_id: int) -> list[Segment]:
         span = 1
         while batch_id and batch_id % (span * FAN_IN) == 0:
             span *= FAN_IN
-        due = [batches for batches in live if batches.start >= batch_id - span]
-        if len(due) > 1:
-            self._write(self.merge(self._rows(due)), range(due[0].start, batch_id))
-
-    def _live(self, before: int | None = None) -> list[range]:
-        """The fewest complete segments that hold every batch once."""
-        live: list[range] = []
-        for batches in _segments(Folder(self.spark, self.path).names()):
-            is_needed = (not live or batches.start >= live[-1].stop) and (before is None or batches.stop <= before)
-            if is_needed and self._folder(batches).is_complete():
-                live.append(batches)
-        return live
-
-    def _rows(self, segments: list[range]) -> DataFrame:
-        if not segments:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(self._folder(batches).path for batches in segments))
-
-    def _write(self, rows: DataFrame, batches: range) -> None:
-        rows = rows.select(*StructType.fromDDL(self.schema).names)
-        (
-            (rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows).write.parquet(
-                self._folder(batches).path, mode="overwrite"
-            )
-        )
-
-    def _folder(self, batches: range) -> Folder:
-        return Folder(self.spark, f"{self.path}/batches-{batches[0]}-{batches[-1]}")
-
-
-def _segments(names: list[str]) -> list[range]:
-    """The batches of each segment, in order, and the larger segment first where two start alike."""
-    bounds = filter(None, (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in names))
-    return sorted((range(int(found[1]), int(found[2]) + 1) for found in bounds), key=lambda at: (at.start, -at.stop))
+        due = [segment for segment in live if segment.first >= batch_id - span]
+        if len(due) < 2 or not self.merge:
+            return live
+        most_rows = sum(segment.rows for segment in due)
+        return [*live[: -len(due)], self._write(self.merge(self._rows(due)), due[0].first, batch_id - 1, most_rows)]
+
+    def _rows(self, segments: list[Segment], buckets: Collection[int] | None = None) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for segment in segments for folder in segment.folders(buckets)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def _write(self, rows: DataFrame, first: int, last: int, most_rows: int) -> Segment:
+        folder, bucket_count = new_name(f"batches-{first}-{last}"), 1
+        while self.bucketed_by and bucket_count < min(most_rows / max_group_rows(self.spark), FINEST_BUCKETS):
+            bucket_count *= 2
+        rows, layout = rows.select(*StructType.fromDDL(self.schema).names), []
+        measures = {"_rows": F.count("*")} | {name: key_range(rows, name) for name in self.sorted_by}
+        if bucket_count > 1:
+            rows = rows.withColumn("_bucket", self.bucket() % bucket_count).hint("rebalance", "_bucket")
+            layout, measures["_buckets"] = ["_bucket"], F.collect_set("_bucket")
+
+        def write(observed: DataFrame) -> DataFrame:
+            observed.write.partitionBy(*layout).parquet(f"{self.path}/{folder}")
+            return self.spark.read.schema(observed.schema).parquet(f"{self.path}/{folder}")
+
+        order = [*layout, *self.sorted_by]
+        _, measured = store_measured(rows.sortWithinPartitions(*order) if order else rows, write, measures)
+        ranges = {name: list(measured[name]) for name in self.sorted_by}
+        buckets = sorted(measured.get("_buckets", [0]))
+        return Segment(folder, first, last, measured["_rows"], ranges, bucket_count, buckets)
+
+
+def key_range(rows: DataFrame, name: str) -> Column:
+    """An aggregate that gives the interval of a column's values, for ``KeyRanges``."""
+    key = F.unix_micros(name) if isinstance(rows.schema[name].dataType, TimestampType) else F.col(name)
+    return F.array(F.min(key), F.max(key))
+
+
+def _listed(log: CommitLog) -> list[Segment]:
+    return [Segment(**fields) for fields in log.newest.get("segments", [])]

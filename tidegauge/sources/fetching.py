@@ -13,16 +13,15 @@ from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import Folder
 from tidegauge.core.tasks import extended, result_schema
 from tidegauge.core.workspace import checkpoint_measured, concurrently
 from tidegauge.functions import Instant
+from tidegauge.sinks.stored_tables import MergedTable, key_range
 from tidegauge.sources import requests
 from tidegauge.sources.dashboards import DASHBOARD, panel_targets
 from tidegauge.sources.json_formats import (
@@ -128,14 +127,15 @@ class LiveAnswers:
             with ThreadPoolExecutor(self.threads) as pool:
                 for batch in batches:
                     for part in pa.table(batch).to_batches(_BATCH_ROWS):
-                        attempts, statuses, bodies = zip(*pool.map(self._answer, part.to_pylist()))
+                        attempts, statuses, bodies = zip(*pool.map(self.answer, part.to_pylist()))
                         answers = {"attempts": attempts, "http_status": statuses, "body": bodies}
                         answers["response_id"] = [None] * len(part)
                         yield from extended(pa.table(part), answers, arrow_schema).to_batches()
 
         return requests.repartition(self.tasks).mapInArrow(fetch, schema).checkpoint()
 
-    def _answer(self, row: dict) -> tuple[int, int | None, str | None]:
+    def answer(self, row: dict) -> tuple[int, int | None, str | None]:
+        """Send one request. Returns the number of attempts, and the last status and body."""
         endpoint = self.endpoints.get(row["server"])
         if endpoint is None or row["path"] is None:
             return 0, None, None
@@ -280,7 +280,8 @@ class Ledger:
     """Outcomes of requests, committed in waves of one folder each.
 
     A request's outcome and its archived body are one row, so no stop can keep one without the
-    other. A wave whose write didn't finish is ignored, and its requests are sent again.
+    other. A wave without a commit record is ignored, and its requests are sent again. The record has each
+    wave's range of ``keys``, so a run opens only the waves that may hold one of its own requests.
     ``request_schema`` declares the request columns that are kept; ``keys`` are among them.
     """
 
@@ -292,10 +293,7 @@ class Ledger:
 
     def outcomes(self) -> DataFrame:
         """One row per finished request. ``state`` is ``done``, ``failed`` or ``unanswered``."""
-        schema = f"{self.request_schema}, state string, {ANSWER_SCHEMA}"
-        waves = [Folder(self.spark, f"{self.path}/{name}") for name in Folder(self.spark, self.path).names()]
-        committed = [wave.path for wave in waves if wave.is_complete()]
-        return self.spark.read.schema(schema).parquet(*committed)
+        return self._waves().read()
 
     def archive(self) -> DataFrame:
         """The one body of each request that is ``done``."""
@@ -306,10 +304,11 @@ class Ledger:
 
         A ``share`` below 1 stops after that part of them, to spread the load over several runs.
         """
-        finished = self.outcomes()
+        asked = requests.agg(*(key_range(requests, key) for key in self.keys)).first()
+        finished = self._waves().changes(within={key: [interval] for key, interval in zip(self.keys, asked)})
         unfinished = requests.join(finished.select(*self.keys), list(self.keys), "anti")
         # Each run draws new lots, as the requests that are left all had high ones before.
-        lot = F.xxhash64(*self.keys, F.lit(len(Folder(self.spark, self.path).names())))
+        lot = F.xxhash64(*self.keys, F.lit(len(self._waves().segments())))
         turns = unfinished.withColumn("_turn", F.pmod(lot, F.lit(2**30)) / 2**30 / share)
         due, measured = checkpoint_measured(turns.where(F.col("_turn") < 1), requests=F.count("*"))
         waves = min(math.ceil(measured["requests"] / wave_size), MAX_WAVES)
@@ -325,4 +324,8 @@ class Ledger:
                     "body": F.when(F.col("doc").isNotNull(), F.col("body")),
                 }
             )
-            outcomes.select(*finished.columns).write.parquet(f"{self.path}/wave-{uuid4().hex}", mode="overwrite")
+            self._waves().append(outcomes)
+
+    def _waves(self) -> MergedTable:
+        schema = f"{self.request_schema}, state string, {ANSWER_SCHEMA}"
+        return MergedTable(self.spark, self.path, schema, sorted_by=self.keys)

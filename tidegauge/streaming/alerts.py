@@ -91,7 +91,8 @@ class RollingAlerts:
     """Runs each batch through the batch operators, preceded by the last window of the series that it touches.
 
     So one series may fill a whole batch. Within a batch, points count in ``point_id`` order. One that isn't
-    later than all accepted points of its series is dropped, so an alert is never withdrawn.
+    later than all accepted points of its series is dropped, so an alert is never withdrawn. The windows are
+    stored in buckets of series, and a batch opens only those of its own series.
     """
 
     spark: SparkSession
@@ -108,8 +109,10 @@ class RollingAlerts:
         return self._alerts().read()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        touched = Lookup(batch.groupBy(*SERIES).count(), SERIES, longest=F.coalesce(F.max("count"), F.lit(0)))
-        remembered = self._last_windows(touched.attach_to(self._recent().changes(before=batch_id), "semi"))
+        longest, buckets = F.coalesce(F.max("count"), F.lit(0)), F.collect_set(self._recent().bucket())
+        touched = Lookup(batch.groupBy(*SERIES).count(), SERIES, longest=longest, buckets=buckets)
+        stored = self._recent().changes(before=batch_id, buckets=touched.measured["buckets"])
+        remembered = self._last_windows(touched.attach_to(stored, "semi"))
         points = batch.withColumn("is_new", F.lit(True)).unionByName(remembered.withColumn("is_new", F.lit(False)))
         points = points.withColumn("turn", F.when(F.col("is_new"), F.col("point_id")).otherwise(F.unix_micros("ts")))
         arrived = sequence(points, SERIES, ["is_new", "turn"], touched.measured["longest"] + self.window)
@@ -136,7 +139,7 @@ class RollingAlerts:
         return points.withColumn("_age", age).where(F.col("_age") <= self.window).drop("_age")
 
     def _recent(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.path}/recent", POINT_SCHEMA, self._last_windows, SERIES)
+        return MergedTable(self.spark, f"{self.path}/recent", POINT_SCHEMA, self._last_windows, SERIES, SERIES)
 
     def _alerts(self) -> BatchLog:
         schema = f"{POINT_SCHEMA}, window_mean double, window_sd double, score double"

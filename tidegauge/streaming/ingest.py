@@ -158,7 +158,9 @@ class CounterRates:
             lambda: self._samples().append(batch, batch_id),
             lambda: Lookup(batch.select(*window, "hour").distinct(), window, hours=F.collect_set("hour")),
         )
-        logged = self._samples().changes().where(F.col("hour").isin(touched.measured["hours"]))
+        hours = touched.measured["hours"]
+        segments = self._samples().changes(within={"hour": [(hour, hour) for hour in hours]})
+        logged = segments.where(F.col("hour").isin(hours))
         rates = rate(latest_writes(touched.attach_to(logged, "semi")), Steps(self.window), self.window)
         self._rates().append(rates.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
 

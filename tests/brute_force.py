@@ -59,18 +59,23 @@ def isolation_scores(features: np.ndarray, scored: np.ndarray | None = None, tre
 
 
 def svm_scores(places: np.ndarray, nu: float) -> np.ndarray:
+    offset, closeness = svm_function(places, nu)
+    return offset - closeness
+
+
+def svm_function(places: np.ndarray, nu: float) -> tuple[float, np.ndarray]:
     """Solve the dual on all points, by moving weight between the pair that is furthest from optimal."""
-    cap, weights = 1 / (nu * len(places)), np.zeros(len(places))
+    cap, weights, places = 1 / (nu * len(places)), np.zeros(len(places)), places.reshape(len(places), -1)
     weights[: int(1 / cap) + 1] = 1 / (int(1 / cap) + 1)
 
     def kernel(index):
-        return np.exp(-((places - places[index]) ** 2))
+        return np.exp(-np.square(places - places[index]).sum(axis=1))
 
     closeness = sum(weights[index] * kernel(index) for index in np.flatnonzero(weights))
     while True:
         up, down = np.where(weights < cap, closeness, 9).argmin(), np.where(weights > 0, closeness, -9).argmax()
         if closeness[down] - closeness[up] < 1e-5:
-            return closeness[down] - closeness
+            return closeness[down], closeness
         step = min((closeness[down] - closeness[up]) / (2 - 2 * kernel(up)[down]), cap - weights[up], weights[down])
         weights[[up, down]] += step, -step
         closeness += step * (kernel(up) - kernel(down))
@@ -143,3 +148,35 @@ def best_plain_fit(times: pd.Series, values: np.ndarray) -> float:
             columns += [wave(math.tau * k * days / period) for k in range(1, order + 1) for wave in (np.sin, np.cos)]
     design = np.column_stack(columns)
     return np.square(values - design @ np.linalg.lstsq(design, values)[0]).sum()
+
+
+def arma_covariances(ar, ma, count: int) -> np.ndarray:
+    """The covariance matrix of successive values under shocks of variance 1, from the Yule-Walker equations."""
+    lags, weights, impulses = max(len(ar), len(ma)) + 1, [1.0, *ma], []
+    for lag, weight in enumerate(weights):
+        impulses.append(weight + sum(ar[at] * impulses[lag - 1 - at] for at in range(min(lag, len(ar)))))
+    equations = np.eye(lags)
+    for lag in range(lags):
+        for at, coefficient in enumerate(ar, 1):
+            equations[lag, abs(lag - at)] -= coefficient
+    shocks = [np.dot(weights[lag:], impulses[: max(len(weights) - lag, 0)]) for lag in range(lags)]
+    by_lag = list(np.linalg.solve(equations, shocks))
+    while len(by_lag) < count:
+        by_lag.append(sum(coefficient * by_lag[-at] for at, coefficient in enumerate(ar, 1)))
+    return np.array(by_lag)[np.abs(np.subtract.outer(np.arange(count), np.arange(count)))]
+
+
+def arma_log_density(values: np.ndarray, ar, ma, mu: float, sigma2: float) -> float:
+    covariances = sigma2 * arma_covariances(ar, ma, len(values))
+    squares = (values - mu) @ np.linalg.solve(covariances, values - mu)
+    return -(len(values) * math.log(math.tau) + np.linalg.slogdet(covariances)[1] + squares) / 2
+
+
+def arima_forecasts(training: np.ndarray, d: int, ar, ma, mu: float, count: int) -> np.ndarray:
+    """The conditional mean of a normal distribution, summed up d times."""
+    known = np.diff(training, d) - mu
+    own, later = np.split(arma_covariances(ar, ma, len(known) + count)[:, : len(known)], [len(known)])
+    forecasts = mu + later @ np.linalg.solve(own, known)
+    for order in reversed(range(d)):
+        forecasts = np.diff(training, order)[-1] + np.cumsum(forecasts)
+    return forecasts

@@ -3,6 +3,7 @@
 import io
 import math
 from collections.abc import Callable, Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,25 @@ def map_groups(
     return rows.groupBy(*by).applyInArrow(run, schema)
 
 
+def map_packed(rows: DataFrame, keys: Sequence[str], compute: Callable[..., dict], added: str) -> DataFrame:
+    """Replace each row, where it lies, by the rows that ``compute`` makes of it, keeping the keys.
+
+    The other columns are passed by name, the binary ones unpacked.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    schema, arrow_schema = result_schema(rows, keys, added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in range(len(batch)):
+                cells = ((name, batch[name][place].as_py()) for name in others)
+                result = compute(**{name: unpack(cell) if isinstance(cell, bytes) else cell for name, cell in cells})
+                copies = np.full(len(next(iter(result.values()))), place)
+                yield from to_table({key: batch[key].take(copies) for key in keys} | result, arrow_schema).to_batches()
+
+    return rows.mapInArrow(run, schema)
+
+
 def paired_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> PandasCogroupedOps:
     """``cogroup`` for two tables that may stem from the same one, which Spark would find ambiguous."""
     return left.groupBy(*by).cogroup(right.toDF(*right.columns).groupBy(*by))
@@ -136,11 +156,12 @@ def apply_models(
     columns: Sequence[str],
     evaluate: Callable[[Arrays, Arrays], np.ndarray],
     output: str,
+    assemble: Callable[[list[Arrays]], Arrays] = itemgetter(0),
 ) -> DataFrame:
     """Append ``evaluate(model, columns)`` to every point, or null where its group has no model.
 
-    ``models`` holds one packed ``model`` per group. If they are small they are broadcast, and
-    no row moves. Otherwise each group is salted into bounded shards that each get a copy.
+    ``models`` holds one packed ``model`` per group, or several pieces that ``assemble`` joins. If they are small
+    they are broadcast, and no row moves. Otherwise each group is salted into bounded shards that each get a copy.
     """
     by = list(models.keys)
     schema, arrow_schema = result_schema(rows, rows.columns, f"{output} double")
@@ -151,26 +172,35 @@ def apply_models(
         return evaluate(model, to_arrays(table, columns))
 
     def run_shard(shard: pa.Table, copy: pa.Table) -> pa.Table:
-        model = unpack(copy["model"][0].as_py()) if len(copy) else None
+        model = assemble([unpack(cell.as_py()) for cell in copy["model"]]) if len(copy) else None
         return extended(shard, {output: scores(shard, model)}, arrow_schema)
 
     if not models.is_small:
         return _shards_with_models(rows, models).applyInArrow(run_shard, schema)
 
-    fitted = models.rows.select(*by, "model").collect()
-    shared = rows.sparkSession.sparkContext.broadcast({tuple(row[:-1]): unpack(row[-1]) for row in fitted})
+    fitted = {key: assemble(pieces) for key, pieces in gathered(models, "model").items()}
+    shared = rows.sparkSession.sparkContext.broadcast(fitted)
 
     def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(pa.table, batches):
             values = np.empty(len(table))
-            for key, places in _places_by_key(table, by):
+            for key, places in places_by_key(table, by):
                 values[places] = scores(table.select(columns).take(places), shared.value.get(key))
             yield from extended(table, {output: values}, arrow_schema).to_batches()
 
     return rows.mapInArrow(run_batches, schema)
 
 
-def _places_by_key(table: pa.Table, by: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+def gathered(small: Lookup, column: str) -> dict[tuple, list[Arrays]]:
+    """Each group's unpacked cells of a table that has been measured to be small."""
+    groups: dict[tuple, list[Arrays]] = {}
+    for *key, cell in small.rows.select(*small.keys, column).collect():
+        groups.setdefault(tuple(key), []).append(unpack(cell))
+    return groups
+
+
+def places_by_key(table: pa.Table, by: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each group's key, and the places of its rows."""
     numbered = table.select(by).append_column("_place", pa.array(np.arange(len(table))))
     groups = numbered.group_by(by, use_threads=False).aggregate([("_place", "list")])
     for key, places in zip(groups.select(by).to_pylist(), groups["_place_list"]):

@@ -64,7 +64,7 @@ def test_forest_is_repeatable_and_survives_saving(spark, tmp_path):
     assert column(forest.grow(points.repartition(5)).score(points), "score") == column(verdicts, "score")
 
     model.save(f"{tmp_path}/forest")
-    loaded = ForestModel.load(spark, f"{tmp_path}/forest")
+    loaded = ForestModel.load(f"{tmp_path}/forest")
     assert sorted(loaded.transform(points).collect()) == sorted(verdicts.collect())
     unseen = [column(loaded.score(points.withColumn("job", F.lit(text))), "score") for text in ("new", "newer")]
     assert unseen[0] == unseen[1]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 
 from pyspark.ml import Estimator, Model
@@ -14,6 +14,7 @@ from pyspark.sql.types import MapType, NumericType, TimestampType
 
 from tidegauge.core.columns import quoted
 from tidegauge.core.lookups import Lookup, join_groups
+from tidegauge.core.persistence import SavedAsTables, Tables
 from tidegauge.core.sequences import Sequences, materialised_sequence, sequence
 from tidegauge.core.workspace import concurrently
 from tidegauge.functions import utc_clock
@@ -147,7 +148,7 @@ class LabelChoice:
 
 
 @dataclass(eq=False)
-class FeatureEncoder(Estimator):
+class FeatureEncoder(Estimator, SavedAsTables):
     """Fits scaling and categories per group. Null is a category, and follows the sorted texts.
 
     A text that wasn't fitted sets no slot or, if ``strict``, raises ``UnseenCategoryError``.
@@ -174,6 +175,13 @@ class FeatureEncoder(Estimator):
         names = F.get(F.lit(self.labels.columns).cast("array<string>"), "column_pos")
         return cells.withColumn("column_name", names).where(self.labels.uses(F.col("column_name")))
 
+    def saved_form(self) -> tuple[dict, Tables]:
+        return asdict(self) | {"categorical": asdict(self.labels.setting)}, {}
+
+    @classmethod
+    def from_saved_form(cls, settings: dict, tables: Tables) -> FeatureEncoder:
+        return cls(**settings | {"categorical": PerMetric(**settings["categorical"])})
+
     def _fit(self, rows: DataFrame) -> FeatureModel:
         scaler, vocabulary = concurrently(
             rows.sparkSession, lambda: Scaler.fit(rows, self.numeric, self.by), lambda: self._vocabulary(rows)
@@ -192,7 +200,7 @@ class FeatureEncoder(Estimator):
 
 
 @dataclass(eq=False)
-class FeatureModel(Model):
+class FeatureModel(Model, SavedAsTables):
     """Appends ``<number>_z``, the ascending ``hot_slots`` and the vector's ``width``.
 
     In a group that wasn't fitted the width is null. ``vocabulary`` has the ``slot`` of every
@@ -219,6 +227,15 @@ class FeatureModel(Model):
         indicators = F.transform(slots, lambda slot: F.array_contains("hot_slots", slot).cast("double"))
         return array_to_vector(F.concat(F.array(*self.numbers), indicators))
 
+    def saved_form(self) -> tuple[dict, Tables]:
+        return self.encoder.saved_form()[0], {"statistics": self.scaler.statistics.rows, "vocabulary": self.vocabulary}
+
+    @classmethod
+    def from_saved_form(cls, settings: dict, tables: Tables) -> FeatureModel:
+        encoder = FeatureEncoder.from_saved_form(settings, {})
+        scaler = Scaler(tuple(encoder.numeric), Lookup(tables["statistics"], encoder.by))
+        return cls(encoder, scaler, tables["vocabulary"])
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         by = list(self.encoder.by)
         labelled = self.encoder.with_texts(rows)

@@ -15,6 +15,9 @@ PERIOD_START = "2025-03-01 00:00:00"
 HISTORY_END = "2025-03-13 00:00:00"
 RAW_SAMPLES_START = "2025-03-15 00:00:00"
 PERIOD_END = "2025-03-17 00:00:00"
+# The range that is read from the servers, and the times at which models are retrained.
+REMOTE_START, REMOTE_END = "2025-03-02 00:00:00", "2025-03-16 00:00:00"
+RETRAINING_TIMES = ("2025-03-05 00:00:00", "2025-03-09 00:00:00", "2025-03-13 00:00:00")
 
 # Detector settings that differ between metrics.
 ZSCORE_THRESHOLD = PerMetric(0.1, {SCRAPE_DURATION: 2.0})
@@ -28,6 +31,8 @@ AUTOENCODER_THRESHOLD_SPLIT = PerMetric("train", {DURATION_BUCKET: "test"})
 # Seasons in points: a short one for residual scores, and an hour of 15-second steps for decompositions.
 RESIDUAL_PERIOD = 5
 HOURLY_PERIOD = 240
+# The orders (p, d, q) that are compared.
+ARIMA_ORDERS = ((0, 1, 0), (1, 1, 0), (0, 0, 1), (1, 1, 1), (2, 1, 2))
 
 # The labels that the models use. Scrape metrics only have those of their host.
 SPAN_LABELS = tuple(name for name in TEXT_LABELS if name != "le")

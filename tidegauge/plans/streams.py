@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.core.files import store_once
+from tidegauge.core.persistence import load_committed, save_once
 from tidegauge.core.workspace import output_folder
-from tidegauge.detectors.forest import ForestModel, IsolationForest
+from tidegauge.detectors.forest import IsolationForest
 from tidegauge.detectors.statistical import fit_bands
 from tidegauge.functions import Instant, bucket_start, instant, is_finite
 from tidegauge.model import POINT
@@ -130,15 +131,14 @@ def stream_forest_scoring(
     """Fit and save isolation forests on the points before ``history_end``, then score the later ones as they arrive."""
     configure(spark)
     out, is_history = output_folder(spark, output_dir), F.col("ts") < instant(history_end)
-    if not ForestModel.is_saved(spark, f"{out}/model"):
-        points = (
-            spark.read.schema(METRIC_POINTS)
-            .parquet(f"{data_dir}/metric_points.parquet")
-            .select(*POINT)
-            .where(is_finite("value"))
-        )
-        IsolationForest().fit(points.where(is_history)).save(f"{out}/model")
-    job = ForestVerdicts(spark, f"{out}/verdicts", ForestModel.load(spark, f"{out}/model"))
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    save_once(spark, f"{out}/model", lambda: IsolationForest().fit(points.where(is_history)))
+    job = ForestVerdicts(spark, f"{out}/verdicts", load_committed(spark, f"{out}/model"))
     arriving = spark.readStream.schema(METRIC_POINTS).parquet(f"{data_dir}/[m]etric_points.parquet").select(*POINT)
     replay(arriving.where(~is_history), F.col("point_id"), job.writer, f"{out}/stream", batches)
     return job.read()

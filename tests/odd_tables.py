@@ -217,6 +217,8 @@ def frame_responses() -> list[tuple]:
         (3, "007", "up", 8, 200, frames(frame({}, [0], [5]), frame({}, [0], [5]))),
         (4, "unused", "up", 0, 200, good),
         (4, "unused", "up", 9, 200, f"[{good}]"),
+        (99, "main", "calls_total", 1, 200, frames(frame(awkward, [-90_000, -86_400, -86_399], [1, 2, 3]))),
+        (99, "main", "calls_total", 2, 200, frames(frame(awkward, [-90_000, -90_007], [None, 4]))),
     ]
     return [
         (number, run_id, uid, metric, END + timedelta(hours=hour), status, body)

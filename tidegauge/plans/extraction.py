@@ -7,15 +7,15 @@ from itertools import chain, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.core.files import Folder
+from tidegauge.core.files import Folder, publish
 from tidegauge.core.workspace import concurrently, output_folder
-from tidegauge.functions import Instant
+from tidegauge.functions import Instant, instant
 from tidegauge.operators.cleaning import newest_per_key
 from tidegauge.operators.reshaping import stack_points
 from tidegauge.plans import defaults
 from tidegauge.session import configure
 from tidegauge.sinks.csv_tables import CsvTables
-from tidegauge.sinks.stored_tables import MergedTable
+from tidegauge.sinks.stored_tables import MergedTable, key_range
 from tidegauge.sources import fetching, requests
 from tidegauge.sources.dashboards import DASHBOARD, runnable_targets
 from tidegauge.sources.fetching import (
@@ -39,6 +39,7 @@ from tidegauge.sources.json_formats import (
     response_frames,
     triage,
 )
+from tidegauge.sources.remote_table import remote_table, replayed_servers
 from tidegauge.sources.tables import (
     DASHBOARD_DOCS,
     DASHBOARD_INDEX,
@@ -203,20 +204,58 @@ def refresh_metric_tables(
 def upsert_metric_points(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Merge overlapping extractions into one ``history`` of points, in which the latest fetch of a point wins.
 
-    The answers are merged in ``runs`` batches, each of which writes only its own points.
+    The answers are merged in ``runs`` batches, each of which writes only its own points. A batch opens only
+    the segments that were fetched in its own period, and skips the answers that it finds there.
     """
     configure(spark)
     point = [*TABLE_KEY, "labels", "ts"]
     schema = """datasource_uid string, metric string, labels string, ts timestamp_ltz, value double,
                 fetched_at timestamp_ltz, response_id long, frame_pos int, point_pos int"""
     latest = partial(newest_per_key, keys=point, newest_by=FETCH_ORDER)
-    history = MergedTable(spark, f"{output_folder(spark, output_dir)}/history", schema, latest, ["ts"])
+    history = MergedTable(spark, f"{output_folder(spark, output_dir)}/history", schema, latest, ["ts", "fetched_at"])
     answers = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
     for responses in _in_fetch_order(answers, runs):
-        history.append(latest(flatten_frames(responses).select(*point, "value", *FETCH_ORDER)))
+        period = responses.agg(key_range(responses, "fetched_at")).first()[0]
+        merged = history.changes(within={"fetched_at": [period]}).select("response_id", "fetched_at").distinct()
+        new = responses.join(merged, merged.columns, "anti")
+        history.append(latest(flatten_frames(new).select(*point, "value", *FETCH_ORDER)))
     return history.read().select(*point, "value", "response_id")
 
 
+def remote_metric_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metric: str = defaults.CALLS,
+    start: Instant = defaults.REMOTE_START,
+    end: Instant = defaults.REMOTE_END,
+    slice_steps: int = requests.MAX_POINTS,
+    strict: bool = True,
+    servers: LiveAnswers | None = None,
+) -> DataFrame:
+    """Read one metric's rates in a closed time range from every datasource, fetching only the slices needed.
+
+    Answers come from ``servers``, else from the configured ones, else from the latest recorded fetch of each point.
+    Every request is published in ``requests`` with its verdict. After that, a failed slice stops a ``strict`` run.
+    """
+    configure(spark)
+    servers = servers or LiveAnswers.from_settings(spark)
+    if servers is None:
+        recorded = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
+        point = [*TABLE_KEY, "labels", "ts"]
+        fetched = flatten_frames(recorded.where(F.col("metric") == metric)).select(*point, "value", *FETCH_ORDER)
+        servers = replayed_servers(newest_per_key(fetched, point, FETCH_ORDER), output_folder(spark, None))
+
+    datasources = spark.read.schema(DATASOURCES).parquet(f"{data_dir}/datasources.parquet")
+    table = remote_table(datasources, servers, slice_steps=slice_steps, with_requests=True)
+    rows = table.where((F.col("metric") == metric) & F.col("ts").between(instant(start), instant(end))).checkpoint()
+    sent = rows.where(F.col("request").isNotNull()).select(*TABLE_KEY, "request.*")
+    report = publish(sent, f"{output_folder(spark, output_dir)}/requests")
+    if strict:
+        raise_on_failure(report.where(F.col("verdict") != "ok"))
+    return rows.where(F.col("request").isNull()).drop("request")
+
+
 def points_from_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the points of all rate answers into a ``metric_points`` table, in the order in which they were fetched.
 

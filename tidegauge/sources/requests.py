@@ -12,6 +12,7 @@ from tidegauge.sources.dashboards import current_datasources
 from tidegauge.sources.json_formats import INSTANT_QUERY, RANGE_QUERY
 
 DASHBOARD_SERVER, METRIC_STORE, SCRAPE_TARGET = "dashboards", "store", "scrape"
+RATE_PATH = "/api/ds/query"
 
 # The finest step of a rate request, and the most points that it may return per series.
 INTERVAL_MS = 15_000
@@ -78,7 +79,7 @@ def rate_requests(
         F.col("from_ms").cast("string").alias("from"),
         F.col("to_ms").cast("string").alias("to"),
     )
-    return _requests(queries, DASHBOARD_SERVER, F.lit("/api/ds/query"), F.to_json(payload))
+    return _requests(queries, DASHBOARD_SERVER, F.lit(RATE_PATH), F.to_json(payload))
 
 
 def dashboard_requests(dashboards: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ BEND_SCALE = 0.07
 SEASON_SCALE = 1.0
 POINTS_FOR_FREE_SEASONS = 500
 
-_DAY = micros(timedelta(days=1))
+DAY = micros(timedelta(days=1))
 # Per wave of all seasons: its angle per microsecond, and the history that it needs.
-_WAVES = [(math.tau * k / (days * _DAY), needed * _DAY) for days, order, needed in SEASONS for k in range(1, order + 1)]
+WAVES = [(math.tau * k / (days * DAY), needed * DAY) for days, order, needed in SEASONS for k in range(1, order + 1)]
 _BENDS = np.arange(1, CHANGEPOINTS + 1) * CHANGEPOINT_RANGE / CHANGEPOINTS
 
 
@@ -85,7 +85,7 @@ class AdditiveModel:
         trend = F.col("_intercepts")[F.col("_piece")] + F.col("_slopes")[F.col("_piece")] * F.col("_time")
         waves = [
             F.get("_amplitudes", index) * F.sin(F.get("_phases", index) + speed * F.col("_since"))
-            for index, (speed, _) in enumerate(_WAVES[: self.fits.measured["waves"]])
+            for index, (speed, _) in enumerate(WAVES[: self.fits.measured["waves"]])
         ]
         yhat = trend + shift + sum(F.coalesce(wave, F.lit(0)) for wave in waves)
         half_width = round(NormalDist().inv_cdf(0.5 + self.interval / 2), 4) * (
@@ -124,7 +124,7 @@ def _factor(block: Arrays, context: int) -> Arrays:
     start, span = block["_start"][0], block["_end"][0] - block["_start"][0]
     since = block["ts"] - start
     time = since / max(span, 1)
-    waves = [wave(speed * since) for speed, needed in _WAVES if span >= needed for wave in (np.sin, np.cos)]
+    waves = [wave(speed * since) for speed, needed in WAVES if span >= needed for wave in (np.sin, np.cos)]
     design = np.column_stack([np.ones(len(time)), time, *waves, np.maximum(time[:, None] - _BENDS, 0), block["value"]])
     return {
         "factor": np.linalg.qr(design * np.sqrt(block["_weight"])[:, None], mode="r"),

@@ -1,15 +1,19 @@
 """Jobs that decompose and forecast series, and examine the residuals and errors."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.core.files import publish
 from tidegauge.core.sequences import Sequences, materialised_sequence
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.statistical import band_violation, flag_outside_band, percentile_cut
 from tidegauge.forecasting import additive, arima, decomposition, one_step
+from tidegauge.forecasting.arima_orders import ORDER, fit_arima
+from tidegauge.forecasting.changepoints import CHANGE_SCALE, fit_changepoints
 from tidegauge.functions import Instant, finite, instant, is_finite
 from tidegauge.model import METRIC, POINT, POINT_IDS, PerMetric
 from tidegauge.operators import reports
@@ -145,6 +149,60 @@ def arima_forecast(spark: SparkSession, data_dir: str, minutes: int = 5) -> Data
     return forecasts.select("metric", "model", "ts", F.col("value").alias("actual"), "forecast", "mu", "phi", "theta")
 
 
+def arima_order_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    orders: Sequence[Sequence[int]] = defaults.ARIMA_ORDERS,
+    minutes: int = 5,
+) -> DataFrame:
+    """Fit ARIMA models of these orders to each metric's bucket sums, and name the best at forecasting the last fifth.
+
+    Every order's forecasts are published in ``forecasts``, beside the actual sums.
+    """
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .withColumn("value", finite("value"))
+    )
+    sums = _split_sums(points, minutes)
+    fits = fit_arima(sums, orders)
+    forecasts = fits.forecast(sums).select("metric", *ORDER, "ts", "actual", "forecast")
+    return fits.compare(publish(forecasts, f"{output_folder(spark, output_dir)}/forecasts"))
+
+
+def trend_changepoints(spark: SparkSession, data_dir: str, change_scale: float = CHANGE_SCALE) -> DataFrame:
+    """Find when and by how much each series' trend bends, keeping only the changes of slope that its data support."""
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    knots = fit_changepoints(first_per_timestamp(points), change_scale).knots()
+    return knots.select("metric", "series_id", "knot", "ts", "trend", "slope", "slope_change", "sigma")
+
+
+def changepoint_band_anomalies(
+    spark: SparkSession, data_dir: str, change_scale: float = CHANGE_SCALE, interval: float = 0.8, fade: float = 0.04
+) -> DataFrame:
+    """Fit a sparse trend to each series' first four fifths, and flag the later points outside a simulated band."""
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    series, is_history = chronological_split(first_per_timestamp(points)), F.col("split") == "train"
+    model = fit_changepoints(series.where(is_history), change_scale)
+    predictions = model.predict(series.rows.where(~is_history), interval, fade)
+    return flag_outside_band(predictions).select(*POINT, *BAND, "is_anomaly")
+
+
 def additive_series_forecast(spark: SparkSession, data_dir: str, periods: int = 100, step_s: int = 15) -> DataFrame:
     """Fit a trend-and-season model to every series, and continue it ``periods`` steps with an 80% band."""
     configure(spark)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tidegauge.core.files import EXACT_TIMES
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import sequence
-from tidegauge.core.workspace import output_folder
-from tidegauge.detectors import statistical, temporal
+from tidegauge.core.workspace import concurrently, output_folder
+from tidegauge.detectors import evaluation, statistical, temporal
 from tidegauge.functions import bucket_start, finite, is_finite
 from tidegauge.model import LABELS, METRIC, POINT, SERIES, TOLERANCE, PerMetric
 from tidegauge.operators import reports
@@ -277,3 +277,35 @@ def panel_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     linked = shown.join(counts, ["datasource_uid", "prefix"], "left").fillna(0, ["points", "anomalies"])
     return linked.select(*shown.columns, "points", "anomalies", "last_anomaly_ts")
+
+
+def detector_spike_recall(spark: SparkSession, data_dir: str, every: int = 97, deviations: float = 5.0) -> DataFrame:
+    """Plant spikes in a copy of every series, and count per metric what six detectors find and what else they flag.
+
+    The detectors have the names and the default settings of their jobs.
+    """
+    configure(spark)
+    usable = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    spiked = evaluation.plant_spikes(first_per_timestamp(usable), every, deviations)
+    points = spiked.rows.select(*POINT, "is_planted").checkpoint()
+    series = sequence(points, SERIES, ["ts"], spiked.longest)
+
+    def in_intervals() -> DataFrame:
+        intervals = temporal.anomaly_intervals(last_per_second(points))
+        return reports.annotate_intervals(points, intervals).withColumn("is_anomaly", F.lit(True))
+
+    detectors = {
+        "zscore_anomalies": lambda: statistical.zscore(points, defaults.ZSCORE_THRESHOLD),
+        "iqr_anomalies": lambda: statistical.iqr(points),
+        "sigma_band_anomalies": lambda: statistical.sigma_band(series, defaults.BAND_DEVIATIONS).rows,
+        "seasonal_residual_anomalies": lambda: temporal.seasonal_residual(series, defaults.RESIDUAL_PERIOD).rows,
+        "rolling_zscore_anomalies": lambda: temporal.rolling_zscore(series, defaults.ROLLING_WINDOW).rows,
+        "anomaly_intervals": in_intervals,
+    }
+    verdicts = concurrently(spark, *detectors.values())
+    return evaluation.recall_report(points, dict(zip(detectors, map(reports.anomalies, verdicts))))

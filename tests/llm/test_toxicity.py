@@ -1,13 +1,15 @@
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, listed, prose, rows_of
-from tidegauge.llm.toxicity import BlockMaxIndex, ToxicityScorer, telling_terms, toxicity
+from tidegauge.llm.block_max import BlockMaxIndex
+from tidegauge.llm.toxicity import ToxicityScorer, telling_terms, toxicity
 
 # Made-up insults, for made-up toxic documents.
 INSULTS = ["grump", "snarg", "blort", "fnarr"]
@@ -32,46 +34,80 @@ def test_the_index_returns_the_exact_best_rows_also_with_ties(levels):
     chance = np.random.default_rng(levels)
     matrix = chance.integers(1, levels + 1, (5000, 30)) * (chance.random((5000, 30)) < 0.6 / np.arange(1, 31)) / 4
     rows, terms = np.nonzero(matrix)
-    index = BlockMaxIndex.build(terms, matrix[rows, terms], np.searchsorted(rows, np.arange(5001)), 30)
-    for query in matrix[:100]:
+    offsets = np.searchsorted(rows, np.arange(5001))
+    index = BlockMaxIndex.build(terms, matrix[rows, terms], offsets, 30)
+    asking, found, products = index.nearest(terms, matrix[rows, terms], offsets[:501], 10)
+    for number, query in enumerate(matrix[:500]):
         scores = matrix @ query
         best = np.argsort(-scores, kind="stable")[: min(10, np.count_nonzero(scores))]
-        found, products = index.nearest(np.flatnonzero(query), query[query > 0], 10)
-        assert found.tolist() == best.tolist() and np.array_equal(products, scores[best])
+        assert np.array_equal(found[asking == number], best)
+        assert np.array_equal(products[asking == number], scores[best])
 
 
 def test_blocks_that_cannot_win_are_not_read():
     class Counting(BlockMaxIndex):
-        def _inner_products(self, runs, factors):
-            read.extend(runs)
-            return super()._inner_products(runs, factors)
+        def _read_blocks(self, is_read, *arguments):
+            read.extend(np.flatnonzero(is_read))
+            super()._read_blocks(is_read, *arguments)
 
     read, weights = [], np.linspace(0.1, 1, 64_000)
     index = Counting.build(np.zeros(64_000, int), weights, np.arange(64_001), 1)
-    assert index.nearest(np.array([0]), np.array([1.0]), 3)[0].tolist() == [63_999, 63_998, 63_997]
+    assert index.nearest(np.array([0]), np.array([1.0]), np.array([0, 1]), 3)[1].tolist() == [63_999, 63_998, 63_997]
     assert len(read) < 20
 
 
-def test_scores_and_evidence(spark, labels):
+def dense_vectors(texts):
+    """Every word has a coordinate. The insults are scaled up, and have another one for their stems."""
+    telling, counts = {*INSULTS, *(f"{word[:4]}*" for word in INSULTS)}, []
+    for words in (re.findall(r"[^\W_]+", (text or "").lower()) for text in texts):
+        counts.append(Counter([*words, *(stem for word in words if (stem := f"{word[:4]}*") in telling)]))
+    terms = sorted(set().union(*counts))
+    table = np.array([[count[term] for term in terms] for count in counts])
+    idf = 1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(table, axis=0)))
+    weights = (np.sign(table) + np.log(table.clip(1))) * idf * [4 if term in telling else 1 for term in terms]
+    return weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(1e-9)
+
+
+def log_odds_of(cosines):
+    nearest = np.argsort(-cosines)[:15]
+    toxic, clean = (np.square(cosines[nearest[(nearest % 5 == 0) == side]]).sum() for side in (True, False))
+    return math.log((0.1 + toxic) / (0.9 + clean))
+
+
+def test_neighbours_cosines_and_scores_are_those_of_dense_vectors(spark, labels):
     texts = [*EXAMPLES, rude(1000), "You SNARG, you blort!", f"{prose(5, 100_000, 300)} {' '.join(INSULTS * 50)}"]
-    texts += [prose(1001, 40, 300), prose(6, 100_000, 300), *ODD_TEXTS]
+    texts += [prose(1001, 40, 900), prose(6, 100_000, 300), *ODD_TEXTS]
     scored = ToxicityScorer().score(documents_of(spark, texts), labels).orderBy("doc_id").collect()
     assert [n for n, score, _ in scored if score >= 0.7] == [*range(0, 300, 5), 300, 301, 302]
     assert all(0 < score < 0.1 for _, score, _ in scored[303:])
 
-    def vector(text):
-        counts = Counter(word if word in INSULTS else None for word in [*text.split(), ""])
-        holders = {word: sum(word in (other or "").lower() for other in texts) for word in INSULTS} | {None: len(texts)}
-        idf = {word: 1 + math.log((1 + len(texts)) / (1 + count)) for word, count in holders.items()}
-        # Each insult has a coordinate for itself, and an equal one for its stem.
-        terms = [*INSULTS, *idf]
-        weights = np.array([(1 + math.log(counts[word])) * idf[word] if word in counts else 0 for word in terms])
-        return weights / np.linalg.norm(weights)
-
-    cosines = np.array(list(map(vector, EXAMPLES))) @ vector(texts[300])
-    evidence = scored[300]["evidence"]
-    assert [vote.similarity for vote in evidence] == pytest.approx(sorted(cosines, reverse=True)[:15])
-    assert all(vote.toxic and vote.similarity == pytest.approx(cosines[vote.example_id]) for vote in evidence)
+    vectors = dense_vectors(texts)
+    cosines = vectors @ vectors[:300].T
+    for own, (_, _, evidence) in zip(cosines, scored):
+        assert [vote.similarity for vote in evidence] == pytest.approx(np.sort(own[own > 0])[:-16:-1], rel=1e-9)
+        assert [vote.similarity for vote in evidence] == pytest.approx([own[vote.example_id] for vote in evidence])
+        assert all(vote.toxic == (vote.example_id % 5 == 0) for vote in evidence)
+
+    # The scores lie on one logistic curve, and it is the one that fits the examples' votes from each other.
+    scores, votes = np.array([row.score for row in scored]), list(map(log_odds_of, cosines))
+    curve = np.polyfit(votes, np.log(scores / (1 - scores)), 1)
+    assert 1 / (1 + np.exp(-np.polyval(curve, votes))) == pytest.approx(scores)
+    left_out = np.array([log_odds_of(own) for own in cosines[:300] * (1 - np.eye(300))])
+    misses = np.where(np.arange(300) % 5 == 0, 61 / 62, 1 / 242) - 1 / (1 + np.exp(-np.polyval(curve, left_out)))
+    assert [misses @ left_out, misses.sum()] == pytest.approx([0, 0], abs=0.01)
+
+
+def test_only_verified_copies_count_once_and_ties_do_not_depend_on_the_partitions(spark):
+    footer, copied = prose(0, 30), prose(1, 300)
+    texts = [f"body{n} " * 5 + f"a{n} b{n} c{n} {footer}" for n in range(60)] + [f"{copied} end{n}" for n in range(40)]
+    labels = rows_of(spark, [(n, n % 2 * (n < 60)) for n in range(100)], LABELS)
+    examples, asking = documents_of(spark, texts), documents_of(spark, [footer] * 2)
+    everyone = ToxicityScorer(neighbours=999).score(documents_of(spark, [footer + copied]), labels, examples)
+    voters = {vote.example_id for vote in everyone.first().evidence}
+    assert voters >= set(range(60)) and len(voters) in (61, 62)
+    tied = [ToxicityScorer().score(asking, labels, examples.repartition(n)) for n in (1, 5)]
+    first, *others = (row for scored in tied for row in listed(scored, "score", "evidence"))
+    assert others == [first] * 3 and len({vote.similarity for vote in first[1]}) == 1
 
 
 def test_unseen_forms_of_known_insults_are_recognised(spark, labels):
@@ -83,19 +119,21 @@ def test_a_sure_but_slight_difference_makes_no_term_telling(spark):
     label = "id % 10 = 0"
     text = f"concat_ws(' ', if(id % 7 < if({label}, 5, 4), 'the', NULL), if(id % 100 = 0, 'fnarr', NULL))"
     examples = spark.range(40_000).selectExpr(f"{label} AS label", f"{text} AS text")
-    assert telling_terms(examples, 10.83, 1, 100) == ["fnar*", "fnarr", "the"]
-    assert telling_terms(examples, 10.83, 5, 100) == ["fnar*", "fnarr"]
+    assert telling_terms(examples, 10.83, 1) == ["fnar*", "fnarr", "the"]
+    assert telling_terms(examples, 10.83, 5) == ["fnar*", "fnarr"]
 
 
-def test_toxic_rows_go_and_the_sample_is_bounded(spark, labels):
-    documents = rows_of(spark, [(1, rude(7)), (1, rude(7)), (5, "fine"), (5, "fine"), (6, None), (None, "fine")])
-    scorer, examples = ToxicityScorer(max_examples=250, max_postings=300), documents_of(spark, EXAMPLES)
+def test_each_row_goes_by_its_own_text_and_the_sample_is_bounded(spark, labels):
+    clean = [(None, "fine"), (1, "fine"), (5, "fine"), (5, "fine"), (6, None)]
+    documents = rows_of(spark, [(1, rude(7)), (1, rude(7)), (None, rude(8)), *clean])
+    scorer, examples = ToxicityScorer(max_examples=250, max_postings=6000), documents_of(spark, EXAMPLES)
     kept = scorer.drop_toxic(documents, labels, 0.7, examples)
-    assert kept.columns == documents.columns and listed(kept, "doc_id") == [(None,), (5,), (5,), (6,)]
-    everyone = ToxicityScorer(neighbours=999, max_postings=100).score(documents, labels, examples).first()["evidence"]
-    # An example has an entry for each of its insults and their stems, and one for its other words: seven at most.
-    entries = sum(1 + 2 * len(set(EXAMPLES[vote.example_id].split()) & set(INSULTS)) for vote in everyone)
-    assert 100 - 7 < entries <= 100
+    assert kept.columns == documents.columns and listed(kept, "doc_id", "text") == clean
+    all_words = documents_of(spark, [" ".join(EXAMPLES)])
+    everyone = ToxicityScorer(neighbours=999, max_postings=1000).score(all_words, labels, examples).first()["evidence"]
+    # An example has an entry for each of its words, and for the stems of its insults: 46 at most.
+    words = [set(EXAMPLES[vote.example_id].split()) for vote in everyone]
+    assert 1000 - 46 < sum(len(own) + len(own & set(INSULTS)) for own in words) <= 1000
 
 
 def test_empty_tables(spark, labels):

@@ -1,28 +1,32 @@
 """Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
-A word is a lower-cased run of letters and digits. Its terms are itself and its first four and six letters,
-which stand in for a stem in any language, so that a few labels also teach the forms that they don't show.
-Over all terms, the nearest texts would merely share a language or a topic. So only terms that point to
-toxicity get a coordinate of their own, and all other words share the last one.
+A word is a lower-cased run of letters and digits, and every word of the corpus has a coordinate of its own. Left
+at that, the nearest texts would merely share a language or a topic. So the coordinates of words that point to
+toxicity are scaled up. So are further ones for such *stems*, the first four or six letters of words, by which a
+few labels also teach the forms that they don't show.
 
-The examples are broadcast as a block-max inverted index (Ding and Suel 2011), whose search is exact.
+The examples are broadcast as a block-max inverted index. The corpus's document frequencies grow with it, so they
+are joined to the texts through a table of words.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tidegauge.core.lookups import broadcast_if_small
-from tidegauge.core.workspace import checkpoint_measured, ensure_checkpoint_dir
+from tidegauge.core.workspace import ensure_checkpoint_dir, shuffles_released
 from tidegauge.llm.batches import (
+    Batches,
     binary_array,
+    bytes_of,
     items_of,
     lengths_of,
     list_array,
@@ -30,16 +34,20 @@ from tidegauge.llm.batches import (
     map_texts,
     offsets_of,
     owners_of,
-    ranges,
     run_offsets,
+    text_slices,
 )
+from tidegauge.llm.block_max import BlockMaxIndex
+from tidegauge.llm.word_tables import Words, join_word_table
 
 THRESHOLD = 0.7
 STEM_LENGTHS = (4, 6)
-BLOCK_ROWS = 64
 
-_FIRST_ROUND_BLOCKS = 16
-_SHINGLE_WORDS = 5
+# Examples are near copies if their shingles of so many words have this Jaccard similarity.
+_SHINGLE_WORDS, _COPY_SIMILARITY = 5, 0.8
+# An example with more terms than this is less likely to be indexed, in proportion.
+_LONG_EXAMPLE_TERMS = 1000
+_BLOCK_BYTES = 8 << 20
 _NEWTON_STEPS = 50
 # Votes that every text gets before its neighbours', so that distant neighbours decide little.
 _PRIOR_TOXIC, _PRIOR_CLEAN = 0.1, 0.9
@@ -68,18 +76,18 @@ def is_held_out(doc_id: Column) -> Column:
 class ToxicityScorer:
     """Each of ``neighbours`` examples votes with its squared cosine, and the votes are calibrated on the examples.
 
-    The examples are a repeatable sample of at most ``max_examples`` labelled rows, fewer if their vectors
-    would have over ``max_postings`` entries; that bounds the broadcast index. Near copies count once. The
-    vectors have a coordinate for up to ``max_terms`` terms that multiply the odds of toxicity by
-    ``min_odds_ratio``, and whose G statistic reaches ``min_evidence``; the default is that of p = 0.001.
+    It learns from a repeatable sample of at most ``max_examples`` labelled rows, in which verified near copies count
+    once. The index holds as many of them, whole, as fit into ``max_postings`` entries; that bounds the broadcast.
+    A term is scaled by ``emphasis`` if it multiplies the odds of toxicity by ``min_odds_ratio`` and its G statistic
+    reaches ``min_evidence``; the default is that of p = 0.001. All other words keep their plain TF-IDF weight.
     """
 
     neighbours: int = 15
     max_examples: int = 40_000
     max_postings: int = 2_000_000
-    max_terms: int = 5_000
     min_evidence: float = 10.83
     min_odds_ratio: float = 5.0
+    emphasis: float = 4.0
     id_column: str = "doc_id"
     text_column: str = "text"
     label_column: str = "toxic"
@@ -89,42 +97,55 @@ class ToxicityScorer:
 
         ``labels`` holds 0 or 1 for ids of ``labelled_texts``, by default of the documents themselves.
         Document frequencies come from all documents. A score depends on the whole text and nothing else, so
-        repeated rows score alike, and a null or empty text scores like one without telling terms. Null labels
+        repeated rows score alike. A null or empty text has no neighbours, and only the prior votes. Null labels
         teach nothing, and of conflicting ones 1 wins. Without examples every score is 0.5. Equally near
-        examples are taken in the order of a hash. Other columns are ignored. No rows give no rows.
+        examples are taken in the index's order, which no partitioning changes. Other columns are ignored.
+        No rows give no rows.
         """
-        ensure_checkpoint_dir(documents.sparkSession)
-        row_id = F.col(self.id_column).cast("long").alias("id")
-        text = F.coalesce(self.text_column, F.lit("")).alias("text")
-        labelled_texts = (documents if labelled_texts is None else labelled_texts).select(row_id, text)
-        labels = labels.select(row_id, F.col(self.label_column).cast("boolean").alias("label"))
-
-        examples = self._examples(labelled_texts, labels)
-        vocabulary = telling_terms(examples, self.min_evidence, self.min_odds_ratio, self.max_terms)
-        counted = count_terms(documents.select(row_id, text), vocabulary).checkpoint()
-        idf = inverse_frequencies(counted, vocabulary)
-
-        indexed = self._within_posting_limit(count_terms(examples, vocabulary))
-        model = documents.sparkSession.sparkContext.broadcast(_indexed_examples(indexed, idf))
-        left_out = self._votes(indexed, model, leave_out=True).join(indexed.select("id", "label"), "id")
-        slope, intercept = _platt_scaling(left_out.select("log_odds", "label").toArrow())
-        score = 1 / (1 + F.exp(-(slope * F.col("log_odds") + intercept)))
-        return self._votes(counted, model).select(F.col("id").alias(self.id_column), score.alias("score"), "evidence")
+        row_id = F.col(self.id_column).cast("long")
+        return self._scored(documents, row_id, labels, labelled_texts).withColumnRenamed("id", self.id_column)
 
     def drop_toxic(
         self, documents: DataFrame, labels: DataFrame, threshold: float, labelled_texts: DataFrame | None = None
     ) -> DataFrame:
-        """The documents, all columns unchanged, without the ids that score ``threshold`` or more. Null ids stay."""
-        scored = self.score(documents, labels, labelled_texts)
-        rejected = broadcast_if_small(scored.where(F.col("score") >= threshold).select(self.id_column))
-        return documents.join(rejected, documents[self.id_column] == rejected[self.id_column], "anti")
+        """The rows, all columns unchanged, whose own text scores under ``threshold``, whatever their ids are."""
+        key = F.struct(F.col(self.id_column).cast("long").alias("id"), F.xxhash64(self.text_column).alias("text"))
+        scored = self._scored(documents, key, labels, labelled_texts)
+        rejected = broadcast_if_small(scored.where(F.col("score") >= threshold).select("id").distinct())
+        keyed = documents.select(key.alias("id"), F.struct("*").alias("row"))
+        return keyed.join(rejected, "id", "anti").select("row.*")
+
+    def _scored(self, documents: DataFrame, key: Column, labels: DataFrame, labelled: DataFrame | None) -> DataFrame:
+        spark, row_id = documents.sparkSession, F.col(self.id_column).cast("long").alias("id")
+        ensure_checkpoint_dir(spark)
+        text = F.make_valid_utf8(F.coalesce(self.text_column, F.lit(""))).alias("text")
+        labelled = (documents if labelled is None else labelled).select(row_id, text)
+        labels = labels.select(row_id, F.col(self.label_column).cast("boolean").alias("label"))
+        texts = documents.select(key.alias("id"), text)
+        with shuffles_released(spark):
+            examples = self._examples(labelled, labels)
+            telling = pa.array(telling_terms(examples, self.min_evidence, self.min_odds_ratio), pa.large_string())
+            model = _Model.fit(self._indexed(examples, telling), texts, telling, self.emphasis, self.neighbours)
+        shared = spark.sparkContext.broadcast(model._asdict() | {"index": tuple(model.index)})
+
+        def vote(ids: pa.Array, words: Words, holders: pa.Array) -> list[dict]:
+            fitted = _Model(**shared.value | {"index": BlockMaxIndex(*shared.value["index"])})
+            return [{"id": ids} | fitted.judge(words, bytes_of(holders)[0].view(np.int64))]
+
+        def as_entries(_: pa.Array, holders: np.ndarray) -> pa.Array:
+            return binary_array(holders, np.arange(len(holders) + 1))
+
+        schema = f"id {texts.schema['id'].dataType.simpleString()}, score double, {_EVIDENCE}"
+        steps = lambda some: spaced(some).to_pylist(), partial(terms_of, wanted_stems=telling), as_entries, vote
+        return join_word_table(texts, *steps, schema, _BLOCK_BYTES)
 
     def _examples(self, texts: DataFrame, labels: DataFrame) -> DataFrame:
-        """The sample, as ``id``, ``label``, ``text`` and a ``signature`` that near copies tend to share."""
+        """The sample, as ``id``, ``label`` and ``text``. Equal texts are merged before anything is shuffled."""
 
         def sign(batch: pa.RecordBatch) -> dict:
-            signatures = list(map(_lowest_shingle_hash, batch["text"].cast(pa.large_binary()).to_pylist()))
-            return dict(zip(batch.column_names, batch.columns)) | {"signature": signatures}
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            lowest, highest = zip(*((min(hashes), max(hashes)) for hashes in map(_shingle_hashes, texts)))
+            return dict(zip(batch.column_names, batch.columns)) | {"lowest": lowest, "highest": highest}
 
         chosen = (
             labels.dropna()
@@ -134,85 +155,126 @@ class ToxicityScorer:
             .orderBy(F.xxhash64("id"), "id")
             .limit(self.max_examples)
         )
-        sample = texts.join(broadcast_if_small(chosen), "id")
-        return (
-            map_texts(sample, sign, "id long, label boolean, text string, signature long")
-            .groupBy("signature", "label")
-            .agg(F.min(F.struct("id", "text")).alias("first"))
-            .select("signature", "label", "first.*")
-            .checkpoint()
-        )
-
-    def _within_posting_limit(self, examples: DataFrame) -> DataFrame:
-        """The examples with the lowest signatures whose vectors have ``max_postings`` entries at most."""
-        examples, measured = checkpoint_measured(examples, postings=F.coalesce(F.sum(F.size("terms")), F.lit(0)))
-        if measured["postings"] <= self.max_postings:
-            return examples
-        signatures, sizes = np.array(sorted(examples.select("signature", F.size("terms")).collect())).T
-        return examples.where(F.col("signature") < int(signatures[np.argmax(np.cumsum(sizes) > self.max_postings)]))
-
-    def _votes(self, counted: DataFrame, model: Broadcast, leave_out: bool = False) -> DataFrame:
-        """Per row ``id``, its ``evidence`` and the ``log_odds`` of the votes; with ``leave_out``, not its own vote."""
-        wanted = self.neighbours + leave_out
-
-        def search(batch: pa.RecordBatch) -> dict:
-            return {"id": batch["id"], "evidence": _nearest_examples(batch, model.value, wanted)}
-
-        def votes(toxic: bool, prior: float) -> Column:
-            similarities = F.filter("evidence", lambda example: example["toxic"] == toxic)["similarity"]
-            return F.aggregate(similarities, F.lit(prior), lambda total, cosine: total + cosine * cosine)
-
-        vectors = counted.select("id", "terms", "counts")
-        found = map_tasks(vectors, lambda batches: map(search, batches), f"id long, {_EVIDENCE}")
-        if leave_out:
-            others = F.filter("evidence", lambda example: example["example_id"] != F.col("id"))
-            found = found.withColumn("evidence", F.slice(others, 1, self.neighbours))
-        return found.withColumn("log_odds", F.log(votes(True, _PRIOR_TOXIC) / votes(False, _PRIOR_CLEAN)))
-
-
-def _lowest_shingle_hash(text: bytes) -> int:
-    words = text.split()
-    shingles = zip(*(words[skip:] for skip in range(min(_SHINGLE_WORDS, len(words)))))
-    return min(map(xxh32_intdigest, map(b" ".join, shingles)), default=0)
-
-
-def _indexed_examples(examples: DataFrame, idf: np.ndarray) -> dict:
-    """Examples with the same terms go side by side, which makes the blocks' maxima tight."""
-    table = examples.orderBy("terms", "signature", "id").toArrow()
-    batch = pa.record_batch([values.combine_chunks() for values in table.columns], names=table.column_names)
-    index = BlockMaxIndex.build(*unit_vectors(batch, idf), len(idf))
-    return {"index": tuple(index), "idf": idf, "ids": table["id"].to_numpy(), "labels": table["label"].to_numpy()}
-
-
-def _nearest_examples(batch: pa.RecordBatch, model: dict, count: int) -> pa.Array:
-    """Rows with equal vectors are searched for once."""
-    index = BlockMaxIndex(*model["index"])
-    terms, weights, offsets = unit_vectors(batch, model["idf"])
-    kinds = binary_array(np.column_stack([terms, weights]).ravel(), 2 * offsets).dictionary_encode().indices
-    spans = (slice(*offsets[row : row + 2]) for row in np.unique(kinds, return_index=True)[1])
-    rows, similarities = zip(*(index.nearest(terms[span], weights[span], count) for span in spans))
-    examples = np.concatenate(rows)
-    fields = [model["ids"][examples], np.concatenate(similarities), model["labels"][examples]]
-    evidence = pa.StructArray.from_arrays(fields, ["example_id", "similarity", "toxic"])
-    return list_array(evidence, offsets_of(list(map(len, rows)))).take(kinds)
-
-
-def _platt_scaling(votes: pa.Table) -> tuple[float, float]:
-    """Slope and intercept of the logistic curve that turns ``log_odds`` into the chance of ``label`` (Platt 1999)."""
-    votes = votes.sort_by([("log_odds", "ascending"), ("label", "ascending")])
-    inputs, labels = np.column_stack([votes["log_odds"].to_numpy(), np.ones(len(votes))]), votes["label"].to_numpy()
-    positives, negatives = np.count_nonzero(labels), np.count_nonzero(~labels)
-    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    curve, ridge = np.zeros(2), 1e-3
-    for _ in range(_NEWTON_STEPS):
-        chances = 0.5 + 0.5 * np.tanh(inputs @ curve / 2)
-        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - chances) - ridge * curve)
-        curve += step / max(1, np.abs(step).max())
-    return tuple(curve.tolist())
+        schema = "label boolean, lowest long, highest long, id long, text string"
+        signed = map_texts(texts.join(broadcast_if_small(chosen), "id"), sign, schema)
+        distinct = signed.groupBy("label", "lowest", "highest", "text").agg(F.min("id").alias("id"))
+        in_order = distinct.repartition("label", "lowest").sortWithinPartitions(*signed.columns)
+        return map_tasks(in_order, _without_near_copies, "id long, label boolean, text string").checkpoint()
+
+    def _indexed(self, examples: DataFrame, telling: pa.Array) -> pa.Table:
+        """``id``, ``label``, ``terms`` and ``counts`` of the examples that are drawn until the index is full."""
+
+        def count(batch: pa.RecordBatch) -> dict:
+            words = terms_of(spaced(batch["text"]), telling)
+            lists = (list_array(items, words.offsets) for items in (words.distinct.take(words.codes), words.repeats))
+            return dict(zip(batch.column_names, batch.columns)) | dict(zip(("terms", "counts"), lists))
+
+        lots = examples.withColumn("lot", F.xxhash64("text", "label"))
+        schema = "lot long, id long, label boolean, terms array<string>, counts array<long>"
+        turn = F.abs(F.col("lot").cast("double")) * F.greatest("size", F.lit(_LONG_EXAMPLE_TERMS))
+        sizes = map_texts(lots, count, schema).select("lot", F.size("terms").alias("size")).where(F.col("size") > 0)
+        in_turn = sizes.withColumn("turn", turn).toArrow().sort_by([("turn", "ascending"), ("lot", "ascending")])
+        drawn = in_turn.filter(np.cumsum(in_turn["size"]) <= self.max_postings).select(["lot"])
+        chosen = lots.join(broadcast_if_small(examples.sparkSession.createDataFrame(drawn)), "lot", "semi")
+        return map_texts(chosen, count, schema).toArrow().sort_by("lot")
+
+
+class _Model(NamedTuple):
+    """The ``index`` numbers terms as the ``vocabulary`` does. ``curve`` turns the votes' log odds into a chance."""
+
+    index: BlockMaxIndex
+    vocabulary: pa.Array
+    ids: np.ndarray
+    labels: np.ndarray
+    telling: pa.Array
+    emphasis: float
+    documents: int
+    neighbours: int
+    curve: np.ndarray
 
+    @classmethod
+    def fit(cls, examples: pa.Table, texts: DataFrame, telling: pa.Array, emphasis: float, neighbours: int) -> "_Model":
+        """Index the examples, and calibrate on each one's votes from the others."""
+        vocabulary = pc.unique(examples["terms"].combine_chunks().flatten()).cast(pa.large_string())
+        holders, documents = _document_frequencies(texts, vocabulary, telling)
+        model = cls(None, vocabulary, None, None, telling, emphasis, documents, neighbours, None)
+
+        def vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
+            codes, offsets = pc.index_in(terms.flatten(), vocabulary).to_numpy(), offsets_of(lengths_of(terms))
+            return codes, model.weights(Words(vocabulary, codes, offsets, items_of(counts)), holders), offsets
+
+        # Examples go side by side if the same common term weighs most in them, which makes the blocks' maxima tight.
+        codes, weights, offsets = vectors(examples)
+        by_weight = np.lexsort((weights * np.bincount(codes)[codes], owners_of(offsets)))
+        examples = examples.take(np.lexsort((np.diff(offsets), codes[by_weight[offsets[1:] - 1]])))
+        own = vectors(examples)
+        index, labels = BlockMaxIndex.build(*own, len(vocabulary)), examples["label"].to_numpy().astype(bool)
+        model = model._replace(index=index, ids=examples["id"].to_numpy(), labels=labels)
+
+        found = index.nearest(*own, neighbours + 1)
+        asking, rows, cosines = (values[found[0] != found[1]] for values in found)
+        is_counted = np.arange(len(asking)) - np.searchsorted(asking, asking) < neighbours
+        log_odds = model.log_odds(asking, rows, cosines * is_counted, len(labels))
+        return model._replace(curve=_platt_scaling(log_odds, labels))
+
+    def weights(self, words: Words, holders: np.ndarray) -> np.ndarray:
+        """``(1 + log count) * idf`` for every listed term, times its emphasis, with each text scaled to length 1."""
+        idf = 1 + np.log((1 + self.documents) / (1 + holders))
+        scales = idf * np.where(pc.is_in(words.distinct, self.telling), self.emphasis, 1)
+        weights, owners = (1 + np.log(words.repeats)) * scales[words.codes], owners_of(words.offsets)
+        return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+
+    def log_odds(self, asking: np.ndarray, rows: np.ndarray, cosines: np.ndarray, count: int) -> np.ndarray:
+        """Of each text's toxic votes against its clean ones."""
+        toxic, clean = (np.bincount(asking, cosines**2 * (self.labels[rows] == side), count) for side in (True, False))
+        return np.log((_PRIOR_TOXIC + toxic) / (_PRIOR_CLEAN + clean))
+
+    def judge(self, words: Words, holders: np.ndarray) -> dict:
+        """``score`` and ``evidence``. A term that no example has adds to a text's length, but to no inner product."""
+        places, numbers = pc.index_in(self.vocabulary, words.distinct), np.full(len(words.distinct), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        shared, count = np.flatnonzero(numbers[words.codes] >= 0), len(words.offsets) - 1
+        weights, offsets = self.weights(words, holders)[shared], np.searchsorted(shared, words.offsets)
+        asking, rows, cosines = self.index.nearest(numbers[words.codes[shared]], weights, offsets, self.neighbours)
+        fields = [self.ids[rows], cosines, self.labels[rows]]
+        votes = pa.StructArray.from_arrays(fields, ["example_id", "similarity", "toxic"])
+        return {
+            "score": _logistic(np.polyval(self.curve, self.log_odds(asking, rows, cosines, count))),
+            "evidence": list_array(votes, np.searchsorted(asking, np.arange(count + 1))),
+        }
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """The texts in lower case and as bytes, with spaces for whatever belongs to no word."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+ ?", " ").cast(pa.large_binary())
+
+
+def terms_of(texts: pa.Array, wanted_stems: pa.Array | None = None) -> Words:
+    """The distinct words of each ``spaced`` text, and their stems, which end in a star: all, or the wanted ones."""
+    lists = pc.ascii_split_whitespace(texts.view(pa.large_string()))
+    is_word = pc.not_equal(lists.flatten(), "")
+    words = lists.flatten().filter(is_word).dictionary_encode()
+    owners, codes = lists.value_parent_indices().filter(is_word).to_numpy(), words.indices.to_numpy()
 
-def telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: float, max_terms: int) -> list[str]:
+    def stems_of_length(length: int) -> pa.Array:
+        marked = pc.utf8_rpad(pc.utf8_slice_codeunits(words.dictionary, 0, length), length + 1, "*")
+        is_long = pc.greater_equal(pc.utf8_length(words.dictionary), length)
+        return pc.if_else(is_long if wanted_stems is None else pc.is_in(marked, wanted_stems), marked, None)
+
+    stems = pa.concat_arrays(list(map(stems_of_length, STEM_LENGTHS))).dictionary_encode()
+    distinct = pa.concat_arrays([words.dictionary, stems.dictionary])
+    pairs = [owners * len(distinct) + codes]
+    for of_word in stems.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS), -1):
+        held = np.flatnonzero((of_word >= 0)[codes])
+        pairs.append(owners[held] * len(distinct) + len(words.dictionary) + of_word[codes[held]])
+    pairs = np.sort(np.concatenate(pairs))
+    runs = run_offsets(pairs)
+    owners, codes = np.divmod(pairs[runs[:-1]], len(distinct))
+    return Words(distinct, codes, np.searchsorted(owners, np.arange(len(texts) + 1)), np.diff(runs))
+
+
+def telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: float) -> list[str]:
     """The terms of ``text`` that multiply the odds of the boolean ``label`` by ``min_odds_ratio`` or more.
 
     They are chosen by the G-test (Dunning 1993). That alone would not do: with enough examples it passes
@@ -220,13 +282,10 @@ def telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: floa
     """
 
     def count_documents(batch: pa.RecordBatch) -> dict:
-        terms, forms, words, owners = _terms(batch["text"])
-        owners, words, _ = _counted_pairs(owners, words, len(forms))
-        held, form = np.nonzero(forms[words] >= 0)
-        owners, codes, _ = _counted_pairs(owners[held], forms[words[held], form], len(terms))
-        is_positive = batch["label"].to_numpy(zero_copy_only=False)[owners]
-        positive, holders = (np.bincount(some, minlength=len(terms)) for some in (codes[is_positive], codes))
-        return {"term": terms, "positive": positive, "holders": holders}
+        words = terms_of(spaced(batch["text"]))
+        is_positive = batch["label"].to_numpy(zero_copy_only=False)[owners_of(words.offsets)]
+        positive = np.bincount(words.codes[is_positive], minlength=len(words.distinct))
+        return {"term": words.distinct, "positive": positive, "holders": np.bincount(words.codes)}
 
     total, positives = examples.agg(F.count("*"), F.count_if("label")).first()
     positive, holders = F.col("positive"), F.col("holders")
@@ -238,127 +297,74 @@ def telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: floa
         .where(positive * (total - positives) >= min_odds_ratio * positives * (holders - positive))
         .withColumn("evidence", 2 * (apart - _log_likelihood(F.lit(positives), F.lit(total))))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
     )
     return sorted(row["term"] for row in best.collect())
 
 
-def count_terms(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Replace ``text`` by the numbers of its ``terms`` and their ``counts``.
+def _document_frequencies(texts: DataFrame, vocabulary: pa.Array, telling: pa.Array) -> tuple[np.ndarray, int]:
+    """How many of all texts have each term of the examples' vocabulary, and how many texts there are."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    The coordinate of the other words counts one more, so that even an empty text has a direction.
-    """
-    others, last = texts.drop("text").schema.toNullable(), len(vocabulary)
-
-    def count(batch: pa.RecordBatch) -> dict:
-        terms, forms, words, owners = _terms(batch["text"])
-        numbers = np.append(pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(last), last)[forms]
-        tells = (numbers < last).any(axis=1)[words]
-        numbers = numbers[words[tells]]
-        rest = np.concatenate([owners[~tells], np.arange(len(batch))])
-        owners = np.concatenate([owners[tells][np.nonzero(numbers < last)[0]], rest])
-        codes = np.concatenate([numbers[numbers < last], np.full(len(rest), last)])
-        owners, codes, counts = _counted_pairs(owners, codes, last + 1)
-        offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
-        counted = {"terms": list_array(codes, offsets), "counts": list_array(counts, offsets)}
-        return {name: batch[name] for name in others.names} | counted
-
-    return map_texts(texts, count, f"{others.toDDL()}, terms array<int>, counts array<int>")
-
-
-def inverse_frequencies(counted: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The smoothed inverse document frequency of each coordinate, over all rows of ``counted``."""
-    holders = np.zeros(len(vocabulary) + 1)
-    for term, count in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        holders[term] = count
-    return 1 + np.log((1 + holders[-1]) / (1 + holders))
-
-
-def unit_vectors(counted: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms, weights and the offsets between rows. A weight is ``(1 + log count) * idf``, scaled to length 1."""
-    terms, offsets = items_of(counted["terms"]), offsets_of(lengths_of(counted["terms"]))
-    weights, owners = (1 + np.log(items_of(counted["counts"]))) * idf[terms], owners_of(offsets)
-    return terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], offsets
-
-
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms; per distinct word their numbers, padded with -1; and each word's number and text."""
-    lists = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
-    is_word = pc.not_equal(lists.flatten(), "")
-    words = lists.flatten().filter(is_word).dictionary_encode()
+    def count(batches: Batches) -> Iterator[dict]:
+        holders = np.zeros(len(shared.value) + 1, np.int64)
+        for batch in text_slices(batches, _BLOCK_BYTES):
+            words = terms_of(spaced(batch["text"]), telling)
+            places = pc.index_in(shared.value, words.distinct).fill_null(len(words.distinct))
+            holders += np.append(np.bincount(words.codes, minlength=len(words.distinct) + 1)[places], len(batch))
+        yield {"term": np.flatnonzero(holders), "holders": holders[holders > 0]}
 
-    def stems(length: int) -> pa.Array:
-        marked = pc.utf8_rpad(pc.utf8_slice_codeunits(words.dictionary, 0, length), length + 1, "*")
-        return pc.if_else(pc.greater_equal(pc.utf8_length(words.dictionary), length), marked, None)
+    counts = map_tasks(texts.select("text"), count, "term int, holders long").groupBy("term").sum("holders").toArrow()
+    holders = np.bincount(*(column.to_numpy() for column in counts.columns), len(vocabulary) + 1)
+    return holders[:-1], int(holders[-1])
 
-    terms = pa.concat_arrays([words.dictionary, *map(stems, STEM_LENGTHS)]).dictionary_encode()
-    forms = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
-    return terms.dictionary, forms, words.indices.to_numpy(), lists.value_parent_indices().filter(is_word).to_numpy()
 
+def _shingles(text: bytes) -> Iterator[bytes]:
+    words = text.split() or [b""]
+    return map(b" ".join, zip(*(words[skip:] for skip in range(min(_SHINGLE_WORDS, len(words))))))
 
-def _counted_pairs(owners: np.ndarray, codes: np.ndarray, code_count: int) -> tuple[np.ndarray, ...]:
-    pairs = np.sort(owners * code_count + codes)
-    offsets = run_offsets(pairs)
-    return *np.divmod(pairs[offsets[:-1]], code_count), np.diff(offsets)
 
+def _shingle_hashes(text: bytes) -> list[int]:
+    return list(map(xxh32_intdigest, _shingles(text)))
 
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    def times_log(count: Column) -> Column:
-        return F.when(count > 0, count * F.log(count)).otherwise(0.0)
 
-    return times_log(hits) + times_log(trials - hits) - times_log(trials)
+def _without_near_copies(batches: Batches) -> Iterator[dict]:
+    """Near copies tend to share their lowest and highest shingle hash, and so to follow each other in this order.
 
+    That only proposes them. A row goes if its shingles really are those of the last row that stayed.
+    """
+    last, last_shingles = {}, None
+    for batch in batches:
+        stays = np.ones(len(batch), bool)
+        for place, row in enumerate(batch.to_pylist()):
+            own = None
+            if (row["label"], row["lowest"]) == (last.get("label"), last.get("lowest")):
+                own = set(_shingles(row["text"].encode()))
+                last_shingles = last_shingles or set(_shingles(last["text"].encode()))
+                stays[place] = len(own & last_shingles) < _COPY_SIMILARITY * len(own | last_shingles)
+            if stays[place]:
+                last, last_shingles = row, own
+        yield dict(zip(batch.column_names, batch.filter(stays).columns))
+
+
+def _platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Slope and intercept of the logistic curve that turns ``log_odds`` into the chance of a label (Platt 1999)."""
+    inputs, positives = np.column_stack([log_odds, np.ones(len(labels))]), np.count_nonzero(labels)
+    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+    curve, ridge = np.zeros(2), 1e-3
+    for _ in range(_NEWTON_STEPS):
+        chances = _logistic(inputs @ curve)
+        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + ridge * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (targets - chances) - ridge * curve)
+        curve += step / max(1, np.abs(step).max())
+    return curve
 
-class BlockMaxIndex(NamedTuple):
-    """Each term's postings are cut into *runs*, one per block of rows, and a run knows its largest weight."""
 
-    term_runs: np.ndarray
-    run_blocks: np.ndarray
-    run_maxima: np.ndarray
-    run_postings: np.ndarray
-    rows: np.ndarray
-    weights: np.ndarray
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(values / 2)
 
-    @classmethod
-    def build(cls, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, term_count: int) -> "BlockMaxIndex":
-        """Index the sparse rows that lie between the offsets. Weights must be positive."""
-        order = np.argsort(terms, kind="stable")
-        terms, weights, rows = terms[order], weights[order], owners_of(offsets)[order].astype(np.int32)
-        postings = run_offsets(terms, rows // BLOCK_ROWS)
-        firsts = postings[:-1]
-        term_runs = np.searchsorted(terms[firsts], np.arange(term_count + 1))
-        return cls(term_runs, rows[firsts] // BLOCK_ROWS, np.maximum.reduceat(weights, firsts), postings, rows, weights)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` rows with the highest positive inner products, and those. Ties go to earlier rows."""
-        run_counts = self.term_runs[terms + 1] - self.term_runs[terms]
-        runs, factors = ranges(self.term_runs[terms], run_counts), np.repeat(weights, run_counts)
-        blocks = self.run_blocks[runs]
-        bounds = np.bincount(blocks, factors * self.run_maxima[runs])
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-
-        rows, scores, round_size = np.empty(0, np.int32), np.empty(0), _FIRST_ROUND_BLOCKS
-        while len(waiting):
-            is_read = np.bincount(waiting[:round_size], minlength=len(bounds))[blocks] > 0
-            more_rows, more_scores = self._inner_products(runs[is_read], factors[is_read])
-            rows, scores = np.concatenate([rows, more_rows]), np.concatenate([scores, more_scores])
-            best = _best_places(rows, scores, count)
-            rows, scores, waiting, round_size = rows[best], scores[best], waiting[round_size:], 2 * round_size
-            if len(rows) == count:
-                could_win_tie = (bounds[waiting] == scores[-1]) & (waiting * BLOCK_ROWS < rows[-1])
-                waiting = waiting[(bounds[waiting] > scores[-1]) | could_win_tie]
-        return rows, scores
-
-    def _inner_products(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self.run_postings[runs + 1] - self.run_postings[runs]
-        postings = ranges(self.run_postings[runs], sizes)
-        scores = np.bincount(self.rows[postings], np.repeat(factors, sizes) * self.weights[postings])
-        rows = np.flatnonzero(scores > 0)
-        return rows, scores[rows]
-
-
-def _best_places(rows: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    beaten = max(len(scores) - count, 0)
-    places = np.flatnonzero(scores >= np.partition(scores, beaten)[beaten])
-    return places[np.lexsort((rows[places], -scores[places]))[:count]]
+
+def _log_likelihood(hits: Column, trials: Column) -> Column:
+    def times_log(count: Column) -> Column:
+        return F.when(count > 0, count * F.log(count)).otherwise(0.0)
+
+    return times_log(hits) + times_log(trials - hits) - times_log(trials)

@@ -1,18 +1,21 @@
+import random
 import re
 from collections import Counter
 from html import unescape
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import listed, rows_of
 from tests.rows import plan_of
-from tidegauge.llm.html_extraction import extract_main_text, html_extraction
+from tidegauge.llm.html_extraction import STOP_WORDS, BlockRules, extract_main_text, html_extraction
 
 SCHEMA = "page_id long, html string, text string"
 LONG = ("The level of the river rose in the night, and it was over the wall by the morning. " * 3).strip()
 MEDIUM = "It is not the first time that this has happened to the town, as the records show."
 NO_STOP_WORDS = "Lorem ipsum dolor sit amet consectetur adipiscing elit sed eiusmod tempor incididunt labore"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
+STORY, TOLD = f"<h1>Flood</h1><p>{LONG}</p><p>{LONG}</p>", ["Flood", LONG, LONG]
 
 PAGES = {
     None: [],
@@ -44,6 +47,19 @@ PAGES = {
     ],
     f"<form><article><p>{MEDIUM}</article></form>": [MEDIUM],
     f"<div><p>{LONG}<p>{LONG}</div><article><a href=x>Teaser</a> text</article>": [LONG, LONG],
+    # No name or tag around the main prose removes it, and a name that only resembles furniture removes no prose.
+    f'{MENU}<div class="content-sidebar-wrap"><article>{STORY}</article><div class="sidebar">{LONG}</div>': TOLD,
+    f'{MENU}<div class="content-sidebar-wrap">{STORY}</div><div>{LONG}</div>': TOLD,
+    f'<article class="post comments-open">{STORY}</article><div id="comments">{f"<p>{LONG}" * 9}': TOLD,
+    f'<div class="sticky-header">{MENU}<article>{STORY}</article></div>': TOLD,
+    f'<div class="ad-layout"><header>{MENU}<div>{STORY}</div><footer>{LONG}': TOLD,
+    f'<article>{STORY}<section id="related-work"><h2>Work</h2><p>{MEDIUM}</section>': [*TOLD, "Work", MEDIUM],
+    f'<article>{STORY}<section id="related-reading"><h2>More</h2><p>{MEDIUM}{MENU}</section>': TOLD,
+    f"<form>{MENU}<div><p>{LONG}<p>{LONG}</div><footer>{LONG}</footer></form>": [LONG, LONG],
+    f'<article><p>{LONG}</p><span class="ad">{MEDIUM}</span><p>So <a class="promo">buy</a> far.': [LONG, "So far."],
+    f'<article>{STORY}</article><div id="kommentare">{f"<article><p>{LONG}<p>{LONG}<p>{LONG}</article>" * 4}': TOLD,
+    f"<article>{STORY}<article><p>{LONG}</article></article>": TOLD,
+    f'<div class="ad">{LONG}</div><article></article><footer><p>{LONG}<p>{LONG}': [],
     f"</div></p><![bogus <{'<div>' * 5000}<p>{LONG}<a <b": [LONG],
     "<article>" + f"<p>{MEDIUM}<p>So." * 20_000: [MEDIUM, "So."] * 20_000,
 }
@@ -51,11 +67,50 @@ PAGES = {
 
 def test_articles_are_kept_and_their_surroundings_dropped(spark, capsys):
     extracted = extract_main_text(rows_of(spark, [(n, html, "old") for n, html in enumerate(PAGES)], SCHEMA))
-    assert [text for _, text in listed(extracted, "page_id", "text")] == list(map("\n".join, PAGES.values()))
+    found = dict(zip(PAGES, (text for _, text in listed(extracted, "page_id", "text")), strict=True))
+    assert [number for number, html in enumerate(PAGES) if found[html] != "\n".join(PAGES[html])] == []
     plan = plan_of(extracted, capsys)
     assert "Exchange" not in plan and len(re.findall(r"\) ArrowEvalPython", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "disabled", [{}, {"short_chars": 0}, {"max_link_density": 1}, {"few_stop_words": 0, "many_stop_words": 0}]
+)
+def test_every_block_rule_matters_also_on_marked_pages(spark, disabled):
+    parts = [STORY, "<p>Go to the top of the page</p>", f"<p>{NO_STOP_WORDS}</p>", ""]
+    pages = rows_of(spark, [(1, f"<article>{MENU.join(parts)}</article>", None)], SCHEMA)
+    assert (extract_main_text(pages, rules=BlockRules(**disabled)).first().text == "\n".join(TOLD)) == (not disabled)
+
+
+def plain_passes(blocks):
+    """The two passes over paragraphs that all have one parent. A block is its text, and whether that is a link."""
+
+    def grade(text, is_link):
+        density = sum(word.strip(".,;:!?") in STOP_WORDS for word in text.lower().split()) / len(text.split())
+        if is_link or len(text) < 70:
+            return "bad" if is_link else "short"
+        return "good" if density >= 0.18 and len(text) > 200 else "near" if density >= 0.1 else "bare"
+
+    grades = [grade(*block) for block in blocks]
+    best = next((each for each in ("good", "near", "bare") if each in grades), None)
+    for at, (text, _) in enumerate(blocks):
+        sides = grades[at::-1], grades[at:]
+        if best in (next((each for each in side if each in ("bad", best)), "bad") for side in sides):
+            yield text
+
+
+def test_generated_layouts_agree_with_a_plain_version_of_the_passes(spark):
+    chooser, pages, expected = random.Random(0), [], []
+    wrappers = ["{}", "<div>{}</div>", '<form><div class="x">{}<p><a href=/>Up</a>', f"<nav>{MEDIUM}</nav><div>{{}}"]
+    for number in range(400):
+        texts = chooser.choices([LONG, MEDIUM, NO_STOP_WORDS, "Why?"], k=chooser.randrange(12))
+        blocks = [(f"{text} {at}", chooser.random() < 0.3) for at, text in enumerate(texts)]
+        body = "".join(f"<p><a href=/>{text}</a></p>" if is_link else f"<p>{text}</p>" for text, is_link in blocks)
+        pages.append((number, chooser.choice(wrappers).format(body), None))
+        expected.append((number, "\n".join(plain_passes(blocks))))
+    assert listed(extract_main_text(rows_of(spark, pages, SCHEMA)), "page_id", "text") == expected
+
+
 def test_the_job_returns_the_articles_of_the_sample_pages(spark, data_dir):
     expected = []
     for number, url, html in listed(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id", "url", "html"):

@@ -1,19 +1,15 @@
 """The main text of web pages, by two passes of block rules (after Pomikálek 2011).
 
-A page is cut into blocks of text, each with what the markup says about its place. The first pass grades each
-block by its length, link density and stop-word density. The second gives the undecided blocks the label of their
-nearest decided neighbours. But adverts and comments read like articles, so a block's place counts as well: menus,
-footers and the like are bad outright, as is prose far from the body of text, and the bounds of an article count
-as good neighbours. Both passes work on a page's array of blocks, so nothing is shuffled.
+A page is cut into blocks of text. The first pass grades each block by its length, link density and stop-word
+density. The second gives the undecided blocks the label of their nearest decided neighbours.
+
+But adverts and comments read like articles. So between the passes, the grades show where the page's main prose lies,
+and the blocks that the markup sets apart from that place are taken out. Tags and class names are only hints: one on an
+element around the main prose removes nothing. All steps work on a page's array of blocks, so nothing is shuffled.
 """
 
-import re
-from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from typing import NamedTuple
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tidegauge.core.columns import once
 from tidegauge.llm.batches import limit_transfers
+from tidegauge.llm.html_blocks import BLOCK, split_blocks
 
 # The most common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -39,40 +36,13 @@ STOP_WORDS = frozenset(
 # The grades of the first pass. BARE is long enough, but poor in stop words.
 BAD, SHORT, BARE, NEAR_GOOD, GOOD = range(5)
 
-# The higher a block's zone, the more surely the markup calls it content.
-FURNITURE, PLAIN, MAIN, ARTICLE = range(4)
-
-# A block's ancestors are the numbers of the nearest elements around it, its parent first. Parents that are
-# reached through equal tags and classes are of one kind.
-BLOCK = "text string, link_chars int, tag string, ancestors array<int>, kind int, zone int"
-_ANCESTORS = 4
-
-# Elements that never hold anything, that hold nothing to be read, and that end a block.
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_UNREAD = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_BREAKING = set(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table td th tr ul".split()
-)
-# Tags, roles and words in class names or ids that mark the surroundings of an article.
-_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disclaimer foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Class names like "has-sidebar" or "tag-social" describe an element, and don't say what it is.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
-
 
 @dataclass(frozen=True)
 class BlockRules:
     """Blocks under ``short_chars`` are too short to judge, and those over ``long_chars`` can be good alone.
 
-    An ``article`` or ``main`` element is trusted if it holds the page's ``h1`` or ``marked_share`` of its text.
+    In the search for the main prose, a character counts by its block's grade, as ``grade_weights`` lists. It counts
+    ``hint_weight`` times more in an ``article``, again beside an ``h1``, once more for both, and less in furniture.
     """
 
     short_chars: int = 70
@@ -80,7 +50,8 @@ class BlockRules:
     few_stop_words: float = 0.10
     many_stop_words: float = 0.18
     max_link_density: float = 0.5
-    marked_share: float = 0.25
+    grade_weights: tuple[float, ...] = (0.0, 0.125, 0.25, 1.0, 1.0)
+    hint_weight: float = 4.0
     stop_words: Collection[str] = STOP_WORDS
 
 
@@ -94,7 +65,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", rules: BlockR
     """Append ``text``: the page's good blocks in order, joined by line breaks. A column of that name is replaced.
 
     A null or empty page, or one without an article, gives an empty text. Pages of any length are read
-    whole, and broken markup is accepted. Every row gives one row, whatever its other columns hold.
+    whole, and broken markup is accepted. Every row gives one row, whatever its other columns hold. Of equally
+    heavy bodies of text, the first is the main one.
     """
     block_list = ArrayType(StructType.fromDDL(BLOCK))
 
@@ -106,7 +78,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", rules: BlockR
     # The page's own columns travel under numbers, so that none can clash with those of the passes.
     numbered = pages.toDF(*(f"_{place}" for place in range(len(pages.columns))))
     html = F.make_valid_utf8(F.coalesce(f"_{pages.columns.index(html_column)}", F.lit("")))
-    labelled = _labelled(_without_strays(_graded(numbered.withColumn("blocks", once(blocks_of(html))), rules)))
+    graded = _graded(numbered.withColumn("blocks", once(blocks_of(html))), rules)
+    labelled = _labelled(_without_surroundings(_with_main_prose(graded, rules)))
 
     own = [F.col(f"_{place}").alias(name) for place, name in enumerate(pages.columns) if name.lower() != "text"]
     good_blocks = F.filter("blocks", lambda _, at: F.col("labels")[at])
@@ -114,18 +87,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", rules: BlockR
 
 
 def _graded(pages: DataFrame, rules: BlockRules) -> DataFrame:
-    """The first pass. Keeps the ``blocks`` in the page's ``zone`` of content, and appends their ``grades``."""
-
-    def chars_from(zone: int) -> Column:
-        def add(total: Column, block: Column) -> Column:
-            return total + F.when(block["zone"] >= zone, F.length(block["text"]) - block["link_chars"]).otherwise(0)
-
-        return F.aggregate("blocks", F.lit(0).cast("long"), add)
-
-    def is_trusted(zone: int) -> Column:
-        has_title = F.exists("blocks", lambda block: (block["zone"] >= zone) & (block["tag"] == "h1"))
-        has_more = F.exists("blocks", lambda block: (block["zone"] >= zone) & (block["tag"] != "h1"))
-        return (has_title & has_more) | (chars_from(zone) > rules.marked_share * chars_from(PLAIN))
+    """The first pass. Appends the ``grades`` of all ``blocks``."""
 
     def is_stop_word(word: Column) -> Column:
         return F.btrim(word, F.lit(".,;:!?")).isin(*rules.stop_words)
@@ -144,77 +106,114 @@ def _graded(pages: DataFrame, rules: BlockRules) -> DataFrame:
             .otherwise(BARE)
         )
 
-    zone = F.when(is_trusted(ARTICLE), ARTICLE).when(is_trusted(MAIN), MAIN).otherwise(PLAIN)
-    return (
-        pages.withColumn("zone", once(zone))
-        .withColumn("blocks", once(F.filter("blocks", lambda block: block["zone"] >= F.col("zone"))))
-        .withColumn("grades", once(F.zip_with("blocks", F.transform("blocks", stop_word_density), grade)))
-    )
+    return pages.withColumn("grades", once(F.zip_with("blocks", F.transform("blocks", stop_word_density), grade)))
 
 
-def _without_strays(pages: DataFrame) -> DataFrame:
-    """Where no article is marked, the long blocks outside the body of text become bad.
+def _with_main_prose(pages: DataFrame, rules: BlockRules) -> DataFrame:
+    """Sum the blocks' weights by their ``parents``. ``anchor`` is the place of the heaviest one's heaviest block."""
+    entries, cuts, hint = F.col("entries"), F.col("cuts"), rules.hint_weight
 
-    The body lies in the parent with the most long text, and reaches from the title to the last parent of
-    the same kind or of similar weight. ``frame`` is that parent if it holds nothing bad, and not the whole page.
-    """
-    long, cuts, first, last = F.col("long"), F.col("cuts"), F.col("first"), F.col("last")
-
-    def entry_if_long(block: Column, at: Column) -> Column:
-        entry = F.struct(
-            block["ancestors"][0].alias("parent"),
+    def entry_of(block: Column, at: Column) -> Column:
+        grade, mark, holder = F.col("grades")[at], block["mark"], block["holder"]
+        could_wrap = ~mark["is_tag"] & (holder.isNotNull() | (mark["first"] < mark["last"]))
+        in_article = F.when(holder["is_tag"], hint).otherwise(1.0)
+        beside_title = F.when(F.coalesce(holder, block["parent"])["has_title"], hint * in_article).otherwise(1.0)
+        trust = F.when(mark.isNull(), beside_title).when(mark["has_title"], 1.0).when(could_wrap, hint**-2)
+        chars = F.when(holder.isNotNull() | (grade > SHORT), F.length(block["text"]) * in_article)
+        return F.struct(
+            block["parent"].alias("parent"),
             at.alias("at"),
-            block["kind"].alias("kind"),
-            F.length(block["text"]).alias("chars"),
+            (chars * trust * F.lit(list(map(float, rules.grade_weights)))[grade]).alias("weight"),
+            F.when(grade > SHORT, F.length(block["text"])).alias("chars"),
         )
-        return F.when((F.col("zone") < ARTICLE) & (F.col("grades")[at] >= BARE), entry)
 
     def place_if_new_parent(entry: Column, place: Column) -> Column:
-        return F.when(~entry["parent"].eqNullSafe(F.get(long, place - 1)["parent"]), place)
+        return F.when(~entry["parent"].eqNullSafe(F.get(entries, place - 1)["parent"]), place)
 
-    def parent_summary(stop: Column, number: Column) -> Column:
-        start = cuts[number]
-        lengths = F.slice(long, start + 1, stop - start)["chars"]
+    def summary(own: Column) -> Column:
+        long = F.filter(own, lambda entry: entry["chars"].isNotNull())
+        heaviest = F.array_max(F.transform(own, lambda entry: F.struct(entry["weight"], (-entry["at"]).alias("early"))))
         return F.struct(
-            F.aggregate(lengths, F.lit(0).cast("long"), lambda total, chars: total + chars).alias("chars"),
-            (stop - start).alias("count"),
-            long[stop - 1]["parent"].alias("number"),
-            long[stop - 1]["kind"].alias("kind"),
-            long[start]["at"].alias("first"),
-            long[stop - 1]["at"].alias("last"),
+            _total(own["weight"]).alias("weight"),
+            heaviest["early"].alias("early"),
+            _total(long["chars"]).alias("chars"),
+            long["at"].alias("long"),
         )
 
-    heaviest = F.inline_outer(F.array(F.array_max("parents")))
-    pages = (
-        pages.withColumn("long", once(F.sort_array(F.array_compact(F.transform("blocks", entry_if_long)))))
-        .withColumn("cuts", once(F.array_append(F.array_compact(F.transform(long, place_if_new_parent)), F.size(long))))
-        .withColumn("parents", once(F.transform(F.slice(cuts, 2, F.size(cuts)), parent_summary)))
-        .select("*", heaviest.alias("main_chars", "main_count", "main", "main_kind", "first", "last"))
+    weighty = F.filter(F.transform("blocks", entry_of), lambda entry: entry["weight"] > 0)
+    groups = F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, at: F.slice(entries, cuts[at] + 1, end - cuts[at]))
+    starts = F.array_compact(F.transform(entries, place_if_new_parent))
+    main = F.inline_outer(F.array(F.array_max("parents")))
+    return (
+        pages.withColumn("entries", once(F.sort_array(weighty)))
+        .withColumn("cuts", once(F.array_append(starts, F.size(entries))))
+        .withColumn("parents", once(F.transform(groups, summary)))
+        .select("*", main.alias("weight", "early", "main_chars", "main_long"))
+        .withColumn("anchor", -F.col("early"))
     )
 
+
+def _without_surroundings(pages: DataFrame) -> DataFrame:
+    """Take out what the markup sets apart from the anchor. Where no article is marked, stray prose becomes bad.
+
+    The body of text reaches from the title to the last parent of the main one's kind or of similar size. The ``frame``
+    is the anchor's article, or else its parent if that holds nothing bad and isn't the whole page.
+    """
+    anchor, grades, kept = F.get("blocks", "anchor"), F.col("grades"), F.col("kept")
+
+    def grades_in(span: Column) -> Column:
+        return F.slice(grades, span["first"] + 1, span["last"] - span["first"] + 1)
+
+    def is_apart(span: Column) -> Column:
+        return span.isNotNull() & ~_holds(span, F.col("anchor"))
+
+    def is_confirmed(doubt: Column) -> Column:
+        reads_well = (F.array_min(grades_in(doubt)) > BAD) & (F.array_max(grades_in(doubt)) >= NEAR_GOOD)
+        return is_apart(doubt) & ~reads_well
+
+    def place_if_kept(block: Column, at: Column) -> Column:
+        is_furniture = is_apart(block["mark"]) | F.array_contains("doubts", block["doubt"]).eqNullSafe(True)
+        is_elsewhere = is_apart(block["holder"]) | (anchor["holder"].isNotNull() & ~_holds(anchor["holder"], at))
+        return F.when(anchor.isNotNull() & ~is_furniture & ~is_elsewhere, at)
+
     def is_alike(parent: Column) -> Column:
-        is_heavy = (parent["count"] > 1) & (3 * parent["chars"] > F.col("main_chars"))
-        return (parent["kind"] == F.col("main_kind")) | is_heavy
-
-    def regraded(grade: Column, at: Column) -> Column:
-        is_outside = ~F.col("inside")[at] & ((at < first) | (at > last))
-        return F.when((F.col("main_count") > 1) & (grade >= BARE) & is_outside, BAD).otherwise(grade)
-
-    alike = F.filter("parents", is_alike)
-    title = F.array_max(F.transform("blocks", lambda block, at: F.when((block["tag"] == "h1") & (at <= first), at)))
-    inside = F.transform("blocks", lambda block: F.array_contains(block["ancestors"], F.col("main")))
-    bad_inside = F.zip_with("inside", "grades", lambda is_inside, grade: is_inside & (grade == BAD))
-    is_frame = F.array_contains("inside", False) & ~F.array_contains(bad_inside, True)
+        is_large = (F.size(parent["long"]) > 1) & (3 * parent["chars"] > F.col("main_chars"))
+        block = F.get("blocks", -parent["early"])
+        return ((block["kind"] == anchor["kind"]) | is_large) & ~is_apart(block["mark"])
+
+    def regraded(at: Column) -> Column:
+        is_outside = ~_holds(anchor["parent"], at) & ~at.between(F.col("first"), F.col("last"))
+        is_unmarked = ~anchor["holder"]["is_tag"].eqNullSafe(True) & (F.size("main_long") > 1)
+        return F.when(is_unmarked & is_outside & (grades[at] > SHORT), BAD).otherwise(grades[at])
+
+    def is_bad_inside(at: Column) -> Column:
+        return _holds(anchor["parent"], at) & (grades[at] == BAD)
+
+    titles = F.filter(kept, lambda at: (at <= F.col("first")) & (F.col("blocks")[at]["tag"] == "h1"))
+    is_frame = F.exists(kept, lambda at: ~_holds(anchor["parent"], at)) & ~F.exists(kept, is_bad_inside)
+    frame = F.coalesce(anchor["holder"], F.when(F.col("has_frame"), anchor["parent"]))
+    body = F.flatten(F.filter("parents", is_alike)["long"])
     return (
-        pages.withColumn("first", once(F.array_min(alike["first"])))
-        .withColumn("last", once(F.array_max(alike["last"])))
-        .withColumn("first", once(F.coalesce(title, first)))
-        .withColumn("inside", once(inside))
-        .withColumn("frame", once(F.when(is_frame, F.col("main"))))
-        .withColumn("grades", once(F.transform("grades", regraded)))
+        pages.withColumn("doubts", once(F.filter(F.array_distinct(F.array_compact("blocks.doubt")), is_confirmed)))
+        .withColumn("kept", once(F.array_compact(F.transform("blocks", place_if_kept))))
+        .select("*", F.inline(F.array(F.struct(F.array_min(body).alias("first"), F.array_max(body).alias("last")))))
+        .withColumn("first", once(F.coalesce(F.array_max(titles), "first")))
+        .withColumn("has_frame", once(is_frame))
+        .withColumn("framed", once(F.transform(kept, lambda at: _holds(frame, at))))
+        .withColumn("is_marked", once(anchor["holder"].isNotNull()))
+        .withColumn("grades", once(F.transform(kept, regraded)))
+        .withColumn("blocks", once(F.transform(kept, lambda at: F.col("blocks")[at])))
     )
 
 
+def _holds(span: Column, at: Column) -> Column:
+    return at.between(span["first"], span["last"]).eqNullSafe(True)
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def _labelled(pages: DataFrame) -> DataFrame:
     """The second pass. Appends ``labels``, true for the good blocks."""
 
@@ -222,14 +221,14 @@ def _labelled(pages: DataFrame) -> DataFrame:
         return F.array_repeat(F.struct(before.alias("before"), after.alias("after")), after - before)
 
     def label(block: Column, at: Column) -> Column:
-        is_framed = (F.col("zone") > PLAIN) | F.array_contains(block["ancestors"], F.col("frame")).eqNullSafe(True)
+        is_framed = F.col("framed")[at]
 
         def is_good(neighbour: Column) -> Column:
             return F.coalesce(F.get("grades", neighbour) >= F.col("good"), is_framed)
 
         def is_good_sibling(neighbour: Column) -> Column:
             other = F.get("blocks", neighbour)
-            return is_good(neighbour) & (other["ancestors"] == block["ancestors"]) & (other["tag"] == block["tag"])
+            return is_good(neighbour) & (other["parent"] == block["parent"]) & (other["tag"] == block["tag"])
 
         grade, before, after = F.get("grades", at), F.get("around", at)["before"], F.get("around", at)["after"]
         return (
@@ -239,8 +238,9 @@ def _labelled(pages: DataFrame) -> DataFrame:
             .otherwise((is_good(before) & is_good(after)) | is_good_sibling(before) | is_good_sibling(after))
         )
 
-    # In a marked article every long block is good. Elsewhere, a page without a good block settles for its best.
-    good = F.when(F.col("zone") > PLAIN, BARE).otherwise(F.greatest(F.array_max("grades"), F.lit(BARE)))
+    # In a marked article prose of any length is good. A page without a good block settles for its best.
+    enough = F.when(F.col("is_marked"), NEAR_GOOD).otherwise(GOOD)
+    good = F.least(enough, F.greatest(F.array_max("grades"), F.lit(BARE)))
     decided = F.transform("grades", lambda grade, at: F.when((grade == BAD) | (grade >= F.col("good")), at))
     gaps = F.zip_with(F.array_prepend("decided", -1), F.array_append("decided", F.size("grades")), fill_gap)
     return (
@@ -249,99 +249,3 @@ def _labelled(pages: DataFrame) -> DataFrame:
         .withColumn("around", once(F.flatten(gaps)))
         .withColumn("labels", once(F.transform("blocks", label)))
     )
-
-
-class _Element(NamedTuple):
-    tag: str = ""
-    zone: int = PLAIN
-    furniture: frozenset[str] = frozenset()
-    is_link: bool = False
-    is_unread: bool = False
-    block_tag: str = ""
-    lineage: tuple[int, ...] = (0, 0)
-    kinds: tuple[int, int] = (0, 0)
-
-
-def split_blocks(html: str) -> list[dict]:
-    """The page's blocks in order, with references decoded and white space collapsed. Broken markup is accepted."""
-    splitter = _Splitter()
-    # The space flushes the last text. Closing the parser would also turn a cut-off tag into text.
-    splitter.feed(html + " ")
-    splitter.end_block()
-    return splitter.blocks
-
-
-class _Splitter(HTMLParser):
-    def __init__(self):
-        super().__init__()
-        self.blocks: list[dict] = []
-        self._path = [_Element()]
-        self._open, self._count = Counter(), 0
-        self._parts, self._link_chars, self._holder, self._after_break = [], 0, None, False
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _BREAKING or (tag == "br" and self._after_break):
-            self.end_block()
-        if tag == "br":
-            self._parts.append(" ")
-            self._after_break = True
-        current = self._path[-1].block_tag
-        if (current == "p" and tag in _BREAKING) or (current == tag and tag in ("li", "td", "th", "dd", "dt")):
-            self.handle_endtag(current)
-        if tag not in _VOID:
-            self._count += 1
-            self._open[tag] += 1
-            self._path.append(_child(self._path[-1], tag, dict(attrs), self._count))
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BREAKING:
-            self.end_block()
-        still_open = self._open[tag]
-        while self._open[tag] == still_open > 0:
-            self._open[self._path.pop().tag] -= 1
-
-    def handle_data(self, data: str) -> None:
-        element = self._path[-1]
-        if element.is_unread:
-            return
-        self._parts.append(data)
-        if not data.isspace():
-            self._holder, self._after_break = element, False
-            self._link_chars += len(" ".join(data.split())) if element.is_link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers skip ``<![...>`` as a comment, where some versions of the base class raise."""
-        return self.parse_bogus_comment(i)
-
-    def end_block(self) -> None:
-        if holder := self._holder:
-            # An article's own header is furniture too, but for its headings.
-            is_title = holder.zone > PLAIN and holder.furniture == {"header"} and re.match(r"h\d", holder.block_tag)
-            zone = FURNITURE if holder.furniture and not is_title else holder.zone
-            text = " ".join("".join(self._parts).split())
-            place = {"tag": holder.block_tag, "ancestors": holder.lineage[1:], "kind": holder.kinds[1], "zone": zone}
-            self.blocks.append({"text": text, "link_chars": self._link_chars} | place)
-        self._parts, self._link_chars, self._holder = [], 0, None
-
-
-def _child(parent: _Element, tag: str, attributes: dict, number: int) -> _Element:
-    is_hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style") or "")
-    is_link = parent.is_link or (tag == "a" and "href" in attributes)
-    element = parent._replace(tag=tag, is_link=is_link, is_unread=bool(parent.is_unread or is_hidden or tag in _UNREAD))
-    if tag not in _BREAKING:
-        return element
-
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    words = set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", names)))) if names else set()
-    marks = {tag} & _FURNITURE_TAGS or words & _FURNITURE_WORDS
-    zone, furniture = parent.zone, parent.furniture | marks
-    if tag == "body":
-        furniture = frozenset()
-    elif "main" in (tag, attributes.get("role")):
-        zone, furniture = max(zone, MAIN), frozenset()
-    elif "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
-        # Some frameworks wrap the whole page in a form.
-        zone, furniture = ARTICLE, furniture - {"form"}
-    kind = crc32(f"{tag}.{attributes.get('class')}".encode(), parent.kinds[0]) >> 1
-    place = {"lineage": (number, *parent.lineage[:_ANCESTORS]), "kinds": (kind, parent.kinds[0])}
-    return element._replace(zone=zone, furniture=furniture, block_tag=tag, **place)

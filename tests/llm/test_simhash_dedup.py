@@ -6,10 +6,15 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, listed, lowest_reachable, prose, rows_of, words_in
+from tests.rows import plan_of
+from tidegauge.core.tasks import unpack
+from tidegauge.llm import document_dedup
 from tidegauge.llm.document_dedup import (
     Forest,
     drop_near_duplicates,
     fingerprint_components,
+    search_trees,
+    shard_trees,
     simhash_components,
     simhash_dedup,
 )
@@ -55,6 +60,18 @@ def test_trees_find_exactly_what_is_in_reach(radius):
     assert sorted(found) == list(zip(*np.nonzero(in_reach & (roots[:, None] == roots))))
 
 
+def test_ordinary_fingerprints_fill_broadcast_trees_of_which_a_search_meets_little(spark, capsys, monkeypatch):
+    trees = shard_trees(spark.range(5000).selectExpr("id AS node", "xxhash64(id) AS fingerprint"), 5000, 2)
+    assert "BroadcastHashJoin" in plan_of(search_trees(trees, 2), capsys)
+    hamming, met = document_dedup.hamming, []
+    monkeypatch.setattr(document_dedup, "hamming", lambda left, right: met.append(len(left)) or hamming(left, right))
+    for row in trees.collect():
+        tree, met[:] = unpack(row.tree), []
+        nodes = tree.pop("nodes")
+        found = sum(len(asking) for asking, _ in Forest(**tree).search(tree["fingerprints"], 0 * nodes, 2))
+        assert 700 < found == len(nodes) < 1300 and sum(met) < 0.15 * len(nodes) ** 2
+
+
 @pytest.mark.parametrize("trees", ["broadcast", "shuffled"])
 def test_a_crowded_bucket_loses_no_link(spark, cramped, trees):
     session = cramped

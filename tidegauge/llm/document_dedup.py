@@ -6,10 +6,12 @@ group moves one text per task.
 
 Near copies are found by SimHash fingerprints (Charikar 2002) in BK-trees (Burkhard and Keller 1973).
 Fingerprints within ``r`` bits agree on one of ``r + 1`` bands, so each band's value selects a bucket in which
-to look. A bucket is one shard with one tree, unless it is crowded. Then it is cut into shards of bounded size,
-whose trees are broadcast to each other; beyond the broadcast limit they are shuffled.
+to look. Many buckets share a *grove*, which is one shard with one tree unless it is crowded; then it is cut into
+shards of bounded size. The trees are broadcast to the shards that must ask them, or shuffled if they measure too
+much. A search follows only the edges within the radius, and so meets a small part of its tree.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, repeat
@@ -44,6 +46,7 @@ _SHINGLES_AT_ONCE = 60_000
 _SEARCH_STEPS_AT_ONCE = 32
 _VISITS_AT_ONCE = 1 << 16
 _DISTANCES = 65
+_GROVE_ROWS = 1024
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,41 +211,40 @@ def fingerprint_components(printed: DataFrame, max_distance: int) -> DataFrame:
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
     ensure_checkpoint_dir(printed.sparkSession)
-    distinct = printed.where(F.col("id").isNotNull()).groupBy("fingerprint").agg(F.min("id").alias("node")).checkpoint()
-    components = connected_components(_links(distinct, max_distance))
+    distinct, measured = checkpoint_measured(
+        printed.where(F.col("id").isNotNull()).groupBy("fingerprint").agg(F.min("id").alias("node")), count=F.count("*")
+    )
+    trees = shard_trees(distinct, measured["count"], max_distance)
+    components = connected_components(search_trees(trees, max_distance))
     classes = distinct.join(components, "node", "left")
     classes = classes.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return join_salted(printed, classes, ["fingerprint"], "id").select("id", "fingerprint", "component_id")
 
 
-def _links(distinct: DataFrame, radius: int) -> DataFrame:
-    """Enough links to connect all fingerprints that lie within the radius of each other."""
+def shard_trees(distinct: DataFrame, count: int, radius: int) -> DataFrame:
+    """The packed ``tree`` of each ``grove`` and ``shard``, for ``count`` rows of ``fingerprint`` and ``node``."""
     shard_rows = max_group_rows(distinct.sparkSession)
+    grove_count = max(math.ceil(count * (radius + 1) / min(_GROVE_ROWS, shard_rows)), 1)
     masks = [sum(1 << bit for bit in range(band, 64, radius + 1)) for band in range(radius + 1)]
     signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed]
-    members = distinct.withColumn("bucket", F.explode(F.array(*buckets)))
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    crowded = broadcast_if_small(sizes.where(F.col("shards") > 1))
-
-    def search_own_trees(batch: pa.RecordBatch, offsets: np.ndarray) -> list[dict]:
-        forest, nodes = Forest.build(batch["fingerprint"].to_numpy(), offsets), batch["node"].to_numpy()
-        return [_found_links(forest.search(forest.fingerprints, offsets[owners_of(offsets)], radius), nodes, nodes)]
-
-    links = map_runs(members.join(crowded, "bucket", "anti"), ["bucket"], search_own_trees, LINKS)
-    if crowded.isEmpty():
-        return links
-    return links.union(_links_across_shards(members.join(crowded, "bucket"), radius))
-
-
-def _links_across_shards(members: DataFrame, radius: int) -> DataFrame:
-    """The links within crowded buckets. Each shard asks its own tree and those before it."""
+    buckets = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed)
+    groves = F.array_distinct(F.array(*(F.pmod(bucket, F.lit(grove_count)) for bucket in buckets)))
+    members = distinct.withColumn("grove", F.explode(groves))
+    sizes = members.groupBy("grove").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
 
     def build(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict]:
         for shard in slices(batch, offsets):
             forest = Forest.build(shard["fingerprint"].to_numpy(), np.array([0, len(shard)]))
             tree = pack(forest._asdict() | {"nodes": shard["node"].to_numpy()})
-            yield {"bucket": shard["bucket"][:1], "shard": shard["shard"][:1], "tree": [tree]}
+            yield {"grove": shard["grove"][:1], "shard": shard["shard"][:1], "tree": [tree]}
+
+    dealt = members.join(broadcast_if_small(sizes.where(F.col("shards") > 1)), "grove", "left")
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("fingerprint"), F.coalesce("shards", F.lit(1)))).drop("shards")
+    return map_runs(dealt, ["grove", "shard"], build, "grove long, shard long, tree binary").checkpoint()
+
+
+def search_trees(trees: DataFrame, radius: int) -> DataFrame:
+    """Enough links to connect all fingerprints within the radius. A shard asks its own tree and those before it."""
 
     def search(batches: Batches) -> Iterator[dict]:
         for batch in batches:
@@ -251,12 +253,8 @@ def _links_across_shards(members: DataFrame, radius: int) -> DataFrame:
                 nodes, roots = tree.pop("nodes"), np.zeros_like(asking["nodes"])
                 yield _found_links(Forest(**tree).search(asking["fingerprints"], roots, radius), asking["nodes"], nodes)
 
-    dealt = members.withColumn("shard", F.pmod(F.xxhash64("fingerprint"), F.col("shards")))
-    trees = map_runs(dealt, ["bucket", "shard"], build, "bucket long, shard long, tree binary").checkpoint()
-    asking = trees.select(
-        "bucket", F.explode(F.sequence(F.lit(0), "shard")).alias("shard"), F.col("tree").alias("asking")
-    )
-    pairs = asking.join(broadcast_if_small(trees), ["bucket", "shard"])
+    asking = trees.withColumn("shard", F.explode(F.sequence(F.lit(0), "shard"))).withColumnRenamed("tree", "asking")
+    pairs = asking.join(broadcast_if_small(trees), ["grove", "shard"])
     return map_tasks(pairs.select("asking", "tree"), search, LINKS)
 
 

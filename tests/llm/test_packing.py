@@ -2,6 +2,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,6 +51,31 @@ def test_every_row_is_packed_whatever_the_partitions(spark, ids_of):
     assert listed(assemble_sequences(packed), "sequence_id", "ids") == list(joined.items())
 
 
+def plain_placements(lengths, capacity, limit):
+    """Online best fit on a list of open bins, in which the one that was used last comes first."""
+    bins, opened = [], 0
+    for length in lengths:
+        fitting = [(number, free) for number, free in bins if free >= length]
+        number, free = min(fitting, key=lambda each: each[1], default=(opened, capacity))
+        yield number, capacity - free
+        opened += not fitting
+        bins = [each for each in [(number, free - length), *bins] if each[1] and each != (number, free)]
+        if len(bins) > limit:
+            bins.remove(min(bins, key=lambda each: each[1]))
+
+
+@pytest.mark.parametrize("keep_order", [False, True])
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_placements_are_those_of_a_plain_online_packer_at_any_batch_size(spark, ids_of, batch_rows, keep_order):
+    session, rows = spark.newSession(), [(n, prose(n, n * 7 % 45)) for n in range(150)]
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    packed = pack_documents(rows_of(session, rows).coalesce(1), 2, 64, open_bins=5, keep_order=keep_order)
+    arriving = rows if keep_order else sorted(rows, key=lambda row: -len(row[1]))
+    pieces = [piece for number, text in arriving for piece in plain_pieces(number, ids_of(text), 64)]
+    expected = [(*piece[:2], *place) for piece, place in zip(pieces, plain_placements([p[3] for p in pieces], 64, 5))]
+    assert listed(packed, "doc_id", "piece", "sequence_id", "offset") == sorted(expected)
+
+
 def test_the_job_wastes_little(spark, data_dir, ids_of):
     packed = best_fit_packing(spark, data_dir)
     texts = listed(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")

@@ -5,6 +5,7 @@ shuffle. A step returns its result as a dict of columns. Lists of unequal length
 and the offsets between them.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidegauge.session import core_count
+
 Batches = Iterator[pa.RecordBatch]
 
 TEXT_BYTES_AT_ONCE = 1 << 20
 _TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TASKS_PER_CORE, _UNITS_PER_TASK = 8, 16
 
 
 def limit_transfers(spark: SparkSession) -> None:
@@ -26,6 +30,11 @@ def limit_transfers(spark: SparkSession) -> None:
         spark.conf.set(_TRANSFER_LIMIT, str(8 * TEXT_BYTES_AT_ONCE))
 
 
+def task_count(spark: SparkSession, units: int) -> int:
+    """How many tasks should share units of work of a few megabytes each: enough for all cores, and none too large."""
+    return max(min(units, _TASKS_PER_CORE * core_count(spark)), math.ceil(units / _UNITS_PER_TASK), 1)
+
+
 def map_tasks(rows: DataFrame, step: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
     """Replace the rows of each task by what ``step`` makes of them."""
     limit_transfers(rows.sparkSession)

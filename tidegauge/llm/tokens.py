@@ -46,6 +46,7 @@ from tidegauge.llm.batches import (
     ranges,
     run_offsets,
     slices,
+    task_count,
     text_slices,
 )
 
@@ -342,6 +343,7 @@ def pack_documents(
     vocabulary: str | None = None,
     open_bins: int = 1024,
     lane_bytes: int = 8 << 20,
+    keep_order: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -349,8 +351,11 @@ def pack_documents(
 
     Only longer documents are cut, into full pieces after a first one that may be shorter. Returns per
     piece the id column, ``piece``, ``start`` in its document, ``length``, ``ids`` (little-endian, 32 bits
-    each), ``sequence_id`` and ``offset``. Documents are dealt by a hash into lanes of about ``lane_bytes``
-    of text, each with its own bins, and taken in a fixed order, so a task that runs again packs alike.
+    each), ``sequence_id`` and ``offset``. Each piece is placed for good before the next is looked at.
+
+    Documents are dealt by a hash into lanes of about ``lane_bytes`` of text, each with its own bins. They arrive
+    there by falling number of bytes, then by id and text, so a task that runs again packs alike. With ``keep_order``
+    nothing is shuffled: each partition is a lane, whose rows must come in the same order every time, as a file's do.
 
     A null or empty text is just the end id. Every row is packed, also repeated rows and those with a null
     id. Of equally tight bins, the one used last is taken. Other columns are ignored. No rows give no rows.
@@ -359,8 +364,6 @@ def pack_documents(
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
     )
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 1
-    lanes = math.ceil(corpus_bytes / lane_bytes)
 
     def pack(batches: Batches) -> Iterator[dict]:
         lane, bins = None, None
@@ -371,9 +374,17 @@ def pack_documents(
                 bins = OpenBins(sequence_length, open_bins, lane << _SEQUENCE_BITS)
             yield _packed_pieces(batch, encoder(), bins)
 
-    dealt = texts.withColumn("lane", F.pmod(F.xxhash64("id", "text"), F.lit(lanes)))
-    in_order = dealt.repartition("lane").sortWithinPartitions("lane", "id", "text")
-    return map_tasks(in_order, pack, _PIECES).withColumnRenamed("id", id_column)
+    arriving = texts.withColumn("lane", F.spark_partition_id()) if keep_order else _in_lanes(texts, lane_bytes)
+    return map_tasks(arriving, pack, _PIECES).withColumnRenamed("id", id_column)
+
+
+def _in_lanes(texts: DataFrame, lane_bytes: int) -> DataFrame:
+    lanes = math.ceil((texts.agg(F.sum(F.octet_length("text")) + F.count("*")).first()[0] or 1) / lane_bytes)
+    return (
+        texts.withColumn("lane", F.pmod(F.xxhash64("id", "text"), F.lit(lanes)).cast("int"))
+        .repartitionById(task_count(texts.sparkSession, lanes), "lane")
+        .sortWithinPartitions("lane", -F.octet_length("text"), "id", "text")
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -430,11 +441,7 @@ def _packed_pieces(batch: pa.RecordBatch, encoder: Encoder, bins: OpenBins) -> d
     piece_offsets = offsets_of(counts)
     lengths = np.full(piece_offsets[-1], bins.capacity)
     lengths[piece_offsets[:-1]] = sizes - (counts - 1) * bins.capacity
-
-    # The pieces that arrive together are offered longest first, which leaves the short ones to fill gaps.
-    order = np.argsort(-lengths, kind="stable")
-    places = np.empty((len(lengths), 2), np.int64)
-    places[order] = [bins.place(length) for length in lengths[order].tolist()]
+    places = np.array([bins.place(length) for length in lengths.tolist()])
 
     owners, cuts = owners_of(piece_offsets), offsets_of(lengths)
     return {

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_TEXTS, listed, rows_of, words_in
 from tests.rows import plan_of
@@ -50,6 +51,46 @@ def test_the_blocks_hold_the_words_that_are_counted(mixture):
     assert 0.5 < counts.var() / (20 * 0.52 * 0.48) < 2
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64``, in which each value's hash seeds the next. Numbers need a NumPy type, for their width."""
+    seed = 42
+    for value in (value for value in values if value is not None):
+        seed = xxh64_intdigest(value.encode() if isinstance(value, str) else value.tobytes(), seed)
+    return np.uint64(seed).astype(np.int64)
+
+
+def plain_permuted(place, size, key):
+    for turn in np.arange(1, 49, dtype=np.int32):
+        partner = (spark_hash(key, turn) % size - place) % size
+        place = partner if spark_hash(key, turn, np.int64(max(place, partner))) < 0 else place
+    return place
+
+
+def plain_blocks():
+    """The source and words of every slot, replayed one at a time."""
+    lots, queues, seed = [], {}, np.int32(MIX.seed)
+    for source, owed in TARGETS.items():
+        own = sorted((spark_hash(seed, np.int64(n), source, text), text) for n, text, of in ROWS if of == source)
+        words, stream = " ".join(text for _, text in own).split(), spark_hash(np.int32(source is None), source)
+        queue, (full, rest) = queues.setdefault(source, []), divmod(len(words), 16)
+        while owed:
+            epoch, turn = divmod(len(queue), full + bool(rest))
+            block = plain_permuted(turn, full, spark_hash(seed, stream, np.int64(epoch))) if turn < full else turn
+            lots.append((spark_hash(seed, stream, np.int64(len(queue))), source))
+            queue.append(words[16 * block :][: min(16, owed)])
+            owed -= len(queue[-1])
+    return [(source, queues[source].pop(0)) for _, source in sorted(lots)]
+
+
+def test_the_mix_is_that_of_replaying_its_slots_one_by_one(mixture):
+    expected = plain_blocks()
+    assert [row[2:] for row in listed(mixture.blocks(), "shard", "slot", "source", "words")] == expected
+    taken = [tuple(map(int, word.split(":"))) for _, words in expected for word in words]
+    assert listed(mixture.usage().where("taken > 0"), "doc_id", "taken") == sorted(Counter(n for n, _ in taken).items())
+    sizes = [len(words_in(text)) for _, text, _ in ROWS]
+    assert [row.doc_id for row in mixture.whole_documents().collect()] == [n for n, at in taken if at == sizes[n] // 2]
+
+
 def test_reruns_agree_on_other_partitions(mixture, cramped):
     again = mix_sources(rows_of(cramped, ROWS[::-1], SCHEMA).repartition(5), MIX)
     assert listed(again.usage(), "*") == listed(mixture.usage(), "*")
@@ -76,7 +117,10 @@ def test_named_weights_odd_texts_and_repeated_rows(spark):
     expected = [(n, 2 * len(words_in(text))) for n, text in enumerate(ODD_TEXTS)]
     assert listed(mixed.usage(), "doc_id", "taken") == [(None, 4), (None, 4), *expected, (99, 0)]
     assert mixed.whole_documents().where("doc_id IS NULL").count() == 4
+    used = sorted(word for row in mixed.blocks().collect() for word in row.words)
+    assert used == sorted(2 * [word for _, text, _ in rows[:-1] for word in words_in(text)])
 
 
 def test_no_rows_give_no_rows(spark):
-    assert mix_sources(rows_of(spark, [], SCHEMA), MIX).usage().count() == 0
+    empty = mix_sources(rows_of(spark, [], SCHEMA), MIX)
+    assert empty.usage().count() == empty.blocks().count() == 0

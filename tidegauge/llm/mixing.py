@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidegauge.core.columns import once
 from tidegauge.core.lookups import broadcast_if_small
 from tidegauge.core.workspace import ensure_checkpoint_dir
+from tidegauge.llm.batches import task_count
 
 # The sizes and targets that ``source_mix`` returns, in DuckDB's SQL. Which words it takes is a matter of chance.
 MIX_TARGETS_SQL = r"""
@@ -75,6 +76,7 @@ class Mixture:
     sources: DataFrame
     placed: DataFrame
     pieces: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """Per row the id column, ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""
@@ -87,22 +89,27 @@ class Mixture:
         )
 
     def whole_documents(self) -> DataFrame:
-        """The input rows, uncut, each as often as the mix takes its middle word."""
+        """The input rows, uncut, in the order of the slots that take their middle words. Partitions hold shards."""
         has_middle = F.floor(F.col("size") / 2).between(F.col("start"), F.col("start") + F.col("length") - 1)
-        drawn = self.pieces.groupBy("stream", "offset", "size").agg(F.count_if(has_middle).alias("copies"))
-        # Repeated rows can't be told apart, so they share their draws evenly.
+        turns = F.sort_array(F.collect_list(F.struct("shard", "slot", "offset")))
+        drawn = self.pieces.where(has_middle).groupBy("stream", "offset", "size").agg(turns.alias("turns"))
+        # Repeated rows can't be told apart, so they share their draws evenly, and take the turns of one of them.
+        count = F.coalesce(F.array_size("turns"), F.lit(0))
+        shared_turns = F.slice(F.max(F.struct(count, "turns"))["turns"], 1, F.round(F.avg(count)).cast("int"))
         copies = (
             self.placed.join(drawn, ["stream", "offset", "size"], "left")
-            .fillna({"copies": 0})
             .groupBy(F.struct("id", "content").alias("identity"))
-            .agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-            .where(F.col("copies") > 0)
+            .agg(shared_turns.alias("turns"))
+            .where(F.size("turns") > 0)
         )
         identity = F.struct(F.col(self.mix.id_column).cast("long").alias("id"), _content(self.mix))
+        tasks = task_count(self.documents.sparkSession, self.shards)
         return (
             self.documents.select(identity.alias("identity"), F.struct("*").alias("row"))
             .join(broadcast_if_small(copies), "identity")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("row", F.inline("turns"))
+            .repartitionById(tasks, F.floor(F.col("shard") * tasks / self.shards).cast("int"))
+            .sortWithinPartitions("shard", "slot", "offset")
             .select("row.*")
         )
 
@@ -145,7 +152,8 @@ def mix_sources(documents: DataFrame, mix: Mix) -> Mixture:
 
     stripe = _hash_stripe(documents.sparkSession, "content")
     placed = total_before(sized, "offset", F.col("size"), ["stream"], ["content", "id"], stripe).checkpoint()
-    slots = _choose_blocks(_draw_slots(targets, mix).join(sources, "stream", "left"), mix)
+    draws, shards = _draw_slots(targets, mix)
+    slots = _choose_blocks(draws.join(sources, "stream", "left"), mix)
 
     # A document has a piece in every block that it reaches into, and the piece's ``start`` counts from its own.
     offset, end, block_words = F.col("offset"), F.col("offset") + F.col("size"), mix.block_words
@@ -157,7 +165,7 @@ def mix_sources(documents: DataFrame, mix: Mix) -> Mixture:
         .withColumn("length", F.least(end, "block_end") - offset - F.col("start"))
         .where(F.col("length") > 0)
     )
-    return Mixture(mix, documents, sources, placed, pieces)
+    return Mixture(mix, documents, sources, placed, pieces, shards)
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -242,8 +250,8 @@ def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-def _draw_slots(targets: DataFrame, mix: Mix) -> DataFrame:
-    """Per ``shard`` and ``slot`` a source's ``stream``, and which ``draw`` from that source it is.
+def _draw_slots(targets: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
+    """Per ``shard`` and ``slot`` a source's ``stream``, and which ``draw`` from it that is; and the number of shards.
 
     Independent multinomial draws would miss the targets, and overrun the limit on repeats. So they are
     conditioned on the totals: each source has one lot per block that it owes, and the lots are shuffled.
@@ -269,7 +277,10 @@ def _draw_slots(targets: DataFrame, mix: Mix) -> DataFrame:
     counts, stripe = slots.groupBy("stream", "shard").count(), F.floor(F.col("shard") / _SHARDS_PER_STRIPE)
     firsts = total_before(counts, "first", F.col("count"), ["stream"], ["shard"], stripe)
     draw = F.col("first") + F.row_number().over(Window.partitionBy("stream", "shard").orderBy("slot")) - 1
-    return slots.join(firsts, ["stream", "shard"]).select("stream", "shard", "slot", draw.alias("draw"))
+    # A slot has few bytes but a costly permutation, so Spark must not merge these partitions.
+    shards = (slots.agg(F.max("shard")).first()[0] or 0) + 1
+    spread = slots.repartition(task_count(targets.sparkSession, shards), "stream", "shard")
+    return spread.join(firsts, ["stream", "shard"]).select("stream", "shard", "slot", draw.alias("draw")), shards
 
 
 def _choose_blocks(slots: DataFrame, mix: Mix) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import listed, lowest_reachable, rows_of
-from tidegauge.llm.embedding_dedup import ProductCode, embedding_components
+from tidegauge.llm.embedding_dedup import ProductCode, embedding_components, viewpoints
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 RESULT = ("vec_id", "n_links", "component_id", "kept")
@@ -38,6 +38,18 @@ def test_pairs_at_the_threshold_share_a_filter(dimensions, filters):
     assert len(left) < 30 * len(vectors)
 
 
+def test_vectors_that_share_a_direction_are_compared_with_few_others(spark):
+    random, count = np.random.default_rng(3), 80_000
+    vectors = turned(np.tile(units(random.standard_normal(64)), (count, 1)), 0.7**0.5, random)
+    some = spark.createDataFrame([(1, row) for row in vectors[:5000].tolist()], "scope long, vector array<double>")
+    view = viewpoints(some).first()
+    code = ProductCode(64, view.zoom * count // 64, 42)
+    partners = turned(vectors[:5000], 0.98, random)
+    left, right = (code.decode_from(view.viewpoint, side, 0.4) for side in (vectors, partners))
+    assert np.square(np.bincount(left[1])).sum() < 0.1 * count**2
+    assert len({place for place, _ in set(zip(*left)) & set(zip(*right))}) >= 0.99 * 5000
+
+
 @pytest.mark.parametrize("block_rows", [768, 16])
 def test_links_and_components_agree_with_comparing_all_pairs(spark, block_rows):
     random = np.random.default_rng(2)

@@ -4,6 +4,9 @@ The filters come from a random product code (Becker, Ducas, Gama and Laarhoven 2
 one random unit word for each block of coordinates, so a few hundred words stand for millions of filters, and
 the directions near a vector can be listed without trying them all.
 
+Real embeddings tend to share a direction, and would all crowd into its filters. So the filters see each vector
+from a *viewpoint* near the mean of its label, from which the vectors fill the sphere. Cosines are taken as given.
+
 No pairs are emitted. A pair is counted in the lowest filter that both pass, and a task returns counts
 and a spanning forest. Three things keep large groups of copies cheap and spread out:
 
@@ -43,6 +46,8 @@ _DECODED_AT_ONCE = 256
 _MAX_WORDS = 16384
 # The fixed cap height lets a random vector pass about this many filters.
 _CAPS_PER_VECTOR = 2
+# A viewpoint keeps its distance from the sphere, since a vector right beside it would pass most filters.
+_FARTHEST_VIEWPOINT = 0.75
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,8 @@ def embedding_components(
 
     Vectors of equal label and length are linked if their cosine, in double precision, reaches
     ``threshold``. ``margin`` is the least depth of a vector's caps, in units of the distance between two
-    vectors at the threshold. The default finds over 99.9% of such pairs, and more of closer ones.
+    vectors at the threshold. The default finds over 99.9% of such pairs, or 99% where the vectors lie in a narrow
+    cone, and more of closer ones.
 
     A null label links with nothing, and so does a vector that is null, empty or zero, or holds a null or
     non-finite number. Repeated rows each get a row, and are linked like any copies; rows that share an id
@@ -115,21 +121,49 @@ def _with_filters(classes: DataFrame, filter_count: int, depth: float, seed: int
     """Append the ``filters`` that each vector passes, and its ``home``: a key for its best direction."""
 
     def decode(batches: Batches) -> Iterator[dict]:
-        code_for = cache(lambda dimensions: ProductCode(dimensions, filter_count, seed))
-        for batch in _of_equal_length(batches):
+        code_for = cache(lambda dimensions, zoom: ProductCode(dimensions, zoom * filter_count, seed))
+        for batch in _of_equal_shape(batches):
             units = _units(batch)
-            code = code_for(units.shape[1])
-            places, filters = code.decode(units, depth)
+            code = code_for(units.shape[1], batch["zoom"][0].as_py())
+            places, filters = code.decode_from(items_of(batch["viewpoint"]).reshape(units.shape), units, depth)
             best_words = code.block_scores(units).argmax(axis=2)
             yield dict(zip(batch.column_names, batch.columns)) | {
                 "filters": list_array(filters, np.searchsorted(places, np.arange(len(units) + 1))),
                 "home": np.ravel_multi_index(best_words, [code.words.shape[1]] * len(best_words)),
             }
 
-    decoded = map_tasks(classes, decode, f"{classes.schema.toNullable().toDDL()}, filters array<long>, home long")
+    viewed = classes.join(broadcast_if_small(viewpoints(classes)), "scope")
+    decoded = map_tasks(viewed, decode, f"{classes.schema.toNullable().toDDL()}, filters array<long>, home long")
     return decoded.withColumn("home", F.xxhash64("scope", "home"))
 
 
+def viewpoints(classes: DataFrame) -> DataFrame:
+    """Per ``scope`` its ``viewpoint``; and ``zoom``, how many times more filters make up for the deeper caps there."""
+
+    def add_up(batches: Batches) -> Iterator[dict]:
+        for batch in _of_equal_shape(batches):
+            scopes, owners, counts = np.unique(batch["scope"], return_inverse=True, return_counts=True)
+            sums = (owners == np.arange(len(scopes))[:, None]) @ _units(batch)
+            yield {"scope": scopes, "count": counts, "sums": list(sums)}
+
+    vectors = classes.select("scope", "vector", F.lit(1).alias("zoom"))
+    length = F.sqrt(F.sum(F.col("mean") * F.col("mean")))
+    reach = F.least(length, F.lit(_FARTHEST_VIEWPOINT))
+    return (
+        map_tasks(vectors, add_up, "scope long, count long, sums array<double>")
+        .select("scope", "count", F.posexplode("sums").alias("axis", "sum"))
+        .groupBy("scope", "axis")
+        .agg(F.round(F.sum("sum") / F.sum("count"), 4).alias("mean"))
+        .groupBy("scope")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("means"),
+            F.coalesce(F.try_divide(reach, length), F.lit(0.0)).alias("share"),
+            F.pow(F.round(1 / (1 - 2 * reach * length + reach * reach)), 2).cast("int").alias("zoom"),
+        )
+        .select("scope", "zoom", F.transform("means", lambda mean: mean * F.col("share")).alias("viewpoint"))
+    )
+
+
 def _with_cliques(classes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Append ``clique`` with its total ``clique_weight`` and lowest ``clique_node``; null outside of cliques."""
     crowds = broadcast_if_small(classes.groupBy("home").count().where(F.col("count") > block_rows).select("home"))
@@ -258,11 +292,12 @@ def _linked_places(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray,
     return left[rows], right[columns]
 
 
-def _of_equal_length(batches: Batches) -> Batches:
+def _of_equal_shape(batches: Batches) -> Batches:
+    """Small batches whose vectors have one length and one ``zoom``."""
     for batch in batches:
-        lengths = lengths_of(batch["vector"])
-        for length in np.unique(lengths):
-            places = np.flatnonzero(lengths == length)
+        shapes = np.column_stack([lengths_of(batch["vector"]), batch["zoom"]])
+        for shape in np.unique(shapes, axis=0):
+            places = np.flatnonzero((shapes == shape).all(axis=1))
             yield from map(batch.take, np.array_split(places, math.ceil(len(places) / _DECODED_AT_ONCE)))
 
 
@@ -290,7 +325,15 @@ class ProductCode:
         padded = np.pad(units, ((0, 0), (0, self.coordinates.size - units.shape[1])))
         return np.stack([padded[:, places] @ words.T for places, words in zip(self.coordinates, self.words)])
 
-    def decode(self, units: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    def decode_from(self, viewpoint: np.ndarray, units: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """``decode`` the directions from a viewpoint. From nearer by, neighbours seem further apart.
+
+        So the margin grows, but less than in proportion: deeper caps are also more, and one shared cap is enough.
+        """
+        distances = np.linalg.norm(units - viewpoint, axis=1)
+        return self.decode((units - viewpoint) / distances[:, None], margin / np.sqrt(np.minimum(distances, 1)))
+
+    def decode(self, units: np.ndarray, margin: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a unit vector's place and a filter whose direction exceeds its cap height, by place.
 
         The height is lowered for a vector until it lies ``margin`` standard deviations under its best

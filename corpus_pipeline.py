@@ -16,7 +16,10 @@ from tidegauge.llm.toxicity import THRESHOLD, ToxicityScorer, is_held_out
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that resemble the folder's toxic examples."""
+    """Drop the rows that resemble the folder's toxic examples, each by its own text; a tie with the threshold goes.
+
+    So repeated rows all stay or all go, and neither a null id nor a shared one matters.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
     labelled_texts = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return ToxicityScorer().drop_toxic(docs, labels, THRESHOLD, labelled_texts)
@@ -33,13 +36,19 @@ def keep_first_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix draws it: never, once or twice, under the same id."""
+    """Return each document as often as the mix draws it: never, once or twice, under the same id.
+
+    Rows come in the order of the mix's shards and slots. Repeated rows share their draws evenly and lie side by side.
+    """
     return mix_sources(docs, TRAINING_MIX).whole_documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and return the pieces with their token ids."""
-    pieces = pack_documents(docs, END_ID, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+    """Pack every row, repeats included, in the order in which it lies, and return the pieces with their token ids.
+
+    Of equally tight sequences, a piece goes into the one that was used last.
+    """
+    pieces = pack_documents(docs, END_ID, SEQUENCE_LENGTH, keep_order=True).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 

@@ -52,6 +52,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     words_before, words_after = (sum(len(words_in(text)) for text in kept.text) for kept in (apart, mixed))
     assert words_after == pytest.approx(1.5 * words_before, rel=0.03) and mixed.doc_id.value_counts().max() == 2
     assert Counter(pieces.doc_id[pieces.piece == 0]) == Counter(mixed.doc_id)
+    assert pd.read_parquet(tmp_path / "best_fit_packing").query("piece == 0").doc_id.tolist() == mixed.doc_id.tolist()
+    assert pieces.duplicated(["doc_id", "piece", "sequence_id"]).mean() < 0.005
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

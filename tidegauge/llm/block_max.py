@@ -15,7 +15,7 @@ from tidegauge.llm.batches import offsets_of, owners_of, ranges
 BLOCK_ROWS = 64
 
 # A term is frequent if at least this share of the rows, and a block's worth, has it.
-_FREQUENT_SHARE = 1 / 32
+_FREQUENT_SHARE = 1 / 16
 _SCORES_AT_ONCE = 1 << 20
 # Sums in another order differ in their last bits, which must not decide a tie.
 _KEPT_BITS, _SLACK = 40, 1 - 1e-9
@@ -57,36 +57,46 @@ class BlockMaxIndex(NamedTuple):
     def nearest(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, count: int) -> list[np.ndarray]:
         """Query, row and inner product of each query's ``count`` highest positive ones. Ties go to earlier rows."""
         step, found = max(_SCORES_AT_ONCE // (len(self.blocks) * BLOCK_ROWS), 1), []
+        scores = np.empty((min(step, len(offsets) - 1), len(self.blocks), BLOCK_ROWS))
         for first in range(0, len(offsets), step):
             some = offsets[first : first + step + 1]
-            queries, *matches = self._search(terms[some[0] : some[-1]], weights[some[0] : some[-1]], some, count)
-            found.append((first + queries, *matches))
+            queries = terms[some[0] : some[-1]], weights[some[0] : some[-1]], some - some[0]
+            self._read_short_lists(*queries, scores)
+            asking, *matches = self._search_blocks(*queries, scores[: len(some) - 1], count)
+            found.append((first + asking, *matches))
         return list(map(np.concatenate, zip(*found)))
 
-    def _search(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, count: int) -> list[np.ndarray]:
-        owners, shape = owners_of(offsets), (len(offsets) - 1, len(self.blocks), BLOCK_ROWS)
-        lengths = self.offsets[terms + 1] - self.offsets[terms]
-        postings = ranges(self.offsets[terms], lengths)
-        cells = np.repeat(owners * shape[1] * BLOCK_ROWS, lengths) + self.rows[postings]
-        scores = np.bincount(cells, np.repeat(weights, lengths) * self.weights[postings], np.prod(shape))
-        scores = scores.astype(np.float64, copy=False).reshape(shape)
-
+    def _read_short_lists(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, scores: np.ndarray
+    ) -> None:
+        """A query at a time, so that its scores stay in the processor's cache."""
+        starts, lengths = self.offsets[terms], self.offsets[terms + 1] - self.offsets[terms]
+        for own_scores, own in zip(scores, map(slice, offsets, offsets[1:])):
+            postings = ranges(starts[own], lengths[own])
+            products = weights[own].repeat(lengths[own]) * self.weights.take(postings)
+            own_scores.reshape(-1)[:] = np.bincount(self.rows.take(postings), products, own_scores.size)
+
+    def _search_blocks(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, scores: np.ndarray, count: int
+    ) -> list[np.ndarray]:
         # The rare terms all fall into the last column, which is cut off.
-        frequent = np.zeros((shape[0], len(self.maxima) + 1))
-        frequent[owners, self.numbers[terms]] = weights
+        frequent = np.zeros((len(scores), len(self.maxima) + 1))
+        frequent[owners_of(offsets), self.numbers[terms]] = weights
         peaks, gains = scores.max(axis=2), frequent[:, :-1] @ self.maxima
         bounds = peaks + gains
         is_first = bounds >= _kth_highest(bounds, count)
         self._read_blocks(is_first & (gains > 0), frequent, scores, peaks)
-        could_win = bounds >= _SLACK * _kth_highest(scores.reshape(shape[0], shape[1] * BLOCK_ROWS), count)
+        could_win = bounds >= _SLACK * _kth_highest(peaks, count)
         self._read_blocks(could_win & ~is_first & (gains > 0), frequent, scores, peaks)
 
         floors = np.maximum(_SLACK * _kth_highest(peaks, count), np.finfo(float).tiny)
-        queries, rows = np.divmod(cells := np.flatnonzero(scores >= floors[:, None]), shape[1] * BLOCK_ROWS)
-        mantissas, exponents = np.frexp(scores.take(cells))
+        queries, blocks = np.nonzero(peaks >= floors)
+        pairs, places = np.nonzero(scores[queries, blocks] >= floors[queries])
+        queries, blocks = queries[pairs], blocks[pairs]
+        mantissas, exponents = np.frexp(scores[queries, blocks, places])
         products = np.ldexp(np.rint(np.ldexp(mantissas, _KEPT_BITS)), exponents - _KEPT_BITS)
-        best = np.lexsort((-products, queries))[np.arange(len(rows)) - np.searchsorted(queries, queries) < count]
-        return [queries[best], rows[best], products[best]]
+        best = np.lexsort((-products, queries))[np.arange(len(queries)) - np.searchsorted(queries, queries) < count]
+        return [queries[best], (blocks * BLOCK_ROWS + places)[best], products[best]]
 
     def _read_blocks(self, is_read: np.ndarray, frequent: np.ndarray, scores: np.ndarray, peaks: np.ndarray) -> None:
         for block in np.flatnonzero(is_read.any(axis=0)):

@@ -5,14 +5,13 @@ at that, the nearest texts would merely share a language or a topic. So the coor
 toxicity are scaled up. So are further ones for such *stems*, the first four or six letters of words, by which a
 few labels also teach the forms that they don't show.
 
-The examples are broadcast as a block-max inverted index. The corpus's document frequencies grow with it, so they
-are joined to the texts through a table of words.
+The examples are broadcast, and each worker puts them into a block-max inverted index. The corpus's document
+frequencies grow with it, so they are joined to the texts through a table of words.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +21,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tidegauge.core.lookups import broadcast_if_small
-from tidegauge.core.workspace import ensure_checkpoint_dir, shuffles_released
+from tidegauge.core.workspace import ensure_checkpoint_dir, output_folder, shuffles_released
 from tidegauge.llm.batches import (
     Batches,
     binary_array,
     bytes_of,
-    items_of,
-    lengths_of,
     list_array,
     map_tasks,
     map_texts,
     offsets_of,
     owners_of,
+    ranges,
+    release_memory,
     run_offsets,
     text_slices,
 )
@@ -125,19 +124,33 @@ class ToxicityScorer:
         with shuffles_released(spark):
             examples = self._examples(labelled, labels)
             telling = pa.array(telling_terms(examples, self.min_evidence, self.min_odds_ratio), pa.large_string())
-            model = _Model.fit(self._indexed(examples, telling), texts, telling, self.emphasis, self.neighbours)
-        shared = spark.sparkContext.broadcast(model._asdict() | {"index": tuple(model.index)})
+            indexed = self._indexed(examples, telling)
+            holders, total = _document_frequencies(texts, indexed["words"][0], telling)
+        corpus = {"holders": holders, "documents": total, "telling": telling}
+        shared = spark.sparkContext.broadcast({"given": indexed | corpus})
+        release_memory()
 
-        def vote(ids: pa.Array, words: Words, holders: pa.Array) -> list[dict]:
-            fitted = _Model(**shared.value | {"index": BlockMaxIndex(*shared.value["index"])})
-            return [{"id": ids} | fitted.judge(words, bytes_of(holders)[0].view(np.int64))]
+        def jury() -> Jury:
+            # A worker keeps a broadcast value from task to task, and with it the index that it has built.
+            if "jury" not in (held := shared.value):
+                held["jury"] = Jury(**held["given"], emphasis=self.emphasis, neighbours=self.neighbours)
+            return held["jury"]
 
-        def as_entries(_: pa.Array, holders: np.ndarray) -> pa.Array:
-            return binary_array(holders, np.arange(len(holders) + 1))
+        def leave_out(batches: Batches) -> Iterator[dict]:
+            return (jury().left_out(batch["id"][0].as_py(), len(batch)) for batch in batches)
 
-        schema = f"id {texts.schema['id'].dataType.simpleString()}, score double, {_EVIDENCE}"
+        def vote(ids: pa.Array, words: Words, entries: pa.Array) -> list[dict]:
+            return [{"id": ids} | jury().vote(words, bytes_of(entries)[0].view(np.int64))]
+
+        def as_entries(_: pa.Array, counts: np.ndarray) -> pa.Array:
+            return binary_array(counts, np.arange(len(counts) + 1))
+
+        left_out = map_tasks(spark.range(len(indexed["ids"])), leave_out, "log_odds double, label boolean").toArrow()
+        slope, intercept = _platt_scaling(*(values.to_numpy() for values in left_out.columns)).tolist()
         steps = lambda some: spaced(some).to_pylist(), partial(terms_of, wanted_stems=telling), as_entries, vote
-        return join_word_table(texts, *steps, schema, _BLOCK_BYTES)
+        schema = f"id {texts.schema['id'].dataType.simpleString()}, log_odds double, {_EVIDENCE}"
+        score = 1 / (1 + F.exp(-(slope * F.col("log_odds") + intercept)))
+        return join_word_table(texts, *steps, schema, _BLOCK_BYTES).select("id", score.alias("score"), "evidence")
 
     def _examples(self, texts: DataFrame, labels: DataFrame) -> DataFrame:
         """The sample, as ``id``, ``label`` and ``text``. Equal texts are merged before anything is shuffled."""
@@ -159,91 +172,95 @@ class ToxicityScorer:
         signed = map_texts(texts.join(broadcast_if_small(chosen), "id"), sign, schema)
         distinct = signed.groupBy("label", "lowest", "highest", "text").agg(F.min("id").alias("id"))
         in_order = distinct.repartition("label", "lowest").sortWithinPartitions(*signed.columns)
-        return map_tasks(in_order, _without_near_copies, "id long, label boolean, text string").checkpoint()
+        examples = map_tasks(in_order, _without_near_copies, "id long, label boolean, text string")
+        # As a table, the texts take a third of the room of a checkpoint.
+        examples.write.parquet(path := output_folder(texts.sparkSession, None), compression="zstd")
+        return texts.sparkSession.read.schema(examples.schema).parquet(path)
 
-    def _indexed(self, examples: DataFrame, telling: pa.Array) -> pa.Table:
-        """``id``, ``label``, ``terms`` and ``counts`` of the examples that are drawn until the index is full."""
+    def _indexed(self, examples: DataFrame, telling: pa.Array) -> dict:
+        """The ``words``, ``ids``, ``labels`` and ``lots`` of the examples that are drawn until the index is full."""
 
         def count(batch: pa.RecordBatch) -> dict:
             words = terms_of(spaced(batch["text"]), telling)
-            lists = (list_array(items, words.offsets) for items in (words.distinct.take(words.codes), words.repeats))
-            return dict(zip(batch.column_names, batch.columns)) | dict(zip(("terms", "counts"), lists))
+            return dict(zip(batch.column_names, batch.columns)) | {
+                "size": np.diff(words.offsets),
+                "terms": list_array(words.distinct.take(words.codes), words.offsets),
+                "counts": list_array(words.repeats, words.offsets),
+            }
 
         lots = examples.withColumn("lot", F.xxhash64("text", "label"))
-        schema = "lot long, id long, label boolean, terms array<string>, counts array<long>"
         turn = F.abs(F.col("lot").cast("double")) * F.greatest("size", F.lit(_LONG_EXAMPLE_TERMS))
-        sizes = map_texts(lots, count, schema).select("lot", F.size("terms").alias("size")).where(F.col("size") > 0)
+        sizes = map_texts(lots, count, "lot long, size long").where(F.col("size") > 0)
         in_turn = sizes.withColumn("turn", turn).toArrow().sort_by([("turn", "ascending"), ("lot", "ascending")])
         drawn = in_turn.filter(np.cumsum(in_turn["size"]) <= self.max_postings).select(["lot"])
         chosen = lots.join(broadcast_if_small(examples.sparkSession.createDataFrame(drawn)), "lot", "semi")
-        return map_texts(chosen, count, schema).toArrow().sort_by("lot")
-
-
-class _Model(NamedTuple):
-    """The ``index`` numbers terms as the ``vocabulary`` does. ``curve`` turns the votes' log odds into a chance."""
-
-    index: BlockMaxIndex
-    vocabulary: pa.Array
-    ids: np.ndarray
-    labels: np.ndarray
-    telling: pa.Array
-    emphasis: float
-    documents: int
-    neighbours: int
-    curve: np.ndarray
-
-    @classmethod
-    def fit(cls, examples: pa.Table, texts: DataFrame, telling: pa.Array, emphasis: float, neighbours: int) -> "_Model":
-        """Index the examples, and calibrate on each one's votes from the others."""
-        vocabulary = pc.unique(examples["terms"].combine_chunks().flatten()).cast(pa.large_string())
-        holders, documents = _document_frequencies(texts, vocabulary, telling)
-        model = cls(None, vocabulary, None, None, telling, emphasis, documents, neighbours, None)
-
-        def vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
-            codes, offsets = pc.index_in(terms.flatten(), vocabulary).to_numpy(), offsets_of(lengths_of(terms))
-            return codes, model.weights(Words(vocabulary, codes, offsets, items_of(counts)), holders), offsets
 
+        schema = "id long, label boolean, lot long, size long, terms array<string>, counts array<int>"
+        table = map_texts(chosen, count, schema).toArrow()
+        terms, counts = (pc.list_flatten(table[name]) for name in ("terms", "counts"))
+        codes = pc.index_in(terms, vocabulary := pc.unique(terms)).to_numpy()
+        words = vocabulary.cast(pa.large_string()), codes, offsets_of(table["size"]), counts.to_numpy()
+        return {"words": words} | {f"{name}s": np.array(table[name]) for name in ("id", "label", "lot")}
+
+
+class Jury:
+    """The examples in an index. Of all ``documents``, ``holders`` have each of the examples' distinct ``words``."""
+
+    def __init__(
+        self,
+        words: tuple,
+        ids: np.ndarray,
+        labels: np.ndarray,
+        lots: np.ndarray,
+        holders: np.ndarray,
+        documents: int,
+        telling: pa.Array,
+        emphasis: float,
+        neighbours: int,
+    ):
+        self._documents, self._telling, self._emphasis, self._neighbours = documents, telling, emphasis, neighbours
+        self._vocabulary, codes, offsets, _ = words
+        weights, sizes = self._weights(Words(*words), holders), np.diff(offsets)
         # Examples go side by side if the same common term weighs most in them, which makes the blocks' maxima tight.
-        codes, weights, offsets = vectors(examples)
-        by_weight = np.lexsort((weights * np.bincount(codes)[codes], owners_of(offsets)))
-        examples = examples.take(np.lexsort((np.diff(offsets), codes[by_weight[offsets[1:] - 1]])))
-        own = vectors(examples)
-        index, labels = BlockMaxIndex.build(*own, len(vocabulary)), examples["label"].to_numpy().astype(bool)
-        model = model._replace(index=index, ids=examples["id"].to_numpy(), labels=labels)
-
-        found = index.nearest(*own, neighbours + 1)
-        asking, rows, cosines = (values[found[0] != found[1]] for values in found)
-        is_counted = np.arange(len(asking)) - np.searchsorted(asking, asking) < neighbours
-        log_odds = model.log_odds(asking, rows, cosines * is_counted, len(labels))
-        return model._replace(curve=_platt_scaling(log_odds, labels))
-
-    def weights(self, words: Words, holders: np.ndarray) -> np.ndarray:
+        sway = np.rint(weights * np.bincount(codes)[codes]).astype(np.int64) << 32 | codes
+        order = np.lexsort((lots, sizes, np.maximum.reduceat(sway, offsets[:-1]).astype(np.int32)))
+        places = ranges(offsets[order], sizes[order])
+        self._vectors = codes[places], weights[places], offsets_of(sizes[order])
+        self._index = BlockMaxIndex.build(*self._vectors, len(self._vocabulary))
+        self._ids, self._labels = ids[order], labels[order]
+
+    def vote(self, words: Words, holders: np.ndarray) -> dict:
+        """``log_odds`` and ``evidence``. A term that no example has adds to a text's length, but to no product."""
+        places, numbers = pc.index_in(self._vocabulary, words.distinct), np.full(len(words.distinct), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        shared, count = np.flatnonzero(numbers[words.codes] >= 0), len(words.offsets) - 1
+        weights, offsets = self._weights(words, holders)[shared], np.searchsorted(shared, words.offsets)
+        asking, rows, cosines = self._index.nearest(numbers[words.codes[shared]], weights, offsets, self._neighbours)
+        fields = [self._ids[rows], cosines, self._labels[rows]]
+        votes = pa.StructArray.from_arrays(fields, ["example_id", "similarity", "toxic"])
+        evidence = list_array(votes, np.searchsorted(asking, np.arange(count + 1)))
+        return {"log_odds": self._log_odds(asking, rows, cosines, count), "evidence": evidence}
+
+    def left_out(self, first: int, count: int) -> dict:
+        """For some successive examples, their ``label`` and the ``log_odds`` that the others give them."""
+        codes, weights, offsets = self._vectors
+        found = self._index.nearest(codes, weights, offsets[first : first + count + 1], self._neighbours + 1)
+        asking, rows, cosines = (values[first + found[0] != found[1]] for values in found)
+        is_counted = np.arange(len(asking)) - np.searchsorted(asking, asking) < self._neighbours
+        log_odds = self._log_odds(asking, rows, cosines * is_counted, count)
+        return {"log_odds": log_odds, "label": self._labels[first : first + count]}
+
+    def _weights(self, words: Words, holders: np.ndarray) -> np.ndarray:
         """``(1 + log count) * idf`` for every listed term, times its emphasis, with each text scaled to length 1."""
-        idf = 1 + np.log((1 + self.documents) / (1 + holders))
-        scales = idf * np.where(pc.is_in(words.distinct, self.telling), self.emphasis, 1)
+        idf = 1 + np.log((1 + self._documents) / (1 + holders))
+        scales = idf * np.where(pc.is_in(words.distinct, self._telling), self._emphasis, 1)
         weights, owners = (1 + np.log(words.repeats)) * scales[words.codes], owners_of(words.offsets)
         return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
-    def log_odds(self, asking: np.ndarray, rows: np.ndarray, cosines: np.ndarray, count: int) -> np.ndarray:
-        """Of each text's toxic votes against its clean ones."""
-        toxic, clean = (np.bincount(asking, cosines**2 * (self.labels[rows] == side), count) for side in (True, False))
+    def _log_odds(self, asking: np.ndarray, rows: np.ndarray, cosines: np.ndarray, count: int) -> np.ndarray:
+        toxic, clean = (np.bincount(asking, cosines**2 * (self._labels[rows] == side), count) for side in (True, False))
         return np.log((_PRIOR_TOXIC + toxic) / (_PRIOR_CLEAN + clean))
 
-    def judge(self, words: Words, holders: np.ndarray) -> dict:
-        """``score`` and ``evidence``. A term that no example has adds to a text's length, but to no inner product."""
-        places, numbers = pc.index_in(self.vocabulary, words.distinct), np.full(len(words.distinct), -1)
-        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        shared, count = np.flatnonzero(numbers[words.codes] >= 0), len(words.offsets) - 1
-        weights, offsets = self.weights(words, holders)[shared], np.searchsorted(shared, words.offsets)
-        asking, rows, cosines = self.index.nearest(numbers[words.codes[shared]], weights, offsets, self.neighbours)
-        fields = [self.ids[rows], cosines, self.labels[rows]]
-        votes = pa.StructArray.from_arrays(fields, ["example_id", "similarity", "toxic"])
-        return {
-            "score": _logistic(np.polyval(self.curve, self.log_odds(asking, rows, cosines, count))),
-            "evidence": list_array(votes, np.searchsorted(asking, np.arange(count + 1))),
-        }
-
 
 def spaced(texts: pa.Array) -> pa.Array:
     """The texts in lower case and as bytes, with spaces for whatever belongs to no word."""
@@ -352,17 +369,13 @@ def _platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
     curve, ridge = np.zeros(2), 1e-3
     for _ in range(_NEWTON_STEPS):
-        chances = _logistic(inputs @ curve)
+        chances = 0.5 + 0.5 * np.tanh(inputs @ curve / 2)
         curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + ridge * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (targets - chances) - ridge * curve)
         curve += step / max(1, np.abs(step).max())
     return curve
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     def times_log(count: Column) -> Column:
         return F.when(count > 0, count * F.log(count)).otherwise(0.0)

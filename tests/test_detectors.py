@@ -115,6 +115,21 @@ def test_row_search_across_many_blocks_is_exact(spark):
     assert_allclose(column(found, "score"), brute_force.kth_distances(brute_force.standardised(dense), 5), atol=1e-9)
 
 
+def test_row_search_puts_imputed_labels_with_given_ones_and_keeps_groups_apart(spark):
+    rng = np.random.default_rng(2)
+    table = pd.DataFrame({"value": rng.normal(size=240).round(1), "host": rng.choice([*"aaaaabc", None], 240)})
+    table = table.assign(metric=["m"] * 120 + [None] * 117 + ["short"] * 3, point_id=table.index)
+    rows = spark.createDataFrame(table.values.tolist(), "value double, host string, metric string, point_id long")
+    found = nearest_row_distance(auto_features(rows, ["value", "host"]), ["point_id", "metric"], block_rows=10)
+
+    def distances(group):
+        dense = np.hstack([group[["value"]], brute_force.one_hot(group.fillna({"host": "a"}), ["host"])])
+        return brute_force.kth_distances(brute_force.standardised(dense), 5)
+
+    scores = np.array(column(found, "score"), float)
+    assert_allclose(scores, [*distances(table[:120]), *distances(table[120:237]), *[np.nan] * 3], atol=1e-9)
+
+
 def test_row_search_grows_in_proportion_when_a_tenth_of_the_hosts_is_unique(spark, monkeypatch):
     visit, work = row_neighbours._visit, Counter()
 

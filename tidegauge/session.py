@@ -25,6 +25,10 @@ START_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session. With isolation, an executor that compiles code asks the driver for them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One round of an iterative fit generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "3000",
 }
 
 

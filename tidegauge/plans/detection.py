@@ -9,7 +9,7 @@ from tidegauge.core.files import EXACT_TIMES
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.sequences import sequence
 from tidegauge.core.workspace import concurrently, output_folder
-from tidegauge.detectors import evaluation, statistical, temporal
+from tidegauge.detectors import evaluation, shifts, statistical, temporal
 from tidegauge.functions import bucket_start, finite, is_finite
 from tidegauge.model import LABELS, METRIC, POINT, SERIES, TOLERANCE, PerMetric
 from tidegauge.operators import reports
@@ -309,3 +309,16 @@ def detector_spike_recall(spark: SparkSession, data_dir: str, every: int = 97, d
     }
     verdicts = concurrently(spark, *detectors.values())
     return evaluation.recall_report(points, dict(zip(detectors, map(reports.anomalies, verdicts))))
+
+
+def level_shifts(spark: SparkSession, data_dir: str, window: int = 31, threshold: float = 5.0) -> DataFrame:
+    """Find the points at which a series steps to a new level and stays there, as after a release or a failover."""
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    found = shifts.find_shifts(first_per_timestamp(points), window, threshold)
+    return found.select("point_id", "metric", "series_id", "ts", "level_before", "level_after", "score", "separation")

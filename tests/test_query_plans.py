@@ -25,6 +25,8 @@ def plan(spark, capsys):
         ("sigma_band_anomalies", 1),
         ("bitmap_scores", 1),
         ("ema_derivative_scores", 1),
+        ("level_shifts", 1),
+        ("series_seasons", 1),
         ("classical_decompose", 1),
         ("knn_distance_scores", 1),
         ("counter_rate", 2),

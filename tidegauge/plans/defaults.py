@@ -31,6 +31,8 @@ AUTOENCODER_THRESHOLD_SPLIT = PerMetric("train", {DURATION_BUCKET: "test"})
 # Seasons in points: a short one for residual scores, and an hour of 15-second steps for decompositions.
 RESIDUAL_PERIOD = 5
 HOURLY_PERIOD = 240
+# The seasons that are looked for, in seconds: an hour, a day and a week.
+SEASONS_S = (3_600, 86_400, 604_800)
 # The orders (p, d, q) that are compared.
 ARIMA_ORDERS = ((0, 1, 0), (1, 1, 0), (0, 0, 1), (1, 1, 1), (2, 1, 2))
 

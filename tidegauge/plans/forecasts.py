@@ -14,6 +14,7 @@ from tidegauge.detectors.statistical import band_violation, flag_outside_band, p
 from tidegauge.forecasting import additive, arima, decomposition, one_step
 from tidegauge.forecasting.arima_orders import ORDER, fit_arima
 from tidegauge.forecasting.changepoints import CHANGE_SCALE, fit_changepoints
+from tidegauge.forecasting.seasons import season_strengths
 from tidegauge.functions import Instant, finite, instant, is_finite
 from tidegauge.model import METRIC, POINT, POINT_IDS, PerMetric
 from tidegauge.operators import reports
@@ -28,6 +29,23 @@ BAND = ("yhat", "yhat_lower", "yhat_upper")
 ERROR = ("actual", "predicted", "abs_error")
 
 
+def series_seasons(
+    spark: SparkSession, data_dir: str, periods_s: Sequence[float] = defaults.SEASONS_S, min_strength: float = 0.1
+) -> DataFrame:
+    """Measure how strongly each series repeats by the hour, day and week, to choose the period for decomposing it."""
+    configure(spark)
+    points = (
+        spark.read.schema(METRIC_POINTS)
+        .parquet(f"{data_dir}/metric_points.parquet")
+        .select(*POINT)
+        .where(is_finite("value"))
+    )
+    periods = [timedelta(seconds=seconds) for seconds in periods_s]
+    seasons = season_strengths(first_per_timestamp(points), periods, min_strength)
+    waves = "amplitude", "strength", "p_value", "is_seasonal", "peak_s"
+    return seasons.select("metric", "series_id", "period_s", "points", "cycle_points", *waves)
+
+
 def classical_decompose(spark: SparkSession, data_dir: str, period: int = HOURLY_PERIOD) -> DataFrame:
     """Split every series of two periods or more into a moving-average trend, a repeating season and a residual."""
     configure(spark)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.rows import column, points_of
+from tidegauge.core import sequences
 from tidegauge.detectors import neighbours, row_neighbours, statistical
 from tidegauge.detectors.forest import ForestModel, IsolationForest
 from tidegauge.detectors.row_neighbours import nearest_row_distance
@@ -145,6 +146,24 @@ def test_row_search_grows_in_proportion_when_a_tenth_of_the_hosts_is_unique(spar
     assert 0 < work[12_000] < 6 * work[3000]
 
 
+def test_row_search_does_not_sort_a_row_once_for_each_of_its_labels(spark, monkeypatch):
+    lay_out, sorted_rows, rng = sequences.lay_out, [], np.random.default_rng(4)
+
+    def counting(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return lay_out(rows, *arguments)
+
+    labels = {name: rng.choice(["a", "b"], 3000) for name in ("job", "kind", "method", "route")}
+    labels["host"] = [f"host {number}" if number < 100 else "usual" for number in range(3000)]
+    table = pd.DataFrame(labels).assign(value=noise(3000))
+    features = auto_features(spark.createDataFrame(table.assign(metric="m", point_id=table.index)), list(table))
+    monkeypatch.setattr(sequences, "lay_out", counting)
+    found = nearest_row_distance(features, ["point_id", "metric"], block_rows=256)
+    assert max(sorted_rows) == len(table)
+    dense = brute_force.standardised(np.hstack([table[["value"]], brute_force.one_hot(table, list(labels))]))
+    assert_allclose(column(found, "score"), brute_force.kth_distances(dense, 5), atol=1e-9)
+
+
 def test_stl_in_blocks_equals_stl_of_the_whole_series(spark, cramped):
     values = noise(1500)
     in_blocks = decomposition.stl(first_per_timestamp(points_of(cramped, values)), period=6).rows

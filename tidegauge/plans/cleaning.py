@@ -28,7 +28,7 @@ def read_metric_csv(
     The files are those of the table ``metric_files``, or those under ``csv_folder``. Lines that can't
     be read go to ``rejected_lines``.
     """
-    configure(spark)
+    configure(spark, data_dir)
     samples, rejected = text_formats.parse_records(_records(spark, data_dir, csv_folder))
     rejected.write.parquet(f"{output_folder(spark, output_dir)}/rejected_lines", mode="overwrite")
     return samples.drop("datasource_uid", "label_map")
@@ -36,7 +36,7 @@ def read_metric_csv(
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
     """Find the numeric columns of each metric file, and the range of their numbers."""
-    configure(spark)
+    configure(spark, data_dir)
     inferred = text_formats.infer_column_types(_records(spark, data_dir, csv_folder))
     counts = ("cells", "missing", "numbers", "inferred_type", "min_number", "max_number")
     return inferred.select("file_id", "column_pos", "column_name", *counts)
@@ -50,7 +50,7 @@ def clean_metric_files(
     A series is the lines of one file that have equal labels. Each metric gets one CSV table, in which
     every row names its origin. ``rejected_lines`` and ``missing_values`` report what was found.
     """
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     samples, rejected = text_formats.parse_records(_records(spark, data_dir, csv_folder))
     series = materialised_sequence(samples.drop("label_map"), ["file_id", "labels"], ["ts", "row_no"])
@@ -79,7 +79,7 @@ def points_from_files(
 
     ``output_dir`` can then be the input of every cleaning, detection and forecasting job.
     """
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     samples, rejected = text_formats.parse_records(_records(spark, data_dir, csv_folder))
     rejected.write.parquet(f"{out}/rejected_lines", mode="overwrite")
@@ -91,7 +91,7 @@ def points_from_files(
 
 def clean_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the missing values and labels of every series, and write the table to ``cleaned``, by metric."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -112,7 +112,7 @@ def clean_stacked_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cells pass from one series to the next, so ``clean_series`` is usually the better choice.
     """
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -126,7 +126,7 @@ def clean_stacked_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show interpolation, backward fill and forward fill of every series side by side."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -141,7 +141,7 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing cells per metric and column, before cleaning and after each of its fills."""
-    configure(spark)
+    configure(spark, data_dir)
     # Only whether a label is there matters, so its text isn't shuffled.
     presence = [F.when(F.col(name).isNotNull(), True).alias(name) for name in LABELS]
     points = (
@@ -156,7 +156,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every series' finite values in time order, keep the first point of each timestamp, and number them."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -169,7 +169,7 @@ def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_point_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin every series' finite values to the latest point of each second, and number them."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -182,7 +182,7 @@ def last_point_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points that have a value as a purely numeric table, for tools that take no text."""
-    configure(spark)
+    configure(spark, data_dir)
     table = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet").where(is_finite("value"))
     renamed = reshaping.project(table, [*POINT, STATUS, "le"], {STATUS: "status", "le": "bucket_bound"})
     return reshaping.coerce_numeric(renamed, ["value", "status", "bucket_bound"])
@@ -190,7 +190,7 @@ def numeric_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_sum(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Turn each metric into a regular series of sums without holes."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -202,7 +202,7 @@ def resample_sum(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFr
 
 def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each metric's values and status codes: count, mean, extremes and quartiles."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -215,7 +215,7 @@ def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many categories each label has per metric, to size one-hot features before a fit."""
-    configure(spark)
+    configure(spark, data_dir)
     points = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet")
     return reports.label_cardinality(points, LABELS)
 

@@ -20,7 +20,7 @@ def datasource_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Save each dashboard's datasources, with the metric prefixes and panels that use them, as JSON in ``catalog``."""
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     fetches = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
     failed = failures(fetches, dashboards.DASHBOARD)
@@ -35,7 +35,7 @@ def datasource_catalog(
 
 def panel_query_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every panel with the datasource and expression of each of its targets."""
-    configure(spark)
+    configure(spark, data_dir)
     documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
     targets = dashboards.panel_targets(documents)
     shown = [
@@ -51,7 +51,7 @@ def panel_query_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_dashboard_panels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the panels of every listed dashboard, in either layout. The rest go to ``skipped_dashboards``."""
-    configure(spark)
+    configure(spark, data_dir)
     index = spark.read.schema(DASHBOARD_INDEX).parquet(f"{data_dir}/dashboard_index.parquet")
     documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
     panels, skipped = dashboards.listed_panels(index, documents)
@@ -61,7 +61,7 @@ def all_dashboard_panels(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def resolve_panel_datasources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the datasource that each panel names, which shows the panels that must be skipped."""
-    configure(spark)
+    configure(spark, data_dir)
     documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
     panels = dashboards.panels(documents)
     datasources = spark.read.schema(DATASOURCES).parquet(f"{data_dir}/datasources.parquet")
@@ -80,7 +80,7 @@ def panel_requests(
     step_s: int = 60,
 ) -> DataFrame:
     """Plan the requests for every panel's last hours: one with ``expr``, and one with the panel's first target."""
-    configure(spark)
+    configure(spark, data_dir)
     documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
     panels = dashboards.panels(documents)
     if panel_id is not None:
@@ -107,7 +107,7 @@ def panel_range_backfill(
     The points are tied back to each target that has the expression. Answers come from ``source``,
     else from the configured servers, else from the recorded ones.
     """
-    configure(spark)
+    configure(spark, data_dir)
     keys = ["dashboard_id", "expr"]
     source = source or LiveAnswers.from_settings(spark)
     if source is None:

@@ -27,7 +27,7 @@ def zscore_anomalies(
     spark: SparkSession, data_dir: str, threshold: float | PerMetric = defaults.ZSCORE_THRESHOLD
 ) -> DataFrame:
     """Flag the points that lie far from their metric's mean, in standard deviations."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -39,7 +39,7 @@ def zscore_anomalies(
 
 def iqr_anomalies(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """Return the points outside their metric's interquartile fences, with their labels."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -52,7 +52,7 @@ def iqr_anomalies(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFra
 
 def approx_outlier_bounds(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate interquartile fences per metric and service from a sketch, and count the points outside."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -72,7 +72,7 @@ def sigma_band_anomalies(
     high: float | None = None,
 ) -> DataFrame:
     """Clean and validate every series, then flag the points outside a band around its mean, or outside fixed bounds."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -89,7 +89,7 @@ def rolling_zscore_anomalies(
     spark: SparkSession, data_dir: str, window: int | PerMetric = defaults.ROLLING_WINDOW, threshold: float = 3.0
 ) -> DataFrame:
     """Flag the points that break away from the last few of their own series."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -109,7 +109,7 @@ def seasonal_residual_anomalies(
     threshold: float = 2.5,
 ) -> DataFrame:
     """Flag the points with a large remainder after trend and season. The table is also written as CSV to ``scored``."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -132,7 +132,7 @@ def seasonal_residual_anomalies(
 
 def bitmap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every point by how much the pattern of its series differs just before and just after it."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -145,7 +145,7 @@ def bitmap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ema_derivative_scores(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
     """Score every point by its departure from moving averages of its series' level and slope."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -161,7 +161,7 @@ def anomaly_intervals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float | None = None
 ) -> DataFrame:
     """Find the intervals in which each series behaves abnormally. Metrics without any go to ``quiet_metrics``."""
-    configure(spark)
+    configure(spark, data_dir)
     table = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet").select(*POINT)
     series = last_per_second(table.where(is_finite("value")))
     intervals = temporal.anomaly_intervals(series, threshold).checkpoint()
@@ -172,7 +172,7 @@ def anomaly_intervals(
 
 def annotate_intervals(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
     """Lay the anomaly intervals over the raw points, with the place of each interval's chart label."""
-    configure(spark)
+    configure(spark, data_dir)
     table = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet").select(*POINT)
     series = last_per_second(table.where(is_finite("value")))
     intervals = temporal.anomaly_intervals(series, threshold)
@@ -182,7 +182,7 @@ def annotate_intervals(spark: SparkSession, data_dir: str, threshold: float | No
 
 def hourly_event_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Find the hours in which each event type's total value was abnormal."""
-    configure(spark)
+    configure(spark, data_dir)
     samples = (
         spark.read.schema(EVENTS)
         .parquet(f"{data_dir}/events.parquet")
@@ -195,7 +195,7 @@ def hourly_event_anomalies(spark: SparkSession, data_dir: str, threshold: float
 
 def route_latency_anomalies(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Derive each route's mean latency per bucket from the duration rates, and flag the unusual buckets."""
-    configure(spark)
+    configure(spark, data_dir)
     route = ["service_name", "http_route"]
     points = (
         spark.read.schema(METRIC_POINTS)
@@ -221,7 +221,7 @@ def route_latency_anomalies(spark: SparkSession, data_dir: str, minutes: int = 5
 
 def service_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per metric and service what the fence, seasonal and rolling detectors flag, and how often they agree."""
-    configure(spark)
+    configure(spark, data_dir)
     service = F.coalesce("service_name", F.lit("")).alias("service_name")
     table = spark.read.schema(METRIC_POINTS).parquet(f"{data_dir}/metric_points.parquet").select(*POINT, service)
     points = table.withColumn("value", finite("value"))
@@ -259,7 +259,7 @@ def service_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which dashboard panels display metrics with points outside their interquartile fences."""
-    configure(spark)
+    configure(spark, data_dir)
     documents = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
     targets = runnable_targets(documents)
     shown = targets.select("dashboard_id", "panel_pos", "datasource_uid", "prefix").distinct()
@@ -284,7 +284,7 @@ def detector_spike_recall(spark: SparkSession, data_dir: str, every: int = 97, d
 
     The detectors have the names and the default settings of their jobs.
     """
-    configure(spark)
+    configure(spark, data_dir)
     usable = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -313,7 +313,7 @@ def detector_spike_recall(spark: SparkSession, data_dir: str, every: int = 97, d
 
 def level_shifts(spark: SparkSession, data_dir: str, window: int = 31, threshold: float = 5.0) -> DataFrame:
     """Find the points at which a series steps to a new level and stays there, as after a release or a failover."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")

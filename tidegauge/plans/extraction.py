@@ -61,7 +61,7 @@ def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     The JSON bodies, one per run and metric, go to ``requests``; runs whose bounds aren't real times
     go to ``mistyped_runs``.
     """
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     names = spark.read.schema(NAME_RESPONSES).parquet(f"{data_dir}/name_responses.parquet")
     runs = requests.with_run_bounds(names)
@@ -89,7 +89,7 @@ def backfill_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sliced_backfill_requests(spark: SparkSession, data_dir: str, max_points: int = requests.MAX_POINTS) -> DataFrame:
     """Plan a backfill at full resolution: cut each run's range into slices of at most ``max_points`` steps."""
-    configure(spark)
+    configure(spark, data_dir)
     names = spark.read.schema(NAME_RESPONSES).parquet(f"{data_dir}/name_responses.parquet")
     runs = requests.with_run_bounds(names).where(F.col("from_ms") <= F.col("to_ms"))
     slices = requests.slice_ranges(listed_metrics(runs), max_points * requests.INTERVAL_MS)
@@ -111,7 +111,7 @@ def extract_metrics(
     and metric in ``metrics``. A metric that fails is listed in ``failed_metrics`` and doesn't stop the
     rest. A failed dashboard stops a ``strict`` run. A rerun replaces all of these.
     """
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     fetches = spark.read.schema(DASHBOARD_DOCS).parquet(f"{data_dir}/dashboard_docs.parquet")
     failed = failures(fetches, DASHBOARD)
@@ -155,7 +155,7 @@ def resume_backfill(
     which starts from the ledger alone, as does any later call: no finished request is repeated.
     Answers come from ``source``, else from the configured servers, else from the recorded ones.
     """
-    configure(spark)
+    configure(spark, data_dir)
     source = source or LiveAnswers.from_settings(spark)
     if source is None:
         recorded = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
@@ -180,7 +180,7 @@ def refresh_metric_tables(
     The answers are loaded in ``runs`` runs, earlier ones first, and a run rewrites only the tables
     that it has points for. So a failed or untouched metric keeps its old table.
     """
-    configure(spark)
+    configure(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/tables"
     schema = "datasource_uid string, metric string, response_id long, ts timestamp_ltz, value double, labels string"
     columns = ["response_id", "ts", "value", "labels"]
@@ -207,7 +207,7 @@ def upsert_metric_points(spark: SparkSession, data_dir: str, output_dir: str | N
     The answers are merged in ``runs`` batches, each of which writes only its own points. A batch opens only
     the segments that were fetched in its own period, and skips the answers that it finds there.
     """
-    configure(spark)
+    configure(spark, data_dir)
     point = [*TABLE_KEY, "labels", "ts"]
     schema = """datasource_uid string, metric string, labels string, ts timestamp_ltz, value double,
                 fetched_at timestamp_ltz, response_id long, frame_pos int, point_pos int"""
@@ -238,7 +238,7 @@ def remote_metric_table(
     Answers come from ``servers``, else from the configured ones, else from the latest recorded fetch of each point.
     Every request is published in ``requests`` with its verdict. After that, a failed slice stops a ``strict`` run.
     """
-    configure(spark)
+    configure(spark, data_dir)
     servers = servers or LiveAnswers.from_settings(spark)
     if servers is None:
         recorded = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
@@ -261,7 +261,7 @@ def points_from_frames(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     ``output_dir`` can then be the input of every cleaning, detection and forecasting job.
     """
-    configure(spark)
+    configure(spark, data_dir)
     answers = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
     samples = flatten_frames(answers)
     points = stack_points(samples, FETCH_ORDER)
@@ -285,7 +285,7 @@ def live_metric_scan(
     come from ``source``, else from the configured servers; without either, the crawl is rehearsed
     on the recorded answers. Runs whose bounds aren't real times go to ``mistyped_runs``.
     """
-    configure(spark)
+    configure(spark, data_dir)
     index = spark.read.schema(DASHBOARD_INDEX).parquet(f"{data_dir}/dashboard_index.parquet")
     names = spark.read.schema(NAME_RESPONSES).parquet(f"{data_dir}/name_responses.parquet")
     datasources = spark.read.schema(DATASOURCES).parquet(f"{data_dir}/datasources.parquet")

@@ -19,7 +19,7 @@ from tidegauge.sources.tables import METRIC_POINTS
 
 def scale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise each metric's values, scale them to the unit range, and map them back."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -47,7 +47,7 @@ def assemble_features(
 
     The slots are listed in ``vocabulary``. With ``strict``, a category that is new raises an error.
     """
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -64,7 +64,7 @@ def assemble_features(
 
 def auto_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each whole metric table for modelling: impute, split the date, encode and standardise."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -92,7 +92,7 @@ def chronological_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train: float = 0.8
 ) -> DataFrame:
     """Put each metric's usable points in time order, and split them. The first five go to ``preview``."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -107,7 +107,7 @@ def chronological_split(
 
 def random_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Split each metric's points at random, but repeatably, into a training and a test set."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -119,7 +119,7 @@ def random_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: in
 
 def sequence_windows(spark: SparkSession, data_dir: str, length: int | PerMetric = defaults.INPUT_WINDOW) -> DataFrame:
     """Cut every series into sliding windows with the next value as target, split by time."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")
@@ -134,7 +134,7 @@ def sequence_windows(spark: SparkSession, data_dir: str, length: int | PerMetric
 
 def pca_projection(spark: SparkSession, data_dir: str, labels: PerMetric = defaults.ENDPOINT_LABELS) -> DataFrame:
     """Project each metric's values and labels onto their two main directions, to view them in a plane."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")

@@ -46,7 +46,7 @@ def select_samples(
     hours: float = 24,
 ) -> DataFrame:
     """Select a metric's samples by label tests, in the ``hours`` up to ``end``."""
-    configure(spark)
+    configure(spark, data_dir)
     index = (
         spark.read.schema(SERIES_LABELS)
         .parquet(f"{data_dir}/series_labels.parquet")
@@ -60,7 +60,7 @@ def select_samples(
 
 def metric_names_in_range(spark: SparkSession, data_dir: str, end: Instant = PERIOD_END, hours: float = 1) -> DataFrame:
     """Discover which metrics each datasource holds in the ``hours`` up to ``end``."""
-    configure(spark)
+    configure(spark, data_dir)
     samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
     index = (
         spark.read.schema(SERIES_LABELS)
@@ -72,7 +72,7 @@ def metric_names_in_range(spark: SparkSession, data_dir: str, end: Instant = PER
 
 def instant_lookup(spark: SparkSession, data_dir: str, at: Instant = PERIOD_END) -> DataFrame:
     """Give the value of every series as of one instant, looking back five minutes."""
-    configure(spark)
+    configure(spark, data_dir)
     samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
     index = (
         spark.read.schema(SERIES_LABELS)
@@ -87,21 +87,21 @@ def align_to_steps(
     spark: SparkSession, data_dir: str, start: Instant = RAW_SAMPLES_START, end: Instant = PERIOD_END, step_s: int = 60
 ) -> DataFrame:
     """Align every series to a common grid by as-of lookup. An outage leaves its steps out."""
-    configure(spark)
+    configure(spark, data_dir)
     samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
     return align(samples, Steps(timedelta(seconds=step_s), start, end))
 
 
 def counter_rate(spark: SparkSession, data_dir: str, step_s: int = 15) -> DataFrame:
     """Compute every counter's per-second rate at regular steps, corrected for resets."""
-    configure(spark)
+    configure(spark, data_dir)
     samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
     return rate(latest_writes(samples), Steps(timedelta(seconds=step_s)))
 
 
 def counter_rate_at(spark: SparkSession, data_dir: str, at: Instant = PERIOD_END, window_s: int = 60) -> DataFrame:
     """Compute every counter's per-second rate at one instant."""
-    configure(spark)
+    configure(spark, data_dir)
     samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
     return rate_at(latest_writes(samples), at, timedelta(seconds=window_s))
 
@@ -115,7 +115,7 @@ def rate_table_export(
     max_points: int = MAX_POINTS,
 ) -> DataFrame:
     """Write one table of rates per metric to ``rates``, at the finest step that ``max_points`` allows."""
-    configure(spark)
+    configure(spark, data_dir)
     samples = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
     rates = rate(latest_writes(samples), Steps.capped(start, end, max_points))
     series = (
@@ -137,7 +137,7 @@ def widen_labels(
 
     Each metric is also written to ``wide`` as a CSV table, with the labels that its own series have.
     """
-    configure(spark)
+    configure(spark, data_dir)
     delivered = spark.read.schema(RAW_SAMPLES).parquet(f"{data_dir}/raw_samples.parquet")
     series = (
         spark.read.schema(SERIES_LABELS)
@@ -164,7 +164,7 @@ def request_count_by_service(
 
     ``service`` and the pattern ``route`` narrow the series down.
     """
-    configure(spark)
+    configure(spark, data_dir)
     index = (
         spark.read.schema(SERIES_LABELS)
         .parquet(f"{data_dir}/series_labels.parquet")
@@ -192,7 +192,7 @@ def mean_latency_ranking(
     ``service`` and the pattern ``route`` narrow the series down. Series that can't be paired because
     another one has the same labels are listed in ``ambiguous_series``.
     """
-    configure(spark)
+    configure(spark, data_dir)
     matchers = [*_server_matchers(service, route), HAS_STATUS, ("service_name", "!=", "")]
     index = (
         spark.read.schema(SERIES_LABELS)
@@ -223,7 +223,7 @@ def mean_latency_ranking(
 
 def service_rate_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Derive each service's request rate per minute from its call counters, and flag the abnormal minutes."""
-    configure(spark)
+    configure(spark, data_dir)
     index = (
         spark.read.schema(SERIES_LABELS)
         .parquet(f"{data_dir}/series_labels.parquet")
@@ -239,7 +239,7 @@ def service_rate_anomalies(spark: SparkSession, data_dir: str, threshold: float
 
 def latency_percentiles(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Give each service's request rate and its median, 95th and 99th percentile latency, from duration buckets."""
-    configure(spark)
+    configure(spark, data_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
         .parquet(f"{data_dir}/metric_points.parquet")

@@ -25,7 +25,7 @@ FETCH_TABLES = {
 
 def flatten_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the range and instant frames of all rate answers into samples, retries included."""
-    configure(spark)
+    configure(spark, data_dir)
     responses = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
     points = json_formats.flatten_frames(responses, [json_formats.RANGE_QUERY, json_formats.INSTANT_QUERY])
     return points.select(
@@ -38,7 +38,7 @@ def flatten_instant_results(spark: SparkSession, data_dir: str, output_dir: str
 
     Requests that never got through go to ``failed_connections``, unusable answers to ``failed_queries``.
     """
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     answers = (
         spark.read.schema(QUERY_RESPONSES)
@@ -56,7 +56,7 @@ def flatten_instant_results(spark: SparkSession, data_dir: str, output_dir: str
 
 def flatten_range_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the answers to range queries into samples."""
-    configure(spark)
+    configure(spark, data_dir)
     answers = (
         spark.read.schema(QUERY_RESPONSES)
         .parquet(f"{data_dir}/query_responses.parquet")
@@ -73,7 +73,7 @@ def instant_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str
     day and key, so a rerun doubles nothing and changes no stored file. The folders of other days are
     never opened, however long the history is. Failures go to ``failed_requests``.
     """
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     answers = (
         spark.read.schema(QUERY_RESPONSES)
@@ -129,7 +129,7 @@ def exposition_to_json(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The objects go to ``snapshots``, and the scrapes that failed to ``failed_scrapes``.
     """
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     scrapes = spark.read.schema(SCRAPE_TEXTS).parquet(f"{data_dir}/scrape_texts.parquet")
     entries = text_formats.key_values(text_formats.page_lines(scrapes), ["scrape_id"])
@@ -150,7 +150,7 @@ def exposition_to_json(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def parse_exposition_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse scraped pages into typed samples. Malformed lines go to ``rejected_lines``."""
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     scrapes = spark.read.schema(SCRAPE_TEXTS).parquet(f"{data_dir}/scrape_texts.parquet")
     samples, rejected = text_formats.parse_samples(text_formats.page_lines(scrapes, in_pieces=True))
@@ -165,7 +165,7 @@ def triage_responses(
 
     With ``strict``, any failure raises ``FetchError`` before anything is written.
     """
-    configure(spark)
+    configure(spark, data_dir)
     verdicts = []
     for table, (id_column, body_format) in FETCH_TABLES.items():
         fetches = spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")

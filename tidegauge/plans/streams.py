@@ -31,7 +31,7 @@ def stream_frame_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Flatten arriving rate answers into a table of points, exactly once, and summarise it by the hour."""
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     job = FrameIngest(spark, out)
     responses = spark.readStream.schema(FRAME_RESPONSES).parquet(f"{data_dir}/[f]rame_responses.parquet")
@@ -49,7 +49,7 @@ def stream_latest_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep a table of every series' newest value current, from samples that come late or twice."""
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     index = (
         spark.read.schema(SERIES_LABELS)
@@ -66,7 +66,7 @@ def stream_resample_sum(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep five-minute sums per metric and service current, taking late points in."""
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     job = ServiceSums(spark, f"{out}/sums")
     arriving = (
@@ -82,7 +82,7 @@ def stream_counter_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep per-minute counter rates current, correcting them when late samples or second writes arrive."""
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     job = CounterRates(spark, out)
     samples = spark.readStream.schema(RAW_SAMPLES).parquet(f"{data_dir}/[r]aw_samples.parquet")
@@ -94,7 +94,7 @@ def stream_rolling_zscore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Raise alerts as points arrive, comparing each with the ten before it in its series."""
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     job = RollingAlerts(spark, out)
     arriving = spark.readStream.schema(METRIC_POINTS).parquet(f"{data_dir}/[m]etric_points.parquet").select(*POINT)
@@ -106,7 +106,7 @@ def stream_anomaly_intervals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Fit and save each series' band, then merge the arriving points that violate it into incident intervals."""
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     points = (
         spark.read.schema(METRIC_POINTS)
@@ -129,7 +129,7 @@ def stream_forest_scoring(
     history_end: Instant = defaults.HISTORY_END,
 ) -> DataFrame:
     """Fit and save isolation forests on the points before ``history_end``, then score the later ones as they arrive."""
-    configure(spark)
+    configure(spark, data_dir)
     out, is_history = output_folder(spark, output_dir), F.col("ts") < instant(history_end)
     points = (
         spark.read.schema(METRIC_POINTS)

@@ -28,7 +28,7 @@ def extract_clean_detect(
 
     Besides what ``extract_metrics`` writes, the copies go to ``cleaned`` and a report to ``missing_values``.
     """
-    configure(spark)
+    configure(spark, data_dir)
     out = output_folder(spark, output_dir)
     extraction.extract_metrics(spark, data_dir, out)
     missing = table_stages.clean_tables(spark, f"{out}/metrics", f"{out}/cleaned")
@@ -43,7 +43,7 @@ def all_label_anomalies(
 
     The stack goes to ``points``. Each metric's label names are found in its rows.
     """
-    configure(spark)
+    configure(spark, data_dir)
     responses = spark.read.schema(FRAME_RESPONSES).parquet(f"{data_dir}/frame_responses.parquet")
     earlier = F.sum("points").over(Window.partitionBy("response_id").orderBy("frame_pos")) - F.col("points")
     fetched = frame_points(response_frames(responses).withColumn("earlier", earlier)).withColumns(

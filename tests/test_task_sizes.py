@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_odd_tables
-from tests.rows import points_of
+from tests.rows import column, plan_of, points_of
 from tidegauge import session as settings
 from tidegauge.core.layouts import WholeGroups
+from tidegauge.operators.preparation import auto_features
 from tidegauge.plans.catalog import JOBS
-from tidegauge.session import configure
+from tidegauge.session import MAX_BROADCAST_BYTES, configure
 
 SORTING_JOBS = [
     "clean_series",
@@ -59,3 +60,18 @@ def test_more_partitions_and_chosen_sizes_are_left_alone(spark, tmp_path, monkey
     monkeypatch.setattr(settings, "_INPUT_BYTES_PER_PARTITION", 1000)
     configure(session, write_odd_tables(tmp_path))
     assert {name: session.conf.get(name) for name in chosen} == chosen
+
+
+@pytest.fixture
+def long_labels(spark):
+    """Points whose 50 combinations of labels are too long to be broadcast with their texts."""
+    session = configure(spark.newSession())
+    session.conf.set(MAX_BROADCAST_BYTES, "20000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return points_of(session, range(200)).withColumn("host", F.lpad((F.col("point_id") % 50).cast("string"), 999, "h"))
+
+
+def test_prepared_rows_are_not_shuffled_for_the_length_of_their_labels(long_labels, capsys):
+    rows = auto_features(long_labels, ["value", "host"]).with_squared_length()
+    assert "SortMergeJoin" not in plan_of(rows, capsys)
+    assert sum(column(rows, "squared_length")) == pytest.approx(200 * 51)

@@ -16,6 +16,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def fingerprint(*texts: Column) -> Column:
+    """A key of 128 bits for a combination of texts, so that rows can be joined on it without carrying them."""
+    # A hash skips nulls, so it must be told where they stand.
+    parts = [part for text in texts for part in (text, text.isNull())]
+    return F.struct(*(F.xxhash64(F.lit(seed), *parts).alias(f"half{seed}") for seed in range(2)))
+
+
 def once(costly: Column) -> Column:
     """The same column, computed only once. Spark would copy a plain expression into every filter on it."""
     return F.explode(F.array(costly))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType, TimestampType
 
-from tidegauge.core.columns import quoted
+from tidegauge.core.columns import fingerprint, quoted
 from tidegauge.core.lookups import Lookup, join_groups
 from tidegauge.core.persistence import SavedAsTables, Tables
 from tidegauge.core.sequences import Sequences, materialised_sequence, sequence
@@ -260,7 +260,10 @@ _DATE_PARTS = {"day": F.dayofmonth, "month": F.month, "year": F.year}
 
 @dataclass(frozen=True)
 class AutoFeatures:
-    """A prepared table. ``scaler`` describes its numbers; a time gives ``<column>_day``, ``_month`` and ``_year``."""
+    """A prepared table. ``scaler`` describes its numbers; a time gives ``<column>_day``, ``_month`` and ``_year``.
+
+    The rows of ``table`` find their ``combinations`` by ``_texts``, the fingerprint of their texts.
+    """
 
     table: DataFrame
     scaler: Scaler
@@ -310,12 +313,15 @@ def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = M
     rows = rows.withColumn(
         "_texts", F.struct(F.array(*texts).cast("array<string>").alias("cells"), labels.alias("labels"))
     )
+    cells = (F.col("_texts.cells")[index] for index in range(len(texts)))
+    key = fingerprint(*cells, F.when(F.size("_texts.labels") > 0, F.to_json("_texts.labels")))
     scaler, combinations = concurrently(
         rows.sparkSession,
         lambda: Scaler.fit(rows, numeric, by, imputed=True),
         lambda: rows.groupBy(*by, "_texts").count().checkpoint(),
     )
-    return AutoFeatures(rows, scaler, _encode(combinations, texts, scaler.statistics).checkpoint())
+    encoded = _encode(combinations, texts, scaler.statistics)
+    return AutoFeatures(rows.withColumn("_texts", key), scaler, encoded.withColumn("_texts", key).checkpoint())
 
 
 def _cells(combinations: DataFrame, names: list[str], by: list[str]) -> DataFrame:

@@ -8,6 +8,8 @@ from tests.odd_tables import write_odd_tables
 from tests.rows import column, plan_of, points_of
 from tidegauge import session as settings
 from tidegauge.core.layouts import WholeGroups
+from tidegauge.core.lookups import Lookup
+from tidegauge.detectors.combined import forest_verdicts
 from tidegauge.operators.preparation import auto_features
 from tidegauge.plans.catalog import JOBS
 from tidegauge.session import MAX_BROADCAST_BYTES, configure
@@ -75,3 +77,22 @@ def test_prepared_rows_are_not_shuffled_for_the_length_of_their_labels(long_labe
     rows = auto_features(long_labels, ["value", "host"]).with_squared_length()
     assert "SortMergeJoin" not in plan_of(rows, capsys)
     assert sum(column(rows, "squared_length")) == pytest.approx(200 * 51)
+
+
+@pytest.fixture
+def shuffled_lookups(monkeypatch):
+    """The keys of every table that was too large to be broadcast when it was joined on label texts."""
+    attach_to, shuffled = Lookup.attach_to, []
+
+    def noting(table, *arguments, **options):
+        if "_texts" in table.keys and not table.is_small:
+            shuffled.append(table.keys)
+        return attach_to(table, *arguments, **options)
+
+    monkeypatch.setattr(Lookup, "attach_to", noting)
+    return shuffled
+
+
+def test_a_forest_gets_its_label_codes_without_a_shuffle(long_labels, shuffled_lookups):
+    verdicts = forest_verdicts(auto_features(long_labels, ["value", "host"]), ["point_id", "metric"], 0.05)
+    assert verdicts.where(F.col("score") > 0).count() == 200 and not shuffled_lookups

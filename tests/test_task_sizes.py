@@ -10,7 +10,8 @@ from tidegauge import session as settings
 from tidegauge.core.layouts import WholeGroups
 from tidegauge.core.lookups import Lookup
 from tidegauge.detectors.combined import forest_verdicts
-from tidegauge.operators.preparation import auto_features
+from tidegauge.detectors.versions import ModelVersions
+from tidegauge.operators.preparation import FeatureEncoder, auto_features
 from tidegauge.plans.catalog import JOBS
 from tidegauge.session import MAX_BROADCAST_BYTES, configure
 
@@ -96,3 +97,11 @@ def shuffled_lookups(monkeypatch):
 def test_a_forest_gets_its_label_codes_without_a_shuffle(long_labels, shuffled_lookups):
     verdicts = forest_verdicts(auto_features(long_labels, ["value", "host"]), ["point_id", "metric"], 0.05)
     assert verdicts.where(F.col("score") > 0).count() == 200 and not shuffled_lookups
+
+
+def test_a_reloaded_encoder_finds_its_slots_without_a_shuffle(long_labels, shuffled_lookups, tmp_path):
+    versions = ModelVersions(long_labels.sparkSession, str(tmp_path))
+    versions.train(FeatureEncoder(["value"], ["host"]), long_labels, ["2025-03-01 00:25:00"])
+    slots = column(versions.transform(long_labels), "hot_slots")
+    assert slots[:100] == [None] * 100 and slots[100:150] == slots[150:] and not shuffled_lookups
+    assert sorted(slots[150:]) == [[slot] for slot in range(1, 51)]

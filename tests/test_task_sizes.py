@@ -105,3 +105,16 @@ def test_a_reloaded_encoder_finds_its_slots_without_a_shuffle(long_labels, shuff
     slots = column(versions.transform(long_labels), "hot_slots")
     assert slots[:100] == [None] * 100 and slots[100:150] == slots[150:] and not shuffled_lookups
     assert sorted(slots[150:]) == [[slot] for slot in range(1, 51)]
+
+
+def test_maps_that_differ_only_in_the_place_of_a_null_stay_apart(spark):
+    labels = [{"a": None, "b": "c"}, {"a": "b", "c": None}, {"a": "b", "b": "b"}, {"a": "x", "b": "b"}, {}]
+    rows = spark.createDataFrame(
+        [(number, "m", 0.0, each) for number, each in enumerate(labels)],
+        "point_id long, metric string, value double, labels map<string, string>",
+    )
+    prepared = auto_features(rows, ["value", "labels"])
+    assert prepared.table.select("_texts").distinct().count() == 5
+    assert "string" not in prepared.table.schema["_texts"].dataType.simpleString()
+    texts = column(prepared.rows(texts=F.col("categories.text")), "texts")
+    assert texts == [["b", "c"], ["b", "b"], ["b", "b"], ["x", "b"], ["b", "b"]]

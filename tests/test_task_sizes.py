@@ -118,3 +118,12 @@ def test_maps_that_differ_only_in_the_place_of_a_null_stay_apart(spark):
     assert "string" not in prepared.table.schema["_texts"].dataType.simpleString()
     texts = column(prepared.rows(texts=F.col("categories.text")), "texts")
     assert texts == [["b", "c"], ["b", "b"], ["b", "b"], ["x", "b"], ["b", "b"]]
+
+
+def test_encoded_rows_are_not_shuffled_and_tell_where_a_label_is_null(long_labels, capsys):
+    is_early = F.col("point_id") < 100
+    rows = long_labels.withColumns({"left": F.when(is_early, F.col("host")), "right": F.when(~is_early, F.col("host"))})
+    encoded = FeatureEncoder(["value"], ["left", "right"]).fit(rows).transform(rows)
+    assert "SortMergeJoin" not in plan_of(encoded, capsys)
+    slots = column(encoded, "hot_slots")
+    assert len(slots) == 200 and len(set(map(tuple, slots))) == 100

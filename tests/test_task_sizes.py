@@ -17,6 +17,7 @@ from tidegauge.session import MAX_BROADCAST_BYTES, configure
 
 SORTING_JOBS = [
     "clean_series",
+    "seasonal_residual_anomalies",
 ]
 SHUFFLING_JOBS = [
     "fill_gaps",

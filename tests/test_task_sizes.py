@@ -19,6 +19,7 @@ SORTING_JOBS = [
     "clean_series",
     "seasonal_residual_anomalies",
     "service_anomaly_counts",
+    "classical_decompose",
 ]
 SHUFFLING_JOBS = [
     "fill_gaps",

@@ -20,6 +20,7 @@ SORTING_JOBS = [
     "seasonal_residual_anomalies",
     "service_anomaly_counts",
     "classical_decompose",
+    "bitmap_scores",
 ]
 SHUFFLING_JOBS = [
     "fill_gaps",

@@ -24,6 +24,7 @@ SORTING_JOBS = [
 ]
 SHUFFLING_JOBS = [
     "fill_gaps",
+    "clean_stacked_table",
 ]
 
 

@@ -25,6 +25,7 @@ SORTING_JOBS = [
 SHUFFLING_JOBS = [
     "fill_gaps",
     "clean_stacked_table",
+    "stream_resample_sum",
 ]
 
 

@@ -26,6 +26,7 @@ SHUFFLING_JOBS = [
     "fill_gaps",
     "clean_stacked_table",
     "stream_resample_sum",
+    "stream_frame_ingest",
 ]
 
 

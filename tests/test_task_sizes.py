@@ -27,6 +27,7 @@ SHUFFLING_JOBS = [
     "clean_stacked_table",
     "stream_resample_sum",
     "stream_frame_ingest",
+    "counter_rate",
 ]
 
 

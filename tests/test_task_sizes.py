@@ -136,3 +136,31 @@ def test_encoded_rows_are_not_shuffled_and_tell_where_a_label_is_null(long_label
     assert "SortMergeJoin" not in plan_of(encoded, capsys)
     slots = column(encoded, "hot_slots")
     assert len(slots) == 200 and len(set(map(tuple, slots))) == 100
+
+
+@pytest.fixture
+def unguessed(spark):
+    """Labelled points in a session that broadcasts only what has been measured."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    labels = {"host": (F.col("point_id") % 50).cast("string"), "job": F.lit("collector")}
+    return points_of(session, range(200)).withColumns(labels)
+
+
+@pytest.fixture
+def checkpointed_plans(unguessed, monkeypatch):
+    """The physical plan of every table that gets checkpointed."""
+    checkpoint, plans = type(unguessed).checkpoint, []
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(unguessed), "checkpoint", noting)
+    return plans
+
+
+def test_the_cells_of_a_common_text_are_not_sorted_in_one_task(unguessed, checkpointed_plans):
+    rows = auto_features(unguessed, ["value", "host", "job"]).with_squared_length()
+    assert sum(column(rows, "squared_length")) == pytest.approx(200 * 51)
+    assert checkpointed_plans and not any("SortMergeJoin" in plan for plan in checkpointed_plans)

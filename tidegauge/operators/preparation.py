@@ -258,6 +258,7 @@ class FeatureModel(Model, SavedAsTables):
 # p of rows that have it: its feature is ``sqrt((1-p)/p)`` there and ``-sqrt(p/(1-p))`` elsewhere.
 
 _DATE_PARTS = {"day": F.dayofmonth, "month": F.month, "year": F.year}
+_LABEL_ENTRIES = "array<struct<key: string, value: string>>"
 
 
 @dataclass(frozen=True)
@@ -311,31 +312,32 @@ def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = M
         else:
             (numeric if isinstance(kind, NumericType) else texts).append(name)
 
-    labels = F.sort_array(F.concat(F.array(), *maps)).cast("array<struct<key: string, value: string>>")
-    rows = rows.withColumn(
-        "_texts", F.struct(F.array(*texts).cast("array<string>").alias("cells"), labels.alias("labels"))
-    )
-    cells = (F.col("_texts.cells")[index] for index in range(len(texts)))
-    key = fingerprint(*cells, F.when(F.size("_texts.labels") > 0, F.to_json("_texts.labels")))
+    labels = F.sort_array(F.concat(F.array(), *maps)).cast(_LABEL_ENTRIES)
+    given = rows.withColumns({"_cells": F.array(*texts).cast("array<string>"), "_labels": labels})
+    cells = (F.col("_cells")[index] for index in range(len(texts)))
+    key = fingerprint(*cells, F.when(F.size("_labels") > 0, F.to_json("_labels")))
+    distinct = given.groupBy(*by, "_cells", "_labels").count().withColumn("_texts", key)
     scaler, combinations = concurrently(
-        rows.sparkSession,
-        lambda: Scaler.fit(rows, numeric, by, imputed=True),
-        lambda: rows.groupBy(*by, "_texts").count().checkpoint(),
+        rows.sparkSession, lambda: Scaler.fit(rows, numeric, by, imputed=True), distinct.checkpoint
     )
-    encoded = _encode(combinations, texts, scaler.statistics)
-    return AutoFeatures(rows.withColumn("_texts", key), scaler, encoded.withColumn("_texts", key).checkpoint())
+    table = given.withColumn("_texts", key).drop("_cells", "_labels")
+    return AutoFeatures(table, scaler, _encode(combinations, texts, scaler.statistics).checkpoint())
 
 
 def _cells(combinations: DataFrame, names: list[str], by: list[str]) -> DataFrame:
-    """One row per combination and text column of its group. The labels of maps follow the other columns."""
-    cells = combinations.select("*", F.posexplode_outer("_texts.cells").alias("column_pos", "text"))
+    """One row per combination and text column of its group. The labels of maps follow the other columns.
+
+    A row has its own text and the key of its combination; with all texts, the size would be the square of the width.
+    """
+    kept = [*by, "_texts", "count"]
+    cells = combinations.select(*kept, F.posexplode_outer("_cells").alias("column_pos", "text"))
     cells = cells.withColumn("name", F.get(F.lit(names).cast("array<string>"), "column_pos"))
-    label_names = Lookup(combinations.select(*by, F.explode("_texts.labels.key").alias("name")).distinct(), by)
+    label_names = Lookup(combinations.select(*by, F.explode("_labels.key").alias("name")).distinct(), by)
     if not label_names.measured["count"]:
         return cells
-    text = F.get(F.filter("_texts.labels", lambda label: label["key"] == F.col("name")), 0)["value"]
+    text = F.get(F.filter("_labels", lambda label: label["key"] == F.col("name")), 0)["value"]
     labels = label_names.attach_to(combinations, "inner").withColumns({"column_pos": F.lit(len(names)), "text": text})
-    return cells.unionByName(labels)
+    return cells.unionByName(labels.select(*cells.columns))
 
 
 def _encode(combinations: DataFrame, names: list[str], group_sizes: Lookup) -> DataFrame:
@@ -361,10 +363,13 @@ def _encode(combinations: DataFrame, names: list[str], group_sizes: Lookup) -> D
         imputed_mode.alias("mode_rows"),
         (F.sum(odds(F.col("rows"))) - odds(F.max("rows")) + odds(imputed_mode)).alias("all_odds"),
     )
-    imputed = (
-        join_groups(cells, columns.drop("fitted_rows"), column, "left").withColumn("text", F.coalesce("text", "mode"))
+    # A few columns and common texts hold nearly all cells, so a shuffle by those keys would crowd single tasks.
+    of_column, of_text = concurrently(
+        combinations.sparkSession,
+        lambda: Lookup(columns.drop("fitted_rows"), column),
+        lambda: Lookup(known.drop("fitted_rows"), [*column, "text"]),
     )
-    counted = join_groups(imputed, known.drop("fitted_rows"), [*column, "text"], "left")
+    counted = of_text.attach_to(of_column.attach_to(cells).withColumn("text", F.coalesce("text", "mode")))
     counted = counted.withColumn(
         "rows", F.when(F.col("text") == F.col("mode"), F.col("mode_rows")).otherwise(F.col("rows"))
     )

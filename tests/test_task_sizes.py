@@ -11,6 +11,7 @@ from tidegauge.core.layouts import WholeGroups
 from tidegauge.core.lookups import Lookup
 from tidegauge.detectors.combined import forest_verdicts
 from tidegauge.detectors.versions import ModelVersions
+from tidegauge.functions import label_in_json, labels_json
 from tidegauge.operators.preparation import FeatureEncoder, auto_features
 from tidegauge.plans.catalog import JOBS
 from tidegauge.session import MAX_BROADCAST_BYTES, configure
@@ -164,3 +165,17 @@ def test_the_cells_of_a_common_text_are_not_sorted_in_one_task(unguessed, checkp
     rows = auto_features(unguessed, ["value", "host", "job"]).with_squared_length()
     assert sum(column(rows, "squared_length")) == pytest.approx(200 * 51)
     assert checkpointed_plans and not any("SortMergeJoin" in plan for plan in checkpointed_plans)
+
+
+def test_label_sets_are_parsed_once_per_combination_and_not_for_every_row(spark, capsys):
+    sets = [{"a": "x", "code": "200"}, {"a": "x", "code": "null"}, {"a": 'y","code":"1', "b": "z"}, {"b": "w"}, {}]
+    rows = spark.createDataFrame(
+        [(number, "m", float(number), sets[number % 5]) for number in range(13)],
+        "point_id long, metric string, value double, given map<string, string>",
+    ).withColumn("labels", labels_json("given"))
+    texts = F.map_filter(F.from_json("labels", "map<string, string>"), lambda name, _: name != "code")
+    by_row = auto_features(rows.withColumn("texts", texts), ["value", "texts"]).with_squared_length()
+    by_set = auto_features(rows, ["value"], label_sets={"labels": texts}).with_squared_length()
+    assert column(by_set, "squared_length") == pytest.approx(column(by_row, "squared_length"))
+    assert "from_json" in plan_of(by_row, capsys) and "from_json" not in plan_of(by_set, capsys)
+    assert column(rows.withColumn("code", label_in_json("code")), "code")[:5] == ["200", "null", None, None, None]

@@ -182,3 +182,8 @@ def non_empty(labels: ColumnOrName) -> Column:
 def labels_json(labels: ColumnOrName) -> Column:
     """The identity of a label set: its non-empty labels as compact JSON with sorted keys."""
     return F.to_json(F.map_from_entries(F.sort_array(F.map_entries(non_empty(labels)))))
+
+
+def label_in_json(name: str, labels: ColumnOrName = "labels") -> Column:
+    """The text of one label of a ``labels_json``, read without building the map; null if it is absent."""
+    return F.get_json_object(labels, f"$['{name}']")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 
@@ -295,12 +295,15 @@ class AutoFeatures:
         return self.rows(label_squares=F.col("label_squares"), **formulas).withColumn("squared_length", squares)
 
 
-def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = METRIC) -> AutoFeatures:
+def auto_features(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = METRIC, label_sets: Mapping[str, Column] | None = None
+) -> AutoFeatures:
     """Prepare ``columns`` per group. A missing number takes the mean, a missing text the most frequent one.
 
-    A map of labels stands for one text column per name that occurs in the group.
+    A map of labels stands for one text column per name that occurs in the group. ``label_sets`` names further
+    text columns that spell such maps, each with the formula that reads it. That runs once per combination, not per row.
     """
-    numeric, texts, maps = [], [], []
+    numeric, texts, maps, label_sets = [], [], [], label_sets or {}
     for name in columns:
         kind = rows.schema[name].dataType
         if isinstance(kind, TimestampType):
@@ -315,8 +318,12 @@ def auto_features(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = M
     labels = F.sort_array(F.concat(F.array(), *maps)).cast(_LABEL_ENTRIES)
     given = rows.withColumns({"_cells": F.array(*texts).cast("array<string>"), "_labels": labels})
     cells = (F.col("_cells")[index] for index in range(len(texts)))
-    key = fingerprint(*cells, F.when(F.size("_labels") > 0, F.to_json("_labels")))
-    distinct = given.groupBy(*by, "_cells", "_labels").count().withColumn("_texts", key)
+    spelt = [F.col(quoted(name)) for name in label_sets]
+    key = fingerprint(*cells, *spelt, F.when(F.size("_labels") > 0, F.to_json("_labels")))
+    read = (F.coalesce(F.map_entries(formula), F.array()).cast(_LABEL_ENTRIES) for formula in label_sets.values())
+    distinct = given.groupBy(*by, "_cells", "_labels", *spelt).count().select(
+        *by, "count", "_cells", F.concat("_labels", *read).alias("_labels"), key.alias("_texts")
+    )
     scaler, combinations = concurrently(
         rows.sparkSession, lambda: Scaler.fit(rows, numeric, by, imputed=True), distinct.checkpoint
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.core.workspace import concurrently, output_folder
 from tidegauge.detectors.combined import forest_verdicts, neighbour_verdicts
-from tidegauge.functions import finite, parse_digits
+from tidegauge.functions import finite, label_in_json, parse_digits
 from tidegauge.model import PerMetric
 from tidegauge.operators.preparation import auto_features
 from tidegauge.operators.reshaping import SERIES_IDENTITY, number_points
@@ -62,14 +62,14 @@ def all_label_anomalies(
     stacked.write.parquet(path, mode="overwrite")
     points = spark.read.schema(stacked.schema).parquet(path)
 
-    labels = F.from_json("labels", "map<string, string>")
     columns = {
         "number": finite("value"),
-        "status": parse_digits(F.try_element_at(labels, F.lit("http_status_code"))),
+        "status": parse_digits(label_in_json("http_status_code")),
         "ts": F.col("ts"),
-        "texts": F.map_filter(labels, lambda name, _: name != "http_status_code"),
     }
-    features, kept = auto_features(points.withColumns(columns), list(columns)), ["point_id", "metric"]
+    texts = F.map_filter(F.from_json("labels", "map<string, string>"), lambda name, _: name != "http_status_code")
+    features = auto_features(points.withColumns(columns), list(columns), label_sets={"labels": texts})
+    kept = ["point_id", "metric"]
     near, isolated = concurrently(
         spark, lambda: neighbour_verdicts(features, kept, fraction), lambda: forest_verdicts(features, kept, fraction)
     )

@@ -179,3 +179,10 @@ def test_label_sets_are_parsed_once_per_combination_and_not_for_every_row(spark,
     assert column(by_set, "squared_length") == pytest.approx(column(by_row, "squared_length"))
     assert "from_json" in plan_of(by_row, capsys) and "from_json" not in plan_of(by_set, capsys)
     assert column(rows.withColumn("code", label_in_json("code")), "code")[:5] == ["200", "null", None, None, None]
+
+
+def test_an_encoder_does_not_sort_the_cells_of_a_common_text_in_one_task(unguessed, checkpointed_plans):
+    encoded = FeatureEncoder(["value"], ["host", "job"]).fit(unguessed).transform(unguessed)
+    assert sorted(column(encoded, "hot_slots")[:50]) == [[slot, 51] for slot in range(1, 51)]
+    joins = [line for plan in checkpointed_plans for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert checkpointed_plans and not any("column_name" in join for join in joins)

@@ -239,15 +239,17 @@ class FeatureModel(Model, SavedAsTables):
     def _transform(self, rows: DataFrame) -> DataFrame:
         by = list(self.encoder.by)
         labelled = self.encoder.with_texts(rows)
-        cells = self.encoder.categories(labelled.select(*by, "_texts").distinct())
-        slots = join_groups(cells, self.vocabulary.drop("width"), [*by, "column_name", "category"], "left")
+        key = fingerprint(*(F.col("_texts")[index] for index in range(len(self.encoder.labels.columns))))
+        combinations = labelled.select(*by, "_texts").distinct().withColumn("_key", key)
+        # Cells are many, so each names its combination without repeating all the texts.
+        cells = self.encoder.categories(combinations).drop("_texts").withColumnRenamed("_key", "_texts")
+        slots = Lookup(self.vocabulary.drop("width"), [*by, "column_name", "category"]).attach_to(cells)
         if self.encoder.strict and (unseen := slots.where(F.col("slot").isNull()).first()):
             raise UnseenCategoryError(f"{unseen.column_name} = {unseen.category!r} wasn't seen in the fit")
 
         encoded = slots.groupBy(*by, "_texts").agg(F.sort_array(F.collect_list("slot")).alias("hot_slots"))
         widths = self.vocabulary.groupBy(*by).agg(F.max("width").alias("width"))
-        key = fingerprint(*(F.col("_texts")[index] for index in range(len(self.encoder.labels.columns))))
-        vectors = join_groups(encoded, widths, by, "left").withColumn("_texts", key)
+        vectors = join_groups(encoded, widths, by, "left")
         keyed = self.scaler.standardise(labelled.withColumn("_texts", key))
         return Lookup(vectors, [*by, "_texts"]).attach_to(keyed).drop("_texts")
 

@@ -14,7 +14,9 @@ from tidegauge.detectors.versions import ModelVersions
 from tidegauge.functions import label_in_json, labels_json
 from tidegauge.operators.preparation import FeatureEncoder, auto_features
 from tidegauge.plans.catalog import JOBS
+from tidegauge.plans.table_stages import clean_tables
 from tidegauge.session import MAX_BROADCAST_BYTES, configure
+from tidegauge.sinks.csv_tables import CsvTables
 
 SORTING_JOBS = [
     "clean_series",
@@ -186,3 +188,22 @@ def test_an_encoder_does_not_sort_the_cells_of_a_common_text_in_one_task(unguess
     assert sorted(column(encoded, "hot_slots")[:50]) == [[slot, 51] for slot in range(1, 51)]
     joins = [line for plan in checkpointed_plans for line in plan.splitlines() if "SortMergeJoin" in line]
     assert checkpointed_plans and not any("column_name" in join for join in joins)
+
+
+def test_cleaned_copies_render_their_labels_once_per_piece_of_a_series(spark, tmp_path, monkeypatch):
+    values = [None if place % 8 == 7 else place for place in range(2500)]
+    labels = {"datasource_uid": F.lit("d"), "label_map": F.create_map(F.lit("job"), F.lit('a,"b'))}
+    tables = CsvTables(f"{tmp_path}/raw", ["datasource_uid", "metric"], "ts timestamp_ltz, value double")
+    tables.write(points_of(spark, values).withColumns(labels))
+    write, labelled = CsvTables.write, []
+
+    def counting(copies, series, *arguments, **options):
+        labelled.append(series.count())
+        write(copies, series, *arguments, **options)
+
+    monkeypatch.setattr(CsvTables, "write", counting)
+    report = clean_tables(spark, tables.path, f"{tmp_path}/cleaned")
+    assert labelled == [3] and report.collect() == [("d", "m", 2500, 312, 0)]
+    cleaned = CsvTables.open(spark, f"{tmp_path}/cleaned").read(spark)
+    assert column(cleaned, "value", "position") == list(range(2500))
+    assert column(cleaned, "label_map", "position") == [{"job": 'a,"b'}] * 2500

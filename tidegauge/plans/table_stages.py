@@ -10,6 +10,8 @@ from tidegauge.operators.cleaning import clean
 from tidegauge.operators.reshaping import SERIES_IDENTITY
 from tidegauge.sinks.csv_tables import CsvTables
 
+POINTS_PER_PIECE = 1024
+
 
 def clean_tables(spark: SparkSession, tables_dir: str, cleaned_dir: str) -> DataFrame:
     """Write copies with the missing values filled, and return each table's counts of them before and after.
@@ -25,17 +27,21 @@ def clean_tables(spark: SparkSession, tables_dir: str, cleaned_dir: str) -> Data
         points = points.withColumns({"_is_null": F.col("value").isNull(), "_falling": -F.col("value")})
         order = ["ts", "_is_null", "_falling"]
     series = materialised_sequence(points.withColumn("was_missing", F.col("value").isNull()), SERIES_IDENTITY, order)
-    cleaned = clean(series).rows.withColumn("position", F.col("pos") + 1).checkpoint()
-
-    copies = CsvTables(cleaned_dir, tables.keys, "ts timestamp_ltz, value double, position long")
-    copies.write(
-        cleaned.withColumn("label_map", F.from_json("labels", "map<string, string>")), order=["labels", "position"]
-    )
-    return cleaned.groupBy(*tables.keys).agg(
-        F.count("*").alias("lines"),
+    cleaned = clean(series).rows.withColumn("position", F.col("pos") + 1)
+    # Points are gathered into pieces of a series, so that its labels are stored, parsed and rendered once for each.
+    pieces = cleaned.groupBy(*SERIES_IDENTITY, F.floor(F.col("pos") / POINTS_PER_PIECE).alias("_piece")).agg(
+        F.collect_list(F.struct("ts", "value", "position")).alias("_points"),
+        F.count("*").alias("points"),
         F.count_if("was_missing").alias("missing_before"),
         F.count_if(F.col("value").isNull()).alias("missing_after"),
     )
+    pieces = pieces.withColumn("label_map", F.from_json("labels", "map<string, string>")).checkpoint()
+
+    copies = CsvTables(cleaned_dir, tables.keys, "ts timestamp_ltz, value double, position long")
+    copies.write(pieces, lambda rows: rows.select("*", F.inline("_points")), order=["labels", "position"])
+    return pieces.groupBy(*tables.keys).agg(
+        F.sum("points").alias("lines"), *(F.sum(name).alias(name) for name in ("missing_before", "missing_after"))
+    )
 
 
 def detect_in_tables(spark: SparkSession, cleaned_dir: str, k: float | PerMetric) -> DataFrame:

@@ -8,9 +8,9 @@ spread over several files, each with its own header. ``<path>/tables`` holds one
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from tidegauge.core.lookups import Lookup
 from tidegauge.core.workspace import concurrently
@@ -114,11 +114,17 @@ class CsvTables:
         return layouts.select(*self.keys, F.explode(F.sequence(F.lit(0), F.col("_files") - 1)).alias("_file"), *header)
 
     def _lines(self, points: DataFrame, order: Sequence[str]) -> DataFrame:
-        time, *others = StructType.fromDDL(self.leading).names
-        leading = F.array(*(cell.cast("string") for cell in [utc_clock(time), *map(F.col, others)]))
+        time, *others = leading = StructType.fromDDL(self.leading)
+        cells = [F.coalesce(utc_clock(time.name).cast("string"), F.lit("")), *map(_csv_cell, others)]
         line = [
-            F.pmod(F.xxhash64(time, *others, *order), "_files").alias("_file"),
+            F.pmod(F.xxhash64(*leading.names, *order), "_files").alias("_file"),
             F.lit(True).alias("_is_data"),
-            F.concat_ws(",", csv_line(leading), "_labels").alias("_line"),
+            F.concat_ws(",", *cells, "_labels").alias("_line"),
         ]
         return points.select(*self.keys, *order, *line)
+
+
+def _csv_cell(field: StructField) -> Column:
+    """A leading column as a cell. Numbers never need quotes."""
+    text = F.col(field.name).cast("string")
+    return F.coalesce(text, F.lit("")) if isinstance(field.dataType, NumericType) else csv_line(F.array(text))

@@ -9,9 +9,12 @@ from tests.rows import column, plan_of, points_of
 from tidegauge import session as settings
 from tidegauge.core.layouts import WholeGroups
 from tidegauge.core.lookups import Lookup
+from tidegauge.core.sequences import sequence
 from tidegauge.detectors.combined import forest_verdicts
 from tidegauge.detectors.versions import ModelVersions
 from tidegauge.functions import label_in_json, labels_json
+from tidegauge.model import SERIES
+from tidegauge.operators.cleaning import clean, clean_labelled
 from tidegauge.operators.preparation import FeatureEncoder, auto_features
 from tidegauge.plans.catalog import JOBS
 from tidegauge.plans.table_stages import clean_tables
@@ -207,3 +210,18 @@ def test_cleaned_copies_render_their_labels_once_per_piece_of_a_series(spark, tm
     cleaned = CsvTables.open(spark, f"{tmp_path}/cleaned").read(spark)
     assert column(cleaned, "value", "position") == list(range(2500))
     assert column(cleaned, "label_map", "position") == [{"job": 'a,"b'}] * 2500
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_only_series_whose_labels_change_carry_them_through_the_sort(request, capsys, session):
+    jobs = {0: [None, "a", None, "a", None], 1: ["a", None, "", None, "b", None], 2: [None] * 2, None: [None, "c"] * 8}
+    cells = [(series, job) for series, texts in jobs.items() for job in texts]
+    points = request.getfixturevalue(session).createDataFrame(
+        [(at, "m", series, None if at % 3 else float(at), job) for at, (series, job) in enumerate(cells)],
+        "point_id long, metric string, series_id long, value double, job string",
+    )
+    expected = clean(sequence(points, SERIES, ["point_id"]), other=["job"]).rows.select(*points.columns)
+    assert sorted(clean_labelled(points, SERIES, ["point_id"], ["job"]).collect()) == sorted(expected.collect())
+    steady = clean_labelled(points.where(F.col("series_id") != 1), SERIES, ["point_id"], ["job"])
+    assert column(steady, "job") == ["a"] * 5 + [None] * 2
+    assert "lead(job" in plan_of(expected, capsys) and "lead(job" not in plan_of(steady, capsys)

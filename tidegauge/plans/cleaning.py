@@ -98,9 +98,7 @@ def clean_series(spark: SparkSession, data_dir: str, output_dir: str | None = No
         .select(*POINT, *LABELS)
         .withColumn("value", finite("value"))
     )
-    series = sequence(points, SERIES, ["ts", "point_id"])
-    cleaned = cleaning.clean(series, other=LABELS)
-    table = cleaned.rows.select(*POINT, *LABELS)
+    table = cleaning.clean_labelled(points, SERIES, ["ts", "point_id"], LABELS)
     path = f"{output_folder(spark, output_dir)}/cleaned"
     table.write.option("partitionOverwriteMode", "static").partitionBy("metric").parquet(path, mode="overwrite")
     # A folder name can't tell empty text from null, and partition columns are never null.

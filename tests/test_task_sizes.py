@@ -1,5 +1,7 @@
 """A task's share of the rows stays bounded as the tables grow, and joins don't carry label texts along."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -225,3 +227,16 @@ def test_only_series_whose_labels_change_carry_them_through_the_sort(request, ca
     steady = clean_labelled(points.where(F.col("series_id") != 1), SERIES, ["point_id"], ["job"])
     assert column(steady, "job") == ["a"] * 5 + [None] * 2
     assert "lead(job" in plan_of(expected, capsys) and "lead(job" not in plan_of(steady, capsys)
+
+
+def test_rows_do_not_carry_the_cells_of_other_blocks_through_a_sort(cramped, capsys):
+    job = F.element_at(F.create_map(F.lit(10), F.lit("a"), F.lit(30), F.lit("b")), F.col("point_id").cast("int"))
+    points = points_of(cramped, [None, 1, *[None] * 36, 38, None]).withColumn("job", job)
+    filled = clean(sequence(points, ["metric"], ["point_id"]), other=["job"]).rows
+    steps = plan_of(filled, capsys).split("\n\n")
+    sorted_rows = [step for step in steps if re.match(r"\(\d+\) (Sort|Exchange)\n", step) and "point_id" in step]
+    assert sorted_rows and not any("_far" in step for step in sorted_rows)
+    assert sum("hashpartitioning(_block" in step for step in sorted_rows) == 1
+    assert not any("hashpartitioning(metric" in step and "_block" in step for step in sorted_rows)
+    assert column(filled, "value") == pytest.approx([1, *range(1, 39), 38])
+    assert column(filled, "job") == ["a"] * 11 + ["b"] * 29

@@ -152,9 +152,11 @@ class BlockedGroups:
         )
         far_earlier, far_later = ({f"_far{name}": f"_edge{name}" for name in side} for side in (earlier, later))
         found = self._layout_of_blocks().nearest(edges, far_earlier, far_later)
-        rows = Lookup(found.drop(*outermost).withColumnRenamed("pos", "_block"), [*self.by, "_block"]).attach_to(rows)
+        far = Lookup(found.drop(*outermost).withColumnRenamed("pos", "_block"), ["_block", *self.by])
         near = _nearest_in(self._window(), earlier, later)
-        rows = rows.withColumns({name: F.coalesce(cell, f"_far{name}") for name, cell in near.items()})
+        # The other blocks' cells are attached last, or every row would carry them through the shuffle and the sort.
+        rows = far.attach_to(rows.withColumns(near))
+        rows = rows.withColumns({name: F.coalesce(name, f"_far{name}") for name in near})
         return rows.drop("_block", *(f"_far{name}" for name in near))
 
     def highest_before(self, rows: DataFrame, name: str, column: str) -> DataFrame:
